@@ -45,22 +45,35 @@ def with_employees(items: DataFrame, employees: DataFrame) -> DataFrame:
     return items.join(employees, F.lower("username") == F.lower("account"), "left")
 
 
+def with_employee_defaults(rows: DataFrame, config: ReviewConfig) -> DataFrame:
+    """Turn the staff columns of ``rows`` into those that a campaign shows."""
+    default = F.lit(config.default_organization)
+    return rows.withColumns(
+        {
+            "organization": F.coalesce("company", default),
+            "organization_type": F.coalesce("department", default),
+            "manager_name": F.lit("N/A"),
+            "status": F.concat(F.lit("Active ("), "status", F.lit(")")),
+        }
+    )
+
+
 def full_campaign(feed: DataFrame, employees: DataFrame, config: ReviewConfig) -> DataFrame:
     """The fourteen-column extract. Its ``manager_id`` is the first approver, who signs off."""
-    organization = F.lit(config.default_organization)
-    return with_employees(review_items(campaign_scope(feed, config)), employees).select(
+    items = with_employees(review_items(campaign_scope(feed, config)), employees)
+    return with_employee_defaults(items, config).select(
         labels.full_entitlement_label().alias("res_name1"),
         F.lit("-").alias("res_name2"),
         labels.primary_reviewer().alias("res_name3"),
         labels.person_id().alias("person_id"),
         labels.display_name().alias("user_name"),
-        F.coalesce("company", organization).alias("organization"),
-        F.coalesce("department", organization).alias("organization_type"),
+        "organization",
+        "organization_type",
         "email",
         labels.first_contact().alias("manager_id"),
-        F.lit("N/A").alias("manager_name"),
+        "manager_name",
         "title",
         "first_name",
         "last_name",
-        F.concat(F.lit("Active ("), "status", F.lit(")")).alias("status"),
+        "status",
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.text import is_named
-from grantscope.operators.members import enabled_accounts, group_members
+from grantscope.operators.members import enabled_accounts, team_members
 from grantscope.operators.skew import splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT
@@ -49,10 +48,7 @@ def account_clusters(estate: Estate) -> DataFrame:
     The search runs on groups, which are fewer than accounts: an account links each of its groups
     to its lowest one. That takes one edge per membership, not one per pair of members.
     """
-    config = estate.config
-    built_in = (config.public_group, config.administrator_group, config.owner_group)
-    teams = group_members(estate).where(~is_named("group_name", *built_in))
-    teams = materialize(teams.select(*ACCOUNT, F.col("group_id").alias("high")))
+    teams = materialize(team_members(estate).select(*ACCOUNT, F.col("group_id").alias("high")))
     homes = teams.groupBy(*ACCOUNT).agg(F.min("high").alias("low"))
     links = teams.join(splittable(homes), ACCOUNT).where(F.col("high") != F.col("low"))
     roots = connected_components(materialize(links.select("broker", "high", "low").distinct()))

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.sets import set_fingerprint
 from grantscope.operators.members import large_groups
 from grantscope.operators.skew import hot_keys, lowest_per_group, salted_join, splittable
 from grantscope.sources.schemas import ACCOUNT, GROUP
@@ -19,18 +20,12 @@ _TIE_BANDS = 256
 
 
 def twin_classes(members: DataFrame) -> DataFrame:
-    """Each group's ``member_count``, and the ``keeper_id`` and ``twin_count`` of its set of members.
-
-    A set is known by its size and by 240 bits of the combined SHA-256 digests of its members.
-    These combine in any order, so a huge group is summed up piecewise, and two different sets
-    are as unlikely to agree as two files are to share a checksum of that length.
-    """
-    words = [F.conv(F.substring("digest", 1 + 15 * at, 15), 16, 10).cast("long") for at in range(4)]
+    """Each group's ``member_count``, and the ``keeper_id`` and ``twin_count`` of its member set."""
     same_members = ["broker", "member_count", "fingerprint"]
     groups = materialize(
-        members.withColumn("digest", F.sha2(F.col("user_id").cast("string"), 256))
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("member_count"), F.array(*map(F.bit_xor, words)).alias("fingerprint"))
+        members.groupBy(*GROUP).agg(
+            F.count("*").alias("member_count"), set_fingerprint("user_id").alias("fingerprint")
+        )
     )
     classes = groups.groupBy(*same_members).agg(
         F.min("group_id").alias("keeper_id"), F.count("*").alias("twin_count")

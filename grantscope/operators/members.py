@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.text import is_named
 from grantscope.operators.skew import hot_keys, salted_join, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
@@ -45,6 +46,13 @@ def group_members(estate: Estate) -> DataFrame:
     )
 
 
+def team_members(estate: Estate) -> DataFrame:
+    """``group_members`` without the built-in groups, which say nothing about who works with whom."""
+    config = estate.config
+    built_in = (config.public_group, config.administrator_group, config.owner_group)
+    return group_members(estate).where(~is_named("group_name", *built_in))
+
+
 def gate_entries(estate: Estate) -> DataFrame:
     """The groups with execute access on an existing project, active or not; rows may repeat."""
     return (

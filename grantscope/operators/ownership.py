@@ -67,7 +67,7 @@ def match_contact_rules(projects: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def assign_contacts(projects: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning rule's ``rule_order``, ``product``, ``status`` and ``contact``.
+    """Add the winning rule's ``rule_order``, ``prefix``, ``product``, ``status`` and ``contact``.
 
     The last matching prefix rule wins, however short its prefix. Failing that, the first default
     rule wins, and failing that the project is ``unassigned``. ``contact`` holds the approvers of
@@ -95,6 +95,7 @@ def assign_contacts(projects: DataFrame, rules: DataFrame) -> DataFrame:
     return winners.select(
         *projects.columns,
         "rule_order",
+        "prefix",
         or_empty("product").alias("product"),
         F.coalesce("status", F.lit(UNASSIGNED)).alias("status"),
         or_empty(contact).alias("contact"),
@@ -155,8 +156,8 @@ def disagreements(projects: DataFrame, registry: DataFrame, mapping: DataFrame)
     """The projects on whose ownership two sets of rules differ, with the ``kind`` of difference."""
 
     def assign(rows: DataFrame, rules: DataFrame, side: str) -> DataFrame:
-        names = {"status": f"{side}_status", "contact": f"{side}_contact"}
-        return assign_contacts(rows, rules).drop("rule_order", "product").withColumnsRenamed(names)
+        outcome = (F.col(name).alias(f"{side}_{name}") for name in ("status", "contact"))
+        return assign_contacts(rows, rules).select(*rows.columns, *outcome)
 
     both = assign(assign(projects, registry, "registry"), mapping, "mapping")
     by_registry, by_mapping = F.col("registry_status"), F.col("mapping_status")

@@ -50,14 +50,15 @@ def contact_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's product and approvers according to the contact registry."""
     estate = Estate.load(spark, data_dir)
-    return ownership.assign_from_registry(estate, estate.projects.drop("is_active"))
+    return ownership.assign_from_registry(estate, estate.projects.drop("is_active")).drop("prefix")
 
 
 def assign_owners_from_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's owner according to the older mapping."""
     estate = Estate.load(spark, data_dir)
     rules = mapping_rules(estate.contact_lines, estate.config)
-    return ownership.assign_contacts(estate.projects.drop("is_active"), rules).drop("product")
+    assigned = ownership.assign_contacts(estate.projects.drop("is_active"), rules)
+    return assigned.drop("prefix", "product")
 
 
 def contact_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:

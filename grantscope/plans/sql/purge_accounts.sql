@@ -1,5 +1,2 @@
--- uses: reconcile_accounts
-SELECT broker, user_id, a.username, a.realname, is_external,
-    if(action = 'disable', 'Y', a.is_disabled) AS is_disabled
-FROM accounts a LEFT JOIN reconcile_accounts USING (broker, user_id)
-WHERE (is_external = 'Y' AND (a.is_disabled = 'Y' OR action = 'disable')) IS NOT TRUE
+-- uses: disable_orphans, purge_candidates
+SELECT * FROM disable_orphans ANTI JOIN purge_candidates USING (broker, user_id)

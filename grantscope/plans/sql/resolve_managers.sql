@@ -1,11 +1,6 @@
-WITH named AS (
-    SELECT DISTINCT lower(account) AS account,
-        CASE WHEN contains(manager_dn, ',')
-            THEN trim(replace(split_part(lower(manager_dn), ',', 1), 'cn=', ''), ' ')
-            WHEN manager_dn IS NOT NULL THEN '' END AS manager_name
-    FROM employees
-    WHERE account IS NOT NULL
-)
-SELECT *, CASE WHEN manager_name <> '' AND manager_name IN (SELECT account FROM named)
-    THEN manager_name END AS manager_account
-FROM named
+-- uses: manager_account as manager_names
+SELECT DISTINCT lower(account) AS account, manager_name,
+    CASE WHEN manager_name <> '' AND manager_name IN (SELECT lower(account) FROM employees)
+        THEN manager_name END AS manager_account
+FROM manager_names
+WHERE account IS NOT NULL

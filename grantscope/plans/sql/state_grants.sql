@@ -1,5 +1,5 @@
 -- Every rule that an account meets through a group in a state, with ids and names.
--- uses: group_members, live_states, process_rules
+-- uses: group_members, project_states, process_rules
 WITH group_rules AS (
     SELECT broker, state_id, group_id, unnest([
         CASE WHEN lower(rtrim(group_name, ' ')) = 'administrator' THEN 1 END,
@@ -7,7 +7,7 @@ WITH group_rules AS (
         CASE WHEN 'Y' IN (sys_admin_project, sys_admin_user) THEN 3 END,
         CASE WHEN 'Y' IN (sys_view_project, sys_admin_user) THEN 4 END
     ]) AS rule_id
-    FROM user_groups JOIN live_states USING (broker)
+    FROM user_groups JOIN project_states USING (broker)
     WHERE project_id > 0 AND (lower(rtrim(group_name, ' ')) = 'administrator'
         OR 'Y' IN (sys_secure, sys_admin_project, sys_admin_user, sys_view_project))
     UNION ALL
@@ -16,7 +16,7 @@ WITH group_rules AS (
         CASE WHEN can_update = 'Y' THEN 6 END,
         CASE WHEN 'Y' IN (can_secure, can_update, can_view, can_execute) THEN 7 END
     ])
-    FROM access_entries JOIN live_states s USING (broker, project_id)
+    FROM access_entries JOIN project_states s USING (broker, project_id)
     WHERE entry_kind = 'project'
     UNION ALL
     SELECT broker, state_id, group_id, 8
@@ -33,6 +33,6 @@ SELECT *, [
     'VIEW', 'ADMIN', 'READ', 'READ', 'UPDATE', 'UPDATE', 'PROMOTE', 'APPROVE', 'UDP'
 ][rule_id] AS access
 FROM member_rules
-JOIN live_states USING (broker, state_id)
+JOIN project_states USING (broker, state_id)
 JOIN group_members USING (broker, group_id, user_id)
 WHERE rule_id IS NOT NULL

@@ -18,14 +18,22 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For the sessions that this library starts itself.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One report plan compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master`` the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("grantscope").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("grantscope").config(map=chosen)
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
