@@ -109,7 +109,12 @@ class ReviewRun:
         self._stage("retire", lambda: write_retirements(estate, reported, folder))
         self._stage("report", lambda: write_report(estate, reviewed, folder, per_family))
         self._stage("publish", lambda: publish(estate, fresh, folder))
-        self._stage("notify", lambda: write_notice(estate, reported, folder))
+        self._stage("notify", lambda: self._notify(reported))
+
+    def _notify(self, reported: DataFrame) -> None:
+        """Unlike a table, a notice must not be written again: it may have been sent already."""
+        if not VersionedFolder(self.spark, f"{self.run_dir}/outbox").latest():
+            write_notice(self.estate, reported, self.run_dir)
 
     def counts(self) -> DataFrame:
         """The figures of a run that has reconciled and reported, for every listed broker."""

@@ -24,7 +24,7 @@ from grantscope.operators.contact_rules import registry_rules
 from grantscope.sources import exports
 from grantscope.sources.estate import Estate, table_path
 from grantscope.sources.formats import PARQUET
-from grantscope.sources.schemas import PROCESS, PROJECT
+from grantscope.sources.schemas import GROUP, PROCESS, PROJECT, STATE
 
 _FEED_ROW = ["broker", "project", "username"]
 
@@ -87,10 +87,13 @@ def global_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single processes of active projects through which each account gets a right."""
     estate = Estate.load(spark, data_dir)
-    runs = grants.process_rights(estate, R.GATED_RULES).join(
-        project_states(spark, data_dir), ["broker", "state_id"], "left_semi"
+    runs = (
+        grants.process_rights(estate, R.GATED_RULES)
+        .join(project_states(spark, data_dir), STATE, "left_semi")
+        .join(estate.user_groups, GROUP, "left_semi")
+        .distinct()
     )
-    return grants.member_rights(estate, runs.distinct()).select(*PROCESS, "user_id").distinct()
+    return grants.member_rights(estate, runs).select(*PROCESS, "user_id").distinct()
 
 
 def normalize_grants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ def delimited(separator: str) -> FileFormat:
         "lineSep": "\n",
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,3 +94,9 @@ def assert_matches(result: DataFrame, query: str, data_dir: str) -> int:
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
     return len(records)
+
+
+def in_parallel(work: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
+    """Run small Spark jobs side by side, as each of them leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {key: pool.submit(task) for key, task in work.items()}
