@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions.rules import is_privileged
+from grantscope.functions.rules import is_privileged, rights_in_grant_order
 from grantscope.functions.text import folded
-from grantscope.operators.entitlements import collapse, named_grants
+from grantscope.operators.entitlements import merge_rules, named_grants
 from grantscope.operators.hierarchy import people
 from grantscope.operators.members import enabled_accounts, team_members
 from grantscope.operators.skew import splittable
@@ -69,11 +69,8 @@ def score_entitlements(estate: Estate) -> DataFrame:
     accounts = enabled_accounts(estate.accounts).withColumn("username", folded("username"))
     users = _users_with_circles(estate, accounts)
     traits = [name for name in users.columns if name not in _USER]
-    held = counted = materialize(
-        collapse(named_grants(estate, accounts=accounts.join(users, _USER)), traits).select(
-            *_USER, "project_key", "access", is_privileged().alias("privileged"), *traits
-        )
-    )
+    grants = named_grants(estate, accounts=accounts.join(users, _USER))
+    held = counted = materialize(merge_rules(grants, traits).withColumn("privileged", is_privileged()))
     holders = F.struct(F.count("*").alias("all"), F.count_if("privileged").alias("privileged"))
     for circle in ("broker", *CIRCLES):
         keys = list(dict.fromkeys(["broker", "project_key", circle]))
@@ -91,7 +88,7 @@ def score_entitlements(estate: Estate) -> DataFrame:
         "broker",
         F.col("project_key").alias("project"),
         "username",
-        "access",
+        rights_in_grant_order().alias("access"),
         *CIRCLES,
         *chances,
         score.alias("score"),

@@ -4,6 +4,7 @@ Nothing here changes a source table: each step returns a list of changes or the
 """
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def orphan_accounts(accounts: DataFrame, directory: DataFrame, config: ReviewCon
     username = F.col("username")
     aliases = [F.when(F.lower(username) == name.lower(), name) for name in config.account_aliases]
     login = F.coalesce(*aliases, username)
-    known = directory.select(F.col("account").alias("known"))
+    known = key_set(directory, F.col("account").alias("known"))
     return (
         enabled_accounts(accounts)
         .where(F.col("is_external") == "Y")

@@ -1,6 +1,9 @@
 """Checks that auditors ask for: conflicts of duty, odd access, dead approval steps and samples."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +48,7 @@ def self_reviews(estate: Estate) -> DataFrame:
         .withColumns({"reviewer": reviewer, "alternate": alternate})
     )
     reviewers = estate.accounts.join(
-        projects.select("reviewer").distinct(), folded("username") == F.col("reviewer"), "left_semi"
+        key_set(projects, "reviewer"), folded("username") == F.col("reviewer"), "left_semi"
     )
     own = named_grants(estate, projects, reviewers).where(F.col("username") == F.col("reviewer"))
     return _brief_entitlements(own, "product", "alternate").drop("project_key")
@@ -54,13 +57,15 @@ def self_reviews(estate: Estate) -> DataFrame:
 def duty_conflicts(estate: Estate) -> DataFrame:
     """Users who can both change and approve work in the same lifecycle state."""
     rules = R.rules_giving("UPDATE", "APPROVE", "PROMOTE")
-    rights = group_rights(estate, rules=rules, by_state=True).withColumns(
-        {name: folded(name) for name in ("project", "state_name")}
-    )
-    seat = ["broker", "project", "state_name", "username"]
+    place = ["broker", "project", "state_name"]
+    seat = [*place, "username"]
+    rights = group_rights(estate, rules=rules, by_state=True)
+    rights = materialize(rights.withColumns({name: folded(name) for name in place[1:]}))
+    # Most states have no approval step, and are not expanded to members at all.
+    contested = rights.join(key_set(rights.where(R.holds("APPROVE")), *place), place, "left_semi")
     in_conflict = R.holds("UPDATE") & R.holds("APPROVE")
     return (
-        member_rights(estate, rights, normalize_names(estate.accounts))
+        member_rights(estate, contested, normalize_names(estate.accounts))
         .groupBy(*seat, "group_name")
         .agg(F.bit_or("rules").alias("rules"))
         .groupBy(*seat)
@@ -86,7 +91,7 @@ def gate_leaks(estate: Estate) -> DataFrame:
         .where(F.col("rules").bitwiseAND(R.SPARE_BIT) == 0)
     )
     through_active_project = (
-        estate.memberships.join(gate.where(is_set("is_active")), GROUP, "left_semi")
+        estate.memberships.join(key_set(gate.where(is_set("is_active")), *GROUP), GROUP, "left_semi")
         .select(*ACCOUNT, F.lit(False).alias("only_inactive"))
         .distinct()
     )

@@ -22,19 +22,14 @@ from grantscope.functions.text import (
     tokens,
     trimmed,
 )
-from grantscope.operators.grants import (
-    active_projects,
-    group_rights,
-    member_rights,
-    with_best_holder,
-)
+from grantscope.operators.grants import group_rights, member_rights, with_best_holder
 from grantscope.operators.members import gate_entries, members_with_gate
+from grantscope.operators.skew import group_finely
 from grantscope.sources.estate import Estate
 
 # Stands in the state column of an entitlement that covers the whole project.
 ALL_STATES = "***All***"
 
-# Sorts compare the first column cheaply, so the most varied one leads.
 ENTITLEMENT = ["username", "project_key", "broker"]
 
 # The columns that may differ among the grants of an entitlement, in the order that breaks ties.
@@ -78,39 +73,38 @@ def named_grants(
     return member_rights(estate, named_rights(estate, projects, rules, by_state), accounts)
 
 
+def merge_rules(grants: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Merge ``named_grants`` into one row per entitlement that holds nothing but its ``rules``.
+
+    This is a plain hash aggregation, and all that counting needs. ``carry`` names further columns
+    to keep, which must follow from the project's or the user's name.
+    """
+    return grants.groupBy(*ENTITLEMENT, *carry).agg(F.bit_or("rules").alias("rules"))
+
+
 def collapse(grants: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Merge ``named_grants`` into one row per user and project, and per state if they have one.
+    """Like ``merge_rules``, with the entitlement's texts, and per state if the grants have one.
 
     Grants count in the order of their access text, then of their group. The lists ``access`` and
     ``group_names`` keep first-seen order, and the last grant supplies the spellings. Only an
     entitlement's distinct group names are collected, which is no more than its own row shows.
-
-    Select only what you need: without the lists and spellings, Spark prunes this to a plain hash
-    aggregation of ``rules``.
-
-    Args:
-        grants: The result of ``named_grants``.
-        carry: Further columns to keep. They must follow from the project's or the user's name.
+    The key combines user and project, so no one large broker, group, project or user makes it hot.
     """
-    by_state = "state_key" in grants.columns
-    keys = [*ENTITLEMENT, *(["state_key"] if by_state else []), *carry]
+    key = [*ENTITLEMENT, *(["state_key"] if "state_key" in grants.columns else [])]
     spellings = [name for name in _SPELLINGS if name in grants.columns]
-    first_use = F.struct(R.access_rank().alias("rank"), "group_name")
-    last_use = F.struct(R.access_rank(last=True).alias("rank"), "group_name", *spellings)
-    merged = grants.groupBy(*keys).agg(
+    ranked = grants.withColumns({"first_rank": R.access_rank(), "last_rank": R.access_rank(last=True)})
+    merged = group_finely(ranked, key, carry).agg(
         F.bit_or("rules").alias("rules"),
-        F.sort_array(F.collect_set(first_use))["group_name"].alias("groups"),
-        F.max(last_use).alias("last"),
-    )
-    return merged.select(
-        *keys,
-        *(f"last.{name}" for name in spellings),
-        *([] if by_state else [F.lit(ALL_STATES).alias("state_name")]),
-        "rules",
-        "groups",
-        R.rights_in_grant_order().alias("access"),
-        merge_tokens("groups").alias("group_names"),
+        F.sort_array(F.collect_set(F.struct("first_rank", "group_name")))["group_name"].alias("groups"),
+        F.max(F.struct("last_rank", "group_name", *spellings)).alias("last"),
     )
+    texts = {
+        "state_name": F.lit(ALL_STATES),
+        **{name: F.col(f"last.{name}") for name in spellings},
+        "access": R.rights_in_grant_order(),
+        "group_names": merge_tokens("groups"),
+    }
+    return merged.withColumns(texts).drop("key_hash", "last")
 
 
 def all_entitlements(estate: Estate) -> DataFrame:
@@ -118,6 +112,11 @@ def all_entitlements(estate: Estate) -> DataFrame:
     return collapse(named_grants(estate))
 
 
+def entitlement_rules(estate: Estate) -> DataFrame:
+    """The entitlements of all users on all projects, with the columns of ``merge_rules``."""
+    return merge_rules(named_grants(estate))
+
+
 def entitlement_listing(collapsed: DataFrame) -> DataFrame:
     """The published columns of an entitlement."""
     return collapsed.select(

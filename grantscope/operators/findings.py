@@ -1,6 +1,7 @@
 """What a report run has to tell the administrators."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def _findings(rows: DataFrame, kind: str, message: Column, **about: Column) -> D
 
 def products_without_contact(rules: DataFrame, reported: DataFrame) -> DataFrame:
     """Products that name no approver, in the families that have report rows."""
-    families = reported.select(broker_family("broker").alias("broker_family")).distinct()
+    families = key_set(reported, broker_family("broker").alias("broker_family"))
     return _findings(
         rules.where("uses_fallback").join(families, "broker_family", "left_semi"),
         PRODUCT_WITHOUT_CONTACT,

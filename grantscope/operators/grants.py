@@ -6,6 +6,8 @@ groups' members (``expand_to_members``).
 """
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
 
 from collections.abc import Sequence
 from functools import reduce
@@ -33,7 +35,9 @@ def active_projects(projects: DataFrame, pattern: str = "%") -> DataFrame:
 
 def project_states(rows: DataFrame, states: DataFrame, by_state: bool) -> DataFrame:
     """Keep the rows whose project has a lifecycle state, or repeat them for each of its states."""
-    return rows.join(states, PROJECT, "inner" if by_state else "left_semi")
+    if by_state:
+        return rows.join(states, PROJECT)
+    return rows.join(key_set(states, *PROJECT), PROJECT, "left_semi")
 
 
 def global_scope(groups: DataFrame, projects: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def group_rights(
         rights.groupBy(*PROJECT, *state, "group_id", "named_user_id")
         .agg(F.bit_or("rules").alias("rules"))
         .join(estate.user_groups.select(*GROUP, "group_name"), GROUP)
-        .join(projects, PROJECT)
+        .join(splittable(projects), PROJECT)
     )
 
 
@@ -223,12 +227,12 @@ def list_grants(
     held = member_rights(estate, rights, accounts).select(*place, *holder, "rules")
     if ordered:
         held = held.repartitionByRange(*place, "realname")
-    grants = (
-        held.groupBy(*place, *holder)
-        .agg(F.bit_or("rules").alias("rules"))
-        .select(R.each_rule_id(rules).alias("rule_id"), *place, *holder)
-        .withColumn("access", R.access_of_rule_id())
-    )
+    merged = held.groupBy(*place, *holder).agg(F.bit_or("rules").alias("rules"))
+    if ordered:
+        # Sorting the fewer, merged rows first leaves the final sort little to do.
+        merged = merged.sortWithinPartitions(*place, "realname")
+    grants = merged.select(R.each_rule_id(rules).alias("rule_id"), *place, *holder)
+    grants = grants.withColumn("access", R.access_of_rule_id())
     if ordered:
         return grants.sortWithinPartitions(*place, "realname", "access", "group_name")
     return grants

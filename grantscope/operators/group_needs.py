@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantscope.functions import rules as R
 from grantscope.operators.grants import member_rights
 from grantscope.operators.members import group_members
+from grantscope.operators.skew import group_finely
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT
 from grantscope.workspace import materialize_counting
@@ -29,15 +30,12 @@ def right_bundles(estate: Estate) -> DataFrame:
         for right in R.RIGHTS
     )
     return (
-        member_rights(estate)
-        .groupBy("user_id", "project_id", "broker")
+        group_finely(member_rights(estate), [*ACCOUNT, "project_id"])
         .agg(sources)
-        .groupBy(*ACCOUNT, "sources")
-        .count()
-        .select(*ACCOUNT, "count", F.explode(F.expr(f"array({givers})")).alias("groups"))
+        .select(*ACCOUNT, F.explode(F.expr(f"array({givers})")).alias("groups"))
         .where(F.size("groups") > 0)
         .groupBy(*ACCOUNT, "groups")
-        .agg(F.sum("count").alias("rights"))
+        .agg(F.count("*").alias("rights"))
     )
 
 

@@ -4,6 +4,7 @@ An entitlement is known here by its broker, its lower-cased project and its bare
 """
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,14 +43,17 @@ def timeline(observed: DataFrame, earlier: DataFrame | None = None) -> DataFrame
 
     Rows that change nothing are kept, because a late load may fall between any two of them. That
     makes merging ``observed`` into an ``earlier`` timeline exact, in any order and any number of
-    times. Copies are pooled before the window, which so sees one row per load of an entitlement.
+    times. Copies are dropped first, so a task gets about one row per load of an entitlement.
     """
     if earlier is not None:
         observed = observed.unionByName(earlier.select(*observed.columns))
     in_time_order = Window.partitionBy(*_KEY).orderBy("loaded_at")
     next_change = F.expr("lead(IF(starts_run, loaded_at, NULL)) IGNORE NULLS")
     return (
-        observed.groupBy(*_KEY, "loaded_at")
+        observed.distinct()
+        .repartition(*_KEY)
+        .sortWithinPartitions(*_KEY, "loaded_at")
+        .groupBy(*_KEY, "loaded_at")
         .agg(_pooled_rights().alias("rights"))
         .withColumn("starts_run", ~F.lag("rights").over(in_time_order).eqNullSafe(F.col("rights")))
         .withColumn("valid_to", next_change.over(in_time_order))
@@ -67,7 +71,8 @@ def drift(observed: DataFrame, grants: DataFrame) -> DataFrame:
     """The entitlements whose latest ``observations`` differ from today's ``named_grants``."""
     newest_first = Window.partitionBy(*_KEY).orderBy(F.desc("loaded_at"))
     old = (
-        observed.withColumn("age", F.rank().over(newest_first))
+        observed.distinct()
+        .withColumn("age", F.rank().over(newest_first))
         .where(F.col("age") == 1)
         .groupBy(*_KEY)
         .agg(_pooled_rights().alias("old"))

@@ -1,6 +1,7 @@
 """Finding the employee behind an orphan account by a nearly equal name."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def match_employees(orphans: DataFrame, employees: DataFrame, directory: DataFra
         staff_records(employees)
         .select("account", full_name.alias("employee_name"))
         .dropna()
-        .join(directory.select(F.lower("account").alias("account")), "account", "left_semi")
+        .join(key_set(directory, F.lower("account").alias("account")), "account", "left_semi")
     )
     near = names_within_one_edit(named.select("name"), candidates.select("employee_name"))
     best = (

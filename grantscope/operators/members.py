@@ -1,6 +1,7 @@
 """Who is in which group, and who may run processes at all."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def members_with_gate(accounts: DataFrame, memberships: DataFrame, gate: DataFra
     ``gate`` lists the groups that open the gate. All columns of ``accounts`` are kept.
     """
     passing = (
-        memberships.join(gate.select(*GROUP), GROUP, "left_semi")
+        memberships.join(key_set(gate, *GROUP), GROUP, "left_semi")
         .select(*ACCOUNT)
         .distinct()
         .withColumn("passes_gate", F.lit(True))

@@ -1,6 +1,7 @@
 """Project owners as the brokers themselves imply them, without any contact file."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def project_owners(estate: Estate) -> DataFrame:
     accounts = estate.accounts.withColumn("username", F.lower("username"))
     owner_groups = estate.user_groups.where(is_named("group_name", estate.config.owner_group))
     in_owner_group = estate.memberships.join(owner_groups, GROUP, "left_semi")
-    logins = accounts.join(in_owner_group, ACCOUNT, "left_semi").select("broker", "username")
+    logins = key_set(in_owner_group.join(accounts, ACCOUNT), "broker", "username")
     administrators = enabled_accounts(accounts).join(logins, ["broker", "username"], "left_semi")
     their_groups = (
         estate.memberships.join(administrators, ACCOUNT)

@@ -6,6 +6,10 @@ and the cuts meet the rules in an ordinary equi-join.
 """
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +40,7 @@ def _cuts(named: DataFrame, keyed_rules: DataFrame) -> DataFrame:
     lengths = keyed_rules.groupBy("broker_family").agg(F.collect_set("cut_length").alias("lengths"))
     tried = F.array_union(F.coalesce("lengths", F.array()), F.array(F.lit(_DEFAULT_LENGTH)))
     return (
-        named.join(lengths, "broker_family", "left")
+        named.join(splittable(lengths), "broker_family", "left")
         .select(*named.columns, F.explode(tried).alias("cut_length"))
         .where(F.col("cut_length") <= F.length("name"))
         .withColumn("cut", F.left("name", F.col("cut_length")))
@@ -129,11 +133,11 @@ def rule_usage(projects: DataFrame, rules: DataFrame) -> DataFrame:
         .select(*prefixes.columns)
         .toDF(*line_prefix)
     )
-    claimed = _cuts(_named(projects), keyed).join(keyed, _CUT, "left_semi")
+    claimed = _cuts(_named(projects), keyed).join(key_set(keyed, *_CUT), _CUT, "left_semi")
     per_prefix = claimed.groupBy(*_CUT).count()
     matched = (
         keyed.join(covered, line_prefix, "left_anti")
-        .join(per_prefix, _CUT, "left")
+        .join(splittable(per_prefix), _CUT, "left")
         .groupBy("rule_order", "product")
         .agg(F.sum("count").alias("projects_matched"))
     )
@@ -176,7 +180,7 @@ def disagreements(projects: DataFrame, registry: DataFrame, mapping: DataFrame)
 def present_people(directory: DataFrame, config: ReviewConfig) -> DataFrame:
     """The lower-cased ``account`` of all who can still review: the directory and the fallback."""
     fallback = directory.sparkSession.range(0, 1, 1, 1).select(F.lit(config.fallback_approver))
-    return directory.union(fallback).select(F.lower("account").alias("account"))
+    return key_set(directory.union(fallback), F.lower("account").alias("account"))
 
 
 def departed_approvers(assigned: DataFrame, present: DataFrame) -> DataFrame:

@@ -43,13 +43,13 @@ def distinct_users(summaries: DataFrame) -> DataFrame:
     return totals.select("grain", *names, "row_count", "approx_users")
 
 
-def reach_quantiles(collapsed: DataFrame) -> DataFrame:
+def reach_quantiles(entitlements: DataFrame) -> DataFrame:
     """Per broker, how many projects the median, the 90th and the 99th percentile user can reach."""
     percents = (50, 90, 99)
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("count", shares, _QUANTILE_ACCURACY)
     return (
-        collapsed.groupBy("broker", "username")
+        entitlements.groupBy("broker", "username")
         .count()
         .groupBy("broker")
         .agg(

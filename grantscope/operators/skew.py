@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # At most this many keys, the largest, are split. That bounds the table of split keys, so it can
@@ -80,6 +80,26 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.coalesce(_ALL_PARTITIONS)
 
 
+def key_set(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The distinct ``keys`` of ``rows``, as the right side of a semi or anti join.
+
+    That side can never be split, so a key that repeats there would all go to one task.
+    """
+    return splittable(rows.select(*keys).distinct())
+
+
+def group_finely(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> GroupedData:
+    """``groupBy`` for collecting lists under a key so fine that it has only a few rows.
+
+    Those few rows lie in different tasks, so collecting before the shuffle would cost a second
+    sort and save next to nothing. Here rows are sorted once, by the key's hash, which is quick to
+    compare. ``carry`` names columns that follow from the key. Drop ``key_hash`` from the result.
+    """
+    order = ["key_hash", *keys, *carry]
+    shuffled = rows.repartition(*keys).withColumn("key_hash", F.xxhash64(*keys))
+    return shuffled.sortWithinPartitions(*order).groupBy(*order)
+
+
 def flag_matches(rows: DataFrame, flag: str, others: DataFrame, *values: Column) -> DataFrame:
     """Add the column ``flag``: whether ``values`` make up one of the rows of ``others``."""
     names = [f"other_{position}" for position in range(len(values))]

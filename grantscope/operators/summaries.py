@@ -10,7 +10,7 @@ from grantscope.functions import rules as R
 from grantscope.functions.labels import UNKNOWN
 from grantscope.functions.text import before, folded, is_unmapped, or_empty
 from grantscope.operators.accounts import accounts_to_disable
-from grantscope.operators.entitlements import collapse, named_grants
+from grantscope.operators.entitlements import merge_rules, named_grants
 from grantscope.operators.feed import approver_emails
 from grantscope.operators.hierarchy import people
 from grantscope.operators.report import marked_username
@@ -18,9 +18,9 @@ from grantscope.sources.estate import Estate
 from grantscope.workspace import materialize
 
 
-def access_totals(collapsed: DataFrame, *keys: str) -> DataFrame:
+def access_totals(entitlements: DataFrame, *keys: str) -> DataFrame:
     """Per key: all, privileged and writable entitlements, and the union of their ``rules``."""
-    return collapsed.groupBy(*keys).agg(
+    return entitlements.groupBy(*keys).agg(
         F.count("*").alias("entitlements"),
         F.count_if(R.is_privileged()).alias("privileged"),
         F.count_if(R.holds("UPDATE")).alias("writable"),
@@ -28,10 +28,10 @@ def access_totals(collapsed: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def person_profiles(collapsed: DataFrame, employees: DataFrame) -> DataFrame:
+def person_profiles(entitlements: DataFrame, employees: DataFrame) -> DataFrame:
     """How far the access of each login reaches, over all brokers."""
     return (
-        access_totals(collapsed, "username", "broker")
+        access_totals(entitlements, "username", "broker")
         .groupBy("username")
         .agg(
             F.count("*").alias("broker_count"),
@@ -57,7 +57,7 @@ def leaver_exposure(estate: Estate) -> DataFrame:
     doomed = accounts_to_disable(estate.accounts, estate.directory_accounts, estate.config)
     leavers = materialize(doomed.select("broker", folded("username").alias("username")).distinct())
     accounts = estate.accounts.withColumn("username", folded("username"))
-    held = collapse(named_grants(estate, accounts=accounts.join(leavers, user, "left_semi")))
+    held = merge_rules(named_grants(estate, accounts=accounts.join(leavers, user, "left_semi")))
     return (
         leavers.join(access_totals(held, *user), user, "left")
         .fillna(0)
@@ -83,17 +83,17 @@ def reviewer_workload(published: DataFrame, config: ReviewConfig) -> DataFrame:
     )
 
 
-def access_rollup(collapsed: DataFrame) -> DataFrame:
+def access_rollup(entitlements: DataFrame) -> DataFrame:
     """Entitlements, users and projects per right: by product, by broker and overall.
 
-    ``collapsed`` must carry ``product``. It is read once and reduced to a row per user and a row
+    ``entitlements`` must carry ``product``. It is read once and reduced to a row per user and a row
     per project, which hold a count for every right. Only these go on to the coarser grains, and
     rights become rows last, when the table is smallest.
     """
     place = ["broker", "product"]
     subject = ["username", "project_key", "project_broker"]
     per_subject = (
-        collapsed.withColumn("project_broker", F.col("broker"))
+        entitlements.withColumn("project_broker", F.col("broker"))
         .groupingSets([[*place, "username"], [*place, *subject[1:]]], *place, *subject)
         .agg(*(F.count_if(R.holds(right)).alias(right) for right in R.RIGHTS))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import audit, integrity, sketches, summaries
-from grantscope.operators.entitlements import all_entitlements, collapse, named_grants
+from grantscope.operators.entitlements import entitlement_rules, merge_rules, named_grants
 from grantscope.operators.feed import published_entitlements
 from grantscope.operators.report import reviewed_projects
 from grantscope.sources.estate import Estate
@@ -66,16 +66,16 @@ def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFr
 def person_access_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per login: how far that person's access reaches across all brokers."""
     estate = Estate.load(spark, data_dir)
-    return summaries.person_profiles(all_entitlements(estate), estate.employees)
+    return summaries.person_profiles(entitlement_rules(estate), estate.employees)
 
 
 def access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders of each right per product, per broker and overall, counted exactly."""
     estate = Estate.load(spark, data_dir)
     grants = named_grants(estate, reviewed_projects(estate))
-    return summaries.access_rollup(collapse(grants, ["product"]))
+    return summaries.access_rollup(merge_rules(grants, ["product"]))
 
 
 def approx_access_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many projects a typical and an extreme user can reach in each broker."""
-    return sketches.reach_quantiles(all_entitlements(Estate.load(spark, data_dir)))
+    return sketches.reach_quantiles(entitlement_rules(Estate.load(spark, data_dir)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.models import products, recommender, roles, unusual_access
 from grantscope.operators.contact_rules import UNASSIGNED
-from grantscope.operators.entitlements import all_entitlements
+from grantscope.operators.entitlements import entitlement_rules
 from grantscope.operators.ownership import assign_from_registry
 from grantscope.plans.outputs import report_figures
 from grantscope.sources.estate import Estate
@@ -25,7 +25,7 @@ def mine_roles(
 
     Writes each role's projects, with the share of its users who reach them, to ``roles``.
     """
-    mined = roles.mine_roles(all_entitlements(Estate.load(spark, data_dir)), users_per_role)
+    mined = roles.mine_roles(entitlement_rules(Estate.load(spark, data_dir)), users_per_role)
     save(mined.projects, f"{output_folder(spark, output_dir, 'mine_roles')}/roles")
     return mined.users
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators import hierarchy
-from grantscope.operators.entitlements import all_entitlements
+from grantscope.operators.entitlements import entitlement_rules
 from grantscope.operators.summaries import access_totals
 from grantscope.sources.estate import Estate
 
@@ -24,7 +24,7 @@ def manager_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access held by everyone below each manager, for sign-off along the reporting line."""
     estate = Estate.load(spark, data_dir)
-    figures = access_totals(all_entitlements(estate), "username").select(
+    figures = access_totals(entitlement_rules(estate), "username").select(
         F.col("username").alias("account"), "entitlements", "privileged"
     )
     return hierarchy.totals_below(hierarchy.reporting_lines(estate.employees), figures)

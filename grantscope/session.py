@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Aggregate rows that are already sorted in a single pass.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
 }
 
 # For the sessions that this library starts itself.

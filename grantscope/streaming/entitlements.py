@@ -1,6 +1,7 @@
 """Keeping the entitlement table current as memberships arrive."""
 
 from __future__ import annotations
+from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def _affected_members(
     When an account first passes the execute gate, all its memberships count as new.
     """
     seen = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    logins = accounts.join(new, ACCOUNT, "left_semi").select("broker", "username")
+    logins = key_set(new.join(accounts, ACCOUNT), "broker", "username")
     passing = (
         seen.join(gate, GROUP, "left_semi").groupBy(*ACCOUNT).agg(F.min("is_new").alias("just_passed"))
     )
