@@ -65,7 +65,7 @@ def account_label() -> Column:
 
 
 def display_name() -> Column:
-    """``Name- (login)``, using the employee's ``first_name`` and ``last_name`` if both are known."""
+    """``Name- (login)``, with ``first_name`` and ``last_name`` if both are known."""
     name = F.coalesce(
         F.when(is_unmapped("username"), account_label()),
         F.concat("first_name", F.lit(" "), "last_name"),

@@ -21,9 +21,11 @@ _WORD = r"[\p{L}\p{N}]+"
 
 
 def features(projects: DataFrame, project_entries: DataFrame) -> DataFrame:
-    """``projects`` once per ``feature``: each word, pair of adjacent words and group with an entry."""
+    """``projects`` once per ``feature``: each word, word pair and group with an entry."""
     words = F.col("words")
-    pairs = F.transform(words, lambda word, at: F.concat_ws(" ", F.get(words, at - 1), F.lit(">"), word))
+    pairs = F.transform(
+        words, lambda word, at: F.concat_ws(" ", F.get(words, at - 1), F.lit(">"), word)
+    )
     of_name = projects.withColumn(
         "words", F.regexp_extract_all(F.lower("project"), F.lit(_WORD), 0)
     ).select(

@@ -21,7 +21,7 @@ _WEIGHT = "decimal(24, 12)"
 
 
 def split_memberships(estate: Estate, cutoff: datetime) -> DataFrame:
-    """Enabled accounts and their groups, the public one aside, and whether ``known`` by ``cutoff``."""
+    """Enabled accounts with their non-public groups, and whether ``known`` by ``cutoff``."""
     groups = estate.user_groups.where(~is_named("group_name", estate.config.public_group))
     is_early = F.col("added_at").isNull() | (F.col("added_at") < cutoff)
     return (
@@ -33,7 +33,7 @@ def split_memberships(estate: Estate, cutoff: datetime) -> DataFrame:
 
 
 def _top(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
-    """The first rows per key, numbered as ``pick_order``. Spark cuts each task's rows beforehand."""
+    """The first rows per key, with their ``pick_order``. Spark cuts before the shuffle too."""
     pick_order = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("pick_order", pick_order).where(F.col("pick_order") <= count)
 
@@ -66,7 +66,8 @@ def learn_neighbours(known: DataFrame, neighbours: int = 10, anchors: int = 2) -
     affinities = ties.groupBy(
         "broker", source["group_id"].alias("group_id"), target["group_id"].alias("neighbour_id")
     ).agg(F.sum(weight).alias("affinity"))
-    return _top(affinities, GROUP, neighbours, F.desc("affinity"), "neighbour_id").drop("pick_order")
+    nearest = _top(affinities, GROUP, neighbours, F.desc("affinity"), "neighbour_id")
+    return nearest.drop("pick_order")
 
 
 def _best_new_groups(scored: DataFrame, known: DataFrame, count: int) -> DataFrame:

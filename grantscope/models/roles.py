@@ -31,7 +31,7 @@ class Roles(NamedTuple):
     """The outcome of role mining.
 
     Attributes:
-        users: Each user's ``role_id``, ``project_count`` and squared ``distance`` from the role's mean.
+        users: Each user's ``role_id``, ``project_count`` and squared ``distance`` to its mean.
         projects: Each role's projects, with the ``share`` of its ``role_users`` who reach them.
     """
 

@@ -70,7 +70,9 @@ def score_entitlements(estate: Estate) -> DataFrame:
     users = _users_with_circles(estate, accounts)
     traits = [name for name in users.columns if name not in _USER]
     grants = named_grants(estate, accounts=accounts.join(users, _USER))
-    held = counted = materialize(merge_rules(grants, traits).withColumn("privileged", is_privileged()))
+    held = counted = materialize(
+        merge_rules(grants, traits).withColumn("privileged", is_privileged())
+    )
     holders = F.struct(F.count("*").alias("all"), F.count_if("privileged").alias("privileged"))
     for circle in ("broker", *CIRCLES):
         keys = list(dict.fromkeys(["broker", "project_key", circle]))

@@ -4,7 +4,6 @@ Nothing here changes a source table: each step returns a list of changes or the
 """
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from grantscope.config import ReviewConfig
 from grantscope.functions.text import is_set
 from grantscope.operators.members import enabled_accounts
-from grantscope.operators.skew import flag_matches
+from grantscope.operators.skew import flag_matches, key_set
 from grantscope.sources.schemas import ACCOUNT, InputError
 
 DISABLE, PURGE = "disable", "purge"
@@ -49,7 +48,9 @@ def orphan_accounts(accounts: DataFrame, directory: DataFrame, config: ReviewCon
     )
 
 
-def flag_for_disabling(accounts: DataFrame, directory: DataFrame, config: ReviewConfig) -> DataFrame:
+def flag_for_disabling(
+    accounts: DataFrame, directory: DataFrame, config: ReviewConfig
+) -> DataFrame:
     """Add ``to_disable``. Disabling goes by name, so it hits an orphan's enabled namesakes too."""
     login = (F.col("broker"), F.lower("username"))
     orphans = orphan_accounts(accounts, directory, config).select(*login)
@@ -58,7 +59,9 @@ def flag_for_disabling(accounts: DataFrame, directory: DataFrame, config: Review
     return flagged.withColumn("to_disable", F.col("to_disable") & is_enabled)
 
 
-def accounts_to_disable(accounts: DataFrame, directory: DataFrame, config: ReviewConfig) -> DataFrame:
+def accounts_to_disable(
+    accounts: DataFrame, directory: DataFrame, config: ReviewConfig
+) -> DataFrame:
     """The accounts that reconciliation disables, as they are now."""
     return flag_for_disabling(accounts, directory, config).where("to_disable").drop("to_disable")
 

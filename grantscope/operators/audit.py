@@ -1,9 +1,6 @@
 """Checks that auditors ask for: conflicts of duty, odd access, dead approval steps and samples."""
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from grantscope.operators.grants import (
 from grantscope.operators.hierarchy import people
 from grantscope.operators.members import gate_entries, members_with_gate
 from grantscope.operators.ownership import assign_from_registry, first_approver
-from grantscope.operators.skew import lowest_per_group, splittable
+from grantscope.operators.skew import key_set, lowest_per_group, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
 from grantscope.workspace import materialize
@@ -82,7 +79,9 @@ def gate_leaks(estate: Estate) -> DataFrame:
     both facts meet in a single aggregation.
     """
     gate = gate_entries(estate)
-    rights = group_rights(estate, rules=R.GATED_RULES).select(*GROUP, "project_id", "named_user_id", "rules")
+    rights = group_rights(estate, rules=R.GATED_RULES).select(
+        *GROUP, "project_id", "named_user_id", "rules"
+    )
     execute_access = gate.select(*GROUP, "project_id", F.lit(R.SPARE_BIT).alias("rules")).distinct()
     leaks = (
         member_rights(estate, rights.unionByName(execute_access, allowMissingColumns=True))
@@ -90,8 +89,9 @@ def gate_leaks(estate: Estate) -> DataFrame:
         .agg(F.bit_or("rules").alias("rules"))
         .where(F.col("rules").bitwiseAND(R.SPARE_BIT) == 0)
     )
+    active_gate = key_set(gate.where(is_set("is_active")), *GROUP)
     through_active_project = (
-        estate.memberships.join(key_set(gate.where(is_set("is_active")), *GROUP), GROUP, "left_semi")
+        estate.memberships.join(active_gate, GROUP, "left_semi")
         .select(*ACCOUNT, F.lit(False).alias("only_inactive"))
         .distinct()
     )
@@ -141,7 +141,9 @@ def peer_outliers(estate: Estate, min_department_size: int = 10) -> DataFrame:
         .agg(F.count("*").alias("department_size"))
         .where(F.col("department_size") >= min_department_size)
     )
-    accounts = estate.accounts.join(splittable(staff), folded("username") == F.col("account"), "left")
+    accounts = estate.accounts.join(
+        splittable(staff), folded("username") == F.col("account"), "left"
+    )
     held = materialize(_brief_entitlements(named_grants(estate, accounts=accounts), "department"))
     peers = [*_NAMED_PROJECT, "department"]
     alone = held.groupBy(*peers).count().where(F.col("count") == 1)
@@ -151,7 +153,13 @@ def peer_outliers(estate: Estate, min_department_size: int = 10) -> DataFrame:
         .join(splittable(sizes), "department")
         .join(splittable(users), _NAMED_PROJECT)
         .select(
-            "broker", "project", "username", "access", "department", "department_size", "project_users"
+            "broker",
+            "project",
+            "username",
+            "access",
+            "department",
+            "department_size",
+            "project_users",
         )
     )
 
@@ -164,15 +172,19 @@ def audit_sample(estate: Estate, one_in: int = 20) -> DataFrame:
     """
     projects = assign_from_registry(estate, active_projects(estate.projects))
     digest = F.sha2(F.concat_ws("|", "broker", "project_key", "username"), 256)
-    # Fine bands where the sample normally ends, and few for the rest, keep the histogram small.
-    fraction = F.conv(F.substring(digest, 1, 4), 16, 10).cast("int")
-    held = materialize(
-        _brief_entitlements(named_grants(estate, projects), "product").withColumn("digest_start", fraction)
-    )
-    band = F.least(F.col("digest_start"), F.lit(2 * 16**4 // one_in))
+    listed = _brief_entitlements(named_grants(estate, projects), "product")
+    first_16_bits = F.conv(F.substring(digest, 1, 4), 16, 10).cast("int")
+    held = materialize(listed.withColumn("digest_start", first_16_bits))
+    # Fine bands up to twice the sample's share, and one for the rest, keep the histogram small.
+    band = F.least(F.col("digest_start"), F.lit(2 * (1 << 16) // one_in))
     drawn = lowest_per_group(
         held, ["broker", "product"], band, [digest, "project_key"], lambda n: F.ceil(n / one_in)
     )
     return drawn.select(
-        "broker", "project", "username", "product", "access", F.col("group_size").alias("stratum_size")
+        "broker",
+        "project",
+        "username",
+        "product",
+        "access",
+        F.col("group_size").alias("stratum_size"),
     )

@@ -27,7 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     while True:
         lowered = edges.join(_lowest_neighbours(edges, "low"), ["broker", "low"], "left").select(
-            "broker", "high", F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
+            "broker",
+            "high",
+            F.coalesce(lowest, low).alias("low"),
+            lowest.isNotNull().alias("moved"),
         )
         hooked = lowered.join(_lowest_neighbours(lowered, "high"), ["broker", "high"]).select(
             "broker",

@@ -92,10 +92,13 @@ def collapse(grants: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     key = [*ENTITLEMENT, *(["state_key"] if "state_key" in grants.columns else [])]
     spellings = [name for name in _SPELLINGS if name in grants.columns]
-    ranked = grants.withColumns({"first_rank": R.access_rank(), "last_rank": R.access_rank(last=True)})
+    ranked = grants.withColumns(
+        {"first_rank": R.access_rank(), "last_rank": R.access_rank(last=True)}
+    )
+    first_uses = F.sort_array(F.collect_set(F.struct("first_rank", "group_name")))
     merged = group_finely(ranked, key, carry).agg(
         F.bit_or("rules").alias("rules"),
-        F.sort_array(F.collect_set(F.struct("first_rank", "group_name")))["group_name"].alias("groups"),
+        first_uses["group_name"].alias("groups"),
         F.max(F.struct("last_rank", "group_name", *spellings)).alias("last"),
     )
     texts = {

@@ -1,7 +1,6 @@
 """What a report run has to tell the administrators."""
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from grantscope.operators.contact_rules import UNASSIGNED
 from grantscope.operators.entitlements import reached_projects
 from grantscope.operators.ownership import assign_from_registry
 from grantscope.operators.report import mark_retired
+from grantscope.operators.skew import key_set
 from grantscope.sources.estate import Estate
 
 PRODUCT_WITHOUT_CONTACT = "product_without_contact"
@@ -26,7 +26,7 @@ _CLOSING = "<p>Thank you,<br>the access review team</p>"
 
 
 def reported_projects(estate: Estate) -> DataFrame:
-    """The projects that have report rows, with their assignment, found without making the report."""
+    """The projects that have report rows, with their assignment, without making the report."""
     reached = reached_projects(estate).withColumn("project", F.col("project_key"))
     return mark_retired(assign_from_registry(estate, reached)).select(*REPORTED_PROJECT)
 

@@ -6,8 +6,6 @@ groups' members (``expand_to_members``).
 """
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
 
 from collections.abc import Sequence
 from functools import reduce
@@ -19,7 +17,7 @@ from grantscope.functions import rules as R
 from grantscope.functions.rules import ALL_RULES, GrantRule
 from grantscope.functions.text import is_named
 from grantscope.operators.members import gate_entries, large_groups, members_with_gate
-from grantscope.operators.skew import hot_keys, salted_join, splittable
+from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import GROUP, PROCESS, PROJECT, STATE
 

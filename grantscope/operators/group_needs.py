@@ -25,9 +25,9 @@ def right_bundles(estate: Estate) -> DataFrame:
     million projects shrink to a handful of rows.
     """
     sources = F.sort_array(F.collect_set(F.struct("group_id", "rules"))).alias("sources")
+    masks = (R.bits(R.rules_giving(right)) for right in R.RIGHTS)
     givers = ", ".join(
-        f"array_distinct(filter(sources, s -> s.rules & {R.bits(R.rules_giving(right))} != 0).group_id)"
-        for right in R.RIGHTS
+        f"array_distinct(filter(sources, s -> s.rules & {mask} != 0).group_id)" for mask in masks
     )
     return (
         group_finely(member_rights(estate), [*ACCOUNT, "project_id"])
@@ -93,7 +93,8 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
         if not still_open:
             break
         offers = judged.where(is_open).select(*offers.columns)
-    pick_order = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy(F.desc("gain"), "group_id"))
+    by_gain = Window.partitionBy(*ACCOUNT).orderBy(F.desc("gain"), "group_id")
+    pick_order = F.row_number().over(by_gain)
     return (
         reduce(DataFrame.union, picks)
         .distinct()

@@ -69,7 +69,9 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         salted_join(rarest, others, hot_keys(rarest, ACCOUNT, _ROWS_PER_PART), "group_id")
         .where(F.col("group_id") < F.col("other_id"))
-        .where(_at_least(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold))
+        .where(
+            _at_least(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold)
+        )
         .drop("user_id")
         .distinct()
     )
@@ -111,7 +113,9 @@ def similar_groups(
     )
 
     def groups_of_set(pairs: DataFrame, side: str) -> DataFrame:
-        twins = classes.select("broker", "keeper_id", "group_id").toDF("broker", f"{side}_set", side)
+        twins = classes.select("broker", "keeper_id", "group_id").toDF(
+            "broker", f"{side}_set", side
+        )
         hot = hot_keys(twins, ["broker", f"{side}_set"], _ROWS_PER_PART)
         return salted_join(twins, pairs, hot, side)
 

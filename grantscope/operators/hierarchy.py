@@ -168,7 +168,9 @@ def totals_below(lines: DataFrame, figures: DataFrame) -> DataFrame:
     measures = ["all_reports", *(name for name in figures.columns if name != "account")]
     climbed = climb(lines)
     is_cut = F.col("hits_loop") & (F.col("account") == F.col("root"))
-    cut_off = climbed.where(is_cut).select(F.col("manager").alias("account"), F.lit(1).alias("loops"))
+    cut_off = climbed.where(is_cut).select(
+        F.col("manager").alias("account"), F.lit(1).alias("loops")
+    )
     forest = materialize(
         climbed.join(figures, "account", "left")
         .join(cut_off, "account", "left")

@@ -4,7 +4,6 @@ An entitlement is known here by its broker, its lower-cased project and its bare
 """
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +62,12 @@ def timeline(observed: DataFrame, earlier: DataFrame | None = None) -> DataFrame
 def validity_periods(timeline_rows: DataFrame) -> DataFrame:
     """One row per unbroken run of equal rights. The current run has no ``valid_to``."""
     return timeline_rows.where("starts_run").select(
-        "broker", "project", "username", F.col("loaded_at").alias("valid_from"), "valid_to", "rights"
+        "broker",
+        "project",
+        "username",
+        F.col("loaded_at").alias("valid_from"),
+        "valid_to",
+        "rights",
     )
 
 

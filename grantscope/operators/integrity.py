@@ -26,7 +26,7 @@ LINKS = {
 
 
 def rows_with_broken_links(estate: Estate, table: str) -> DataFrame:
-    """The rows of ``table``, once per broken link, with ``column_name``, ``missing_id``, ``reason``.
+    """The rows of ``table`` once per broken link, with its column, its id and the ``reason``.
 
     Null links are no links. They are most of the access entries, and are left out at the scan.
     """

@@ -1,13 +1,12 @@
 """Who is in which group, and who may run processes at all."""
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.text import is_named
-from grantscope.operators.skew import hot_keys, salted_join, splittable
+from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 
@@ -48,7 +47,7 @@ def group_members(estate: Estate) -> DataFrame:
 
 
 def team_members(estate: Estate) -> DataFrame:
-    """``group_members`` without the built-in groups, which say nothing about who works with whom."""
+    """``group_members`` without the built-in groups, which do not show who works with whom."""
     config = estate.config
     built_in = (config.public_group, config.administrator_group, config.owner_group)
     return group_members(estate).where(~is_named("group_name", *built_in))

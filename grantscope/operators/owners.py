@@ -1,7 +1,6 @@
 """Project owners as the brokers themselves imply them, without any contact file."""
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from grantscope.functions.text import is_named
 from grantscope.operators.grants import active_projects
 from grantscope.operators.members import enabled_accounts, large_groups
-from grantscope.operators.skew import salted_join
+from grantscope.operators.skew import key_set, salted_join
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 

@@ -6,10 +6,6 @@ and the cuts meet the rules in an ordinary equi-join.
 """
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +13,7 @@ from pyspark.sql import functions as F
 from grantscope.config import ReviewConfig
 from grantscope.functions.text import before, broker_family, folded, or_empty, tokens
 from grantscope.operators.contact_rules import ACTIVE, INACTIVE, UNASSIGNED, registry_rules
+from grantscope.operators.skew import key_set, splittable
 from grantscope.sources.estate import Estate
 
 # A rule and a cut of a name match if they agree on these.
@@ -165,7 +162,9 @@ def disagreements(projects: DataFrame, registry: DataFrame, mapping: DataFrame)
 
     both = assign(assign(projects, registry, "registry"), mapping, "mapping")
     by_registry, by_mapping = F.col("registry_status"), F.col("mapping_status")
-    owner_approves = F.array_contains(tokens(F.lower("registry_contact")), F.lower("mapping_contact"))
+    owner_approves = F.array_contains(
+        tokens(F.lower("registry_contact")), F.lower("mapping_contact")
+    )
     kind = (
         F.when((by_registry != UNASSIGNED) & (by_mapping == UNASSIGNED), "registry_only")
         .when((by_registry == UNASSIGNED) & (by_mapping != UNASSIGNED), "mapping_only")

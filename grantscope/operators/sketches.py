@@ -18,7 +18,7 @@ _TRACKED_ITEMS = 10_000
 
 
 def user_summaries(stored: DataFrame) -> DataFrame:
-    """Per application and broker, the number of feed rows and a HyperLogLog sketch of their users."""
+    """Per application and broker, the number of rows and a HyperLogLog sketch of their users."""
     user = F.xxhash64(bare_login("username"))
     return (
         stored.dropna(subset=["application", "broker", "username"])

@@ -1 +1 @@
-"""Runnable jobs. Each takes a session and the folder of the input tables, and returns its result."""
+"""Runnable jobs. Each takes a session and the folder of the inputs, and returns its result."""

@@ -51,7 +51,8 @@ def approval_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_extract(estate: Estate, folder: str, pattern: str, by_state: bool) -> DataFrame:
     grants = list_grants(estate, pattern=pattern, by_state=by_state, ordered=True)
-    return save(grants.select(F.lit(estate.config.application).alias("app"), "*"), f"{folder}/grants")
+    extract = grants.select(F.lit(estate.config.application).alias("app"), "*")
+    return save(extract, f"{folder}/grants")
 
 
 def effective_grants(
@@ -78,7 +79,8 @@ def effective_grants_by_state(
 
 def collapse_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and project, with the lists of rights and of the groups that give them."""
-    return entitlements.entitlement_listing(entitlements.all_entitlements(Estate.load(spark, data_dir)))
+    collapsed = entitlements.all_entitlements(Estate.load(spark, data_dir))
+    return entitlements.entitlement_listing(collapsed)
 
 
 def substring_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:

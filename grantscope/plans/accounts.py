@@ -13,7 +13,7 @@ from grantscope.workspace import materialize, output_folder
 
 
 def reconcile(estate: Estate, folder: str, purge: bool) -> DataFrame:
-    """Write the ``account_actions``, the next ``accounts`` and the ``account_counts`` per broker."""
+    """Write the ``account_actions``, the next ``accounts`` and the ``account_counts``."""
     accounts.require_directory(estate.directory_accounts)
     reconciled = materialize(
         accounts.disable_orphans(estate.accounts, estate.directory_accounts, estate.config)

@@ -13,7 +13,9 @@ from grantscope.sources.versioned import save
 from grantscope.workspace import output_folder
 
 
-def broken_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def broken_references(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Links to accounts, groups, projects, states or processes that no longer exist.
 
     Writes the offending rows, with the reason, to ``quarantine/<table>``.

@@ -49,11 +49,15 @@ def recommend_memberships(
     model = save(recommender.learn_neighbours(known), f"{folder}/model")
     picks = save(recommender.recommend(known, model, count), f"{folder}/recommendations")
     methods = {"model": picks, "baseline": recommender.recommend_largest(known, count)}
-    report_figures(recommender.count_hits(pairs.where("NOT known"), methods), f"{folder}/evaluation")
+    report_figures(
+        recommender.count_hits(pairs.where("NOT known"), methods), f"{folder}/evaluation"
+    )
     return picks
 
 
-def suggest_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def suggest_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The likely product of each unassigned project, so that it can be given an approver.
 
     Projects that a real prefix assigns are the examples. One in five is held out and suggested
@@ -87,5 +91,5 @@ def suggest_products(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def score_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entitlement, ranked by how unusual it is for the holder's department, title and team."""
+    """Entitlements ranked by how unusual they are for the holder's department, title and team."""
     return unusual_access.score_entitlements(Estate.load(spark, data_dir))

@@ -41,7 +41,7 @@ def load_contact_mapping(
 
 
 def contact_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registry rule that claims a project, and whether its releases keep the project alive."""
+    """Every registry rule that claims a project, and whether its releases keep it alive."""
     estate = Estate.load(spark, data_dir)
     rules = registry_rules(estate.contact_lines, estate.config)
     return ownership.match_contact_rules(estate.projects.drop("is_active"), rules)

@@ -65,7 +65,7 @@ def entitlement_report(
         output_dir: Where to write; by default a new folder in the shared checkpoint folder.
         per_family: Write separate files for each broker family.
         mode: ``overwrite`` an earlier report in that folder, or ``append`` to it.
-        confirmed: ``broker`` and ``project`` of the deactivations that went through; by default all.
+        confirmed: ``broker`` and ``project`` of the completed deactivations; by default all.
         by_state: Report each lifecycle state on its own.
     """
     estate = Estate.load(spark, data_dir)

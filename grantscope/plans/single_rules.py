@@ -1,4 +1,4 @@
-"""One job per grant rule, to trace where a right comes from. For APPROVE see ``approval_grants``."""
+"""One job per grant rule, to trace a right to its cause. For APPROVE see ``approval_grants``."""
 
 from __future__ import annotations
 

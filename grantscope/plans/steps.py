@@ -201,9 +201,11 @@ def products_without_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brokers_without_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings about brokers that no rule covers."""
-    return findings.brokers_without_contact(findings.reported_projects(Estate.load(spark, data_dir)))
+    reported = findings.reported_projects(Estate.load(spark, data_dir))
+    return findings.brokers_without_contact(reported)
 
 
 def retired_project_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings about projects that a report run would retire."""
-    return findings.retired_project_findings(findings.reported_projects(Estate.load(spark, data_dir)))
+    reported = findings.reported_projects(Estate.load(spark, data_dir))
+    return findings.retired_project_findings(reported)

@@ -88,7 +88,9 @@ class GatheredTable:
         """Replace the rows of ``brokers``, also of those that now have none, and keep the rest."""
         load = self._rows.write(rows, "append", partition_by=["broker"]).number
         reloaded = brokers.select("broker", F.lit(load).cast("long").alias("load"))
-        self._loads.write(self._current_loads().join(brokers, "broker", "left_anti").union(reloaded))
+        self._loads.write(
+            self._current_loads().join(brokers, "broker", "left_anti").union(reloaded)
+        )
 
     def read(self, brokers: Sequence[str] | None = None) -> DataFrame:
         """The current rows of all brokers, or of some. Only their folders are read."""
@@ -136,5 +138,7 @@ def scan_contact_file(spark: SparkSession, path: str, file_name: str) -> DataFra
     )
     in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position"))
     return lines.join(offsets, ["file", "block"]).select(
-        F.lit(file_name).alias("file_name"), (F.col("skip") + in_block).alias("line_no"), "line_text"
+        F.lit(file_name).alias("file_name"),
+        (F.col("skip") + in_block).alias("line_no"),
+        "line_text",
     )

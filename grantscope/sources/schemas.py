@@ -6,14 +6,7 @@ Flags hold ``Y``, ``N`` or null, and null is neither of the two.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    DataType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
 TEXT, NUMBER, TIME = StringType(), LongType(), TimestampType()
 

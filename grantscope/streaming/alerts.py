@@ -40,7 +40,10 @@ def alert_on_privileges(estate: Estate, job_dir: str, every: str | None = None)
     state, where all members of a group would sit in one partition.
     """
     privileges = F.array(
-        *(F.when(F.expr(rule.condition), rule.access) for rule in (R.PROJECT_SECURE, R.PROJECT_ADMIN))
+        *(
+            F.when(F.expr(rule.condition), rule.access)
+            for rule in (R.PROJECT_SECURE, R.PROJECT_ADMIN)
+        )
     )
     joining = estate.memberships.select(*ACCOUNT, "group_id")
     granting = (
@@ -88,7 +91,7 @@ def flag_bulk_additions(
     slide: str = "30 minutes",
     every: str | None = None,
 ) -> RunningJob:
-    """Keep a table of the sliding windows in which a group gained ``min_users`` distinct members."""
+    """Keep a table of the sliding windows in which a group gained ``min_users`` or more."""
     flagged = (
         memberships.select(*GROUP, "user_id", F.window("added_at", length, slide))
         .select(*GROUP, "window.start", "window.end", "user_id")
@@ -98,7 +101,9 @@ def flag_bulk_additions(
         .agg(F.count("*").alias("users_added"))
         .where(F.col("users_added") >= min_users)
     )
-    windows = BatchTable(flagged.sparkSession, f"{job_dir}/windows", flagged.schema, _highest_counts)
+    windows = BatchTable(
+        flagged.sparkSession, f"{job_dir}/windows", flagged.schema, _highest_counts
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state as the batch is read, so a repeated one must be read too.

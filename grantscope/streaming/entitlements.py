@@ -1,7 +1,6 @@
 """Keeping the entitlement table current as memberships arrive."""
 
 from __future__ import annotations
-from grantscope.operators.skew import key_set, splittable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from grantscope.operators.entitlements import (
 )
 from grantscope.operators.grants import expand_to_members
 from grantscope.operators.members import enabled_accounts, gate_entries, large_groups
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import key_set, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP
 from grantscope.streaming.sinks import BatchTable, RunningJob, for_each_batch
@@ -43,7 +42,9 @@ def _affected_members(
     seen = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     logins = key_set(new.join(accounts, ACCOUNT), "broker", "username")
     passing = (
-        seen.join(gate, GROUP, "left_semi").groupBy(*ACCOUNT).agg(F.min("is_new").alias("just_passed"))
+        seen.join(gate, GROUP, "left_semi")
+        .groupBy(*ACCOUNT)
+        .agg(F.min("is_new").alias("just_passed"))
     )
     holders = accounts.join(logins, logins.columns, "left_semi").join(passing, ACCOUNT, "left")
     return seen.join(splittable(holders), ACCOUNT).withColumns(
@@ -55,7 +56,7 @@ def _affected_members(
 
 
 def maintain_entitlements(estate: Estate, job_dir: str, every: str | None = None) -> RunningJob:
-    """Follow the estate's ``memberships``, which must be a stream, while the other tables stand still.
+    """Follow the estate's ``memberships``, a stream, while its other tables stand still.
 
     The rights of each group are worked out once. A batch expands them only for the users that it
     concerns, and writes only the entitlements to which one of its memberships contributes.

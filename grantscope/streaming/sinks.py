@@ -42,7 +42,7 @@ class RunningJob(NamedTuple):
 def _start(
     spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start or resume a stream. It runs at the interval ``every``, or else until it has caught up."""
+    """Start or resume a stream. It runs at the interval ``every``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with scoped_defaults(spark, _STATE_DEFAULTS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{job_dir}/checkpoint")

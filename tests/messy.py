@@ -26,11 +26,22 @@ GROUP_NAMES = [
 ]
 PROJECT_NAMES = [
     *("Alpha r1.0", "ALPHA R1.0", " Alpha r1.0\t", "Alpha Web r2.0", "alpha", "A_B 1", "AxB 1"),
-    *("Beta <b>&'\"", "Beta 100%", "Émile r1.0", "", "  ", "Gamma|x", "Gamma, \"two\"\nlines", "Old"),
+    *(
+        "Beta <b>&'\"",
+        "Beta 100%",
+        "Émile r1.0",
+        "",
+        "  ",
+        "Gamma|x",
+        "Gamma, \"two\"\nlines",
+        "Old",
+    ),
 ]
 PATTERNS = ["Alpha*", "alpha w*", "al*", "*", "", "a_b*", " Beta * ", "*Gam*ma", "É*", "old", "a/b"]
 FAMILIES = ["depot10", "DEPOT1 ", "depot2", "depot2_east", "unlisted", "idle", ""]
-APPROVERS = ["abcde01", "ABCDE02; abcde01", "", " ; ", "FallBack;gone", "gone;gone", "exempt1", "a@b"]
+APPROVERS = [
+    "abcde01", "ABCDE02; abcde01", "", " ; ", "FallBack;gone", "gone;gone", "exempt1", "a@b"
+]
 PROCESS_TYPES = [
     *(f"{name}Process" for name in (*READ_PROCESSES, *UPDATE_PROCESSES, *USER_DEFINED_PROCESSES)),
     *["CheckOutProcess", "ApproveProcess", "PromoteProcess"] * 7,
@@ -81,9 +92,13 @@ def _broker_tables(pick, broker: str, tables: dict[str, list]) -> None:
 
 def _contact_lines(pick) -> list[tuple]:
     def place() -> str:
-        return pick(FAMILIES) + pick(["", f"/{pick(PATTERNS)}", f"/{pick(PATTERNS)},{pick(PATTERNS)}"])
+        return pick(FAMILIES) + pick(
+            ["", f"/{pick(PATTERNS)}", f"/{pick(PATTERNS)},{pick(PATTERNS)}"]
+        )
 
-    registry = ["Product\tLocation\tApprover\tActive\tRelease", "", "too\tshort", "a\tb\tc\td\te\tf"]
+    registry = [
+        "Product\tLocation\tApprover\tActive\tRelease", "", "too\tshort", "a\tb\tc\td\te\tf"
+    ]
     mapping = ["BROKER,PROJECT,OWNER,STATUS\r", "\r", "too,short\r", "a,b,c,d,e\r"]
     for _ in range(40):
         fields = [pick(["Kit", " <i>Tool</i> & Co", "", "kit"]), f"{place()};{place()}"]
@@ -115,7 +130,9 @@ def _feed_row(pick) -> tuple:
         pick(["depot10", "depot10", "depot1", "depot100", "idle", "unlisted", "", None]),
         pick([*PROJECT_NAMES[:3], "Old", "", None]),
         pick(["***All***"] * 4 + ["Dev", None]),
-        pick(["product=Kit", "product=Kit  ", "product= ", "product=", "short", "visible=yes", None]),
+        pick(
+            ["product=Kit", "product=Kit  ", "product= ", "product=", "short", "visible=yes", None]
+        ),
         pick(["a@example.org;b@example.org", "A@B", "@x", "nobody", "", "  ", "\t", None]),
         pick([*LOGINS[:2], *LOGINS[18:], "abcde01?", "abcde01??", None]),
         pick(USER_ATTRIBUTES),

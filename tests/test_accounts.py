@@ -27,7 +27,9 @@ ACCOUNTS = [
 def test_a_purge_removes_new_and_old_leavers_and_a_second_one_does_nothing(spark, data_dir_of, out):
     data_dir = data_dir_of(accounts=ACCOUNTS, directory_accounts=DIRECTORY)
     actions = accounts.reconcile_and_purge_accounts(spark, data_dir, out)
-    assert rows(actions, "user_id", "action") == [(2, "disable"), (2, "purge"), (3, "disable"), (6, "purge")]
+    assert rows(actions, "user_id", "action") == [
+        (2, "disable"), (2, "purge"), (3, "disable"), (6, "purge")
+    ]
     assert rows(VersionedFolder(spark, f"{out}/account_counts").read()) == [("b", 2, 2)]
 
     left = rows(VersionedFolder(spark, f"{out}/accounts").read())

@@ -23,7 +23,9 @@ def test_report_overrides_attest_which_overrides_purge():
     assert Mode.chosen_by(report=True, attest=True, purge=True) is Mode.REPORT
 
 
-def test_a_run_that_is_stopped_in_every_stage_ends_like_an_unbroken_one(spark, messy_dir, out, monkeypatch):
+def test_a_run_that_is_stopped_in_every_stage_ends_like_an_unbroken_one(
+    spark, messy_dir, out, monkeypatch
+):
     touch, stopped = cycle.filesystem.touch, []
 
     def stop_once_before_each_marker(session, marker: str) -> None:
@@ -76,7 +78,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_site_settings_come_from_the_session(spark):
-    settings = {"mail_domain": "example.net", "max_attribute_length": "80", "account_aliases": "A, b"}
+    settings = {
+        "mail_domain": "example.net", "max_attribute_length": "80", "account_aliases": "A, b"
+    }
     with scoped_defaults(spark, {f"spark.grantscope.{key}": settings[key] for key in settings}):
         config = ReviewConfig.from_session(spark)
-    assert config == ReviewConfig(mail_domain="example.net", max_attribute_length=80, account_aliases=("A", "b"))
+    assert config == ReviewConfig(
+        mail_domain="example.net", max_attribute_length=80, account_aliases=("A", "b")
+    )

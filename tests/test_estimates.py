@@ -32,7 +32,9 @@ def learned(spark, folders, tmp_path_factory):
         return result, lambda name: VersionedFolder(spark, f"{out}/{name}").read()
 
     cases = [(job, tables) for job in LEARNERS for tables in TABLES]
-    done = in_parallel({case: partial(run, *case, str(tmp_path_factory.mktemp("model"))) for case in cases})
+    done = in_parallel(
+        {case: partial(run, *case, str(tmp_path_factory.mktemp("model"))) for case in cases}
+    )
     return lambda *case: done[case].result()
 
 
@@ -66,7 +68,9 @@ def test_heavy_accounts_are_all_found(spark, folders, tables):
 
 def test_reach_quantiles_have_nearly_the_right_rank(spark, folders):
     reach = defaultdict(Counter)
-    for broker, username in sql_rows("collapse_entitlements", folders["sf0.01"], "broker, username"):
+    for broker, username in sql_rows(
+        "collapse_entitlements", folders["sf0.01"], "broker, username"
+    ):
         reach[broker][username] += 1
     estimates = rows(audits.approx_access_quantiles(spark, folders["sf0.01"]))
     assert [row[0] for row in estimates] == sorted(reach)
@@ -85,20 +89,28 @@ def test_roles_are_few_and_tight_and_their_distances_are_exact(learned, folders,
     for *user, project in sql_rows("held_rights", folders[tables], "broker, username, project_key"):
         reach[tuple(user)].add(project)
     assert [row[:2] for row in result] == sorted(reach)
-    shares = {row[:3]: row[3] for row in rows(output("roles"), "broker", "role_id", "project", "share")}
+    shares = {
+        row[:3]: row[3] for row in rows(output("roles"), "broker", "role_id", "project", "share")
+    }
 
     spread_of_one_role = 0.0
     for broker in {row[0] for row in result}:
         users = [row for row in result if row[0] == broker]
         projects = sorted(set().union(*(reach[row[:2]] for row in users)))
-        vectors = np.array([[project in reach[row[:2]] for project in projects] for row in users], float)
+        vectors = np.array(
+            [[project in reach[row[:2]] for project in projects] for row in users], float
+        )
         roles = np.array([row[2] for row in users])
         assert len(set(roles)) <= math.ceil(len(users) / 10)
         for vector, (_, _, role, project_count, distance) in zip(vectors, users):
             mean = vectors[roles == role].mean(axis=0)
             assert set(roles[(vectors == vector).all(axis=1)]) == {role}
-            assert (project_count, distance) == pytest.approx((vector.sum(), ((vector - mean) ** 2).sum()))
-            assert np.allclose([shares.get((broker, role, project), 0) for project in projects], mean)
+            assert (project_count, distance) == pytest.approx(
+                (vector.sum(), ((vector - mean) ** 2).sum())
+            )
+            assert np.allclose(
+                [shares.get((broker, role, project), 0) for project in projects], mean
+            )
         spread_of_one_role += vectors.var(axis=0).sum() * len(users)
     if len(result) >= 1000:
         assert sum(row[4] for row in result) <= 0.2 * spread_of_one_role
@@ -109,7 +121,8 @@ def test_recommendations_beat_the_largest_groups(learned, folders, tables):
     result, output = learned(learning.recommend_memberships, tables)
     query = """
         SELECT broker, user_id, group_id, bool_or(added_at IS NULL OR added_at < '2025-06-01')
-        FROM memberships JOIN user_groups USING (broker, group_id) JOIN accounts USING (broker, user_id)
+        FROM memberships JOIN user_groups USING (broker, group_id)
+        JOIN accounts USING (broker, user_id)
         WHERE is_disabled = 'N' AND lower(rtrim(group_name, ' ')) <> 'public'
         GROUP BY ALL
     """
@@ -126,7 +139,9 @@ def test_recommendations_beat_the_largest_groups(learned, folders, tables):
     assert len(picked) == len(result) and not picked & known
     for previous, row in zip([(None, None), *result], result):
         follows = previous[:2] == row[:2]
-        assert (row[2] == previous[2] + 1 <= 3 and row[4] <= previous[4]) if follows else row[2] == 1
+        assert (
+            (row[2] == previous[2] + 1 <= 3 and row[4] <= previous[4]) if follows else row[2] == 1
+        )
     hits, baseline_hits = len(picked & held_out), len(baseline & held_out)
     assert rows(output("evaluation")) == [(len(held_out), hits, baseline_hits)]
     if len(held_out) >= 500:
@@ -136,10 +151,19 @@ def test_recommendations_beat_the_largest_groups(learned, folders, tables):
 @pytest.mark.parametrize("tables", TABLES)
 def test_products_of_held_out_projects_are_recognised(learned, folders, tables):
     result, output = learned(learning.suggest_products, tables)
-    assigned = {row[:2]: row[2:] for row in sql_rows("assign_contacts", folders[tables], "broker, project_id, rule_order, product")}
-    claims = sql_rows("contact_rule_matches", folders[tables], "broker, project_id, rule_order, prefix")
+    assigned = {
+        row[:2]: row[2:]
+        for row in sql_rows(
+            "assign_contacts", folders[tables], "broker, project_id, rule_order, product"
+        )
+    }
+    claims = sql_rows(
+        "contact_rule_matches", folders[tables], "broker, project_id, rule_order, prefix"
+    )
     labelled = {row[:2] for row in claims if row[3] and row[2] == assigned[row[:2]][0]}
-    expected = [(*project, "holdout") for project in labelled if project[1] > 0 and project[1] % 5 == 1]
+    expected = [
+        (*project, "holdout") for project in labelled if project[1] > 0 and project[1] % 5 == 1
+    ]
     expected += [(*project, "unassigned") for project in assigned if assigned[project][0] is None]
     assert [row[:3] for row in result] == sorted(expected)
     assert all(row[4] is None if row[3] is None else 0 <= row[4] <= 1 for row in result)
@@ -163,14 +187,18 @@ def test_access_kept_after_a_move_ranks_as_most_unusual(spark, data_dir_of):
     users = range(24)
     data_dir = data_dir_of(
         accounts=[("b", user, f" U{user}", None, "Y", "N") for user in users],
-        employees=[{"account": f"u{user}", "department": f"D{user % 2}"} for user in users[:-1]] * 2,
+        employees=[{"account": f"u{no}", "department": f"D{no % 2}"} for no in users[:-1]] * 2,
         user_groups=[("b", group, "Team") for group in range(3)],
         memberships=[("b", user, user % 2) for user in users] + [("b", 4, 2)],
         projects=[("b", project, f"P{project}", "Y") for project in range(2)],
         lifecycle_states=[("b", project, project, "Dev") for project in range(2)],
         access_entries=[entry("project", min(group, 1), group, can_view="Y") for group in range(3)],
     )
-    scored = rows(learning.score_unusual_access(spark, data_dir), "rank", "username", "project", "score")
+    scored = rows(
+        learning.score_unusual_access(spark, data_dir), "rank", "username", "project", "score"
+    )
     assert len(scored) == 25 and scored[0][:3] == (1, "u4", "p1")
-    assert [row[0] for row in scored] == [1 + sum(other[3] > row[3] for other in scored) for row in scored]
+    assert [row[0] for row in scored] == [
+        1 + sum(other[3] > row[3] for other in scored) for row in scored
+    ]
     assert scored[0][3] > scored[1][3] + 1

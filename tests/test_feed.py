@@ -21,7 +21,9 @@ def test_groups_are_dropped_whole_once_the_text_exceeds_the_limit(spark):
         F.lit("VIEW").alias("access"),
         F.explode(F.lit([fitting, fitting + "x"])).alias("group_names"),
     )
-    assert rows(entitlements.select(feed.user_attributes(255))) == [(head,), (f"{head};group={fitting}",)]
+    assert rows(entitlements.select(feed.user_attributes(255))) == [
+        (head,), (f"{head};group={fitting}",)
+    ]
 
 
 def test_replacing_a_slice_spares_other_brokers_and_can_be_repeated(estate_of):
@@ -40,7 +42,9 @@ def test_replacing_a_slice_spares_other_brokers_and_can_be_repeated(estate_of):
 
 def test_a_slice_is_chosen_by_application_broker_and_pattern(spark, messy_dir, out):
     table = publishing.refresh_feed_slice(spark, messy_dir, out, "depot1", "%A R1._", "Other")
-    in_slice = table.where("application = 'Other' AND broker = 'depot1' AND project ILIKE '%a r1.0'")
+    in_slice = table.where(
+        "application = 'Other' AND broker = 'depot1' AND project ILIKE '%a r1.0'"
+    )
     fresh = [
         row[1:]
         for row in sql_rows("review_feed", messy_dir)
@@ -83,7 +87,9 @@ def test_a_late_load_splits_a_run_and_a_repeated_load_changes_nothing(spark, dat
         )
 
     def merge(data_dir: str) -> list[tuple]:
-        return rows(feed_analysis.access_history(spark, data_dir, out), "valid_from", "valid_to", "rights")
+        return rows(
+            feed_analysis.access_history(spark, data_dir, out), "valid_from", "valid_to", "rights"
+        )
 
     assert merge(load((1, "VIEW;READ"), (3, "READ;VIEW"))) == [(at(days=1), None, "READ;VIEW")]
     late = load((2, "ADMIN"))

@@ -16,7 +16,9 @@ from tests.support import entry, rows
 def team(estate_of):
     """Makes an estate in which ann and bob form group 1, and project 1 has state 1."""
     base = {
-        "accounts": [("b", no, name, "Pat Doe", "Y", "N") for no, name in enumerate(["ann", "bob", "cy"])],
+        "accounts": [
+            ("b", no, name, "Pat Doe", "Y", "N") for no, name in enumerate(["ann", "bob", "cy"])
+        ],
         "user_groups": [("b", 1, "Team")],
         "memberships": [("b", 0, 1), ("b", 1, 1)],
         "projects": [("b", 1, "X", "Y"), ("b", 2, "Y", "N")],
@@ -32,7 +34,12 @@ def test_administrators_reach_projects_with_a_positive_id_and_a_state(team):
     estate = team(
         user_groups=[("b", 1, "ADMINISTRATOR ")],
         memberships=[("b", 0, 1)],
-        projects=[("b", 0, "Template", "Y"), ("b", 1, "X", "Y"), ("b", 2, "Stateless", "Y"), ("c", 1, "Far", "Y")],
+        projects=[
+            ("b", 0, "Template", "Y"),
+            ("b", 1, "X", "Y"),
+            ("b", 2, "Stateless", "Y"),
+            ("c", 1, "Far", "Y"),
+        ],
         lifecycle_states=[("b", 1, 1, "Dev"), ("b", 2, 0, "Dev"), ("c", 1, 1, "Dev")],
     )
     assert rows(list_grants(estate), "project", "username", "access") == [
@@ -49,14 +56,18 @@ def test_checkout_modes_decide_between_read_and_update(team):
         access_entries=[OPEN_GATE, *(entry("process", no, 1, can_execute="Y") for no in range(3))],
     )
     grants = list_grants(estate, R.CHECKOUT_RULES, by_state=True)
-    assert rows(grants, "state_name", "access") == [("NNN", "READ"), ("NNN", "UPDATE"), ("YNY", "UPDATE")]
+    assert rows(grants, "state_name", "access") == [
+        ("NNN", "READ"), ("NNN", "UPDATE"), ("YNY", "UPDATE")
+    ]
 
 
 def test_execute_access_on_an_inactive_project_opens_the_gate(team):
     estate = team(
         memberships=[("b", 0, 1), ("b", 1, 1), ("b", 1, 7)],
         state_processes=[("b", 1, 1, "PromoteProcess")],
-        access_entries=[entry("project", 2, 7, can_execute="Y"), entry("process", 1, 1, can_execute="Y")],
+        access_entries=[
+            entry("project", 2, 7, can_execute="Y"), entry("process", 1, 1, can_execute="Y")
+        ],
     )
     assert rows(list_grants(estate, [R.PROMOTE]), "project", "username") == [("X", "bob")]
 
@@ -95,7 +106,9 @@ def test_users_who_share_a_real_name_keep_one_entitlement_each(team):
 
 def test_every_set_of_rules_is_spelt_out_like_a_merge_of_its_sorted_grants(spark):
     sets = spark.range(2, 1 << 16, 2).select(F.col("id").cast("int").alias("rules"))
-    for rules, in_order, by_name in rows(sets.select("rules", R.rights_in_grant_order(), R.sorted_rights())):
+    for rules, in_order, by_name in rows(
+        sets.select("rules", R.rights_in_grant_order(), R.sorted_rights())
+    ):
         texts = sorted(rule.access for rule in R.ALL_RULES if rules & rule.bit)
         expected = list(dict.fromkeys(",".join(texts).split(",")))
         assert (in_order.split(";"), by_name.split(";")) == (expected, sorted(expected))

@@ -17,7 +17,10 @@ def tangled_staff() -> list[dict]:
     names = [f"e{no}" for no in chance.sample(range(1000), 160)]
     bosses = {no: no + 1 for no in range(110)} | {40: 40, 42: 41, 45: 43, 53: 46, 109: 90}
     bosses |= {no: chance.randrange(no) for no in range(110, 160)}
-    return [{"account": names[no], "manager_dn": f"CN={names[boss]},OU=x"} for no, boss in bosses.items()]
+    return [
+        {"account": names[no], "manager_dn": f"CN={names[boss]},OU=x"}
+        for no, boss in bosses.items()
+    ]
 
 
 @pytest.mark.parametrize("job", [organisation.manager_chains, organisation.manager_access_rollup])
@@ -33,7 +36,11 @@ def test_clusters_equal_those_found_by_merging_sets(spark, data_dir_of):
     links += [(chance.choice(users[61:]), chance.choice(teams[60:])) for _ in range(60)]
     disabled = users[20]
     data_dir = data_dir_of(
-        accounts=[(broker, user, "x", None, "Y", "Y" if user == disabled else "N") for broker in "bc" for user in users],
+        accounts=[
+            (broker, user, "x", None, "Y", "Y" if user == disabled else "N")
+            for broker in "bc"
+            for user in users
+        ],
         user_groups=[("b", 0, "PUBLIC "), *(("b", team, "Team") for team in teams)],
         memberships=[("b", *link) for link in links + [(user, 0) for user in users]],
     )
@@ -67,11 +74,19 @@ def overlapping_dir(data_dir_of):
     return data_dir_of(
         accounts=[("b", user, "x", None, "Y", "N") for user in range(20)],
         user_groups=[("b", group, "Team") for group in range(25)],
-        memberships=[("b", user, group) for user in range(20) for group in chance.sample(range(25), user)],
+        memberships=[
+            ("b", user, group) for user in range(20) for group in chance.sample(range(25), user)
+        ],
         projects=[("b", project, "P", "Y") for project in range(30)],
         lifecycle_states=[("b", project, project, "Dev") for project in range(30)],
         access_entries=[
-            entry("project", chance.randrange(30), chance.randrange(25), can_view="Y", can_update=chance.choice("YNN"))
+            entry(
+                "project",
+                chance.randrange(30),
+                chance.randrange(25),
+                can_view="Y",
+                can_update=chance.choice("YNN"),
+            )
             for _ in range(110)
         ],
     )
@@ -86,7 +101,10 @@ def test_group_cover_equals_picking_one_group_at_a_time(spark, request, tables):
 def test_no_similar_pair_is_missed_among_many_near_copies(spark, data_dir_of):
     chance = random.Random(4)
     cores = [chance.sample(range(60), size) for size in (3, 4, 5, 9, 10, 16, 40)]
-    teams = [{*core[chance.randrange(3) :], *chance.sample(range(60), chance.randrange(3))} for core in cores * 9]
+    teams = [
+        {*core[chance.randrange(3) :], *chance.sample(range(60), chance.randrange(3))}
+        for core in cores * 9
+    ]
     data_dir = data_dir_of(
         accounts=[("b", user, "x", None, "Y", "N") for user in range(60)],
         user_groups=[("b", group, "Team") for group in range(len(teams))],

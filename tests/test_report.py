@@ -18,14 +18,21 @@ from tests.support import entry, registry, rows
 
 PROJECTS = ["Live", "Old <1>", "Old 2", "Vault"]
 TABLES = {
-    "accounts": [("b", no, name, None, "Y", "N") for no, name in enumerate(["ABCDE01", "mixed02", "gone"])],
+    "accounts": [
+        ("b", no, name, None, "Y", "N") for no, name in enumerate(["ABCDE01", "mixed02", "gone"])
+    ],
     "directory_accounts": [("abcde01",), ("Mixed02",)],
     "user_groups": [("b", 1, "All"), ("b", 2, "Archive")],
     "memberships": [("b", 0, 1), ("b", 1, 1), ("b", 2, 2)],
     "projects": [("b", no, name, "Y") for no, name in enumerate(PROJECTS)],
     "lifecycle_states": [("b", no, no, "Dev") for no in range(4)],
-    "access_entries": [entry("project", 1, 2, can_view="Y"), *(entry("project", no, 1, can_view="Y") for no in range(4))],
-    "contact_lines": registry("Kit|b|exempt1;Fallback|Y|", "Legacy|b/old*||N|", "Safe|b/vault|x|E|"),
+    "access_entries": [
+        entry("project", 1, 2, can_view="Y"),
+        *(entry("project", no, 1, can_view="Y") for no in range(4)),
+    ],
+    "contact_lines": registry(
+        "Kit|b|exempt1;Fallback|Y|", "Legacy|b/old*||N|", "Safe|b/vault|x|E|"
+    ),
 }
 
 
@@ -43,7 +50,9 @@ def test_unknown_users_are_marked_on_all_rows_if_one_of_them_is_live(spark, data
 def test_a_project_stays_in_the_feed_until_its_deactivation_is_confirmed(estate_of):
     estate = estate_of(**TABLES)
     projects = report.reviewed_projects(estate, confirmed=estate.projects.where("project_id < 2"))
-    fresh = feed.feed_rows(report.reviewed_entitlements(estate, projects), estate.brokers, estate.config)
+    fresh = feed.feed_rows(
+        report.reviewed_entitlements(estate, projects), estate.brokers, estate.config
+    )
     assert rows(fresh.where("username = 'abcde01'"), "project", "contact_email") == [
         ("Live", "exempt1@example.org;access-desk@example.org"),
         ("Old 2", "inactive@example.org"),
@@ -73,7 +82,9 @@ def test_extracts_are_sorted_within_and_across_their_files(spark, messy_dir, out
     with scoped_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         job(spark, messy_dir, out)
     files = sorted(Path(out).glob("*/*/part-*.parquet"))
-    records = [row for file in files for row in pq.read_table(file, columns=order.split()).to_pylist()]
+    records = [
+        row for file in files for row in pq.read_table(file, columns=order.split()).to_pylist()
+    ]
     keys = [[(value is not None, value) for value in record.values()] for record in records]
     assert len(files) > 1 and keys == sorted(keys)
 

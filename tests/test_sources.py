@@ -31,7 +31,10 @@ def write_exports(folder: Path, **texts: str) -> str:
 @pytest.mark.parametrize("file_format", [TSV, CSV], ids=["tsv", "csv"])
 def test_every_short_text_of_awkward_characters_reads_back_unchanged(estate_of, out, file_format):
     awkward = 'a \t\r\n"\\,#\x00\ufeff😀'
-    texts = [None, *("".join(text) for size in range(4) for text in itertools.product(awkward, repeat=size))]
+    texts = [
+        None,
+        *("".join(text) for size in range(4) for text in itertools.product(awkward, repeat=size)),
+    ]
     table = estate_of(brokers=[(text, text) for text in texts]).brokers
     assert rows(save(table, out, file_format)) == rows(table)
 
@@ -57,9 +60,13 @@ def test_exports_of_listed_brokers_are_gathered_unchanged(spark, messy_dir, tmp_
 
 def test_one_broker_can_be_reloaded_and_read_alone(spark, data_dir_of, tmp_path, out):
     data_dir = data_dir_of(brokers=[("A_1", "prod-1"), ("b", "prod-2"), ("c", "prod-3")])
-    first = write_exports(tmp_path / "1", A_1=HEADER + "1\tX\tY\n", b=HEADER + "1\tY\tY\n", other="junk")
+    first = write_exports(
+        tmp_path / "1", A_1=HEADER + "1\tX\tY\n", b=HEADER + "1\tY\tY\n", other="junk"
+    )
     assert ingest_broker_exports(spark, data_dir, first, out, "projects").count() == 2
-    assert rows(GatheredTable(spark, f"{out}/projects", "projects").read(["b"]), "project") == [("Y",)]
+    assert rows(
+        GatheredTable(spark, f"{out}/projects", "projects").read(["b"]), "project"
+    ) == [("Y",)]
 
     emptied = write_exports(tmp_path / "2", b=HEADER)
     reloaded = ingest_broker_exports(spark, data_dir, emptied, out, "projects", broker="b")
@@ -69,13 +76,20 @@ def test_one_broker_can_be_reloaded_and_read_alone(spark, data_dir_of, tmp_path,
 # These exports are deliberately corrupt, and made up for the test.
 @pytest.mark.parametrize(
     "text",
-    [HEADER + "one\tX\tY\n", HEADER + "1\tX\n", HEADER + "1\tX\tY\textra\n", "project_id\tis_active\tproject\n1\tY\tX\n"],
+    [
+        HEADER + "one\tX\tY\n",
+        HEADER + "1\tX\n",
+        HEADER + "1\tX\tY\textra\n",
+        "project_id\tis_active\tproject\n1\tY\tX\n",
+    ],
     ids=["type", "short", "long", "header"],
 )
 def test_an_export_that_does_not_fit_names_its_broker(spark, data_dir_of, tmp_path, out, text):
     export_dir = write_exports(tmp_path / "exports", depot7=text)
     with pytest.raises(Exception, match="depot7"):
-        ingest_broker_exports(spark, data_dir_of(brokers=[("depot7", "x")]), export_dir, out, "projects")
+        ingest_broker_exports(
+            spark, data_dir_of(brokers=[("depot7", "x")]), export_dir, out, "projects"
+        )
     assert GatheredTable(spark, f"{out}/projects", "projects").read().isEmpty()
 
 
@@ -94,7 +108,9 @@ def test_a_directory_export_keeps_case_and_spaces(spark, tmp_path):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"})) == "/x"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"})
+    ) == "/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -104,7 +120,9 @@ def database(spark, tmp_path_factory):
     return jdbc.embedded_database(spark, str(tmp_path_factory.mktemp("database")))
 
 
-def test_feed_rows_reach_the_database_once_even_if_a_task_repeats(spark, database, estate_of, monkeypatch):
+def test_feed_rows_reach_the_database_once_even_if_a_task_repeats(
+    spark, database, estate_of, monkeypatch
+):
     odd = [feed_row(project="O'Neil \"é\" " * 40), feed_row(app_instance=None, contact_email="")]
     feed = estate_of(stored_feed=odd + [feed_row()] * 5).stored_feed.drop("loaded_at")
     insert, repeats = jdbc.Database.insert, iter([2, 1, 1])
@@ -122,9 +140,13 @@ def test_feed_rows_reach_the_database_once_even_if_a_task_repeats(spark, databas
 
 def test_broker_databases_are_read_in_ranges_and_tagged(spark, database):
     sources = []
-    for broker, values in {"North_1": "(-5, 'X', 'Y'), (90, '', NULL)", "South": "(90, 'Z', 'N')"}.items():
+    for broker, values in {
+        "North_1": "(-5, 'X', 'Y'), (90, '', NULL)", "South": "(90, 'Z', 'N')"
+    }.items():
         own_schema = jdbc.Database(database.url, {"user": broker})
-        own_schema.execute(spark, "CREATE TABLE projects (project_id INT, project VARCHAR(9), is_active CHAR(1))")
+        own_schema.execute(
+            spark, "CREATE TABLE projects (project_id INT, project VARCHAR(9), is_active CHAR(1))"
+        )
         own_schema.execute(spark, f"INSERT INTO projects VALUES {values}")
         sources.append(jdbc.BrokerSource(broker, "prod-1", own_schema))
     assert rows(jdbc.scan_broker_databases(spark, sources, "projects", connections=3)) == [

@@ -22,11 +22,18 @@ from tests.support import arrow_table, assert_matches, at, feed_row, in_parallel
 STREAMS = {
     "current_feed": (["stored_feed"], lambda e, to: feed.mirror_feed(e.stored_feed, to)),
     "feed_loads": (["stored_feed"], lambda e, to: feed.track_loads(e.stored_feed, to)),
-    "campaign_simple": (["stored_feed"], lambda e, to: feed.emit_campaign_items(e.stored_feed, to, e.config)),
+    "campaign_simple": (
+        ["stored_feed"], lambda e, to: feed.emit_campaign_items(e.stored_feed, to, e.config)
+    ),
     "collapse_entitlements": (["memberships"], maintain_entitlements),
     "privileged_grants": (["memberships", "access_entries"], alerts.alert_on_privileges),
-    "bulk_additions": (["memberships"], lambda e, to: alerts.flag_bulk_additions(e.memberships, to)),
-    "orphan_accounts": (["accounts"], lambda e, to: alerts.queue_orphans(e.accounts, e.directory_accounts, to, e.config)),
+    "bulk_additions": (
+        ["memberships"], lambda e, to: alerts.flag_bulk_additions(e.memberships, to)
+    ),
+    "orphan_accounts": (
+        ["accounts"],
+        lambda e, to: alerts.queue_orphans(e.accounts, e.directory_accounts, to, e.config),
+    ),
 }
 
 
@@ -40,7 +47,7 @@ def forget_last_commit(job_dir: Path) -> None:
 
 @pytest.fixture(scope="module")
 def resumed(spark, messy_dir, tmp_path_factory):
-    """Each job's result after a run on half of its shuffled rows, a crash, and a run on the rest."""
+    """Each job's result after half of its shuffled rows, a crash, and then the rest."""
 
     def run(folder: Path, tables: list[str], start) -> object:
         for half in range(2):
@@ -48,13 +55,17 @@ def resumed(spark, messy_dir, tmp_path_factory):
                 records = pq.read_table(f"{messy_dir}/{table}.parquet").to_pylist()
                 random.Random(0).shuffle(records)
                 (folder / table).mkdir(exist_ok=True)
-                pq.write_table(arrow_table(table, records[half::2]), folder / table / f"{half}.parquet")
+                pq.write_table(
+                    arrow_table(table, records[half::2]), folder / table / f"{half}.parquet"
+                )
             arriving = {table: watch(spark, str(folder / table), table) for table in tables}
             result = start(Estate.load(spark, messy_dir).replace(**arriving), str(folder)).finish()
             forget_last_commit(folder)
         return result
 
-    return in_parallel({name: partial(run, tmp_path_factory.mktemp(name), *STREAMS[name]) for name in STREAMS})
+    return in_parallel(
+        {name: partial(run, tmp_path_factory.mktemp(name), *STREAMS[name]) for name in STREAMS}
+    )
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -84,5 +95,7 @@ def test_compaction_keeps_the_table_and_its_earlier_states(spark, out):
 
 def test_the_orphan_stream_refuses_an_empty_directory(spark, data_dir_of, out):
     with pytest.raises(InputError):
-        streams.stream_orphan_accounts(spark, data_dir_of(accounts=[("b", 1, "a", "", "Y", "N")]), out)
+        streams.stream_orphan_accounts(
+            spark, data_dir_of(accounts=[("b", 1, "a", "", "Y", "N")]), out
+        )
     assert not Path(out, "orphans").exists()
