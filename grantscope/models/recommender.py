@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.text import is_named
 from grantscope.operators.members import enabled_accounts
-from grantscope.operators.skew import flag_matches, lowest_per_group, splittable
+from grantscope.operators.skew import flag_matches, numbered, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP
 from grantscope.workspace import materialize
@@ -54,9 +54,10 @@ def learn_neighbours(known: DataFrame, neighbours: int = 10, anchors: int = 2) -
         .select(*ACCOUNT, "groups", F.struct("members", "group_id").alias("group"))
     )
     smallest = _top(sized, ACCOUNT, anchors, F.col("group.members") == 1, "group")
+    anchor_groups = splittable(smallest.select(*ACCOUNT, F.col("group").alias("anchor")))
     both_ways = F.array(F.array("group", "anchor"), F.array("anchor", "group"))
     ties = (
-        sized.join(smallest.select(*ACCOUNT, F.col("group").alias("anchor")), ACCOUNT)
+        sized.join(anchor_groups, ACCOUNT)
         .where(F.col("group") != F.col("anchor"))
         .select(*ACCOUNT, "groups", F.explode(both_ways).alias("tie"))
         .distinct()
@@ -88,21 +89,14 @@ def recommend(known: DataFrame, neighbours: DataFrame, count: int = 3) -> DataFr
 def recommend_largest(known: DataFrame, count: int = 3) -> DataFrame:
     """The baseline: the largest groups of its broker that an account is not in.
 
-    For an account in k groups these are among the k + ``count`` largest, so no others are ranked.
+    For an account in k groups these are among the k + ``count`` largest, so it meets no others.
     """
-    needs = _counted(known, ACCOUNT, "groups").withColumn("depth", F.col("groups") + count)
-    depths = needs.groupBy("broker").agg(F.max("depth").alias("depth"))
-    largest = lowest_per_group(
-        materialize(_counted(known, GROUP, "score").join(splittable(depths), "broker")),
-        ["broker", "depth"],
-        band=-F.col("score"),
-        order=["group_id"],
-        quota=lambda size: F.least(size, F.col("depth")),
-    )
-    place = F.row_number().over(Window.partitionBy("broker").orderBy(F.desc("score"), "group_id"))
-    scored = needs.select(*ACCOUNT, F.explode(F.sequence(F.lit(1), "depth")).alias("place")).join(
-        largest.withColumn("place", place), ["broker", "place"]
-    )
+    # Groups of one size are ranked in blocks of ids.
+    band = F.struct((-F.col("score")).alias("size"), F.shiftright("group_id", 16).alias("block"))
+    largest_first = numbered(_counted(known, GROUP, "score"), ["broker"], band, ["group_id"])
+    places = F.explode(F.sequence(F.lit(1), F.col("groups") + count))
+    wanted = _counted(known, ACCOUNT, "groups").withColumn("place", places)
+    scored = wanted.join(largest_first, ["broker", "place"])
     return _best_new_groups(scored, known, count)
 
 

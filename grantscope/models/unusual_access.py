@@ -7,7 +7,7 @@ much on the project. The score is the surprise, in bits, of the mean of those ch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.rules import is_privileged, rights_in_grant_order
@@ -15,7 +15,7 @@ from grantscope.functions.text import folded
 from grantscope.operators.entitlements import merge_rules, named_grants
 from grantscope.operators.hierarchy import people
 from grantscope.operators.members import enabled_accounts, team_members
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import band_histogram, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import GROUP
 from grantscope.workspace import materialize
@@ -58,9 +58,8 @@ def _others_holding(circle: str) -> Column:
 
 def _ranked(scored: DataFrame) -> DataFrame:
     """Add each score's ``rank`` in its broker, from a histogram instead of a sort of all rows."""
-    highest_first = Window.partitionBy("broker").orderBy(F.desc("score"))
-    rank = F.sum("count").over(highest_first) - F.col("count") + 1
-    ranks = scored.groupBy("broker", "score").count().select("broker", "score", rank.alias("rank"))
+    histogram = band_histogram(scored.withColumn("band", -F.col("score")), ["broker"], "band")
+    ranks = histogram.selectExpr("broker", "-band AS score", "rows_before + 1 AS rank")
     return scored.join(splittable(ranks), ["broker", "score"]).select(*scored.columns, "rank")
 
 

@@ -108,6 +108,34 @@ def flag_matches(rows: DataFrame, flag: str, others: DataFrame, *values: Column)
     return rows.join(splittable(found), matches, "left").drop(*names).fillna({flag: False})
 
 
+def band_histogram(rows: DataFrame, keys: Sequence[str], band: str) -> DataFrame:
+    """Per group and value of ``band``: its ``count``, the ``rows_before`` and ``group_size``."""
+    group = Window.partitionBy(*keys)
+    rows_before = F.sum("count").over(group.orderBy(band)) - F.col("count")
+    counts = rows.groupBy(*keys, band).count()
+    return counts.withColumns(
+        {"rows_before": rows_before, "group_size": F.sum("count").over(group)}
+    )
+
+
+def _place_in_band(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys, "band").orderBy(*order))
+
+
+def numbered(
+    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, without sorting a group in one task.
+
+    Rows are ordered by ``band``, a coarse key with few values and few rows for each, and then by
+    ``order``. Only single bands are sorted. ``rows`` is read twice.
+    """
+    banded = rows.withColumn("band", band)
+    offsets = splittable(band_histogram(banded, keys, "band"))
+    place = F.col("rows_before") + _place_in_band(keys, order)
+    return banded.join(offsets, [*keys, "band"]).select(*rows.columns, place.alias("place"))
+
+
 def lowest_per_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -115,28 +143,22 @@ def lowest_per_group(
     order: Sequence[Column | str],
     quota: Callable[[Column], Column],
 ) -> DataFrame:
-    """Exactly the first ``quota(group_size)`` rows of each group, with the column ``group_size``.
+    """The first ``quota(group_size)`` rows of each group in the order of ``numbered``.
 
-    No group is sorted in one task. A histogram over ``band``, a coarse sort key, shows in which
-    band each quota runs out, and rows are ranked by ``order`` within single bands only.
-    ``rows`` is read twice, and a quota must lie between 1 and the size of its group.
+    The histogram shows in which band each quota runs out, and later bands are dropped unsorted,
+    so they may be of any size. A quota must lie between 1 and ``group_size``, which is added.
     """
     banded = rows.withColumn("band", band)
-    group = Window.partitionBy(*keys)
-    before_band = F.sum("count").over(group.orderBy("band")) - F.col("count")
     last_bands = (
-        banded.groupBy(*keys, "band")
-        .count()
-        .withColumn("group_size", F.sum("count").over(group))
-        .withColumn("places_left", quota(F.col("group_size")) - before_band)
+        band_histogram(banded, keys, "band")
+        .withColumn("places_left", quota(F.col("group_size")) - F.col("rows_before"))
         .where(F.col("places_left").between(1, F.col("count")))
         .select(*keys, F.col("band").alias("last_band"), "places_left", "group_size")
     )
-    place = F.row_number().over(Window.partitionBy(*keys, "band").orderBy(*order))
     return (
         banded.join(splittable(last_bands), list(keys))
         .where(F.col("band") <= F.col("last_band"))
-        .withColumn("place", place)
+        .withColumn("place", _place_in_band(keys, order))
         .where((F.col("band") < F.col("last_band")) | (F.col("place") <= F.col("places_left")))
         .select(*rows.columns, "group_size")
     )
