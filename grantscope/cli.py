@@ -1,4 +1,4 @@
-"""The command line: the scheduled run, and any single job."""
+"""The command line: collecting the inputs, the scheduled run, and any single job."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from grantscope.plans.catalog import JOBS
+from grantscope.plans.collection import Origins, collect_inputs
 from grantscope.plans.cycle import Mode, ReviewRun
 from grantscope.plans.outputs import log
 from grantscope.session import build_session
+from grantscope.sources.jdbc import login_from_environment
 from grantscope.sources.versioned import save
 
 _BOOLEANS = {"true": True, "false": False}
@@ -20,6 +23,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="grantscope", description="Access reviews on Spark.")
     commands = parser.add_subparsers(required=True)
 
+    collect = commands.add_parser("collect", help="fill a folder with the input tables")
+    collect.add_argument("data_dir", help="folder to fill")
+    collect.add_argument("--brokers", required=True, help="list of brokers and their servers")
+    collect.add_argument("--directory", required=True, help="export of the company directory")
+    collect.add_argument("--broker-url", help="JDBC address with {broker} and {app_instance}")
+    collect.add_argument("--broker-exports", help="folder of <table>/broker=<name> exports")
+    collect.add_argument("--registry", help="contact registry")
+    collect.add_argument("--mapping", help="older owner mapping")
+    collect.add_argument("--employees", help="staff table")
+    collect.add_argument("--stored-feed", help="export of the shared review table")
+    collect.set_defaults(command=_collect)
+
     run = commands.add_parser("run", help="the scheduled run; by default it disables orphans")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("output_dir", help="folder of this run; give it again to resume")
@@ -40,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _collect(arguments: argparse.Namespace) -> None:
+    given = {field.name: getattr(arguments, field.name, None) for field in fields(Origins)}
+    origins = Origins(**given | {"login": login_from_environment("BROKER")})
+    collect_inputs(build_session(), origins, arguments.data_dir)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     mode = Mode.chosen_by(arguments.report, arguments.attest, arguments.purge)
     run = ReviewRun(build_session(), arguments.data_dir, arguments.output_dir)

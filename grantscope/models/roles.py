@@ -46,7 +46,7 @@ def _founders(profiles: DataFrame, users_per_role: int) -> DataFrame:
     )
     weight = F.round(F.col("users") * F.sqrt("project_count"), 1)
     chosen = lowest_per_group(
-        profiles.join(splittable(places.where(F.col("places") > 0)), "broker"),
+        profiles.join(splittable(places.where("places > 0")), "broker"),
         ["broker", "places"],
         band=F.struct((-weight).alias("weight"), F.pmod(F.hash("exemplar"), 64).alias("lot")),
         order=["exemplar"],
@@ -67,7 +67,7 @@ def _nearest_roles(reach: DataFrame, founders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared"))
         .join(splittable(sizes), _ROLE)
         .withColumn("closeness", 2 * F.col("shared") - F.col("size"))
-        .where(F.col("closeness") > 0)
+        .where("closeness > 0")
         .groupBy(*_PROFILE)
         .agg(F.max(F.struct("closeness", "role_id"))["role_id"].alias("nearest"))
     )

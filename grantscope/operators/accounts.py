@@ -20,7 +20,7 @@ ACCOUNT_IDENTITY = [*ACCOUNT, "username", "realname"]
 
 def require_directory(directory: DataFrame) -> None:
     """Refuse an empty directory export, which would make an orphan of every external account."""
-    if directory.where(F.col("account") != "").isEmpty():
+    if directory.where("account != ''").isEmpty():
         raise InputError("The directory has no accounts")
 
 
@@ -42,7 +42,7 @@ def orphan_accounts(accounts: DataFrame, directory: DataFrame, config: ReviewCon
     known = key_set(directory, F.col("account").alias("known"))
     return (
         enabled_accounts(accounts)
-        .where(F.col("is_external") == "Y")
+        .where("is_external = 'Y'")
         .join(known, login == F.col("known"), "left_anti")
         .join(known, F.lower(login) == F.col("known"), "left_anti")
     )

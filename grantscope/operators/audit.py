@@ -146,7 +146,7 @@ def peer_outliers(estate: Estate, min_department_size: int = 10) -> DataFrame:
     )
     held = materialize(_brief_entitlements(named_grants(estate, accounts=accounts), "department"))
     peers = [*_NAMED_PROJECT, "department"]
-    alone = held.groupBy(*peers).count().where(F.col("count") == 1)
+    alone = held.groupBy(*peers).count().where("count = 1")
     users = held.groupBy(*_NAMED_PROJECT).agg(F.count("*").alias("project_users"))
     return (
         held.join(splittable(alone), peers, "left_semi")

@@ -100,7 +100,7 @@ def registry_rules(contact_lines: DataFrame, config: ReviewConfig) -> DataFrame:
     status = F.when(active == "N", INACTIVE).when(active == "E", EXEMPT).otherwise(ACTIVE)
     rules = (
         REGISTRY.records(contact_lines)
-        .where(F.col("product") != "Product")
+        .where("product != 'Product'")
         .select(
             "rule_order",
             "product",
@@ -109,7 +109,7 @@ def registry_rules(contact_lines: DataFrame, config: ReviewConfig) -> DataFrame:
             joined(trimmed_tokens(F.lower("release"))).alias("releases"),
             F.inline(_claims(F.lower("location"))),
         )
-        .where(F.col("broker_family") != "")
+        .where("broker_family != ''")
     )
     return _with_fallback(rules, config)
 

@@ -141,7 +141,7 @@ def substring_merge_losses(collapsed: DataFrame) -> DataFrame:
         collapsed.where(F.size("groups") > 1)
         .withColumn("legacy_groups", merge_tokens_by_substring("groups"))
         .withColumn("lost_groups", joined(lost))
-        .where(F.col("lost_groups") != "")
+        .where("lost_groups != ''")
         .select("broker", "project", "username", "group_names", "legacy_groups", "lost_groups")
     )
 

@@ -107,4 +107,4 @@ def digest(findings: DataFrame, config: ReviewConfig) -> DataFrame:
         F.concat_ws("\n", F.lit(f"{_GREETING}\n<ul>"), items, F.lit(f"</ul>\n{_CLOSING}")).alias(
             "body"
         ),
-    ).where(F.col("finding_count") > 0)
+    ).where("finding_count > 0")

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 from grantscope.functions import rules as R
 from grantscope.functions.rules import ALL_RULES, GrantRule
 from grantscope.functions.text import is_named
-from grantscope.operators.members import gate_entries, large_groups, members_with_gate
+from grantscope.operators.members import (
+    distinct_memberships,
+    gate_entries,
+    large_groups,
+    members_with_gate,
+)
 from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
-from grantscope.sources.schemas import GROUP, PROCESS, PROJECT, STATE
+from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
 
 # A broker with more projects than this meets its broker-wide groups in several tasks.
 PROJECTS_PER_PART = 50_000
+# Up to this many named accounts, an approve list is tried on every group that runs its process.
+SHORT_APPROVE_LIST = 32
 
 
 def active_projects(projects: DataFrame, pattern: str = "%") -> DataFrame:
     """The active projects whose name matches a LIKE pattern, ignoring case."""
-    active = projects.where(F.col("is_active") == "Y").drop("is_active")
+    active = projects.where("is_active = 'Y'").drop("is_active")
     return active if pattern == "%" else active.where(F.col("project").ilike(pattern))
 
 
@@ -40,7 +47,7 @@ def project_states(rows: DataFrame, states: DataFrame, by_state: bool) -> DataFr
 
 def global_scope(groups: DataFrame, projects: DataFrame) -> DataFrame:
     """Put each row of ``groups`` on every active project of its broker, templates excepted."""
-    covered = active_projects(projects).where(F.col("project_id") > 0).select(*PROJECT)
+    covered = active_projects(projects).where("project_id > 0").select(*PROJECT)
     hot = hot_keys(covered, ["broker"], PROJECTS_PER_PART)
     return salted_join(covered, groups, hot, "project_id")
 
@@ -63,40 +70,53 @@ def _state_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
     return _tested(estate.entries("state"), rules, "state_id", "group_id")
 
 
+def _narrow_long_lists(named: DataFrame, memberships: DataFrame) -> DataFrame:
+    long_lists = F.broadcast(hot_keys(named, PROCESS, SHORT_APPROVE_LIST))
+    narrowed = (
+        named.join(long_lists, PROCESS, "left_semi")
+        .distinct()
+        .join(distinct_memberships(memberships), ACCOUNT)
+        .withColumnRenamed("group_id", "via_group")
+    )
+    return _union([named.join(long_lists, PROCESS, "left_anti"), narrowed])
+
+
+def _approve_lists(estate: Estate) -> DataFrame:
+    """Who is on each approve list, and ``via_group`` they must run the process; null for any.
+
+    A named account is normally offered to every group that may run the process, and checked for
+    membership later. For a long list that would pair all its names with all those groups, so
+    there each account is narrowed down to its own groups, unless those are still arriving.
+    """
+    listed = estate.entries("approver")
+    groups = listed.select(*PROCESS, F.col("group_id").alias("via_group")).dropna()
+    named = listed.select(*PROCESS, "user_id").dropna()
+    if not estate.memberships.isStreaming:
+        named = _narrow_long_lists(named, estate.memberships)
+    return _union([groups, named.withColumnRenamed("user_id", "named_user_id")]).distinct()
+
+
 def process_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
     """The ``rules`` that each group meets through each process that it may run.
 
-    An approve process counts for the whole group if its list names that group. For every account
-    on the list there is a row with ``named_user_id``, which counts for that member alone.
+    An approve process counts for the whole group if its list names that group. For an account on
+    the list there is a row with ``named_user_id``, which counts for that member alone.
     """
-    runs = (
-        estate.entries("process")
-        .where(F.col("can_execute") == "Y")
-        .select(*PROCESS, "group_id")
-        .join(_tested(estate.state_processes, rules, "process_id", "state_id"), PROCESS)
-    )
-    if R.APPROVE not in rules:
-        return runs
-    lists = estate.entries("approver").select(
-        F.col("broker").alias("list_broker"),
-        F.col("process_id").alias("list_process_id"),
-        F.col("group_id").alias("named_group_id"),
-        F.col("user_id").alias("named_user_id"),
-    )
-    approves = F.col("rules") == R.APPROVE.bit
-    names_group = F.col("named_group_id") == F.col("group_id")
-    is_on_list = (
-        (F.col("broker") == F.col("list_broker"))
-        & (F.col("process_id") == F.col("list_process_id"))
-        & approves
-        & (names_group | F.col("named_user_id").isNotNull())
-    )
-    named_user_id = F.when(names_group, None).otherwise(F.col("named_user_id"))
-    return (
-        runs.join(lists.distinct(), is_on_list, "left")
-        .where(~approves | F.col("list_process_id").isNotNull())
-        .select(*runs.columns, named_user_id.alias("named_user_id"))
-    )
+    may_run = estate.entries("process").where("can_execute = 'Y'").select(*PROCESS, "group_id")
+
+    def runs(chosen: Sequence[GrantRule]) -> DataFrame:
+        processes = _tested(estate.state_processes, chosen, "process_id", "state_id")
+        return may_run.join(processes, PROCESS)
+
+    unlisted_rules = [rule for rule in rules if rule != R.APPROVE]
+    rights = [runs(unlisted_rules)] if unlisted_rules else []
+    if R.APPROVE in rules:
+        # Inside a struct, null is a value like any other and so can be joined on.
+        routes = F.expr("explode(array(struct(group_id AS via_group), struct(NULL AS via_group)))")
+        lists = _approve_lists(estate).withColumn("route", F.struct("via_group"))
+        approvals = runs([R.APPROVE]).withColumn("route", routes).join(lists, [*PROCESS, "route"])
+        rights.append(approvals.drop("route", "via_group"))
+    return _union(rights)
 
 
 def _rights_of_scopes(estate: Estate, rules: Sequence[GrantRule], **builders) -> DataFrame | None:

@@ -37,7 +37,7 @@ def duplicate_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The groups whose members are exactly those of another group of their broker."""
     return (
         twin_classes(members)
-        .where(F.col("twin_count") > 1)
+        .where("twin_count > 1")
         .join(groups, GROUP)
         .select(*GROUP, "group_name", "member_count", "keeper_id", "twin_count")
     )
@@ -103,7 +103,7 @@ def similar_groups(
     members = materialize(members.select(*GROUP, "user_id"))
     classes = materialize(twin_classes(members).where(F.col("member_count") >= min_members))
     keepers = classes.where(F.col("group_id") == F.col("keeper_id"))
-    with_own_twins = keepers.where(F.col("twin_count") > 1).select(
+    with_own_twins = keepers.where("twin_count > 1").select(
         *GROUP, "keeper_id", "member_count", F.lit(1.0)
     )
     similar_sets = (

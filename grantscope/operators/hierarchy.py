@@ -44,7 +44,7 @@ def manager_name() -> Column:
 def resolve_managers(employees: DataFrame) -> DataFrame:
     """Each account's distinct manager names, with ``manager_account`` if that is an employee."""
     staff = staff_records(employees)
-    accounts = staff.where(F.col("account") != "").select(F.col("account").alias("manager_account"))
+    accounts = staff.where("account != ''").select(F.col("account").alias("manager_account"))
     named = staff.select("account", manager_name().alias("manager_name")).distinct()
     is_manager = F.col("manager_name") == F.col("manager_account")
     return named.join(splittable(accounts.distinct()), is_manager, "left")

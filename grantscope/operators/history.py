@@ -77,7 +77,7 @@ def drift(observed: DataFrame, grants: DataFrame) -> DataFrame:
     old = (
         observed.distinct()
         .withColumn("age", F.rank().over(newest_first))
-        .where(F.col("age") == 1)
+        .where("age = 1")
         .groupBy(*_KEY)
         .agg(_pooled_rights().alias("old"))
     )

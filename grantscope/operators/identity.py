@@ -41,7 +41,7 @@ def names_within_one_edit(names: DataFrame, others: DataFrame) -> DataFrame:
         _variants(names)
         .join(_variants(others), "variant")
         .select(name, other, F.levenshtein(name, other, 1).alias("distance"))
-        .where(F.col("distance") >= 0)
+        .where("distance >= 0")
         .distinct()
     )
 

@@ -16,7 +16,7 @@ MEMBERS_PER_PART = 2_000
 
 def enabled_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that can log in. One without a status record cannot."""
-    return accounts.where(F.col("is_disabled") == "N")
+    return accounts.where("is_disabled = 'N'")
 
 
 def distinct_memberships(memberships: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def gate_entries(estate: Estate) -> DataFrame:
     """The groups with execute access on an existing project, active or not; rows may repeat."""
     return (
         estate.entries("project")
-        .where(F.col("can_execute") == "Y")
+        .where("can_execute = 'Y'")
         .join(estate.projects, PROJECT)
         .select(*GROUP, "project_id", "is_active")
     )

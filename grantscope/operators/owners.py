@@ -32,7 +32,7 @@ def project_owners(estate: Estate) -> DataFrame:
     )
     secured = (
         estate.entries("project")
-        .where(F.col("can_secure") == "Y")
+        .where("can_secure = 'Y'")
         .join(active_projects(estate.projects).where(F.rtrim("project") != ""), PROJECT)
         .select(*GROUP, "project")
         .distinct()

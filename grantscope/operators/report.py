@@ -110,7 +110,7 @@ def unmapped_users(estate: Estate) -> DataFrame:
             F.count_if("retired").alias("retired_rows"),
             F.max(is_set("is_external")).alias("any_external"),
         )
-        .where(F.col("live_rows") > 0)
+        .where("live_rows > 0")
     )
 
 

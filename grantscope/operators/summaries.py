@@ -123,5 +123,5 @@ def access_rollup(entitlements: DataFrame) -> DataFrame:
             *(or_empty(name).alias(name) for name in place),
             F.inline("figures"),
         )
-        .where(F.col("entitlements") > 0)
+        .where("entitlements > 0")
     )

@@ -83,7 +83,7 @@ def suggest_products(
     suggested = products.suggest(model, described.where(~is_training))
     scored = materialize(projects.where(~is_training).join(suggested, PROJECT, "left"))
     is_right = F.col("suggested_product").eqNullSafe(F.col("product"))
-    evaluation = scored.where(F.col("subset") == "holdout").agg(
+    evaluation = scored.where("subset = 'holdout'").agg(
         F.count("*").alias("held_out"), F.avg(is_right.cast("int")).alias("accuracy")
     )
     report_figures(evaluation, f"{folder}/evaluation")

@@ -19,12 +19,12 @@ MAX_BROKERS = 10_000
 _MISFIT = "_misfit_record"
 
 
-def broker_names(brokers: DataFrame) -> list[str]:
-    """The names in the list of brokers."""
-    rows = brokers.select("broker").take(MAX_BROKERS + 1)
+def broker_servers(brokers: DataFrame) -> dict[str, str]:
+    """The list of brokers as a mapping from name to server."""
+    rows = brokers.select("broker", "app_instance").take(MAX_BROKERS + 1)
     if len(rows) > MAX_BROKERS:
         raise InputError(f"Over {MAX_BROKERS} brokers are listed; load them in several runs")
-    return sorted(row.broker for row in rows)
+    return dict(rows)
 
 
 def tag_with_source(rows: DataFrame, brokers: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def scan_broker_exports(
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MISFIT)
         .load(export_dir)
         .withColumn("broker", or_empty("broker"))
-        .where(F.col("broker").isin(broker_names(brokers)))
+        .where(F.col("broker").isin(list(broker_servers(brokers))))
     )
     # Naming every field makes Spark parse them all, whichever the caller goes on to select.
     complaint = F.format_string(

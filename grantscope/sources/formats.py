@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+
+from grantscope.sources.schemas import Schema
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class FileFormat:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         )
 
-    def reader(self, spark: SparkSession, schema: StructType | None = None) -> DataFrameReader:
+    def reader(self, spark: SparkSession, schema: Schema | None = None) -> DataFrameReader:
         """A reader. Text formats need ``schema``; Parquet files carry their own."""
         reader = spark.read.format(self.source).options(**self.read_options)
         return reader if schema is None else reader.schema(schema)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
+Schema = StructType | str
+
 TEXT, NUMBER, TIME = StringType(), LongType(), TimestampType()
 
 

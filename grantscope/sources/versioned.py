@@ -19,10 +19,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from grantscope.sources import filesystem
 from grantscope.sources.formats import PARQUET, FileFormat
+from grantscope.sources.schemas import Schema
 
 _VERSION_NAME = re.compile(r"(\d{8})-(added|whole)-[0-9a-f]{8}")
 _KIND_OF_MODE = {"overwrite": "whole", "append": "added"}
@@ -81,13 +81,16 @@ class VersionedFolder:
         self.file_format.writer(rows).options(**options).partitionBy(*partition_by).save(path)
         return Version(number, mode == "overwrite", path)
 
-    def read(self, schema: StructType | None = None, as_of: int | None = None) -> DataFrame:
+    def read(self, schema: Schema | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of ``versions``. Later writes do not affect the returned DataFrame."""
-        paths = [version.path for version in self.versions(as_of)]
-        if not paths and schema is None:
+        return self.read_versions(self.versions(as_of), schema)
+
+    def read_versions(self, versions: Sequence[Version], schema: Schema | None = None) -> DataFrame:
+        """The rows of just these writes."""
+        if not versions and schema is None:
             raise FileNotFoundError(f"No complete version in {self.path}")
-        reader = self.file_format.reader(self.spark, schema)
-        return reader.option("recursiveFileLookup", True).load(paths)
+        reader = self.file_format.reader(self.spark, schema).option("recursiveFileLookup", True)
+        return reader.load([version.path for version in versions])
 
 
 def save(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:

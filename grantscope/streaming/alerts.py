@@ -110,4 +110,4 @@ def flag_bulk_additions(
         windows.upsert(batch_id, materialize(batch))
 
     query = for_each_batch(flagged, job_dir, upsert, every)
-    return RunningJob(query, windows.read)
+    return RunningJob(query, windows.read, windows.compact)

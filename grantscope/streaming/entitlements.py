@@ -83,4 +83,4 @@ def maintain_entitlements(estate: Estate, job_dir: str, every: str | None = None
         table.upsert(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     query = for_each_batch(arrivals, job_dir, update, every)
-    return RunningJob(query, lambda: entitlement_listing(table.read()))
+    return RunningJob(query, lambda: entitlement_listing(table.read()), table.compact)

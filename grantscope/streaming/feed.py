@@ -36,7 +36,7 @@ def mirror_feed(feed: DataFrame, job_dir: str, every: str | None = None) -> Runn
     def upsert(batch: DataFrame, batch_id: int) -> None:
         mirror.upsert(batch_id, newest_rows(batch))
 
-    return RunningJob(for_each_batch(feed, job_dir, upsert, every), mirror.read)
+    return RunningJob(for_each_batch(feed, job_dir, upsert, every), mirror.read, mirror.compact)
 
 
 def emit_campaign_items(

@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from grantscope.session import scoped_defaults
+from grantscope.sources.schemas import Schema
 from grantscope.sources.versioned import VersionedFolder
 
 # No job here may drop a late row, so there are no watermarks and state only grows. RocksDB keeps
@@ -28,14 +28,17 @@ _STATE_DEFAULTS = {
 
 
 class RunningJob(NamedTuple):
-    """A started stream, and a function that reads what it has written so far."""
+    """A started stream, with functions that read and tidy up what it has written so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    compact: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
-        """Wait until the stream ends, and return its result."""
+        """Wait until the stream ends, leave its table in final form and return it."""
         self.query.awaitTermination()
+        if self.compact:
+            self.compact()
         return self.read()
 
 
@@ -79,7 +82,7 @@ class BatchTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: Schema,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = 32,
     ) -> None:
@@ -90,7 +93,15 @@ class BatchTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._merge(self._folder.read(self._schema, as_of=before_batch))
+        versions = self._folder.versions(as_of=before_batch)
+        rows = self._folder.read_versions(versions, self._schema)
+        return self._merge(rows) if len(versions) > 1 else rows
+
+    def compact(self, before_batch: int | None = None) -> None:
+        """Write the settled table whole, so that it can be read without ``merge``."""
+        versions = self._folder.versions(as_of=before_batch)
+        if len(versions) > 1:
+            self._folder.write(self.read(before_batch), "overwrite", number=versions[-1].number)
 
     def _write_once(self, batch_id: int, rows: DataFrame, mode: str) -> None:
         if self._folder.latest() <= batch_id:
@@ -101,13 +112,13 @@ class BatchTable:
         self._write_once(batch_id, rows, "overwrite")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert ``rows``, in place of the rows that ``merge`` ranks below them."""
+        """Insert ``rows``, one per key, in place of the rows that ``merge`` ranks below them."""
         if len(self._folder.versions(as_of=batch_id)) >= self._compact_every:
-            self._folder.write(self.read(batch_id), "overwrite", number=batch_id)
+            self.compact(before_batch=batch_id)
         self._write_once(batch_id, rows, "append")
 
     def add_unseen(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Insert those ``rows`` that the table lacks. Returns the earlier rows and the new ones."""
         self.upsert(batch_id, rows.distinct().join(self.read(batch_id), rows.columns, "left_anti"))
-        added = self._folder.versions(as_of=batch_id + 1)[-1]
-        return self.read(batch_id), self._folder.spark.read.schema(self._schema).parquet(added.path)
+        added = self._folder.versions(as_of=batch_id + 1)[-1:]
+        return self.read(batch_id), self._folder.read_versions(added, self._schema)

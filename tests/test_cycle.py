@@ -7,13 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from grantscope import ReviewConfig
+from grantscope import Estate, ReviewConfig
 from grantscope.cli import main
 from grantscope.plans import cycle, sql
 from grantscope.plans.catalog import JOBS
 from grantscope.plans.cycle import Mode, ReviewRun
 from grantscope.session import scoped_defaults
-from tests.support import arrow_table, assert_matches
+from grantscope.sources import jdbc
+from grantscope.sources.formats import TSV
+from grantscope.sources.schemas import BROKER_TABLES, source_schema
+from tests.support import arrow_table, assert_matches, rows
 
 
 def test_report_overrides_attest_which_overrides_purge():
@@ -86,3 +89,44 @@ def test_site_settings_come_from_the_session(spark):
     assert config == ReviewConfig(
         mail_domain="example.net", max_attribute_length=80, account_aliases=("A", "b")
     )
+
+
+def test_inputs_are_collected_from_text_exports(spark, messy_dir, tmp_path, out):
+    stored = Estate.load(spark, messy_dir).only_broker("depot1")
+    for table in BROKER_TABLES:
+        TSV.writer(stored.table(table)).partitionBy("broker").save(
+            str(tmp_path / "exports" / table)
+        )
+    files = {"brokers": "broker\tapp_instance\ndepot1\tprod-1\n", "directory": "account\nann\n"}
+    files |= {"registry": "Kit\tdepot1\tann\tY\t\n", "mapping": "depot1,*,ann,eol\r\n"}
+    command = ["collect", out, "--broker-exports", str(tmp_path / "exports")]
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+        command += [f"--{name}", str(tmp_path / name)]
+
+    assert main(command) == main(command) == 0
+    collected = Estate.load(spark, out)
+    for table in BROKER_TABLES:
+        assert rows(collected.table(table)) == rows(stored.table(table))
+    assert rows(collected.contact_lines, "file_name", "line_no") == [
+        ("mapping.csv", 1), ("registry.tsv", 1)
+    ]
+
+
+def test_inputs_are_collected_from_broker_databases(spark, tmp_path, out):
+    url = jdbc.embedded_database(spark, str(tmp_path)).url + ";user={broker}"
+    database = jdbc.Database(url.format(broker="north"))
+    sql_types = {"string": "VARCHAR(20)", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
+    for table in BROKER_TABLES:
+        columns = (
+            f"{each.name} {sql_types[each.dataType.simpleString()]}"
+            for each in source_schema(table)
+        )
+        database.execute(spark, f"CREATE TABLE {table} ({', '.join(columns)})")
+    database.execute(spark, "INSERT INTO accounts VALUES (7, 'bob', NULL, 'Y', 'N')")
+    (tmp_path / "brokers").write_text("broker\tapp_instance\nnorth\tprod-1\n")
+    (tmp_path / "directory").write_text("account\nann\n")
+
+    files = [f"--{name}={tmp_path / name}" for name in ("brokers", "directory")]
+    assert main(["collect", out, f"--broker-url={url}", *files]) == 0
+    assert rows(JOBS["reconcile_accounts"](spark, out)) == [("north", 7, "bob", None, "disable")]

@@ -61,6 +61,7 @@ def test_a_rule_reads_only_its_own_tables_rows_and_columns(spark, messy_dir):
 def test_splitting_every_group_and_broker_changes_no_result(large_scale, messy_dir, monkeypatch):
     monkeypatch.setattr(members, "MEMBERS_PER_PART", 2)
     monkeypatch.setattr(grants, "PROJECTS_PER_PART", 3)
+    monkeypatch.setattr(grants, "SHORT_APPROVE_LIST", 2)
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 40)
     feed = JOBS["review_feed"](large_scale, messy_dir)
     assert assert_matches(feed, sql.statement("review_feed"), messy_dir)
