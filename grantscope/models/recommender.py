@@ -76,12 +76,19 @@ def _best_new_groups(scored: DataFrame, known: DataFrame, count: int) -> DataFra
     return best.select(*ACCOUNT, "pick_order", "group_id", F.col("score").cast("double"))
 
 
-def recommend(known: DataFrame, neighbours: DataFrame, count: int = 3) -> DataFrame:
-    """Each account's best new groups, by their summed affinity to the groups that it has."""
+def recommend(
+    known: DataFrame, neighbours: DataFrame, fallback: DataFrame, count: int = 3
+) -> DataFrame:
+    """Each account's best new groups, by their summed affinity to the groups that it has.
+
+    Where those are too few, the picks of ``fallback`` follow, with negative scores.
+    """
+    affine = known.join(neighbours, GROUP).select(*ACCOUNT, "neighbour_id", "affinity")
     scored = (
-        known.join(neighbours, GROUP)
-        .groupBy(*ACCOUNT, F.col("neighbour_id").alias("group_id"))
-        .agg(F.sum("affinity").alias("score"))
+        affine.toDF(*_PAIR, "affinity")
+        .unionByName(fallback, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(F.coalesce(F.sum("affinity"), -F.min("pick_order")).alias("score"))
     )
     return _best_new_groups(scored, known, count)
 

@@ -47,11 +47,10 @@ def recommend_memberships(
     pairs = materialize(recommender.split_memberships(Estate.load(spark, data_dir), start))
     known = pairs.where("known")
     model = save(recommender.learn_neighbours(known), f"{folder}/model")
-    picks = save(recommender.recommend(known, model, count), f"{folder}/recommendations")
-    methods = {"model": picks, "baseline": recommender.recommend_largest(known, count)}
-    report_figures(
-        recommender.count_hits(pairs.where("NOT known"), methods), f"{folder}/evaluation"
-    )
+    baseline = materialize(recommender.recommend_largest(known, count))
+    picks = save(recommender.recommend(known, model, baseline, count), f"{folder}/recommendations")
+    hits = recommender.count_hits(pairs.where("NOT known"), {"model": picks, "baseline": baseline})
+    report_figures(hits, f"{folder}/evaluation")
     return picks
 
 

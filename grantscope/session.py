@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from grantscope.sources.filesystem import total_bytes
+
 SQL_DEFAULTS = {
     # Id tables compress to a few bytes a row, so a file size says little about a broadcast's
     # size. Only tiny files are broadcast unseen; other sides once their size has been measured.
@@ -29,6 +31,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHOSEN_PARTITIONS = "spark.grantscope.chosenShufflePartitions"
+# The largest shuffle is about ten times the size of the compressed input tables.
+_INPUT_BYTES_PER_PARTITION = 8 << 20
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +57,15 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle partitions to the inputs, unless the site has set it."""
+    if spark.conf.get(_PARTITIONS, None) not in (None, spark.conf.get(_CHOSEN_PARTITIONS, None)):
+        return
+    needed = min(total_bytes(spark, data_dir) // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    for key in (_PARTITIONS, _CHOSEN_PARTITIONS):
+        spark.conf.set(key, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Use ``defaults`` for the settings that are unset, until the block ends."""

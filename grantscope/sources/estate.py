@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.config import ReviewConfig
-from grantscope.session import apply_defaults
+from grantscope.session import apply_defaults, size_shuffles
 from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, schema_problems
 
 
@@ -68,8 +68,12 @@ class Estate:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Estate:
-        """The Parquet tables under ``data_dir``, with the site settings of the session."""
+        """The Parquet tables under ``data_dir``, with the site settings of the session.
+
+        Spark settings that the site has left open are fitted to the jobs and to these tables.
+        """
         apply_defaults(spark)
+        size_shuffles(spark, data_dir)
         return cls(
             lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)),
             ReviewConfig.from_session(spark),

@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``; 0 if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     filesystem, location = _locate(spark, path)

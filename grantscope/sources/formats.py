@@ -19,12 +19,12 @@ class FileFormat:
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` that marks its folder as complete when it is done."""
+    def writer(self, rows: DataFrame, mark_complete: bool = True) -> DataFrameWriter:
+        """A writer of ``rows`` that by default marks its folder as complete when it is done."""
         return (
             rows.write.format(self.source)
             .options(**self.write_options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_complete)
         )
 
     def reader(self, spark: SparkSession, schema: Schema | None = None) -> DataFrameReader:

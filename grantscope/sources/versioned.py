@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,13 @@ class Version(NamedTuple):
     path: str
 
 
+class Draft(NamedTuple):
+    """The ``rows`` first written to a version, and a function that adds the rest and commits it."""
+
+    rows: DataFrame
+    complete: Callable[[DataFrame], None]
+
+
 class VersionedFolder:
     """A dataset made of the latest overwrite and the appends that followed it."""
 
@@ -65,6 +72,13 @@ class VersionedFolder:
                     break
         return current[::-1]
 
+    def _new_version(self, mode: str, number: int | None = None) -> Version:
+        if mode not in _KIND_OF_MODE:
+            raise ValueError(f"mode must be one of {list(_KIND_OF_MODE)}, not {mode!r}")
+        number = self.latest() + 1 if number is None else number
+        name = f"{number:08d}-{_KIND_OF_MODE[mode]}-{uuid.uuid4().hex[:8]}"
+        return Version(number, mode == "overwrite", f"{self.path}/{name}")
+
     def write(
         self,
         rows: DataFrame,
@@ -74,12 +88,20 @@ class VersionedFolder:
         **options: object,
     ) -> Version:
         """Write the next version, or the one numbered. ``mode`` is ``overwrite`` or ``append``."""
-        if mode not in _KIND_OF_MODE:
-            raise ValueError(f"mode must be one of {list(_KIND_OF_MODE)}, not {mode!r}")
-        number = self.latest() + 1 if number is None else number
-        path = f"{self.path}/{number:08d}-{_KIND_OF_MODE[mode]}-{uuid.uuid4().hex[:8]}"
-        self.file_format.writer(rows).options(**options).partitionBy(*partition_by).save(path)
-        return Version(number, mode == "overwrite", path)
+        version = self._new_version(mode, number)
+        writer = self.file_format.writer(rows).options(**options)
+        writer.partitionBy(*partition_by).save(version.path)
+        return version
+
+    def begin(self, rows: DataFrame) -> Draft:
+        """Start an overwrite with ``rows``, for when its other rows depend on them."""
+        version = self._new_version("overwrite")
+        self.file_format.writer(rows, mark_complete=False).save(version.path)
+
+        def complete(other_rows: DataFrame) -> None:
+            self.file_format.writer(other_rows).mode("append").save(version.path)
+
+        return Draft(self.read_versions([version], rows.schema), complete)
 
     def read(self, schema: Schema | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of ``versions``. Later writes do not affect the returned DataFrame."""

@@ -14,7 +14,6 @@ from grantscope.operators.skew import salted_join
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 from grantscope.streaming.sinks import BatchTable, RunningJob, append_to_folder, for_each_batch
-from grantscope.workspace import materialize
 
 _WINDOW = [*GROUP, "window_start", "window_end"]
 
@@ -106,8 +105,10 @@ def flag_bulk_additions(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state as the batch is read, so a repeated one must be read too.
-        windows.upsert(batch_id, materialize(batch))
+        if windows.has(batch_id):
+            # Spark saves a batch's state as the batch is read, so a repeated one must be read too.
+            batch.write.format("noop").mode("append").save()
+        windows.upsert(batch_id, batch)
 
     query = for_each_batch(flagged, job_dir, upsert, every)
     return RunningJob(query, windows.read, windows.compact)

@@ -103,8 +103,12 @@ class BatchTable:
         if len(versions) > 1:
             self._folder.write(self.read(before_batch), "overwrite", number=versions[-1].number)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been written already."""
+        return self._folder.latest() > batch_id
+
     def _write_once(self, batch_id: int, rows: DataFrame, mode: str) -> None:
-        if self._folder.latest() <= batch_id:
+        if not self.has(batch_id):
             self._folder.write(rows, mode, number=batch_id + 1)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:

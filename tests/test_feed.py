@@ -32,8 +32,8 @@ def test_replacing_a_slice_spares_other_brokers_and_can_be_repeated(estate_of):
     fresh = estate_of(stored_feed=[feed_row(username="new")]).stored_feed.drop("loaded_at")
 
     marked = feed.mark_replaced(estate.stored_feed, "SCM", estate.brokers)
-    once = feed.replace_slice(marked, fresh)
-    twice = feed.replace_slice(feed.mark_replaced(once, "SCM", estate.brokers), fresh)
+    once = feed.surviving_rows(marked).union(fresh)
+    twice = feed.surviving_rows(feed.mark_replaced(once, "SCM", estate.brokers)).union(fresh)
 
     expected = estate_of(stored_feed=[*spared, feed_row(username="new")]).stored_feed
     assert rows(once) == rows(twice) == rows(expected.drop("loaded_at"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import grants, members, skew
 from grantscope.plans import sql
 from grantscope.plans.catalog import JOBS
+from grantscope.session import size_shuffles
 from tests.support import assert_matches, rows
 
 
@@ -98,3 +99,15 @@ def test_ranking_in_bands_equals_a_plain_window(lopsided):
     assert rows(skew.numbered(lopsided, ["key"], band, order)) == rows(plain.drop("size"))
     lowest = skew.lowest_per_group(lopsided, ["key"], band, order, lambda size: F.ceil(size / 7))
     assert rows(lowest) == rows(plain.where("place <= ceil(size / 7)").drop("place"))
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_site_has_chosen(large_scale, monkeypatch):
+    def partitions_for(size: int) -> int:
+        monkeypatch.setattr("grantscope.session.total_bytes", lambda *_: size)
+        size_shuffles(large_scale, "anywhere")
+        return int(large_scale.conf.get("spark.sql.shuffle.partitions"))
+
+    assert partitions_for(8 << 30) == 8
+    large_scale.conf.unset("spark.sql.shuffle.partitions")
+    assert partitions_for(8 << 30) == 1024
+    assert partitions_for(0) == large_scale.sparkContext.defaultParallelism

@@ -50,6 +50,15 @@ def test_a_stopped_write_leaves_the_earlier_version_in_force(spark, out):
     assert rows(folder.read(as_of=1)) == [(0,), (1,)]
 
 
+def test_a_draft_is_invisible_until_it_is_complete(spark, out):
+    folder = VersionedFolder(spark, out)
+    folder.write(spark.range(1))
+    draft = folder.begin(spark.range(5, 7))
+    assert rows(folder.read()) == [(0,)]
+    draft.complete(draft.rows.selectExpr("sum(id) AS id"))
+    assert rows(folder.read()) == [(5,), (6,), (11,)]
+
+
 @pytest.mark.parametrize("table", ["accounts", "memberships"])
 def test_exports_of_listed_brokers_are_gathered_unchanged(spark, messy_dir, tmp_path, table):
     stored, export_dir = Estate.load(spark, messy_dir).table(table), str(tmp_path / "exports")
