@@ -107,7 +107,7 @@ def blocked_approvals(estate: Estate) -> DataFrame:
     accounts = flag_for_disabling(estate.accounts, estate.directory_accounts, estate.config)
     members = members_with_gate(accounts, estate.memberships, gate_entries(estate))
     approvers = with_best_holder(
-        process_rights(estate, [R.APPROVE]),
+        process_rights(estate, [R.APPROVE]).join(estate.user_groups, GROUP, "left_semi"),
         members.where("passes_gate").withColumn("stays", ~F.col("to_disable")),
         "stays",
     )

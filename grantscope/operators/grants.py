@@ -100,7 +100,8 @@ def process_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
     """The ``rules`` that each group meets through each process that it may run.
 
     An approve process counts for the whole group if its list names that group. For an account on
-    the list there is a row with ``named_user_id``, which counts for that member alone.
+    the list there is a row with ``named_user_id``, which counts for that member alone. Whether
+    the group, the state and its project exist is left to the caller.
     """
     may_run = estate.entries("process").where("can_execute = 'Y'").select(*PROCESS, "group_id")
 

@@ -73,12 +73,9 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
     of_bundle = Window.partitionBy(*ACCOUNT, "bundle")
     standing = F.struct("gain", F.bitwise_not("group_id").alias("lower_id"))
     is_open = ~F.col("covered")
-    offers = bundles.select(
-        *ACCOUNT,
-        F.unhex(F.sha2(F.col("groups").cast("string"), 256)).alias("bundle"),
-        "rights",
-        "groups",
-    ).select(*ACCOUNT, "bundle", "rights", F.explode("groups").alias("group_id"))
+    # A digest stands for the list of groups, which would otherwise be repeated for each of them.
+    named = bundles.withColumn("bundle", F.unhex(F.sha2(F.col("groups").cast("string"), 256)))
+    offers = named.select(*ACCOUNT, "bundle", "rights", F.explode("groups").alias("group_id"))
     picks = []
     while True:
         judged, still_open = materialize_counting(

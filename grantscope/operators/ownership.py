@@ -138,9 +138,8 @@ def rule_usage(projects: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("rule_order", "product")
         .agg(F.sum("count").alias("projects_matched"))
     )
-    won = assign_contacts(projects, rules).groupBy("rule_order").agg(
-        F.count("*").alias("projects_won")
-    )
+    winners = assign_contacts(projects, rules)
+    won = winners.groupBy("rule_order").agg(F.count("*").alias("projects_won"))
     verdict = (
         F.when(F.col("projects_matched") == 0, "unused")
         .when(F.col("projects_won") == 0, "shadowed")
