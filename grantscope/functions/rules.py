@@ -13,28 +13,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The process types behind each right. All of these names end in "Process" in the data.
-READ_PROCESSES = ("CompareView", "ListVersion")
+# The process types behind each right.
+READ_PROCESSES = ("CompareViewProcess", "ListVersionProcess")
 UPDATE_PROCESSES = (
-    "CheckIn",
-    "DeleteVersions",
-    "CreatePackage",
-    "ConcurrentMerge",
-    "CrossEnvMerge",
-    "DeletePackage",
-    "Demote",
-    "InteractiveMerge",
-    "MoveItem",
-    "MovePackage",
-    "MovePath",
-    "RemoveItem",
-    "RemovePath",
-    "RenameItem",
-    "RenamePath",
-    "SwitchPackage",
-    "TakeSnapshot",
+    "CheckInProcess",
+    "DeleteVersionsProcess",
+    "CreatePackageProcess",
+    "ConcurrentMergeProcess",
+    "CrossEnvMergeProcess",
+    "DeletePackageProcess",
+    "DemoteProcess",
+    "InteractiveMergeProcess",
+    "MoveItemProcess",
+    "MovePackageProcess",
+    "MovePathProcess",
+    "RemoveItemProcess",
+    "RemovePathProcess",
+    "RenameItemProcess",
+    "RenamePathProcess",
+    "SwitchPackageProcess",
+    "TakeSnapshotProcess",
 )
-USER_DEFINED_PROCESSES = ("UDP", "Notify")
+USER_DEFINED_PROCESSES = ("UDPProcess", "NotifyProcess")
 
 # What the administrator group holds: every right but APPROVE.
 ADMINISTRATOR_ACCESS = "SECURE,ADMIN,UPDATE,READ,UDP,VIEW,PROMOTE"
@@ -68,12 +68,12 @@ def _any_flag(*flags: str) -> str:
 
 
 def _of_type(*types: str) -> str:
-    names = ", ".join(f"'{name}Process'" for name in types)
+    names = ", ".join(f"'{name}'" for name in types)
     return f"process_type IN ({names})"
 
 
 def _checkout(modes: str) -> str:
-    return f"{_of_type('CheckOut')} AND ({modes})"
+    return f"{_of_type('CheckOutProcess')} AND ({modes})"
 
 
 ADMINISTRATOR = GrantRule(1, "system", ADMINISTRATOR_ACCESS, "is_administrator")
@@ -101,9 +101,9 @@ CHECKOUT_UPDATE = GrantRule(
     "UPDATE",
     _checkout("update_mode = 'Y' OR concurrent_mode = 'Y' OR reserve_mode = 'N'"),
 )
-PROMOTE = GrantRule(13, "process", "PROMOTE", _of_type("Promote"))
+PROMOTE = GrantRule(13, "process", "PROMOTE", _of_type("PromoteProcess"))
 # Holds only for the groups and accounts on the process's approve list.
-APPROVE = GrantRule(14, "process", "APPROVE", _of_type("Approve"))
+APPROVE = GrantRule(14, "process", "APPROVE", _of_type("ApproveProcess"))
 USER_DEFINED = GrantRule(15, "process", "UDP", _of_type(*USER_DEFINED_PROCESSES))
 
 SYSTEM_RULES = (ADMINISTRATOR, GLOBAL_SECURE, GLOBAL_ADMIN, GLOBAL_VIEW)

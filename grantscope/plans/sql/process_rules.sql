@@ -5,10 +5,12 @@ SELECT e.broker, p.process_id, p.state_id, m.group_id, m.user_id, unnest([
     CASE WHEN process_type = 'CheckOutProcess'
         AND update_mode = 'N' AND concurrent_mode = 'N' AND reserve_mode = 'N' THEN 10 END,
     -- The process types that change versions, packages, items or paths.
-    CASE WHEN regexp_extract(process_type, '^(.*)Process$', 1) IN (
-        'CheckIn', 'DeleteVersions', 'CreatePackage', 'ConcurrentMerge', 'CrossEnvMerge',
-        'DeletePackage', 'Demote', 'InteractiveMerge', 'MoveItem', 'MovePackage', 'MovePath',
-        'RemoveItem', 'RemovePath', 'RenameItem', 'RenamePath', 'SwitchPackage', 'TakeSnapshot'
+    CASE WHEN process_type IN (
+        'CheckInProcess', 'DeleteVersionsProcess', 'CreatePackageProcess',
+        'ConcurrentMergeProcess', 'CrossEnvMergeProcess', 'DeletePackageProcess', 'DemoteProcess',
+        'InteractiveMergeProcess', 'MoveItemProcess', 'MovePackageProcess', 'MovePathProcess',
+        'RemoveItemProcess', 'RemovePathProcess', 'RenameItemProcess', 'RenamePathProcess',
+        'SwitchPackageProcess', 'TakeSnapshotProcess'
     ) THEN 11 END,
     CASE WHEN process_type = 'CheckOutProcess'
         AND (update_mode = 'Y' OR concurrent_mode = 'Y' OR reserve_mode = 'N') THEN 12 END,

@@ -14,6 +14,9 @@ SQL_DEFAULTS = {
     # size. Only tiny files are broadcast unseen; other sides once their size has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "256k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "8m",
+    # For the same reason files are read in smaller pieces than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # Hash instead of sorting when every partition of a join side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a hot join key even where that costs the next operator a shuffle.

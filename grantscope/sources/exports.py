@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.text import broker_family, or_empty
 from grantscope.sources.formats import PARQUET, TSV, FileFormat
-from grantscope.sources.schemas import SCHEMAS, TEXT, InputError, source_schema
+from grantscope.sources.schemas import SCHEMAS, TEXT, InputError, no_rows, source_schema
 from grantscope.sources.versioned import VersionedFolder
 
 # The list of brokers is configuration, one entry per source database. This guards that assumption.
@@ -109,8 +109,7 @@ class GatheredTable:
             for version in self._rows.versions()
             if version.number in brokers_of_load
         ]
-        nothing = PARQUET.reader(self._spark, schema).load([])
-        return reduce(DataFrame.unionByName, parts or [nothing]).select(*columns)
+        return reduce(DataFrame.unionByName, parts, no_rows(self._spark, schema)).select(*columns)
 
 
 def scan_directory(spark: SparkSession, path: str, file_format: FileFormat = TSV) -> DataFrame:

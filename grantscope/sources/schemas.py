@@ -6,6 +6,7 @@ Flags hold ``Y``, ``N`` or null, and null is neither of the two.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
 Schema = StructType | str
@@ -107,6 +108,11 @@ class InputError(ValueError):
     """An input is missing or malformed, or so incomplete that acting on it would do harm."""
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def source_schema(table: str) -> StructType:
     """The layout of a broker table inside one broker, where it has no ``broker`` column."""
     if table not in BROKER_TABLES:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.sources import filesystem
 from grantscope.sources.formats import PARQUET, FileFormat
-from grantscope.sources.schemas import Schema
+from grantscope.sources.schemas import Schema, no_rows
 
 _VERSION_NAME = re.compile(r"(\d{8})-(added|whole)-[0-9a-f]{8}")
 _KIND_OF_MODE = {"overwrite": "whole", "append": "added"}
@@ -109,8 +109,10 @@ class VersionedFolder:
 
     def read_versions(self, versions: Sequence[Version], schema: Schema | None = None) -> DataFrame:
         """The rows of just these writes."""
-        if not versions and schema is None:
-            raise FileNotFoundError(f"No complete version in {self.path}")
+        if not versions:
+            if schema is None:
+                raise FileNotFoundError(f"No complete version in {self.path}")
+            return no_rows(self.spark, schema)
         reader = self.file_format.reader(self.spark, schema).option("recursiveFileLookup", True)
         return reader.load([version.path for version in versions])
 

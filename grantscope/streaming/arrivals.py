@@ -12,9 +12,13 @@ from grantscope.sources.versioned import VersionedFolder
 
 # A replay cuts its batches into files of at most this many rows, which are read in parallel.
 _ROWS_PER_FILE = 100_000
+# Bounds the work that a restart has to repeat.
+_MAX_FILES_PER_BATCH = 5_000
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def watch(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = _MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The files that land in ``folder``, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -23,7 +27,7 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
 def replay(
     spark: SparkSession, data_dir: str, table: str, job_dir: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` batches, or more if it is huge.
 
     A table of enough files is streamed where it lies. Any other is first cut into smaller files
     under ``job_dir``, once, so that a restarted job finds the files that it knows.
@@ -37,4 +41,5 @@ def replay(
             file_rows = math.ceil(batch_rows / math.ceil(batch_rows / _ROWS_PER_FILE))
             copy.write(rows, maxRecordsPerFile=file_rows)
         folder, rows = copy.versions()[0].path, copy.read(rows.schema)
-    return watch(spark, folder, table, max(math.ceil(len(rows.inputFiles()) / batches), 1))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches) or 1
+    return watch(spark, folder, table, min(files_per_batch, _MAX_FILES_PER_BATCH))

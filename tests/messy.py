@@ -43,7 +43,7 @@ APPROVERS = [
     "abcde01", "ABCDE02; abcde01", "", " ; ", "FallBack;gone", "gone;gone", "exempt1", "a@b"
 ]
 PROCESS_TYPES = [
-    *(f"{name}Process" for name in (*READ_PROCESSES, *UPDATE_PROCESSES, *USER_DEFINED_PROCESSES)),
+    *(READ_PROCESSES + UPDATE_PROCESSES + USER_DEFINED_PROCESSES),
     *["CheckOutProcess", "ApproveProcess", "PromoteProcess"] * 7,
     *(None, "checkinprocess"),
 ]
