@@ -13,6 +13,8 @@ from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 # A group with more members than this meets its rights in several tasks.
 MEMBERS_PER_PART = 2_000
 
+_HAS_IDS = "broker IS NOT NULL AND user_id IS NOT NULL AND group_id IS NOT NULL"
+
 
 def enabled_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that can log in. One without a status record cannot."""
@@ -21,7 +23,9 @@ def enabled_accounts(accounts: DataFrame) -> DataFrame:
 
 def distinct_memberships(memberships: DataFrame) -> DataFrame:
     """Each pair of account and group once, however often it was added."""
-    return memberships.select(*ACCOUNT, "group_id").distinct()
+    # Stating the null checks that joins would add keeps this the same in every plan, so that
+    # Spark shuffles it once where it is used twice.
+    return memberships.select(*ACCOUNT, "group_id").where(_HAS_IDS).distinct()
 
 
 def large_groups(memberships: DataFrame) -> DataFrame:
