@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="folder of the input tables")
     job.add_argument("output_dir", help="folder for all that the job writes")
     job.add_argument("options", nargs="*", metavar="option=value", help="arguments of the job")
+    job.add_argument("--no-result", action="store_true", help="keep only the job's own outputs")
     job.set_defaults(command=_run_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -86,7 +87,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
     options = _job_options(job, arguments.options, arguments.output_dir)
     result = job(build_session(), arguments.data_dir, **options)
-    save(result, f"{arguments.output_dir}/result").show()
+    if not arguments.no_result:
+        save(result, f"{arguments.output_dir}/result").show()
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

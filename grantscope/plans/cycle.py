@@ -11,7 +11,7 @@ from grantscope.operators import feed, report
 from grantscope.operators.accounts import require_directory
 from grantscope.operators.findings import REPORTED_PROJECT
 from grantscope.plans.accounts import attest, reconcile
-from grantscope.plans.outputs import log
+from grantscope.plans.outputs import log, report_figures
 from grantscope.plans.publishing import publish
 from grantscope.plans.reporting import write_notice, write_report, write_retirements
 from grantscope.sources import filesystem
@@ -129,8 +129,8 @@ def review_cycle_run(
 ) -> DataFrame:
     """The whole cycle: purge accounts, then report, retire, publish and notify.
 
-    Returns the run's counts per broker. Run it again with the same ``output_dir`` to resume it.
+    Returns and writes the ``run_counts`` per broker. Give the same ``output_dir`` to resume a run.
     """
     run = ReviewRun(spark, data_dir, output_folder(spark, output_dir, "review_cycle_run"))
     run.run([Mode.PURGE, Mode.REPORT], per_family)
-    return run.counts()
+    return report_figures(run.counts(), f"{run.run_dir}/run_counts")

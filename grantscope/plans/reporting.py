@@ -71,7 +71,8 @@ def entitlement_report(
     estate = Estate.load(spark, data_dir)
     folder = output_folder(spark, output_dir, "entitlement_report")
     projects = report.reviewed_projects(estate, confirmed)
-    reviewed = materialize(report.reviewed_entitlements(estate, projects, by_state))
+    reviewed = report.reviewed_entitlements(estate, projects, by_state)
+    reviewed = materialize(reviewed.drop("project_key", "state_key", "rules", "status"))
     return write_report(estate, reviewed, folder, per_family, mode)
 
 

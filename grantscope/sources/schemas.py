@@ -96,6 +96,9 @@ SCHEMAS = {
     "stored_feed": _schema(**dict.fromkeys(FEED_COLUMNS, TEXT), loaded_at=TIME),
 }
 
+# The review system stamps this on insert, so a review table that a run has written lacks it.
+_OPTIONAL_COLUMNS = {"loaded_at"}
+
 # Keys of the broker tables.
 ACCOUNT = ["broker", "user_id"]
 GROUP = ["broker", "group_id"]
@@ -126,7 +129,8 @@ def schema_problems(table: str, found: StructType) -> list[str]:
     problems = []
     for field in SCHEMAS[table]:
         if field.name not in types:
-            problems.append(f"{table}.{field.name} is missing")
+            if field.name not in _OPTIONAL_COLUMNS:
+                problems.append(f"{table}.{field.name} is missing")
         elif types[field.name] != field.dataType:
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{table}.{field.name} is {actual}, not {declared}")

@@ -90,6 +90,14 @@ def _broker_tables(pick, broker: str, tables: dict[str, list]) -> None:
         tables["access_entries"] += [(broker, kind, *links, *flags)] * pick([1, 1, 2])
 
 
+def _sparse_broker(pick, broker: str, tables: dict[str, list]) -> None:
+    """An unlisted broker that has lost a third of its rows, so that more links lead nowhere."""
+    whole: dict[str, list] = defaultdict(list)
+    _broker_tables(pick, broker, whole)
+    for table, records in whole.items():
+        tables[table] += [record for record in records if pick([True, True, False])]
+
+
 def _contact_lines(pick) -> list[tuple]:
     def place() -> str:
         return pick(FAMILIES) + pick(
@@ -148,10 +156,13 @@ def messy_tables(seed: int) -> dict[str, list]:
         _broker_tables(pick, broker, tables)
     feed = [_feed_row(pick) for _ in range(1500)]
     known = [pick(LOGINS) for _ in range(18)] + ["SvcRelay", "Mixed04", None]
-    return tables | {
+    tables |= {
         "brokers": [(broker, pick(["prod-1", "PROD-2", "test-3"])) for broker in LISTED],
         "directory_accounts": [(account,) for account in known],
         "employees": _employees(pick),
         "contact_lines": _contact_lines(pick),
         "stored_feed": feed + feed[:50],
     }
+    for number in range(24):
+        _sparse_broker(pick, f"depot{number % 3}_lab{number}", tables)
+    return tables

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from grantscope.session import scoped_defaults
 from grantscope.sources import jdbc
 from grantscope.sources.formats import TSV
 from grantscope.sources.schemas import BROKER_TABLES, source_schema
+from grantscope.sources.versioned import VersionedFolder
 from tests.support import arrow_table, assert_matches, rows
 
 
@@ -63,6 +65,24 @@ def test_a_wrong_schema_fails_the_run_before_any_write(spark, data_dir_of, out,
     assert not Path(out).exists()
 
 
+def test_a_second_run_on_the_tables_that_a_run_leaves_changes_nothing(spark, messy_dir, tmp_path):
+    first, second, next_inputs = (str(tmp_path / name) for name in ("first", "second", "inputs"))
+    cycle.review_cycle_run(spark, messy_dir, first)
+    left = {"accounts": "accounts", "projects": "projects", "stored_feed": "review_table"}
+    shutil.copytree(
+        messy_dir, next_inputs, ignore=lambda *_: [f"{table}.parquet" for table in left]
+    )
+    for table, output in left.items():
+        shutil.copytree(next(Path(first, output).iterdir()), f"{next_inputs}/{table}.parquet")
+
+    cycle.review_cycle_run(spark, next_inputs, second)
+    for output in left.values():
+        before, after = (
+            VersionedFolder(spark, f"{run}/{output}").read() for run in (first, second)
+        )
+        assert rows(after) == rows(before)
+
+
 def test_attesting_changes_no_table(spark, messy_dir, out):
     assert main(["run", messy_dir, out, "--attest", "--purge"]) == 0
     assert {path.name for path in Path(out).iterdir()} == {"attestation", "finished"}

@@ -16,6 +16,7 @@ from grantscope.sources.exports import GatheredTable, scan_contact_file, scan_di
 from grantscope.sources.formats import CSV, TSV
 from grantscope.sources.versioned import VersionedFolder, save
 from grantscope.workspace import shared_folder
+from tests.messy import LISTED
 from tests.support import feed_row, rows
 
 HEADER = "project_id\tproject\tis_active\n"
@@ -64,7 +65,7 @@ def test_exports_of_listed_brokers_are_gathered_unchanged(spark, messy_dir, tmp_
     stored, export_dir = Estate.load(spark, messy_dir).table(table), str(tmp_path / "exports")
     TSV.writer(stored).partitionBy("broker").save(export_dir)
     gathered = ingest_broker_exports(spark, messy_dir, export_dir, table=table)
-    assert rows(gathered, *stored.columns) == rows(stored.where("broker != 'unlisted'"))
+    assert rows(gathered, *stored.columns) == rows(stored.where(stored.broker.isin(LISTED)))
 
 
 def test_one_broker_can_be_reloaded_and_read_alone(spark, data_dir_of, tmp_path, out):
