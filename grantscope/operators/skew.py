@@ -1,4 +1,4 @@
-"""Joins and rankings that stay parallel when one key holds much of the data.
+"""Joins, groupings and rankings that stay parallel when one key holds much of the data.
 
 Adaptive execution splits a join partition whose *input* is large. It cannot see a join whose
 small input yields a large output, and it never splits a window. These helpers cover both cases.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # be broadcast; a key that is left unsplit holds less than 1/50,000 of the rows.
 MAX_SPLIT_KEYS = 50_000
 
+# More partitions than any job has, so that coalescing to this number merges none.
 _ALL_PARTITIONS = 1 << 24
 
 

@@ -29,7 +29,6 @@ FEED_COLUMNS = (
     "username",
     "user_attributes",
 )
-FEED_SCHEMA = _schema(**dict.fromkeys(FEED_COLUMNS, TEXT))
 
 # The seven tables that every broker database holds.
 BROKER_TABLES = {
