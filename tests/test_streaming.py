@@ -99,3 +99,18 @@ def test_the_orphan_stream_refuses_an_empty_directory(spark, data_dir_of, out):
             spark, data_dir_of(accounts=[("b", 1, "a", "", "Y", "N")]), out
         )
     assert not Path(out, "orphans").exists()
+
+
+def test_a_live_stream_can_be_read_between_its_batches(spark, tmp_path, out):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = feed.mirror_feed(watch(spark, str(arrivals), "stored_feed"), out, every="1 second")
+    try:
+        for day, newest in [(5, 5), (2, 5), (7, 7)]:
+            load = tmp_path / f"{day}.parquet"
+            pq.write_table(arrow_table("stored_feed", [feed_row(loaded_at=at(days=day))]), load)
+            load.rename(arrivals / load.name)
+            job.query.processAllAvailable()
+            assert rows(job.read(), "loaded_at") == [(at(days=newest),)]
+    finally:
+        job.query.stop()
