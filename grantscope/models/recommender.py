@@ -98,7 +98,7 @@ def recommend_largest(known: DataFrame, count: int = 3) -> DataFrame:
 
     For an account in k groups these are among the k + ``count`` largest, so it meets no others.
     """
-    # Groups of one size are ranked in blocks of ids.
+    # Groups of one size are ranked in blocks of 65,536 ids, which bounds each sort.
     band = F.struct((-F.col("score")).alias("size"), F.shiftright("group_id", 16).alias("block"))
     largest_first = numbered(_counted(known, GROUP, "score"), ["broker"], band, ["group_id"])
     places = F.explode(F.sequence(F.lit(1), F.col("groups") + count))
