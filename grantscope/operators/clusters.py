@@ -5,44 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.operators.components import connected_components
 from grantscope.operators.members import enabled_accounts, team_members
 from grantscope.operators.skew import splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT
-from grantscope.workspace import materialize, materialize_counting
-
-
-def _lowest_neighbours(edges: DataFrame, of_end: str) -> DataFrame:
-    """Per node, under the name ``of_end``, the ``lowest`` of its lower neighbours."""
-    lowest = edges.groupBy("broker", "high").agg(F.min("low"))
-    return splittable(lowest.toDF("broker", of_end, "lowest"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``(broker, high, low)`` until each points to the lowest node of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al. (2014). The number of
-    passes grows with the logarithm of a component's size, and the edges never become more.
-    """
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    while True:
-        lowered = edges.join(_lowest_neighbours(edges, "low"), ["broker", "low"], "left").select(
-            "broker",
-            "high",
-            F.coalesce(lowest, low).alias("low"),
-            lowest.isNotNull().alias("moved"),
-        )
-        hooked = lowered.join(_lowest_neighbours(lowered, "high"), ["broker", "high"]).select(
-            "broker",
-            F.when(low == lowest, high).otherwise(low).alias("high"),
-            lowest.alias("low"),
-            (F.col("moved") | (low != lowest)).alias("moved"),
-        )
-        merged = hooked.groupBy("broker", "high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = materialize_counting(merged, F.col("moved"))
-        edges = edges.drop("moved")
-        if not moved:
-            return edges
+from grantscope.workspace import materialize
 
 
 def account_clusters(estate: Estate) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Spark writes this marker last, after every task of a write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,4 +54,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    _temporary_folders.add(path)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` early. Any other path is refused."""
+    if path not in _temporary_folders:
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    _temporary_folders.remove(path)
+    filesystem, location = _locate(spark, path)
+    filesystem.cancelDeleteOnExit(location)
+    filesystem.delete(location, True)

@@ -12,9 +12,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.sources.filesystem import make_temporary_folder
+from grantscope.session import scoped_defaults
+from grantscope.sources.filesystem import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -47,17 +49,40 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, parent, uuid.uuid4().hex)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """``materialize``, and in the same pass count all rows or those that meet ``where``."""
+def _write_counting(rows: DataFrame, folder: str, where: Column | None) -> tuple[DataFrame, int]:
     observation = Observation()
     count = F.count("*") if where is None else F.count(F.when(where, 1))
-    table = materialize(rows.observe(observation, count.alias("rows")))
+    table = _write(rows.observe(observation, count.alias("rows")), folder)
     return table, observation.get["rows"]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and in the same pass count all rows or those that meet ``where``."""
+    return _write_counting(rows, scratch_folder(rows.sparkSession), where)
+
+
+class LoopState:
+    """The table that a loop rewrites in every pass. Only its newest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """``materialize_counting``; the table of the call before can no longer be read."""
+        spark = rows.sparkSession
+        outdated, self._folder = self._folder, scratch_folder(spark)
+        with scoped_defaults(spark, {_SHUFFLE_CLEANUP: "true"}):
+            written = _write_counting(rows, self._folder, where)
+        if outdated:
+            remove_temporary_folder(spark, outdated)
+        return written
