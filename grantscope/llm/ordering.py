@@ -1,0 +1,52 @@
+"""Running totals and top rows that stay parallel when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from grantscope.workspace import materialize
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], per: str | None = None
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, anew for each ``per``.
+
+    The rows are range-sorted, which spreads a large group over many ranges. Each range is summed
+    on its own and then raised by the total before it. Only the first group of a range can have
+    begun earlier, so the broadcast holds at most one row for each range.
+    """
+    keys = [per] if per else []
+    ranged = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    segment = F.struct("range", *keys).alias("segment")
+    carries = (
+        ranged.groupBy("range", *keys)
+        .agg(F.sum(value).alias("subtotal"))
+        .select(segment, F.sum("subtotal").over(earlier).alias("carry"))
+        .where(F.col("carry").isNotNull())
+    )
+    so_far = Window.partitionBy("range", *keys).orderBy(*order)
+    within = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        ranged.select("*", segment)
+        .join(F.broadcast(carries), "segment", "left")
+        .select(*rows.columns, (within + F.coalesce("carry", F.lit(0))).alias(name))
+    )
+
+
+def first_per_group(
+    rows: DataFrame, key: str, order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each ``key``, with their ``rank`` from 1.
+
+    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default, Spark
+    cuts each group before the shuffle as well, so a hot key sends few rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
