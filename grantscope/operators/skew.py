@@ -12,10 +12,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from grantscope.workspace import materialize, materialize_counting
+
 # At most this many keys, the largest, are split. That bounds the table of split keys, so it can
 # be broadcast; a key that is left unsplit holds less than 1/50,000 of the rows.
 MAX_SPLIT_KEYS = 50_000
 
+# Up to this many keys of a few bytes each are broadcast; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 # More partitions than any job has, so that coalescing to this number merges none.
 _ALL_PARTITIONS = 1 << 24
 
@@ -89,6 +94,20 @@ def key_set(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return splittable(rows.select(*keys).distinct())
 
 
+def measured_keys(keys: DataFrame) -> DataFrame:
+    """Compute a table of short keys, and mark it for broadcast if its rows prove few.
+
+    Adaptive execution would learn the size only after it had begun to shuffle the other side.
+    """
+    table, count = materialize_counting(keys)
+    return F.broadcast(table) if count <= BROADCAST_KEYS else table
+
+
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with one of ``keys`` in all its columns."""
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
 def group_finely(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> GroupedData:
     """``groupBy`` for collecting lists under a key so fine that it has only a few rows.
 
@@ -163,3 +182,48 @@ def lowest_per_group(
         .where((F.col("band") < F.col("last_band")) | (F.col("place") <= F.col("places_left")))
         .select(*rows.columns, "group_size")
     )
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, anew for each of ``keys``.
+
+    The rows are range-sorted, which spreads a large group over many ranges. Each range is summed
+    on its own and then raised by the total before it. Only the first group of a range can have
+    begun earlier, so the broadcast holds at most one row for each range.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    segment = F.struct("range", *keys).alias("segment")
+    carries = (
+        ranged.groupBy("range", *keys)
+        .agg(F.sum(value).alias("subtotal"))
+        .select(segment, F.sum("subtotal").over(earlier).alias("carry"))
+        .where(F.col("carry").isNotNull())
+    )
+    so_far = Window.partitionBy("range", *keys).orderBy(*order)
+    within = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        ranged.select("*", segment)
+        .join(F.broadcast(carries), "segment", "left")
+        .select(*rows.columns, (within + F.coalesce("carry", F.lit(0))).alias(name))
+    )
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
+
+    For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default, Spark
+    cuts each group before the shuffle as well, so a hot key sends few rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

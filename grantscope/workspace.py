@@ -16,6 +16,7 @@ from grantscope.session import scoped_defaults
 from grantscope.sources.filesystem import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a written table again, so their files can go at once.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,7 +51,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    with scoped_defaults(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -81,8 +83,7 @@ class LoopState:
         """``materialize_counting``; the table of the call before can no longer be read."""
         spark = rows.sparkSession
         outdated, self._folder = self._folder, scratch_folder(spark)
-        with scoped_defaults(spark, {_SHUFFLE_CLEANUP: "true"}):
-            written = _write_counting(rows, self._folder, where)
+        written = _write_counting(rows, self._folder, where)
         if outdated:
             remove_temporary_folder(spark, outdated)
         return written
