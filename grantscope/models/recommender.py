@@ -5,16 +5,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.text import is_named
 from grantscope.operators.members import enabled_accounts
-from grantscope.operators.skew import flag_matches, numbered, splittable
+from grantscope.operators.skew import (
+    first_per_group,
+    flag_matches,
+    hot_keys,
+    numbered,
+    salted_join,
+    splittable,
+    with_running_total,
+)
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP
 from grantscope.workspace import materialize
 
+# An account in more groups than this is paired up in several tasks.
+GROUPS_PER_PART = 256
+# A group is topped up with this many members who lead nowhere, so a tiny one proves little.
+_PRIOR_MEMBERS = 2
+
 _PAIR = [*ACCOUNT, "group_id"]
 # Sums of decimals, unlike those of floats, do not depend on the order of the rows.
 _WEIGHT = "decimal(24, 12)"
@@ -32,63 +45,59 @@ def split_memberships(estate: Estate, cutoff: datetime) -> DataFrame:
     )
 
 
-def _top(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
-    """The first rows per key, with their ``pick_order``. Spark cuts before the shuffle too."""
-    pick_order = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("pick_order", pick_order).where(F.col("pick_order") <= count)
-
-
 def _counted(pairs: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return splittable(pairs.groupBy(*keys).agg(F.count("*").alias(name)))
 
 
-def learn_neighbours(known: DataFrame, neighbours: int = 10, anchors: int = 2) -> DataFrame:
-    """For each group, the groups that its members most often have too, with an ``affinity``.
+def learn_neighbours(known: DataFrame) -> DataFrame:
+    """For each group, every group that shares a member with it, by ``affinity`` and ``place``.
 
-    An account ties each of its groups to its few smallest, most telling ones, rather than each to
-    each. The work so grows with the memberships, even if an account is in thousands of groups.
+    The affinity is the chance of arriving there by way of a random member and one of that member's
+    other groups. An account in many groups is paired up in several tasks.
     """
-    sized = materialize(
-        known.join(_counted(known, ACCOUNT, "groups"), ACCOUNT)
+    sized = materialize(known.select(*_PAIR).join(_counted(known, ACCOUNT, "groups"), ACCOUNT))
+    others = sized.select(*ACCOUNT, F.col("group_id").alias("neighbour_id"))
+    affinity = F.col("weight").cast("double") / (F.col("members") + _PRIOR_MEMBERS)
+    affinities = materialize(
+        salted_join(sized, others, hot_keys(sized, ACCOUNT, GROUPS_PER_PART), "group_id")
+        .where(F.col("group_id") != F.col("neighbour_id"))
+        .groupBy(*GROUP, "neighbour_id")
+        .agg(F.sum((1 / (F.col("groups") - 1)).cast(_WEIGHT)).alias("weight"))
         .join(_counted(known, GROUP, "members"), GROUP)
-        .select(*ACCOUNT, "groups", F.struct("members", "group_id").alias("group"))
+        .select(*GROUP, "neighbour_id", affinity.alias("affinity"))
     )
-    smallest = _top(sized, ACCOUNT, anchors, F.col("group.members") == 1, "group")
-    anchor_groups = splittable(smallest.select(*ACCOUNT, F.col("group").alias("anchor")))
-    both_ways = F.array(F.array("group", "anchor"), F.array("anchor", "group"))
-    ties = (
-        sized.join(anchor_groups, ACCOUNT)
-        .where(F.col("group") != F.col("anchor"))
-        .select(*ACCOUNT, "groups", F.explode(both_ways).alias("tie"))
-        .distinct()
-    )
-    source, target = F.col("tie")[0], F.col("tie")[1]
-    weight = (1 / (F.col("groups") - 1) / source["members"]).cast(_WEIGHT)
-    affinities = ties.groupBy(
-        "broker", source["group_id"].alias("group_id"), target["group_id"].alias("neighbour_id")
-    ).agg(F.sum(weight).alias("affinity"))
-    nearest = _top(affinities, GROUP, neighbours, F.desc("affinity"), "neighbour_id")
-    return nearest.drop("pick_order")
+    closest_first = [F.desc("affinity"), "neighbour_id"]
+    return with_running_total(affinities, "place", F.lit(1), closest_first, GROUP)
 
 
 def _best_new_groups(scored: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    best = _top(scored.join(known, _PAIR, "left_anti"), ACCOUNT, count, F.desc("score"), "group_id")
-    return best.select(*ACCOUNT, "pick_order", "group_id", F.col("score").cast("double"))
+    new = scored.join(known, _PAIR, "left_anti")
+    return first_per_group(new, ACCOUNT, [F.desc("score"), "group_id"], count).select(
+        *ACCOUNT, F.col("rank").alias("pick_order"), "group_id", F.col("score").cast("double")
+    )
 
 
 def recommend(
     known: DataFrame, neighbours: DataFrame, fallback: DataFrame, count: int = 3
 ) -> DataFrame:
-    """Each account's best new groups, by their summed affinity to the groups that it has.
+    """Each account's best new groups, by their highest affinity to a group that it has.
 
-    Where those are too few, the picks of ``fallback`` follow, with negative scores.
+    An account in k groups needs only the first k - 1 + ``count`` neighbours of each: at least
+    ``count`` of those are new to it, and beat all later ones. Where there are too few, the picks
+    of ``fallback`` follow, with negative scores.
     """
-    affine = known.join(neighbours, GROUP).select(*ACCOUNT, "neighbour_id", "affinity")
+    places = F.explode(F.sequence(F.lit(1), F.col("groups") - 1 + count)).alias("place")
+    affine = (
+        known.join(_counted(known, ACCOUNT, "groups"), ACCOUNT)
+        .select(*_PAIR, places)
+        .join(neighbours, [*GROUP, "place"])
+        .select(*ACCOUNT, "neighbour_id", "affinity")
+    )
     scored = (
         affine.toDF(*_PAIR, "affinity")
         .unionByName(fallback, allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.coalesce(F.sum("affinity"), -F.min("pick_order")).alias("score"))
+        .agg(F.coalesce(F.max("affinity"), -F.min("pick_order")).alias("score"))
     )
     return _best_new_groups(scored, known, count)
 

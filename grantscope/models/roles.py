@@ -1,9 +1,10 @@
 """Role mining: sets of users who reach much the same projects and can be reviewed together.
 
-A broker needs a role for every few users, so the number of clusters grows with the data and
-plain k-means, which compares every user with every centre, would be quadratic. Access is sparse
-and repetitive, though. Users with equal projects form a *profile*, the weightiest profiles found
-the roles, and every other profile finds its nearest founder through the projects they share.
+A broker needs a role for every few users, so the number of clusters grows with the data and plain
+k-means, which compares every user with every centre, would be quadratic. Instead, users with equal
+projects form a *profile*, and the profiles are lined up so that similar ones adjoin. Each is
+compared, on all its projects, with the one before it, and the line is cut where they differ most.
+A row of access so meets one other row in every join, even for a project that everybody holds.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.sets import set_fingerprint
-from grantscope.operators.skew import lowest_per_group, splittable
+from grantscope.operators.skew import splittable, with_running_total
 from grantscope.workspace import materialize
 
-# The role of the users who resemble no founder.
+# The role of the users whose stretch of the line is too slight for a role of its own.
 GENERAL_ROLE = 0
-# Like a stop word, a project that more founders than this reach says nothing about a user's role.
-_TELLING_UP_TO = 64
+_MIN_HASHES = 4
 
 _PROFILE = ["broker", "exemplar"]
 _PROJECT = ["broker", "project_key"]
 _ROLE = ["broker", "role_id"]
+_PLACE = ["broker", "place"]
+_STRETCH = ["broker", "stretch"]
 
 
 class Roles(NamedTuple):
@@ -39,38 +41,71 @@ class Roles(NamedTuple):
     projects: DataFrame
 
 
-def _founders(profiles: DataFrame, users_per_role: int) -> DataFrame:
-    """The profiles that would cost most to misplace, as many as leave room for the general role."""
-    places = profiles.groupBy("broker").agg(
-        (F.ceil(F.sum("users") / users_per_role) - 1).alias("places")
-    )
-    weight = F.round(F.col("users") * F.sqrt("project_count"), 1)
-    chosen = lowest_per_group(
-        profiles.join(splittable(places.where("places > 0")), "broker"),
-        ["broker", "places"],
-        band=F.struct((-weight).alias("weight"), F.pmod(F.hash("exemplar"), 64).alias("lot")),
-        order=["exemplar"],
-        quota=lambda size: F.least(size, F.col("places")),
+def _lined_up(profiles: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Give each profile a ``place`` in its broker, by its neighbourhood and then its min-hashes.
+
+    Each project is labelled with the lowest min-hash of its holders, and a profile's neighbourhood
+    is the label of most of its projects. A project's vote weighs as many profiles as lack it.
+    """
+    labels = reach.groupBy(*_PROJECT).agg(
+        F.min(F.get("min_hashes", 0)).alias("label"), F.count("*").alias("holders")
     )
-    return chosen.select(*_PROFILE, F.get("fingerprint", 0).alias("role_id"))
-
-
-def _nearest_roles(reach: DataFrame, founders: DataFrame) -> DataFrame:
-    """For each profile the nearest founder, if any is nearer than having no telling project."""
-    founded = reach.join(founders, _PROFILE).select(*_PROJECT, "role_id")
-    common = founded.groupBy(*_PROJECT).count().where(F.col("count") > _TELLING_UP_TO)
-    telling = materialize(founded.join(splittable(common), _PROJECT, "left_anti"))
-    sizes = telling.groupBy(*_ROLE).agg(F.count("*").alias("size"))
-    return (
-        reach.join(telling, _PROJECT)
-        .groupBy(*_PROFILE, "role_id")
-        .agg(F.count("*").alias("shared"))
-        .join(splittable(sizes), _ROLE)
-        .withColumn("closeness", 2 * F.col("shared") - F.col("size"))
-        .where("closeness > 0")
+    neighbourhoods = (
+        reach.join(splittable(labels), _PROJECT)
+        .join(brokers, "broker")
+        .groupBy(*_PROFILE, "label")
+        .agg(F.sum(F.col("profile_count") - F.col("holders")).alias("votes"))
         .groupBy(*_PROFILE)
-        .agg(F.max(F.struct("closeness", "role_id"))["role_id"].alias("nearest"))
+        .agg(F.max(F.struct("votes", "label"))["label"].alias("neighbourhood"))
+    )
+    order = ["neighbourhood", "min_hashes", "project_count", "exemplar"]
+    located = materialize(profiles.join(neighbourhoods, _PROFILE))
+    return materialize(with_running_total(located, "place", F.lit(1), order, ["broker"]))
+
+
+def _cut_into_stretches(line: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Add each profile's ``stretch``: the line is cut at its costliest gaps, one for each role,
+    and wherever two neighbours differ in more projects than they share."""
+    place, shared = F.col("place"), F.coalesce("count", F.lit(0))
+    held = reach.select(*_PROFILE, "project_key").join(line, _PROFILE).select(*_PROJECT, place)
+    overlaps = held.join(held.withColumn("place", place + 1), held.columns).groupBy(*_PLACE).count()
+    previous = line.select(
+        "broker", (place + 1).alias("place"), F.struct("users", "project_count").alias("previous")
     )
+    gained, lost = F.col("project_count") - shared, F.col("previous.project_count") - shared
+    gaps = materialize(
+        line.join(previous, _PLACE, "left")
+        .join(overlaps, _PLACE, "left")
+        .select(
+            *line.columns,
+            (gained * F.col("users") + lost * F.col("previous.users")).alias("cost"),
+            (gained + lost > shared).alias("is_unlike"),
+        )
+    )
+    ranked = with_running_total(gaps, "rank", F.lit(1), [F.desc("cost"), place], ["broker"])
+    cut = F.when(F.col("is_unlike") | (F.col("rank") < F.col("quota")), 1).otherwise(0)
+    stretches = with_running_total(ranked.join(brokers, "broker"), "stretch", cut, [place], ["broker"])
+    return stretches.select(*line.columns, "stretch")
+
+
+def _choose_roles(stretches: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Add ``role_id``: the stretches whose mean explains most access each become a role."""
+    sizes = stretches.groupBy(*_STRETCH).agg(F.sum("users").alias("size"))
+    squares = F.sum(F.col("holders").cast("decimal(18)") * F.col("holders")).cast("double")
+    merits = materialize(
+        reach.select(*_PROFILE, "project_key")
+        .join(stretches, _PROFILE)
+        .groupBy(*_STRETCH, "project_key")
+        .agg(F.sum("users").alias("holders"))
+        .groupBy(*_STRETCH)
+        .agg(squares.alias("squares"))
+        .join(sizes, _STRETCH)
+        .select(*_STRETCH, (F.col("squares") / F.col("size")).alias("merit"))
+    )
+    ranked = with_running_total(merits, "rank", F.lit(1), [F.desc("merit"), "stretch"], ["broker"])
+    role_id = F.when(F.col("rank") < F.col("quota"), F.col("rank")).otherwise(GENERAL_ROLE)
+    roles = ranked.join(brokers, "broker").select(*_STRETCH, role_id.alias("role_id"))
+    return stretches.join(roles, _STRETCH)
 
 
 def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
@@ -81,25 +116,33 @@ def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
     """
     held = materialize(entitlements.select("broker", "username", "project_key"))
     same_projects = ["broker", "project_count", "fingerprint"]
+    min_hashes = (F.min(F.xxhash64("project_key", F.lit(seed))) for seed in range(_MIN_HASHES))
     users = materialize(
         held.groupBy("broker", "username").agg(
-            F.count("*").alias("project_count"), set_fingerprint("project_key").alias("fingerprint")
+            F.count("*").alias("project_count"),
+            set_fingerprint("project_key").alias("fingerprint"),
+            F.array(*min_hashes).alias("min_hashes"),
         )
     )
     profiles = materialize(
-        users.groupBy(*same_projects).agg(
+        users.groupBy(*same_projects, "min_hashes").agg(
             F.count("*").alias("users"), F.min("username").alias("exemplar")
         )
     )
-    reach = held.withColumnRenamed("username", "exemplar").join(profiles, _PROFILE, "left_semi")
-    founders = materialize(_founders(profiles, users_per_role))
-    placed = materialize(
-        profiles.join(founders, _PROFILE, "left")
-        .join(_nearest_roles(reach, founders), _PROFILE, "left")
-        .withColumn("role_id", F.coalesce("role_id", "nearest", F.lit(GENERAL_ROLE)))
+    # One row for each broker, and the list of brokers does not grow.
+    brokers = F.broadcast(
+        profiles.groupBy("broker").agg(
+            F.count("*").alias("profile_count"),
+            F.ceil(F.sum("users") / users_per_role).alias("quota"),
+        )
+    )
+    reach = held.withColumnRenamed("username", "exemplar").join(
+        profiles.select(*_PROFILE, "min_hashes"), _PROFILE
     )
+    stretches = _cut_into_stretches(_lined_up(profiles, reach, brokers), reach, brokers)
+    placed = materialize(_choose_roles(stretches, reach, brokers))
 
-    placed_reach = reach.join(placed, _PROFILE)
+    placed_reach = reach.drop("min_hashes").join(placed, _PROFILE)
     centres = materialize(
         placed_reach.groupBy(*_ROLE, "project_key")
         .agg(F.sum("users").alias("holders"))

@@ -1,59 +1,75 @@
 """How surprising each entitlement is, given what the holder's peers can do.
 
-A user has three circles of peers in a broker: those of the same department, those with the same
-title, and those with the same main team group. Each circle gives a chance that a peer holds as
-much on the project. The score is the surprise, in bits, of the mean of those chances.
+A user's circles of peers in a broker are their department, those with their title, and each of
+their team groups. A circle gives the chance that a peer holds as much on the project. Of the groups,
+the one that explains the access best counts. The score is the mean surprise, in bits, of the
+department, the title and that group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.rules import is_privileged, rights_in_grant_order
 from grantscope.functions.text import folded
-from grantscope.operators.entitlements import merge_rules, named_grants
+from grantscope.operators.entitlements import ENTITLEMENT, merge_rules, named_grants
 from grantscope.operators.hierarchy import people
 from grantscope.operators.members import enabled_accounts, team_members
-from grantscope.operators.skew import band_histogram, splittable
+from grantscope.operators.skew import band_histogram, hot_keys, salted_join, splittable
 from grantscope.sources.estate import Estate
-from grantscope.sources.schemas import GROUP
 from grantscope.workspace import materialize
 
-CIRCLES = ("department", "title", "team_id")
-
 # A circle is topped up with this many average users of the broker, so a tiny one proves little.
 _PRIOR_PEERS = 2
+# A user with more entitlements than this meets their groups in several tasks.
+_ENTITLEMENTS_PER_PART = 2_000
 _USER = ["broker", "username"]
 
 
-def _users_with_circles(estate: Estate, accounts: DataFrame) -> DataFrame:
-    """Each enabled login of a broker with its circles, and ``<circle>_size`` for each."""
-    teams = team_members(estate).withColumn("username", folded("username"))
-    main_teams = (
-        teams.join(splittable(teams.groupBy(*GROUP).count()), GROUP)
-        .groupBy(*_USER)
-        .agg(F.max(F.struct("count", "group_id"))["group_id"].alias("team_id"))
+def _sizes(users: DataFrame, circle: Sequence[str]) -> DataFrame:
+    return users.groupBy("broker", *circle).agg(F.count("*").alias("size"))
+
+
+def _with_others(held: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """Add the ``others`` of a circle on the project; for a privileged holder, the privileged."""
+    keys = ["broker", "project_key", *circle]
+    counts = held.groupBy(*keys).agg(
+        F.count("*").alias("holders"), F.count_if("privileged").alias("controllers")
+    )
+    alike = F.when(F.col("privileged"), F.col("controllers")).otherwise(F.col("holders"))
+    return held.join(splittable(counts), keys, "left").select(
+        *held.columns, F.coalesce(alike - 1, F.lit(0)).alias("others")
+    )
+
+
+def _with_chance(held: DataFrame, users: DataFrame, circle: str, name: str) -> DataFrame:
+    """Add ``name``: the chance that a peer in ``circle`` holds as much; without one, the prior."""
+    peers = F.coalesce(F.col("size") - 1, F.lit(0))
+    chance = (F.col("others") + _PRIOR_PEERS * F.col("prior")) / (peers + _PRIOR_PEERS)
+    return (
+        _with_others(held, [circle])
+        .join(splittable(_sizes(users, [circle])), ["broker", circle], "left")
+        .select(*held.columns, chance.alias(name))
     )
-    staff = people(estate.employees).withColumnRenamed("account", "username")
-    users = sized = materialize(
-        accounts.select(*_USER)
-        .distinct()
-        .join(main_teams, _USER, "left")
-        .join(splittable(staff), "username", "left")
+
+
+def _best_teams(held: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per entitlement the ``team_id`` with the highest ``team_chance``, of all the user's groups."""
+    hot = hot_keys(held, _USER, _ENTITLEMENTS_PER_PART)
+    in_teams = salted_join(held.select(*ENTITLEMENT, "privileged", "prior"), teams, hot, "project_key")
+    return (
+        _with_chance(materialize(in_teams), teams, "team_id", "team_chance")
+        .groupBy(*ENTITLEMENT)
+        .agg(F.max(F.struct("team_chance", "team_id")).alias("best"))
+        .select(*ENTITLEMENT, "best.*")
     )
-    for circle in ("broker", *CIRCLES):
-        keys = list(dict.fromkeys(["broker", circle]))
-        sizes = users.groupBy(*keys).agg(F.count("*").alias(f"{circle}_size"))
-        sized = sized.join(splittable(sizes), keys, "left")
-    return sized
 
 
-def _others_holding(circle: str) -> Column:
-    """The peers with access to the project; for a privileged holder, the privileged ones."""
-    holders = F.col(f"{circle}_holders")
-    alike = F.when(F.col("privileged"), holders["privileged"]).otherwise(holders["all"])
-    return F.coalesce(alike - 1, F.lit(0))
+def _mean_surprise(chances: Sequence[str]) -> Column:
+    return F.round(-sum(map(F.log2, chances)) / len(chances), 2)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
@@ -65,33 +81,39 @@ def _ranked(scored: DataFrame) -> DataFrame:
 
 def score_entitlements(estate: Estate) -> DataFrame:
     """Every entitlement with its chance in each circle, its ``score``, and its ``rank``."""
-    accounts = enabled_accounts(estate.accounts).withColumn("username", folded("username"))
-    users = _users_with_circles(estate, accounts)
-    traits = [name for name in users.columns if name not in _USER]
+    login = folded("username").alias("username")
+    accounts = enabled_accounts(estate.accounts).withColumn("username", login)
+    staff = splittable(people(estate.employees).withColumnRenamed("account", "username"))
+    users = materialize(accounts.select(*_USER).distinct().join(staff, "username", "left"))
+    teams = materialize(
+        team_members(estate).select("broker", login, F.col("group_id").alias("team_id")).distinct()
+    )
     grants = named_grants(estate, accounts=accounts.join(users, _USER))
-    held = counted = materialize(
-        merge_rules(grants, traits).withColumn("privileged", is_privileged())
+    merged = materialize(
+        merge_rules(grants, ["department", "title"]).withColumn("privileged", is_privileged())
+    )
+    # The sizes have one row for each broker, and the list of brokers does not grow.
+    held = materialize(
+        _with_others(merged, [])
+        .join(F.broadcast(_sizes(users, [])), "broker")
+        .select(*merged.columns, ((F.col("others") + 0.5) / F.col("size")).alias("prior"))
     )
-    holders = F.struct(F.count("*").alias("all"), F.count_if("privileged").alias("privileged"))
-    for circle in ("broker", *CIRCLES):
-        keys = list(dict.fromkeys(["broker", "project_key", circle]))
-        counts = held.groupBy(*keys).agg(holders.alias(f"{circle}_holders"))
-        counted = counted.join(splittable(counts), keys, "left")
-
-    prior = (_others_holding("broker") + 0.5) / F.col("broker_size")
-    chances = {
-        f"{circle.removesuffix('_id')}_chance": (_others_holding(circle) + _PRIOR_PEERS * prior)
-        / (F.coalesce(F.col(f"{circle}_size") - 1, F.lit(0)) + _PRIOR_PEERS)
-        for circle in CIRCLES
-    }
-    score = F.round(-F.log2(sum(map(F.col, chances)) / len(chances)), 2)
-    scored = counted.withColumns(chances).select(
-        "broker",
-        F.col("project_key").alias("project"),
-        "username",
-        rights_in_grant_order().alias("access"),
-        *CIRCLES,
-        *chances,
-        score.alias("score"),
+    chances = ["department_chance", "title_chance", "team_chance"]
+    by_department = _with_chance(held, users, "department", "department_chance")
+    scored = (
+        _with_chance(by_department, users, "title", "title_chance")
+        .join(_best_teams(held, teams), ENTITLEMENT, "left")
+        .withColumn("team_chance", F.coalesce("team_chance", "prior"))
+        .select(
+            "broker",
+            F.col("project_key").alias("project"),
+            "username",
+            rights_in_grant_order().alias("access"),
+            "department",
+            "title",
+            "team_id",
+            *chances,
+            _mean_surprise(chances).alias("score"),
+        )
     )
     return _ranked(materialize(scored))

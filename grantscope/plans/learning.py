@@ -90,5 +90,5 @@ def suggest_products(
 
 
 def score_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entitlements ranked by how unusual they are for the holder's department, title and team."""
+    """Entitlements ranked by how odd they are for the holder's department, title and groups."""
     return unusual_access.score_entitlements(Estate.load(spark, data_dir))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from grantscope.models import products
+from grantscope.models import products, roles
 from grantscope.plans import audits, feed_analysis, learning
 from grantscope.sources.versioned import VersionedFolder
-from tests.support import entry, in_parallel, rows, run_sql, sample_dir, sql_rows
+from tests.support import at, entry, in_parallel, rows, run_sql, sample_dir, sql_rows
 
 TABLES = ["messy", "sf0.01"]
 LEARNERS = [learning.mine_roles, learning.recommend_memberships, learning.suggest_products]
@@ -202,3 +204,50 @@ def test_access_kept_after_a_move_ranks_as_most_unusual(spark, data_dir_of):
         1 + sum(other[3] > row[3] for other in scored) for row in scored
     ]
     assert scored[0][3] > scored[1][3] + 1
+
+
+def test_a_second_smaller_group_explains_access(spark, data_dir_of):
+    users, pilots = range(40), range(8)
+    data_dir = data_dir_of(
+        accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
+        employees=[{"account": f"u{user}", "department": "D"} for user in users],
+        user_groups=[("b", 0, "Everyone"), ("b", 1, "Pilot"), ("b", 2, "Leftover")],
+        memberships=[*(("b", no, 0) for no in users), *(("b", no, 1) for no in pilots), ("b", 39, 2)],
+        projects=[("b", 1, "P", "Y")],
+        lifecycle_states=[("b", 1, 1, "Dev")],
+        access_entries=[entry("project", 1, group, can_view="Y") for group in (1, 2)],
+    )
+    scored = rows(learning.score_unusual_access(spark, data_dir), "rank", "username", "team_id")
+    assert scored[0][:2] == (1, "u39") and scored[1:] == [(2, f"u{no}", 1) for no in pilots]
+
+
+@pytest.mark.parametrize("teams, projects", [(2, 100), (200, 20)])
+def test_roles_follow_noisy_teams_of_any_size(spark, teams, projects):
+    draw, reach = random.Random(0), np.zeros((2000, teams * projects + 1))
+    reach[:, -1] = 1
+    for user, row in enumerate(reach):
+        own = range(user % teams * projects, (user % teams + 1) * projects)
+        row[draw.sample(own, projects * 95 // 100)] = 1
+    users, held = (numbers.astype(str) for numbers in reach.nonzero())
+    table = pa.table({"broker": ["b"] * len(users), "username": users, "project_key": held})
+    mined = rows(roles.mine_roles(spark.createDataFrame(table)).users, "role_id", "distance")
+    assert len({role for role, _ in mined}) <= 200
+    assert sum(distance for _, distance in mined) <= 0.15 * reach.var(axis=0).sum() * len(reach)
+
+
+def test_small_side_groups_do_not_hide_a_teams_groups(spark, data_dir_of, out):
+    users = range(2000)
+    teams = [
+        ("b", user, user % 10 * 3 + own, at(days=200 if own == user // 10 % 3 else 0))
+        for user in users
+        for own in range(3)
+    ]
+    couples = [("b", no, side + (no + side // 2000) % 2000 // 2) for no in users for side in (1000, 2000)]
+    data_dir = data_dir_of(
+        accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
+        user_groups=[("b", group, "Team") for group in range(3000)],
+        memberships=teams + couples,
+    )
+    learning.recommend_memberships(spark, data_dir, out)
+    ((held_out, hits, _),) = rows(VersionedFolder(spark, f"{out}/evaluation").read())
+    assert held_out == 2000 and hits > 0.9 * held_out
