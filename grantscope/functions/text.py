@@ -86,13 +86,14 @@ def sorted_token_set(text: ColumnOrName) -> Column:
     return joined(F.sort_array(F.array_distinct(tokens(text))))
 
 
-def _as_list(text: Column) -> Column:
+def as_list(text: ColumnOrName) -> Column:
+    """A list that may be separated by commas as a ``;`` list."""
     return F.replace(text, F.lit(","), F.lit(LIST_SEPARATOR))
 
 
 def merge_tokens(lists: ColumnOrName) -> Column:
     """Unite an array of ``,`` or ``;`` lists into one ``;`` list, in first-seen order."""
-    return joined(F.array_distinct(tokens(_as_list(joined(lists)))))
+    return joined(F.array_distinct(tokens(as_list(joined(lists)))))
 
 
 def merge_tokens_by_substring(lists: ColumnOrName) -> Column:
@@ -105,7 +106,7 @@ def merge_tokens_by_substring(lists: ColumnOrName) -> Column:
         longer = F.when(text == "", token).otherwise(F.concat_ws(LIST_SEPARATOR, text, token))
         return F.when(text.contains(token), text).otherwise(longer)
 
-    return F.aggregate(tokens(_as_list(joined(lists))), _as_list(F.get(lists, 0)), add)
+    return F.aggregate(tokens(as_list(joined(lists))), as_list(F.get(lists, 0)), add)
 
 
 def html_escaped(text: ColumnOrName) -> Column:

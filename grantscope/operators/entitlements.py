@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grantscope.functions import rules as R
 from grantscope.functions.rules import ALL_RULES, GrantRule
 from grantscope.functions.text import (
+    as_list,
     folded,
     joined,
     merge_tokens,
@@ -70,7 +71,26 @@ def named_grants(
 ) -> DataFrame:
     """``member_rights`` with normalised names, which are cleaned before the rows multiply."""
     accounts = normalize_names(estate.accounts if accounts is None else accounts)
-    return member_rights(estate, named_rights(estate, projects, rules, by_state), accounts)
+    return member_rights(estate, named_rights(estate, projects, rules, by_state), accounts, rules)
+
+
+def normalized_grants(estate: Estate, by_state: bool = False) -> DataFrame:
+    """The distinct grants in the form in which they are merged into entitlements.
+
+    Names are normalised, commas in ``group_name`` and ``access`` become the list separator, and
+    the state is ``ALL_STATES`` unless ``by_state``.
+    """
+    grants = named_grants(estate, by_state=by_state).withColumn("rule_id", R.each_rule_id())
+    return grants.select(
+        "broker",
+        "project",
+        "state_name" if by_state else F.lit(ALL_STATES).alias("state_name"),
+        "username",
+        "is_external",
+        "realname",
+        as_list("group_name").alias("group_name"),
+        as_list(R.access_of_rule_id()).alias("access"),
+    ).distinct()
 
 
 def merge_rules(grants: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

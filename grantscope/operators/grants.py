@@ -25,6 +25,7 @@ from grantscope.operators.members import (
 from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
+from grantscope.workspace import materialize_counting
 
 # A broker with more projects than this meets its broker-wide groups in several tasks.
 PROJECTS_PER_PART = 50_000
@@ -70,15 +71,9 @@ def _state_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
     return _tested(estate.entries("state"), rules, "state_id", "group_id")
 
 
-def _narrow_long_lists(named: DataFrame, memberships: DataFrame) -> DataFrame:
-    long_lists = F.broadcast(hot_keys(named, PROCESS, SHORT_APPROVE_LIST))
-    narrowed = (
-        named.join(long_lists, PROCESS, "left_semi")
-        .distinct()
-        .join(distinct_memberships(memberships), ACCOUNT)
-        .withColumnRenamed("group_id", "via_group")
-    )
-    return _union([named.join(long_lists, PROCESS, "left_anti"), narrowed])
+def named_approvers(estate: Estate) -> DataFrame:
+    """The accounts that each approve list names; rows may repeat."""
+    return estate.entries("approver").select(*PROCESS, "user_id").dropna()
 
 
 def _approve_lists(estate: Estate) -> DataFrame:
@@ -86,14 +81,34 @@ def _approve_lists(estate: Estate) -> DataFrame:
 
     A named account is normally offered to every group that may run the process, and checked for
     membership later. For a long list that would pair all its names with all those groups, so
-    there each account is narrowed down to its own groups, unless those are still arriving.
+    there each account is narrowed down to its own groups.
     """
-    listed = estate.entries("approver")
-    groups = listed.select(*PROCESS, F.col("group_id").alias("via_group")).dropna()
-    named = listed.select(*PROCESS, "user_id").dropna()
-    if not estate.memberships.isStreaming:
-        named = _narrow_long_lists(named, estate.memberships)
-    return _union([groups, named.withColumnRenamed("user_id", "named_user_id")]).distinct()
+    group_then_account = F.expr(
+        "inline(array(struct(group_id AS via_group, NULL AS user_id),"
+        " struct(NULL AS via_group, user_id)))"
+    )
+    listed = estate.entries("approver").select(*PROCESS, group_then_account)
+    listed = listed.dropna(how="all", subset=["via_group", "user_id"])
+    long_lists, any_long = materialize_counting(
+        hot_keys(named_approvers(estate), PROCESS, SHORT_APPROVE_LIST)
+    )
+    if any_long:
+        sized = listed.join(F.broadcast(long_lists), PROCESS, "left")
+        to_narrow = F.col("parts").isNotNull() & F.col("user_id").isNotNull()
+        narrowed = (
+            sized.where(to_narrow)
+            .distinct()
+            .join(distinct_memberships(estate.memberships), ACCOUNT)
+            .withColumn("via_group", F.col("group_id"))
+        )
+        listed = _union([sized.where(~to_narrow), narrowed]).select(*listed.columns)
+    return listed.withColumnRenamed("user_id", "named_user_id").distinct()
+
+
+def process_runners(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
+    """Each process that meets some of ``rules``, with its state and a group that may run it."""
+    may_run = estate.entries("process").where("can_execute = 'Y'").select(*PROCESS, "group_id")
+    return may_run.join(_tested(estate.state_processes, rules, "process_id", "state_id"), PROCESS)
 
 
 def process_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
@@ -103,20 +118,14 @@ def process_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
     the list there is a row with ``named_user_id``, which counts for that member alone. Whether
     the group, the state and its project exist is left to the caller.
     """
-    may_run = estate.entries("process").where("can_execute = 'Y'").select(*PROCESS, "group_id")
-
-    def runs(chosen: Sequence[GrantRule]) -> DataFrame:
-        processes = _tested(estate.state_processes, chosen, "process_id", "state_id")
-        return may_run.join(processes, PROCESS)
-
     unlisted_rules = [rule for rule in rules if rule != R.APPROVE]
-    rights = [runs(unlisted_rules)] if unlisted_rules else []
+    rights = [process_runners(estate, unlisted_rules)] if unlisted_rules else []
     if R.APPROVE in rules:
         # Inside a struct, null is a value like any other and so can be joined on.
         routes = F.expr("explode(array(struct(group_id AS via_group), struct(NULL AS via_group)))")
         lists = _approve_lists(estate).withColumn("route", F.struct("via_group"))
-        approvals = runs([R.APPROVE]).withColumn("route", routes).join(lists, [*PROCESS, "route"])
-        rights.append(approvals.drop("route", "via_group"))
+        runners = process_runners(estate, [R.APPROVE]).withColumn("route", routes)
+        rights.append(runners.join(lists, [*PROCESS, "route"]).drop("route", "via_group"))
     return _union(rights)
 
 
@@ -213,16 +222,21 @@ def with_best_holder(rights: DataFrame, members: DataFrame, flag: str) -> DataFr
 
 
 def member_rights(
-    estate: Estate, rights: DataFrame | None = None, accounts: DataFrame | None = None
+    estate: Estate,
+    rights: DataFrame | None = None,
+    accounts: DataFrame | None = None,
+    rules: Sequence[GrantRule] = ALL_RULES,
 ) -> DataFrame:
     """The ``rules`` that each enabled account meets on each project, through each of its groups.
 
     ``rights`` defaults to all ``group_rights`` and ``accounts`` to all accounts. Narrow either to
-    narrow the result; the columns of both are kept.
+    narrow the result; the columns of both are kept. The execute gate is worked out only if one of
+    ``rules``, which must include those in ``rights``, depends on it.
     """
-    rights = group_rights(estate) if rights is None else rights
+    rights = group_rights(estate, rules=rules) if rights is None else rights
     accounts = estate.accounts if accounts is None else accounts
-    members = members_with_gate(accounts, estate.memberships, gate_entries(estate))
+    gate = gate_entries(estate) if R.bits(rules) & R.bits(R.GATED_RULES) else None
+    members = members_with_gate(accounts, estate.memberships, gate)
     return expand_to_members(rights, members, large_groups(estate.memberships))
 
 
@@ -243,7 +257,7 @@ def list_grants(
     accounts = estate.accounts.withColumn("username", F.lower("username"))
     place = ["broker", "project", *(["state_name"] if by_state else [])]
     holder = ["username", "is_external", "realname", "group_name"]
-    held = member_rights(estate, rights, accounts).select(*place, *holder, "rules")
+    held = member_rights(estate, rights, accounts, rules).select(*place, *holder, "rules")
     if ordered:
         held = held.repartitionByRange(*place, "realname")
     merged = held.groupBy(*place, *holder).agg(F.bit_or("rules").alias("rules"))

@@ -81,17 +81,23 @@ def execute_gate(estate: Estate) -> DataFrame:
     )
 
 
-def members_with_gate(accounts: DataFrame, memberships: DataFrame, gate: DataFrame) -> DataFrame:
+def members_with_gate(
+    accounts: DataFrame, memberships: DataFrame, gate: DataFrame | None
+) -> DataFrame:
     """One row per enabled account and group it is in, with the flag ``passes_gate``.
 
-    ``gate`` lists the groups that open the gate. All columns of ``accounts`` are kept.
+    ``gate`` lists the groups that open the gate; without it nobody passes. All columns of
+    ``accounts`` are kept.
     """
-    passing = (
-        memberships.join(key_set(gate, *GROUP), GROUP, "left_semi")
-        .select(*ACCOUNT)
-        .distinct()
-        .withColumn("passes_gate", F.lit(True))
-    )
-    holders = enabled_accounts(accounts).drop("is_disabled").join(passing, ACCOUNT, "left")
-    holders = splittable(holders.fillna({"passes_gate": False}))
+    holders = enabled_accounts(accounts).drop("is_disabled")
+    if gate is None:
+        holders = holders.withColumn("passes_gate", F.lit(False))
+    else:
+        passing = (
+            memberships.join(key_set(gate, *GROUP), GROUP, "left_semi")
+            .select(*ACCOUNT)
+            .distinct()
+            .withColumn("passes_gate", F.lit(True))
+        )
+        holders = splittable(holders.join(passing, ACCOUNT, "left").fillna({"passes_gate": False}))
     return distinct_memberships(memberships).join(holders, ACCOUNT)

@@ -36,8 +36,9 @@ def _cuts(named: DataFrame, keyed_rules: DataFrame) -> DataFrame:
     """Each row once per prefix length that could match its ``name``, and once for default rules."""
     lengths = keyed_rules.groupBy("broker_family").agg(F.collect_set("cut_length").alias("lengths"))
     tried = F.array_union(F.coalesce("lengths", F.array()), F.array(F.lit(_DEFAULT_LENGTH)))
+    # There is one row of lengths for each family, and the list of brokers does not grow.
     return (
-        named.join(splittable(lengths), "broker_family", "left")
+        named.join(F.broadcast(lengths), "broker_family", "left")
         .select(*named.columns, F.explode(tried).alias("cut_length"))
         .where(F.col("cut_length") <= F.length("name"))
         .withColumn("cut", F.left("name", F.col("cut_length")))
