@@ -13,7 +13,7 @@ from grantscope.operators.members import group_members
 from grantscope.operators.skew import group_finely
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT
-from grantscope.workspace import materialize_counting
+from grantscope.workspace import LoopState, materialize
 
 _MEMBERSHIP = [*ACCOUNT, "group_id"]
 
@@ -76,9 +76,9 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
     # A digest stands for the list of groups, which would otherwise be repeated for each of them.
     named = bundles.withColumn("bundle", F.unhex(F.sha2(F.col("groups").cast("string"), 256)))
     offers = named.select(*ACCOUNT, "bundle", "rights", F.explode("groups").alias("group_id"))
-    picks = []
+    picks, loop = [], LoopState()
     while True:
-        judged, still_open = materialize_counting(
+        judged, still_open = loop.advance(
             offers.withColumn("gain", F.sum("rights").over(of_group))
             .withColumn("leads", standing == F.max(standing).over(of_bundle))
             .withColumn("picked", F.min("leads").over(of_group))
@@ -86,14 +86,12 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
             .where(F.col("picked") | is_open),
             is_open,
         )
-        picks.append(judged.where("picked").select(*_MEMBERSHIP, "gain"))
+        picks.append(materialize(judged.where("picked").select(*_MEMBERSHIP, "gain").distinct()))
         if not still_open:
             break
         offers = judged.where(is_open).select(*offers.columns)
     by_gain = Window.partitionBy(*ACCOUNT).orderBy(F.desc("gain"), "group_id")
     pick_order = F.row_number().over(by_gain)
-    return (
-        reduce(DataFrame.union, picks)
-        .distinct()
-        .select(*_MEMBERSHIP, pick_order.alias("pick_order"), F.col("gain").alias("rights_added"))
+    return reduce(DataFrame.union, picks).select(
+        *_MEMBERSHIP, pick_order.alias("pick_order"), F.col("gain").alias("rights_added")
     )

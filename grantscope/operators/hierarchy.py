@@ -17,7 +17,7 @@ from grantscope.operators.contact_rules import ACTIVE
 from grantscope.operators.ownership import first_approver
 from grantscope.operators.skew import splittable
 from grantscope.sources.schemas import PROJECT
-from grantscope.workspace import materialize, materialize_counting
+from grantscope.workspace import LoopState, materialize
 
 
 def staff_records(employees: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def climb(lines: DataFrame) -> DataFrame:
     The root of a line that runs into a loop is the loop's smallest account, and its depth is null.
     A loop shows when the smallest account of one stretch is that of the next stretch too.
     """
-    is_top = F.col("manager").isNull()
-    state, climbing = materialize_counting(
+    is_top, loop = F.col("manager").isNull(), LoopState()
+    state, climbing = loop.advance(
         lines.withColumns(
             {
                 "root": F.coalesce("manager", "account"),
@@ -90,7 +90,7 @@ def climb(lines: DataFrame) -> DataFrame:
                 F.col("above.done") | closes_loop,
             )
         )
-        state, climbing = materialize_counting(state.where("done").union(advanced), ~F.col("done"))
+        state, climbing = loop.advance(state.where("done").union(advanced), ~F.col("done"))
     depth = F.when(~F.col("hits_loop"), F.col("depth").cast("int"))
     return state.select(*lines.columns, "root", depth.alias("depth"), "hits_loop")
 
@@ -139,8 +139,8 @@ def _subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     After k passes a total covers 2**k levels, and ``above`` points that many levels up.
     """
-    has_above = F.col("above").isNotNull()
-    state, pending = materialize_counting(forest.select("account", "above", *measures), has_above)
+    has_above, loop = F.col("above").isNotNull(), LoopState()
+    state, pending = loop.advance(forest.select("account", "above", *measures), has_above)
     while pending:
         receiver = F.explode(F.array("account", "above")).alias("account")
         totals = (
@@ -151,7 +151,7 @@ def _subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
         )
         links = state.where(has_above).select("account", "above")
         doubled = links.toDF("account", "via").join(links.toDF("via", "above"), "via").drop("via")
-        state, pending = materialize_counting(totals.join(doubled, "account", "left"), has_above)
+        state, pending = loop.advance(totals.join(doubled, "account", "left"), has_above)
     return state.drop("above")
 
 
