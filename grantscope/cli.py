@@ -13,6 +13,8 @@ from grantscope.plans.collection import Origins, collect_inputs
 from grantscope.plans.cycle import Mode, ReviewRun
 from grantscope.plans.outputs import log
 from grantscope.session import build_session
+from grantscope.sources.estate import Estate
+from grantscope.sources.formats import EXPORT_FORMATS
 from grantscope.sources.jdbc import login_from_environment
 from grantscope.sources.versioned import save
 
@@ -29,6 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--directory", required=True, help="export of the company directory")
     collect.add_argument("--broker-url", help="JDBC address with {broker} and {app_instance}")
     collect.add_argument("--broker-exports", help="folder of <table>/broker=<name> exports")
+    collect.add_argument("--layout", help="JSON file that describes the brokers' own tables")
+    collect.add_argument(
+        "--export-format", choices=EXPORT_FORMATS, default="tsv", help="format of all exports"
+    )
     collect.add_argument("--registry", help="contact registry")
     collect.add_argument("--mapping", help="older owner mapping")
     collect.add_argument("--employees", help="staff table")
@@ -42,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--attest", action="store_true", help="list enabled accounts; beats --purge")
     run.add_argument("--report", action="store_true", help="report and publish; beats --attest")
     run.add_argument("--per-family", action="store_true", help="report files per broker family")
+    run.add_argument("--confirmed", help="list of the deactivations that brokers have carried out")
     run.set_defaults(command=_run)
 
     job = commands.add_parser("job", help="one job; its result goes to OUTPUT_DIR/result")
@@ -64,7 +71,9 @@ def _collect(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     mode = Mode.chosen_by(arguments.report, arguments.attest, arguments.purge)
-    run = ReviewRun(build_session(), arguments.data_dir, arguments.output_dir)
+    spark = build_session()
+    estate = Estate.load(spark, arguments.data_dir)
+    run = ReviewRun(spark, estate, arguments.output_dir, arguments.confirmed)
     run.run([mode], arguments.per_family)
 
 

@@ -11,7 +11,7 @@ from grantscope.operators.contact_rules import UNASSIGNED
 from grantscope.operators.entitlements import reached_projects
 from grantscope.operators.ownership import assign_from_registry
 from grantscope.operators.report import mark_retired
-from grantscope.operators.skew import key_set
+from grantscope.operators.skew import key_set, with_running_total
 from grantscope.sources.estate import Estate
 
 PRODUCT_WITHOUT_CONTACT = "product_without_contact"
@@ -25,10 +25,10 @@ _GREETING = "<p>Hello,</p>\n<p>The latest access review needs your attention on
 _CLOSING = "<p>Thank you,<br>the access review team</p>"
 
 
-def reported_projects(estate: Estate) -> DataFrame:
+def reported_projects(estate: Estate, confirmed: DataFrame | None = None) -> DataFrame:
     """The projects that have report rows, with their assignment, without making the report."""
     reached = reached_projects(estate).withColumn("project", F.col("project_key"))
-    return mark_retired(assign_from_registry(estate, reached)).select(*REPORTED_PROJECT)
+    return mark_retired(assign_from_registry(estate, reached), confirmed).select(*REPORTED_PROJECT)
 
 
 def _findings(rows: DataFrame, kind: str, message: Column, **about: Column) -> DataFrame:
@@ -88,23 +88,32 @@ def all_findings(rules: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def digest(findings: DataFrame, config: ReviewConfig) -> DataFrame:
-    """One HTML notice that lists every finding, or no row if there is none.
-
-    The notice is a single value, so its items do meet in one task. They are escaped and counted
-    in parallel first, and there is at most one per retired project or registry line.
-    """
+def _notice(config: ReviewConfig) -> list[Column]:
+    """The aggregates that turn findings into a notice."""
     item = F.concat(F.lit("<li>"), html_escaped("message"), F.lit("</li>")).alias("item")
     items = F.sort_array(F.collect_list(F.struct(*FINDING, item)))["item"]
+    body = F.concat_ws("\n", F.lit(f"{_GREETING}\n<ul>"), items, F.lit(f"</ul>\n{_CLOSING}"))
     subject = f"Notification of {config.application} Governance Problems and Changes"
     kind = F.col("kind")
-    return findings.agg(
+    return [
         F.lit(subject).alias("subject"),
         F.count("*").alias("finding_count"),
         F.count_if(kind == PRODUCT_WITHOUT_CONTACT).alias("products_without_contact"),
         F.count_if(kind == BROKER_WITHOUT_CONTACT).alias("brokers_without_contact"),
         F.count_if(kind == PROJECT_RETIRED).alias("projects_retired"),
-        F.concat_ws("\n", F.lit(f"{_GREETING}\n<ul>"), items, F.lit(f"</ul>\n{_CLOSING}")).alias(
-            "body"
-        ),
-    ).where("finding_count > 0")
+        body.alias("body"),
+    ]
+
+
+def digest(findings: DataFrame, config: ReviewConfig) -> DataFrame:
+    """One HTML notice that lists every finding, or no row if there is none.
+
+    The notice is a single value, so its items do meet in one task. ``digest_parts`` avoids that.
+    """
+    return findings.agg(*_notice(config)).where("finding_count > 0")
+
+
+def digest_parts(findings: DataFrame, config: ReviewConfig, part_size: int = 5_000) -> DataFrame:
+    """The ``digest`` as notices of ``part_size`` findings, to be read in order of ``part_no``."""
+    placed = with_running_total(findings, "place", F.lit(1), FINDING)
+    return placed.groupBy(F.ceil(F.col("place") / part_size).alias("part_no")).agg(*_notice(config))

@@ -20,6 +20,7 @@ from grantscope.plans import (
     ownership,
     publishing,
     reporting,
+    revocations,
     single_rules,
     steps,
     streams,
@@ -30,6 +31,7 @@ _MODULES = (
     reporting,
     publishing,
     accounts,
+    revocations,
     ingest,
     access,
     ownership,

@@ -9,11 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators.contact_rules import MAPPING, REGISTRY
-from grantscope.plans.outputs import log
+from grantscope.plans.ingest import export_reader
+from grantscope.plans.outputs import log, write_input_table
 from grantscope.sources import exports, filesystem, jdbc
 from grantscope.sources.estate import table_path
-from grantscope.sources.formats import PARQUET, TSV
-from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError
+from grantscope.sources.formats import EXPORT_FORMATS
+from grantscope.sources.layout import Layout
+from grantscope.sources.schemas import BROKER_TABLES, InputError
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,8 @@ class Origins:
         directory: The export of the company directory.
         broker_url: The brokers' JDBC address, with ``{broker}`` and ``{app_instance}`` to fill in.
         broker_exports: In place of ``broker_url``, a folder of ``<table>/broker=<name>`` exports.
+        layout: A JSON file that describes the brokers' own tables; without it they hold ours.
+        export_format: ``tsv``, or ``tsv-lines`` for exports too large to be read by one task each.
         registry: The contact registry.
         mapping: The older, comma-separated owner mapping.
         employees: The staff table.
@@ -36,6 +40,8 @@ class Origins:
     directory: str
     broker_url: str | None = None
     broker_exports: str | None = None
+    layout: str | None = None
+    export_format: str = "tsv"
     registry: str | None = None
     mapping: str | None = None
     employees: str | None = None
@@ -46,20 +52,31 @@ class Origins:
 def _broker_reader(brokers: DataFrame, origins: Origins) -> Callable[[str], DataFrame]:
     if bool(origins.broker_url) == bool(origins.broker_exports):
         raise InputError("Give either the brokers' JDBC address or the folder of their exports")
-    if folder := origins.broker_exports:
-        return lambda table: exports.scan_broker_exports(brokers, f"{folder}/{table}", table)
+    spark, file_format = brokers.sparkSession, EXPORT_FORMATS[origins.export_format]
 
     def source(broker: str, app_instance: str) -> jdbc.BrokerSource:
         url = origins.broker_url.format(broker=broker, app_instance=app_instance)
         return jdbc.BrokerSource(broker, app_instance, jdbc.Database(url, origins.login))
 
-    sources = [source(*listed) for listed in exports.broker_servers(brokers).items()]
-    return partial(jdbc.scan_broker_databases, brokers.sparkSession, sources)
+    def scan_export(table: str) -> DataFrame:
+        folder = f"{origins.broker_exports}/{table}"
+        return exports.scan_broker_exports(brokers, folder, table, file_format)
+
+    if origins.broker_url:
+        sources = [source(*listed) for listed in exports.broker_servers(brokers).items()]
+        read = partial(jdbc.scan_broker_databases, spark, sources)
+    elif origins.layout:
+        read = export_reader(brokers, origins.broker_exports, file_format)
+    else:
+        read = scan_export
+    return partial(Layout.read(spark, origins.layout).assemble, read=read) if origins.layout else read
 
 
 def _readers(spark: SparkSession, origins: Origins) -> dict[str, Callable[[], DataFrame]]:
+    file_format = EXPORT_FORMATS[origins.export_format]
+
     def text_table(table: str, path: str) -> DataFrame:
-        return TSV.reader(spark, SCHEMAS[table]).load(path)
+        return exports.scan_table(spark, path, table, file_format)
 
     def contact_lines() -> DataFrame:
         files = {REGISTRY.name: origins.registry, MAPPING.name: origins.mapping}
@@ -70,7 +87,9 @@ def _readers(spark: SparkSession, origins: Origins) -> dict[str, Callable[[], Da
 
     from_brokers = _broker_reader(text_table("brokers", origins.brokers), origins)
     readers = {table: partial(from_brokers, table) for table in BROKER_TABLES}
-    readers["directory_accounts"] = partial(exports.scan_directory, spark, origins.directory)
+    readers["directory_accounts"] = partial(
+        exports.scan_directory, spark, origins.directory, file_format
+    )
     for table in ("brokers", "employees", "stored_feed"):
         if path := getattr(origins, table):
             readers[table] = partial(text_table, table, path)
@@ -86,8 +105,7 @@ def collect_inputs(spark: SparkSession, origins: Origins, data_dir: str) -> None
     are already complete in ``data_dir`` are kept; a half-written one is an error.
     """
     for table, read in _readers(spark, origins).items():
-        path = table_path(data_dir, table)
-        if filesystem.is_complete(spark, path):
+        if filesystem.is_complete(spark, table_path(data_dir, table)):
             log.info("Table %s is already collected", table)
         else:
-            PARQUET.writer(read().select(*SCHEMAS[table].names)).save(path)
+            write_input_table(read(), data_dir, table)

@@ -6,20 +6,25 @@ from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantscope.operators import feed, report
+from grantscope.operators import feed, findings, report
 from grantscope.operators.accounts import require_directory
-from grantscope.operators.findings import REPORTED_PROJECT
+from grantscope.operators.contact_rules import registry_rules
 from grantscope.plans.accounts import attest, reconcile
 from grantscope.plans.outputs import log, report_figures
 from grantscope.plans.publishing import publish
 from grantscope.plans.reporting import write_notice, write_report, write_retirements
 from grantscope.sources import filesystem
-from grantscope.sources.estate import Estate, check_schemas
-from grantscope.sources.schemas import SCHEMAS
+from grantscope.sources.estate import Estate
+from grantscope.sources.exports import scan_confirmations
+from grantscope.sources.schemas import SCHEMAS, conformed
 from grantscope.sources.versioned import VersionedFolder, save
 from grantscope.workspace import output_folder
 
+# The input tables that a run changes, and the outputs in which it leaves their next version.
+_HANDED_ON = {"accounts": "accounts", "projects": "projects", "stored_feed": "review_table"}
+
 
 class Mode(Enum):
     """What a run does."""
@@ -49,13 +54,19 @@ class ReviewRun:
     A stage reads only the inputs and what earlier stages wrote, and ends by leaving a marker in
     ``finished/``. So running again with the same folder skips the finished stages, repeats the
     one that was cut short, and ends with the same tables as an unbroken run.
+
+    ``confirmed`` is where the deactivations that the brokers have carried out are listed. An
+    end-of-life project that is missing there stays active and under review. By default all count
+    as done.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, estate: Estate, run_dir: str, confirmed: str | None = None
+    ) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.estate = estate
         self.run_dir = run_dir.rstrip("/")
-        self.estate = Estate.load(spark, data_dir)
+        self._confirmed = scan_confirmations(spark, confirmed)
 
     def output(self, name: str) -> DataFrame:
         """A table that the run has written."""
@@ -76,12 +87,12 @@ class ReviewRun:
     def run(self, modes: Sequence[Mode], per_family: bool = False) -> None:
         """Check all inputs of ``modes`` before anything is written, then run them in order."""
         inputs = sorted(set().union(*(mode.inputs for mode in modes)))
-        check_schemas(self.spark, self.data_dir, inputs)
+        self.estate.require(*inputs)
         if "directory_accounts" in inputs:
             require_directory(self.estate.directory_accounts)
         for mode in modes:
             if mode is Mode.REPORT:
-                self._report(per_family)
+                self.report(per_family)
             elif mode is Mode.ATTEST:
                 self._stage(mode.value, lambda: attest(self._current_estate(), self.run_dir))
             else:
@@ -97,11 +108,14 @@ class ReviewRun:
         return self.estate
 
     def _work_out_entitlements(self, estate: Estate) -> None:
-        reviewed = report.reviewed_entitlements(estate, report.reviewed_projects(estate))
+        projects = report.reviewed_projects(estate, self._confirmed)
+        reviewed = report.reviewed_entitlements(estate, projects)
         reviewed = save(reviewed, f"{self.run_dir}/entitlements")
-        save(reviewed.select(*REPORTED_PROJECT).distinct(), f"{self.run_dir}/reported_projects")
+        reported = reviewed.select(*findings.REPORTED_PROJECT).distinct()
+        save(reported, f"{self.run_dir}/reported_projects")
 
-    def _report(self, per_family: bool) -> None:
+    def report(self, per_family: bool = False) -> None:
+        """The stages of the report mode."""
         estate, folder = self._current_estate(), self.run_dir
         self._stage("entitlements", lambda: self._work_out_entitlements(estate))
         reviewed, reported = self.output("entitlements"), self.output("reported_projects")
@@ -114,23 +128,98 @@ class ReviewRun:
     def _notify(self, reported: DataFrame) -> None:
         """Unlike a table, a notice must not be written again: it may have been sent already."""
         if not VersionedFolder(self.spark, f"{self.run_dir}/outbox").latest():
-            write_notice(self.estate, reported, self.run_dir)
+            rules = registry_rules(self.estate.contact_lines, self.estate.config)
+            found = save(findings.all_findings(rules, reported), f"{self.run_dir}/findings")
+            write_notice(findings.digest_parts(found, self.estate.config), self.run_dir)
 
     def counts(self) -> DataFrame:
         """The figures of a run that has reconciled and reported, for every listed broker."""
+        retired = self.output("retired_projects").groupBy("broker")
         counts = self.estate.brokers.select("broker")
-        for name in ("account_counts", "report_counts", "feed_counts"):
-            counts = counts.join(self.output(name), "broker", "left")
+        for figures in (
+            self.output("account_counts"),
+            retired.agg(F.count("*").alias("projects_retired")),
+            self.output("report_counts"),
+            self.output("feed_counts"),
+        ):
+            counts = counts.join(figures, "broker", "left")
         return counts.fillna(0)
 
 
+class ReviewSeries:
+    """Runs that follow one another in one folder, each from the tables that the last one left.
+
+    A run ends by adding its counts to the ``ledger``, and only then is it finished. Until then the
+    next call resumes it, from the same predecessor.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder.rstrip("/")
+        self.ledger = VersionedFolder(spark, f"{self._folder}/ledger")
+
+    def run_dir(self, run_no: int) -> str:
+        """The folder of a run's outputs."""
+        return f"{self._folder}/run-{run_no:06d}"
+
+    def run_next(
+        self, estate: Estate, confirmed: str | None = None, per_family: bool = False
+    ) -> None:
+        """Purge and report. After the first run, ``estate`` supplies only the unchanged tables."""
+        last = self.ledger.latest()
+        if last:
+            previous = ReviewRun(self._spark, estate, self.run_dir(last))
+            left = {table: previous.output(name) for table, name in _HANDED_ON.items()}
+            estate = estate.replace(**{table: conformed(left[table], table) for table in left})
+        run = ReviewRun(self._spark, estate, self.run_dir(last + 1), confirmed)
+        run.run([Mode.PURGE, Mode.REPORT], per_family)
+        counts = run.counts().select(F.lit(last + 1).alias("run_no"), "*")
+        self.ledger.write(counts, "append", number=last + 1)
+
+
 def review_cycle_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_family: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_family: bool = False,
+    confirmed: str | None = None,
 ) -> DataFrame:
     """The whole cycle: purge accounts, then report, retire, publish and notify.
 
     Returns and writes the ``run_counts`` per broker. Give the same ``output_dir`` to resume a run.
     """
-    run = ReviewRun(spark, data_dir, output_folder(spark, output_dir, "review_cycle_run"))
+    folder = output_folder(spark, output_dir, "review_cycle_run")
+    run = ReviewRun(spark, Estate.load(spark, data_dir), folder, confirmed)
     run.run([Mode.PURGE, Mode.REPORT], per_family)
-    return report_figures(run.counts(), f"{run.run_dir}/run_counts")
+    return report_figures(run.counts().drop("projects_retired"), f"{folder}/run_counts")
+
+
+def next_review_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_family: bool = False,
+    confirmed: str | None = None,
+) -> DataFrame:
+    """The whole cycle, from the accounts, projects and review table that the last run left.
+
+    Give the same ``output_dir`` every time. Returns the ledger of all finished runs' counts.
+    """
+    series = ReviewSeries(spark, output_folder(spark, output_dir, "next_review_run"))
+    series.run_next(Estate.load(spark, data_dir), confirmed, per_family)
+    return series.ledger.read()
+
+
+def settle_retirements(
+    spark: SparkSession, data_dir: str, confirmed: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report and publish, closing only the end-of-life projects whose deactivation is confirmed.
+
+    ``confirmed`` is where their ``broker`` and ``project`` are listed. The others stay active and
+    under review. Writes the outputs of the report mode, and returns a row for each project due.
+    """
+    estate = Estate.load(spark, data_dir).require(*sorted(Mode.REPORT.inputs))
+    folder = output_folder(spark, output_dir, "settle_retirements")
+    run = ReviewRun(spark, estate, folder, confirmed)
+    run.report()
+    return feed.settlements(run.output("entitlements"), estate.brokers, estate.config)

@@ -1,14 +1,36 @@
-"""The job that gathers the brokers' separate exports."""
+"""Jobs that gather the brokers' separate exports."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from grantscope.plans.outputs import write_input_table
+from grantscope.sources import exports
 from grantscope.sources.estate import Estate
-from grantscope.sources.exports import GatheredTable, scan_broker_exports
+from grantscope.sources.formats import EXPORT_FORMATS, FileFormat
+from grantscope.sources.layout import Layout, SourceReader
+from grantscope.sources.schemas import BROKER_TABLES, InputError
 from grantscope.workspace import output_folder
 
+_IDS = ["user_id", "group_id", "project_id", "state_id", "process_id"]
+
+
+def export_reader(brokers: DataFrame, export_dir: str, file_format: FileFormat) -> SourceReader:
+    """Reads ``<export_dir>/<table>/broker=<name>``, which may be empty but must be there."""
+    spark, names = brokers.sparkSession, exports.broker_servers(brokers).keys()
+
+    def read(table: str, schema: StructType) -> DataFrame:
+        folder = f"{export_dir}/{table}"
+        if missing := names - exports.exporting_brokers(spark, folder):
+            raise InputError(f"The table {table} is missing for the brokers {sorted(missing)}")
+        return exports.scan_exports(spark, names, folder, table, schema, file_format)
+
+    return read
+
 
 def ingest_broker_exports(
     spark: SparkSession,
@@ -17,16 +39,45 @@ def ingest_broker_exports(
     output_dir: str | None = None,
     table: str = "accounts",
     broker: str | None = None,
+    export_format: str = "tsv",
 ) -> DataFrame:
     """Gather one table from the text exports of all listed brokers, tagged with its source.
 
     Reads ``<export_dir>/broker=<name>``, writes the table under its own name and returns what it
-    then holds. Give ``broker`` to reload that one alone and keep the rows of the others.
+    then holds. Give ``broker`` to reload that one alone and keep the rows of the others. Large
+    exports should be in the format ``tsv-lines``, whose files are read by many tasks.
     """
     brokers = Estate.load(spark, data_dir).brokers
     if broker is not None:
         brokers = brokers.where(F.col("broker") == broker)
     folder = output_folder(spark, output_dir, "ingest_broker_exports")
-    gathered = GatheredTable(spark, f"{folder}/{table}", table)
-    gathered.reload(brokers, scan_broker_exports(brokers, export_dir, table))
+    rows = exports.scan_broker_exports(brokers, export_dir, table, EXPORT_FORMATS[export_format])
+    gathered = exports.GatheredTable(spark, f"{folder}/{table}", table)
+    gathered.reload(brokers, rows)
     return gathered.read()
+
+
+def import_broker_layout(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str,
+    layout: str | Layout,
+    output_dir: str | None = None,
+    export_format: str = "tsv",
+) -> DataFrame:
+    """Rebuild the seven broker tables from exports of the listed brokers' own thirteen.
+
+    ``layout`` describes those, or is the path of the JSON file that does. The tables are written
+    so that ``output_dir`` can serve other jobs as their input folder. Returns all their rows, each
+    with its ``table_name``.
+    """
+    layout = Layout.read(spark, layout) if isinstance(layout, str) else layout
+    brokers = Estate.load(spark, data_dir).brokers
+    read = export_reader(brokers, export_dir, EXPORT_FORMATS[export_format])
+    folder = output_folder(spark, output_dir, "import_broker_layout")
+    for table, rows in {table: layout.assemble(table, read) for table in BROKER_TABLES}.items():
+        write_input_table(rows, folder, table)
+    imported = Estate.load(spark, folder)
+    listings = (imported.table(table).withColumn("table_name", F.lit(table)) for table in BROKER_TABLES)
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), listings)
+    return rows.select(*dict.fromkeys(["table_name", "broker", *_IDS, *rows.columns]))

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from grantscope.functions.text import broker_family
-from grantscope.sources.formats import TSV, FileFormat
+from grantscope.sources.estate import table_path
+from grantscope.sources.formats import PARQUET, TSV, FileFormat
+from grantscope.sources.schemas import SCHEMAS
 from grantscope.sources.versioned import VersionedFolder, save
 
 log = logging.getLogger("grantscope")
@@ -44,6 +46,11 @@ def write_listing(
     VersionedFolder(rows.sparkSession, path, file_format).write(rows, mode, partition_by)
 
 
+def write_input_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Write a new table where the jobs look for it. One that is there already is an error."""
+    PARQUET.writer(rows.select(*SCHEMAS[table].names)).save(table_path(data_dir, table))
+
+
 def report_figures(figures: DataFrame, path: str) -> DataFrame:
     """Keep a small table of figures about a run at ``path``, and show it in the log."""
     saved = save(figures, path)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.config import ReviewConfig
 from grantscope.operators import findings, report
 from grantscope.operators.contact_rules import registry_rules
 from grantscope.plans.outputs import report_figures, write_listing
 from grantscope.sources.estate import Estate
+from grantscope.sources.exports import scan_confirmations
 from grantscope.sources.formats import JSON
 from grantscope.sources.versioned import save
 from grantscope.workspace import materialize, materialize_counting, output_folder
@@ -37,10 +39,9 @@ def write_retirements(estate: Estate, reported: DataFrame, folder: str) -> DataF
     return projects
 
 
-def write_notice(estate: Estate, reported: DataFrame, folder: str) -> DataFrame:
-    """Leave the notice of the findings in ``outbox``, unless there are none."""
-    found = findings.all_findings(registry_rules(estate.contact_lines, estate.config), reported)
-    notice, written = materialize_counting(findings.digest(found, estate.config))
+def write_notice(notice: DataFrame, folder: str) -> DataFrame:
+    """Leave a notice, whole or in parts, in ``outbox``, unless it has no rows."""
+    notice, written = materialize_counting(notice)
     if written:
         save(notice, f"{folder}/outbox", JSON)
     return notice
@@ -52,7 +53,7 @@ def entitlement_report(
     output_dir: str | None = None,
     per_family: bool = False,
     mode: str = "overwrite",
-    confirmed: DataFrame | None = None,
+    confirmed: str | None = None,
     by_state: bool = False,
 ) -> DataFrame:
     """Who can do what on every project, with its approvers and the marks of retirement and leavers.
@@ -65,12 +66,12 @@ def entitlement_report(
         output_dir: Where to write; by default a new folder in the shared checkpoint folder.
         per_family: Write separate files for each broker family.
         mode: ``overwrite`` an earlier report in that folder, or ``append`` to it.
-        confirmed: ``broker`` and ``project`` of the completed deactivations; by default all.
+        confirmed: Where the completed deactivations are listed; by default all count as done.
         by_state: Report each lifecycle state on its own.
     """
     estate = Estate.load(spark, data_dir)
     folder = output_folder(spark, output_dir, "entitlement_report")
-    projects = report.reviewed_projects(estate, confirmed)
+    projects = report.reviewed_projects(estate, scan_confirmations(spark, confirmed))
     reviewed = report.reviewed_entitlements(estate, projects, by_state)
     reviewed = materialize(reviewed.drop("project_key", "state_key", "rules", "status"))
     return write_report(estate, reviewed, folder, per_family, mode)
@@ -114,6 +115,5 @@ def findings_digest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Leaves it as JSON in ``outbox``; nothing is sent.
     """
-    estate = Estate.load(spark, data_dir)
-    folder = output_folder(spark, output_dir, "findings_digest")
-    return write_notice(estate, materialize(findings.reported_projects(estate)), folder)
+    notice = findings.digest(compliance_findings(spark, data_dir), ReviewConfig.from_session(spark))
+    return write_notice(notice, output_folder(spark, output_dir, "findings_digest"))

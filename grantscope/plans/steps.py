@@ -31,6 +31,7 @@ _FEED_ROW = ["broker", "project", "username"]
 
 def scan_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct accounts of the company directory."""
+    Estate.load(spark, data_dir).require("directory_accounts")
     return exports.scan_directory(spark, table_path(data_dir, "directory_accounts"), PARQUET)
 
 
@@ -96,10 +97,9 @@ def process_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return grants.member_rights(estate, runs).select(*PROCESS, "user_id").distinct()
 
 
-def normalize_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who reaches which project through which group, under the cleaned names of the report."""
-    cleaned = entitlements.named_grants(Estate.load(spark, data_dir))
-    return cleaned.select(*_FEED_ROW, "is_external", "realname", "group_name").distinct()
+def normalize_grants(spark: SparkSession, data_dir: str, by_state: bool = False) -> DataFrame:
+    """Who has which access through which group, under the cleaned names of the report."""
+    return entitlements.normalized_grants(Estate.load(spark, data_dir), by_state)
 
 
 def merge_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,13 +60,47 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_shuffles(spark: SparkSession, data_dir: str) -> None:
-    """Fit the number of shuffle partitions to the inputs, unless the site has set it."""
-    if spark.conf.get(_PARTITIONS, None) not in (None, spark.conf.get(_CHOSEN_PARTITIONS, None)):
-        return
-    needed = min(total_bytes(spark, data_dir) // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+def _site_sets_partitions(spark: SparkSession) -> bool:
+    return spark.conf.get(_PARTITIONS, None) not in (None, spark.conf.get(_CHOSEN_PARTITIONS, None))
+
+
+def _choose_partitions(spark: SparkSession, count: int) -> None:
     for key in (_PARTITIONS, _CHOSEN_PARTITIONS):
-        spark.conf.set(key, max(needed, spark.sparkContext.defaultParallelism))
+        spark.conf.set(key, count)
+
+
+class ShuffleSizer:
+    """Fits the number of shuffle partitions to the tables of a job, unless the site has set it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._input_bytes = 0
+
+    def add_input(self, path: str) -> None:
+        """Make room for one more table."""
+        if not _site_sets_partitions(self._spark):
+            self._input_bytes += total_bytes(self._spark, path)
+            needed = min(self._input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+            cores = self._spark.sparkContext.defaultParallelism
+            _choose_partitions(self._spark, max(needed, cores))
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block a partition for each core, unless the site chooses.
+
+    A stream keeps a state store for each partition for good, and its batches are far smaller than
+    the tables for which a batch job is sized.
+    """
+    if _site_sets_partitions(spark):
+        yield
+        return
+    before = int(spark.conf.get(_PARTITIONS))
+    _choose_partitions(spark, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        _choose_partitions(spark, before)
 
 
 @contextmanager

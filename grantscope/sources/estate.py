@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.errors import AnalysisException
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.config import ReviewConfig
-from grantscope.session import apply_defaults, size_shuffles
-from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, schema_problems
+from grantscope.session import ShuffleSizer, apply_defaults
+from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, conformed
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,22 +19,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:
-    """Raise ``InputError`` unless the stored ``tables`` have their declared columns and types.
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The declared columns of a stored table. ``InputError`` if it lacks one or is unreadable.
 
-    Reading with a declared schema turns a missing column into nulls, which would look like a
-    loss of all access. This reads only file footers.
+    Reading with the declared schema alone would turn a missing column into nulls, which would look
+    like a loss of all access. The check reads only a file footer.
     """
-    problems = []
-    for table in tables:
-        try:
-            found = spark.read.parquet(table_path(data_dir, table)).schema
-        except AnalysisException as error:
-            problems.append(f"{table} cannot be read ({error.getCondition()})")
-        else:
-            problems += schema_problems(table, found)
-    if problems:
-        raise InputError("; ".join(problems))
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise InputError(f"{table} cannot be read ({error.getCondition()})") from error
+    return conformed(stored, table)
 
 
 def _table(name: str) -> property:
@@ -44,7 +39,7 @@ def _table(name: str) -> property:
 class Estate:
     """The tables of all brokers, the company tables around them, and the site settings.
 
-    A table is opened on first use, so a job needs only the tables that it reads.
+    A table is opened and checked on first use, so a job needs only the tables that it reads.
     """
 
     brokers = _table("brokers")
@@ -70,14 +65,28 @@ class Estate:
     def load(cls, spark: SparkSession, data_dir: str) -> Estate:
         """The Parquet tables under ``data_dir``, with the site settings of the session.
 
-        Spark settings that the site has left open are fitted to the jobs and to these tables.
+        Spark settings that the site has left open are fitted to the jobs and to the tables opened.
         """
         apply_defaults(spark)
-        size_shuffles(spark, data_dir)
-        return cls(
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)),
-            ReviewConfig.from_session(spark),
-        )
+        sizer = ShuffleSizer(spark)
+
+        def open_table(name: str) -> DataFrame:
+            sizer.add_input(table_path(data_dir, name))
+            return read_table(spark, table_path(data_dir, name), name)
+
+        return cls(open_table, ReviewConfig.from_session(spark))
+
+    def require(self, *tables: str) -> Estate:
+        """Open ``tables`` now, so that a job fails on a bad one before it writes anything."""
+        problems = []
+        for table in tables:
+            try:
+                self.table(table)
+            except InputError as error:
+                problems.append(str(error))
+        if problems:
+            raise InputError("; ".join(problems))
+        return self
 
     def replace(self, **tables: DataFrame) -> Estate:
         """This estate with some tables swapped, such as the accounts left after a purge."""

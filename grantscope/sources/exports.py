@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantscope.functions.text import broker_family, or_empty
+from grantscope.sources import filesystem
 from grantscope.sources.formats import PARQUET, TSV, FileFormat
 from grantscope.sources.schemas import SCHEMAS, TEXT, InputError, no_rows, source_schema
 from grantscope.sources.versioned import VersionedFolder
 
-# The list of brokers is configuration, one entry per source database. This guards that assumption.
-MAX_BROKERS = 10_000
-
 _MISFIT = "_misfit_record"
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def broker_servers(brokers: DataFrame) -> dict[str, str]:
-    """The list of brokers as a mapping from name to server."""
-    rows = brokers.select("broker", "app_instance").take(MAX_BROKERS + 1)
-    if len(rows) > MAX_BROKERS:
-        raise InputError(f"Over {MAX_BROKERS} brokers are listed; load them in several runs")
-    return dict(rows)
+    """The list of brokers, which is configuration and does not grow, from name to server."""
+    return dict(brokers.select("broker", "app_instance").collect())
+
+
+def exporting_brokers(spark: SparkSession, export_dir: str) -> set[str]:
+    """The brokers that have a folder in ``export_dir``."""
+    folders = (name.partition("=") for name in filesystem.list_names(spark, export_dir))
+    names = (unquote(value) for column, _, value in folders if column == "broker")
+    return {"" if name == _EMPTY_PARTITION else name for name in names}
 
 
 def tag_with_source(rows: DataFrame, brokers: DataFrame) -> DataFrame:
@@ -37,33 +44,46 @@ def tag_with_source(rows: DataFrame, brokers: DataFrame) -> DataFrame:
     )
 
 
-def scan_broker_exports(
-    brokers: DataFrame, export_dir: str, table: str, file_format: FileFormat = TSV
+def scan_exports(
+    spark: SparkSession,
+    brokers: Collection[str],
+    export_dir: str,
+    table: str,
+    layout: StructType,
+    file_format: FileFormat = TSV,
 ) -> DataFrame:
-    """Read ``table`` from the folders ``<export_dir>/broker=<name>`` of all listed brokers.
+    """Read records of ``layout``, and their ``broker``, from ``<export_dir>/broker=<name>``.
 
-    All exports are read in one scan, and those of unlisted brokers are never opened. A broker
-    without an export adds no rows. A header or record that does not fit the table's declared
-    schema fails the job with a message that names the broker.
+    All exports are read in one scan, and those of other brokers are never opened. A broker without
+    an export adds no rows. A header or record that does not fit the layout fails the job with a
+    message that names the broker.
     """
-    fields = source_schema(table).names
-    schema = source_schema(table).add(_MISFIT, TEXT).add("broker", TEXT)
+    schema = StructType([*layout]).add(_MISFIT, TEXT).add("broker", TEXT)
+    reader = file_format.reader(spark, schema)
+    loaded = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MISFIT).load(export_dir)
     records = (
-        file_format.reader(brokers.sparkSession, schema)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MISFIT)
-        .load(export_dir)
+        file_format.unescaped(loaded, partition_by=["broker"])
         .withColumn("broker", or_empty("broker"))
-        .where(F.col("broker").isin(list(broker_servers(brokers))))
+        .where(F.col("broker").isin(list(brokers)))
     )
     # Naming every field makes Spark parse them all, whichever the caller goes on to select.
     complaint = F.format_string(
-        f"The {table} export of broker %s does not fit its schema: read %s from %s",
+        "The %s export of broker %s does not fit its schema: read %s from %s",
+        F.lit(table),
         "broker",
-        F.to_json(F.struct(*fields)),
+        F.to_json(F.struct(*layout.names)),
         _MISFIT,
     )
-    fitting = records.where(F.assert_true(F.col(_MISFIT).isNull(), complaint).isNull())
-    return tag_with_source(fitting.drop(_MISFIT), brokers)
+    return records.where(F.assert_true(F.col(_MISFIT).isNull(), complaint).isNull()).drop(_MISFIT)
+
+
+def scan_broker_exports(
+    brokers: DataFrame, export_dir: str, table: str, file_format: FileFormat = TSV
+) -> DataFrame:
+    """``scan_exports`` of one of the seven tables for all listed brokers, tagged with its source."""
+    spark, names = brokers.sparkSession, broker_servers(brokers)
+    records = scan_exports(spark, names, export_dir, table, source_schema(table), file_format)
+    return tag_with_source(records, brokers)
 
 
 class GatheredTable:
@@ -112,9 +132,30 @@ class GatheredTable:
         return reduce(DataFrame.unionByName, parts, no_rows(self._spark, schema)).select(*columns)
 
 
+def scan_table(spark: SparkSession, path: str, table: str, file_format: FileFormat) -> DataFrame:
+    """An export of a whole input table."""
+    return file_format.unescaped(file_format.reader(spark, SCHEMAS[table]).load(path))
+
+
 def scan_directory(spark: SparkSession, path: str, file_format: FileFormat = TSV) -> DataFrame:
     """The distinct accounts of a directory export, exactly as spelt there."""
-    return file_format.reader(spark, SCHEMAS["directory_accounts"]).load(path).dropna().distinct()
+    return scan_table(spark, path, "directory_accounts", file_format).dropna().distinct()
+
+
+def scan_list(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Text ``columns`` of a list: tab-separated with a header if named ``.tsv``, else Parquet."""
+    try:
+        listed = (TSV if path.endswith(".tsv") else PARQUET).reader(spark).load(path)
+    except AnalysisException as error:
+        raise InputError(f"{path} cannot be read ({error.getCondition()})") from error
+    if missing := [name for name in columns if name not in listed.columns]:
+        raise InputError(f"{path} lacks the columns {missing}")
+    return listed.select(*(F.col(name).cast(TEXT) for name in columns))
+
+
+def scan_confirmations(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The ``broker`` and ``project`` of the deactivations that were carried out, if listed."""
+    return scan_list(spark, path, ["broker", "project"]) if path else None
 
 
 def scan_contact_file(spark: SparkSession, path: str, file_name: str) -> DataFrame:

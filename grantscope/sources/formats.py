@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope.sources.schemas import Schema
 
+_LINE_BREAK_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _replaced(rows: DataFrame, pairs: Sequence[tuple[str, str]], skip: Sequence[str]) -> DataFrame:
+    if not pairs:
+        return rows
+    texts = {name: rows[name] for name, kind in rows.dtypes if kind == "string" and name not in skip}
+    for old, new in pairs:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -18,11 +30,16 @@ class FileFormat:
     source: str
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
+    escapes: Sequence[tuple[str, str]] = ()
 
-    def writer(self, rows: DataFrame, mark_complete: bool = True) -> DataFrameWriter:
+    def writer(
+        self, rows: DataFrame, mark_complete: bool = True, partition_by: Sequence[str] = ()
+    ) -> DataFrameWriter:
         """A writer of ``rows`` that by default marks its folder as complete when it is done."""
         return (
-            rows.write.format(self.source)
+            _replaced(rows, self.escapes, skip=partition_by)
+            .write.format(self.source)
+            .partitionBy(*partition_by)
             .options(**self.write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_complete)
         )
@@ -32,6 +49,11 @@ class FileFormat:
         reader = spark.read.format(self.source).options(**self.read_options)
         return reader if schema is None else reader.schema(schema)
 
+    def unescaped(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """What a ``reader`` has loaded, with its values as they were before they were written."""
+        undone = [(new, old) for old, new in reversed(self.escapes)]
+        return _replaced(rows, undone, skip=partition_by)
+
 
 def delimited(separator: str) -> FileFormat:
     """Delimited text with a header and the quoting of RFC 4180.
@@ -60,7 +82,26 @@ def delimited(separator: str) -> FileFormat:
     return FileFormat("csv", shared, shared | reading)
 
 
+def delimited_lines(separator: str) -> FileFormat:
+    """Like ``delimited``, but with one record on each line, so many tasks can share a file.
+
+    In values, ``%``, line feed and carriage return are written ``%25``, ``%0A`` and ``%0D``. Every
+    field is quoted, and null is ``%N``.
+    """
+    quoted, null = delimited(separator), {"nullValue": "%N"}
+    return FileFormat(
+        "csv",
+        {**quoted.write_options, **null, "quoteAll": True},
+        {**quoted.read_options, **null, "multiLine": False},
+        _LINE_BREAK_ESCAPES,
+    )
+
+
 PARQUET = FileFormat("parquet")
 JSON = FileFormat("json")
 TSV = delimited("\t")
 CSV = delimited(",")
+TSV_LINES = delimited_lines("\t")
+
+# The formats of exports by name. A file in plain ``tsv`` is read by a single task.
+EXPORT_FORMATS = {"tsv": TSV, "tsv-lines": TSV_LINES}

@@ -7,7 +7,17 @@ Flags hold ``Y``, ``N`` or null, and null is neither of the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 Schema = StructType | str
 
@@ -97,6 +107,16 @@ SCHEMAS = {
 
 # The review system stamps this on insert, so a review table that a run has written lacks it.
 _OPTIONAL_COLUMNS = {"loaded_at"}
+# The other stored type that is accepted for a declared one.
+_READS_AS = {NUMBER: IntegerType(), TIME: TimestampNTZType()}
+
+# The kinds of access entries, and the id of what each is about.
+ENTRY_TARGETS = {
+    "project": "project_id",
+    "state": "state_id",
+    "process": "process_id",
+    "approver": "process_id",
+}
 
 # Keys of the broker tables.
 ACCOUNT = ["broker", "user_id"]
@@ -122,15 +142,22 @@ def source_schema(table: str) -> StructType:
     return StructType([field for field in BROKER_TABLES[table] if field.name != "broker"])
 
 
-def schema_problems(table: str, found: StructType) -> list[str]:
-    """How ``found`` falls short of the declared layout of ``table``. Further columns are fine."""
-    types = {field.name: field.dataType for field in found}
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``table``. ``InputError`` if one is missing or of another type."""
+    if rows.schema == SCHEMAS[table]:
+        return rows
+    types = {field.name: field.dataType for field in rows.schema}
     problems = []
     for field in SCHEMAS[table]:
-        if field.name not in types:
-            if field.name not in _OPTIONAL_COLUMNS:
-                problems.append(f"{table}.{field.name} is missing")
+        if field.name not in types and field.name in _OPTIONAL_COLUMNS:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        elif field.name not in types:
+            problems.append(f"{table}.{field.name} is missing")
+        elif types[field.name] == _READS_AS.get(field.dataType):
+            rows = rows.withColumn(field.name, F.col(field.name).cast(field.dataType))
         elif types[field.name] != field.dataType:
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{table}.{field.name} is {actual}, not {declared}")
-    return problems
+    if problems:
+        raise InputError("; ".join(problems))
+    return rows.select(*SCHEMAS[table].names)

@@ -6,6 +6,7 @@ Spark has marked it complete::
 
     review_table/00000001-whole-3fa85f64/    replaces all before it
     review_table/00000002-added-9b2e11c0/    adds to what came before
+    review_table/00000003-slice-51d07a2e/    replaces the earlier rows that have certain values
 
 A write that is stopped leaves an unmarked subfolder, which readers ignore. Old versions stay as
 the audit trail; how long is up to the site's retention policy. A folder has one writer at a time.
@@ -13,27 +14,43 @@ the audit trail; how long is up to the site's retention policy. A folder has one
 
 from __future__ import annotations
 
+import json
+import operator
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope.sources import filesystem
 from grantscope.sources.formats import PARQUET, FileFormat
 from grantscope.sources.schemas import Schema, no_rows
 
-_VERSION_NAME = re.compile(r"(\d{8})-(added|whole)-[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"(\d{8})-(added|slice|whole)-[0-9a-f]{8}")
 _KIND_OF_MODE = {"overwrite": "whole", "append": "added"}
+# A slice's folder holds an empty file of this name, followed by the values that it replaces.
+_SLICE_MARKER = "_replaces_"
+
+Slice = tuple[tuple[str, str], ...]
 
 
 class Version(NamedTuple):
-    """One complete write."""
+    """One complete write. If it is a slice, it ``replaces`` the rows with these column values."""
 
     number: int
     is_whole: bool
     path: str
+    replaces: Slice = ()
+
+
+def in_slice(values: Slice) -> Column:
+    """Whether a row has all these values in these columns; never null."""
+    return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in values))
 
 
 class Draft(NamedTuple):
@@ -44,7 +61,7 @@ class Draft(NamedTuple):
 
 
 class VersionedFolder:
-    """A dataset made of the latest overwrite and the appends that followed it."""
+    """A dataset made of the latest overwrite and the appends and slices that followed it."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> None:
         self.spark = spark
@@ -56,7 +73,13 @@ class VersionedFolder:
         for name in reversed(filesystem.list_names(self.spark, self.path)):
             match, path = _VERSION_NAME.fullmatch(name), f"{self.path}/{name}"
             if match and filesystem.is_complete(self.spark, path):
-                yield Version(int(match[1]), match[2] == "whole", path)
+                replaces = self._slice_of(path) if match[2] == "slice" else ()
+                yield Version(int(match[1]), match[2] == "whole", path, replaces)
+
+    def _slice_of(self, path: str) -> Slice:
+        names = filesystem.list_names(self.spark, path)
+        marker = next(name for name in names if name.startswith(_SLICE_MARKER))
+        return tuple(json.loads(unquote(marker.removeprefix(_SLICE_MARKER))).items())
 
     def latest(self) -> int:
         """The number of the newest complete write, or 0 if there is none."""
@@ -72,12 +95,13 @@ class VersionedFolder:
                     break
         return current[::-1]
 
-    def _new_version(self, mode: str, number: int | None = None) -> Version:
+    def _new_version(self, mode: str, number: int | None = None, replaces: Slice = ()) -> Version:
         if mode not in _KIND_OF_MODE:
             raise ValueError(f"mode must be one of {list(_KIND_OF_MODE)}, not {mode!r}")
         number = self.latest() + 1 if number is None else number
-        name = f"{number:08d}-{_KIND_OF_MODE[mode]}-{uuid.uuid4().hex[:8]}"
-        return Version(number, mode == "overwrite", f"{self.path}/{name}")
+        kind = "slice" if replaces else _KIND_OF_MODE[mode]
+        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        return Version(number, kind == "whole", path, replaces)
 
     def write(
         self,
@@ -89,14 +113,20 @@ class VersionedFolder:
     ) -> Version:
         """Write the next version, or the one numbered. ``mode`` is ``overwrite`` or ``append``."""
         version = self._new_version(mode, number)
-        writer = self.file_format.writer(rows).options(**options)
-        writer.partitionBy(*partition_by).save(version.path)
+        writer = self.file_format.writer(rows, partition_by=partition_by)
+        writer.options(**options).save(version.path)
         return version
 
-    def begin(self, rows: DataFrame) -> Draft:
-        """Start an overwrite with ``rows``, for when its other rows depend on them."""
-        version = self._new_version("overwrite")
+    def begin(self, rows: DataFrame, only: Mapping[str, str] | None = None) -> Draft:
+        """Start an overwrite with ``rows``, for when its other rows depend on them.
+
+        With ``only``, just the rows that have those values in those columns are overwritten.
+        """
+        version = self._new_version("overwrite", replaces=tuple(sorted((only or {}).items())))
         self.file_format.writer(rows, mark_complete=False).save(version.path)
+        if only:
+            marker = _SLICE_MARKER + quote(json.dumps(dict(version.replaces)), safe="")
+            filesystem.touch(self.spark, f"{version.path}/{marker}")
 
         def complete(other_rows: DataFrame) -> None:
             self.file_format.writer(other_rows).mode("append").save(version.path)
@@ -105,7 +135,15 @@ class VersionedFolder:
 
     def read(self, schema: Schema | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of ``versions``. Later writes do not affect the returned DataFrame."""
-        return self.read_versions(self.versions(as_of), schema)
+        parts, replaced = [], []
+        for values, alike in groupby(reversed(self.versions(as_of)), lambda one: one.replaces):
+            if values in replaced:
+                continue
+            rows = self.read_versions([next(alike)] if values else list(alike), schema)
+            parts.append(reduce(lambda kept, later: kept.where(~in_slice(later)), replaced, rows))
+            if values:
+                replaced.append(values)
+        return reduce(DataFrame.unionByName, parts) if parts else self.read_versions([], schema)
 
     def read_versions(self, versions: Sequence[Version], schema: Schema | None = None) -> DataFrame:
         """The rows of just these writes."""
@@ -114,7 +152,7 @@ class VersionedFolder:
                 raise FileNotFoundError(f"No complete version in {self.path}")
             return no_rows(self.spark, schema)
         reader = self.file_format.reader(self.spark, schema).option("recursiveFileLookup", True)
-        return reader.load([version.path for version in versions])
+        return self.file_format.unescaped(reader.load([version.path for version in versions]))
 
 
 def save(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +11,11 @@ from grantscope import Estate, ReviewConfig
 from grantscope.cli import main
 from grantscope.plans import cycle, sql
 from grantscope.plans.catalog import JOBS
-from grantscope.plans.cycle import Mode, ReviewRun
+from grantscope.plans.cycle import Mode, ReviewRun, ReviewSeries
 from grantscope.session import scoped_defaults
 from grantscope.sources import jdbc
 from grantscope.sources.formats import TSV
-from grantscope.sources.schemas import BROKER_TABLES, source_schema
+from grantscope.sources.schemas import BROKER_TABLES, InputError, source_schema
 from grantscope.sources.versioned import VersionedFolder
 from tests.support import arrow_table, assert_matches, rows
 
@@ -45,7 +44,7 @@ def test_a_run_that_is_stopped_in_every_stage_ends_like_an_unbroken_one(
             cycle.review_cycle_run(spark, messy_dir, out)
     counts = cycle.review_cycle_run(spark, messy_dir, out)
 
-    run = ReviewRun(spark, messy_dir, out)
+    run = ReviewRun(spark, Estate.load(spark, messy_dir), out)
     assert_matches(counts, sql.statement("review_cycle_run"), messy_dir)
     assert_matches(run.output("accounts"), sql.statement("purge_accounts"), messy_dir)
     after_purge = f"WITH kept AS ({sql.statement('purge_accounts')}), accounts AS (FROM kept) FROM"
@@ -65,22 +64,46 @@ def test_a_wrong_schema_fails_the_run_before_any_write(spark, data_dir_of, out,
     assert not Path(out).exists()
 
 
-def test_a_second_run_on_the_tables_that_a_run_leaves_changes_nothing(spark, messy_dir, tmp_path):
-    first, second, next_inputs = (str(tmp_path / name) for name in ("first", "second", "inputs"))
-    cycle.review_cycle_run(spark, messy_dir, first)
-    left = {"accounts": "accounts", "projects": "projects", "stored_feed": "review_table"}
-    shutil.copytree(
-        messy_dir, next_inputs, ignore=lambda *_: [f"{table}.parquet" for table in left]
-    )
-    for table, output in left.items():
-        shutil.copytree(next(Path(first, output).iterdir()), f"{next_inputs}/{table}.parquet")
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        ("publish_review_feed", "projects", "is_active"),
+        ("publish_review_feed", "stored_feed", "project"),
+        ("refresh_feed_slice", "projects", "is_active"),
+        ("refresh_feed_slice", "stored_feed", "broker"),
+        ("report_to_campaign", "projects", "is_active"),
+        ("report_to_campaign", "employees", "email"),
+        ("stream_entitlements", "memberships", "group_id"),
+    ],
+)
+def test_a_missing_column_fails_a_job_before_any_write(spark, data_dir_of, out, job, table, column):
+    data_dir = data_dir_of()
+    pq.write_table(arrow_table(table, []).drop(column), f"{data_dir}/{table}.parquet")
+    with pytest.raises(InputError, match=f"{table}.{column} is missing"):
+        JOBS[job](spark, data_dir, out)
+    assert not Path(out).exists()
 
-    cycle.review_cycle_run(spark, next_inputs, second)
-    for output in left.values():
-        before, after = (
-            VersionedFolder(spark, f"{run}/{output}").read() for run in (first, second)
-        )
-        assert rows(after) == rows(before)
+
+def test_the_next_run_starts_from_the_last_finished_one_and_changes_nothing(
+    spark, messy_dir, out, monkeypatch
+):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    cycle.next_review_run(spark, messy_dir, out)
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(cycle, "publish", stop)
+        cycle.next_review_run(spark, messy_dir, out)
+    series = ReviewSeries(spark, out)
+    assert series.ledger.latest() == 1
+
+    first, second = cycle.next_review_run(spark, messy_dir, out).groupBy("run_no").sum().sort("run_no").collect()
+    assert second["sum(feed_deleted)"] == first["sum(feed_inserted)"] > 0
+    for change in ("accounts_disabled", "accounts_purged", "projects_retired"):
+        assert first[f"sum({change})"] > second[f"sum({change})"] == 0
+    for output in ("accounts", "projects", "review_table"):
+        before, after = (VersionedFolder(spark, f"{series.run_dir(no)}/{output}") for no in (1, 2))
+        assert rows(after.read()) == rows(before.read())
 
 
 def test_attesting_changes_no_table(spark, messy_dir, out):

@@ -8,8 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from grantscope.operators import feed, report
-from grantscope.plans import access, publishing, reporting
+from grantscope import ReviewConfig
+from grantscope.operators import feed, findings, report
+from grantscope.plans import access, cycle, publishing, reporting
 from grantscope.plans.outputs import write_listing
 from grantscope.session import scoped_defaults
 from grantscope.sources.formats import TSV
@@ -101,3 +102,31 @@ def test_without_findings_there_is_no_notice(spark, data_dir_of, out):
     data_dir = data_dir_of(**TABLES | {"contact_lines": registry("Kit|b|x|Y|")})
     assert reporting.findings_digest(spark, data_dir, out).isEmpty()
     assert not Path(out, "outbox").exists()
+
+
+def test_the_parts_of_a_notice_hold_its_items_in_order(spark, messy_dir):
+    def items(body: str) -> list[str]:
+        return [item.partition("</li>")[0] for item in body.split("<li>")[1:]]
+
+    found = reporting.compliance_findings(spark, messy_dir)
+    whole = items(findings.digest(found, ReviewConfig()).first().body)
+    parts = rows(findings.digest_parts(found, ReviewConfig(), part_size=4), "part_no", "body")
+    assert len(parts) > 2
+    assert [items(body) for _, body in parts] == [whole[at : at + 4] for at in range(0, len(whole), 4)]
+
+
+def test_an_unconfirmed_project_stays_active_and_under_review(spark, data_dir_of, tmp_path, out):
+    confirmed = tmp_path / "confirmed.tsv"
+    confirmed.write_text("broker\tproject\nb\t OLD 2\nb\tOld 2\nb\tLive\nc\tOld <1>\n")
+    settled = cycle.settle_retirements(spark, data_dir_of(**TABLES), str(confirmed), out)
+    assert rows(settled) == [
+        ("b", "old 2", "Legacy", True, 2, 1, 0, None),
+        ("b", "old <1>", "Legacy", False, 3, 2, 3, "inactive@example.org"),
+    ]
+
+    def output(name: str, *columns: str) -> set[tuple]:
+        return set(rows(VersionedFolder(spark, f"{out}/{name}").read(), *columns))
+
+    assert output("projects", "project_id", "is_active") == {(0, "Y"), (1, "Y"), (2, "N"), (3, "Y")}
+    assert output("review_table", "project") == {("Live",), ("Old <1>",)}
+    assert output("findings", "kind", "project") == {("project_retired", "old 2")}

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscope import Estate
 from grantscope.operators import grants, members, skew
 from grantscope.plans import sql
 from grantscope.plans.catalog import JOBS
-from grantscope.session import size_shuffles
-from tests.support import assert_matches, rows
-
-
-def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+from grantscope.session import stream_partitions
+from grantscope.sources import filesystem
+from grantscope.workspace import LoopState
+from tests.support import assert_matches, plan_of, rows
 
 
 @pytest.fixture
@@ -56,7 +52,20 @@ def test_all_joins_are_equi_joins_and_no_row_passes_through_python(large_scale,
 def test_a_rule_reads_only_its_own_tables_rows_and_columns(spark, messy_dir):
     plan = plan_of(JOBS["grant_state_admin"](spark, messy_dir))
     assert "EqualTo(entry_kind,state)" in plan
-    assert not re.search("state_processes|can_secure|added_at", plan)
+    assert not re.search("state_processes|can_secure|can_execute|added_at", plan)
+
+
+def test_broker_wide_rules_need_no_access_entries(spark, messy_dir, tmp_path):
+    for table in ("accounts", "user_groups", "memberships", "projects", "lifecycle_states"):
+        shutil.copy(f"{messy_dir}/{table}.parquet", tmp_path)
+    result = JOBS["system_grants"](spark, str(tmp_path))
+    assert assert_matches(result, sql.statement("system_grants"), messy_dir)
+
+
+def test_the_feed_plans_few_scans_of_the_access_entries(spark, messy_dir):
+    plan = plan_of(JOBS["review_feed"](spark, messy_dir))
+    kinds = Counter(re.findall(r"EqualTo\(entry_kind,(\w+)\)", plan))
+    assert kinds.keys() == {"project", "state", "process", "approver"} and kinds.total() <= 7
 
 
 def test_splitting_every_group_and_broker_changes_no_result(large_scale, messy_dir, monkeypatch):
@@ -101,13 +110,51 @@ def test_ranking_in_bands_equals_a_plain_window(lopsided):
     assert rows(lowest) == rows(plain.where("place <= ceil(size / 7)").drop("place"))
 
 
-def test_shuffles_are_sized_by_the_input_unless_the_site_has_chosen(large_scale, monkeypatch):
-    def partitions_for(size: int) -> int:
-        monkeypatch.setattr("grantscope.session.total_bytes", lambda *_: size)
-        size_shuffles(large_scale, "anywhere")
+def test_running_totals_over_ranges_equal_a_plain_window(lopsided):
+    keyed = lopsided.withColumn("key", F.nullif("key", F.lit(0)))
+    plain = keyed.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
+    assert rows(skew.with_running_total(keyed, "total", F.col("id"), ["id"], ["key"])) == rows(plain)
+
+
+def test_keys_are_broadcast_only_if_they_were_counted_to_be_few(lopsided, monkeypatch):
+    def is_broadcast(limit: int) -> bool:
+        monkeypatch.setattr(skew, "BROADCAST_KEYS", limit)
+        keys = skew.measured_keys(lopsided.select("id").where("id < 10"))
+        return "BroadcastHashJoin" in plan_of(skew.only_keys(lopsided, keys))
+
+    assert is_broadcast(10) and not is_broadcast(9)
+
+
+def test_shuffles_are_sized_by_the_tables_opened_unless_the_site_has_chosen(
+    large_scale, messy_dir, monkeypatch
+):
+    def size_of(_, path: str) -> int:
+        return 0 if "employees" in path else 8 << 30
+
+    def partitions_for(*tables: str) -> int:
+        Estate.load(large_scale, messy_dir).require(*tables)
         return int(large_scale.conf.get("spark.sql.shuffle.partitions"))
 
-    assert partitions_for(8 << 30) == 8
+    monkeypatch.setattr("grantscope.session.total_bytes", size_of)
+    cores = large_scale.sparkContext.defaultParallelism
+    assert partitions_for("accounts") == 8
     large_scale.conf.unset("spark.sql.shuffle.partitions")
-    assert partitions_for(8 << 30) == 1024
-    assert partitions_for(0) == large_scale.sparkContext.defaultParallelism
+    assert partitions_for("employees") == cores
+    assert partitions_for("accounts", "projects", "accounts") == 2048
+    with stream_partitions(large_scale):
+        assert partitions_for() == cores
+    assert partitions_for() == 2048
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    loop = LoopState()
+    first, _ = loop.advance(spark.range(3))
+    second, count = loop.advance(first.where("id > 0"))
+    assert (rows(second), count) == ([(1,), (2,)], 2)
+    assert not any(filesystem.exists(spark, file) for file in first.inputFiles())
+
+
+def test_only_folders_made_by_this_application_can_be_removed(spark, tmp_path):
+    with pytest.raises(ValueError):
+        filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()

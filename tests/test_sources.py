@@ -7,13 +7,20 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantscope import Estate
 from grantscope.plans.ingest import ingest_broker_exports
 from grantscope.session import scoped_defaults
 from grantscope.sources import jdbc
-from grantscope.sources.exports import GatheredTable, scan_contact_file, scan_directory
-from grantscope.sources.formats import CSV, TSV
+from grantscope.sources.exports import (
+    GatheredTable,
+    scan_contact_file,
+    scan_directory,
+    scan_exports,
+)
+from grantscope.sources.formats import CSV, TSV, TSV_LINES
+from grantscope.sources.schemas import source_schema
 from grantscope.sources.versioned import VersionedFolder, save
 from grantscope.workspace import shared_folder
 from tests.messy import LISTED
@@ -29,11 +36,12 @@ def write_exports(folder: Path, **texts: str) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("file_format", [TSV, CSV], ids=["tsv", "csv"])
+@pytest.mark.parametrize("file_format", [TSV, CSV, TSV_LINES], ids=["tsv", "csv", "lines"])
 def test_every_short_text_of_awkward_characters_reads_back_unchanged(estate_of, out, file_format):
-    awkward = 'a \t\r\n"\\,#\x00\ufeff😀'
+    awkward = 'a \t\r\n"\\,#\x00\ufeff😀%N'
     texts = [
         None,
+        "%0A%25",
         *("".join(text) for size in range(4) for text in itertools.product(awkward, repeat=size)),
     ]
     table = estate_of(brokers=[(text, text) for text in texts]).brokers
@@ -68,6 +76,29 @@ def test_exports_of_listed_brokers_are_gathered_unchanged(spark, messy_dir, tmp_
     assert rows(gathered, *stored.columns) == rows(stored.where(stored.broker.isin(LISTED)))
 
 
+def test_a_slice_replaces_its_rows_in_one_step(spark, estate_of, out):
+    def brokers(*records: tuple):
+        return estate_of(brokers=records).brokers
+
+    folder = VersionedFolder(spark, out)
+    folder.write(brokers(("", "old"), ("a", "old"), (None, "old")))
+    draft = folder.begin(brokers(("", "new")), only={"broker": ""})
+    assert rows(folder.read(), "app_instance") == [("old",)] * 3
+    draft.complete(brokers())
+    folder.write(brokers(("", "added")), "append")
+    assert rows(folder.read()) == [(None, "old"), ("", "added"), ("", "new"), ("a", "old")]
+
+
+def test_one_large_export_is_read_by_several_tasks(spark, estate_of, out):
+    projects = estate_of(projects=[("5%", no, f"two\nlines {no}", "Y") for no in range(500)]).projects
+    TSV_LINES.writer(projects, partition_by=["broker"]).save(out)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    read = scan_exports(session, ["5%"], out, "projects", source_schema("projects"), TSV_LINES)
+    assert rows(read, *projects.columns) == rows(projects)
+    assert len(read.inputFiles()) == 1 < len(set(rows(read.select(F.spark_partition_id()))))
+
+
 def test_one_broker_can_be_reloaded_and_read_alone(spark, data_dir_of, tmp_path, out):
     data_dir = data_dir_of(brokers=[("A_1", "prod-1"), ("b", "prod-2"), ("c", "prod-3")])
     first = write_exports(
@@ -133,7 +164,7 @@ def database(spark, tmp_path_factory):
 def test_feed_rows_reach_the_database_once_even_if_a_task_repeats(
     spark, database, estate_of, monkeypatch
 ):
-    odd = [feed_row(project="O'Neil \"é\" " * 40), feed_row(app_instance=None, contact_email="")]
+    odd = [feed_row(project="O'Neil \"é\" " * 900), feed_row(app_instance=None, contact_email="")]
     feed = estate_of(stored_feed=odd + [feed_row()] * 5).stored_feed.drop("loaded_at")
     insert, repeats = jdbc.Database.insert, iter([2, 1, 1])
 
@@ -164,3 +195,16 @@ def test_broker_databases_are_read_in_ranges_and_tagged(spark, database):
         ("North_1", "north", "prod-1", 90, "", None),
         ("South", "south", "prod-1", 90, "Z", "N"),
     ]
+
+
+def test_no_connection_reads_most_of_the_access_entries(spark, database):
+    ids = ", ".join(f"{name} INT" for name in source_schema("access_entries").names[1:6])
+    flags = ", ".join(f"{name} CHAR(1)" for name in source_schema("access_entries").names[6:])
+    database.execute(spark, f"CREATE TABLE access_entries (entry_kind VARCHAR(9), {ids}, {flags})")
+    values = [f"('process', {no})" for no in range(80)] + ["('state', NULL), ('odd', 1), (NULL, 1)"]
+    insert = "INSERT INTO access_entries (entry_kind, process_id) VALUES"
+    database.execute(spark, f"{insert} {', '.join(values)}")
+    source = jdbc.BrokerSource("b", "prod-1", database)
+    entries = jdbc.scan_broker_databases(spark, [source], "access_entries", connections=4)
+    shares = [count for _, count in rows(entries.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 83 and max(shares) == 20
