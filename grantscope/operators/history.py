@@ -5,6 +5,8 @@ An entitlement is known here by its broker, its lower-cased project and its bare
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,17 @@ from grantscope.functions.text import bare_login, joined, or_empty, sorted_token
 from grantscope.operators.entitlements import ALL_STATES
 from grantscope.operators.feed import unpack_attributes
 
-_KEY = ["username", "project", "broker"]
+KEY = ["username", "project", "broker"]
+
+
+def with_load_time(stored: DataFrame, default: datetime | None = None) -> DataFrame:
+    """Feed rows that all have a ``loaded_at``: their own, or else ``default``, or the job fails.
+
+    The review system stamps its rows, so a table that a run has just published has no times yet.
+    ``stored`` may be a stream.
+    """
+    missing = F.raise_error("A feed row has no loaded_at, so its place in time is unknown")
+    return stored.withColumn("loaded_at", F.coalesce("loaded_at", F.lit(default) if default else missing))
 
 
 def observations(stored: DataFrame, config: ReviewConfig) -> DataFrame:
@@ -22,7 +34,7 @@ def observations(stored: DataFrame, config: ReviewConfig) -> DataFrame:
     return (
         unpack_attributes(stored, config)
         .where(F.col("well_formed") & (F.col("state_name") == ALL_STATES))
-        .dropna(subset=_KEY)
+        .dropna(subset=KEY)
         .select(
             "broker",
             F.lower("project").alias("project"),
@@ -46,19 +58,25 @@ def timeline(observed: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     """
     if earlier is not None:
         observed = observed.unionByName(earlier.select(*observed.columns))
-    in_time_order = Window.partitionBy(*_KEY).orderBy("loaded_at")
+    in_time_order = Window.partitionBy(*KEY).orderBy("loaded_at")
     next_change = F.expr("lead(IF(starts_run, loaded_at, NULL)) IGNORE NULLS")
     return (
         observed.distinct()
-        .repartition(*_KEY)
-        .sortWithinPartitions(*_KEY, "loaded_at")
-        .groupBy(*_KEY, "loaded_at")
+        .repartition(*KEY)
+        .sortWithinPartitions(*KEY, "loaded_at")
+        .groupBy(*KEY, "loaded_at")
         .agg(_pooled_rights().alias("rights"))
         .withColumn("starts_run", ~F.lag("rights").over(in_time_order).eqNullSafe(F.col("rights")))
         .withColumn("valid_to", next_change.over(in_time_order))
     )
 
 
+def newest_timelines(merged: DataFrame) -> DataFrame:
+    """Of the timelines that several merges have written, each entitlement's highest ``merge_no``."""
+    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("merge_no"))
+    return merged.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+
 def validity_periods(timeline_rows: DataFrame) -> DataFrame:
     """One row per unbroken run of equal rights. The current run has no ``valid_to``."""
     return timeline_rows.where("starts_run").select(
@@ -73,19 +91,19 @@ def validity_periods(timeline_rows: DataFrame) -> DataFrame:
 
 def drift(observed: DataFrame, grants: DataFrame) -> DataFrame:
     """The entitlements whose latest ``observations`` differ from today's ``named_grants``."""
-    newest_first = Window.partitionBy(*_KEY).orderBy(F.desc("loaded_at"))
+    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("loaded_at"))
     old = (
         observed.distinct()
         .withColumn("age", F.rank().over(newest_first))
         .where("age = 1")
-        .groupBy(*_KEY)
+        .groupBy(*KEY)
         .agg(_pooled_rights().alias("old"))
     )
     new = (
         grants.withColumns({"project": F.col("project_key"), "username": bare_login("username")})
-        .groupBy(*_KEY)
+        .groupBy(*KEY)
         .agg(F.bit_or("rules").alias("rules"))
-        .select(*_KEY, sorted_rights().alias("new"))
+        .select(*KEY, sorted_rights().alias("new"))
     )
 
     def only_in(side: str, other: str) -> Column:
@@ -97,7 +115,7 @@ def drift(observed: DataFrame, grants: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        old.join(new, _KEY, "full")
+        old.join(new, KEY, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             "broker",

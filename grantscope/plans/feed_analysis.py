@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope.operators import feed, history, sketches
 from grantscope.operators.entitlements import named_grants
 from grantscope.operators.report import reviewed_projects
+from grantscope.operators.skew import measured_keys
 from grantscope.sources.estate import Estate
-from grantscope.sources.versioned import VersionedFolder, save
+from grantscope.sources.versioned import save
+from grantscope.streaming.sinks import BatchTable
 from grantscope.workspace import output_folder
 
 
@@ -18,17 +23,27 @@ def unpack_feed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.unpack_attributes(estate.stored_feed, estate.config)
 
 
-def access_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def access_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: str | None = None
+) -> DataFrame:
     """Who held which rights on a project, from when until when.
 
     Merges the stored feed into the ``timeline`` table of ``output_dir``. Run it with the same
-    folder on further loads, in any order; a load that was merged before changes nothing.
+    folder on further loads, in any order; a load that was merged before changes nothing. Only the
+    entitlements of the load are shuffled and written. Rows without a time take ``loaded_at``
+    (UTC), and fail the job if that is not given.
     """
     estate = Estate.load(spark, data_dir)
-    table = VersionedFolder(spark, f"{output_folder(spark, output_dir, 'access_history')}/timeline")
-    observed = history.observations(estate.stored_feed, estate.config)
-    merged = history.timeline(observed, table.read() if table.latest() else None)
-    return history.validity_periods(save(merged, table.path))
+    default = datetime.fromisoformat(loaded_at).replace(tzinfo=UTC) if loaded_at else None
+    observed = history.observations(history.with_load_time(estate.stored_feed, default), estate.config)
+    path = f"{output_folder(spark, output_dir, 'access_history')}/timeline"
+    schema = history.timeline(observed).withColumn("merge_no", F.lit(0)).schema
+    table = BatchTable(spark, path, schema, history.newest_timelines)
+    earlier = None
+    if merge_no := table.next_batch():
+        earlier = table.lookup(measured_keys(observed.select(*history.KEY).distinct()))
+    table.upsert(merge_no, history.timeline(observed, earlier).withColumn("merge_no", F.lit(merge_no)))
+    return history.validity_periods(table.read())
 
 
 def access_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from grantscope.workspace import output_folder
 
 def _replaying(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> Estate:
     """The estate in ``data_dir`` with ``tables`` as streams."""
-    estate = Estate.load(spark, data_dir)
+    estate = Estate.load(spark, data_dir).require(*tables)
     return estate.replace(**{table: replay(spark, data_dir, table, folder) for table in tables})
 
 

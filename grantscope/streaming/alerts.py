@@ -10,7 +10,7 @@ from grantscope.functions import rules as R
 from grantscope.operators.accounts import ACCOUNT_IDENTITY, orphan_accounts, require_directory
 from grantscope.operators.grants import active_projects
 from grantscope.operators.members import enabled_accounts, large_groups
-from grantscope.operators.skew import salted_join
+from grantscope.operators.skew import measured_keys, only_keys, salted_join
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 from grantscope.streaming.sinks import BatchTable, RunningJob, append_to_folder, for_each_batch
@@ -36,7 +36,8 @@ def alert_on_privileges(estate: Estate, job_dir: str, every: str | None = None)
 
     The estate's ``memberships`` and ``access_entries`` must be streams. Either side may come first
     by any time, so both have to be kept for good. They are kept as tables rather than as join
-    state, where all members of a group would sit in one partition.
+    state, where all members of a group would sit in one partition. A batch shuffles only the
+    stored rows of its own groups.
     """
     privileges = F.array(
         *(
@@ -71,8 +72,12 @@ def alert_on_privileges(estate: Estate, job_dir: str, every: str | None = None)
             hot = large_groups(some_members)
             return salted_join(some_members, some_entries, hot, "user_id").select(*alert_columns)
 
-        new_pairs = pairs(new_members, old_entries.union(new_entries))
-        alerts.upsert(batch_id, new_pairs.union(pairs(old_members, new_entries)))
+        def in_groups_of(new: DataFrame, stored: DataFrame) -> DataFrame:
+            return only_keys(stored, measured_keys(new.select(*GROUP).distinct()))
+
+        joined = pairs(new_members, in_groups_of(new_members, old_entries.union(new_entries)))
+        granted = pairs(in_groups_of(new_entries, old_members), new_entries)
+        alerts.upsert(batch_id, joined.union(granted))
 
     query = for_each_batch(arrivals, job_dir, raise_alerts, every)
     return RunningJob(query, alerts.read)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions.rules import SPARE_BIT
+from grantscope.functions.rules import APPROVE, SPARE_BIT
 from grantscope.operators.entitlements import (
     ENTITLEMENT,
     collapse,
@@ -13,11 +13,16 @@ from grantscope.operators.entitlements import (
     named_rights,
     normalize_names,
 )
-from grantscope.operators.grants import expand_to_members
+from grantscope.operators.grants import (
+    active_projects,
+    expand_to_members,
+    named_approvers,
+    process_runners,
+)
 from grantscope.operators.members import enabled_accounts, gate_entries, large_groups
-from grantscope.operators.skew import key_set, splittable
+from grantscope.operators.skew import measured_keys, only_keys, splittable
 from grantscope.sources.estate import Estate
-from grantscope.sources.schemas import ACCOUNT, GROUP
+from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
 from grantscope.streaming.sinks import BatchTable, RunningJob, for_each_batch
 from grantscope.workspace import materialize
 
@@ -32,22 +37,22 @@ def _latest(entitlements: DataFrame) -> DataFrame:
     return entitlements.withColumn("age", age).where("age = 1").drop("age")
 
 
-def _affected_members(
-    earlier: DataFrame, new: DataFrame, accounts: DataFrame, gate: DataFrame
-) -> DataFrame:
-    """All memberships under the logins that gained one, with ``passes_gate`` and ``is_new``.
+def _concerned_accounts(new: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All accounts under the logins that gained a membership, as they share entitlements."""
+    gainers = only_keys(accounts, measured_keys(new.select(*ACCOUNT).distinct()))
+    return only_keys(accounts, measured_keys(gainers.select("broker", "username").distinct()))
+
+
+def _with_gate(memberships: DataFrame, accounts: DataFrame, gate: DataFrame) -> DataFrame:
+    """Add the accounts' columns and ``passes_gate`` to memberships that are flagged ``is_new``.
 
     When an account first passes the execute gate, all its memberships count as new.
     """
-    seen = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    logins = key_set(new.join(accounts, ACCOUNT), "broker", "username")
     passing = (
-        seen.join(gate, GROUP, "left_semi")
-        .groupBy(*ACCOUNT)
-        .agg(F.min("is_new").alias("just_passed"))
+        only_keys(memberships, gate).groupBy(*ACCOUNT).agg(F.min("is_new").alias("just_passed"))
     )
-    holders = accounts.join(logins, logins.columns, "left_semi").join(passing, ACCOUNT, "left")
-    return seen.join(splittable(holders), ACCOUNT).withColumns(
+    holders = splittable(accounts.join(passing, ACCOUNT, "left"))
+    return memberships.join(holders, ACCOUNT).withColumns(
         {
             "passes_gate": F.col("just_passed").isNotNull(),
             "is_new": F.col("is_new") | F.col("just_passed").eqNullSafe(True),
@@ -55,25 +60,65 @@ def _affected_members(
     )
 
 
+class _StandingRights:
+    """What follows from the tables that stand still, worked out once for all batches."""
+
+    def __init__(self, estate: Estate) -> None:
+        unnamed = estate.access_entries.withColumn("user_id", F.lit(None).cast("long"))
+        self._rights = materialize(named_rights(estate.replace(access_entries=unnamed)))
+        self._approvers = named_approvers(estate)
+        self._approvals = materialize(
+            normalize_names(
+                process_runners(estate, [APPROVE])
+                .join(estate.lifecycle_states.select(*STATE, "project_id"), STATE)
+                .join(estate.user_groups.select(*GROUP, "group_name"), GROUP)
+                .join(active_projects(estate.projects), PROJECT)
+            ).distinct()
+        )
+        self._gate = materialize(gate_entries(estate).select(*GROUP).distinct())
+
+    def grants(self, memberships: DataFrame, accounts: DataFrame, ids: DataFrame) -> DataFrame:
+        """The grants through all ``memberships`` of some ``accounts``, whose keys are ``ids``.
+
+        An account on an approve list meets only its own groups, and those then meet the process.
+        """
+        groups = measured_keys(memberships.select(*GROUP).distinct())
+        named = (
+            only_keys(self._approvers, ids)
+            .distinct()
+            .join(memberships, ACCOUNT)
+            .join(only_keys(self._approvals, groups), [*PROCESS, "group_id"])
+            .withColumnRenamed("user_id", "named_user_id")
+        )
+        rights = only_keys(self._rights, groups).union(named.select(*self._rights.columns))
+        members = _with_gate(memberships, accounts, only_keys(self._gate, groups))
+        return expand_to_members(rights, members, large_groups(memberships))
+
+
 def maintain_entitlements(estate: Estate, job_dir: str, every: str | None = None) -> RunningJob:
     """Follow the estate's ``memberships``, a stream, while its other tables stand still.
 
-    The rights of each group are worked out once. A batch expands them only for the users that it
-    concerns, and writes only the entitlements to which one of its memberships contributes.
-    Rules never take access away, so nothing has to be deleted.
+    The rights of each group are worked out once. A batch shuffles only the stored rows of the users
+    and groups that it concerns, and writes only the entitlements to which one of its memberships
+    contributes. Rules never take access away, so nothing has to be deleted.
     """
     arrivals = estate.memberships.select(*ACCOUNT, "group_id")
     spark = arrivals.sparkSession
-    rights = materialize(named_rights(estate))
-    gate = materialize(gate_entries(estate).select(*GROUP).distinct())
+    standing = _StandingRights(estate)
     accounts = normalize_names(enabled_accounts(estate.accounts))
     seen = BatchTable(spark, f"{job_dir}/memberships", arrivals.schema)
     table = BatchTable(spark, f"{job_dir}/entitlements", _TABLE_SCHEMA, _latest)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier, new = seen.add_unseen(batch_id, batch)
-        members = _affected_members(earlier, new, accounts, gate)
-        grants = expand_to_members(rights, members, large_groups(earlier.union(new)))
+        concerned = _concerned_accounts(new, accounts)
+        ids = measured_keys(concerned.select(*ACCOUNT))
+        memberships = materialize(
+            only_keys(earlier, ids)
+            .withColumn("is_new", F.lit(False))
+            .union(new.withColumn("is_new", F.lit(True)))
+        )
+        grants = standing.grants(memberships, concerned, ids)
         marked = F.col("rules").bitwiseOR(F.when(F.col("is_new"), SPARE_BIT).otherwise(0))
         changed = (
             collapse(grants.withColumn("rules", marked))

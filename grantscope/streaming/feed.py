@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grantscope.config import ReviewConfig
 from grantscope.functions.text import is_unmapped
 from grantscope.operators.campaign import simple_campaign
+from grantscope.operators.history import with_load_time
 from grantscope.streaming.sinks import BatchTable, RunningJob, append_to_folder, for_each_batch
 
 _FEED_KEY = ["username", "project", "broker", "state_name", "application"]
@@ -31,6 +32,7 @@ def newest_rows(feed: DataFrame) -> DataFrame:
 
 def mirror_feed(feed: DataFrame, job_dir: str, every: str | None = None) -> RunningJob:
     """Keep a current copy of the review table. A late row never replaces a newer one."""
+    feed = with_load_time(feed)
     mirror = BatchTable(feed.sparkSession, f"{job_dir}/current_feed", feed.schema, newest_rows)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +94,7 @@ def track_loads(
     every: str | None = None,
 ) -> RunningJob:
     """Keep a table of each broker's loads. A late row can extend a load or unite two."""
-    spans = _spans(feed)
+    spans = _spans(with_load_time(feed))
     loads = BatchTable(feed.sparkSession, f"{job_dir}/loads", spans.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

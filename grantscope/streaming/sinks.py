@@ -12,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grantscope.session import scoped_defaults
+from grantscope.operators.skew import measured_keys, only_keys
+from grantscope.session import scoped_defaults, stream_partitions
 from grantscope.sources.schemas import Schema
 from grantscope.sources.versioned import VersionedFolder
+from grantscope.workspace import materialize
 
 # No job here may drop a late row, so there are no watermarks and state only grows. RocksDB keeps
 # it on disk, and uploads only each batch's changes.
@@ -47,7 +49,7 @@ def _start(
 ) -> StreamingQuery:
     """Start or resume a stream. It runs at the interval ``every``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with scoped_defaults(spark, _STATE_DEFAULTS):
+    with scoped_defaults(spark, _STATE_DEFAULTS), stream_partitions(spark):
         return writer.trigger(**trigger).start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
@@ -93,8 +95,13 @@ class BatchTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
+        return self.lookup(None, before_batch)
+
+    def lookup(self, keys: DataFrame | None, before_batch: int | None = None) -> DataFrame:
+        """``read`` for some ``measured_keys``. The other rows are dropped before any shuffle."""
         versions = self._folder.versions(as_of=before_batch)
         rows = self._folder.read_versions(versions, self._schema)
+        rows = rows if keys is None else only_keys(rows, keys)
         return self._merge(rows) if len(versions) > 1 else rows
 
     def compact(self, before_batch: int | None = None) -> None:
@@ -103,9 +110,13 @@ class BatchTable:
         if len(versions) > 1:
             self._folder.write(self.read(before_batch), "overwrite", number=versions[-1].number)
 
+    def next_batch(self) -> int:
+        """The id of the first batch that has not been written."""
+        return self._folder.latest()
+
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been written already."""
-        return self._folder.latest() > batch_id
+        return self.next_batch() > batch_id
 
     def _write_once(self, batch_id: int, rows: DataFrame, mode: str) -> None:
         if not self.has(batch_id):
@@ -123,6 +134,10 @@ class BatchTable:
 
     def add_unseen(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Insert those ``rows`` that the table lacks. Returns the earlier rows and the new ones."""
-        self.upsert(batch_id, rows.distinct().join(self.read(batch_id), rows.columns, "left_anti"))
+        arrived = materialize(rows.distinct())
+        if batch_id:
+            known = self.lookup(measured_keys(arrived), batch_id)
+            arrived = arrived.join(known, rows.columns, "left_anti")
+        self.upsert(batch_id, arrived)
         added = self._folder.versions(as_of=batch_id + 1)[-1:]
         return self.read(batch_id), self._folder.read_versions(added, self._schema)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from grantscope import ReviewConfig
@@ -99,3 +103,35 @@ def test_a_late_load_splits_a_run_and_a_repeated_load_changes_nothing(spark, dat
         (at(days=3), None, "READ;VIEW"),
     ]
     assert merge(late) == merge(late) == expected
+
+
+def test_a_merge_writes_only_its_entitlements_and_needs_their_time(spark, data_dir_of, out):
+    known = data_dir_of(stored_feed=[feed_row(username=name) for name in "abc"])
+    feed_analysis.access_history(spark, known, out)
+    undated = feed_row(username="a", user_attributes="external=Y;access=ADMIN", loaded_at=None)
+    with pytest.raises(Exception, match="no loaded_at"):
+        feed_analysis.access_history(spark, data_dir_of(stored_feed=[undated]), out)
+
+    merged = feed_analysis.access_history(spark, data_dir_of(stored_feed=[undated]), out, "2025-01-03")
+    assert rows(merged, "username", "valid_from", "valid_to", "rights") == [
+        ("a", at(days=0), at(days=2), "VIEW"),
+        ("a", at(days=2), None, "ADMIN"),
+        ("b", at(days=0), None, "VIEW"),
+        ("c", at(days=0), None, "VIEW"),
+    ]
+    written = VersionedFolder(spark, f"{out}/timeline").versions()[-1].path
+    assert set(pq.read_table(written)["username"].to_pylist()) == {"a"}
+
+
+def test_later_refreshes_write_only_their_broker(spark, messy_dir, out):
+    for broker in ("depot1", "a b/c=%d", "a b/c=%d"):
+        table = publishing.refresh_feed_slice(spark, messy_dir, out, broker, "%")
+
+    def is_refreshed(row: tuple) -> bool:
+        return row[2] in ("depot1", "a b/c=%d")
+
+    published = [row for row in sql_rows("publish_review_feed", messy_dir) if is_refreshed(row)]
+    kept = [row for row in sql_rows("stored_feed_texts", messy_dir) if not is_refreshed(row)]
+    assert sorted(rows(table), key=str) == sorted(published + kept, key=str)
+    written = pq.read_table(max(Path(out, "review_table").iterdir())).to_pylist()
+    assert {(row["application"], row["broker"]) for row in written} == {("SCM", "a b/c=%d")}

@@ -16,7 +16,16 @@ from grantscope.streaming import alerts, feed
 from grantscope.streaming.arrivals import replay, watch
 from grantscope.streaming.entitlements import maintain_entitlements
 from grantscope.streaming.sinks import BatchTable
-from tests.support import arrow_table, assert_matches, at, feed_row, in_parallel, rows
+from tests.support import (
+    arrow_table,
+    assert_matches,
+    at,
+    entry,
+    feed_row,
+    in_parallel,
+    rows,
+    shuffled_rows,
+)
 
 # For each statement: the tables that arrive as streams, and how to start the job on an estate.
 STREAMS = {
@@ -114,3 +123,34 @@ def test_a_live_stream_can_be_read_between_its_batches(spark, tmp_path, out):
             assert rows(job.read(), "loaded_at") == [(at(days=newest),)]
     finally:
         job.query.stop()
+
+
+def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, data_dir_of, tmp_path):
+    users, teams = range(3000), range(300)
+    entries = [entry("project", team, team, can_update="Y") for team in teams]
+    data_dir = data_dir_of(
+        accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
+        user_groups=[("b", team, "Team") for team in teams],
+        projects=[("b", team, f"P{team}", "Y") for team in teams],
+        lifecycle_states=[("b", team, team, "Dev") for team in teams],
+        access_entries=entries,
+    )
+
+    def last_batch(name: str, history: int) -> int:
+        tables, start = STREAMS[name]
+        folder = tmp_path / f"{name}-{history}"
+        earlier = {"memberships": [("b", no, no // 10) for no in users[1:history]], "access_entries": entries}
+        for number, batch in enumerate([earlier, {"memberships": [("b", 0, 0)]}]):
+            for table, records in batch.items():
+                (folder / table).mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(table, records), folder / table / f"{number}.parquet")
+            arriving = {table: watch(spark, str(folder / table), table) for table in tables}
+            job = start(Estate.load(spark, data_dir).replace(**arriving), str(folder / "job"))
+            job.query.awaitTermination()
+        assert job.read().count() == history
+        return shuffled_rows(spark, job.query.runId)
+
+    names = ["collapse_entitlements", "privileged_grants"]
+    moved = in_parallel({(name, size): partial(last_batch, name, size) for name in names for size in (10, 3000)})
+    for name in names:
+        assert 0 < moved[name, 3000].result() <= moved[name, 10].result() + 20 < len(teams)
