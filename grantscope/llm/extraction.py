@@ -9,6 +9,7 @@ nothing from other pages, so the work is one pass without a shuffle.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from grantscope.llm.page_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # Sentence punctuation of the Latin, Arabic, Devanagari and CJK scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
-# What remains of a text's length in a link, under each margin name, and outside each landmark.
-_LINK_WEIGHT, _MARGIN_WEIGHT, _OUTSIDE_WEIGHT = 0.05, 1e-4, 0.02
+# How much text counts in a link, and within each of the landmarks ``article`` and ``main``.
+_LINK_WEIGHT, _LANDMARK_WEIGHT = 0.05, 200
 
 
 def _numbered(items: list[TagPath | None]) -> np.ndarray:
@@ -28,11 +29,25 @@ def _numbered(items: list[TagPath | None]) -> np.ndarray:
     return np.array([numbers.setdefault(item, len(numbers)) for item in items])
 
 
+def _outside_margins(blocks: list[Block]) -> list[Block]:
+    """Drop the blocks of adverts, comments and the like.
+
+    A name such as ``with-sidebar``, or a form, may instead describe a wrapper of the article. That
+    is taken to be so where it holds the headline, or regions that make up the whole page.
+    """
+    headed = {block.path.margin for block in blocks if block.path.tag == "h1"}
+    wrappers = {None, *(margin for margin in headed if margin and not margin.is_header)}
+    if not any(block.path.margin in wrappers for block in blocks):
+        regions = Counter(margin for margin, _ in {(one.path.margin, one.path.region) for one in blocks})
+        wrappers = {margin for margin in regions if regions[margin] > 1 and not margin.outer}
+    return [block for block in blocks if block.path.margin in wrappers]
+
+
 def _path_ratios(blocks: list[Block], paths: np.ndarray) -> np.ndarray:
     """Per path: its length and punctuation in all, and the same two for each of its blocks."""
     totals = np.zeros((paths.max() + 1, 2))
     for block, path in zip(blocks, paths):
-        weight = _MARGIN_WEIGHT**block.path.margins / _OUTSIDE_WEIGHT ** len(block.path.landmarks)
+        weight = _LANDMARK_WEIGHT ** len(block.path.landmarks)
         weight *= 1 - (1 - _LINK_WEIGHT) * block.link_share
         totals[path, 0] += weight * len(block.text)
         totals[path, 1] += weight * (len(_PUNCTUATION.findall(block.text)) + 0.5)
@@ -61,21 +76,22 @@ def _smoothed(blocks: list[Block], ratios: np.ndarray) -> np.ndarray:
             lender = first[path.outer]
         elif path.tag in HEADINGS and following.outer and following.outer in (path.region, path.outer):
             lender = place + 1
-        if lender is not None and path.margins <= blocks[lender].path.margins:
+        if lender is not None:
             lent = smoothed[lender] * (1 - blocks[place].link_share) ** 4
             smoothed[place] = np.maximum(smoothed[place], lent)
     return smoothed
 
 
-def _content(blocks: list[Block], threshold: float) -> list[Block]:
+def _article(html: str, threshold: float) -> str:
+    blocks = _outside_margins(read_blocks(html))
     if not blocks:
-        return []
+        return ""
     paths = _numbered([block.path for block in blocks])
     smoothed = _smoothed(blocks, _path_ratios(blocks, paths)[paths])
     fused = (smoothed ** (1 / smoothed.shape[1])).prod(axis=1)
     scores = np.bincount(paths, fused) / np.bincount(paths)
     selected = scores >= threshold * scores.max()
-    return [block for block, path in zip(blocks, paths) if selected[path]]
+    return "\n".join(block.text for block, path in zip(blocks, paths) if selected[path])
 
 
 def main_text(html: Column, threshold: float = 0.75) -> Column:
@@ -89,7 +105,6 @@ def main_text(html: Column, threshold: float = 0.75) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        articles = (_content(read_blocks(page.as_py() or ""), threshold) for page in pages)
-        return pa.array(("\n".join(block.text for block in blocks) for blocks in articles), pa.string())
+        return pa.array([_article(page.as_py() or "", threshold) for page in pages], pa.string())
 
     return extract(html.cast("string"))

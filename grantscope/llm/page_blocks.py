@@ -33,13 +33,17 @@ _ENDED_BY = {
 }
 # Words in a class, id or role by which authors mark what is not the article.
 _MARGIN_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog discussion footer menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
+_HEADER_WORDS = frozenset("banner header masthead".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
+# Python refuses to read a number of thousands of digits, which is no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -50,33 +54,37 @@ class TagPath:
         tag: The last element's.
         region: The path of the innermost element that lays out a region of the page.
         outer: The region around that one.
-        margins: How many of its elements are named as menus, adverts, comments and the like.
+        margin: The path of the innermost element named as a header, advert, comment or the like.
+        is_header: Whether the last element is a header outside the page's landmarks.
         landmarks: Which of ``article`` and ``main`` it passes through.
     """
 
     tag: str = ""
     region: TagPath | None = None
     outer: TagPath | None = None
-    margins: int = 0
+    margin: TagPath | None = None
+    is_header: bool = False
     landmarks: frozenset[str] = frozenset()
     children: dict[tuple[str, ...], TagPath] = field(default_factory=dict)
 
     def child(self, tag: str, names: tuple[str, ...]) -> TagPath:
         """The path that goes on into an element."""
-        if (path := self.children.get((tag, *names))) is None:
-            in_article = "article" in self.landmarks
-            is_margin = (
-                tag == "form"
-                or (tag == "article" and in_article)
-                or (not self.landmarks and "header" in (tag, *names))
-                or not _MARGIN_WORDS.isdisjoint(names)
-            )
-            landmarks = self.landmarks | ({tag} & {"article", "main"})
-            path = TagPath(tag, self.region, self.outer, self.margins + is_margin, landmarks)
-            continues_text = tag in _TEXT_TAGS or (tag == "section" and in_article)
-            if is_margin or not continues_text or (tag == "td" and names and not in_article):
-                path.region, path.outer = path, self.region
-            self.children[(tag, *names)] = path
+        if path := self.children.get((tag, *names)):
+            return path
+        in_article = "article" in self.landmarks
+        is_header = not self.landmarks and not _HEADER_WORDS.isdisjoint((tag, *names))
+        landmarks = self.landmarks | ({tag} & {"article", "main"})
+        path = TagPath(tag, self.region, self.outer, self.margin, is_header, landmarks)
+        is_aside = tag == "form" or (tag == "article" and in_article)
+        if tag == "main":
+            path.margin = None
+        elif is_header or is_aside or not _MARGIN_WORDS.isdisjoint(names):
+            path.margin = path
+        continues_text = tag in _TEXT_TAGS or (tag == "section" and in_article)
+        is_layout_cell = tag == "td" and names and not in_article
+        if path.margin is path or is_layout_cell or not continues_text:
+            path.region, path.outer = path, self.region
+        self.children[(tag, *names)] = path
         return path
 
 
@@ -103,7 +111,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or tag in ("br", "hr"):
-            self.end_block()
+            self._end_block()
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         if is_block:
@@ -126,7 +134,7 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
@@ -135,6 +143,16 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the base class fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
+    def close(self) -> None:
+        """End the page. Markup that is cut off by the end is not text."""
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
+        self._end_block()
+
     def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
             ended = self._open.pop()[0]
@@ -142,7 +160,7 @@ class _BlockReader(HTMLParser):
             if ended == tag:
                 return
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Make a block of the text since the last boundary, unless it is blank."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -167,7 +185,6 @@ def read_blocks(html: str) -> list[Block]:
     marginal, such as ``nav`` and ``footer``, have no blocks. Missing end tags are forgiven.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
-    reader.end_block()
     return reader.blocks
