@@ -29,7 +29,8 @@ class Training:
         batch_size: The examples in a step.
         rate: The AdaGrad step size of the weights.
         factor_rate: That of the factors.
-        sparsity: The L1 penalty of the weights, which keeps most of them at 0.
+        sparsity: The L1 penalty of the weights, which keeps most of them at 0. It is scaled by the
+            root of the number of examples, as chance correlations are.
         shrinkage: The L2 penalty of the factors.
         seed: Chooses the first factors and the batches.
     """
@@ -40,7 +41,7 @@ class Training:
     batch_size: int = 256
     rate: float = 2.0
     factor_rate: float = 0.5
-    sparsity: float = 0.07
+    sparsity: float = 0.003
     shrinkage: float = 0.1
     seed: int = 0
 
@@ -143,6 +144,7 @@ def fit(
     relevance = _relevance(TermSets.of(sets), labels)
     batch_size = min(training.batch_size, len(sets))
     share = batch_size / len(sets)
+    penalties = training.sparsity * np.sqrt(len(sets)) * share / relevance**2
     emphasis = 0.5 / np.where(labels, labels.mean(), 1 - labels.mean())
     bias = _AdaGrad(model.bias, training.rate)
     weights = _AdaGrad(model.weights, training.rate * relevance**2)
@@ -156,7 +158,7 @@ def fit(
             errors = (current.probabilities(batch) - labels[chosen]) * emphasis[chosen]
             bias.descend(errors.sum())
             slope = np.bincount(batch.rows, errors[batch.owners], size)
-            weights.descend(slope, training.sparsity * share / relevance**2)
+            weights.descend(slope, penalties)
             pair_errors = (errors / np.maximum(batch.total(), 1))[batch.owners]
             for factor, optimiser in zip(factors, optimisers):
                 own = factor[batch.rows]

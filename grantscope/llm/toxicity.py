@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm.documents import measured_keys, plain_words
+from grantscope.llm.documents import plain_words
 from grantscope.llm.factorization import FactorizationMachine, TermSets, Training, fit
 from grantscope.llm.sampling import sample_per_class
+from grantscope.operators.skew import measured_keys
 
 THRESHOLD = 0.5
 _TEXTS_AT_ONCE = 256
@@ -69,7 +70,7 @@ def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_label: int = 6000,
-    stem_length: int = 5,
+    stem_length: int = 4,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with a ``toxic`` of 1 or 0.
