@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from grantscope.llm import hamming
 from grantscope.llm.documents import document_key, plain_words, without_documents
-from grantscope.llm.ordering import with_running_total
 from grantscope.llm.sliding_simhash import FINGERPRINT_BITS, MAX_WINDOW_PAIRS, window_fingerprints
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import splittable, with_running_total
 from grantscope.workspace import materialize, materialize_counting
 
 _PART_WORDS = MAX_WINDOW_PAIRS + 1
@@ -53,7 +52,7 @@ class Matching:
     min_similarity: float = 0.8
     radius: int = 9
     stride: int = 4
-    index_rows: int = 4_000_000
+    index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 2 <= self.shingle_words <= _PART_WORDS // 2:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.ordering import first_per_group
 from grantscope.llm.sampling import sample_per_class
+from grantscope.operators.skew import first_per_group
 
 UNDETERMINED = "und"
 
@@ -140,7 +140,7 @@ def learn_profiles(
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 0)
     )
-    ranked = first_per_group(totals, "lang", [F.desc("count"), "gram"], profile_size)
+    ranked = first_per_group(totals, ["lang"], [F.desc("count"), "gram"], profile_size)
     return LanguageProfiles.of(ranked.select("lang", "gram", F.col("rank") - 1).collect(), profile_size)
 
 

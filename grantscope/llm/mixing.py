@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.documents import document_key, word_count
-from grantscope.llm.ordering import with_running_total
+from grantscope.operators.skew import with_running_total
 from grantscope.workspace import materialize
 
 # Adds the column ``weight`` to a table with one row for each ``source``.
@@ -114,7 +114,7 @@ def _schedule(sized: DataFrame, budget: float, seed: int) -> DataFrame:
         .withColumn("draw", F.xxhash64("document", "epoch", F.lit(seed)))
     )
     timed = (
-        with_running_total(queues, "served", size, ["epoch", "draw", "document"], per="source")
+        with_running_total(queues, "served", size, ["epoch", "draw", "document"], ["source"])
         .where(F.col("served") - size < target)
         .select("document", size, "epoch", (F.col("served") / target).alias("finish"))
     )

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.ordering import first_per_group, with_running_total
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import first_per_group, splittable, with_running_total
 from grantscope.workspace import LoopState, materialize, materialize_counting
 
 _FIRST_CIRCLE_SIZE = 1024
@@ -110,12 +109,12 @@ def _best_edges(offers: DataFrame, degree: int) -> DataFrame:
     merged = offers.groupBy("node", "neighbour").agg(
         F.max("score").alias("score"), F.min("fresh").alias("fresh")
     )
-    return first_per_group(merged, "node", [F.desc("score"), "neighbour"], degree)
+    return first_per_group(merged, ["node"], [F.desc("score"), "neighbour"], degree)
 
 
 def _circles(edges: DataFrame, degree: int) -> DataFrame:
     """Each node's neighbours and the nearest of the nodes that have it as theirs."""
-    inward = first_per_group(edges, "neighbour", [F.desc("score"), "node"], degree)
+    inward = first_per_group(edges, ["neighbour"], [F.desc("score"), "node"], degree)
     return (
         edges.select(F.col("node").alias("circle"), F.col("neighbour").alias("node"), "fresh")
         .union(inward.select("neighbour", "node", "fresh"))

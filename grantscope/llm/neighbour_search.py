@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.neighbour_graph import NeighbourGraph, as_matrix, usable_vectors
-from grantscope.llm.ordering import first_per_group
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import first_per_group, splittable
 from grantscope.workspace import LoopState, materialize
 
 log = logging.getLogger(__name__)
@@ -147,7 +146,7 @@ def _recall(searches: DataFrame, graph: NeighbourGraph, k: int) -> float:
         yield pa.record_batch({"row": np.indices(costs.shape)[0].ravel(), "cost": costs.ravel()})
 
     exact = graph.nodes.select("vector").mapInArrow(lowest_costs, "row long, cost double")
-    limits = first_per_group(exact, "row", ["cost"], k).groupBy("row").max("cost").collect()
+    limits = first_per_group(exact, ["row"], ["cost"], k).groupBy("row").max("cost").collect()
     hits = (cost <= limit + _ROUNDING * abs(limit) for row, limit in limits for cost in sample[row].costs)
     return sum(hits) / (len(sample) * min(k, graph.size))
 
@@ -162,7 +161,7 @@ def _ranked(asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int
     order = [F.desc("score"), "vec_id"]
     limit = F.coalesce(F.get("beam", k)["cost"], F.lit(math.inf))
     finalists = F.filter("beam", lambda met: met.cost <= limit + _ROUNDING * F.abs(limit))
-    holders = first_per_group(graph.rows, "vector", ["vec_id"], k + 1).drop("rank")
+    holders = first_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).drop("rank")
     scored = (
         searches.select("search", F.col("vector").alias("query"), F.explode(finalists["node"]).alias("node"))
         .join(graph.nodes, "node")
@@ -170,11 +169,11 @@ def _ranked(asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int
         .join(splittable(holders), "vector")
         .drop("vector")
     )
-    best = first_per_group(scored, "search", order, k + 1).drop("rank")
+    best = first_per_group(scored, ["search"], order, k + 1).drop("rank")
     answered = asked.join(splittable(best), "search")
     if skip_own:
         answered = answered.where(F.col("query_id") != F.col("vec_id"))
-    return first_per_group(answered, "query_id", order, k).select("query_id", "rank", "vec_id", "score")
+    return first_per_group(answered, ["query_id"], order, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(

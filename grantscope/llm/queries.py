@@ -27,6 +27,20 @@ URL_RULES = (
     UrlRule.for_site("block", "example.com", "/de/"),
     UrlRule.for_site("allow", "org", "/fr/"),
 )
+# The result of ``url_verdicts`` in DuckDB SQL, for hosts without capitals beyond A to Z.
+URL_VERDICTS_SQL = """
+SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+LEFT JOIN (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+) rules (verdict, site, prefix) ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 

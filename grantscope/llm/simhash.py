@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from grantscope.llm import hamming
-from grantscope.llm.documents import document_key, measured_keys, without_documents
+from grantscope.llm.documents import document_key, without_documents
 from grantscope.operators.components import connected_components
-from grantscope.operators.skew import splittable
+from grantscope.operators.skew import measured_keys, splittable
 from grantscope.workspace import materialize, materialize_counting
 
 HASH_SEED = 42
