@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from grantscope.operators.skew import measured_keys
 
 
+def valid_text(text: Column) -> Column:
+    """A text that Python can read: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def plain_words(text: Column) -> Column:
-    """The lower-cased runs of letters, marks and digits of a text; none if it is null."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    """The runs of letters, marks and digits of a text, in a form that upper-casing keeps."""
+    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ß"), F.lit("ss"))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 

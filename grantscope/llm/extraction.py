@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from grantscope.llm.documents import valid_text
 from grantscope.llm.page_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # Sentence punctuation of the Latin, Arabic, Devanagari and CJK scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
-# How much text counts in a link, and within each of the landmarks ``article`` and ``main``.
-_LINK_WEIGHT, _LANDMARK_WEIGHT = 0.05, 200
+# How much text counts in a link, under a headline, and in each of ``article`` and ``main``.
+_LINK_WEIGHT, _HEADLINE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 6, 200
+# A path with more of its text in links than this is a list of links.
+_LINK_LIST_SHARE = 0.8
 
 
 def _numbered(items: list[TagPath | None]) -> np.ndarray:
@@ -38,58 +41,74 @@ def _outside_margins(blocks: list[Block]) -> list[Block]:
     headed = {block.path.margin for block in blocks if block.path.tag == "h1"}
     wrappers = {None, *(margin for margin in headed if margin and not margin.is_header)}
     if not any(block.path.margin in wrappers for block in blocks):
-        regions = Counter(margin for margin, _ in {(one.path.margin, one.path.region) for one in blocks})
+        regions = Counter(region.margin for region in {block.path.region for block in blocks})
         wrappers = {margin for margin in regions if regions[margin] > 1 and not margin.outer}
     return [block for block in blocks if block.path.margin in wrappers]
 
 
-def _path_ratios(blocks: list[Block], paths: np.ndarray) -> np.ndarray:
+def _headlines(blocks: list[Block]) -> dict[TagPath | None, int]:
+    """The regions that stand under a headline, each with the place of that headline.
+
+    A headline heads its own region. If nothing else is in that region, it also heads the regions
+    within it, or else the one that comes next.
+    """
+    sizes = Counter(block.path.region for block in blocks)
+    headed, latest, home = {}, None, None
+    for place, block in enumerate(blocks):
+        path = block.path
+        if path.tag == "h1":
+            latest, home = place, path.region
+            headed.setdefault(home, place)
+        elif latest is not None and home and sizes[home] == 1:
+            if path.outer is home or (place == latest + 1 and path.outer is home.outer):
+                headed.setdefault(path.region, latest)
+    return headed
+
+
+def _path_ratios(blocks: list[Block], paths: np.ndarray, headed: dict) -> np.ndarray:
     """Per path: its length and punctuation in all, and the same two for each of its blocks."""
     totals = np.zeros((paths.max() + 1, 2))
     for block, path in zip(blocks, paths):
         weight = _LANDMARK_WEIGHT ** len(block.path.landmarks)
+        weight *= _HEADLINE_WEIGHT if block.path.region in headed else 1
         weight *= 1 - (1 - _LINK_WEIGHT) * block.link_share
         totals[path, 0] += weight * len(block.text)
         totals[path, 1] += weight * (len(_PUNCTUATION.findall(block.text)) + 0.5)
     return np.hstack([totals, totals / np.bincount(paths)[:, None]])
 
 
-def _smoothed(blocks: list[Block], ratios: np.ndarray) -> np.ndarray:
-    """Let the weak paths of an article, like headings and lists, share in its strong ones.
+def _smoothed(blocks: list[Block], ratios: np.ndarray, headed: dict) -> np.ndarray:
+    """Let the weak blocks of an article, like headings and lists, share in its strong ones.
 
-    Across the tree, the paths of one region all take its best ratios. Along the page, a block
-    enclosed by a region that it lies in takes that region's ratios, and a heading those of the
-    text that it introduces.
+    Across the tree, the blocks of one region all take its best ratios. Along the page, so does all
+    that lies between the strongest region's headline, or else its first block, and its last.
     """
     regions = _numbered([block.path.region for block in blocks])
     best = np.zeros((regions.max() + 1, ratios.shape[1]))
     np.maximum.at(best, regions, ratios)
     smoothed = best[regions]
-    first, last = {}, {}
-    for place, block in enumerate(blocks):
-        first.setdefault(block.path.region, place)
-        last[block.path.region] = place
-    for place in reversed(range(len(blocks) - 1)):
-        path, following = blocks[place].path, blocks[place + 1].path
-        lender = None
-        if first.get(path.outer, place) < place < last[path.outer]:
-            lender = first[path.outer]
-        elif path.tag in HEADINGS and following.outer and following.outer in (path.region, path.outer):
-            lender = place + 1
-        if lender is not None:
-            lent = smoothed[lender] * (1 - blocks[place].link_share) ** 4
-            smoothed[place] = np.maximum(smoothed[place], lent)
+    first, last = np.flatnonzero(regions == _fused(best).argmax())[[0, -1]]
+    smoothed[min(first, headed.get(blocks[first].path.region, first)) : last] = smoothed[last]
     return smoothed
 
 
+def _fused(ratios: np.ndarray) -> np.ndarray:
+    return (ratios ** (1 / ratios.shape[1])).prod(axis=1)
+
+
 def _article(html: str, threshold: float) -> str:
     blocks = _outside_margins(read_blocks(html))
     if not blocks:
         return ""
-    paths = _numbered([block.path for block in blocks])
-    smoothed = _smoothed(blocks, _path_ratios(blocks, paths)[paths])
-    fused = (smoothed ** (1 / smoothed.shape[1])).prod(axis=1)
-    scores = np.bincount(paths, fused) / np.bincount(paths)
+    paths, headed = _numbered([block.path for block in blocks]), _headlines(blocks)
+
+    def per_path(values: list[float] | np.ndarray) -> np.ndarray:
+        return np.bincount(paths, values) / np.bincount(paths)
+
+    ratios = _path_ratios(blocks, paths, headed)
+    linked = per_path([0 if block.path.tag in HEADINGS else block.link_share for block in blocks])
+    shared = per_path(_fused(_smoothed(blocks, ratios[paths], headed)))
+    scores = np.where(linked > _LINK_LIST_SHARE, _fused(ratios), shared)
     selected = scores >= threshold * scores.max()
     return "\n".join(block.text for block, path in zip(blocks, paths) if selected[path])
 
@@ -105,6 +124,6 @@ def main_text(html: Column, threshold: float = 0.75) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([_article(page.as_py() or "", threshold) for page in pages], pa.string())
+        return pa.array([_article(page.as_py(), threshold) for page in pages], pa.string())
 
-    return extract(html.cast("string"))
+    return extract(valid_text(html))

@@ -16,6 +16,8 @@ _TEXT_TAGS = HEADINGS | frozenset(
 _REGION_TAGS = frozenset("article center div fieldset form header main section".split())
 _MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
 _BLOCK_TAGS = _TEXT_TAGS | _REGION_TAGS | _MARGIN_TAGS
+# A box without a name is told from its siblings by which of these it holds.
+_TELLING_TAGS = frozenset("br h1 p".split())
 # Elements whose content is not read as text, and those that have no content.
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe label noscript object script select style svg template textarea
@@ -52,7 +54,7 @@ class TagPath:
 
     Attributes:
         tag: The last element's.
-        region: The path of the innermost element that lays out a region of the page.
+        region: The path of the innermost element that lays out the page. An article is one.
         outer: The region around that one.
         margin: The path of the innermost element named as a header, advert, comment or the like.
         is_header: Whether the last element is a header outside the page's landmarks.
@@ -80,9 +82,8 @@ class TagPath:
             path.margin = None
         elif is_header or is_aside or not _MARGIN_WORDS.isdisjoint(names):
             path.margin = path
-        continues_text = tag in _TEXT_TAGS or (tag == "section" and in_article)
-        is_layout_cell = tag == "td" and names and not in_article
-        if path.margin is path or is_layout_cell or not continues_text:
+        lays_out = tag in _REGION_TAGS or (tag == "td" and names)
+        if path.margin is path or (lays_out and not in_article):
             path.region, path.outer = path, self.region
         self.children[(tag, *names)] = path
         return path
@@ -97,39 +98,52 @@ class Block:
     link_share: float
 
 
+@dataclass(eq=False, slots=True)
+class _Element:
+    """A block element. Its path is known only at the end, as it may depend on what it ``holds``."""
+
+    parent: _Element | None
+    tag: str = ""
+    names: tuple[str, ...] = ()
+    holds: set[str] = field(default_factory=set)
+    path: TagPath | None = None
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        # The open elements with their paths. Within one that is not read, the path is None.
-        self._open: list[tuple[str, TagPath | None]] = [("", TagPath())]
+        self._elements = [_Element(None, path=TagPath())]
+        self._texts: list[tuple[_Element, str, float]] = []
+        # The open tags, each with its innermost block element, or None within one that is not read.
+        self._open: list[tuple[str, _Element | None]] = [("", self._elements[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._path: TagPath | None = None
+        self._holder: _Element | None = None
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or tag in ("br", "hr"):
             self._end_block()
-        if tag in _VOID_TAGS or tag in ("html", "head", "body"):
-            return
         if is_block:
             self._end("p")
             while self._open[-1][0] in _ENDED_BY.get(tag, ()):
                 self._end(self._open[-1][0])
         elif tag == "a":
             self._end("a")
-        path = self._open[-1][1]
+        element = self._open[-1][1]
+        if element and tag in _TELLING_TAGS:
+            element.holds.add(tag)
+        if tag in _VOID_TAGS or tag in ("html", "head", "body"):
+            return
         if tag in _UNREAD_TAGS or tag in _MARGIN_TAGS or any(map(_hides, attrs)):
-            path = None
-        elif path:
-            names = _names(attrs)
-            if is_block:
-                path = path.child(tag, () if tag in HEADINGS else names)
-            elif not _MARGIN_WORDS.isdisjoint(names) and not self._open_tags["pre"]:
-                path = None
-        self._open.append((tag, path))
+            element = None
+        elif element and is_block:
+            element = _Element(element, tag, () if tag in HEADINGS else _names(attrs))
+            self._elements.append(element)
+        elif not _MARGIN_WORDS.isdisjoint(_names(attrs)) and not self._open_tags["pre"]:
+            element = None
+        self._open.append((tag, element))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -138,8 +152,8 @@ class _BlockReader(HTMLParser):
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if path := self._open[-1][1]:
-            self._path = path
+        if element := self._open[-1][1]:
+            self._holder = element
             self._pieces.append(data)
             self._linked += len(data) if self._open_tags["a"] else 0
 
@@ -147,11 +161,16 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class fails on unknown keywords."""
         return self.parse_bogus_comment(start, report)
 
-    def close(self) -> None:
-        """End the page. Markup that is cut off by the end is not text."""
+    def finish(self) -> list[Block]:
+        """End the page and return its blocks. Markup that is cut off by the end is not text."""
         if not _UNFINISHED_MARKUP.match(self.rawdata):
-            super().close()
+            self.close()
         self._end_block()
+        for element in self._elements[1:]:
+            is_anonymous = element.tag in ("div", "td") and not element.names
+            names = tuple(sorted(element.holds)) if is_anonymous else element.names
+            element.path = element.parent.path.child(element.tag, names)
+        return [Block(element.path, text, share) for element, text, share in self._texts]
 
     def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -164,7 +183,7 @@ class _BlockReader(HTMLParser):
         """Make a block of the text since the last boundary, unless it is blank."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._path, text, min(1.0, self._linked / len(text))))
+                self._texts.append((self._holder, text, min(1.0, self._linked / len(text))))
             self._pieces, self._linked = [], 0
 
 
@@ -186,5 +205,4 @@ def read_blocks(html: str) -> list[Block]:
     """
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
-    reader.close()
-    return reader.blocks
+    return reader.finish()

@@ -43,6 +43,21 @@ PAGES = {
         <div class="qe"><p>All ours, since 1900.</div>""",
         ARTICLE,
     ),
+    "no names, and comments longer than the article": (
+        f"""<div><div>{MENU}</div><div>{BODY}<ol><li><a href=/a>{SECOND}</a></ol></div>
+        <div><div><p>{REMARK}</div><div><p>{FIRST}</div></div><div><p>All ours.</div></div>""",
+        ARTICLE,
+    ),
+    "a box for each paragraph": (
+        f"""<div class=z>{MENU}</div><div class=y><h1>Flood</h1><div class=x>In brief.</div>
+        <div class=w>{FIRST}</div><div class=w>{SECOND}</div><div class=w>End</div></div>
+        <div class=v>All ours, since 1900.</div>""",
+        f"Flood\nIn brief.\n{FIRST}\n{SECOND}\nEnd",
+    ),
+    "plain table": (
+        f"<table><tr><td><a href=/>Home</a><td>{FIRST}<br>End<tr><td>All ours.</table>",
+        f"{FIRST}\nEnd",
+    ),
     "table layout in a form": (
         f"<form><table><tr><td class=left>{MENU}<td class=middle>{BODY}</table></form>",
         ARTICLE,
