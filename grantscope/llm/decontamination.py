@@ -187,11 +187,13 @@ def _scan(
 
 def _cheapest_blocks(radius: int, windows: int) -> list[hamming.Segment]:
     """The cut with the fewest lookups and chance matches among ``windows`` of one size."""
+
+    def cost(cut: list[hamming.Segment]) -> float:
+        cache_misses = math.log2(hamming.ball_total(cut))
+        return len(cut) + hamming.chance_matches(cut, windows) + cache_misses
+
     cuts = hamming.segmentations(FINGERPRINT_BITS, radius)
-    return min(
-        (cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS),
-        key=lambda cut: len(cut) + hamming.chance_matches(cut, windows) + math.log2(hamming.ball_total(cut)),
-    )
+    return min((cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS), key=cost)
 
 
 def benchmark_passages(
@@ -216,7 +218,8 @@ def benchmark_passages(
     for number, stride, sizes in scans:
         chosen = parts.where((scan == number) & (F.col("stride") == stride))
         found.append(_scan(docs, chosen, stride, sorted(sizes), blocks, matching))
-    closest = F.min_by(F.struct("first_word", "n_words", "similarity"), F.struct(-F.col("similarity"), "first_word", "n_words"))
+    passage = F.struct("first_word", "n_words", "similarity")
+    closest = F.min_by(passage, F.struct(-F.col("similarity"), passage))
     return (
         reduce(lambda left, right: left.union(right), found)
         .groupBy("document", "item_id")

@@ -121,14 +121,14 @@ AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR
 WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/.""",
 }
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """Each known text as ``(licence, kind, text)``: full texts, with or without title, and notices."""
+    """Each known text as ``(licence, kind, text)``: notices, and full texts with any title."""
     yield ALL_RIGHTS_RESERVED, "restricted", "All rights reserved."
     for licence, (kind, names) in LICENCES.items():
         yield licence, kind, f"SPDX-License-Identifier: {licence}"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.llm.documents import valid_text
 from grantscope.llm.sampling import sample_per_class
 from grantscope.operators.skew import first_per_group
 
@@ -39,12 +40,16 @@ def _count_grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = singles[:-1] << _CODE_BITS | singles[1:]
     triples = pairs[:-1] << _CODE_BITS | singles[2:]
     singles, pairs = singles[:_CHARACTERS_AT_ONCE], pairs[:_CHARACTERS_AT_ONCE]
-    return np.unique(np.concatenate([singles[singles != _SPACE], pairs, triples]), return_counts=True)
+    grams = np.concatenate([singles[singles != _SPACE], pairs, triples])
+    return np.unique(grams, return_counts=True)
 
 
-def _gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a whole text, shortest and lowest first, and their counts."""
-    codes = _letter_runs(text or "")
+def _gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a whole text, shortest and lowest first, and their counts.
+
+    A long text is counted in pieces, which overlap by the two characters that a triple needs.
+    """
+    codes = _letter_runs(text)
     pieces = [
         _count_grams(codes[start : start + _CHARACTERS_AT_ONCE + 2])
         for start in range(0, len(codes), _CHARACTERS_AT_ONCE)
@@ -56,7 +61,7 @@ def _gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.bincount(places, counts).astype(np.int64)
 
 
-def _profile(text: str | None, size: int) -> np.ndarray:
+def _profile(text: str, size: int) -> np.ndarray:
     grams, counts = _gram_counts(text)
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
@@ -120,28 +125,30 @@ class LanguageProfiles:
         def nearest(texts: pa.Array) -> pa.Array:
             return pa.array([self._nearest(_profile(one.as_py(), size)) for one in texts], verdict)
 
-        return nearest(text.cast("string"))
+        return nearest(valid_text(text))
 
 
 def learn_profiles(
-    examples: DataFrame, profile_size: int = 2000, examples_per_language: int = 2000
+    examples: DataFrame, profile_size: int = 1000, examples_per_language: int = 2000
 ) -> LanguageProfiles:
     """Learn a profile for each ``lang`` from the n-gram counts of its ``text``.
 
     About ``examples_per_language`` whole texts of a language are used, chosen by ``doc_id``, or all
     if it has no more. Rows without a language or without letters teach nothing, and a repeated row
-    counts each time. Only the profiles reach the driver.
+    counts each time. Only the profiles are collected.
     """
-    sample = sample_per_class(examples.select("doc_id", "text", "lang"), "lang", examples_per_language)
+    labelled = examples.select("doc_id", valid_text(examples["text"]).alias("text"), "lang")
+    sample = sample_per_class(labelled, "lang", examples_per_language)
     counts = F.arrow_udf(_gram_count_lists, "array<struct<gram: long, count: long>>")
     totals = (
-        sample.select("lang", F.inline_outer(counts(F.col("text").cast("string"))))
+        sample.select("lang", F.inline_outer(counts("text")))
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 0)
     )
     ranked = first_per_group(totals, ["lang"], [F.desc("count"), "gram"], profile_size)
-    return LanguageProfiles.of(ranked.select("lang", "gram", F.col("rank") - 1).collect(), profile_size)
+    entries = ranked.select("lang", "gram", F.col("rank") - 1).collect()
+    return LanguageProfiles.of(entries, profile_size)
 
 
 def keep_languages(

@@ -81,15 +81,29 @@ def _digest(canonical: Column) -> Column:
 
 
 def _body(canonical: Column) -> Column:
-    """A text without the reservation of rights, which belongs to a copyright line, if more is left."""
+    """A text without "All rights reserved", which is part of a copyright line, if more is left."""
     rest = F.replace(canonical, F.lit(_RESERVATION))
     return F.when(canonical == _RESERVATION, canonical).otherwise(rest)
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
     """The built-in known texts, as rows of ``licence``, ``kind`` and ``text``."""
-    columns = [F.from_json(F.lit(json.dumps(values)), "array<string>") for values in zip(*known_texts())]
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF("licence", "kind", "text")
+    # One JSON literal makes the table in the JVM, where a list of rows would need Python workers.
+    records = [dict(zip(("licence", "kind", "text"), known)) for known in known_texts()]
+    layout = "array<struct<licence: string, kind: string, text: string>>"
+    table = F.from_json(F.lit(json.dumps(records)), layout)
+    return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def _known_digests(known: DataFrame) -> DataFrame:
+    canonical = F.col("canonical")
+    return (
+        known.select("licence", "kind", canonical_lines(known["text"]).alias("lines"))
+        .withColumn("canonical", F.array_join("lines", ""))
+        .withColumn("digest", F.when(canonical != "", _digest(_body(canonical))))
+        .select("licence", "kind", "digest")
+        .distinct()
+    )
 
 
 def _entire_texts(lines: Column) -> Column:
@@ -122,19 +136,14 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         known: Rows of ``licence``, ``kind`` and ``text``; by default ``standard_licences``.
     """
     known = standard_licences(docs.sparkSession) if known is None else known
-    canonical = F.col("canonical")
-    digests = measured_keys(
-        known.select("licence", "kind", F.array_join(canonical_lines(known["text"]), "").alias("canonical"))
-        .select("licence", "kind", F.when(canonical != "", _digest(_body(canonical))).alias("digest"))
-        .distinct()
-    )
+    digests = measured_keys(_known_digests(known))
     match = F.when(F.col("licence").isNotNull(), F.struct("licence", "kind", "scope", "digest"))
     grants = F.filter("matches", lambda found: found.licence != ALL_RIGHTS_RESERVED)
     tightest = (F.when(F.array_contains("deciding.kind", kind), kind) for kind in reversed(KINDS))
     return (
         docs.select(document_key(docs), canonical_lines(docs["text"]).alias("lines"))
         .select("document", F.inline(_entire_texts(F.col("lines"))))
-        .withColumn("digest", _digest(canonical))
+        .withColumn("digest", _digest(F.col("canonical")))
         .join(digests, "digest", "left")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))

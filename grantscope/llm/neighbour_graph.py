@@ -81,7 +81,7 @@ def _compare_members(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator
     """Offer each member those of its circle that beat its ``floor``, unless they met before."""
     for batch in _whole_circles(batches):
         circles, nodes, floors, fresh = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("circle", "node", "floor", "fresh")
+            np.asarray(batch[name]) for name in ("circle", "node", "floor", "fresh")
         )
         vectors, offers = as_matrix(batch["vector"]), []
         for start, end in pairwise([0, *np.flatnonzero(np.diff(circles)) + 1, len(circles)]):
@@ -97,15 +97,17 @@ def _compare_members(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator
 
 
 def _offers(members: DataFrame, degree: int) -> DataFrame:
+    compare = partial(_compare_members, degree=degree)
     return (
         members.repartition("circle")
         .sortWithinPartitions("circle")
-        .mapInArrow(partial(_compare_members, degree=degree), "node long, neighbour long, score double")
+        .mapInArrow(compare, "node long, neighbour long, score double")
         .withColumn("fresh", F.lit(True))
     )
 
 
 def _best_edges(offers: DataFrame, degree: int) -> DataFrame:
+    """Each node's best offers. An edge is ``fresh`` unless the graph had it before."""
     merged = offers.groupBy("node", "neighbour").agg(
         F.max("score").alias("score"), F.min("fresh").alias("fresh")
     )
@@ -126,13 +128,13 @@ def _circles(edges: DataFrame, degree: int) -> DataFrame:
 def _first_members(nodes: DataFrame, size: int) -> DataFrame:
     """Two circles for each node: one of adjoining numbers, and one drawn from everywhere."""
     node, count = F.col("node"), max(1, math.ceil(size / _FIRST_CIRCLE_SIZE))
-    circles = F.array(F.floor(node / _FIRST_CIRCLE_SIZE), count + F.pmod(F.xxhash64(node), F.lit(count)))
-    return nodes.select(
-        "*", F.explode(circles).alias("circle"), F.lit(-math.inf).alias("floor"), F.lit(True).alias("fresh")
-    )
+    adjoining, drawn = F.floor(node / _FIRST_CIRCLE_SIZE), F.pmod(F.xxhash64(node), count)
+    members = nodes.withColumn("circle", F.explode(F.array(adjoining, count + drawn)))
+    return members.withColumns({"floor": F.lit(-math.inf), "fresh": F.lit(True)})
 
 
 def _next_members(nodes: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
+    """The circles' members with their vectors, and as ``floor`` their worst neighbour's score."""
     floors = edges.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
     described = nodes.join(floors, "node", "left").fillna({"floor": -math.inf})
     return _circles(edges, degree).join(splittable(described), "node")
@@ -176,8 +178,8 @@ def build_graph(
     numbered = with_running_total(rows.select(vector).distinct(), "place", F.lit(1), order)
     nodes, size = materialize_counting(numbered.select((F.col("place") - 1).alias("node"), vector))
 
-    state = LoopState()
-    edges, renewed = state.advance(_best_edges(_offers(_first_members(nodes, size), degree), degree))
+    state, offers = LoopState(), _offers(_first_members(nodes, size), degree)
+    edges, renewed = state.advance(_best_edges(offers, degree))
     for _ in range(max_passes):
         if renewed <= settled_share * size * degree:
             break

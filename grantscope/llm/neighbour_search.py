@@ -69,12 +69,15 @@ def _found(answers: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 def _answers(
     batches: Iterator[pa.RecordBatch], blocks: int, shape: tuple[int, int], width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Read each block's nodes, which come first, and then answer its requests as they pass."""
+    """Read each block's nodes, which come first, and then answer its requests as they pass.
+
+    An answer holds only the nodes that cost no more than the ``ceiling``, the last in a full beam.
+    """
     stored = np.zeros(shape)
     for batch in batches:
-        answers = []
+        vectors, answers = as_matrix(batch["vector"]), []
         columns = (batch[name].to_pylist() for name in ("node", "search", "ceiling"))
-        for vector, wanted, node, search, ceiling in zip(as_matrix(batch["vector"]), batch["wanted"], *columns):
+        for vector, wanted, node, search, ceiling in zip(vectors, batch["wanted"], *columns):
             if node is not None:
                 stored[node // blocks] = vector
                 continue
@@ -106,12 +109,13 @@ def _step(searches: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
             f"search long, vector {vector_type}, ceiling double, block long, wanted array<long>",
         )
     )
+    answer = partial(_answers, blocks=blocks, shape=shape, width=width)
     found = (
         graph.nodes.withColumn("block", F.col("node") % blocks)
         .unionByName(requests, allowMissingColumns=True)
         .repartitionById(blocks, F.col("block").cast("int"))
         .sortWithinPartitions("block", F.asc_nulls_last("node"))
-        .mapInArrow(partial(_answers, blocks=blocks, shape=shape, width=width), f"search long, found {_BEAM}")
+        .mapInArrow(answer, f"search long, found {_BEAM}")
         .groupBy("search")
         .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
@@ -129,7 +133,7 @@ def _step(searches: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
 
 
 def _recall(searches: DataFrame, graph: NeighbourGraph, k: int) -> float:
-    """The share of the true ``k`` best nodes that a sample of the searches holds, by brute force."""
+    """The share of their true ``k`` best nodes, by brute force, that some searches hold."""
     sample = (
         searches.select("search", "vector", F.slice("beam.cost", 1, k).alias("costs"))
         .orderBy(F.xxhash64("search"))
@@ -147,7 +151,11 @@ def _recall(searches: DataFrame, graph: NeighbourGraph, k: int) -> float:
 
     exact = graph.nodes.select("vector").mapInArrow(lowest_costs, "row long, cost double")
     limits = first_per_group(exact, ["row"], ["cost"], k).groupBy("row").max("cost").collect()
-    hits = (cost <= limit + _ROUNDING * abs(limit) for row, limit in limits for cost in sample[row].costs)
+    hits = (
+        cost <= limit + _ROUNDING * abs(limit)
+        for row, limit in limits
+        for cost in sample[row].costs
+    )
     return sum(hits) / (len(sample) * min(k, graph.size))
 
 
@@ -156,14 +164,17 @@ def _inner_product(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _ranked(asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int, skip_own: bool) -> DataFrame:
-    """Turn beams of nodes into rows. One more than ``k`` is carried, in case it is a query's own."""
+def _ranked(
+    asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int, skip_own: bool
+) -> DataFrame:
+    """Turn beams of nodes into rows. One more than ``k`` is kept, as one may be a query's own."""
     order = [F.desc("score"), "vec_id"]
     limit = F.coalesce(F.get("beam", k)["cost"], F.lit(math.inf))
     finalists = F.filter("beam", lambda met: met.cost <= limit + _ROUNDING * F.abs(limit))
     holders = first_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).drop("rank")
     scored = (
-        searches.select("search", F.col("vector").alias("query"), F.explode(finalists["node"]).alias("node"))
+        searches.select("search", "vector", F.explode(finalists["node"]))
+        .toDF("search", "query", "node")
         .join(graph.nodes, "node")
         .select("search", "vector", _inner_product(F.col("query"), F.col("vector")).alias("score"))
         .join(splittable(holders), "vector")
@@ -173,7 +184,8 @@ def _ranked(asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int
     answered = asked.join(splittable(best), "search")
     if skip_own:
         answered = answered.where(F.col("query_id") != F.col("vec_id"))
-    return first_per_group(answered, ["query_id"], order, k).select("query_id", "rank", "vec_id", "score")
+    ranked = first_per_group(answered, ["query_id"], order, k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(
@@ -185,7 +197,7 @@ def nearest_neighbours(
     min_recall: float = 0.92,
     max_beam_width: int = 6400,
 ) -> DataFrame:
-    """For each query the ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision, and equal scores go to the smaller
     id. If there are fewer than ``k`` rows, all are returned. Queries that are not
@@ -203,7 +215,7 @@ def nearest_neighbours(
     """
     usable = usable_vectors(queries).where(F.size("vector") == graph.dimension)
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("search"))
-    asked = materialize(usable.join(splittable(distinct), "vector").select("*", F.col("vec_id").alias("query_id")))
+    asked = materialize(usable.toDF("query_id", "vector").join(splittable(distinct), "vector"))
     entries = (F.lit(graph.size * number // _ENTRY_NODES) for number in range(_ENTRY_NODES))
     searches = (
         asked.where(F.col("query_id") == F.col("search"))
@@ -215,11 +227,11 @@ def nearest_neighbours(
             F.array_compact(F.array("node", *entries)).alias("frontier"),
         )
     )
-    state, width = LoopState(), max(beam_width, k + 1)
+    state, width, has_frontier = LoopState(), max(beam_width, k + 1), F.size("frontier") > 0
     while True:
         searches, unfinished = state.advance(searches)
         while unfinished:
-            searches, unfinished = state.advance(_step(searches, graph, width), F.size("frontier") > 0)
+            searches, unfinished = state.advance(_step(searches, graph, width), has_frontier)
         recall = _recall(searches, graph, k + 1)
         log.info("A beam of %d nodes has a recall of %.3f", width, recall)
         if recall >= min_recall or width >= max_beam_width:

@@ -45,9 +45,10 @@ def window_fingerprints(rows: DataFrame, sizes: Collection[int], stride: int) ->
 
     The windows at one place share their counters, each adding a few pairs to the one before. Every
     such step ends in a generator, for which Spark starts a new method, so the code of a step stays
-    small enough for the JVM to compile. Lambdas would be interpreted, at five times the cost.
+    small enough for the JVM to compile. Lambdas would be interpreted, at over twice the cost.
     """
-    pair_hashes = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
+    following = F.slice("words", 2, F.size("words"))
+    pair_hashes = F.zip_with("words", following, lambda word, other: F.xxhash64(word, other))
     last_place = F.greatest(F.size("words") - 1 - min(sizes), F.lit(0))
     counting = rows.withColumn("pair_hashes", pair_hashes).select(
         "*",
@@ -58,9 +59,9 @@ def window_fingerprints(rows: DataFrame, sizes: Collection[int], stride: int) ->
         counting = _with_votes(counting, range(counted, size)).withColumn(
             f"fingerprint_{size}", F.expr(f"explode(array({_majorities(size)}))")
         )
-    fingerprints = F.array(*(f"fingerprint_{size}" for size in sizes))
+    fingerprints = F.posexplode(F.array(*(f"fingerprint_{size}" for size in sizes)))
     return (
-        counting.select(*rows.columns, "place", F.posexplode(fingerprints).alias("size", "fingerprint"))
+        counting.select(*rows.columns, "place", fingerprints.alias("size", "fingerprint"))
         .withColumn("size", F.lit(list(sizes))[F.col("size")])
         .where(F.col("place") + F.col("size") < F.size("words"))
     )

@@ -76,12 +76,13 @@ def learn_toxicity(
     """Fit a model to the documents that ``labels`` marks with a ``toxic`` of 1 or 0.
 
     About ``examples_per_label`` documents of each label are used, or all if there are no more, and
-    only their hashed terms reach the driver. Other labels, null ids and null texts teach nothing.
+    only their hashed terms are collected. Other labels, null ids and null texts teach nothing.
     Repeated rows count once, and a document with both labels is toxic. With one label only, every
     text is predicted to have it, and with no labels none is predicted toxic. The same rows give
     the same model however they are partitioned.
     """
-    known = labels.where(labels["toxic"].isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = labels.where(labels["toxic"].isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = measured_keys(sample_per_class(known, "toxic", examples_per_label))
     examples = (
         docs.select("doc_id", "text")

@@ -55,7 +55,7 @@ class GlobAutomaton:
     """Finds the first of a list of globs that fits a whole text.
 
     A glob has a start bit and one bit for each character that it consumes. A star is no bit of its
-    own: it lets the bit before it stay set. Row 0 of the masks is for characters that no glob names.
+    own: it lets the bit before it stay set. Row 0 of the masks is for all other characters.
     """
 
     def __init__(self, globs: Sequence[str]) -> None:

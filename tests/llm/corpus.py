@@ -37,7 +37,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, records: Iterable[Sequence]) -> DataFrame:
     """Tuples of ``doc_id``, ``text``, ``source`` and ``lang``, with clashing columns."""
-    return with_clashes(frame(spark, "doc_id long, text string, source string, lang string", records))
+    schema = "doc_id long, text string, source string, lang string"
+    return with_clashes(frame(spark, schema, records))
 
 
 def words(count: int, seed: int, language: str = "ka") -> list[str]:

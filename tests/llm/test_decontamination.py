@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import pytest
@@ -18,6 +17,7 @@ LENGTHS = [5, 7, 8, 13, 14, 15, 16, 31, 59, 63, 150]
 TEMPLATE = words(36, 900)
 ITEMS = {length: words(length, length) for length in LENGTHS}
 ITEMS |= {500 + number: TEMPLATE + words(4, 901 + number) for number in range(8)}
+ITEMS[16][::3] = ["straße"] * 6
 ITEMS |= {600: ITEMS[31], 601: ["too", "short"], 602: []}
 
 
@@ -33,6 +33,7 @@ CASES = {
     "last part": planted(ITEMS[150][100:], 5),
     "half": planted(ITEMS[59][:30], 5, after=40),
     "backwards": planted(ITEMS[31][::-1], 5),
+    # It holds 32 of the 36 shingles of eight items, but those weigh little.
     "template only": planted(TEMPLATE, 5),
     "too short": "too short",
     "clean": prose(5000, 77),
@@ -61,11 +62,11 @@ def results(spark):
     def report(records: list, items: dict):
         return rows(contamination_report(documents(spark, records), benchmark(spark, items)))
 
-    few = {item: ITEMS[item] for item in (13, 14)}
+    few, both = {item: ITEMS[item] for item in (13, 14)}, planted(ITEMS[14] + ITEMS[13], 4)
     work = {
         "all": partial(passages, ITEMS),
         "in two scans": partial(passages, few, Matching(stride=1, index_rows=1)),
-        "report": partial(report, [(1, planted(ITEMS[14] + ITEMS[13], 4)), (2, None), (2, "x")], few),
+        "report": partial(report, [(1, both), (2, None), (2, "x")], few),
         "no items": partial(report, [(1, "a b c d e f")], {}),
     }
     return {name: result.result() for name, result in in_parallel(work).items()}
@@ -81,9 +82,11 @@ def test_window_fingerprints_are_the_majority_of_their_word_pairs(spark):
     hashes = [row[1] for row in rows(pairs.select("place", F.xxhash64("a", "b")))]
 
     def majority(voters: list[int]) -> int:
-        return sum((2 * sum(one >> bit & 1 for one in voters) > len(voters)) << bit for bit in range(60))
+        votes = [sum(voter >> bit & 1 for voter in voters) for bit in range(60)]
+        return sum((2 * count > len(voters)) << bit for bit, count in enumerate(votes))
 
-    windows = window_fingerprints(frame(spark, "words array<string>", [(cut,), ([],)]), [1, 6, 62], 3)
+    texts = frame(spark, "words array<string>", [(cut,), ([],)])
+    windows = window_fingerprints(texts, [1, 6, 62], stride=3)
     assert rows(windows, "place", "size", "fingerprint") == [
         (place, size, majority(hashes[place : place + size]))
         for place in range(0, 140, 3)
@@ -113,12 +116,6 @@ def test_clean_documents_are_left_alone(results, case):
     assert found_in(results, case) == []
 
 
-def test_only_the_weights_tell_a_shared_template_from_its_items():
-    parts = len(ITEMS)
-    shared, own = 32 * math.log1p(parts / 8), 4 * math.log1p(parts)
-    assert shared / (shared + own) < Matching().min_similarity < 32 / 36
-
-
 def test_a_repeated_row_without_an_id_is_reported_once(results):
     assert [row for row in results["all"] if row[0] is None] == [(None, 13, 2, 13, 1.0)]
 
@@ -134,7 +131,13 @@ def test_the_report_has_a_row_for_every_row(results):
 
 def test_no_documents_need_no_python_and_no_cross_join(spark, monkeypatch):
     plans, write = [], decontamination.materialize
-    monkeypatch.setattr(decontamination, "materialize", lambda table: plans.append(plan_of(table)) or write(table))
-    report = contamination_report(documents(spark, [(1, "x")]).where("rand() > 1"), benchmark(spark, {8: ITEMS[8]}))
-    assert rows(report) == []
+
+    def record_plan(table):
+        plans.append(plan_of(table))
+        return write(table)
+
+    monkeypatch.setattr(decontamination, "materialize", record_plan)
+    nothing = write(documents(spark, []))
+    assert rows(contamination_report(nothing, benchmark(spark, {8: ITEMS[8]}))) == []
+    assert any("bit_count" in plan for plan in plans)
     assert not any(word in plan for plan in plans for word in ("Python", "Cartesian", "NestedLoop"))

@@ -42,17 +42,18 @@ def identified(spark, profiles, texts: list, **options) -> list[tuple]:
 
 
 def test_scores_are_the_out_of_place_distances_of_whole_texts(spark, profiles):
-    known = {
-        name: ranked(sum((gram_counts(row[1] or "") for row in EXAMPLES if row[3] == name), Counter()), 150)
-        for name in SYLLABLES
-    }
+    totals = {name: Counter() for name in SYLLABLES}
+    for _, text, _, name in EXAMPLES:
+        totals.get(name, Counter()).update(gram_counts(text or ""))
+    known = {name: ranked(counts, 150) for name, counts in totals.items()}
+
+    def out_of_place(own: dict[str, int], places: dict[str, int]) -> int:
+        return sum(abs(places[gram] - own[gram]) if gram in places else 150 for gram in own)
+
     expected = []
     for text in TEXTS:
         own = ranked(gram_counts(text), 100)
-        distance, name = min(
-            (sum(abs(places[gram] - at) if gram in places else 150 for gram, at in own.items()), name)
-            for name, places in known.items()
-        )
+        distance, name = min((out_of_place(own, known[name]), name) for name in known)
         expected.append((name, pytest.approx(1 - distance / 150 / len(own))))
     assert identified(spark, profiles, TEXTS, text_profile_size=100) == expected
     assert [name for name, _ in expected[:11]] == [*sorted([*SYLLABLES] * 3), "ka", "ду"]
@@ -63,7 +64,7 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
 
 
 def test_equal_languages_go_by_name_and_none_leave_all_undetermined(spark):
-    twins = language.learn_profiles(documents(spark, [(1, "abc", None, "y"), (2, "abc", None, "x")]))
+    twins = language.learn_profiles(documents(spark, [(1, "abc", None, name) for name in "yx"]))
     assert identified(spark, twins, ["abc"]) == [("x", 1.0)]
     nothing = language.learn_profiles(documents(spark, []))
     assert identified(spark, nothing, ["abc"]) == [("und", 0.0)]

@@ -14,7 +14,7 @@ from tests.support import plan_of, rows
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 CASES = {
-    "titled": (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2020 Ann Example\r\n\r\n{MIT}", ["MIT"]),
+    "titled": (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2020 Ann\r\n\r\n{MIT}", ["MIT"]),
     "commented": (textwrap.indent(f"© Example Ltd\n{MIT.upper()}", " * "), ["MIT"]),
     "respelt": (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"]),
     "bulleted": (
@@ -26,7 +26,10 @@ CASES = {
     "secure link": (FULL_TEXTS["Apache-2.0"].replace("http", "https"), ["Apache-2.0"]),
     "paragraph": (f"{prose(9, 1)}\n\n{FULL_TEXTS['MPL-2.0']}\n\n{prose(9, 2)}", ["MPL-2.0"]),
     "last line": (f"{prose(80_000, 3)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
-    "two notices": ("# SPDX-License-Identifier: MIT\nx\nReleased under the GPLv3", ["GPL-3.0-only", "MIT"]),
+    "two notices": (
+        "# SPDX-License-Identifier: MIT\nx\nReleased under the GPLv3",
+        ["GPL-3.0-only", "MIT"],
+    ),
     "reserved": (f"{prose(9, 4)}\nAll rights reserved.", [ALL_RIGHTS_RESERVED]),
     "added clause": (f"{MIT} The Software shall be used for Good.", []),
     "changed word": (MIT.replace("free of charge", "for a charge"), []),
@@ -66,8 +69,8 @@ def test_the_lookup_is_a_hash_join_without_python(scanned):
 
 
 def test_own_texts_repeated_rows_and_empty_tables(spark):
-    own = [("A", "permissive", "Do as you like."), ("B", "copyleft", "do as you like"), ("C", "x", None)]
-    known = frame(spark, "licence string, kind string, text string", own)
+    own = [("A", "permissive", "Do as you like."), ("B", "copyleft", "do as you like")]
+    known = frame(spark, "licence string, kind string, text string", [*own, ("C", "x", None)])
     docs = documents(spark, [(None, "DO AS YOU LIKE"), (None, "DO AS YOU LIKE"), (1, "\n")])
     assert rows(scan_licences(docs, known), "doc_id", "licences") == [(None, ["A", "B"]), (1, [])]
     assert rows(scan_licences(docs, known.limit(0)), "licences") == [([],), ([],)]

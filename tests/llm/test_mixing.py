@@ -35,7 +35,8 @@ def mixes(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     docs = documents(session, corpus())
-    odd = [(1, "a b", "x"), (1, "a b", "y"), (1, "c", "x"), (None, "d e f", "x"), (2, "g " * 90_000, "z")]
+    odd = [(1, "a b", "x"), (1, "a b", "y"), (1, "c", "x"), (None, "d e f", "x")]
+    odd.append((2, "g " * 90_000, "z"))
     half = partial(mixing.plan_mix, weigh=mixing.named_weights({"a": 2, "é": 1}), budget_share=0.5)
     plans = {
         "capped": partial(training_mix, docs),

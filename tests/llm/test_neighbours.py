@@ -68,7 +68,7 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_met(answers):
         ranks, ids, given = zip(*answer)
         assert ranks == tuple(range(1, 11)) and query_id not in ids
         assert given == pytest.approx(scores[list(ids)], rel=1e-12)
-        assert sorted(zip(given, ids), key=lambda pair: (-pair[0], pair[1])) == list(zip(given, ids))
+        assert sorted(answer, key=lambda row: (-row[2], row[1])) == answer
         best = [other for other in np.argsort(-scores, kind="stable")[:11] if other != query_id]
         hits += len(set(best[:10]) & set(ids))
     assert hits >= 0.95 * 10 * len(found)

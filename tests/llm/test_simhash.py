@@ -50,10 +50,11 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark, grouped):
     shingles = []
     for number, text in enumerate(TEXTS):
         cut = [word.decode() for word in (text or "").encode().lower().split()]
-        shingles += [(number, " ".join(cut[at : at + 4])) for at in range(max(len(cut) - 3, bool(cut)))]
+        starts = range(max(len(cut) - 3, bool(cut)))
+        shingles += [(number, " ".join(cut[at : at + 4])) for at in starts]
     votes = [F.avg(F.getbit(F.xxhash64("shingle"), F.lit(bit))) for bit in range(64)]
     shares = rows(frame(spark, "id long, shingle string", shingles).groupBy("id").agg(*votes))
-    expected = {row[0]: sum((share > 0.5) << bit for bit, share in enumerate(row[1:])) for row in shares}
+    expected = {no: sum((own[bit] > 0.5) << bit for bit in range(64)) for no, *own in shares}
     assert [row[1] % 2**64 for row in grouped] == [expected.get(no, 0) for no in range(len(TEXTS))]
 
 
@@ -71,7 +72,8 @@ def test_every_segmentation_connects_what_brute_force_does(spark, radius, assume
     for _ in range(40):
         walker = draw.getrandbits(64)
         for _ in range(12):
-            walker ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(radius, radius + 1)))
+            flipped = draw.sample(range(64), draw.randint(radius, radius + 1))
+            walker ^= sum(1 << bit for bit in flipped)
             fingerprints.add(walker - 2**63)
     crowded = [*fingerprints, *range(128)]
     table = frame(spark, "fingerprint long", zip(crowded))

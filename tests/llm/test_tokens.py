@@ -36,8 +36,9 @@ def path():
 
 
 def encoded(path: str, texts: list) -> list[tuple[int, int]]:
-    whole = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [(len((text or "").encode()), len(ids)) for text, ids in zip(texts, whole)]
+    texts = [text or "" for text in texts]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    return [(len(text.encode()), len(ids)) for text, ids in zip(texts, whole)]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 50, 100_000])
@@ -60,6 +61,8 @@ def test_a_tokenizer_that_normalises_is_refused():
 
 
 def test_sample_documents_are_counted_and_held_against_the_context(spark, path):
-    ids, texts = zip(*rows(queries.read_table(spark, sample_dir("sf0.001"), "documents"), "doc_id", "text"))
-    expected = [(no, size, count, count > 512) for no, (size, count) in zip(ids, encoded(path, texts))]
+    docs = queries.read_table(spark, sample_dir("sf0.001"), "documents")
+    ids, texts = zip(*rows(docs, "doc_id", "text"))
+    sizes = encoded(path, texts)
+    expected = [(no, size, count, count > 512) for no, (size, count) in zip(ids, sizes)]
     assert rows(queries.token_counts(spark, sample_dir("sf0.001"))) == expected

@@ -41,7 +41,8 @@ def scores(spark, model, texts: list) -> list[float]:
 
 @pytest.fixture(scope="module")
 def models(spark):
-    plain = [(no, prose(30, no) + " grelvish" * (no % 4 == 0), int(no % 4 == 0)) for no in range(200)]
+    marks = enumerate([1, 0, 0, 0] * 50)
+    plain = [(no, prose(30, no) + " grelvish" * toxic, toxic) for no, toxic in marks]
     odd = [(None, "x", 1), (300, None, 1), (301, "grelvish", None), (302, "grelvish", 7)]
     work = {
         "pairs": partial(learned, spark, EXAMPLES[:800]),
@@ -75,13 +76,15 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark, models):
 
 def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark, models):
     long = prose(60_000, 1, "él")
-    clean, toxic, null, empty = scores(spark, models["plain"], [long, f"{long} grelvishly", None, ""])
+    texts = [long, f"{long} grelvishly", None, ""]
+    clean, toxic, null, empty = scores(spark, models["plain"], texts)
     assert 0 <= clean < 0.5 <= toxic <= 1 and 0 < null == empty < 0.5
 
 
 def test_order_repeats_and_unusable_rows_change_no_score(spark, models):
     texts = [prose(20, 500), "grelvish"]
-    assert scores(spark, models["plain with odd rows"], texts) == scores(spark, models["plain"], texts)
+    expected = scores(spark, models["plain"], texts)
+    assert scores(spark, models["plain with odd rows"], texts) == expected
 
 
 def test_too_few_labels_give_a_constant_prediction(spark, models):
@@ -106,6 +109,7 @@ def test_the_sample_bounds_large_classes_and_keeps_small_ones(spark):
 def test_held_out_sample_documents_are_told_apart(spark):
     folder = sample_dir("sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    judged = rows(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, folder, "labels")
+    judged = rows(scored.join(labels, "doc_id"), "toxic", "predicted")
     assert np.mean([predicted for toxic, predicted in judged if toxic]) > 0.88
     assert np.mean([predicted for toxic, predicted in judged if not toxic]) < 0.01

@@ -49,8 +49,8 @@ def judged(spark, addresses: list, rules, **options) -> list[tuple]:
 def test_the_automaton_finds_the_first_glob_that_a_regex_would(globs, texts):
     symbols = (re.findall(r"\*\*|\\.|.", glob) for glob in globs)
     patterns = ["".join(AS_REGEX.get(one, re.escape(one[-1])) for one in glob) for glob in symbols]
-    expected = [[bool(re.fullmatch(one, text)) for one in [*patterns, ".*"]].index(True) for text in texts]
-    assert GlobAutomaton(globs).first_match(texts).tolist() == expected
+    fits = [[bool(re.fullmatch(one, text)) for one in [*patterns, ".*"]] for text in texts]
+    assert GlobAutomaton(globs).first_match(texts).tolist() == [row.index(True) for row in fits]
 
 
 def test_a_glob_may_span_several_words():
