@@ -64,8 +64,11 @@ def _lined_up(profiles: DataFrame, reach: DataFrame, brokers: DataFrame) -> Data
 
 
 def _cut_into_stretches(line: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Add each profile's ``stretch``: the line is cut at its costliest gaps, one for each role,
-    and wherever two neighbours differ in more projects than they share."""
+    """Add the number of each profile's ``stretch`` of the line.
+
+    The line is cut at its costliest gaps, one for each role, and wherever two neighbours differ in
+    more projects than they share.
+    """
     place, shared = F.col("place"), F.coalesce("count", F.lit(0))
     held = reach.select(*_PROFILE, "project_key").join(line, _PROFILE).select(*_PROJECT, place)
     overlaps = held.join(held.withColumn("place", place + 1), held.columns).groupBy(*_PLACE).count()
@@ -84,7 +87,8 @@ def _cut_into_stretches(line: DataFrame, reach: DataFrame, brokers: DataFrame) -
     )
     ranked = with_running_total(gaps, "rank", F.lit(1), [F.desc("cost"), place], ["broker"])
     cut = F.when(F.col("is_unlike") | (F.col("rank") < F.col("quota")), 1).otherwise(0)
-    stretches = with_running_total(ranked.join(brokers, "broker"), "stretch", cut, [place], ["broker"])
+    with_quota = ranked.join(brokers, "broker")
+    stretches = with_running_total(with_quota, "stretch", cut, [place], ["broker"])
     return stretches.select(*line.columns, "stretch")
 
 

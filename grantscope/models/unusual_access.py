@@ -1,9 +1,9 @@
 """How surprising each entitlement is, given what the holder's peers can do.
 
 A user's circles of peers in a broker are their department, those with their title, and each of
-their team groups. A circle gives the chance that a peer holds as much on the project. Of the groups,
-the one that explains the access best counts. The score is the mean surprise, in bits, of the
-department, the title and that group.
+their team groups. A circle gives the chance that a peer holds as much on the project. Of the
+groups, the one that explains the access best counts. The score is the mean surprise, in bits, of
+the department, the title and that group.
 """
 
 from __future__ import annotations
@@ -57,9 +57,10 @@ def _with_chance(held: DataFrame, users: DataFrame, circle: str, name: str) -> D
 
 
 def _best_teams(held: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per entitlement the ``team_id`` with the highest ``team_chance``, of all the user's groups."""
+    """Of all its holder's groups, each entitlement's ``team_id`` with the best ``team_chance``."""
     hot = hot_keys(held, _USER, _ENTITLEMENTS_PER_PART)
-    in_teams = salted_join(held.select(*ENTITLEMENT, "privileged", "prior"), teams, hot, "project_key")
+    entitlements = held.select(*ENTITLEMENT, "privileged", "prior")
+    in_teams = salted_join(entitlements, teams, hot, "project_key")
     return (
         _with_chance(materialize(in_teams), teams, "team_id", "team_chance")
         .groupBy(*ENTITLEMENT)

@@ -8,7 +8,6 @@ groups' members (``expand_to_members``).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from grantscope.operators.members import (
 )
 from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
-from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
+from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE, stacked
 from grantscope.workspace import materialize_counting
 
 # A broker with more projects than this meets its broker-wide groups in several tasks.
@@ -101,7 +100,7 @@ def _approve_lists(estate: Estate) -> DataFrame:
             .join(distinct_memberships(estate.memberships), ACCOUNT)
             .withColumn("via_group", F.col("group_id"))
         )
-        listed = _union([sized.where(~to_narrow), narrowed]).select(*listed.columns)
+        listed = stacked([sized.where(~to_narrow), narrowed]).select(*listed.columns)
     return listed.withColumnRenamed("user_id", "named_user_id").distinct()
 
 
@@ -126,7 +125,7 @@ def process_rights(estate: Estate, rules: Sequence[GrantRule]) -> DataFrame:
         lists = _approve_lists(estate).withColumn("route", F.struct("via_group"))
         runners = process_runners(estate, [R.APPROVE]).withColumn("route", routes)
         rights.append(runners.join(lists, [*PROCESS, "route"]).drop("route", "via_group"))
-    return _union(rights)
+    return stacked(rights)
 
 
 def _rights_of_scopes(estate: Estate, rules: Sequence[GrantRule], **builders) -> DataFrame | None:
@@ -136,11 +135,7 @@ def _rights_of_scopes(estate: Estate, rules: Sequence[GrantRule], **builders) ->
         for scope, build in builders.items()
         if (chosen := [rule for rule in rules if rule.scope == scope])
     ]
-    return _union(frames) if frames else None
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+    return stacked(frames) if frames else None
 
 
 def group_rights(
@@ -170,7 +165,7 @@ def group_rights(
         placed.append(project_states(on_projects, states, True) if by_state else on_projects)
     if on_states is not None:
         placed.append(on_states.join(states, STATE))
-    rights = _union(placed)
+    rights = stacked(placed)
     if R.APPROVE not in rules:
         rights = rights.withColumn("named_user_id", F.lit(None).cast("long"))
 

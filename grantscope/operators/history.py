@@ -26,7 +26,8 @@ def with_load_time(stored: DataFrame, default: datetime | None = None) -> DataFr
     ``stored`` may be a stream.
     """
     missing = F.raise_error("A feed row has no loaded_at, so its place in time is unknown")
-    return stored.withColumn("loaded_at", F.coalesce("loaded_at", F.lit(default) if default else missing))
+    fallback = F.lit(default) if default else missing
+    return stored.withColumn("loaded_at", F.coalesce("loaded_at", fallback))
 
 
 def observations(stored: DataFrame, config: ReviewConfig) -> DataFrame:
@@ -72,7 +73,7 @@ def timeline(observed: DataFrame, earlier: DataFrame | None = None) -> DataFrame
 
 
 def newest_timelines(merged: DataFrame) -> DataFrame:
-    """Of the timelines that several merges have written, each entitlement's highest ``merge_no``."""
+    """Of the timelines that merges have written, each entitlement's with the last ``merge_no``."""
     newest_first = Window.partitionBy(*KEY).orderBy(F.desc("merge_no"))
     return merged.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 

@@ -26,7 +26,8 @@ def grants_at_stake(estate: Estate, revoked: DataFrame) -> DataFrame:
     """The ``named_grants`` of the users who have a revocation; nobody else can lose anything."""
     accounts = estate.accounts.withColumn("username", folded("username"))
     concerned = only_keys(accounts, key_set(revoked, "broker", "username"))
-    return named_grants(estate, accounts=concerned).select(*MEMBERSHIP, "username", "project_key", "rules")
+    grants = named_grants(estate, accounts=concerned)
+    return grants.select(*MEMBERSHIP, "username", "project_key", "rules")
 
 
 def removals(grants: DataFrame, revoked: DataFrame) -> DataFrame:

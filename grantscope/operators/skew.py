@@ -94,13 +94,17 @@ def key_set(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return splittable(rows.select(*keys).distinct())
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` short keys for broadcast, if they are few enough."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def measured_keys(keys: DataFrame) -> DataFrame:
     """Compute a table of short keys, and mark it for broadcast if its rows prove few.
 
     Adaptive execution would learn the size only after it had begun to shuffle the other side.
     """
-    table, count = materialize_counting(keys)
-    return F.broadcast(table) if count <= BROADCAST_KEYS else table
+    return broadcast_if_few(*materialize_counting(keys))
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def _broker_reader(brokers: DataFrame, origins: Origins) -> Callable[[str], Data
         read = export_reader(brokers, origins.broker_exports, file_format)
     else:
         read = scan_export
-    return partial(Layout.read(spark, origins.layout).assemble, read=read) if origins.layout else read
+    if origins.layout:
+        return partial(Layout.read(spark, origins.layout).assemble, read=read)
+    return read
 
 
 def _readers(spark: SparkSession, origins: Origins) -> dict[str, Callable[[], DataFrame]]:

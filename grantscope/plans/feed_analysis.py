@@ -35,14 +35,16 @@ def access_history(
     """
     estate = Estate.load(spark, data_dir)
     default = datetime.fromisoformat(loaded_at).replace(tzinfo=UTC) if loaded_at else None
-    observed = history.observations(history.with_load_time(estate.stored_feed, default), estate.config)
+    loaded = history.with_load_time(estate.stored_feed, default)
+    observed = history.observations(loaded, estate.config)
     path = f"{output_folder(spark, output_dir, 'access_history')}/timeline"
     schema = history.timeline(observed).withColumn("merge_no", F.lit(0)).schema
     table = BatchTable(spark, path, schema, history.newest_timelines)
     earlier = None
     if merge_no := table.next_batch():
         earlier = table.lookup(measured_keys(observed.select(*history.KEY).distinct()))
-    table.upsert(merge_no, history.timeline(observed, earlier).withColumn("merge_no", F.lit(merge_no)))
+    merged = history.timeline(observed, earlier)
+    table.upsert(merge_no, merged.withColumn("merge_no", F.lit(merge_no)))
     return history.validity_periods(table.read())
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +11,7 @@ from grantscope.sources import exports
 from grantscope.sources.estate import Estate
 from grantscope.sources.formats import EXPORT_FORMATS, FileFormat
 from grantscope.sources.layout import Layout, SourceReader
-from grantscope.sources.schemas import BROKER_TABLES, InputError
+from grantscope.sources.schemas import BROKER_TABLES, InputError, stacked
 from grantscope.workspace import output_folder
 
 _IDS = ["user_id", "group_id", "project_id", "state_id", "process_id"]
@@ -78,6 +76,7 @@ def import_broker_layout(
     for table, rows in {table: layout.assemble(table, read) for table in BROKER_TABLES}.items():
         write_input_table(rows, folder, table)
     imported = Estate.load(spark, folder)
-    listings = (imported.table(table).withColumn("table_name", F.lit(table)) for table in BROKER_TABLES)
-    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), listings)
+    rows = stacked(
+        imported.table(table).withColumn("table_name", F.lit(table)) for table in BROKER_TABLES
+    )
     return rows.select(*dict.fromkeys(["table_name", "broker", *_IDS, *rows.columns]))

@@ -80,7 +80,7 @@ def scan_exports(
 def scan_broker_exports(
     brokers: DataFrame, export_dir: str, table: str, file_format: FileFormat = TSV
 ) -> DataFrame:
-    """``scan_exports`` of one of the seven tables for all listed brokers, tagged with its source."""
+    """``scan_exports`` of a broker table for all listed brokers, tagged with its source."""
     spark, names = brokers.sparkSession, broker_servers(brokers)
     records = scan_exports(spark, names, export_dir, table, source_schema(table), file_format)
     return tag_with_source(records, brokers)

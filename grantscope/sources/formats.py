@@ -17,7 +17,7 @@ _LINE_BREAK_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 def _replaced(rows: DataFrame, pairs: Sequence[tuple[str, str]], skip: Sequence[str]) -> DataFrame:
     if not pairs:
         return rows
-    texts = {name: rows[name] for name, kind in rows.dtypes if kind == "string" and name not in skip}
+    texts = {name: rows[name] for name, kind in rows.drop(*skip).dtypes if kind == "string"}
     for old, new in pairs:
         texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
     return rows.withColumns(texts)

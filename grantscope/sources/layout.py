@@ -1,7 +1,7 @@
 """From the thirteen tables in which a broker keeps its data to the seven that a review reads.
 
-A broker keeps the flags of accounts and groups, and the modes of check-outs, in side tables, and has
-four separate access lists. A site describes these parts in a JSON file, since their names differ::
+A broker keeps the flags of accounts and groups, and the modes of check-outs, in side tables, and
+has four separate access lists. Their names differ, so a site describes these parts in a JSON file::
 
     {"users": {"table": "usr", "columns": {"id": "user_id", "login": "username",
                                            "phone": null, "full_name": "realname"}}, ...}
@@ -15,26 +15,27 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from grantscope.sources.schemas import BROKER_TABLES, ENTRY_TARGETS, TEXT, InputError
+from grantscope.sources.schemas import BROKER_TABLES, ENTRY_TARGETS, TEXT, InputError, stacked
 
+_GROUP_FLAGS = ("sys_secure", "sys_admin_project", "sys_admin_user", "sys_view_project")
+_PROJECT_FLAGS = ("can_secure", "can_update", "can_view", "can_execute")
 # Our columns in each part. The first of a side table is the id by which it is joined.
 PARTS = {
     "users": ("user_id", "username", "realname"),
     "user_status": ("user_id", "is_external", "is_disabled"),
     "groups": ("group_id", "group_name"),
-    "group_flags": ("group_id", "sys_secure", "sys_admin_project", "sys_admin_user", "sys_view_project"),
+    "group_flags": ("group_id", *_GROUP_FLAGS),
     "memberships": ("user_id", "group_id", "added_at"),
     "projects": ("project_id", "project", "is_active"),
     "lifecycle_states": ("state_id", "project_id", "state_name"),
     "processes": ("process_id", "state_id", "process_type"),
     "checkout_modes": ("process_id", "update_mode", "concurrent_mode", "reserve_mode"),
-    "project_entries": ("project_id", "group_id", "can_secure", "can_update", "can_view", "can_execute"),
+    "project_entries": ("project_id", "group_id", *_PROJECT_FLAGS),
     "state_entries": ("state_id", "group_id", "can_update"),
     "process_entries": ("process_id", "group_id", "can_execute"),
     "approver_entries": ("process_id", "group_id", "user_id"),
@@ -79,9 +80,9 @@ class Layout:
 
     def _part(self, part: str, read: SourceReader) -> DataFrame:
         table, columns = self.sources[part].table, self.sources[part].columns
-        schema = StructType([StructField(name, _TYPES.get(columns[name], TEXT)) for name in columns])
+        fields = [StructField(name, _TYPES.get(ours, TEXT)) for name, ours in columns.items()]
         renamed = (F.col(name).alias(ours) for name, ours in columns.items() if ours)
-        return read(table, schema).select("broker", *renamed)
+        return read(table, StructType(fields)).select("broker", *renamed)
 
     def assemble(self, table: str, read: SourceReader) -> DataFrame:
         """One of the seven broker tables. A row without flags or modes keeps nulls for them."""
@@ -90,11 +91,10 @@ class Layout:
             key = ["broker", PARTS[side][0]]
             rows = self._part(main, read).join(self._part(side, read), key, "left")
         elif table == "access_entries":
-            lists = (
+            rows = stacked(
                 self._part(f"{kind}_entries", read).withColumn("entry_kind", F.lit(kind))
                 for kind in ENTRY_TARGETS
             )
-            rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lists)
         else:
             rows = self._part(table, read)
         return rows.select(*BROKER_TABLES[table].names)

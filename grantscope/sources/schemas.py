@@ -6,6 +6,9 @@ Flags hold ``Y``, ``N`` or null, and null is neither of the two.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -135,6 +138,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, with null in the columns that one of them lacks."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+
+
 def source_schema(table: str) -> StructType:
     """The layout of a broker table inside one broker, where it has no ``broker`` column."""
     if table not in BROKER_TABLES:

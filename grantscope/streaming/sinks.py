@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grantscope.operators.skew import measured_keys, only_keys
+from grantscope.operators.skew import broadcast_if_few, only_keys
 from grantscope.session import scoped_defaults, stream_partitions
 from grantscope.sources.schemas import Schema
 from grantscope.sources.versioned import VersionedFolder
-from grantscope.workspace import materialize
+from grantscope.workspace import materialize_counting
 
 # No job here may drop a late row, so there are no watermarks and state only grows. RocksDB keeps
 # it on disk, and uploads only each batch's changes.
@@ -134,9 +134,9 @@ class BatchTable:
 
     def add_unseen(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Insert those ``rows`` that the table lacks. Returns the earlier rows and the new ones."""
-        arrived = materialize(rows.distinct())
+        arrived, count = materialize_counting(rows.distinct())
         if batch_id:
-            known = self.lookup(measured_keys(arrived), batch_id)
+            known = self.lookup(broadcast_if_few(arrived, count), batch_id)
             arrived = arrived.join(known, rows.columns, "left_anti")
         self.upsert(batch_id, arrived)
         added = self._folder.versions(as_of=batch_id + 1)[-1:]

@@ -86,7 +86,8 @@ def shuffled_rows(spark: SparkSession, job_group: str) -> int:
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    attempts = map(context.statusStore().lastStageAttempt, stages)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
 
 def run_sql(query: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -97,7 +97,8 @@ def test_the_next_run_starts_from_the_last_finished_one_and_changes_nothing(
     series = ReviewSeries(spark, out)
     assert series.ledger.latest() == 1
 
-    first, second = cycle.next_review_run(spark, messy_dir, out).groupBy("run_no").sum().sort("run_no").collect()
+    ledger = cycle.next_review_run(spark, messy_dir, out)
+    first, second = ledger.groupBy("run_no").sum().sort("run_no").collect()
     assert second["sum(feed_deleted)"] == first["sum(feed_inserted)"] > 0
     for change in ("accounts_disabled", "accounts_purged", "projects_retired"):
         assert first[f"sum({change})"] > second[f"sum({change})"] == 0

@@ -208,11 +208,12 @@ def test_access_kept_after_a_move_ranks_as_most_unusual(spark, data_dir_of):
 
 def test_a_second_smaller_group_explains_access(spark, data_dir_of):
     users, pilots = range(40), range(8)
+    members = {0: users, 1: pilots, 2: [39]}
     data_dir = data_dir_of(
         accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
         employees=[{"account": f"u{user}", "department": "D"} for user in users],
         user_groups=[("b", 0, "Everyone"), ("b", 1, "Pilot"), ("b", 2, "Leftover")],
-        memberships=[*(("b", no, 0) for no in users), *(("b", no, 1) for no in pilots), ("b", 39, 2)],
+        memberships=[("b", user, group) for group in members for user in members[group]],
         projects=[("b", 1, "P", "Y")],
         lifecycle_states=[("b", 1, 1, "Dev")],
         access_entries=[entry("project", 1, group, can_view="Y") for group in (1, 2)],
@@ -242,7 +243,8 @@ def test_small_side_groups_do_not_hide_a_teams_groups(spark, data_dir_of, out):
         for user in users
         for own in range(3)
     ]
-    couples = [("b", no, side + (no + side // 2000) % 2000 // 2) for no in users for side in (1000, 2000)]
+    couples = [("b", user, 1000 + user // 2) for user in users]
+    couples += [("b", user, 2000 + (user + 1) % 2000 // 2) for user in users]
     data_dir = data_dir_of(
         accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
         user_groups=[("b", group, "Team") for group in range(3000)],

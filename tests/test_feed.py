@@ -109,10 +109,11 @@ def test_a_merge_writes_only_its_entitlements_and_needs_their_time(spark, data_d
     known = data_dir_of(stored_feed=[feed_row(username=name) for name in "abc"])
     feed_analysis.access_history(spark, known, out)
     undated = feed_row(username="a", user_attributes="external=Y;access=ADMIN", loaded_at=None)
+    later = data_dir_of(stored_feed=[undated])
     with pytest.raises(Exception, match="no loaded_at"):
-        feed_analysis.access_history(spark, data_dir_of(stored_feed=[undated]), out)
+        feed_analysis.access_history(spark, later, out)
 
-    merged = feed_analysis.access_history(spark, data_dir_of(stored_feed=[undated]), out, "2025-01-03")
+    merged = feed_analysis.access_history(spark, later, out, "2025-01-03")
     assert rows(merged, "username", "valid_from", "valid_to", "rights") == [
         ("a", at(days=0), at(days=2), "VIEW"),
         ("a", at(days=2), None, "ADMIN"),

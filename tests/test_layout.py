@@ -55,7 +55,8 @@ def run_import(spark, data_dir_of, tmp_path, layout_file, out):
                 header = "\t".join(source["columns"])
                 lines = [south_users if (broker, part) == ("south", "users") else header]
                 for record in RECORDS.get(part, []) if broker == "north" else []:
-                    lines.append("\t".join("" if one is None else f'"{one}"' for one in (*record, "x")))
+                    fields = ("" if one is None else f'"{one}"' for one in (*record, "x"))
+                    lines.append("\t".join(fields))
                 if lines[0]:
                     folder = tmp_path / "exports" / source["table"] / f"broker={broker}"
                     folder.mkdir(parents=True)
@@ -88,10 +89,10 @@ def test_an_incomplete_layout_is_refused():
         Layout({})
 
 
-def test_databases_are_collected_through_tables_and_queries(spark, tmp_path, layout_file, out, caplog):
+def test_databases_are_read_through_tables_and_queries(spark, tmp_path, layout_file, out, caplog):
     database = jdbc.embedded_database(spark, str(tmp_path))
     for part, names in PARTS.items():
-        types = ("INT" if "_id" in name else "TIMESTAMP" if "_at" in name else "VARCHAR(9)" for name in names)
+        types = ({"_id": "INT", "_at": "TIMESTAMP"}.get(name[-3:], "VARCHAR(9)") for name in names)
         columns = ", ".join(f"c_{name} {kind}" for name, kind in zip(names, types))
         database.execute(spark, f"CREATE TABLE t_{part} ({columns}, note INT)")
         for record in RECORDS.get(part, []):
@@ -102,8 +103,9 @@ def test_databases_are_collected_through_tables_and_queries(spark, tmp_path, lay
     files = [f"--{name}={tmp_path / name}" for name in ("brokers", "directory")]
 
     def collect(users: str) -> int:
-        Path(layout_file).write_text(json.dumps(SOURCES | {"users": SOURCES["users"] | {"table": users}}))
-        return main(["collect", out, f"--broker-url={database.url}", f"--layout={layout_file}", *files])
+        sources = SOURCES | {"users": SOURCES["users"] | {"table": users}}
+        Path(layout_file).write_text(json.dumps(sources))
+        return main(["collect", out, "--broker-url", database.url, "--layout", layout_file, *files])
 
     assert collect("t_groups") == 1 and "t_groups of broker north lacks" in caplog.text
     assert collect("(SELECT * FROM t_users WHERE note = 0) chosen") == 0

@@ -111,8 +111,8 @@ def test_the_parts_of_a_notice_hold_its_items_in_order(spark, messy_dir):
     found = reporting.compliance_findings(spark, messy_dir)
     whole = items(findings.digest(found, ReviewConfig()).first().body)
     parts = rows(findings.digest_parts(found, ReviewConfig(), part_size=4), "part_no", "body")
-    assert len(parts) > 2
-    assert [items(body) for _, body in parts] == [whole[at : at + 4] for at in range(0, len(whole), 4)]
+    expected = [whole[at : at + 4] for at in range(0, len(whole), 4)]
+    assert len(parts) > 2 and [items(body) for _, body in parts] == expected
 
 
 def test_an_unconfirmed_project_stays_active_and_under_review(spark, data_dir_of, tmp_path, out):

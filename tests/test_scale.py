@@ -113,7 +113,8 @@ def test_ranking_in_bands_equals_a_plain_window(lopsided):
 def test_running_totals_over_ranges_equal_a_plain_window(lopsided):
     keyed = lopsided.withColumn("key", F.nullif("key", F.lit(0)))
     plain = keyed.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
-    assert rows(skew.with_running_total(keyed, "total", F.col("id"), ["id"], ["key"])) == rows(plain)
+    ranged = skew.with_running_total(keyed, "total", F.col("id"), ["id"], ["key"])
+    assert rows(ranged) == rows(plain)
 
 
 def test_keys_are_broadcast_only_if_they_were_counted_to_be_few(lopsided, monkeypatch):

@@ -10,9 +10,9 @@ import pytest
 from grantscope.plans.catalog import JOBS
 from tests.support import entry, in_parallel, rows, write_tables
 
-CHANGING = """CheckIn DeleteVersions CreatePackage ConcurrentMerge CrossEnvMerge DeletePackage Demote
-    InteractiveMerge MoveItem MovePackage MovePath RemoveItem RemovePath RenameItem RenamePath
-    SwitchPackage TakeSnapshot""".split()
+CHANGING = """CheckIn DeleteVersions CreatePackage ConcurrentMerge CrossEnvMerge DeletePackage
+    Demote InteractiveMerge MoveItem MovePackage MovePath RemoveItem RemovePath RenameItem
+    RenamePath SwitchPackage TakeSnapshot""".split()
 OTHER_PROCESSES = ["CompareView", "ListVersion", "Promote", "UDP", "Notify", "Unheard"]
 # Per job: the access that it gives, and to the accounts named after which conditions.
 EXPECTED = {
@@ -42,7 +42,7 @@ def one_account_per_condition() -> dict[str, list]:
     def holder(name: str, passes_gate: bool = False, **flags: str) -> int:
         number = len(tables["accounts"])
         tables["accounts"].append(("b", number, name, None, "Y", "N"))
-        tables["user_groups"].append({"broker": "b", "group_id": number, "group_name": name, **flags})
+        tables["user_groups"].append(dict(flags, broker="b", group_id=number, group_name=name))
         tables["memberships"] += [("b", number, group) for group in [number] + [-1] * passes_gate]
         return number
 

@@ -133,7 +133,8 @@ class Case(NamedTuple):
     where: str = "true"
 
 
-def lowest_digest(*entitlements: tuple[str, str, str]) -> tuple[str, str, str]:
+def lowest_digest(projects: list[str], users: list[str]) -> tuple[str, str, str]:
+    entitlements = [("b", project, user) for project in projects for user in users]
     return min(entitlements, key=lambda names: sha256("|".join(names).lower().encode()).digest())
 
 
@@ -147,8 +148,8 @@ OWNERSHIP = {
         ]
     ),
     "contact_rule_matches": Case(
-        [("Kit R1", 1, "inactive"), ("Kit R2", 1, "active"), ("Web", 2, "active"), ("Web", 3, "active")],
-        "project rule_order status",
+        [(1, 1, "inactive"), (2, 1, "active"), (3, 2, "active"), (3, 3, "active")],
+        "project_id rule_order status",
     ),
     "assign_owners_from_mapping": Case(
         [
@@ -183,7 +184,8 @@ OWNERSHIP = {
     "products_without_contact": Case([("b", "Ghost", "")], "broker_family product project"),
     "brokers_without_contact": Case([("c", "", "")], "broker_family product project"),
     "retire_projects": Case(
-        [("b", 1, "Kit R1", "N", True), ("b", 5, "Old", "N", False)], where="retired OR is_active != 'Y'"
+        [("b", 1, "Kit R1", "N", True), ("b", 5, "Old", "N", False)],
+        where="retired OR is_active != 'Y'",
     ),
 }
 ACCESS = {
@@ -203,7 +205,9 @@ ACCESS = {
     "leaver_exposure": Case([("b", "gone", 1, 1, 0, "ADMIN;VIEW")]),
     "self_review_conflicts": Case([("b", "Kit R2", "ann", LEAD, "Kit", "left")]),
     "peer_outliers": Case([("c_east", "Far", "ann", "VIEW", "Dev", 2, 1)]),
-    "reviewer_workload": Case([("Unknown", 1, 1, 1, 0, 0), ("ann", 2, 1, 2, 1, 0), ("left", 2, 1, 2, 2, 2)]),
+    "reviewer_workload": Case(
+        [("Unknown", 1, 1, 1, 0, 0), ("ann", 2, 1, 2, 1, 0), ("left", 2, 1, 2, 2, 2)]
+    ),
     "person_access_profile": Case(
         [
             ("ann", "Dev", 2, 3, 1, LEAD),
@@ -225,8 +229,8 @@ ACCESS = {
     ),
     "audit_sample": Case(
         [
-            (*lowest_digest(*(("b", f"Kit R{no}", name) for no in "12" for name in ("ann", "bob"))), 4),
-            (*lowest_digest(("b", "Web", "cy"), ("b", "Web", "gone")), 2),
+            (*lowest_digest(["Kit R1", "Kit R2"], ["ann", "bob"]), 4),
+            (*lowest_digest(["Web"], ["cy", "gone"]), 2),
             ("c_east", "Far", "ann", 1),
         ],
         "broker project username stratum_size",
@@ -265,7 +269,10 @@ STAFF = {
         where="account IN ('ann', 'boss')",
     ),
     "employee_defaults": Case(
-        [("ann", "Unassigned", "Dev", "N/A", None), ("boss", "Acme", "Unassigned", "N/A", "Active (Staff)")],
+        [
+            ("ann", "Unassigned", "Dev", "N/A", None),
+            ("boss", "Acme", "Unassigned", "N/A", "Active (Staff)"),
+        ],
         where="account IN ('ann', 'boss')",
     ),
     "manager_chains": Case(
@@ -339,12 +346,16 @@ def test_a_job_gives_the_rows_worked_out_by_hand(results, job):
     assert results[job].result() == CASES[job].expected
 
 
-def test_a_revocation_takes_the_groups_other_rights_and_can_close_the_gate(spark, office_dir, tmp_path, out):
+def test_a_revocation_takes_the_groups_other_rights_and_can_close_the_gate(
+    spark, office_dir, tmp_path, out
+):
     revoked = tmp_path / "revoked.tsv"
     revoked.write_text("broker\tproject\tusername\nb\tKIT R1 \tAnn\nb\tkit r1\tann\nb\tFar\tbob\n")
     assert rows(JOBS["apply_revocations"](spark, office_dir, str(revoked), out)) == [
         ("b", "kit r1", "ann", True, "VIEW", ""),
         ("b", "kit r2", "ann", False, "APPROVE;PROMOTE;UPDATE", "SECURE;VIEW"),
     ]
-    assert rows(VersionedFolder(spark, f"{out}/removed_memberships").read()) == [("b", 1, 1, "kit r1")]
-    assert VersionedFolder(spark, f"{out}/memberships").read().count() == len(OFFICE["memberships"]) - 2
+    removed = VersionedFolder(spark, f"{out}/removed_memberships").read()
+    remaining = VersionedFolder(spark, f"{out}/memberships").read()
+    assert rows(removed) == [("b", 1, 1, "kit r1")]
+    assert remaining.count() == len(OFFICE["memberships"]) - 2

@@ -90,7 +90,7 @@ def test_a_slice_replaces_its_rows_in_one_step(spark, estate_of, out):
 
 
 def test_one_large_export_is_read_by_several_tasks(spark, estate_of, out):
-    projects = estate_of(projects=[("5%", no, f"two\nlines {no}", "Y") for no in range(500)]).projects
+    projects = estate_of(projects=[("5%", no, "two\nlines", "Y") for no in range(500)]).projects
     TSV_LINES.writer(projects, partition_by=["broker"]).save(out)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)

@@ -139,7 +139,8 @@ def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, data_dir_of,
     def last_batch(name: str, history: int) -> int:
         tables, start = STREAMS[name]
         folder = tmp_path / f"{name}-{history}"
-        earlier = {"memberships": [("b", no, no // 10) for no in users[1:history]], "access_entries": entries}
+        members = [("b", user, user // 10) for user in users[1:history]]
+        earlier = {"memberships": members, "access_entries": entries}
         for number, batch in enumerate([earlier, {"memberships": [("b", 0, 0)]}]):
             for table, records in batch.items():
                 (folder / table).mkdir(parents=True, exist_ok=True)
@@ -151,6 +152,7 @@ def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, data_dir_of,
         return shuffled_rows(spark, job.query.runId)
 
     names = ["collapse_entitlements", "privileged_grants"]
-    moved = in_parallel({(name, size): partial(last_batch, name, size) for name in names for size in (10, 3000)})
+    cases = [(name, history) for name in names for history in (10, 3000)]
+    moved = in_parallel({case: partial(last_batch, *case) for case in cases})
     for name in names:
         assert 0 < moved[name, 3000].result() <= moved[name, 10].result() + 20 < len(teams)
