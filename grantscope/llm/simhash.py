@@ -114,11 +114,11 @@ def fingerprint_links(
     matches = F.filter(
         "stored", lambda other: hamming.distance(fingerprint, other).between(1, max_distance)
     )
-    return (
+    # A repeated task may find another forest, so the forests are written before any shuffle.
+    return materialize(
         probes.join(splittable(blocks), ["bucket", "block"])
         .select(fingerprint, matches.alias("matches"))
         .mapInArrow(_spanning_links, "high long, low long")
-        .distinct()
     )
 
 
@@ -131,7 +131,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct, count = materialize_counting(
         printed.groupBy("fingerprint").agg(F.min(seniority).alias("senior"))
     )
-    roots = connected_components(materialize(fingerprint_links(distinct, count, max_distance)))
+    roots = connected_components(fingerprint_links(distinct, count, max_distance))
     placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
