@@ -19,6 +19,8 @@ from grantscope.llm.simhash import near_duplicate_groups
 from grantscope.llm.tokens import ByteLevelTokenizer, count_tokens
 from grantscope.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity
 from grantscope.llm.urls import UrlRule, judge_url, url_host, url_path
+from grantscope.session import ShuffleSizer
+from grantscope.sources.estate import table_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 URL_RULES = (
@@ -46,8 +48,11 @@ CONTEXT_TOKENS = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the corpus folder. Shuffles are sized for a large one, unless the site has."""
+    path = table_path(data_dir, name)
+    if name in ("documents", "embeddings"):
+        ShuffleSizer(spark).add_input(path)
+    return spark.read.parquet(path)
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
