@@ -7,6 +7,7 @@ climbed, so a depth of d takes about log2(d) joins, and no list of ancestors is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def climb(lines: DataFrame) -> DataFrame:
     """Add to ``reporting_lines`` the ``root`` that each line ends in, ``depth`` and ``hits_loop``.
 
     The root of a line that runs into a loop is the loop's smallest account, and its depth is null.
-    A loop shows when the smallest account of one stretch is that of the next stretch too.
+    A loop shows when the smallest account of one stretch is that of the next stretch too. Those
+    who have arrived are set aside, so a pass writes only those who still climb.
     """
     is_top, loop = F.col("manager").isNull(), LoopState()
     state, climbing = loop.advance(
@@ -76,11 +78,13 @@ def climb(lines: DataFrame) -> DataFrame:
         ~F.col("done"),
     )
     closes_loop = ~F.col("above.done") & (F.col("here.smallest") == F.col("above.smallest"))
+    arrived: list[DataFrame] = []
     while climbing:
+        everyone = reduce(DataFrame.union, arrived, state)
         advanced = (
             state.where(~F.col("done"))
             .alias("here")
-            .join(state.alias("above"), F.col("here.root") == F.col("above.account"))
+            .join(everyone.alias("above"), F.col("here.root") == F.col("above.account"))
             .select(
                 *(f"here.{name}" for name in lines.columns),
                 F.when(closes_loop, F.col("here.smallest")).otherwise(F.col("above.root")),
@@ -90,9 +94,11 @@ def climb(lines: DataFrame) -> DataFrame:
                 F.col("above.done") | closes_loop,
             )
         )
-        state, climbing = loop.advance(state.where("done").union(advanced), ~F.col("done"))
+        arrived.append(materialize(state.where("done")))
+        state, climbing = loop.advance(advanced.toDF(*state.columns), ~F.col("done"))
     depth = F.when(~F.col("hits_loop"), F.col("depth").cast("int"))
-    return state.select(*lines.columns, "root", depth.alias("depth"), "hits_loop")
+    everyone = reduce(DataFrame.union, arrived, state)
+    return everyone.select(*lines.columns, "root", depth.alias("depth"), "hits_loop")
 
 
 def manager_chains(employees: DataFrame) -> DataFrame:
