@@ -18,7 +18,7 @@ from grantscope.plans.reporting import write_notice, write_report, write_retirem
 from grantscope.sources import filesystem
 from grantscope.sources.estate import Estate
 from grantscope.sources.exports import scan_confirmations
-from grantscope.sources.schemas import SCHEMAS, conformed
+from grantscope.sources.schemas import SCHEMAS, InputError
 from grantscope.sources.versioned import VersionedFolder, save
 from grantscope.workspace import output_folder
 
@@ -162,15 +162,19 @@ class ReviewSeries:
         """The folder of a run's outputs."""
         return f"{self._folder}/run-{run_no:06d}"
 
+    def _left_by(self, run_no: int, table: str) -> DataFrame:
+        folder = VersionedFolder(self._spark, f"{self.run_dir(run_no)}/{_HANDED_ON[table]}")
+        if not folder.latest():
+            raise InputError(f"{folder.path} is gone, and the next run needs it")
+        return folder.read(SCHEMAS[table])
+
     def run_next(
         self, estate: Estate, confirmed: str | None = None, per_family: bool = False
     ) -> None:
         """Purge and report. After the first run, ``estate`` supplies only the unchanged tables."""
         last = self.ledger.latest()
         if last:
-            previous = ReviewRun(self._spark, estate, self.run_dir(last))
-            left = {table: previous.output(name) for table, name in _HANDED_ON.items()}
-            estate = estate.replace(**{table: conformed(left[table], table) for table in left})
+            estate = estate.replace(**{table: self._left_by(last, table) for table in _HANDED_ON})
         run = ReviewRun(self._spark, estate, self.run_dir(last + 1), confirmed)
         run.run([Mode.PURGE, Mode.REPORT], per_family)
         counts = run.counts().select(F.lit(last + 1).alias("run_no"), "*")

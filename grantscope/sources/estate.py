@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantscope.config import ReviewConfig
 from grantscope.session import ShuffleSizer, apply_defaults
-from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, conformed
+from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, schema_problems
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -29,7 +29,10 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"{table} cannot be read ({error.getCondition()})") from error
-    return conformed(stored, table)
+    if problems := schema_problems(table, stored.schema):
+        raise InputError("; ".join(problems))
+    declared = SCHEMAS[table]
+    return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)
 
 
 def _table(name: str) -> property:

@@ -1,4 +1,4 @@
-"""Declared layouts of the input tables. Nothing is ever inferred from the data.
+"""Declared layouts of the input tables. Stored tables are checked against them.
 
 Ids are local to a broker, so every link between two broker tables also matches ``broker``.
 Flags hold ``Y``, ``N`` or null, and null is neither of the two.
@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     IntegerType,
@@ -150,22 +149,15 @@ def source_schema(table: str) -> StructType:
     return StructType([field for field in BROKER_TABLES[table] if field.name != "broker"])
 
 
-def conformed(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table``. ``InputError`` if one is missing or of another type."""
-    if rows.schema == SCHEMAS[table]:
-        return rows
-    types = {field.name: field.dataType for field in rows.schema}
+def schema_problems(table: str, found: StructType) -> list[str]:
+    """How ``found`` falls short of the declared layout of ``table``. Further columns are fine."""
+    types = {field.name: field.dataType for field in found}
     problems = []
     for field in SCHEMAS[table]:
-        if field.name not in types and field.name in _OPTIONAL_COLUMNS:
-            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-        elif field.name not in types:
-            problems.append(f"{table}.{field.name} is missing")
-        elif types[field.name] == _READS_AS.get(field.dataType):
-            rows = rows.withColumn(field.name, F.col(field.name).cast(field.dataType))
-        elif types[field.name] != field.dataType:
+        if field.name not in types:
+            if field.name not in _OPTIONAL_COLUMNS:
+                problems.append(f"{table}.{field.name} is missing")
+        elif types[field.name] not in (field.dataType, _READS_AS.get(field.dataType)):
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{table}.{field.name} is {actual}, not {declared}")
-    if problems:
-        raise InputError("; ".join(problems))
-    return rows.select(*SCHEMAS[table].names)
+    return problems
