@@ -29,6 +29,7 @@ _PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _PRE_TOKEN_RUN = r"(?U) ?\S+|\s+(?!\S)|\s+"
 
 _LONGEST_BROADCAST_BYTES = 48
+_SCOUT_ONE_IN = 8
 
 
 @dataclass(frozen=True)
@@ -100,26 +101,30 @@ def _frequencies(texts: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
         .withColumn("ends", run_ends)
         .select("*", F.posexplode_outer(ends).alias("run", "end"))
         .select(
-            "document",
-            "n_bytes",
+            *texts.drop("text").columns,
             F.get(ordered, F.col("end") - 1).alias("pre_token"),
             (F.col("end") - run_start).alias("frequency"),
         )
     )
 
 
-def _most_used(vocabulary: DataFrame, limit: int) -> DataFrame:
+def _most_used(texts: DataFrame, tokenizer: ByteLevelTokenizer, limit: int) -> DataFrame:
     """At most ``limit`` short pre-tokens, the most used, chosen from a histogram without a sort."""
-    short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
+    uses = materialize(
+        texts.select(F.explode(tokenizer.pre_tokens(F.col("text"))).alias("pre_token"))
+        .where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
+        .groupBy("pre_token")
+        .count()
+    )
     band = F.floor(4 * F.log2("count"))
-    histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
+    histogram = sorted(uses.groupBy(band).count().collect(), reverse=True)
     totals = accumulate(size for _, size in histogram)
     fitting = [number for (number, _), total in zip(histogram, totals) if total <= limit]
-    return short.where(band.isin(fitting)).select("pre_token", "pieces")
+    return uses.where(band.isin(fitting)).select("pre_token")
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: ByteLevelTokenizer, broadcast_limit: int = 300_000
+    docs: DataFrame, tokenizer: ByteLevelTokenizer, broadcast_limit: int = 400_000
 ) -> DataFrame:
     """Each document's ``doc_id``, UTF-8 length ``n_bytes`` and ``n_tokens``.
 
@@ -128,36 +133,38 @@ def count_tokens(
     no tokens. Rows with the same id and text are reported once, and a null id is kept. No rows
     give no rows.
 
-    Up to ``broadcast_limit`` frequent pre-tokens, which include all hot keys, are looked up in a
-    broadcast and summed on the spot. Only the rare rest is joined by a shuffle.
+    Up to ``broadcast_limit`` frequent pre-tokens, which include the hot keys, are looked up in a
+    broadcast and summed on the spot. All others are joined by a shuffle. An eighth of the documents
+    shows which are frequent; that decides where a pre-token is looked up, and never a count.
     """
-    text = F.coalesce(docs["text"], F.lit(""))
-    texts = docs.select(
-        document_key(docs), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes")
+    key, text = ["doc_id", "text_hash", "n_bytes"], F.coalesce(docs["text"], F.lit(""))
+    texts = docs.select(document_key(docs), text.alias("text")).select(
+        "document.*", "text", F.octet_length("text").cast("long").alias("n_bytes")
     )
     pre_token, pieces, frequency = F.col("pre_token"), F.col("pieces"), F.col("frequency")
-    vocabulary = materialize(
-        texts.select(F.explode(tokenizer.pre_tokens(F.col("text"))).alias("pre_token"))
-        .groupBy(pre_token)
-        .count()
-        .withColumn("pieces", tokenizer.piece_count(pre_token))
-    )
-    is_rare = pieces.isNull() & (pre_token != "")
+
+    def with_pieces(distinct: DataFrame) -> DataFrame:
+        return materialize(distinct.withColumn("pieces", tokenizer.piece_count(pre_token)))
+
+    scouted = texts.where(F.xxhash64("doc_id", "text_hash") % _SCOUT_ONE_IN == 0)
+    frequent = with_pieces(_most_used(scouted, tokenizer, broadcast_limit))
+    # A document's frequent pre-tokens are summed under the empty one; the rare keep a row each.
     partial = materialize(
         _frequencies(texts, tokenizer)
-        .join(F.broadcast(_most_used(vocabulary, broadcast_limit)), "pre_token", "left")
-        .groupBy("document", "n_bytes", F.when(is_rare, pre_token).alias("rare"))
+        .join(F.broadcast(frequent), "pre_token", "left")
+        .groupBy(*key, F.when(pieces.isNull(), pre_token).otherwise("").alias("pre_token"))
         .agg(
             F.sum(frequency).alias("frequency"),
             F.sum(frequency * pieces).alias("tokens"),
             F.count_if(pre_token == "").alias("copies"),
         )
     )
-    rare = partial.join(vocabulary, F.col("rare") == pre_token)
+    rare = partial.where(pre_token != "")
+    looked_up = rare.join(with_pieces(rare.select(pre_token).distinct()), "pre_token")
     return (
-        partial.where(F.isnull("rare"))
-        .union(rare.withColumn("tokens", frequency * pieces).select(*partial.columns))
-        .groupBy("document", "n_bytes")
+        partial.where(pre_token == "")
+        .union(looked_up.withColumn("tokens", frequency * pieces).select(*partial.columns))
+        .groupBy(*key)
         .agg(F.expr("coalesce(sum(tokens), 0) div sum(copies)").alias("n_tokens"))
-        .select("document.doc_id", "n_bytes", "n_tokens")
+        .drop("text_hash")
     )
