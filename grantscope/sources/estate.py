@@ -11,28 +11,37 @@ from pyspark.sql import functions as F
 
 from grantscope.config import ReviewConfig
 from grantscope.session import ShuffleSizer, apply_defaults
+from grantscope.sources.filesystem import file_stamp
 from grantscope.sources.schemas import BROKER_TABLES, SCHEMAS, InputError, schema_problems
 
+_checked_files: dict[tuple[str, str], tuple[int, int] | None] = {}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies. It may be one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _check_table(spark: SparkSession, path: str, table: str) -> None:
+    try:
+        problems = schema_problems(table, spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        raise InputError(f"{table} cannot be read ({error.getCondition()})") from error
+    if problems:
+        raise InputError("; ".join(problems))
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The declared columns of a stored table. ``InputError`` if it lacks one or is unreadable.
 
     Reading with the declared schema alone would turn a missing column into nulls, which would look
-    like a loss of all access. The check reads only a file footer.
+    like a loss of all access. The check reads only a footer, and not again for an unchanged file.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        raise InputError(f"{table} cannot be read ({error.getCondition()})") from error
-    if problems := schema_problems(table, stored.schema):
-        raise InputError("; ".join(problems))
-    declared = SCHEMAS[table]
-    return stored if stored.schema == declared else spark.read.schema(declared).parquet(path)
+    stamp = file_stamp(spark, path)
+    if stamp is None or _checked_files.get((path, table)) != stamp:
+        _check_table(spark, path, table)
+        _checked_files[path, table] = stamp
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def _table(name: str) -> property:

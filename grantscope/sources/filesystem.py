@@ -40,6 +40,15 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The size and modification time of a single file; None for a folder or a missing path."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.isFile(location):
+        return None
+    status = filesystem.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     filesystem, location = _locate(spark, path)
