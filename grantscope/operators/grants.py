@@ -24,7 +24,7 @@ from grantscope.operators.members import (
 from grantscope.operators.skew import hot_keys, key_set, salted_join, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE, stacked
-from grantscope.workspace import materialize_counting
+from grantscope.workspace import materialize
 
 # A broker with more projects than this meets its broker-wide groups in several tasks.
 PROJECTS_PER_PART = 50_000
@@ -88,11 +88,9 @@ def _approve_lists(estate: Estate) -> DataFrame:
     )
     listed = estate.entries("approver").select(*PROCESS, group_then_account)
     listed = listed.dropna(how="all", subset=["via_group", "user_id"])
-    long_lists, any_long = materialize_counting(
-        hot_keys(named_approvers(estate), PROCESS, SHORT_APPROVE_LIST)
-    )
-    if any_long:
-        sized = listed.join(F.broadcast(long_lists), PROCESS, "left")
+    long_lists = hot_keys(named_approvers(estate), PROCESS, SHORT_APPROVE_LIST)
+    if not long_lists.isEmpty():
+        sized = listed.join(F.broadcast(materialize(long_lists)), PROCESS, "left")
         to_narrow = F.col("parts").isNotNull() & F.col("user_id").isNotNull()
         narrowed = (
             sized.where(to_narrow)
