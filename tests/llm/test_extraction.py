@@ -6,8 +6,10 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from grantscope.llm import queries
+from grantscope.llm import extraction, queries
 from grantscope.llm.extraction import main_text
 from tests.llm.corpus import frame, with_clashes
 from tests.support import rows, sample_dir
@@ -84,6 +86,10 @@ PAGES = {
     "empty": ("", ""),
     "null": (None, ""),
 }
+FRAGMENTS = [
+    *(f"<{end}{tag}>" for tag in "a article div form h1 li main p td".split() for end in ("", "/")),
+    *("<div class=ad>", "<header>", "<br>", "<![", "<!--", "<", "&#", "One, two.", "x"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +104,13 @@ def test_the_article_is_kept_whole_and_alone(extracted, name):
     assert [text for page, text in extracted if page == name] == [PAGES[name][1]] * 2
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+def test_any_tag_soup_gives_trimmed_blocks(page):
+    text = extraction._article(page, threshold=0.75)
+    assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_no_pages_give_no_texts(spark):
     pages = frame(spark, "html string", [])
     assert rows(pages.select(main_text(pages.html))) == []
