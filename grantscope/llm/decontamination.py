@@ -31,7 +31,7 @@ from grantscope.workspace import materialize, materialize_counting
 _PART_WORDS = MAX_WINDOW_PAIRS + 1
 _CHUNK_WORDS = 2048
 # The index lists the whole Hamming ball of every block, which must therefore stay small.
-_MAX_BLOCK_RADIUS = 2
+_MAX_BLOCK_RADIUS = 1
 
 
 @dataclass(frozen=True)
@@ -185,17 +185,6 @@ def _scan(
     ).where(F.col("similarity") >= matching.min_similarity)
 
 
-def _cheapest_blocks(radius: int, windows: int) -> list[hamming.Segment]:
-    """The cut with the fewest lookups and chance matches among ``windows`` of one size."""
-
-    def cost(cut: list[hamming.Segment]) -> float:
-        cache_misses = math.log2(hamming.ball_total(cut))
-        return len(cut) + hamming.chance_matches(cut, windows) + cache_misses
-
-    cuts = hamming.segmentations(FINGERPRINT_BITS, radius)
-    return min((cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS), key=cost)
-
-
 def benchmark_passages(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -209,8 +198,8 @@ def benchmark_passages(
     """
     parts = _item_parts(items, matching)
     windows_per_part = 2 * matching.stride - 1
-    crowd = parts.groupBy("stride", "span").count().agg(F.max("count")).first()[0] or 0
-    blocks = _cheapest_blocks(matching.radius, crowd * windows_per_part)
+    cuts = hamming.segmentations(FINGERPRINT_BITS, matching.radius)
+    blocks = next(cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS)
     parts_per_scan = math.ceil(matching.index_rows / windows_per_part / hamming.ball_total(blocks))
     scan = F.floor((F.col("part") - 1) / parts_per_scan)
     scans = parts.groupBy(scan, "stride").agg(F.collect_set("span")).collect() or [(0, 1, [1])]
