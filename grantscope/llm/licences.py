@@ -3,6 +3,9 @@
 Copies of a licence differ in case, wrapping, punctuation, comment marks, list numbers, copyright
 lines and spelling. All of that is normalised away, and the digest of what remains is joined to the
 digests of the known texts. Only entire texts match: a changed or added word makes another licence.
+
+A text may be a whole document, a paragraph, a line, or any passage of whole lines, such as the
+header of a source file. A passage is digested only if it opens like a known text and has its length.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.documents import document_key
 from grantscope.llm.known_licences import ALL_RIGHTS_RESERVED, known_texts
-from grantscope.operators.skew import measured_keys
+from grantscope.operators.skew import broadcast_if_few
+from grantscope.workspace import materialize_counting
 
 # From the freest terms to the tightest.
 KINDS = ("public-domain", "permissive", "copyleft", "restricted")
@@ -56,6 +60,7 @@ _COPYRIGHT_LINE = (
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|(?:[a-z]|[ivx]{2,4})\))\s"
 _LINE_START = rf"(?s)^[^\p{{L}}\p{{N}}]*?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 _RESERVATION = "allrightsreserved"
+_OPENING_LENGTH = 16
 
 
 def canonical_lines(text: Column) -> Column:
@@ -80,6 +85,10 @@ def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def _opening(canonical: Column) -> Column:
+    return F.substring(canonical, 1, _OPENING_LENGTH)
+
+
 def _body(canonical: Column) -> Column:
     """A text without "All rights reserved", which is part of a copyright line, if more is left."""
     rest = F.replace(canonical, F.lit(_RESERVATION))
@@ -96,57 +105,110 @@ def standard_licences(spark: SparkSession) -> DataFrame:
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    canonical = F.col("canonical")
+    """Each ``licence`` and ``kind`` with the ``digest``, ``opening`` and ``length`` of its texts."""
+    body = F.nullif(_body(F.col("canonical")), F.lit(""))
+    traits = {"digest": _digest(body), "opening": _opening(body), "length": F.octet_length(body)}
     return (
         known.select("licence", "kind", canonical_lines(known["text"]).alias("lines"))
         .withColumn("canonical", F.array_join("lines", ""))
-        .withColumn("digest", F.when(canonical != "", _digest(_body(canonical))))
-        .select("licence", "kind", "digest")
+        .withColumns(traits)
+        .select("licence", "kind", *traits)
         .distinct()
     )
 
 
-def _entire_texts(lines: Column) -> Column:
-    """The ``scope`` and ``canonical`` form of a whole document, its paragraphs and its lines."""
+def _scoped(scope: str, canonical: Column) -> Column:
+    return F.struct(F.lit(scope).alias("scope"), canonical.alias("canonical"))
 
-    def scoped(scope: str, canonical: Column) -> Column:
-        return F.struct(F.lit(scope).alias("scope"), canonical.alias("canonical"))
 
+def _entire_texts(lines: Column) -> Column:
+    """The ``scope`` and ``canonical`` form of the lines with words, the paragraphs and the whole."""
     breaks = F.transform(lines, lambda line: F.when(line == "", "\n").otherwise(line))
     paragraphs = F.split(F.array_join(breaks, ""), "\n")
     return F.concat(
-        F.array(scoped("document", _body(F.array_join(lines, "")))),
-        F.transform(paragraphs, lambda paragraph: scoped("paragraph", _body(paragraph))),
-        F.transform(lines, lambda line: scoped("line", line)),
+        F.transform(F.array_remove(lines, ""), lambda line: _scoped("line", line)),
+        F.transform(paragraphs, lambda paragraph: _scoped("paragraph", _body(paragraph))),
+        F.array(_scoped("document", _body(F.array_join(lines, "")))),
+    )
+
+
+def _passages(lines: Column, lengths: Column) -> Column:
+    """The runs of two or more ``lines``, from the first on, that have one of ``lengths``."""
+
+    def progress(count: Column, length: Column, fitting: Column) -> Column:
+        return F.struct(count.alias("lines"), length.alias("length"), fitting.alias("fitting"))
+
+    def extend(run: Column, line: Column) -> Column:
+        count, length = run.lines + 1, run.length + F.octet_length(line)
+        fits = (count > 1) & F.array_contains(lengths, length)
+        fitting = F.when(fits, F.array_append(run.fitting, count)).otherwise(run.fitting)
+        return progress(count, length, fitting)
+
+    start = progress(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.transform(
+        F.aggregate(lines, start, extend).fitting,
+        lambda count: _scoped("passage", F.array_join(F.slice(lines, 1, count), "")),
     )
 
 
+def _candidates(docs: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per ``document``, the ``scope`` and ``canonical`` form of all that may be a known text."""
+    lines, lengths = F.col("lines"), F.col("lengths")
+
+    def following(count: Column | int) -> Column:
+        return F.array_remove(F.slice(lines, F.col("place") + 1, count), _RESERVATION)
+
+    passages = F.coalesce(_passages(lines, lengths), F.array())
+    return (
+        docs.select(document_key(docs), canonical_lines(docs["text"]).alias("lines"))
+        .withColumns({"texts": _entire_texts(lines), "lines": F.array_remove(lines, "")})
+        .select("document", lines, F.posexplode_outer("texts").alias("place", "text"))
+        .withColumn("opening", _opening(F.array_join(following(_OPENING_LENGTH), "")))
+        .join(openings, "opening", "left")
+        .select("document", "text", lengths, following(F.array_max(lengths)).alias("lines"))
+        .select("document", F.inline(F.concat(F.array("text"), passages)))
+    )
+
+
+def _without_needless_passages(matches: Column) -> Column:
+    def is_needed(match: Column) -> Column:
+        plainer = F.filter(matches, lambda other: other.scope != "passage")
+        return (match.scope != "passage") | ~F.array_contains(plainer.licence, match.licence)
+
+    return F.filter(matches, is_needed)
+
+
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Find the ``known`` texts that make up a whole document, or a whole paragraph or line of it.
+    """Find the ``known`` texts that make up a whole document, or any run of its whole lines.
 
     Returns per document its ``doc_id``, the sorted ``licences`` found, the tightest ``kind`` among
-    them, and the ``matches`` with their scope and digest. "All rights reserved" is among the
-    licences only where no other grants any. A document without a match, such as a null or empty
-    one, has no licences and a null kind. Texts of any length are scanned whole. Rows with the same
-    id and text are reported once, and a null id is kept. A text that is known under two licences
-    gives both, and a known text without words matches nothing. No rows give no rows.
+    them, and the ``matches`` with their digest and scope: ``document``, ``paragraph``, ``line``, or
+    else ``passage``, which takes a known text of at least 16 letters. "All rights reserved" is
+    among the licences only where no other grants any.
+
+    A document without a match, such as a null or empty one, has no licences and a null kind. Texts
+    of any length are scanned whole. Rows with the same id and text are reported once, and a null id
+    is kept. A text that is known under two licences gives both, and a known text without words
+    matches nothing. No rows give no rows.
 
     Args:
         docs: The documents.
         known: Rows of ``licence``, ``kind`` and ``text``; by default ``standard_licences``.
     """
     known = standard_licences(docs.sparkSession) if known is None else known
-    digests = measured_keys(_known_digests(known))
+    texts, count = materialize_counting(_known_digests(known))
+    digests = broadcast_if_few(texts.select("licence", "kind", "digest"), count)
+    openings = texts.groupBy("opening").agg(F.collect_set("length").alias("lengths"))
     match = F.when(F.col("licence").isNotNull(), F.struct("licence", "kind", "scope", "digest"))
     grants = F.filter("matches", lambda found: found.licence != ALL_RIGHTS_RESERVED)
     tightest = (F.when(F.array_contains("deciding.kind", kind), kind) for kind in reversed(KINDS))
     return (
-        docs.select(document_key(docs), canonical_lines(docs["text"]).alias("lines"))
-        .select("document", F.inline(_entire_texts(F.col("lines"))))
+        _candidates(docs, broadcast_if_few(openings, count))
         .withColumn("digest", _digest(F.col("canonical")))
         .join(digests, "digest", "left")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .withColumn("matches", _without_needless_passages(F.col("matches")))
         .withColumn("deciding", F.when(F.size(grants) > 0, grants).otherwise(F.col("matches")))
         .select(
             "document.doc_id",

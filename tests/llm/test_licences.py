@@ -30,6 +30,18 @@ CASES = {
         "# SPDX-License-Identifier: MIT\nx\nReleased under the GPLv3",
         ["GPL-3.0-only", "MIT"],
     ),
+    "file header": (
+        textwrap.indent(f"Copyright 2020 Ann\n\n{MIT}", "# ") + "\nimport os\n\nprint(os.name)",
+        ["MIT"],
+    ),
+    "two texts amid prose": (
+        "\n".join([prose(9, 5), BSD, prose(9, 6), FULL_TEXTS["Apache-2.0"], prose(9, 7)]),
+        ["Apache-2.0", "BSD-3-Clause"],
+    ),
+    "after many lines": ("ka\n" * 100_000 + "\n\n\n".join(MIT.split()) + "\nka", ["MIT"]),
+    "wrapped notice": ("x\nThis work is licensed\nunder CC BY-SA 4.0.\ny", ["CC-BY-SA-4.0"]),
+    "clause between paragraphs": ("x\n" + MIT.replace("\n\n", "\n\nDo no evil.\n\n", 1), []),
+    "cut short": ("x\n" + MIT.rpartition("\n")[0] + "\n" + prose(90, 8), []),
     "reserved": (f"{prose(9, 4)}\nAll rights reserved.", [ALL_RIGHTS_RESERVED]),
     "added clause": (f"{MIT} The Software shall be used for Good.", []),
     "changed word": (MIT.replace("free of charge", "for a charge"), []),
@@ -62,6 +74,8 @@ def test_the_tightest_kind_and_the_scope_are_reported(found):
     assert kinds == ["permissive", "copyleft", "restricted", None]
     assert [match.scope for match in found["last line"].matches] == ["line"]
     assert [match.scope for match in found["paragraph"].matches] == ["paragraph"]
+    assert [match.scope for match in found["file header"].matches] == ["passage"]
+    assert [match.scope for match in found["titled"].matches] == ["document"]
 
 
 def test_the_lookup_is_a_hash_join_without_python(scanned):
