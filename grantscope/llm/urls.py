@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.llm.documents import valid_text
+
 VERDICTS = ("allow", "block")
 
 # The automaton travels to every task, so its size is checked.
@@ -24,6 +26,9 @@ MAX_AUTOMATON_BYTES = 64 << 20
 _STATE_WORDS_AT_ONCE = 1 << 16
 _GLOB_SYMBOL = re.compile(r"\*\*|\\.|.", re.DOTALL)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# A percent sign that starts no escape, or the escape of a character that gives a URL its structure.
+_LASTING_PERCENT = "(?i)%(?=2[35f]|3f|(?![0-9a-f]{2}))"
+_LOGIN_AND_PORT = r"(?s)^.*@|\.?(?::\d*)?$"
 
 
 @dataclass(frozen=True)
@@ -124,6 +129,40 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def _unescaped(part: Column) -> Column:
+    escaped = F.replace(F.regexp_replace(part, _LASTING_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped)
+
+
+def _resolved(path: Column) -> Column:
+    """A path without empty, ``.`` and ``..`` segments."""
+
+    def descend(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        onward = F.when(segment.isin("", "."), kept).otherwise(F.array_append(kept, segment))
+        return F.when(segment == "..", parent).otherwise(onward)
+
+    def joined(kept: Column) -> Column:
+        names_folder = path.rlike(r"/\.{0,2}$")
+        return F.array_join(F.when(names_folder, F.array_append(kept, "")).otherwise(kept), "/")
+
+    walked = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), descend, joined)
+    return F.when(path.rlike("^$|/[/.]"), F.concat(F.lit("/"), walked)).otherwise(path)
+
+
+def normalised_url(url: Column) -> Column:
+    """One spelling for all that lead to the same page, so that none slips past a rule.
+
+    The scheme and host are lower-cased, and the login, port, final dot of the host, query and
+    fragment go. Backslashes become slashes, escapes are decoded but for those of ``/?#%``, and dot
+    segments and repeated slashes are resolved. A URL that is null or has no ``://`` gives null.
+    """
+    plain = F.trim(F.translate(valid_text(url), "\\\t\r\n", "/"))
+    host = _unescaped(F.regexp_replace(url_host(plain), _LOGIN_AND_PORT, ""))
+    origin = F.lower(F.concat(F.substring_index(plain, "://", 1), F.lit("://"), host))
+    return F.when(plain.contains("://"), F.concat(origin, _resolved(_unescaped(url_path(plain)))))
+
+
 def judge_url(url: Column, rules: Sequence[UrlRule], default: str = "allow") -> Column:
     """A struct of the deciding ``rule``'s name and its ``verdict``.
 
@@ -146,3 +185,9 @@ def judge_url(url: Column, rules: Sequence[UrlRule], default: str = "allow") ->
         return outcomes.take(automaton.first_match(canonical.to_pylist()))
 
     return judge(F.concat(F.lit("."), url_host(url), url_path(url)))
+
+
+def allowed_pages(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow") -> DataFrame:
+    """The rows, with all their columns, whose ``normalised_url`` is allowed by ``judge_url``."""
+    outcome = judge_url(normalised_url(pages["url"]), rules, default)
+    return pages.where(outcome["verdict"] == "allow")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grantscope.llm import queries, urls
-from grantscope.llm.urls import GlobAutomaton, UrlRule
+from grantscope.llm.urls import GlobAutomaton, UrlRule, allowed_pages, normalised_url
 from tests.llm.corpus import frame, with_clashes
 from tests.support import rows, sample_dir
 
@@ -80,3 +80,29 @@ def test_sample_pages_get_the_verdicts_of_the_sql_statement(spark):
         connection.execute(f"CREATE VIEW pages AS FROM '{folder}/pages.parquet'")
         expected = connection.sql(f"{queries.URL_VERDICTS_SQL} ORDER BY page_id").fetchall()
     assert rows(queries.url_verdicts(spark, folder)) == expected
+
+
+def test_spellings_of_a_url_are_normalised(spark):
+    spellings = {
+        " HTTP://Ann:x@y@Example.COM.:8080?q#f": "http://example.com/",
+        "http://ex%61mple.com/%64e/caf%C3%A9+x": "http://example.com/de/café+x",
+        "http://a.org/en/../../de/.//x/%2e%2E": "http://a.org/de/",
+        "http://a.org\\de\\.hid\tden": "http://a.org/de/.hidden",
+        "http://a.org/a%2Fb%3f%23%2541%zz%": "http://a.org/a%2Fb%3f%23%2541%zz%",
+        "http://[::1]:80/" + "x/" * 50_000: "http://[::1]/" + "x/" * 50_000,
+        "a.org/de/": None,
+        None: None,
+    }
+    pages = frame(spark, "page_id long, url string", enumerate(spellings))
+    found = rows(pages.select("page_id", normalised_url(pages.url)))
+    assert found == list(enumerate(spellings.values()))
+
+
+def test_no_spelling_slips_past_the_filter(spark):
+    blocked = ["http://ok.org@bad.net:80", "http://BAD.net./en/../x", "http://b%61d.net/"]
+    allowed = ["http://bad.net/x/../en/", "http://bad.net@ok.org/", "", None]
+    pages = with_clashes(frame(spark, "page_id long, url string", enumerate(allowed + blocked)))
+    rules = [UrlRule.for_site("block", "bad.net"), UrlRule.for_site("allow", "bad.net", "/en/")]
+    kept = allowed_pages(pages, rules)
+    assert kept.schema == pages.schema
+    assert rows(kept, "page_id", "url") == list(enumerate(allowed))
