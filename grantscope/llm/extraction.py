@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Hashable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,16 @@ from grantscope.llm.page_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # Sentence punctuation of the Latin, Arabic, Devanagari and CJK scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
-# How much text counts in a link, under a headline, and in each of ``article`` and ``main``.
-_LINK_WEIGHT, _HEADLINE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 6, 200
+# How much text counts in a link, in a reply, under a headline, and in each of ``article`` and
+# ``main``.
+_LINK_WEIGHT, _REPLY_WEIGHT, _HEADLINE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 0.1, 6, 200
 # A path with more of its text in links than this is a list of links.
 _LINK_LIST_SHARE = 0.8
+_LONGEST_BYLINE = 60
 
 
-def _numbered(items: list[TagPath | None]) -> np.ndarray:
-    numbers: dict[TagPath | None, int] = {}
+def _numbered(items: list[Hashable]) -> np.ndarray:
+    numbers: dict[Hashable, int] = {}
     return np.array([numbers.setdefault(item, len(numbers)) for item in items])
 
 
@@ -46,31 +50,70 @@ def _outside_margins(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.path.margin in wrappers]
 
 
+def _is_link(block: Block) -> bool:
+    return block.link_share > _LINK_LIST_SHARE
+
+
+def _is_byline(block: Block) -> bool:
+    """Whether a block may name the author of a comment, or the page that a teaser leads to."""
+    if block.path.tag in HEADINGS:
+        return _is_link(block)
+    is_short = len(block.text) <= _LONGEST_BYLINE and not _PUNCTUATION.match(block.text[-1])
+    return is_short and block.path.tag in ("div", "header", "p")
+
+
+def _is_prose(block: Block) -> bool:
+    return not (_is_link(block) or block.path.tag in HEADINGS or _is_byline(block))
+
+
+def _boxes(block: Block) -> set[TagPath]:
+    """The two innermost regions around a block."""
+    return {block.path.region, block.path.outer} - {None}
+
+
 def _headlines(blocks: list[Block]) -> dict[TagPath | None, int]:
     """The regions that stand under a headline, each with the place of that headline.
 
-    A headline heads its own region. If nothing else is in that region, it also heads the regions
-    within it, or else the one that comes next.
+    A headline is an ``h1``, or an ``h2`` too where the only ``h1`` is a link, as a site's name is.
+    It heads its own region. If that region has no sentences, it also heads the regions within it,
+    or else the one that comes next.
     """
-    sizes = Counter(block.path.region for block in blocks)
+    has_title = any(block.path.tag == "h1" and not _is_link(block) for block in blocks)
+    levels = ("h1",) if has_title else ("h1", "h2")
+    with_prose = {block.path.region for block in blocks if _is_prose(block)}
     headed, latest, home = {}, None, None
     for place, block in enumerate(blocks):
         path = block.path
-        if path.tag == "h1":
+        is_next = home and blocks[place - 1].path.region is home and path.outer is home.outer
+        if home and home not in with_prose and (path.outer is home or is_next) and path.tag != "h1":
+            headed.setdefault(path.region, latest)
+        elif path.tag in levels:
             latest, home = place, path.region
             headed.setdefault(home, place)
-        elif latest is not None and home and sizes[home] == 1:
-            if path.outer is home or (place == latest + 1 and path.outer is home.outer):
-                headed.setdefault(path.region, latest)
     return headed
 
 
+def _replies(blocks: list[Block], headed: dict) -> set[TagPath]:
+    """Comments and teasers: regions after the article's first prose with a byline in every box."""
+    in_article = [block.path.region in headed and _is_prose(block) for block in blocks]
+    start = [*in_article, True].index(True)
+    signed: Counter[TagPath] = Counter()
+    for before, block in pairwise(blocks[start:]):
+        if _is_byline(before) and _is_prose(block) and before.path is not block.path:
+            signed.update(_boxes(before) & _boxes(block))
+    begun = set().union(*map(_boxes, blocks[: start + 1]))
+    return {box for box in signed.keys() - begun if signed[box] == box.elements}
+
+
 def _path_ratios(blocks: list[Block], paths: np.ndarray, headed: dict) -> np.ndarray:
     """Per path: its length and punctuation in all, and the same two for each of its blocks."""
-    totals = np.zeros((paths.max() + 1, 2))
+    totals, replies = np.zeros((paths.max() + 1, 2)), _replies(blocks, headed)
     for block, path in zip(blocks, paths):
         weight = _LANDMARK_WEIGHT ** len(block.path.landmarks)
-        weight *= _HEADLINE_WEIGHT if block.path.region in headed else 1
+        if replies & _boxes(block):
+            weight *= _REPLY_WEIGHT
+        elif block.path.region in headed:
+            weight *= _HEADLINE_WEIGHT
         weight *= 1 - (1 - _LINK_WEIGHT) * block.link_share
         totals[path, 0] += weight * len(block.text)
         totals[path, 1] += weight * (len(_PUNCTUATION.findall(block.text)) + 0.5)
@@ -80,10 +123,16 @@ def _path_ratios(blocks: list[Block], paths: np.ndarray, headed: dict) -> np.nda
 def _smoothed(blocks: list[Block], ratios: np.ndarray, headed: dict) -> np.ndarray:
     """Let the weak blocks of an article, like headings and lists, share in its strong ones.
 
-    Across the tree, the blocks of one region all take its best ratios. Along the page, so does all
-    that lies between the strongest region's headline, or else its first block, and its last.
+    Across the tree, the blocks of one region all take its best ratios, and regions of one family
+    under one headline count as one. Along the page, so does all that lies between the strongest
+    region's headline, or else its first block, and its last.
     """
-    regions = _numbered([block.path.region for block in blocks])
+    parts = {
+        region: (headed[region], region.outer, region.family)
+        for block in blocks
+        if (region := block.path.region) and region in headed and _is_prose(block)
+    }
+    regions = _numbered([parts.get(block.path.region, block.path.region) for block in blocks])
     best = np.zeros((regions.max() + 1, ratios.shape[1]))
     np.maximum.at(best, regions, ratios)
     smoothed = best[regions]

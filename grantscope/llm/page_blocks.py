@@ -17,7 +17,8 @@ _REGION_TAGS = frozenset("article center div fieldset form header main section".
 _MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
 _BLOCK_TAGS = _TEXT_TAGS | _REGION_TAGS | _MARGIN_TAGS
 # A box without a name is told from its siblings by which of these it holds.
-_TELLING_TAGS = frozenset("br h1 p".split())
+_TELLING_TAGS = frozenset("br h1 h2 p".split())
+_PLAIN_TEXT = "#text"
 # Elements whose content is not read as text, and those that have no content.
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe label noscript object script select style svg template textarea
@@ -40,8 +41,10 @@ _MARGIN_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+# Words that name a header, and those that make it the article's own rather than the site's.
 _HEADER_WORDS = frozenset("banner header masthead".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits, which is no character anyway.
@@ -54,11 +57,13 @@ class TagPath:
 
     Attributes:
         tag: The last element's.
+        family: Its names without numbers, which the parts of one thing share.
         region: The path of the innermost element that lays out the page. An article is one.
         outer: The region around that one.
         margin: The path of the innermost element named as a header, advert, comment or the like.
-        is_header: Whether the last element is a header outside the page's landmarks.
+        is_header: Whether the last element is a header of the site, not of the article.
         landmarks: Which of ``article`` and ``main`` it passes through.
+        elements: How many of the page's elements have this path.
     """
 
     tag: str = ""
@@ -67,6 +72,8 @@ class TagPath:
     margin: TagPath | None = None
     is_header: bool = False
     landmarks: frozenset[str] = frozenset()
+    family: frozenset[str] = frozenset()
+    elements: int = 0
     children: dict[tuple[str, ...], TagPath] = field(default_factory=dict)
 
     def child(self, tag: str, names: tuple[str, ...]) -> TagPath:
@@ -74,9 +81,11 @@ class TagPath:
         if path := self.children.get((tag, *names)):
             return path
         in_article = "article" in self.landmarks
-        is_header = not self.landmarks and not _HEADER_WORDS.isdisjoint((tag, *names))
+        of_article = self.landmarks or not _ARTICLE_WORDS.isdisjoint((*self.family, *names))
+        is_header = not of_article and not _HEADER_WORDS.isdisjoint((tag, *names))
         landmarks = self.landmarks | ({tag} & {"article", "main"})
-        path = TagPath(tag, self.region, self.outer, self.margin, is_header, landmarks)
+        family = frozenset(filter(str.isalpha, names)) - _TELLING_TAGS
+        path = TagPath(tag, self.region, self.outer, self.margin, is_header, landmarks, family)
         is_aside = tag == "form" or (tag == "article" and in_article)
         if tag == "main":
             path.margin = None
@@ -108,6 +117,27 @@ class _Element:
     holds: set[str] = field(default_factory=set)
     path: TagPath | None = None
 
+    @property
+    def wraps_headings(self) -> bool:
+        """Whether it is a box of headings and nothing else."""
+        return self.tag in ("div", "header") and bool(self.holds) and self.holds <= HEADINGS
+
+    def step(self) -> tuple[str, tuple[str, ...]]:
+        """Its tag and names in a path.
+
+        A box that only structures running text gets the tag of what it stands for: one of headings,
+        a nameless one of plain text, or a nameless section beside a headline or paragraph.
+        """
+        if self.wraps_headings:
+            return "hgroup", (self.tag, *self.names)
+        if self.tag == "section" and not self.names and self.parent.holds & {"h1", "p"}:
+            return "details", (self.tag,)
+        if self.names or self.tag not in ("div", "td"):
+            return self.tag, self.names
+        if self.tag == "div" and self.holds == {_PLAIN_TEXT}:
+            return "p", (self.tag,)
+        return self.tag, tuple(sorted(self.holds & _TELLING_TAGS))
+
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
@@ -132,7 +162,7 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self._end("a")
         element = self._open[-1][1]
-        if element and tag in _TELLING_TAGS:
+        if element and (is_block or tag in _TELLING_TAGS):
             element.holds.add(tag)
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
@@ -155,7 +185,10 @@ class _BlockReader(HTMLParser):
         if element := self._open[-1][1]:
             self._holder = element
             self._pieces.append(data)
-            self._linked += len(data) if self._open_tags["a"] else 0
+            if self._open_tags["a"]:
+                self._linked += len(data)
+            elif not data.isspace():
+                element.holds.add(_PLAIN_TEXT)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class fails on unknown keywords."""
@@ -166,10 +199,12 @@ class _BlockReader(HTMLParser):
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_block()
+        for element in reversed(self._elements):
+            if element.wraps_headings:
+                element.parent.holds |= element.holds
         for element in self._elements[1:]:
-            is_anonymous = element.tag in ("div", "td") and not element.names
-            names = tuple(sorted(element.holds)) if is_anonymous else element.names
-            element.path = element.parent.path.child(element.tag, names)
+            element.path = element.parent.path.child(*element.step())
+            element.path.elements += 1
         return [Block(element.path, text, share) for element, text, share in self._texts]
 
     def _end(self, tag: str) -> None:
@@ -193,8 +228,14 @@ def _hides(attribute: tuple[str, str | None]) -> bool:
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
-    named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-    return tuple(word.lower() for word in _NAME_WORD.findall(named))
+    """The words of a class, id and role. Numbers count in a class, as in ``col-8``, only."""
+    return tuple(
+        word.lower()
+        for name, value in attrs
+        if value and name in ("class", "id", "role")
+        for word in _NAME_WORD.findall(value)
+        if name == "class" or word.isalpha()
+    )
 
 
 def read_blocks(html: str) -> list[Block]:

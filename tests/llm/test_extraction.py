@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from grantscope.llm import extraction, queries
 from grantscope.llm.extraction import main_text
 from tests.llm.corpus import frame, with_clashes
+from tests.llm.layouts import MARKUPS, RandomPage
 from tests.support import rows, sample_dir
 
 FIRST = "The river rose overnight, and by dawn the lower town, with its mills, was cut off."
@@ -70,6 +71,20 @@ PAGES = {
         <div class="box2"><a href=/x>Win, win, win!</a></div><p>{SECOND}</p></div></article>""",
         f"Flood\n{FIRST}\na = 1 # one\n{SECOND}",
     ),
+    "grid columns": (
+        f"<div class=col-8>{BODY}</div><div class=col-4><h3>About</h3><p>{REMARK}</div>",
+        ARTICLE,
+    ),
+    "the site's header and the post's": (
+        f"""<header><h1>The Daily</h1></header>
+        <div class=post><header><h1>Flood</h1></header><div class=text><p>{FIRST}</div></div>""",
+        f"Flood\n{FIRST}",
+    ),
+    "sections": (
+        f"""<div><h1>Flood</h1><p>{FIRST}</p><section><h2>Next</h2><p>End.</section></div>
+        <div><p>All ours, since 1900.</div>""",
+        f"Flood\n{FIRST}\nNext\nEnd.",
+    ),
     "tiny article": (f"<div>{REMARK}</div><article><h1>Hi</h1><p>Hi</article>", "Hi\nHi"),
     "inline markup": (
         "<P>  A&amp;B <b>bo<i>ld</b>,\n\t&#233;&lt;p&gt;<!-- no --><span hidden>no</span><br>x < y",
@@ -86,8 +101,9 @@ PAGES = {
     "empty": ("", ""),
     "null": (None, ""),
 }
+SOUP_TAGS = "a article div form h1 h2 li main p section td".split()
 FRAGMENTS = [
-    *(f"<{end}{tag}>" for tag in "a article div form h1 li main p td".split() for end in ("", "/")),
+    *(f"<{end}{tag}>" for tag in SOUP_TAGS for end in ("", "/")),
     *("<div class=ad>", "<header>", "<br>", "<![", "<!--", "<", "&#", "One, two.", "x"),
 ]
 
@@ -104,6 +120,14 @@ def test_the_article_is_kept_whole_and_alone(extracted, name):
     assert [text for page, text in extracted if page == name] == [PAGES[name][1]] * 2
 
 
+@pytest.mark.parametrize("markup", MARKUPS)
+def test_random_layouts_give_exactly_their_article(spark, markup):
+    made = (RandomPage(markup, seed) for seed in range(200))
+    records = [(page.html, "\n".join(page.blocks)) for page in made]
+    pages = frame(spark, "html string, article string", records)
+    assert pages.where(main_text(pages.html) == pages.article).count() >= 0.97 * len(records)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_any_tag_soup_gives_trimmed_blocks(page):
