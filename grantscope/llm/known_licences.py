@@ -5,6 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
+# The short name, kind of public licence and version of each GNU licence.
+_GNU_LICENCES = [
+    ("GPL", "General", "2.0"),
+    ("GPL", "General", "3.0"),
+    ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3.0"),
+    ("AGPL", "Affero General", "3.0"),
+]
 # Per SPDX identifier: the kind of terms, and the names that notices give the licence.
 LICENCES = {
     "MIT": ("permissive", ["MIT", "MIT License", "Expat License"]),
@@ -29,13 +37,7 @@ LICENCES = {
                 f"GNU {name} Public License, version {version.removesuffix('.0')}",
             ],
         )
-        for short, name, version in [
-            ("GPL", "General", "2.0"),
-            ("GPL", "General", "3.0"),
-            ("LGPL", "Lesser General", "2.1"),
-            ("LGPL", "Lesser General", "3.0"),
-            ("AGPL", "Affero General", "3.0"),
-        ]
+        for short, name, version in _GNU_LICENCES
     },
     **{
         f"CC-{short}-4.0": (
@@ -124,12 +126,33 @@ SOFTWARE.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no
+event will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.""",
 }
+# The paragraph of a GNU file header that grants the licence.
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {name} Public License as published by the Free Software Foundation, either version
+{version} of the License, or (at your option) any later version."""
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Each known text as ``(licence, kind, text)``: notices, and full texts with any title."""
     yield ALL_RIGHTS_RESERVED, "restricted", "All rights reserved."
+    for short, name, version in _GNU_LICENCES:
+        licence, number = f"{short}-{version}-or-later", version.removesuffix(".0")
+        yield licence, "copyleft", f"SPDX-License-Identifier: {licence}"
+        for work in ("program", "library", "file"):
+            yield licence, "copyleft", _GNU_GRANT.format(work=work, name=name, version=number)
     for licence, (kind, names) in LICENCES.items():
         yield licence, kind, f"SPDX-License-Identifier: {licence}"
         for words in product(_NOTICE_SUBJECTS, _NOTICE_VERBS, _NOTICE_ARTICLES, names):

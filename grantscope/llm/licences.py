@@ -5,7 +5,7 @@ lines and spelling. All of that is normalised away, and the digest of what remai
 digests of the known texts. Only entire texts match: a changed or added word makes another licence.
 
 A text may be a whole document, a paragraph, a line, or any passage of whole lines, such as the
-header of a source file. A passage is digested only if it opens like a known text and has its length.
+header of a source file. Only passages with a known text's opening and length need be digested.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def standard_licences(spark: SparkSession) -> DataFrame:
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    """Each ``licence`` and ``kind`` with the ``digest``, ``opening`` and ``length`` of its texts."""
+    """Per known text: its ``licence``, ``kind``, ``digest``, ``opening`` and ``length``."""
     body = F.nullif(_body(F.col("canonical")), F.lit(""))
     traits = {"digest": _digest(body), "opening": _opening(body), "length": F.octet_length(body)}
     return (
@@ -122,7 +122,10 @@ def _scoped(scope: str, canonical: Column) -> Column:
 
 
 def _entire_texts(lines: Column) -> Column:
-    """The ``scope`` and ``canonical`` form of the lines with words, the paragraphs and the whole."""
+    """The ``scope`` and ``canonical`` form of a document's lines, its paragraphs and the whole.
+
+    The lines that have words come first, so their place here is also their place among those lines.
+    """
     breaks = F.transform(lines, lambda line: F.when(line == "", "\n").otherwise(line))
     paragraphs = F.split(F.array_join(breaks, ""), "\n")
     return F.concat(

@@ -38,6 +38,16 @@ CASES = {
         "\n".join([prose(9, 5), BSD, prose(9, 6), FULL_TEXTS["Apache-2.0"], prose(9, 7)]),
         ["Apache-2.0", "BSD-3-Clause"],
     ),
+    "later versions allowed": (
+        """/* widget.c
+         * This library is free software; you can redistribute it and/or
+         * modify it under the terms of the GNU Lesser General Public
+         * License as published by the Free Software Foundation; either
+         * version 2.1 of the License, or (at your option) any later version.
+         */ int widgets;""",
+        ["LGPL-2.1-or-later"],
+    ),
+    "numbered in a comment": (textwrap.indent(f"zip.h\n{FULL_TEXTS['Zlib']}", "// "), ["Zlib"]),
     "after many lines": ("ka\n" * 100_000 + "\n\n\n".join(MIT.split()) + "\nka", ["MIT"]),
     "wrapped notice": ("x\nThis work is licensed\nunder CC BY-SA 4.0.\ny", ["CC-BY-SA-4.0"]),
     "clause between paragraphs": ("x\n" + MIT.replace("\n\n", "\n\nDo no evil.\n\n", 1), []),
