@@ -1,37 +1,38 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
-1. Windows of the items' sizes slide over every document, and each gets a SimHash fingerprint.
-2. The blocks of a fingerprint are looked up in a multi-index of the items' fingerprints, which
-   yields every item window of the same size within the Hamming radius.
-3. The passage at each hit is compared with the item exactly, by weighted shingles.
-
-Windows start at every ``stride``-th word, and their size is the largest multiple of the stride
-that fits into an item wherever that item starts. The index holds an item's windows at every word,
-so a verbatim copy is always found, at distance 0. A stride of 1 gives windows of exactly the items'
-sizes. An item of over 63 words is cut into equal parts, and a copy of any part counts. The corpus
-is only scanned; nothing but candidate passages is shuffled.
+1. An item's *anchors* are its heaviest shingles, so many that the others together weigh too little
+   for a match. Every passage that is similar enough therefore holds an anchor.
+2. A few words at every ``stride``-th place of a document are looked up in an index of the anchors.
+   It lists each anchor at every alignment, so none is missed, wherever it starts.
+3. The passages around each hit are compared with the item exactly, by weighted shingles.
+
+A passage starts at one of the item's shingles and has as many words as the item, or ends with the
+text. No other run of that length is more similar, so the result is that of comparing them all. An
+item of over 63 words is cut into equal parts, and a copy of any part counts. The corpus is only
+scanned; nothing but the words around the hits is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm import hamming
 from grantscope.llm.documents import document_key, plain_words, without_documents
-from grantscope.llm.sliding_simhash import FINGERPRINT_BITS, MAX_WINDOW_PAIRS, window_fingerprints
 from grantscope.operators.skew import splittable, with_running_total
 from grantscope.workspace import materialize, materialize_counting
 
-_PART_WORDS = MAX_WINDOW_PAIRS + 1
-_CHUNK_WORDS = 2048
-# The index lists the whole Hamming ball of every block, which must therefore stay small.
-_MAX_BLOCK_RADIUS = 1
+# Each shingle of a part has its own bit in a long.
+_PART_WORDS = 63
+# Hits that lie close together share a region, in which this many passages start.
+_REGION_STARTS = 64
+_CHUNK_WORDS = 32 * _REGION_STARTS
+# Sums of the same weights in another order differ by less than this share.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -42,39 +43,69 @@ class Matching:
         shingle_words: The words in a shingle of the exact comparison. Items with fewer words have
             no shingle and match nothing.
         min_similarity: The share of an item's shingle weight that a passage must hold.
-        radius: The number of bits in which a window's fingerprint may differ from an item's.
-        stride: The words between two windows. Items too short for it are searched at every word.
+        stride: The words between two lookups, at most one less than a shingle has. A larger one
+            makes fewer lookups, by shorter keys that match more often. The result is the same.
         index_rows: The most index entries that are broadcast at once. A larger benchmark is
             searched in several scans, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 9
     stride: int = 4
     index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 2 <= self.shingle_words <= _PART_WORDS // 2:
             raise ValueError(f"A shingle has 2 to {_PART_WORDS // 2} words")
+        if self.min_similarity <= 0:
+            raise ValueError("The least similarity is above 0")
         if self.stride < 1:
             raise ValueError("The stride is at least 1")
 
 
+def _run(words: Column, first: Column, length: int) -> list[Column]:
+    return [F.get(words, first + step) for step in range(length)]
+
+
 def _shingles(words: Column, length: int) -> Column:
     return F.transform(
         F.array_repeat(F.lit(0), F.size(words) - length + 1),
-        lambda _, first: F.concat_ws(" ", *(F.get(words, first + step) for step in range(length))),
+        lambda _, first: F.concat_ws(" ", *_run(words, first, length)),
+    )
+
+
+def _with_bounds(parts: DataFrame, min_similarity: float) -> DataFrame:
+    """Add each part's ``anchors``, and how many different shingles are ``needed`` for a match."""
+    masses = F.transform(
+        "weighted",
+        lambda one: F.struct((one.weight * one.times).alias("mass"), one.shingle.alias("shingle")),
+    )
+
+    def mass(count: Column) -> Column:
+        return F.aggregate(F.slice("ranked.mass", 1, count), F.lit(0.0), lambda a, b: a + b)
+
+    def heaviest(share: float) -> Column:
+        """The fewest shingles that hold more than ``share`` of the weight."""
+        return F.filter("ranked.shingle", lambda _, rank: mass(rank) <= share * F.col("mass"))
+
+    return (
+        parts.withColumn("ranked", F.sort_array(masses, asc=False))
+        .withColumn("mass", mass(F.size("ranked")))
+        .select(
+            *parts.columns,
+            heaviest(1 - min_similarity + _ROUNDING).alias("anchors"),
+            F.size(heaviest(min_similarity - _ROUNDING)).alias("needed"),
+        )
     )
 
 
-def _item_parts(items: DataFrame, matching: Matching) -> DataFrame:
-    """Per ``part`` of an item: its ``words``, its windows' ``stride`` and ``span``, its shingles.
+def _item_parts(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
+    """Each ``part`` of an item with its ``length``, shingles and bounds, and the number of parts.
 
     A shingle weighs ``ln(1 + parts / parts that hold it)``, so the wording that many items share,
     such as a question template, counts for little.
     """
-    words, length, stride = F.col("words"), F.size("words"), F.col("stride")
+    words, length = F.col("words"), F.size("words")
     part_count = F.ceil(length / _PART_WORDS)
     first, end = (F.floor((F.col("number") + step) * length / part_count) for step in (0, 1))
     cut = (
@@ -83,11 +114,10 @@ def _item_parts(items: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("number", F.explode(F.sequence(F.lit(0), part_count - 1)))
         .select("item_id", F.slice(words, first + 1, end - first).alias("words"))
         .distinct()
-        .withColumn("stride", F.when(length >= 2 * matching.stride, matching.stride).otherwise(1))
-        .withColumn("span", length - length % stride - stride)
+        .withColumn("length", length)
     )
     parts, count = materialize_counting(
-        with_running_total(cut, "part", F.lit(1), [stride, "span", "item_id", words])
+        with_running_total(cut, "part", F.lit(1), ["item_id", words])
     )
     held = (
         parts.select("part", F.explode(_shingles(words, matching.shingle_words)).alias("shingle"))
@@ -100,40 +130,57 @@ def _item_parts(items: DataFrame, matching: Matching) -> DataFrame:
         .groupBy("part")
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "times", "weight"))).alias("weighted"))
     )
-    return materialize(parts.join(weighted, "part"))
+    described = parts.drop("words").join(weighted, "part")
+    return materialize(_with_bounds(described, matching.min_similarity)), count
 
 
-def _chunks(docs: DataFrame, stride: int) -> DataFrame:
+def _chunks(docs: DataFrame) -> DataFrame:
     """Each document's ``words`` in chunks that overlap, so that any part would lie within one."""
-    step = _CHUNK_WORDS - _CHUNK_WORDS % stride
     return (
         docs.select(document_key(docs), plain_words(docs["text"]).alias("words"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(step))))
-        .withColumn("words", F.slice("words", F.col("offset") + 1, step + _PART_WORDS))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_CHUNK_WORDS))))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, _CHUNK_WORDS + _PART_WORDS))
     )
 
 
-def _index_key(bucket: Column, blocks: Sequence[hamming.Segment]) -> Column:
-    return (F.col("size").cast("long") * hamming.bucket_count(blocks) + bucket).alias("key")
+def _anchor_hits(chunks: DataFrame, parts: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each ``place`` in a chunk at which an anchor of a ``part`` starts."""
+    stride = min(matching.stride, matching.shingle_words - 1)
+    words, place = F.col("words"), F.col("place")
 
+    def key(source: Column, first: Column) -> Column:
+        return F.xxhash64(*_run(source, first, matching.shingle_words - stride + 1))
 
-def _with_buckets(windows: DataFrame, blocks: Sequence[hamming.Segment]) -> DataFrame:
-    return windows.withColumn("own", F.explode(hamming.own_buckets(F.col("fingerprint"), blocks)))
+    index = (
+        parts.select("part", "length", F.explode("anchors").alias("anchor"))
+        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+        .withColumn("key", key(F.split("anchor", " "), F.col("lead")))
+    )
+    return (
+        chunks.withColumn("place", F.explode(F.sequence(F.lit(0), F.size(words), F.lit(stride))))
+        .withColumn("key", key(words, place))
+        .join(F.broadcast(index), "key")
+        .withColumn("place", place - F.col("lead"))
+        .where(F.concat_ws(" ", *_run(words, place, matching.shingle_words)) == F.col("anchor"))
+    )
 
 
-def _index(parts: DataFrame, sizes: Sequence[int], blocks: Sequence[hamming.Segment]) -> DataFrame:
-    """Every window of the parts, under each ``key`` within the radius of one of its blocks."""
-    windows = window_fingerprints(parts.select("part", "words", "span"), sizes, stride=1)
+def _regions(hits: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``words`` from each ``offset`` on whose passages may hold one of the ``hits``."""
+    place, length, first = F.col("place"), F.col("length"), F.col("region") * _REGION_STARTS
+    earliest = F.greatest(place + shingle_words - length, F.lit(0))
+    numbers = F.sequence(F.floor(earliest / _REGION_STARTS), F.floor(place / _REGION_STARTS))
     return (
-        _with_buckets(windows.where(F.col("size") == F.col("span")), blocks)
-        .withColumn("mask", F.explode(hamming.ball_masks(F.col("own"), blocks)))
+        hits.withColumn("region", F.explode(numbers))
+        # Passages that start in the overlap belong to the next chunk.
+        .where(first < _CHUNK_WORDS)
         .select(
-            _index_key(F.col("own").bitwiseXOR(F.col("mask")), blocks),
-            F.col("fingerprint").alias("wanted"),
+            "document",
             "part",
-            F.col("place").alias("lead"),
-            F.size("words").alias("length"),
+            (F.col("offset") + first).cast("int").alias("offset"),
+            F.slice("words", first + 1, _REGION_STARTS + length - 1).alias("words"),
         )
+        .distinct()
     )
 
 
@@ -149,38 +196,33 @@ def _similarity(weighted: Column, shingles: Column) -> Column:
     return F.round(weight(shared) / weight(lambda one: one.times), 12)
 
 
-def _scan(
-    docs: DataFrame,
-    parts: DataFrame,
-    stride: int,
-    sizes: Sequence[int],
-    blocks: Sequence[hamming.Segment],
-    matching: Matching,
-) -> DataFrame:
+def _scan(docs: DataFrame, parts: DataFrame, matching: Matching) -> DataFrame:
     """The verified passages of some parts, which are few enough to be broadcast."""
-    first = F.greatest(F.col("place") - F.col("lead"), F.lit(0))
-    candidates = (
-        _with_buckets(window_fingerprints(_chunks(docs, stride), sizes, stride), blocks)
-        .select("*", _index_key(F.col("own"), blocks))
-        .join(F.broadcast(_index(parts, sizes, blocks)), "key")
-        .where(hamming.distance(F.col("fingerprint"), F.col("wanted")) <= matching.radius)
-        .select(
-            "document",
-            "part",
-            (F.col("offset") + first).alias("first_word"),
-            F.slice("words", first + 1, F.col("length")).alias("passage"),
-        )
-        .distinct()
+    start, length = F.col("start"), F.col("length")
+
+    def bit(shingle: Column) -> Column:
+        number = F.array_position("weighted.shingle", shingle).cast("int")
+        return F.shiftrightunsigned(F.call_function("shiftleft", F.lit(1).cast("long"), number), 1)
+
+    def in_passage(column: str) -> Column:
+        return F.slice(column, start + 1, length - matching.shingle_words + 1)
+
+    held = F.aggregate(in_passage("bits"), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    passages = (
+        _regions(_anchor_hits(_chunks(docs), parts, matching), matching.shingle_words)
+        .join(F.broadcast(parts.drop("anchors")), "part")
+        .withColumn("shingles", _shingles(F.col("words"), matching.shingle_words))
+        .withColumn("bits", F.transform("shingles", bit))
+        .select("*", F.posexplode(F.slice("bits", 1, _REGION_STARTS)).alias("start", "opening"))
+        .where((F.col("opening") != 0) & (F.bit_count(held) >= F.col("needed")))
     )
     return materialize(
-        candidates.withColumn("shingles", _shingles(F.col("passage"), matching.shingle_words))
-        .join(F.broadcast(parts.select("part", "item_id", "weighted")), "part")
-        .select(
+        passages.select(
             "document",
             "item_id",
-            "first_word",
-            F.size("passage").alias("n_words"),
-            _similarity(F.col("weighted"), F.col("shingles")).alias("similarity"),
+            (F.col("offset") + start).alias("first_word"),
+            F.least(length, F.size("words") - start).alias("n_words"),
+            _similarity(F.col("weighted"), in_passage("shingles")).alias("similarity"),
         )
     ).where(F.col("similarity") >= matching.min_similarity)
 
@@ -196,17 +238,12 @@ def benchmark_passages(
     passage, repeated rows count once, equal items under different ids are all reported, and null
     ids are kept. If either table has no rows, neither has the result.
     """
-    parts = _item_parts(items, matching)
-    windows_per_part = 2 * matching.stride - 1
-    cuts = hamming.segmentations(FINGERPRINT_BITS, matching.radius)
-    blocks = next(cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS)
-    parts_per_scan = math.ceil(matching.index_rows / windows_per_part / hamming.ball_total(blocks))
-    scan = F.floor((F.col("part") - 1) / parts_per_scan)
-    scans = parts.groupBy(scan, "stride").agg(F.collect_set("span")).collect() or [(0, 1, [1])]
-    found = []
-    for number, stride, sizes in scans:
-        chosen = parts.where((scan == number) & (F.col("stride") == stride))
-        found.append(_scan(docs, chosen, stride, sorted(sizes), blocks, matching))
+    parts, count = _item_parts(items, matching)
+    parts_per_scan = math.ceil(matching.index_rows / matching.stride / _PART_WORDS)
+    found = [
+        _scan(docs, parts.where(F.col("part").between(done + 1, done + parts_per_scan)), matching)
+        for done in range(0, max(count, 1), parts_per_scan)
+    ]
     passage = F.struct("first_word", "n_words", "similarity")
     closest = F.min_by(passage, F.struct(-F.col("similarity"), passage))
     return (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -111,6 +114,52 @@ def test_case_punctuation_length_and_small_edits_hide_nothing(results):
     assert found_in(results, "last part") == [(150, 5, 50, 1.0)]
 
 
+def closest_by_brute_force(texts: list[list[str]], items: dict, matching: Matching) -> list[tuple]:
+    def shingles(run: list[str]) -> list[tuple]:
+        return list(zip(*(run[step:] for step in range(matching.shingle_words))))
+
+    wanted = {item_id: Counter(shingles(item)) for item_id, item in items.items()}
+    holders = Counter(shingle for held in wanted.values() for shingle in held)
+
+    def weight(held: Counter) -> float:
+        return sum(times * math.log1p(len(items) / holders[one]) for one, times in held.items())
+
+    found = []
+    for doc_id, text in enumerate(map(shingles, texts)):
+        for item_id, held in wanted.items():
+            runs = (Counter(text[first : first + held.total()]) for first in range(len(text)))
+            best = round(max(weight(run & held) for run in runs) / weight(held), 12)
+            if best >= matching.min_similarity:
+                found.append((doc_id, item_id, pytest.approx(best)))
+    return found
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=3, min_similarity=0.5)])
+def test_edited_and_shortened_copies_agree_with_brute_force(spark, matching):
+    items = {length: words(length, length) for length in (15, 29, 32, 40, 54, 56, 63)}
+    items |= {500: ITEMS[500], 501: ITEMS[501], 502: words(6, 502) * 5}
+    draw, texts = random.Random(0), []
+    # The copies are made up for the test, and damaged on purpose.
+    for item in [*items.values()] * 5:
+        one, other = sorted(draw.sample(range(len(item)), 2))
+        for copy in (
+            [*item[:one], "x", *item[one + 1 :]],
+            [*item[:one], "x", *item[one + 1 : other], "y", *item[other + 1 :]],
+            item[: -(len(item) // 6)],
+            item[len(item) // 6 :],
+            [*item[:one], *item[one + 1 :]],
+            [*item[1:other], "x", "y", *item[other:-1]],
+            [*item[other:], *item[:other]],
+        ):
+            before = draw.randrange(70) + (1990 if len(texts) % 20 == 0 else 0)
+            texts.append(planted(copy, before, draw.choice([0, 20])).split())
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_passages(docs, benchmark(spark, items), matching)
+    expected = closest_by_brute_force(texts, items, matching)
+    assert len(expected) > len(texts) / 2
+    assert rows(found, "document.doc_id", "item_id", "similarity") == expected
+
+
 @pytest.mark.parametrize("case", list(CASES)[4:])
 def test_clean_documents_are_left_alone(results, case):
     assert found_in(results, case) == []
