@@ -3,14 +3,14 @@
 Every search keeps a *beam* of the best nodes that it has met. In each step all searches follow the
 links of the nodes that are new in their beam, and one ends when its beam no longer changes. Nodes
 are scored where their vectors lie, in blocks of bounded size, so neither the graph nor the queries
-are ever broadcast or gathered.
+are ever broadcast or gathered. If even the widest beam finds too little, every block is scanned.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -90,11 +90,59 @@ def _answers(
             yield _found(answers)
 
 
+def _exact_answers(
+    batches: Iterator[pa.RecordBatch], blocks: int, shape: tuple[int, int], size: int, count: int
+) -> Iterator[pa.RecordBatch]:
+    """Like ``_answers``, with the ``count`` cheapest of a whole block and all that tie with one."""
+    stored = np.zeros(shape)
+    for batch in batches:
+        vectors, answers = as_matrix(batch["vector"]), []
+        columns = (batch[name].to_pylist() for name in ("node", "search", "block"))
+        for vector, node, search, block in zip(vectors, *columns):
+            if node is not None:
+                stored[node // blocks] = vector
+            elif len(nodes := np.arange(block, size, blocks)):
+                costs = -(stored[: len(nodes)] @ vector)
+                limit = costs[_cheapest(costs, count)].max()
+                best = costs <= limit + _ROUNDING * abs(limit)
+                answers.append((search, costs[best], nodes[best]))
+        if answers:
+            yield _found(answers)
+
+
+def _found_in_blocks(
+    requests: DataFrame, graph: NeighbourGraph, blocks: int, answers: Callable
+) -> DataFrame:
+    """Per ``search``, what ``answers`` has ``found`` for its requests in all blocks together."""
+    answer = partial(answers, blocks=blocks, shape=(graph.size // blocks + 1, graph.dimension))
+    return (
+        graph.nodes.withColumn("block", F.col("node") % blocks)
+        .unionByName(requests, allowMissingColumns=True)
+        .repartitionById(blocks, F.col("block").cast("int"))
+        .sortWithinPartitions("block", F.asc_nulls_last("node"))
+        .mapInArrow(answer, f"search long, found {_BEAM}")
+        .groupBy("search")
+        .agg(F.flatten(F.collect_list("found")).alias("found"))
+    )
+
+
+def _block_count(graph: NeighbourGraph) -> int:
+    cores = graph.nodes.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(graph.size * graph.dimension / _BLOCK_COMPONENTS))
+
+
+def _scan_all(searches: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
+    """Give every search a ``beam`` that starts with its true ``count`` best nodes."""
+    blocks, asking = _block_count(graph), searches.select("search", "vector")
+    requests = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    answers = partial(_exact_answers, size=graph.size, count=count)
+    found = asking.join(_found_in_blocks(requests, graph, blocks, answers), "search")
+    return found.select("search", "vector", F.sort_array("found").alias("beam"))
+
+
 def _step(searches: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
     """Follow the links of every ``frontier``; what gets into a ``beam`` is its next frontier."""
-    cores = searches.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(graph.size * graph.dimension / _BLOCK_COMPONENTS))
-    shape = (graph.size // blocks + 1, graph.dimension)
+    blocks = _block_count(graph)
     ceiling = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("ceiling")
     vector_type = searches.schema["vector"].dataType.simpleString()
     requests = (
@@ -109,16 +157,7 @@ def _step(searches: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
             f"search long, vector {vector_type}, ceiling double, block long, wanted array<long>",
         )
     )
-    answer = partial(_answers, blocks=blocks, shape=shape, width=width)
-    found = (
-        graph.nodes.withColumn("block", F.col("node") % blocks)
-        .unionByName(requests, allowMissingColumns=True)
-        .repartitionById(blocks, F.col("block").cast("int"))
-        .sortWithinPartitions("block", F.asc_nulls_last("node"))
-        .mapInArrow(answer, f"search long, found {_BEAM}")
-        .groupBy("search")
-        .agg(F.flatten(F.collect_list("found")).alias("found"))
-    )
+    found = _found_in_blocks(requests, graph, blocks, partial(_answers, width=width))
     merged = F.sort_array(F.concat("beam", F.coalesce("found", F.array())))
     return (
         searches.join(found, "search", "left")
@@ -211,7 +250,8 @@ def nearest_neighbours(
         beam_width: The nodes that a search keeps. More find more and take longer.
         min_recall: Recall is measured against brute force on 200 of the queries. While it is below
             this, all searches go on with a beam twice as wide.
-        max_beam_width: The width at which that stops, with a warning.
+        max_beam_width: The width at which that stops. If the recall is still too low, all queries
+            are answered exactly, by comparing each with every node.
     """
     usable = usable_vectors(queries).where(F.size("vector") == graph.dimension)
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("search"))
@@ -238,5 +278,6 @@ def nearest_neighbours(
             break
         searches, width = searches.withColumn("frontier", F.col("beam.node")), 2 * width
     if recall < min_recall:
-        log.warning("The recall is only %.3f; build the graph with a higher degree", recall)
+        log.warning("The recall is only %.3f, so all nodes are scanned; raise the degree", recall)
+        searches, _ = state.advance(_scan_all(searches, graph, k + 1))
     return _ranked(asked.select("query_id", "search"), searches, graph, k, skip_own)

@@ -74,6 +74,22 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_met(answers):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_queries_are_answered_exactly_when_the_widest_beam_finds_too_little(spark):
+    # Whole numbers give many equal scores.
+    vectors = np.random.default_rng(1).choice([-2.0, -1.0, 1.0, 2.0], (1500, 12))
+    vectors[::7] = vectors[0]
+    indexed = list(enumerate(vectors.tolist()))
+    graph = build_graph(table(spark, indexed), degree=1, max_passes=0)
+    queries = table(spark, indexed[::30])
+    expected = []
+    for query_id, vector in indexed[::30]:
+        scores = vectors @ vector
+        best = [other for other in np.argsort(-scores, kind="stable") if other != query_id][:10]
+        expected += [(query_id, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    found = nearest_neighbours(graph, queries, 10, beam_width=11, max_beam_width=11)
+    assert rows(found) == expected
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(answers):
     assert {row[0] for row in answers["odd"]} == {1, 2, 3, 4}
     assert [row[1:] for row in answers["odd"] if row[0] == 1] == [(1, 2, 2), (2, 3, 2), (3, 4, -1)]
