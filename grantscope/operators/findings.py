@@ -23,6 +23,13 @@ REPORTED_PROJECT = ["broker", "project_key", "product", "status", "retired"]
 
 _GREETING = "<p>Hello,</p>\n<p>The latest access review needs your attention on these points:</p>"
 _CLOSING = "<p>Thank you,<br>the access review team</p>"
+_KIND_COUNTS = {
+    "products_without_contact": PRODUCT_WITHOUT_CONTACT,
+    "brokers_without_contact": BROKER_WITHOUT_CONTACT,
+    "projects_retired": PROJECT_RETIRED,
+}
+_COUNTS = ["finding_count", *_KIND_COUNTS]
+_PART_SIZE = 5_000
 
 
 def reported_projects(estate: Estate, confirmed: DataFrame | None = None) -> DataFrame:
@@ -88,32 +95,44 @@ def all_findings(rules: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def _notice(config: ReviewConfig) -> list[Column]:
-    """The aggregates that turn findings into a notice."""
-    item = F.concat(F.lit("<li>"), html_escaped("message"), F.lit("</li>")).alias("item")
-    items = F.sort_array(F.collect_list(F.struct(*FINDING, item)))["item"]
-    body = F.concat_ws("\n", F.lit(f"{_GREETING}\n<ul>"), items, F.lit(f"</ul>\n{_CLOSING}"))
-    subject = f"Notification of {config.application} Governance Problems and Changes"
-    kind = F.col("kind")
-    return [
-        F.lit(subject).alias("subject"),
+def _joined_in_order(text: Column, *order: str) -> Column:
+    """The aggregate ``items``: the values of ``text``, each on a new line."""
+    ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
+    return F.concat_ws("\n", ordered["text"]).alias("items")
+
+
+def _rendered_parts(findings: DataFrame, part_size: int) -> DataFrame:
+    """Per ``part_no`` its counts and its HTML ``items``, sorted and rendered across tasks."""
+    item = F.concat(F.lit("<li>"), html_escaped("message"), F.lit("</li>"))
+    placed = with_running_total(findings, "place", F.lit(1), FINDING)
+    return placed.groupBy(F.ceil(F.col("place") / part_size).alias("part_no")).agg(
         F.count("*").alias("finding_count"),
-        F.count_if(kind == PRODUCT_WITHOUT_CONTACT).alias("products_without_contact"),
-        F.count_if(kind == BROKER_WITHOUT_CONTACT).alias("brokers_without_contact"),
-        F.count_if(kind == PROJECT_RETIRED).alias("projects_retired"),
-        body.alias("body"),
-    ]
+        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _KIND_COUNTS.items()),
+        _joined_in_order(item, *FINDING),
+    )
+
+
+def _notice(config: ReviewConfig) -> list[Column | str]:
+    """The columns that turn counts and ``items`` into a notice."""
+    body = F.concat_ws("\n", F.lit(f"{_GREETING}\n<ul>"), "items", F.lit(f"</ul>\n{_CLOSING}"))
+    subject = f"Notification of {config.application} Governance Problems and Changes"
+    return [F.lit(subject).alias("subject"), *_COUNTS, body.alias("body")]
 
 
 def digest(findings: DataFrame, config: ReviewConfig) -> DataFrame:
     """One HTML notice that lists every finding, or no row if there is none.
 
-    The notice is a single value, so its items do meet in one task. ``digest_parts`` avoids that.
+    Only finished parts meet in one task. The notice is still a single value, which cannot exceed
+    2 GB; ``digest_parts`` has no such limit.
     """
-    return findings.agg(*_notice(config)).where("finding_count > 0")
+    whole = _rendered_parts(findings, _PART_SIZE).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), _joined_in_order(F.col("items"), "part_no")
+    )
+    return whole.where("finding_count > 0").select(*_notice(config))
 
 
-def digest_parts(findings: DataFrame, config: ReviewConfig, part_size: int = 5_000) -> DataFrame:
+def digest_parts(
+    findings: DataFrame, config: ReviewConfig, part_size: int = _PART_SIZE
+) -> DataFrame:
     """The ``digest`` as notices of ``part_size`` findings, to be read in order of ``part_no``."""
-    placed = with_running_total(findings, "place", F.lit(1), FINDING)
-    return placed.groupBy(F.ceil(F.col("place") / part_size).alias("part_no")).agg(*_notice(config))
+    return _rendered_parts(findings, part_size).select("part_no", *_notice(config))

@@ -15,7 +15,7 @@ from grantscope.plans.outputs import write_listing
 from grantscope.session import scoped_defaults
 from grantscope.sources.formats import TSV
 from grantscope.sources.versioned import VersionedFolder
-from tests.support import entry, registry, rows
+from tests.support import entry, plan_of, registry, rows
 
 PROJECTS = ["Live", "Old <1>", "Old 2", "Vault"]
 TABLES = {
@@ -115,6 +115,19 @@ def test_the_parts_of_a_notice_hold_its_items_in_order(spark, messy_dir):
     assert len(parts) > 2 and [items(body) for _, body in parts] == expected
 
 
+def test_a_long_notice_is_joined_from_finished_parts(spark):
+    reported = spark.range(12_000).selectExpr(
+        "'b' AS broker", "string(id) AS project_key", "'Kit' AS product", "true AS retired"
+    )
+    found = findings.retired_project_findings(reported)
+    notice = findings.digest(found, ReviewConfig())
+    (whole,) = notice.collect()
+    assert whole.finding_count == whole.projects_retired == 12_000
+    items = [f"<li>{message}</li>" for _, message in rows(found, "project", "message")]
+    assert whole.body.split("\n")[3:-2] == items
+    assert "collect_list(struct(part_no" in plan_of(notice)
+
+
 def test_an_unconfirmed_project_stays_active_and_under_review(spark, data_dir_of, tmp_path, out):
     confirmed = tmp_path / "confirmed.tsv"
     confirmed.write_text("broker\tproject\nb\t OLD 2\nb\tOld 2\nb\tLive\nc\tOld <1>\n")
