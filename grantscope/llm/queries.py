@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.decontamination import contamination_report
 from grantscope.llm.extraction import main_text
+from grantscope.llm.infilling import Infilling, fill_in_middle, restored_text
 from grantscope.llm.language import LanguageProfiles, learn_profiles
 from grantscope.llm.licences import scan_licences
+from grantscope.llm.minhash import minhash_groups
 from grantscope.llm.mixing import Mix, plan_mix, repeating_weights
 from grantscope.llm.neighbour_graph import build_graph
 from grantscope.llm.neighbour_search import nearest_neighbours
 from grantscope.llm.sampling import is_held_out
+from grantscope.llm.shingle_sets import Likeness
 from grantscope.llm.simhash import near_duplicate_groups
 from grantscope.llm.tokens import ByteLevelTokenizer, count_tokens
 from grantscope.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity
@@ -45,6 +48,60 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix)
 """
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+WORD_PAIRS = Likeness(shingle_words=2, min_percent=80)
+# The result of ``minhash_duplicates`` in DuckDB SQL, by comparing all texts that share a shingle.
+MINHASH_DUPLICATES_SQL = r"""
+WITH RECURSIVE cut AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, if(len(words) < 2, words, list_distinct(
+        [concat_ws(' ', pair[1], pair[2]) FOR pair IN list_zip(words, words[2:], true)]
+    )) AS shingles
+    FROM cut
+), held AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    WHERE 100 * least(a.size, b.size) >= 80 * greatest(a.size, b.size)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+"""
+LINE_INFILLING = Infilling(unit="line", seed=7)
+# The result of ``infilling_examples`` in DuckDB SQL.
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        coalesce(array_to_string(lines[:a], ''), '') AS prefix,
+        coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(lines[b + 1:], ''), '') AS suffix,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form <> 'plain', length(prefix), NULL) AS prefix_chars,
+    if(form <> 'plain', length(middle), NULL) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -153,3 +210,23 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document states."""
     return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one kept."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), WORD_PAIRS)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the example and of its undoing."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"), LINE_INFILLING)
+    restored = restored_text(examples["output"], examples["form"], LINE_INFILLING)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
