@@ -1,38 +1,42 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
-1. An item's *anchors* are its heaviest shingles, so many that the others together weigh too little
-   for a match. Every passage that is similar enough therefore holds an anchor.
-2. A few words at every ``stride``-th place of a document are looked up in an index of the anchors.
-   It lists each anchor at every alignment, so none is missed, wherever it starts.
-3. The passages around each hit are compared with the item exactly, by weighted shingles.
-
-A passage starts at one of the item's shingles and has as many words as the item, or ends with the
-text. No other run of that length is more similar, so the result is that of comparing them all. An
-item of over 63 words is cut into equal parts, and a copy of any part counts. The corpus is only
-scanned; nothing but the words around the hits is shuffled.
+1. Windows of the items' sizes slide over every document, and each gets a SimHash fingerprint.
+2. The blocks of a fingerprint are looked up in a multi-index of the items' fingerprints, which
+   yields every item window of the same size within the Hamming radius.
+3. The passages around each hit are compared with the whole item exactly, by weighted shingles.
+
+An item's size is rounded down, so that one window of the document lies within a copy wherever that
+starts, and the index holds the item's window at every word. A verbatim copy of any length is
+therefore always found, at distance 0. The corpus is searched once, whatever the benchmark's size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.llm.documents import document_key, plain_words, without_documents
-from grantscope.operators.skew import splittable, with_running_total
+from grantscope.llm import hamming
+from grantscope.llm.documents import document_key, without_documents
+from grantscope.llm.sliding_simhash import (
+    FINGERPRINT_BITS,
+    WindowIndex,
+    fingerprints_at_every_word,
+    hashed_words,
+    window_fingerprints,
+    window_size,
+    word_pairs,
+)
+from grantscope.operators.skew import splittable
 from grantscope.workspace import materialize, materialize_counting
 
-# Each shingle of a part has its own bit in a long.
-_PART_WORDS = 63
-# Hits that lie close together share a region, in which this many passages start.
-_REGION_STARTS = 64
-_CHUNK_WORDS = 32 * _REGION_STARTS
-# Sums of the same weights in another order differ by less than this share.
-_ROUNDING = 1e-9
+# Weights are whole multiples of this fraction, so their sums are exact in any order.
+_WEIGHT_UNIT = 2**-30
+_MIN_CHUNK_WORDS = 4096
 
 
 @dataclass(frozen=True)
@@ -40,191 +44,173 @@ class Matching:
     """What counts as a copy of a benchmark item, and how it is searched for.
 
     Attributes:
-        shingle_words: The words in a shingle of the exact comparison. Items with fewer words have
-            no shingle and match nothing.
+        shingle_words: The words in a shingle of the exact comparison. An item with fewer words is
+            one shingle.
         min_similarity: The share of an item's shingle weight that a passage must hold.
-        stride: The words between two lookups, at most one less than a shingle has. A larger one
-            makes fewer lookups, by shorter keys that match more often. The result is the same.
-        index_rows: The most index entries that are broadcast at once. A larger benchmark is
-            searched in several scans, with the same result.
+        window_recall: The chance that a single window is near enough to be verified if it has only
+            ``min_similarity`` of its word pairs from the item. It sets the ``radius``.
+        broadcast_entries: The most index entries, of 8 bytes, that are broadcast. A larger index
+            is joined by a shuffle, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    stride: int = 4
-    index_rows: int = 1_000_000
+    window_recall: float = 0.9
+    broadcast_entries: int = 1 << 23
 
     def __post_init__(self) -> None:
-        if not 2 <= self.shingle_words <= _PART_WORDS // 2:
-            raise ValueError(f"A shingle has 2 to {_PART_WORDS // 2} words")
-        if self.min_similarity <= 0:
-            raise ValueError("The least similarity is above 0")
-        if self.stride < 1:
-            raise ValueError("The stride is at least 1")
+        if self.shingle_words < 2:
+            raise ValueError("A shingle has at least 2 words")
+        if not (0 < self.min_similarity <= 1 and 0 < self.window_recall < 1):
+            raise ValueError("The least similarity and the recall of a window lie between 0 and 1")
 
+    @property
+    def radius(self) -> int:
+        """The bits in which a window's fingerprint may differ from an item's.
 
-def _run(words: Column, first: Column, length: int) -> list[Column]:
-    return [F.get(words, first + step) for step in range(length)]
+        Each bit differs with a chance of the angle between the two sets of word pairs, as a share
+        of a half turn (Charikar, 2002).
+        """
+        flip, bits = math.acos(self.min_similarity) / math.pi, FINGERPRINT_BITS
+        chances = (math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits))
+        return sum(within < self.window_recall for within in accumulate(chances))
 
 
-def _shingles(words: Column, length: int) -> Column:
-    return F.transform(
-        F.array_repeat(F.lit(0), F.size(words) - length + 1),
-        lambda _, first: F.concat_ws(" ", *_run(words, first, length)),
-    )
+class _Benchmark(NamedTuple):
+    """The tables that describe the distinct items, each under its number ``item``.
 
+    Attributes:
+        items: An item's ``item_id``, ``length``, the ``width`` of its shingles in words and their
+            total weight ``mass``; its word pairs ``item_pairs``, and how many a match ``needs``.
+        shingles: Each ``shingle`` of an item, how many ``times`` it is there, and its ``weight``.
+        windows: The ``size`` and ``fingerprint`` of each window of an item, and the ``previous``.
+    """
 
-def _with_bounds(parts: DataFrame, min_similarity: float) -> DataFrame:
-    """Add each part's ``anchors``, and how many different shingles are ``needed`` for a match."""
-    masses = F.transform(
-        "weighted",
-        lambda one: F.struct((one.weight * one.times).alias("mass"), one.shingle.alias("shingle")),
-    )
+    items: DataFrame
+    shingles: DataFrame
+    windows: DataFrame
 
-    def mass(count: Column) -> Column:
-        return F.aggregate(F.slice("ranked.mass", 1, count), F.lit(0.0), lambda a, b: a + b)
 
-    def heaviest(share: float) -> Column:
-        """The fewest shingles that hold more than ``share`` of the weight."""
-        return F.filter("ranked.shingle", lambda _, rank: mass(rank) <= share * F.col("mass"))
+def _shingle(place: Column) -> Column:
+    return F.xxhash64(F.slice("words", place + 1, F.col("width"))).alias("shingle")
 
+
+def _distinct_items(items: DataFrame, shingle_words: int) -> DataFrame:
+    length = F.size("words")
     return (
-        parts.withColumn("ranked", F.sort_array(masses, asc=False))
-        .withColumn("mass", mass(F.size("ranked")))
+        items.select("item_id", hashed_words(items["text"]).alias("words"))
+        .distinct()
+        .where(length > 0)
         .select(
-            *parts.columns,
-            heaviest(1 - min_similarity + _ROUNDING).alias("anchors"),
-            F.size(heaviest(min_similarity - _ROUNDING)).alias("needed"),
+            "*",
+            F.monotonically_increasing_id().alias("item"),
+            word_pairs(F.col("words")).alias("pairs"),
+            length.alias("length"),
+            F.least(length, F.lit(shingle_words)).alias("width"),
+            window_size(length).alias("size"),
         )
     )
 
 
-def _item_parts(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
-    """Each ``part`` of an item with its ``length``, shingles and bounds, and the number of parts.
+def _describe(texts: DataFrame, count: int, sizes: list[int], min_similarity: float) -> _Benchmark:
+    """Weigh the shingles of ``count`` distinct items, and fingerprint their windows.
 
-    A shingle weighs ``ln(1 + parts / parts that hold it)``, so the wording that many items share,
+    A shingle weighs ``ln(1 + items / items that hold it)``, so the wording that many items share,
     such as a question template, counts for little.
     """
-    words, length = F.col("words"), F.size("words")
-    part_count = F.ceil(length / _PART_WORDS)
-    first, end = (F.floor((F.col("number") + step) * length / part_count) for step in (0, 1))
-    cut = (
-        items.select("item_id", plain_words(items["text"]).alias("words"))
-        .where(length >= matching.shingle_words)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), part_count - 1)))
-        .select("item_id", F.slice(words, first + 1, end - first).alias("words"))
-        .distinct()
-        .withColumn("length", length)
-    )
-    parts, count = materialize_counting(
-        with_running_total(cut, "part", F.lit(1), ["item_id", words])
-    )
     held = (
-        parts.select("part", F.explode(_shingles(words, matching.shingle_words)).alias("shingle"))
-        .groupBy("part", "shingle")
-        .agg(F.count("*").alias("times"))
+        texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("width"))))
+        .groupBy("item", _shingle(F.col("place")))
+        .agg(F.count("*").cast("int").alias("times"))
     )
-    weights = held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
-    weighted = (
-        held.join(splittable(weights), "shingle")
-        .groupBy("part")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "times", "weight"))).alias("weighted"))
+    weight = F.ceil(F.log1p(count / F.count("*")) / _WEIGHT_UNIT).alias("weight")
+    shingles = materialize(held.join(splittable(held.groupBy("shingle").agg(weight)), "shingle"))
+    mass = F.sum(F.col("weight") * F.col("times"))
+    totals = shingles.groupBy("item").agg(
+        mass.alias("mass"), F.floor(min_similarity * mass / F.max("weight")).alias("fewest")
     )
-    described = parts.drop("words").join(weighted, "part")
-    return materialize(_with_bounds(described, matching.min_similarity)), count
+    items = texts.join(totals, "item").select(
+        *("item", "item_id", "length", "width", "mass"),
+        F.col("pairs").alias("item_pairs"),
+        (F.col("fewest") + F.col("width") - 2).alias("needs"),
+    )
+    previous = F.lag("fingerprint").over(Window.partitionBy("item").orderBy("place"))
+    windows = fingerprints_at_every_word(texts, "item", sizes).withColumn("previous", previous)
+    return _Benchmark(materialize(items), shingles, materialize(windows.drop("place")))
+
 
+def _chunks(docs: DataFrame, longest: int) -> DataFrame:
+    """Each document's ``words`` in chunks that overlap, so that all around a hit lies within one.
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Each document's ``words`` in chunks that overlap, so that any part would lie within one."""
+    Their offsets are multiples of every stride, so they have the windows of the whole text.
+    """
+    step = max(_MIN_CHUNK_WORDS, 8 << longest.bit_length())
     return (
-        docs.select(document_key(docs), plain_words(docs["text"]).alias("words"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_CHUNK_WORDS))))
-        .withColumn("words", F.slice("words", F.col("offset") + 1, _CHUNK_WORDS + _PART_WORDS))
+        docs.select(document_key(docs), hashed_words(docs["text"]).alias("words"))
+        .withColumn("text_length", F.size("words"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "text_length", F.lit(step))))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, step + 2 * longest))
+        .withColumn("pairs", word_pairs(F.col("words")))
     )
 
 
-def _anchor_hits(chunks: DataFrame, parts: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each ``place`` in a chunk at which an anchor of a ``part`` starts."""
-    stride = min(matching.stride, matching.shingle_words - 1)
-    words, place = F.col("words"), F.col("place")
-
-    def key(source: Column, first: Column) -> Column:
-        return F.xxhash64(*_run(source, first, matching.shingle_words - stride + 1))
-
-    index = (
-        parts.select("part", "length", F.explode("anchors").alias("anchor"))
-        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-        .withColumn("key", key(F.split("anchor", " "), F.col("lead")))
-    )
+def _hits(near: DataFrame, benchmark: _Benchmark, radius: int) -> DataFrame:
+    """Add the items to ``near`` windows. Of adjoining windows of an item, the first will do."""
+    previous = F.col("previous")
     return (
-        chunks.withColumn("place", F.explode(F.sequence(F.lit(0), F.size(words), F.lit(stride))))
-        .withColumn("key", key(words, place))
-        .join(F.broadcast(index), "key")
-        .withColumn("place", place - F.col("lead"))
-        .where(F.concat_ws(" ", *_run(words, place, matching.shingle_words)) == F.col("anchor"))
+        near.join(benchmark.windows.withColumnRenamed("fingerprint", "near"), ["size", "near"])
+        .where(previous.isNull() | (hamming.distance(F.col("fingerprint"), previous) > radius))
+        .join(benchmark.items, "item")
     )
 
 
-def _regions(hits: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``words`` from each ``offset`` on whose passages may hold one of the ``hits``."""
-    place, length, first = F.col("place"), F.col("length"), F.col("region") * _REGION_STARTS
-    earliest = F.greatest(place + shingle_words - length, F.lit(0))
-    numbers = F.sequence(F.floor(earliest / _REGION_STARTS), F.floor(place / _REGION_STARTS))
+def _held_shingles(hits: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The ``places`` of an item's shingles in all passages that reach the middle of a hit.
+
+    Most hits are chance, and end here because too few word pairs around them are the item's.
+    """
+    middle = F.col("place") + F.shiftright("size", 1)
+    first = F.greatest(middle - F.col("length") + 1, F.lit(0))
+    end = F.least(middle + F.col("length"), F.size("words"))
+    strange = F.array_except(F.slice("pairs", first + 1, end - first), "item_pairs")
     return (
-        hits.withColumn("region", F.explode(numbers))
-        # Passages that start in the overlap belong to the next chunk.
-        .where(first < _CHUNK_WORDS)
+        hits.where(end - first - F.size(strange) >= F.col("needs"))
+        .withColumn("start", F.explode(F.sequence(first, end - F.col("width"))))
         .select(
-            "document",
-            "part",
-            (F.col("offset") + first).cast("int").alias("offset"),
-            F.slice("words", first + 1, _REGION_STARTS + length - 1).alias("words"),
+            *("document", "text_length", "item"),
+            _shingle(F.col("start")),
+            (F.col("offset") + F.col("start")).alias("place"),
         )
-        .distinct()
+        .join(benchmark.shingles, ["item", "shingle"])
+        .groupBy("document", "text_length", "item", "shingle", "times", "weight")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
 
 
-def _similarity(weighted: Column, shingles: Column) -> Column:
-    """The share of an item's shingle weight, repeats counted, that is among ``shingles``."""
-
-    def weight(times: Callable[[Column], Column]) -> Column:
-        return F.aggregate(weighted, F.lit(0.0), lambda total, one: total + one.weight * times(one))
-
-    def shared(one: Column) -> Column:
-        return F.least(one.times, F.size(shingles) - F.size(F.array_remove(shingles, one.shingle)))
-
-    return F.round(weight(shared) / weight(lambda one: one.times), 12)
+def _passages(held: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``similarity`` of each run of an item's length that starts at one of its shingles.
 
+    A shingle counts for a range of starts: those whose run reaches it, and has not had it as often
+    as the item already. Its weight is added where that range opens and taken off where it closes.
+    """
+    weight, change, start = F.col("weight"), F.col("change"), F.col("first_word")
+
+    def counting_range(place: Column, number: Column) -> Column:
+        after_enough = F.get("places", number - F.col("times")) + 1
+        opening = F.greatest(place - F.col("length") + F.col("width"), after_enough)
+        return F.array(
+            F.struct(opening.alias("first_word"), weight.alias("change")),
+            F.struct(place.alias("first_word"), (-weight).alias("change")),
+        )
 
-def _scan(docs: DataFrame, parts: DataFrame, matching: Matching) -> DataFrame:
-    """The verified passages of some parts, which are few enough to be broadcast."""
-    start, length = F.col("start"), F.col("length")
-
-    def bit(shingle: Column) -> Column:
-        number = F.array_position("weighted.shingle", shingle).cast("int")
-        return F.shiftrightunsigned(F.call_function("shiftleft", F.lit(1).cast("long"), number), 1)
-
-    def in_passage(column: str) -> Column:
-        return F.slice(column, start + 1, length - matching.shingle_words + 1)
-
-    held = F.aggregate(in_passage("bits"), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
-    passages = (
-        _regions(_anchor_hits(_chunks(docs), parts, matching), matching.shingle_words)
-        .join(F.broadcast(parts.drop("anchors")), "part")
-        .withColumn("shingles", _shingles(F.col("words"), matching.shingle_words))
-        .withColumn("bits", F.transform("shingles", bit))
-        .select("*", F.posexplode(F.slice("bits", 1, _REGION_STARTS)).alias("start", "opening"))
-        .where((F.col("opening") != 0) & (F.bit_count(held) >= F.col("needed")))
+    along = Window.partitionBy("document", "item").orderBy(start, change.desc())
+    return (
+        held.join(items, "item")
+        .select("*", F.inline(F.flatten(F.transform("places", counting_range))))
+        .withColumn("similarity", (F.sum(change).over(along) - change) / F.col("mass"))
+        .where(change < 0)
+        .withColumn("n_words", F.least("length", F.col("text_length") - start))
     )
-    return materialize(
-        passages.select(
-            "document",
-            "item_id",
-            (F.col("offset") + start).alias("first_word"),
-            F.least(length, F.size("words") - start).alias("n_words"),
-            _similarity(F.col("weighted"), in_passage("shingles")).alias("similarity"),
-        )
-    ).where(F.col("similarity") >= matching.min_similarity)
 
 
 def benchmark_passages(
@@ -234,20 +220,32 @@ def benchmark_passages(
 
     Items are rows of ``item_id`` and ``text``. Returns the ``document`` key, ``item_id``,
     ``first_word`` from 0, ``n_words`` and ``similarity``. Case, punctuation and spacing do not
-    matter. Texts of any length are searched whole. Null and empty texts neither hold nor are a
-    passage, repeated rows count once, equal items under different ids are all reported, and null
-    ids are kept. If either table has no rows, neither has the result.
+    matter. Texts and items of any length are compared whole. Null and empty texts neither hold nor
+    are a passage, repeated rows count once, equal items under different ids are all reported, and
+    null ids are kept. If either table has no rows, neither has the result.
     """
-    parts, count = _item_parts(items, matching)
-    parts_per_scan = math.ceil(matching.index_rows / matching.stride / _PART_WORDS)
-    found = [
-        _scan(docs, parts.where(F.col("part").between(done + 1, done + parts_per_scan)), matching)
-        for done in range(0, max(count, 1), parts_per_scan)
-    ]
+    texts, count = materialize_counting(_distinct_items(items, matching.shingle_words))
+    # Each doubling of the items' length adds only a few sizes.
+    sizes, longest = texts.agg(F.collect_set("size"), F.max("length")).first()
+    sizes, longest = sizes or [1], longest or 1
+    benchmark = _describe(texts, count, sizes, matching.min_similarity)
+    index = WindowIndex(benchmark.windows, benchmark.windows.count(), matching.radius)
+    chunks = _chunks(docs, longest)
+    # The index has many entries for each word of an item, so it bounds the other tables as well.
+    if index.entries <= matching.broadcast_entries:
+        benchmark = _Benchmark(*map(F.broadcast, benchmark))
+        near = index.search(window_fingerprints(chunks, sizes), broadcast=True)
+        hits = _hits(near, benchmark, matching.radius)
+    else:
+        chunks = materialize(chunks)
+        windows = window_fingerprints(chunks, sizes).drop("words", "pairs", "text_length")
+        near = index.search(windows, broadcast=False)
+        hits = _hits(near, benchmark, matching.radius).join(chunks, ["document", "offset"])
     passage = F.struct("first_word", "n_words", "similarity")
     closest = F.min_by(passage, F.struct(-F.col("similarity"), passage))
     return (
-        reduce(lambda left, right: left.union(right), found)
+        _passages(_held_shingles(hits, benchmark), benchmark.items)
+        .where(F.col("similarity") >= matching.min_similarity)
         .groupBy("document", "item_id")
         .agg(closest.alias("passage"))
         .select("document", "item_id", "passage.*")

@@ -96,3 +96,13 @@ def ball_masks(bucket: Column, segments: Sequence[Segment]) -> Column:
 def distance(left: Column, right: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
     return F.bit_count(left.bitwiseXOR(right))
+
+
+def first_close_segment(left: Column, right: Column, segments: Sequence[Segment]) -> Column:
+    """The number of the first segment through which one fingerprint finds another, if any does."""
+
+    def is_close(segment: Segment) -> Column:
+        mask = (1 << segment.width) - 1 << segment.start
+        return distance(left.bitwiseAND(mask), right.bitwiseAND(mask)) <= segment.radius
+
+    return F.coalesce(*(F.when(is_close(one), number) for number, one in enumerate(segments)))

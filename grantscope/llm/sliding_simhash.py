@@ -1,67 +1,233 @@
-"""SimHash fingerprints of windows that slide over a list of words, in generated code only."""
+"""SimHash fingerprints of windows that slide over texts, and the search for near ones.
+
+A bit of a window's fingerprint is set if it is set in the hashes of most of the word pairs within
+it. A window of one word has that word's hash. Only Spark's own functions are used.
+
+Votes are summed once for *cells* of 1, 2, 4, 8 and more words, each from the two cells below it. A
+window is a few cells, and moves on by one cell at a time, so windows of a thousand words cost no
+more for each word of a text than windows of ten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from itertools import pairwise
+import operator
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The 60 vote counters of a fingerprint lie in six longs of ten 6-bit lanes.
-FINGERPRINT_BITS, _LANE_BITS = 60, 6
-MAX_WINDOW_PAIRS = 2**_LANE_BITS - 2
-_LANE_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, _LANE_BITS))
-_LANE_TOP = 1 << _LANE_BITS - 1
-_COUNTERS = [f"votes_{bit}" for bit in range(_LANE_BITS)]
-_PAIRS_PER_STEP = 4
+from grantscope.llm import hamming
+from grantscope.llm.documents import plain_words
 
+# Counters of many widths fill 60 bits exactly, and no sum of them reaches the sign bit.
+FINGERPRINT_BITS = 60
+# A window has fewer than twice this many cells, and at least so many unless they are single words.
+_MIN_CELLS = 3
+_MAX_PAIRS_PER_SUM = 4
+# Spark compiles a method for each generator. Larger ones than this would stay interpreted.
+_COUNTERS_PER_METHOD = 2
+# The index lists the whole Hamming ball of every block, which must therefore stay small.
+_MAX_BLOCK_RADIUS = 2
+_FINGERPRINTS_PER_SHARD = 1 << 16
 
-def _with_votes(rows: DataFrame, pairs: range) -> DataFrame:
-    """Add to the counters the votes of the word pairs at these distances from ``place``."""
 
-    def counted(bit: int) -> str:
-        hashes = (f"coalesce(get(pair_hashes, place + {pair}), 0L)" for pair in pairs)
-        votes = (f"(shiftrightunsigned({one}, {bit}) & {_LANE_ONES}L)" for one in hashes)
-        return " + ".join([_COUNTERS[bit], *votes])
+@dataclass(frozen=True)
+class _Ballot:
+    """Votes for all bits in ``width`` longs. Long ``n`` counts bit ``n`` of every ``width``."""
 
-    return rows.withColumns({name: F.expr(counted(bit)) for bit, name in enumerate(_COUNTERS)})
+    width: int
 
+    @classmethod
+    def for_windows(cls, sizes: Collection[int]) -> _Ballot:
+        """The narrowest counters that hold the votes of the largest window."""
+        widths = (width for width in range(1, FINGERPRINT_BITS) if FINGERPRINT_BITS % width == 0)
+        return cls(next(width for width in widths if max(sizes) <= 1 << width))
+
+    @property
+    def _ones(self) -> Column:
+        return F.lit(sum(1 << bit for bit in range(0, FINGERPRINT_BITS, self.width))).cast("long")
+
+    def votes(self, voter: Column, counter: int) -> Column:
+        """What one hash adds to one of the longs."""
+        return F.shiftrightunsigned(voter, counter).bitwiseAND(self._ones)
+
+    def majority(self, votes: Column, counter: int) -> Column:
+        """The bits for which most pairs of a window voted. A bias carries those to their top."""
+        top = 1 << self.width - 1
+        bias = (top - 1 - F.shiftright(F.col("size") - 1, 1)) * self._ones
+        carried = (votes + bias).bitwiseAND(self._ones * top)
+        return F.shiftrightunsigned(carried, self.width - 1 - counter)
+
+
+def hashed_words(text: Column) -> Column:
+    """The hashes of a text's ``plain_words``."""
+    return F.transform(plain_words(text), lambda word: F.xxhash64(word))
+
+
+def word_pairs(words: Column) -> Column:
+    """For each of some hashed words, a hash of the pair that it ends."""
+
+    def pair(word: Column, place: Column) -> Column:
+        return F.shiftrightunsigned(F.coalesce(F.get(words, place - 1), word), 1).bitwiseXOR(word)
+
+    return F.transform(words, pair)
 
-def _majorities(voters: int) -> str:
-    """The counters as a fingerprint. The bias carries a lane with a majority into its top bit."""
-    bias, tops = (_LANE_TOP - 1 - voters // 2) * _LANE_ONES, _LANE_TOP * _LANE_ONES
-    return " | ".join(
-        f"shiftrightunsigned(({name} + {bias}L) & {tops}L, {_LANE_BITS - 1 - bit})"
-        for bit, name in enumerate(_COUNTERS)
-    )
 
+def window_stride(size: int) -> int:
+    """The words in a cell of a window of this size."""
+    return 1 << max(size // _MIN_CELLS, 1).bit_length() - 1
 
-def window_fingerprints(rows: DataFrame, sizes: Collection[int], stride: int) -> DataFrame:
-    """A row for each window over ``words``, with its ``place``, ``size`` and ``fingerprint``.
 
-    At every ``stride``-th word, a window of each of ``sizes`` word pairs starts if it fits. A bit
-    of its fingerprint is set if it is set in the hashes of more than half of those pairs.
+def window_size(length: Column) -> Column:
+    """The largest size of which a window lies within ``length`` words, wherever they start."""
+    power = F.length(F.bin(F.floor((length + 1) / (_MIN_CELLS + 1)))) - 1
+    stride = F.call_function("shiftleft", F.lit(1), power)
+    cells = F.least(F.floor((length + 1) / stride) - 1, F.lit(2 * _MIN_CELLS - 1))
+    return (cells * stride).cast("int")
+
+
+def _united(bits: Iterable[Column]) -> Column:
+    return reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def _finished(majorities: Column) -> Column:
+    word = F.get("words", F.col("place")).bitwiseAND((1 << FINGERPRINT_BITS) - 1)
+    return F.when(F.col("size") == 1, word).otherwise(majorities).alias("fingerprint")
+
+
+def _with_cells(texts: DataFrame, ballot: _Ballot, strides: Collection[int]) -> DataFrame:
+    """Add for each stride and counter ``cells_<stride>_<counter>``, the votes of every cell."""
+    narrowest = min(*strides, _MAX_PAIRS_PER_SUM)
+
+    def cells(stride: int, counter: int) -> Column:
+        from_pairs = stride == narrowest
+        parts, count = ("pairs", stride) if from_pairs else (f"cells_{stride // 2}_{counter}", 2)
+
+        def total(first: Column) -> Column:
+            held = [F.get(parts, first), *(F.get(parts, first + step) for step in range(1, count))]
+            votes = (ballot.votes(pair, counter) for pair in held) if from_pairs else held
+            return reduce(operator.add, votes)
+
+        return F.transform(F.sequence(F.lit(0), F.size(parts), F.lit(count)), total)
+
+    for stride in (narrowest << power for power in range((max(strides) // narrowest).bit_length())):
+        texts = texts.withColumns(
+            {f"cells_{stride}_{counter}": cells(stride, counter) for counter in range(ballot.width)}
+        )
+    return texts
+
 
-    The windows at one place share their counters, each adding a few pairs to the one before. Every
-    such step ends in a generator, for which Spark starts a new method, so the code of a step stays
-    small enough for the JVM to compile. Lambdas would be interpreted, at over twice the cost.
+def window_fingerprints(texts: DataFrame, sizes: Collection[int]) -> DataFrame:
+    """A row for each window of ``words`` and ``pairs``: its ``place``, ``size``, ``fingerprint``.
+
+    A window of each of ``sizes``, which come from ``window_size``, starts at every multiple of its
+    ``window_stride`` at which it fits.
     """
-    following = F.slice("words", 2, F.size("words"))
-    pair_hashes = F.zip_with("words", following, lambda word, other: F.xxhash64(word, other))
-    last_place = F.greatest(F.size("words") - 1 - min(sizes), F.lit(0))
-    counting = rows.withColumn("pair_hashes", pair_hashes).select(
-        "*",
-        F.explode(F.sequence(F.lit(0), last_place, F.lit(stride))).alias("place"),
-        *(F.lit(0).cast("long").alias(name) for name in _COUNTERS),
-    )
-    for counted, size in pairwise(sorted({*range(0, max(sizes), _PAIRS_PER_STEP), *sizes})):
-        counting = _with_votes(counting, range(counted, size)).withColumn(
-            f"fingerprint_{size}", F.expr(f"explode(array({_majorities(size)}))")
+    ballot = _Ballot.for_windows(sizes)
+    counters, cell, count = range(ballot.width), F.col("cell"), F.col("count")
+    counts = {
+        stride: [size // stride for size in alike]
+        for stride, alike in groupby(sorted(sizes), window_stride)
+    }
+    levels = (
+        F.struct(
+            F.lit(stride).alias("stride"),
+            F.lit(wanted).alias("counts"),
+            *(F.col(f"cells_{stride}_{counter}").alias(f"cells_{counter}") for counter in counters),
         )
-    fingerprints = F.posexplode(F.array(*(f"fingerprint_{size}" for size in sizes)))
+        for stride, wanted in counts.items()
+    )
+    windows = (
+        _with_cells(texts, ballot, counts.keys())
+        .select(*texts.columns, F.inline(F.array(*levels)))
+        .withColumn("count", F.explode("counts"))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("cells_0"))))
+        .withColumns({"place": cell * F.col("stride"), "size": count * F.col("stride")})
+        .where(F.col("place") + F.col("size") <= F.size("words"))
+        .withColumn("bits", F.lit(0).cast("long"))
+    )
+    fewest, most = min(map(min, counts.values())), max(map(max, counts.values()))
+
+    def votes(counter: int, step: int) -> Column:
+        held = F.get(f"cells_{counter}", cell + step)
+        return held if step < fewest else F.when(count > step, held).otherwise(0)
+
+    def majority(counter: int) -> Column:
+        cells = (votes(counter, step) for step in range(most))
+        # The pair that a window's first word ends begins outside it.
+        outside = ballot.votes(F.get("pairs", F.col("place")), counter)
+        return ballot.majority(reduce(operator.add, cells) - outside, counter)
+
+    for some in batched(counters, _COUNTERS_PER_METHOD):
+        bits = _united([F.col("bits"), *map(majority, some)])
+        windows = windows.withColumn("bits", F.explode(F.array(bits)))
+    return windows.select(*texts.columns, "place", "size", _finished(F.col("bits")))
+
+
+def fingerprints_at_every_word(texts: DataFrame, key: str, sizes: Collection[int]) -> DataFrame:
+    """Per ``key``: the ``place`` and ``fingerprint`` of each window of the text's own ``size``.
+
+    The votes are a running total, to which each word adds its pair while an earlier one leaves.
+    """
+    ballot, last, place = _Ballot.for_windows(sizes), F.col("last"), F.col("place")
+    so_far = Window.partitionBy(key).orderBy(place)
+
+    def majority(counter: int) -> Column:
+        change = ballot.votes(F.col("entering"), counter) - ballot.votes(F.col("leaving"), counter)
+        return ballot.majority(F.sum(change).over(so_far), counter)
+
     return (
-        counting.select(*rows.columns, "place", fingerprints.alias("size", "fingerprint"))
-        .withColumn("size", F.lit(list(sizes))[F.col("size")])
-        .where(F.col("place") + F.col("size") < F.size("words"))
+        texts.select("*", F.posexplode("pairs").alias("last", "entering"))
+        .withColumn("place", last - F.col("size") + 1)
+        .withColumn("leaving", F.coalesce(F.get("pairs", place), F.lit(0)))
+        .select(key, "size", place, "entering", "leaving", _finished(F.lit(0)).alias("bits"))
+        .withColumn("fingerprint", _united([F.col("bits"), *map(majority, range(ballot.width))]))
+        .where(place >= 0)
+        .select(key, "size", place, "fingerprint")
     )
+
+
+class WindowIndex:
+    """A multi-index that finds all of some windows that lie within a Hamming radius of another.
+
+    Attributes:
+        entries: At most how many fingerprints its buckets hold together.
+    """
+
+    def __init__(self, windows: DataFrame, count: int, radius: int) -> None:
+        """Index ``count`` rows of ``size`` and ``fingerprint``."""
+        cuts = hamming.segmentations(FINGERPRINT_BITS, radius)
+        self._blocks = next(cut for cut in cuts if cut[0].radius <= _MAX_BLOCK_RADIUS)
+        self._radius, self.entries = radius, count * hamming.ball_total(self._blocks)
+        shard = F.pmod(F.xxhash64("fingerprint"), F.lit(count // _FINGERPRINTS_PER_SHARD + 1))
+        self._buckets = (
+            self._with_buckets(windows.select("size", "fingerprint").distinct())
+            .withColumn("mask", F.explode(hamming.ball_masks(F.col("bucket"), self._blocks)))
+            .groupBy(self._key(F.col("bucket").bitwiseXOR(F.col("mask"))), shard)
+            .agg(F.collect_list("fingerprint").alias("stored"))
+            .select("key", "stored")
+        )
+
+    def _with_buckets(self, windows: DataFrame) -> DataFrame:
+        buckets = hamming.own_buckets(F.col("fingerprint"), self._blocks)
+        return windows.select("*", F.posexplode(buckets).alias("block", "bucket"))
+
+    def _key(self, bucket: Column) -> Column:
+        first = F.col("size").cast("long") * hamming.bucket_count(self._blocks)
+        return (first + bucket).alias("key")
+
+    def search(self, windows: DataFrame, broadcast: bool) -> DataFrame:
+        """``windows``, once for each indexed fingerprint of the same size that is ``near``."""
+        own, near = F.col("fingerprint"), F.col("near")
+        return (
+            self._with_buckets(windows)
+            .select("*", self._key(F.col("bucket")))
+            .join(F.broadcast(self._buckets) if broadcast else self._buckets, "key")
+            .withColumn("near", F.explode("stored"))
+            .where(hamming.distance(own, near) <= self._radius)
+            .where(F.col("block") == hamming.first_close_segment(own, near, self._blocks))
+            .select(*windows.columns, near)
+        )

@@ -7,38 +7,42 @@ import random
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.llm import decontamination
+from grantscope.llm import sliding_simhash as sliding
 from grantscope.llm.decontamination import Matching, benchmark_passages, contamination_report
-from grantscope.llm.sliding_simhash import window_fingerprints
+from grantscope.workspace import materialize
 from tests.llm.corpus import documents, frame, prose, with_clashes, words
 from tests.support import in_parallel, plan_of, rows
 
-LENGTHS = [5, 7, 8, 13, 14, 15, 16, 31, 59, 63, 150]
-TEMPLATE = words(36, 900)
-ITEMS = {length: words(length, length) for length in LENGTHS}
-ITEMS |= {500 + number: TEMPLATE + words(4, 901 + number) for number in range(8)}
+LENGTHS = [1, 2, 4, 5, 7, 8, 13, 14, 15, 16, 31, 59, 63, 64, 150, 500]
+TEMPLATE, LONG_TEMPLATE = words(36, 900), words(40, 950)
+ITEMS = {length: words(length, length, "ду" if length < 5 else "ka") for length in LENGTHS}
+ITEMS |= {700 + number: TEMPLATE + words(4, 901 + number) for number in range(8)}
+ITEMS |= {800 + number: LONG_TEMPLATE + words(24, 951 + number) for number in range(20)}
 ITEMS[16][::3] = ["straße"] * 6
-ITEMS |= {600: ITEMS[31], 601: ["too", "short"], 602: []}
+ITEMS |= {600: ITEMS[31], 602: []}
 
 
 def planted(passage: list[str], before: int, after: int = 9) -> str:
     return " ".join([*words(before, 1, "él"), *passage, *words(after, 2, "él")])
 
 
-VERBATIM = [(length, before) for length in LENGTHS[:-1] for before in (0, 1, 2, 3, 2040)]
+VERBATIM = [(length, before) for length in LENGTHS for before in (0, 1, 2, 3, 61, 4090)]
 CASES = {
     "shouted": planted([f"{word.upper()},!\n" for word in ITEMS[16]], 3),
     "at the end of a long text": planted(ITEMS[15], 30_001, after=0),
     "edited": planted([*ITEMS[59][:30], "other", *ITEMS[59][31:]], 6),
-    "last part": planted(ITEMS[150][100:], 5),
+    "most of a long item": planted(ITEMS[500][50:], 5, after=0),
+    "a third of a long item": planted(ITEMS[150][100:], 5),
     "half": planted(ITEMS[59][:30], 5, after=40),
     "backwards": planted(ITEMS[31][::-1], 5),
     # It holds 32 of the 36 shingles of eight items, but those weigh little.
     "template only": planted(TEMPLATE, 5),
-    "too short": "too short",
+    "template of long items only": planted(LONG_TEMPLATE, 5, after=40),
+    "part of a short item": planted(ITEMS[4][:3], 5),
     "clean": prose(5000, 77),
     "repetitive": "ka " * 3000,
     "empty": "",
@@ -49,6 +53,28 @@ RECORDS = [
     *((1000 + number, text) for number, text in enumerate(CASES.values())),
     *[(None, planted(ITEMS[13], 2))] * 2,
 ]
+EDITED_ITEMS = {length: words(length, length) for length in (15, 29, 32, 40, 54, 56, 63, 64, 120)}
+EDITED_ITEMS |= {700: ITEMS[700], 701: ITEMS[701], 702: words(6, 502) * 5}
+MATCHINGS = [Matching(), Matching(shingle_words=3, min_similarity=0.5)]
+
+
+def edited_copies() -> list[list[str]]:
+    """Texts made up for the test, each with a copy of an item that is damaged on purpose."""
+    draw, texts = random.Random(0), []
+    for item in [*EDITED_ITEMS.values()] * 5:
+        one, other = sorted(draw.sample(range(len(item)), 2))
+        for copy in (
+            [*item[:one], "x", *item[one + 1 :]],
+            [*item[:one], "x", *item[one + 1 : other], "y", *item[other + 1 :]],
+            item[: -(len(item) // 6)],
+            item[len(item) // 6 :],
+            [*item[:one], *item[one + 1 :]],
+            [*item[1:other], "x", "y", *item[other:-1]],
+            [*item[other:], *item[:other]],
+        ):
+            before = draw.randrange(70) + (4040 if len(texts) % 20 == 0 else 0)
+            texts.append(planted(copy, before, draw.choice([0, 20])).split())
+    return texts
 
 
 def benchmark(spark, items: dict):
@@ -58,19 +84,21 @@ def benchmark(spark, items: dict):
 
 @pytest.fixture(scope="module")
 def results(spark):
-    def passages(items: dict, matching: Matching = Matching()):
-        found = benchmark_passages(documents(spark, RECORDS), benchmark(spark, items), matching)
+    def passages(records: list, items: dict, matching: Matching = Matching()):
+        found = benchmark_passages(documents(spark, records), benchmark(spark, items), matching)
         return rows(found, "document.doc_id", "item_id", "first_word", "n_words", "similarity")
 
     def report(records: list, items: dict):
         return rows(contamination_report(documents(spark, records), benchmark(spark, items)))
 
     few, both = {item: ITEMS[item] for item in (13, 14)}, planted(ITEMS[14] + ITEMS[13], 4)
+    edited = list(enumerate(map(" ".join, edited_copies())))
     work = {
-        "all": partial(passages, ITEMS),
-        "in two scans": partial(passages, few, Matching(stride=1, index_rows=1)),
+        "all": partial(passages, RECORDS, ITEMS),
+        "shuffled": partial(passages, RECORDS, few, Matching(broadcast_entries=0)),
         "report": partial(report, [(1, both), (2, None), (2, "x")], few),
         "no items": partial(report, [(1, "a b c d e f")], {}),
+        **{matching: partial(passages, edited, EDITED_ITEMS, matching) for matching in MATCHINGS},
     }
     return {name: result.result() for name, result in in_parallel(work).items()}
 
@@ -79,26 +107,62 @@ def found_in(results: dict, case: str) -> list[tuple]:
     return [row[1:] for row in results["all"] if row[0] == 1000 + list(CASES).index(case)]
 
 
-def test_window_fingerprints_are_the_majority_of_their_word_pairs(spark):
-    cut = words(70, 3) + ["same"] * 70
-    pairs = frame(spark, "place int, a string, b string", zip(range(140), cut, cut[1:]))
-    hashes = [row[1] for row in rows(pairs.select("place", F.xxhash64("a", "b")))]
+def hashed_texts(spark, texts: list[str]):
+    cut = documents(spark, enumerate(texts)).select(
+        "doc_id", sliding.hashed_words(F.col("text")).alias("words")
+    )
+    return cut.withColumn("pairs", sliding.word_pairs(cut.words))
+
 
-    def majority(voters: list[int]) -> int:
+@pytest.mark.parametrize("sizes", [[1, 2, 5, 6, 20, 64], [160]])
+def test_window_fingerprints_are_the_majority_of_their_word_pairs(spark, sizes):
+    texts = hashed_texts(spark, [prose(130, 3) + " same" * 170, ""])
+    _, hashes, pairs = rows(texts)[0]
+
+    def majority(place: int, size: int) -> int:
+        voters = pairs[place + 1 : place + size] or [hashes[place]]
         votes = [sum(voter >> bit & 1 for voter in voters) for bit in range(60)]
         return sum((2 * count > len(voters)) << bit for bit, count in enumerate(votes))
 
-    texts = frame(spark, "words array<string>", [(cut,), ([],)])
-    windows = window_fingerprints(texts, [1, 6, 62], stride=3)
-    assert rows(windows, "place", "size", "fingerprint") == [
-        (place, size, majority(hashes[place : place + size]))
-        for place in range(0, 140, 3)
-        for size in (1, 6, 62)
-        if place + size <= len(hashes)
-    ]
+    everywhere = sorted(
+        (place, size, majority(place, size)) for size in sizes for place in range(301 - size)
+    )
+    strided = [row for row in everywhere if row[0] % sliding.window_stride(row[1]) == 0]
+    columns = "place", "size", "fingerprint"
+    assert rows(sliding.window_fingerprints(texts, sizes), *columns) == strided
+    sized = texts.select("*", F.posexplode(F.lit(sizes)).alias("item", "size"))
+    assert rows(sliding.fingerprints_at_every_word(sized, "item", sizes), *columns) == everywhere
+
+
+def test_a_window_is_most_of_an_item_and_fits_into_it_at_every_alignment(spark):
+    lengths = spark.range(1, 5000)
+    for length, size in rows(lengths.select("id", sliding.window_size(lengths.id))):
+        assert 0.6 * length <= size <= length - sliding.window_stride(size) + 1
+
 
+@pytest.mark.parametrize("radius, broadcast", [(16, True), (21, False), (0, True)])
+def test_the_index_finds_just_what_a_full_hamming_search_does(spark, radius, broadcast):
+    draw = np.random.default_rng(radius)
+    stored = draw.integers(1 << 60, size=200)
+    flips = [sum(1 << int(bit) for bit in draw.permutation(60)[: no % 25]) for no in range(3000)]
+    asking = np.resize(stored, len(flips)) ^ flips
 
-def test_verbatim_copies_are_found_at_every_alignment_and_across_chunks(results):
+    def windows(fingerprints: np.ndarray):
+        records = [(4 + number % 3, value) for number, value in enumerate(fingerprints.tolist())]
+        return frame(spark, "size int, fingerprint long", records)
+
+    near = np.argwhere(np.bitwise_count(asking[:, None] ^ stored) <= radius)
+    expected = sorted((4 + a % 3, asking[a], stored[b]) for a, b in near if a % 3 == b % 3)
+    index = sliding.WindowIndex(windows(stored), len(stored), radius)
+    assert expected and rows(index.search(windows(asking), broadcast)) == expected
+
+
+def test_the_radius_follows_the_least_similarity():
+    radii = [Matching(min_similarity=least).radius for least in (1, 0.9, 0.8, 0.5)]
+    assert radii == [0, 12, 16, 25]
+
+
+def test_verbatim_copies_of_any_length_are_found_at_every_alignment_and_across_chunks(results):
     expected = [
         (number, item_id, before, item, 1.0)
         for number, (item, before) in enumerate(VERBATIM)
@@ -111,10 +175,10 @@ def test_case_punctuation_length_and_small_edits_hide_nothing(results):
     assert found_in(results, "shouted") == [(16, 3, 16, 1.0)]
     assert found_in(results, "at the end of a long text") == [(15, 30_001, 15, 1.0)]
     assert found_in(results, "edited") == [(59, 6, 59, pytest.approx(50 / 55))]
-    assert found_in(results, "last part") == [(150, 5, 50, 1.0)]
+    assert found_in(results, "most of a long item") == [(500, 5, 450, pytest.approx(446 / 496))]
 
 
-def closest_by_brute_force(texts: list[list[str]], items: dict, matching: Matching) -> list[tuple]:
+def closest_by_brute_force(texts: list[list[str]], items: dict, matching: Matching) -> dict:
     def shingles(run: list[str]) -> list[tuple]:
         return list(zip(*(run[step:] for step in range(matching.shingle_words))))
 
@@ -124,40 +188,22 @@ def closest_by_brute_force(texts: list[list[str]], items: dict, matching: Matchi
     def weight(held: Counter) -> float:
         return sum(times * math.log1p(len(items) / holders[one]) for one, times in held.items())
 
-    found = []
+    found = {}
     for doc_id, text in enumerate(map(shingles, texts)):
         for item_id, held in wanted.items():
-            runs = (Counter(text[first : first + held.total()]) for first in range(len(text)))
-            best = round(max(weight(run & held) for run in runs) / weight(held), 12)
+            starts = (first for first, shingle in enumerate(text) if shingle in held)
+            runs = (Counter(text[first : first + held.total()]) for first in starts)
+            best = round(max((weight(run & held) for run in runs), default=0) / weight(held), 12)
             if best >= matching.min_similarity:
-                found.append((doc_id, item_id, pytest.approx(best)))
+                found[doc_id, item_id] = best
     return found
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=3, min_similarity=0.5)])
-def test_edited_and_shortened_copies_agree_with_brute_force(spark, matching):
-    items = {length: words(length, length) for length in (15, 29, 32, 40, 54, 56, 63)}
-    items |= {500: ITEMS[500], 501: ITEMS[501], 502: words(6, 502) * 5}
-    draw, texts = random.Random(0), []
-    # The copies are made up for the test, and damaged on purpose.
-    for item in [*items.values()] * 5:
-        one, other = sorted(draw.sample(range(len(item)), 2))
-        for copy in (
-            [*item[:one], "x", *item[one + 1 :]],
-            [*item[:one], "x", *item[one + 1 : other], "y", *item[other + 1 :]],
-            item[: -(len(item) // 6)],
-            item[len(item) // 6 :],
-            [*item[:one], *item[one + 1 :]],
-            [*item[1:other], "x", "y", *item[other:-1]],
-            [*item[other:], *item[:other]],
-        ):
-            before = draw.randrange(70) + (1990 if len(texts) % 20 == 0 else 0)
-            texts.append(planted(copy, before, draw.choice([0, 20])).split())
-    docs = documents(spark, enumerate(map(" ".join, texts)))
-    found = benchmark_passages(docs, benchmark(spark, items), matching)
-    expected = closest_by_brute_force(texts, items, matching)
-    assert len(expected) > len(texts) / 2
-    assert rows(found, "document.doc_id", "item_id", "similarity") == expected
+@pytest.mark.parametrize("matching", MATCHINGS)
+def test_edited_and_shortened_copies_agree_with_brute_force(results, matching):
+    expected = closest_by_brute_force(edited_copies(), EDITED_ITEMS, matching)
+    assert len(expected) > 300
+    assert {row[:2]: row[-1] for row in results[matching]} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("case", list(CASES)[4:])
@@ -169,8 +215,8 @@ def test_a_repeated_row_without_an_id_is_reported_once(results):
     assert [row for row in results["all"] if row[0] is None] == [(None, 13, 2, 13, 1.0)]
 
 
-def test_several_scans_with_exact_window_sizes_find_the_same(results):
-    assert results["in two scans"] == [row for row in results["all"] if row[1] in (13, 14)]
+def test_an_index_too_large_to_broadcast_finds_the_same(results):
+    assert results["shuffled"] == [row for row in results["all"] if row[1] in (13, 14)]
 
 
 def test_the_report_has_a_row_for_every_row(results):
@@ -178,15 +224,10 @@ def test_the_report_has_a_row_for_every_row(results):
     assert results["no items"] == [(1, False, 0.0, [])]
 
 
-def test_no_documents_need_no_python_and_no_cross_join(spark, monkeypatch):
-    plans, write = [], decontamination.materialize
-
-    def record_plan(table):
-        plans.append(plan_of(table))
-        return write(table)
-
-    monkeypatch.setattr(decontamination, "materialize", record_plan)
-    nothing = write(documents(spark, []))
-    assert rows(contamination_report(nothing, benchmark(spark, {8: ITEMS[8]}))) == []
-    assert any("bit_count" in plan for plan in plans)
-    assert not any(word in plan for plan in plans for word in ("Python", "Cartesian", "NestedLoop"))
+def test_no_documents_are_scanned_once_without_python_or_a_cross_join(spark):
+    nothing = materialize(documents(spark, []))
+    found = benchmark_passages(nothing, benchmark(spark, {8: ITEMS[8], 64: ITEMS[64]}))
+    plan = plan_of(found)
+    assert "bit_count" in plan and plan.count("ReadSchema: struct<doc_id") == 1
+    assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert rows(found) == []
