@@ -16,7 +16,7 @@ from grantscope.operators.skew import broadcast_if_few, only_keys
 from grantscope.session import scoped_defaults, stream_partitions
 from grantscope.sources.schemas import Schema
 from grantscope.sources.versioned import VersionedFolder
-from grantscope.workspace import materialize_counting
+from grantscope.workspace import materialize_counting, scratch_scope
 
 # No job here may drop a late row, so there are no watermarks and state only grows. RocksDB keeps
 # it on disk, and uploads only each batch's changes.
@@ -59,8 +59,16 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run ``stream``, passing the new or updated rows of each batch, and its id, to ``handle``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    """Run ``stream``, passing the new or updated rows of each batch, and its id, to ``handle``.
+
+    The scratch tables of a batch end with it, so a stream can run for good.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     return _start(stream.sparkSession, writer, job_dir, every)
 
 

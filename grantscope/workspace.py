@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +47,48 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/grantscope-output/{job}-{uuid.uuid4().hex}"
 
 
+class _Scope:
+    """Scratch folders that end together."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, SparkSession] = {}
+
+    def add(self, spark: SparkSession) -> str:
+        parent = f"{shared_folder(spark)}/grantscope-scratch"
+        folder = make_temporary_folder(spark, parent, uuid.uuid4().hex)
+        self._folders[folder] = spark
+        return folder
+
+    def remove(self, folder: str) -> None:
+        remove_temporary_folder(self._folders.pop(folder), folder)
+
+    def clear(self) -> None:
+        for folder in list(self._folders):
+            self.remove(folder)
+
+
+_scope = ContextVar("scratch scope", default=_Scope())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, once it ends or fails.
+
+    Whatever is still needed then must have been written elsewhere, or to a ``LoopState`` that was
+    created outside the block.
+    """
+    scope = _Scope()
+    outer = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        scope.clear()
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared space that lasts as long as the application."""
-    parent = f"{shared_folder(spark)}/grantscope-scratch"
-    return make_temporary_folder(spark, parent, uuid.uuid4().hex)
+    """A new, empty folder in shared space, which ends with its scope or else the application."""
+    return _scope.get().add(spark)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
@@ -77,13 +118,13 @@ class LoopState:
     """The table that a loop rewrites in every pass. Only its newest version takes up space."""
 
     def __init__(self) -> None:
+        self._scope = _scope.get()
         self._folder: str | None = None
 
     def advance(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """``materialize_counting``; the table of the call before can no longer be read."""
-        spark = rows.sparkSession
-        outdated, self._folder = self._folder, scratch_folder(spark)
+        outdated, self._folder = self._folder, self._scope.add(rows.sparkSession)
         written = _write_counting(rows, self._folder, where)
         if outdated:
-            remove_temporary_folder(spark, outdated)
+            self._scope.remove(outdated)
         return written
