@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 # The short name, kind of public licence and version of each GNU licence.
 _GNU_LICENCES = [
     ("GPL", "General", "2.0"),
     ("GPL", "General", "3.0"),
+    ("LGPL", "Library General", "2.0"),
     ("LGPL", "Lesser General", "2.1"),
     ("LGPL", "Lesser General", "3.0"),
     ("AGPL", "Affero General", "3.0"),
@@ -144,6 +147,25 @@ _GNU_GRANT = """This {work} is free software: you can redistribute it and/or mod
 terms of the GNU {name} Public License as published by the Free Software Foundation, either version
 {version} of the License, or (at your option) any later version."""
 
+OPTIONAL_MARKS = ("<optional>", "</optional>")
+_CLOSING, _APPENDIX = "END OF TERMS AND CONDITIONS", r"(?:APPENDIX:|How to Apply These Terms).*"
+# The licences whose entire text lies in ``licence_texts``, and the parts that copies leave out.
+ENTIRE_TEXTS = {
+    "Apache-2.0": [r"\A.*?(?=TERMS AND CONDITIONS)", _CLOSING, _APPENDIX],
+    "CC0-1.0": ["Creative Commons Legal Code", r"CREATIVE COMMONS CORPORATION.*?HEREUNDER\."],
+    "GPL-2.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    "GPL-3.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    "LGPL-2.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    "LGPL-2.1-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    "LGPL-3.0-only": [r"\A.*?(?=This version)"],
+    "MPL-2.0": [r"\A.*?(?=1\. Definitions)", "Exhibit A - .*"],
+}
+
+
+def entire_text(licence: str) -> str:
+    """The text of one of ``ENTIRE_TEXTS``, as its steward publishes it."""
+    return (resources.files(__package__) / "licence_texts" / f"{licence}.txt").read_text("utf-8")
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Each known text as ``(licence, kind, text)``: notices, and full texts with any title."""
@@ -157,6 +179,9 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         yield licence, kind, f"SPDX-License-Identifier: {licence}"
         for words in product(_NOTICE_SUBJECTS, _NOTICE_VERBS, _NOTICE_ARTICLES, names):
             yield licence, kind, " ".join(words)
+        if licence in ENTIRE_TEXTS:
+            optional = re.compile("|".join(ENTIRE_TEXTS[licence]), re.DOTALL)
+            yield licence, kind, optional.sub(r"\g<0>".join(OPTIONAL_MARKS), entire_text(licence))
         if licence in FULL_TEXTS:
             for title in product(["", "The"], ["", *names], ["", f"({licence})"]):
                 yield licence, kind, f"{' '.join(title)}\n{FULL_TEXTS[licence]}"

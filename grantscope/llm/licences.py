@@ -1,8 +1,8 @@
 """Licence scans by canonical digests, with Spark's own functions only.
 
 Copies of a licence differ in case, wrapping, punctuation, comment marks, list numbers, copyright
-lines and spelling. All of that is normalised away, and the digest of what remains is joined to the
-digests of the known texts. Only entire texts match: a changed or added word makes another licence.
+statements and spelling. All of that is normalised away, and the digest of what remains is joined to
+those of the known texts. Only entire texts match: a changed or added word makes another licence.
 
 A text may be a whole document, a paragraph, a line, or any passage of whole lines, such as the
 header of a source file. Only passages with a known text's opening and length need be digested.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.llm.documents import document_key
-from grantscope.llm.known_licences import ALL_RIGHTS_RESERVED, known_texts
+from grantscope.llm.known_licences import ALL_RIGHTS_RESERVED, OPTIONAL_MARKS, known_texts
 from grantscope.operators.skew import broadcast_if_few
 from grantscope.workspace import materialize_counting
 
@@ -52,21 +52,30 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright, unlike a wrapped line that begins with "copyright notice".
-_COPYRIGHT_LINE = (
-    r"(?:©|\(c\)\s*\d{4}|copyright\s*[(©\d]"
-    r"|copyright\s++(?!notice|holder|owner|law|licen[cs]e|interest|statement|and\b|or\b)\S).*"
+# A copyright statement starts with a sign or a year. At the start of a line a name will do, unlike
+# the words with which a wrapped sentence goes on, as in "copyright notice".
+_SENTENCE_GOES_ON = """and are disclaimer doctrines holders? if interest laws? licen[cs]es? notices?
+    on or owners? ownership permission statements? the treaty""".split()
+_STATEMENT_START = (
+    r"copyright\h*+(?:\(c\)|[©\d\[<{])|©|\(c\)\h*+\d{4}"
+    rf"|^[^\p{{L}}\p{{N}}\v]*+copyright\h++(?!(?:{'|'.join(_SENTENCE_GOES_ON)})\b)(?=\S)"
 )
-_LIST_NUMBER = r"(?:\d{1,2}[.)]|(?:[a-z]|[ivx]{2,4})\))\s"
-_LINE_START = rf"(?s)^[^\p{{L}}\p{{N}}]*?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# It ends with its line or its sentence, or before a word that opens or denies terms of use.
+_TERMS_START = r"""all\h+rights available distributed everyone licen[cs]ed not permission
+    redistribution released spdx this""".split()
+_STATEMENT_END = (
+    rf"$|(?=\b(?:{'|'.join(_TERMS_START)})\b)|\.\h(?<!\b(?:\p{{L}}|al|co|corp|inc|jr|llc|ltd)\.\h)"
+)
+_STATEMENT = rf"(?m)(?:{_STATEMENT_START}).*?(?:{_STATEMENT_END})(all\h+rights\h+reserved)?"
+_LIST_NUMBER = r"([\s#*/])\(?(?:\d\d?[.)](?<!version\W{1,12}\d\d?.)|(?:[a-z]|[ivx]{2,4})\))(?=\s)"
 _RESERVATION = "allrightsreserved"
-_OPENING_LENGTH = 16
+_MAX_OPENING_LENGTH = 16
 
 
 def canonical_lines(text: Column) -> Column:
     """Each line of a text as its words run together, in lower case and in one spelling.
 
-    A copyright line becomes empty, and a list number at the start of a line is left out.
+    List numbers are left out. So is a copyright statement, which ends a line and a paragraph.
     """
     spelling = F.create_map(*(F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair))
 
@@ -74,21 +83,18 @@ def canonical_lines(text: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_WORDS), spelling[word]).otherwise(word)
 
     def canonical(line: Column) -> Column:
-        words = F.split(F.regexp_replace(line, _LINE_START, ""), r"[^\p{L}\p{N}]+")
-        return F.array_join(F.transform(words, respelt), "")
+        return F.array_join(F.transform(F.split(line, r"[^\p{L}\p{N}]+"), respelt), "")
 
-    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
-    return F.transform(F.split(lowered, r"\R"), canonical)
+    lowered = F.replace(F.lower(F.concat_ws("", F.lit(" "), text)), F.lit("&"), F.lit(" and "))
+    unclaimed = F.regexp_replace(lowered, _STATEMENT, "\n$1\n")
+    unnumbered = F.regexp_replace(unclaimed, _LIST_NUMBER, "$1")
+    return F.transform(F.split(unnumbered, r"\R"), canonical)
 
 
 def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
-def _opening(canonical: Column) -> Column:
-    return F.substring(canonical, 1, _OPENING_LENGTH)
-
-
 def _body(canonical: Column) -> Column:
     """A text without "All rights reserved", which is part of a copyright line, if more is left."""
     rest = F.replace(canonical, F.lit(_RESERVATION))
@@ -104,13 +110,28 @@ def standard_licences(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
+def _variants(known: DataFrame) -> DataFrame:
+    """Each known ``text`` once for every choice of its optional parts, which are the odd ones."""
+
+    def is_chosen(_: Column, place: Column) -> Column:
+        return (place % 2 == 0) | (F.getbit("choice", F.shiftright(place, 1)) == 1)
+
+    choices = F.pow(2, F.shiftright(F.size("parts"), 1)).cast("long")
+    return (
+        known.select("licence", "kind", F.split("text", "|".join(OPTIONAL_MARKS)).alias("parts"))
+        .withColumn("choice", F.explode(F.sequence(F.lit(0), choices - 1)))
+        .withColumn("text", F.array_join(F.filter("parts", is_chosen), ""))
+    )
+
+
 def _known_digests(known: DataFrame) -> DataFrame:
     """Per known text: its ``licence``, ``kind``, ``digest``, ``opening`` and ``length``."""
     body = F.nullif(_body(F.col("canonical")), F.lit(""))
-    traits = {"digest": _digest(body), "opening": _opening(body), "length": F.octet_length(body)}
+    opening = F.substring(body, 1, _MAX_OPENING_LENGTH)
+    traits = {"digest": _digest(body), "opening": opening, "length": F.octet_length(body)}
     return (
-        known.select("licence", "kind", canonical_lines(known["text"]).alias("lines"))
-        .withColumn("canonical", F.array_join("lines", ""))
+        _variants(known)
+        .withColumn("canonical", F.array_join(canonical_lines(F.col("text")), ""))
         .withColumns(traits)
         .select("licence", "kind", *traits)
         .distinct()
@@ -154,7 +175,7 @@ def _passages(lines: Column, lengths: Column) -> Column:
     )
 
 
-def _candidates(docs: DataFrame, openings: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, openings: DataFrame, letters: int) -> DataFrame:
     """Per ``document``, the ``scope`` and ``canonical`` form of all that may be a known text."""
     lines, lengths = F.col("lines"), F.col("lengths")
 
@@ -166,17 +187,24 @@ def _candidates(docs: DataFrame, openings: DataFrame) -> DataFrame:
         docs.select(document_key(docs), canonical_lines(docs["text"]).alias("lines"))
         .withColumns({"texts": _entire_texts(lines), "lines": F.array_remove(lines, "")})
         .select("document", lines, F.posexplode_outer("texts").alias("place", "text"))
-        .withColumn("opening", _opening(F.array_join(following(_OPENING_LENGTH), "")))
+        .withColumn("opening", F.substring(F.array_join(following(letters), ""), 1, letters))
         .join(openings, "opening", "left")
         .select("document", "text", lengths, following(F.array_max(lengths)).alias("lines"))
         .select("document", F.inline(F.concat(F.array("text"), passages)))
     )
 
 
-def _without_needless_passages(matches: Column) -> Column:
+def _without_needless_parts(matches: Column) -> Column:
+    """Drop passages of a licence that is found anyway, and all within a text that is the document.
+
+    The sample notice in the appendix of a licence grants nothing.
+    """
+
     def is_needed(match: Column) -> Column:
         plainer = F.filter(matches, lambda other: other.scope != "passage")
-        return (match.scope != "passage") | ~F.array_contains(plainer.licence, match.licence)
+        is_new = (match.scope != "passage") | ~F.array_contains(plainer.licence, match.licence)
+        is_whole = F.array_contains(matches.scope, "document")
+        return F.when(is_whole, match.scope == "document").otherwise(is_new)
 
     return F.filter(matches, is_needed)
 
@@ -186,8 +214,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Returns per document its ``doc_id``, the sorted ``licences`` found, the tightest ``kind`` among
     them, and the ``matches`` with their digest and scope: ``document``, ``paragraph``, ``line``, or
-    else ``passage``, which takes a known text of at least 16 letters. "All rights reserved" is
-    among the licences only where no other grants any.
+    else ``passage``. "All rights reserved" is among the licences only where no other grants any.
 
     A document without a match, such as a null or empty one, has no licences and a null kind. Texts
     of any length are scanned whole. Rows with the same id and text are reported once, and a null id
@@ -196,22 +223,25 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Args:
         docs: The documents.
-        known: Rows of ``licence``, ``kind`` and ``text``; by default ``standard_licences``.
+        known: Rows of ``licence``, ``kind`` and ``text``; by default ``standard_licences``. A part
+            of a text between ``<optional>`` and ``</optional>`` may be there or not.
     """
     known = standard_licences(docs.sparkSession) if known is None else known
     texts, count = materialize_counting(_known_digests(known))
     digests = broadcast_if_few(texts.select("licence", "kind", "digest"), count)
-    openings = texts.groupBy("opening").agg(F.collect_set("length").alias("lengths"))
+    letters = texts.agg(F.min(F.length("opening"))).first()[0] or 1
+    opening = F.substring("opening", 1, letters).alias("opening")
+    openings = texts.groupBy(opening).agg(F.collect_set("length").alias("lengths"))
     match = F.when(F.col("licence").isNotNull(), F.struct("licence", "kind", "scope", "digest"))
     grants = F.filter("matches", lambda found: found.licence != ALL_RIGHTS_RESERVED)
     tightest = (F.when(F.array_contains("deciding.kind", kind), kind) for kind in reversed(KINDS))
     return (
-        _candidates(docs, broadcast_if_few(openings, count))
+        _candidates(docs, broadcast_if_few(openings, count), letters)
         .withColumn("digest", _digest(F.col("canonical")))
         .join(digests, "digest", "left")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
-        .withColumn("matches", _without_needless_passages(F.col("matches")))
+        .withColumn("matches", _without_needless_parts(F.col("matches")))
         .withColumn("deciding", F.when(F.size(grants) > 0, grants).otherwise(F.col("matches")))
         .select(
             "document.doc_id",

@@ -2,18 +2,55 @@
 
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 
 import pytest
 
-from grantscope.llm.known_licences import ALL_RIGHTS_RESERVED, FULL_TEXTS
+from grantscope.llm.known_licences import ALL_RIGHTS_RESERVED, ENTIRE_TEXTS, FULL_TEXTS, entire_text
 from grantscope.llm.licences import scan_licences
 from tests.llm.corpus import documents, frame, prose
 from tests.support import plan_of, rows
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+
+
+def without_appendix(text: str) -> str:
+    return re.split("END OF TERMS AND CONDITIONS|Exhibit A - ", text)[0]
+
+
+def rewrapped(text: str) -> str:
+    return "\n\n".join(textwrap.fill(part, 50) for part in without_appendix(text).split("\n\n"))
+
+
+ENTIRE = {
+    f"{licence} {form.__name__}": (form(entire_text(licence)), [licence])
+    for licence in ENTIRE_TEXTS
+    for form in (str.strip, str.upper, without_appendix)
+}
 CASES = {
+    **ENTIRE,
+    **{f"{name} rewrapped": (rewrapped(entire_text(name)), [name]) for name in ENTIRE_TEXTS},
+    "appendix filled in": (
+        entire_text("Apache-2.0").replace("[yyyy] [name of copyright owner]", "2020 J. Doe, Inc."),
+        ["Apache-2.0"],
+    ),
+    "section left out": (without_appendix(entire_text("GPL-3.0-only")).replace("Patents.", ""), []),
+    "notice after a statement": ("Copyright 2020 Acme. Licensed under the MIT License.", ["MIT"]),
+    "notice before a statement": ("x\nLicensed under the ISC License. (c) 2020 Acme", ["ISC"]),
+    "reserved in a statement": ("Copyright 2020 Acme. All rights reserved.", [ALL_RIGHTS_RESERVED]),
+    "reserved, then granted": (
+        "// Copyright A. B. Acme Co. Ltd. All rights reserved. Released under the MIT License.",
+        ["MIT"],
+    ),
+    "denied in a statement": ("Copyright 2020 Acme, not licensed under the MIT License.", []),
+    "one line": (" ".join(f"Copyright (c) 2020 Acme. {MIT}".split()), ["MIT"]),
+    "one titled line": (" ".join(f"MIT License Copyright (c) 2020 Ann {MIT}".split()), ["MIT"]),
+    "version before a full stop": (
+        "Licensed under the GNU General Public License, version\n2.\nx",
+        ["GPL-2.0-only"],
+    ),
     "titled": (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2020 Ann\r\n\r\n{MIT}", ["MIT"]),
     "commented": (textwrap.indent(f"© Example Ltd\n{MIT.upper()}", " * "), ["MIT"]),
     "respelt": (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"]),
@@ -88,6 +125,38 @@ def test_the_tightest_kind_and_the_scope_are_reported(found):
     assert [match.scope for match in found["titled"].matches] == ["document"]
 
 
+@pytest.mark.parametrize("name", [*ENTIRE, "appendix filled in"])
+def test_a_licence_file_matches_as_a_whole_with_or_without_its_appendix(found, name):
+    assert [match.scope for match in found[name].matches] == ["document"]
+
+
+def test_every_run_of_lines_is_found_as_by_brute_force(spark):
+    draw, vocabulary = random.Random(0), "use copy sell it freely never".split()
+    wordings = {f"L{no}": draw.choices(vocabulary, k=2 + no % 6) for no in range(30)}
+    own = [
+        (name, "permissive", f"{' '.join(wording)} <optional>or else</optional>")
+        for name, wording in wordings.items()
+    ]
+    texts = []
+    for _ in range(300):
+        parts = [draw.choice([*wordings.values(), *[["or", "else"], ["x"]] * 9]) for _ in range(4)]
+        breaks = [" ", ", ", "!\n# ", "\n", "\r\n\n"]
+        texts.append("".join(word.title() + draw.choice(breaks) for word in sum(parts, [])))
+
+    def licences_in(text: str) -> list[str]:
+        lines = ["".join(re.findall("[a-z]", line)) for line in text.lower().splitlines()]
+        runs = {"".join(lines[a:b]) for b in range(len(lines) + 1) for a in range(b)}
+        for held in ({"".join(lines)}, runs):
+            forms = {name: "".join(wording) for name, wording in wordings.items()}
+            if names := [name for name, form in forms.items() if {form, form + "orelse"} & held]:
+                return sorted(names)
+        return []
+
+    known = frame(spark, "licence string, kind string, text string", own)
+    found = scan_licences(documents(spark, enumerate(texts)), known)
+    assert rows(found, "doc_id", "licences") == list(enumerate(map(licences_in, texts)))
+
+
 def test_the_lookup_is_a_hash_join_without_python(scanned):
     assert "BroadcastHashJoin" in plan_of(scanned) and "Python" not in plan_of(scanned)
 
