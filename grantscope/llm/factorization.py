@@ -1,9 +1,13 @@
-"""A factorization machine (Rendle, 2010) for sets of hashed terms.
+"""A sparse factorization machine (Rendle, 2010) for sets of hashed terms.
 
 The log-odds of a set are a bias, plus a weight for each term, plus the inner product of the factor
 vectors of each pair of terms. The pairs are summed in linear time, as half the difference between
-the square of the factors' sum and the sum of their squares. That sum is divided by the number of
-terms, so that chance pairs do not drown a long text; single terms count in full at any length.
+the square of the factors' sum and the sum of their squares.
+
+A long text holds tens of thousands of pairs, of which one may matter. If every term had factors,
+the chance pairs would drown that one. So all terms are first examined, alone and in pairs, and
+those that tell nothing about the label keep factors of 0. A pair then counts in full in a text of
+any length.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import numpy as np
 
 _PRIOR_EXAMPLES = 4
 _DECISIVE_LOG_RATIO = 3
+_MIN_RELEVANCE, _CLEAR_RELEVANCE = 0.05, 0.25
 
 
 @dataclass(frozen=True)
@@ -24,25 +29,26 @@ class Training:
 
     Attributes:
         rank: The length of a factor vector. With 0 the model is additive.
-        max_terms: The size of the model. It keeps the terms that most examples hold.
-        steps: The number of gradient steps without factors, and again with them.
+        steps: The number of gradient steps for each of the three parts of ``fit``.
         batch_size: The examples in a step.
         rate: The AdaGrad step size of the weights.
         factor_rate: That of the factors.
         sparsity: The L1 penalty of the weights, which keeps most of them at 0. It is scaled by the
             root of the number of examples, as chance correlations are.
         shrinkage: The L2 penalty of the factors.
+        min_evidence: By how many standard errors a term or a pair must stand out to get factors.
+            The default is more than chance gives among millions of pairs.
         seed: Chooses the first factors and the batches.
     """
 
     rank: int = 4
-    max_terms: int = 1 << 19
     steps: int = 150
     batch_size: int = 256
     rate: float = 2.0
     factor_rate: float = 0.5
     sparsity: float = 0.003
     shrinkage: float = 0.1
+    min_evidence: float = 5.5
     seed: int = 0
 
 
@@ -59,21 +65,33 @@ class TermSets(NamedTuple):
         owners = np.repeat(np.arange(len(sets)), [len(rows) for rows in sets])
         return cls(np.concatenate(sets), owners, len(sets))
 
-    def total(self, values: np.ndarray | None = None) -> np.ndarray:
-        """Per set, the sum of a value for each of its terms, or else their number."""
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Per set, the sum of a value for each of its terms."""
         return np.bincount(self.owners, values, self.count)
 
+    def per_term(self, values: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` terms, the sum of a value for each set that holds it."""
+        return np.bincount(self.rows, values[self.owners], size)
+
 
 class FactorizationMachine(NamedTuple):
-    """The sorted hashed ``terms`` with their ``weights`` and ``factors``, one row for each rank."""
+    """The sorted hashed ``terms`` with their ``weights`` and ``factors``, one row for each rank.
+
+    All parameters of any other term are 0.
+    """
 
     terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
+    @classmethod
+    def blank(cls, terms: np.ndarray, rank: int) -> FactorizationMachine:
+        """A machine whose parameters are all 0."""
+        return cls(terms, np.zeros(1), np.zeros(len(terms)), np.zeros((rank, len(terms))))
+
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
-        """The rows of the distinct known ones among ``terms``."""
+        """The rows of the distinct listed ones among ``terms``."""
         if not len(self.terms):
             return np.empty(0, np.intp)
         terms = np.sort(terms)
@@ -81,36 +99,71 @@ class FactorizationMachine(NamedTuple):
         rows = rows[self.terms[rows] == terms]
         return rows[np.diff(rows, prepend=-1) > 0]
 
-    def probabilities(self, sets: TermSets) -> np.ndarray:
-        """The probability of the label 1 for each set."""
-        pairs = np.zeros(sets.count)
+    def log_odds(self, sets: TermSets) -> np.ndarray:
+        """The log-odds of the label 1 for each set."""
+        odds = self.bias + sets.total(self.weights[sets.rows])
         for factor in self.factors:
             values = factor[sets.rows]
-            pairs += (sets.total(values) ** 2 - sets.total(values**2)) / 2
-        odds = self.bias + sets.total(self.weights[sets.rows]) + pairs / np.maximum(sets.total(), 1)
-        return 0.5 + 0.5 * np.tanh(odds / 2)
+            odds += (sets.total(values) ** 2 - sets.total(values**2)) / 2
+        return odds
+
+    def probabilities(self, sets: TermSets) -> np.ndarray:
+        """The probability of the label 1 for each set."""
+        return _probabilities(self.log_odds(sets))
 
 
-def _untrained(
-    examples: Sequence[np.ndarray], labels: np.ndarray, training: Training
-) -> FactorizationMachine:
-    """A machine that knows the terms of two or more examples, and gives all sets the base rate."""
-    held = np.concatenate([np.empty(0, np.int32), *map(np.unique, examples)])
-    terms, holders = np.unique(held, return_counts=True)
-    commonest = np.argsort(-holders, kind="stable")[: training.max_terms]
-    terms = np.sort(terms[commonest[holders[commonest] > 1]])
-    base_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
-    parameters = np.zeros((1 + training.rank, len(terms)))
-    return FactorizationMachine(terms, np.log([base_odds]), parameters[0], parameters[1:])
-
-
-def _relevance(sets: TermSets, labels: np.ndarray) -> np.ndarray:
-    """Per term, from 0 to 1: how far it alone moves the log-odds (Wang and Manning, 2012)."""
+def _probabilities(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def _emphasis(labels: np.ndarray) -> np.ndarray:
+    """The weight of each example that makes both labels count alike."""
+    return 0.5 / np.where(labels, labels.mean(), 1 - labels.mean())
+
+
+def _single_evidence(sets: TermSets, labels: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Per term: its relevance, and by how many standard errors it shifts the share of the label 1.
+
+    The relevance, from 0 to 1, is how far it alone moves the log-odds (Wang and Manning, 2012).
+    """
     rate = labels.mean()
-    positives = np.bincount(sets.rows, labels[sets.owners])
-    negatives = np.bincount(sets.rows) - positives
+    positives, negatives = sets.per_term(labels, size), sets.per_term(1 - labels, size)
     ratio = (positives / rate + _PRIOR_EXAMPLES) / (negatives / (1 - rate) + _PRIOR_EXAMPLES)
-    return np.clip(np.abs(np.log(ratio)) / _DECISIVE_LOG_RATIO, 0.05, 1)
+    expected = rate * (positives + negatives)
+    return (
+        np.clip(np.abs(np.log(ratio)) / _DECISIVE_LOG_RATIO, _MIN_RELEVANCE, 1),
+        np.abs(positives - expected) / np.sqrt(expected * (1 - rate)),
+    )
+
+
+def _restricted(sets: list[np.ndarray], chosen: np.ndarray) -> list[np.ndarray]:
+    """Sets of rows, for a table that holds only the ``chosen`` terms."""
+    numbers = np.cumsum(chosen) - 1
+    return [numbers[rows[chosen[rows]]] for rows in sets]
+
+
+def _paired(sets: list[np.ndarray], errors: np.ndarray, size: int, evidence: float) -> np.ndarray:
+    """Which terms are in a pair that explains some of the ``errors`` of an additive model.
+
+    Among the examples that hold one term, the errors are tested for a covariance with each other
+    term. Its variance is taken as at least 1, so terms whose errors add up to less than
+    ``evidence`` are in no such pair and need not be tested.
+    """
+    can_tell = TermSets.of(sets).per_term(np.abs(errors), size) >= evidence
+    sets, count = _restricted(sets, can_tell), np.count_nonzero(can_tell)
+    whole, found = TermSets.of(sets), np.zeros(count, bool)
+    ends = np.cumsum(np.bincount(whole.rows, minlength=count))
+    for term, holders in enumerate(np.split(whole.owners[np.argsort(whole.rows)], ends)[:-1]):
+        held = TermSets.of([sets[holder] for holder in holders])
+        centred = errors[holders] - errors[holders].mean()
+        share = np.bincount(held.rows, minlength=count) / len(holders)
+        squares = held.per_term(centred**2, count)
+        variance = (1 - share) ** 2 * squares + share**2 * (centred @ centred - squares)
+        partners = held.per_term(centred, count) ** 2 >= evidence**2 * np.maximum(variance, 1)
+        found |= partners
+        found[term] |= partners.any()
+    can_tell[can_tell.copy()] = found
+    return can_tell
 
 
 class _AdaGrad:
@@ -127,46 +180,77 @@ class _AdaGrad:
         self.values -= np.clip(self.values, -step * l1_penalty, step * l1_penalty)
 
 
-def fit(
-    examples: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
-) -> FactorizationMachine:
-    """Minimise the logistic loss on sets of terms, giving the labels 0 and 1 equal weight.
+def _train(
+    model: FactorizationMachine,
+    sets: list[np.ndarray],
+    labels: np.ndarray,
+    given_odds: np.ndarray,
+    relevance: np.ndarray,
+    training: Training,
+) -> None:
+    """Lower the logistic loss of the model's log-odds, added to the examples' ``given_odds``.
 
-    A text has hundreds of terms and only a few that matter. So a term's weight learns the faster,
-    and is penalised the less, the more that term alone tells about the label. The factors join
-    in once the weights have settled, and so learn what single terms cannot explain.
+    The more relevant a term, the faster it learns and the less it is penalised.
     """
-    model = _untrained(examples, labels, training)
-    if not len(model.terms) or labels.min() == labels.max():
-        return model
     random, size = np.random.default_rng(training.seed), len(model.terms)
-    sets = [model.rows_of(example) for example in examples]
-    relevance = _relevance(TermSets.of(sets), labels)
-    batch_size = min(training.batch_size, len(sets))
+    batch_size, emphasis = min(training.batch_size, len(sets)), _emphasis(labels)
     share = batch_size / len(sets)
     penalties = training.sparsity * np.sqrt(len(sets)) * share / relevance**2
-    emphasis = 0.5 / np.where(labels, labels.mean(), 1 - labels.mean())
+    model.factors[:] = random.normal(0, 0.05, model.factors.shape)
     bias = _AdaGrad(model.bias, training.rate)
     weights = _AdaGrad(model.weights, training.rate * relevance**2)
+    factors = [_AdaGrad(factor, training.factor_rate * relevance**2) for factor in model.factors]
+    for _ in range(training.steps):
+        chosen = random.choice(len(sets), batch_size, replace=False)
+        batch = TermSets.of([sets[number] for number in chosen])
+        predicted = _probabilities(given_odds[chosen] + model.log_odds(batch))
+        errors = (predicted - labels[chosen]) * emphasis[chosen]
+        bias.descend(errors.sum())
+        weights.descend(batch.per_term(errors, size), penalties)
+        for factor in factors:
+            own = factor.values[batch.rows]
+            partners = batch.total(own)[batch.owners] - own
+            slope = np.bincount(batch.rows, errors[batch.owners] * partners, size)
+            factor.descend(slope + training.shrinkage * share * factor.values, penalties)
 
-    def descend(factors: np.ndarray) -> None:
-        current = model._replace(factors=factors)
-        optimisers = [_AdaGrad(factor, training.factor_rate) for factor in factors]
-        for _ in range(training.steps):
-            chosen = random.choice(len(sets), batch_size, replace=False)
-            batch = TermSets.of([sets[number] for number in chosen])
-            errors = (current.probabilities(batch) - labels[chosen]) * emphasis[chosen]
-            bias.descend(errors.sum())
-            slope = np.bincount(batch.rows, errors[batch.owners], size)
-            weights.descend(slope, penalties)
-            pair_errors = (errors / np.maximum(batch.total(), 1))[batch.owners]
-            for factor, optimiser in zip(factors, optimisers):
-                own = factor[batch.rows]
-                partners = batch.total(own)[batch.owners] - own
-                slope = np.bincount(batch.rows, pair_errors * partners, size)
-                optimiser.descend(slope + training.shrinkage * share * factor)
-
-    descend(model.factors[:0])
-    model.factors[:] = random.normal(0, 0.05, model.factors.shape)
-    descend(model.factors)
-    return model
+
+def fit(
+    examples: Sequence[np.ndarray], labels: np.ndarray, training: Training = Training()
+) -> FactorizationMachine:
+    """Fit a machine to sets of terms, giving the labels 0 and 1 equal weight.
+
+    Three parts are fitted in turn, each to what those before it leave unexplained, and added up:
+
+    1. Weights for the terms that clearly tell on their own.
+    2. Factors and weights for those, and for the terms whose pairs explain the errors so far.
+    3. Weights for every term of the examples, however rare. Were these fitted first, the rare words
+       around a toxic pair would be learned in its place.
+    """
+    terms = np.unique(np.concatenate([np.empty(0, np.int32), *examples]))
+    if not len(terms) or labels.min() == labels.max():
+        base_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
+        return FactorizationMachine.blank(terms[:0], rank=0)._replace(bias=np.log([base_odds]))
+    total, odds = FactorizationMachine.blank(terms, rank=0), np.zeros(len(examples))
+    sets = [total.rows_of(example) for example in examples]
+    relevance, evidence = _single_evidence(TermSets.of(sets), labels, len(terms))
+
+    def add_part(chosen: np.ndarray, rank: int) -> np.ndarray:
+        part, held = FactorizationMachine.blank(terms[chosen], rank), _restricted(sets, chosen)
+        _train(part, held, labels, odds, relevance[chosen], training)
+        odds[:] += part.log_odds(TermSets.of(held))
+        total.bias[:] += part.bias
+        total.weights[chosen] += part.weights
+        return part.factors
+
+    telling = (evidence >= training.min_evidence) & (relevance >= _CLEAR_RELEVANCE)
+    add_part(telling, rank=0)
+    errors = (_probabilities(odds) - labels) * _emphasis(labels)
+    paired = _paired(sets, errors, len(terms), training.min_evidence)
+    telling[paired], relevance[paired] = True, 1
+    learned = add_part(telling, training.rank)
+    add_part(np.ones(len(terms), bool), rank=0)
+
+    listed = telling | (total.weights != 0)
+    factors = np.zeros((training.rank, np.count_nonzero(listed)))
+    factors[:, telling[listed]] = learned
+    return FactorizationMachine(terms[listed], total.bias, total.weights[listed], factors)

@@ -79,34 +79,36 @@ class LanguageProfiles:
 
     Attributes:
         languages: Their names, in order.
-        grams: The n-grams of all profiles, sorted.
-        ranks: Per n-gram and language, its place in that profile from 0, or -1.
+        grams: The n-grams of all profiles, sorted, once for each profile that lists them.
+        owners: For each of those, the number of that profile's language.
+        ranks: For each of those, its place in that profile from 0.
         size: The length of a full profile, which is also the penalty for a missing n-gram.
     """
 
     languages: tuple[str, ...]
     grams: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
 
     @classmethod
     def of(cls, entries: Iterable[tuple[str, int, int]], size: int) -> LanguageProfiles:
         """The profiles that consist of the given ``(language, n-gram, place)``."""
-        entries = list(entries)
-        languages, columns = np.unique([entry[0] for entry in entries], return_inverse=True)
-        grams, rows = np.unique([entry[1] for entry in entries], return_inverse=True)
-        ranks = np.full((len(grams), len(languages)), -1, np.int32)
-        ranks[rows, columns] = [entry[2] for entry in entries]
-        return cls(tuple(languages.tolist()), grams, ranks, size)
+        entries = sorted(entries, key=lambda entry: (entry[1], entry[0]))
+        languages, owners = np.unique([entry[0] for entry in entries], return_inverse=True)
+        grams, ranks = np.array([entry[1:] for entry in entries], np.int64).reshape(-1, 2).T.copy()
+        return cls(tuple(languages.tolist()), grams, owners, ranks, size)
 
     def _nearest(self, profile: np.ndarray) -> tuple[str, float]:
+        """Every n-gram costs the full penalty, less what the profiles that list it take off."""
         if not len(profile) or not self.languages:
             return UNDETERMINED, 0.0
-        rows = np.searchsorted(self.grams, profile, side="right") - 1
-        ranks = self.ranks[rows]
-        listed = (ranks >= 0) & (self.grams[rows] == profile)[:, None]
-        out_of_place = np.abs(ranks - np.arange(len(profile))[:, None])
-        distances = np.where(listed, out_of_place, self.size).sum(axis=0)
+        firsts, ends = (self.grams.searchsorted(profile, side) for side in ("left", "right"))
+        places = np.repeat(np.arange(len(profile)), ends - firsts)
+        listed = np.arange(len(places)) + (ends - np.cumsum(ends - firsts))[places]
+        relief = self.size - np.abs(self.ranks[listed] - places)
+        reliefs = np.bincount(self.owners[listed], relief, len(self.languages))
+        distances = self.size * len(profile) - reliefs
         nearest = distances.argmin()
         return self.languages[nearest], 1 - distances[nearest] / (self.size * len(profile))
 
@@ -159,7 +161,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose ``text`` is in a ``wanted`` language, by default any that was learned.
 
-    Null texts, texts without letters and texts that score below ``min_score`` go.
+    Null texts, texts without letters and texts that score below ``min_score`` go. Texts of any
+    length are judged whole, repeated rows stay or go together, and no rows give no rows.
     """
     found = profiles.identify(docs["text"])
     languages = list(profiles.languages if wanted is None else wanted)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model has parameters for every class, so a label with more values is a mistake in the input.
-MAX_CLASSES = 1000
+from grantscope.operators.skew import measured_keys
+
 _DRAWS = 1 << 40
 
 
@@ -18,14 +18,11 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` rows of each non-null ``label``, or all of a smaller class.
 
-    A hash of ``doc_id`` chooses them, so the sample is a filter and does not depend on partitions.
+    A hash of ``doc_id`` chooses them, so the sample does not depend on partitions. There may be any
+    number of classes.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    counts = labelled.groupBy(label).count().take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-    if all(count <= size for _, count in counts):
-        return labelled
-    limits = (F.lit(part) for value, count in counts for part in (value, size / count * _DRAWS))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
-    return labelled.where(draw < F.create_map(*limits)[F.col(label)])
+    limits = labelled.groupBy(label).agg(size / F.count("*") * _DRAWS).toDF("class", "limit")
+    limits = measured_keys(limits)
+    is_drawn = F.pmod(F.xxhash64(labelled["doc_id"]), F.lit(_DRAWS)) < limits["limit"]
+    return labelled.join(limits, (labelled[label] == limits["class"]) & is_drawn, "left_semi")

@@ -26,14 +26,26 @@ THRESHOLD = 0.5
 _TEXTS_AT_ONCE = 256
 
 
-def hashed_terms(text: Column, stem_length: int) -> Column:
-    """The 32-bit hashes of a text's distinct words and their stems, which inflections share."""
-    return F.flatten(
-        F.transform(
-            F.array_distinct(plain_words(text)),
-            lambda word: F.array(F.hash(word), F.hash(F.substring(word, 1, stem_length))),
-        )
-    )
+@dataclass(frozen=True)
+class TermSpace:
+    """The fixed space into which every term is hashed. It needs no vocabulary and leaves none out.
+
+    Attributes:
+        buckets: Its size, which bounds that of a model. Terms of one bucket cannot be told apart.
+        stem_length: The first letters of a word that are a term too, which inflections share.
+    """
+
+    buckets: int = 1 << 24
+    stem_length: int = 4
+
+    def terms(self, text: Column) -> Column:
+        """The buckets of a text's distinct words and of their stems."""
+
+        def hashed(word: Column) -> Column:
+            terms = word, F.substring(word, 1, self.stem_length)
+            return F.array(*(F.pmod(F.hash(term), F.lit(self.buckets)) for term in terms))
+
+        return F.flatten(F.transform(F.array_distinct(plain_words(text)), hashed))
 
 
 def _arrays(lists: pa.Array) -> list[np.ndarray]:
@@ -42,10 +54,10 @@ def _arrays(lists: pa.Array) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted ``machine``, and the ``stem_length`` of the terms that it was fitted on."""
+    """A fitted ``machine``, and the ``space`` of the terms that it was fitted on."""
 
     machine: FactorizationMachine
-    stem_length: int
+    space: TermSpace
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely a whole text is toxic.
@@ -63,14 +75,14 @@ class ToxicityModel:
                 scores[start : start + len(sets)] = machine.probabilities(TermSets.of(sets))
             return pa.array(scores)
 
-        return probabilities(hashed_terms(text, self.stem_length))
+        return probabilities(self.space.terms(text))
 
 
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_label: int = 6000,
-    stem_length: int = 4,
+    space: TermSpace = TermSpace(),
     training: Training = Training(),
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with a ``toxic`` of 1 or 0.
@@ -90,14 +102,18 @@ def learn_toxicity(
         .join(chosen, "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .select("doc_id", "toxic", hashed_terms(F.col("text"), stem_length).alias("terms"))
+        .select("doc_id", "toxic", space.terms(F.col("text")).alias("terms"))
         .toArrow()
         .sort_by("doc_id")
     )
     terms = [one for chunk in examples["terms"].chunks for one in _arrays(chunk)]
-    return ToxicityModel(fit(terms, examples["toxic"].to_numpy(), training), stem_length)
+    return ToxicityModel(fit(terms, examples["toxic"].to_numpy(), training), space)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below ``threshold``."""
+    """The rows, with all their columns, whose ``text`` scores below ``threshold``.
+
+    A score of exactly that goes. Null, empty and very long texts are scored as ``score`` says,
+    repeated rows stay or go together, and no rows give no rows.
+    """
     return docs.where(model.score(docs["text"]) < threshold)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from grantscope.llm import queries
 from grantscope.llm.factorization import FactorizationMachine, TermSets, Training
 from grantscope.llm.sampling import is_held_out, sample_per_class
-from grantscope.llm.toxicity import drop_toxic, learn_toxicity
+from grantscope.llm.toxicity import TermSpace, ToxicityModel, drop_toxic, learn_toxicity
 from tests.llm.corpus import documents, frame, prose, with_clashes
 from tests.support import in_parallel, rows, sample_dir
 
@@ -19,13 +20,13 @@ from tests.support import in_parallel, rows, sample_dir
 AIMED = {("blorp", "wuggles"), ("snarf", "zibbers")}
 
 
-def example(number: int) -> tuple[int, str, int]:
+def example(number: int, length: int) -> tuple[int, str, int]:
     draw = random.Random(number)
     pair = draw.choice(["blorp", "snarf"]), draw.choice(["wuggles", "zibbers"])
-    return number, f"{pair[0].upper()}! {prose(8, number)} {pair[1]}", int(pair in AIMED)
+    return number, f"{pair[0].upper()}! {prose(length, number)} {pair[1]}", int(pair in AIMED)
 
 
-EXAMPLES = [example(number) for number in range(1000)]
+EXAMPLES = {length: [example(number, length) for number in range(1000)] for length in (8, 200)}
 
 
 def learned(spark, examples: list[tuple], **options):
@@ -45,8 +46,12 @@ def models(spark):
     plain = [(no, prose(30, no) + " grelvish" * toxic, toxic) for no, toxic in marks]
     odd = [(None, "x", 1), (300, None, 1), (301, "grelvish", None), (302, "grelvish", 7)]
     work = {
-        "pairs": partial(learned, spark, EXAMPLES[:800]),
-        "additive": partial(learned, spark, EXAMPLES[:800], training=Training(rank=0)),
+        **{
+            (length, rank): partial(learned, spark, examples[:800], training=Training(rank=rank))
+            for length, examples in EXAMPLES.items()
+            for rank in (0, 4)
+        },
+        "few buckets": partial(learned, spark, plain, space=TermSpace(buckets=64)),
         "plain": partial(learned, spark, plain),
         "plain with odd rows": partial(learned, spark, odd + plain[::-1] + plain[:9]),
         "one label": partial(learned, spark, [(1, "a b", 1), (2, "a b", 1)]),
@@ -61,17 +66,54 @@ def test_the_linear_time_sum_equals_the_sum_over_all_pairs():
     machine = FactorizationMachine(np.arange(5) * 10, np.array([0.3]), weights, factors)
     held = [0, 2, 3]
     pairs = sum(factors[:, a] @ factors[:, b] for a in held for b in held if a < b)
-    odds = np.array([0.3 + weights[held].sum() + pairs / 3, 0.3])
+    odds = np.array([0.3 + weights[held].sum() + pairs, 0.3])
     sets = [machine.rows_of(np.array(terms, int)) for terms in ([30, 0, 20, 20, 7, -5, 99], [])]
     assert machine.probabilities(TermSets.of(sets)) == pytest.approx(1 / (1 + np.exp(-odds)))
 
 
-def test_factors_learn_pairs_that_additive_weights_cannot(spark, models):
-    def accuracy(name: str) -> float:
-        found = scores(spark, models[name], [row[1] for row in EXAMPLES[800:]])
-        return np.mean([(score >= 0.5) == row[2] for score, row in zip(found, EXAMPLES[800:])])
+def accuracy(spark, model, examples: list[tuple]) -> float:
+    found = scores(spark, model, [row[1] for row in examples])
+    return np.mean([(score >= 0.5) == row[2] for score, row in zip(found, examples)])
 
-    assert accuracy("pairs") > 0.95 and accuracy("additive") < 0.65
+
+@pytest.mark.parametrize("length", EXAMPLES)
+def test_factors_learn_pairs_that_additive_weights_cannot(spark, models, length):
+    held_out = EXAMPLES[length][800:]
+    assert accuracy(spark, models[length, 4], held_out) > 0.95
+    assert accuracy(spark, models[length, 0], held_out) < 0.65
+
+
+def test_a_pair_counts_in_texts_far_longer_than_the_examples(spark, models):
+    assert accuracy(spark, models[200, 4], [example(-no, 10_000) for no in range(1, 13)]) == 1
+
+
+def test_scores_are_those_of_summing_every_term_and_every_pair(spark):
+    draw, space = np.random.default_rng(1), TermSpace(buckets=500)
+    weights, factors = draw.normal(0, 0.2, 500), draw.normal(0, 0.05, (3, 500))
+    machine = FactorizationMachine(np.arange(500), np.array([-0.2]), weights, factors)
+    texts = [prose(length, length).title() + "!" for length in (1, 2, 30, 120)]
+    cut = [text[:-1].lower().split() for text in texts]
+    held = [{term for word in words for term in (word, word[:4])} for words in cut]
+    terms = frame(spark, "term string", zip(set().union(*held)))
+    bucket_of = {term: code % 500 for term, code in rows(terms.selectExpr("term", "hash(term)"))}
+
+    def plain_score(terms: set[str]) -> float:
+        buckets = list({bucket_of[term] for term in terms})
+        pairs = sum(factors[:, a] @ factors[:, b] for a, b in combinations(buckets, 2))
+        return 1 / (1 + np.exp(0.2 - weights[buckets].sum() - pairs))
+
+    found = scores(spark, ToxicityModel(machine, space), texts)
+    assert found == pytest.approx([plain_score(terms) for terms in held])
+
+
+def test_a_model_is_no_larger_than_its_term_space(models):
+    assert 0 < len(models["few buckets"].machine.terms) <= 64
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    undecided = ToxicityModel(FactorizationMachine.blank(np.arange(3), rank=2), TermSpace())
+    assert scores(spark, undecided, ["ka"]) == [0.5]
+    assert rows(drop_toxic(documents(spark, [(1, "ka")]), undecided)) == []
 
 
 def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark, models):
@@ -106,6 +148,11 @@ def test_the_sample_bounds_large_classes_and_keeps_small_ones(spark):
     assert 900 < labelled.where(is_held_out(labelled.doc_id)).count() < 1100
 
 
+def test_the_sample_takes_any_number_of_classes(spark):
+    labelled = spark.range(9000).selectExpr("id AS doc_id", "string(least(id, 3000)) AS label")
+    assert 3005 < sample_per_class(labelled, "label", 20).count() < 3040
+
+
 def test_held_out_sample_documents_are_told_apart(spark):
     folder = sample_dir("sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
