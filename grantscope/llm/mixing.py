@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.documents import document_key, word_count
-from grantscope.operators.skew import with_running_total
-from grantscope.workspace import materialize
+from grantscope.operators.skew import broadcast_if_few, with_running_total
+from grantscope.workspace import materialize, materialize_counting
 
 # Adds the column ``weight`` to a table with one row for each ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -48,7 +48,7 @@ class Mix:
 
     Attributes:
         sources: Per ``source`` its ``source_size``, ``weight`` and ``target``.
-        sized: Per ``document`` its ``size``, with the columns of its source.
+        sized: Per ``document`` its ``size`` and number of ``rows``, with the columns of its source.
         schedule: Per pick its ``document``, ``size``, ``epoch`` from 0, virtual ``finish`` time
             and ``position``, which is the number of tokens before it in the mix.
     """
@@ -74,22 +74,33 @@ class Mix:
     def rows(self, docs: DataFrame) -> DataFrame:
         """The picked rows of ``docs`` in mix order, with ``mix_epoch`` and ``mix_position``.
 
-        These two replace any columns of the same names.
+        These two replace any columns of the same names. A text moves once to meet its picks, and
+        once for each pick to its place. Positions are even in tokens, so their ranges need no
+        sample of the texts, and hold equal amounts of them.
         """
-        keyed = docs.select(document_key(docs), F.struct("*").alias("row"))
+        schedule = materialize(self.schedule.select("document", "epoch", "position"))
+        ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        range_size = (schedule.agg(F.max("position")).first()[0] or 0) // ranges + 1
+        row = F.col("row").withField("mix_epoch", F.col("epoch"))
         return (
-            keyed.dropDuplicates(["document"])
-            .join(self.schedule, "document")
-            .select(
-                F.col("row")
-                .withField("mix_epoch", F.col("epoch"))
-                .withField("mix_position", F.col("position"))
-                .alias("row")
-            )
+            self._single_rows(docs)
+            .join(schedule, "document")
+            .repartitionById(ranges, (F.col("position") / range_size).cast("int"))
+            .sortWithinPartitions("position")
+            .select(row.withField("mix_position", F.col("position")).alias("row"))
             .select("row.*")
-            .orderBy("mix_position")
         )
 
+    def _single_rows(self, docs: DataFrame) -> DataFrame:
+        """One ``row`` for each ``document``. Only those known to repeat are shuffled for that."""
+        keyed = docs.select(document_key(docs), F.struct("*").alias("row"))
+        keys, count = materialize_counting(self.sized.where(F.col("rows") > 1).select("document"))
+        if not count:
+            return keyed
+        repeated = broadcast_if_few(keys, count)
+        merged = keyed.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+        return keyed.join(repeated, "document", "left_anti").union(merged)
+
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Share the budget by weight; what a source cannot supply is shared among the others."""
@@ -139,7 +150,8 @@ def plan_mix(
     its target. The same rows and seed give the same mix however they are partitioned; equal
     finish times are settled by id. Null is a source like any other. Documents of size 0, such as
     null and blank texts, are never picked. Rows with the same id and text count as one document,
-    of their first source by name; a null id is no obstacle. No rows give an empty mix.
+    of their first source by name; a null id is no obstacle. A very long text is counted whole and
+    never cut: the mix ends before one that overruns the budget. No rows give an empty mix.
 
     Args:
         docs: The documents.
@@ -153,7 +165,7 @@ def plan_mix(
     sizes = materialize(
         docs.select(document_key(docs), docs["source"].cast("string"), size.alias("size"))
         .groupBy("document", "size")
-        .agg(F.min("source").alias("source"))
+        .agg(F.min("source").alias("source"), F.count("*").alias("rows"))
     )
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = materialize(weigh(totals))

@@ -18,6 +18,8 @@ from tests.support import in_parallel, rows
 # B can give only 400 and null only 1,600; a and é share the other 7,000, of which é can give 4,000.
 SIZES = {"B": 200, "a": 3000, "é": 2000, None: 800}
 TARGETS = {"B": 400, "a": 3000, "é": 4000, None: 1600}
+ODD = [(1, "a b", "x"), (1, "a b", "y"), (1, "c", "x"), (None, "d e f", "x")]
+ODD.append((2, "g " * 90_000, "z"))
 
 
 def corpus() -> list[tuple]:
@@ -35,14 +37,12 @@ def mixes(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     docs = documents(session, corpus())
-    odd = [(1, "a b", "x"), (1, "a b", "y"), (1, "c", "x"), (None, "d e f", "x")]
-    odd.append((2, "g " * 90_000, "z"))
     half = partial(mixing.plan_mix, weigh=mixing.named_weights({"a": 2, "é": 1}), budget_share=0.5)
     plans = {
         "capped": partial(training_mix, docs),
         "half": partial(half, docs),
         "reordered": partial(half, documents(spark, corpus()[::-1]).repartition(5)),
-        "odd": partial(mixing.plan_mix, documents(spark, odd), mixing.named_weights({}, others=1)),
+        "odd": partial(mixing.plan_mix, documents(spark, ODD), mixing.named_weights({}, others=1)),
         "empty": partial(training_mix, documents(spark, [])),
     }
     return {name: plan.result() for name, plan in in_parallel(plans).items()}
@@ -58,24 +58,41 @@ def test_the_excess_of_small_sources_is_shared_again_until_none_is_over(mixes):
         assert abs(sum(row[4] for row in usage if row[0] == source) - target) < 40
 
 
-def test_the_schedule_is_that_of_a_sequential_fair_queue(mixes):
-    mix = mixes["half"]
-    draw = F.xxhash64("document", F.lit(0), F.lit(0))
+def fair_queue(mix: mixing.Mix, budget: int) -> list[tuple]:
+    epochs = mix.sized.withColumn("epoch", F.explode(F.lit([0, 1])))
+    draw = F.xxhash64("document", "epoch", F.lit(0))
     served, finishing = Counter(), []
-    for _, doc_id, source, size, target in rows(
-        mix.sized.select(draw, "document.doc_id", "source", "size", "target")
+    for epoch, _, doc_id, source, size, target in rows(
+        epochs.select("epoch", draw, "document.doc_id", "source", "size", "target")
     ):
         if size and served[source] < target:
             served[source] += size
-            finishing.append((served[source] / target, doc_id, size))
-    position, expected = 0, []
-    for _, doc_id, size in sorted(finishing):
-        if position + size > 3000:
+            finishing.append((served[source] / target, doc_id, epoch, size))
+    position, picks = 0, []
+    for _, doc_id, epoch, size in sorted(finishing):
+        if position + size > budget:
             break
-        expected.append((position, doc_id))
+        picks.append((position, doc_id, epoch))
         position += size
-    assert rows(mix.schedule, "position", "document.doc_id") == expected
-    assert rows(mixes["reordered"].schedule, "position", "document.doc_id") == expected
+    return picks
+
+
+@pytest.mark.parametrize(
+    "name, like, budget",
+    [("half", "half", 3000), ("reordered", "half", 3000), ("capped", "capped", 9000)],
+)
+def test_the_schedule_is_that_of_a_sequential_fair_queue(mixes, name, like, budget):
+    scheduled = rows(mixes[name].schedule, "position", "document.doc_id", "epoch")
+    assert scheduled == fair_queue(mixes[like], budget)
+
+
+def test_rows_come_in_the_scheduled_order_and_lose_the_marks_of_an_earlier_mix(mixes):
+    docs = documents(mixes["capped"].sized.sparkSession, corpus())
+    docs = docs.withColumns({"mix_position": F.lit("old"), "mix_epoch": F.lit(7)})
+    mixed = mixes["capped"].rows(docs)
+    assert mixed.columns == docs.columns
+    picks = [(row.mix_position, row.doc_id, row.mix_epoch) for row in mixed.collect()]
+    assert picks == fair_queue(mixes["capped"], 9000)
 
 
 def test_every_prefix_of_the_mixed_rows_has_the_target_proportions(mixes):
@@ -89,7 +106,9 @@ def test_every_prefix_of_the_mixed_rows_has_the_target_proportions(mixes):
         assert abs(taken["a"] - 2 * taken["é"]) <= 80
 
 
-def test_repeated_rows_count_once_and_ids_may_be_null_or_shared(mixes):
+def test_repeated_rows_count_once_and_ids_may_be_null_or_shared(spark, mixes):
+    mixed = mixes["odd"].rows(documents(spark, ODD))
+    assert Counter(rows(mixed, "doc_id", "text")) == Counter({record[:2] for record in ODD})
     assert rows(mixes["odd"].usage(), "doc_id", "source", "size", "taken") == [
         (None, "x", 3, 3),
         (1, "x", 1, 1),
