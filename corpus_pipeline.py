@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Models are learned from the labelled tables in the
 corpus folder, so a stage judges a document the same whatever came before it. The four filters
-return the rows that stay with all their columns, under any names. No rows give no rows.
+return the rows that stay with all their columns, under any names. Every stage takes texts of any
+length whole, and no rows give no rows. Repeated rows stay or go together until they are merged.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from grantscope.llm.decontamination import drop_contaminated
 from grantscope.llm.language import keep_languages
 from grantscope.llm.simhash import drop_near_duplicates
 from grantscope.llm.toxicity import drop_toxic
-from grantscope.workspace import materialize
+from grantscope.workspace import LoopState, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to shared space as Parquet."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, writing each result to shared space as Parquet.
+
+    A stage's working tables, and the result before its own, are removed as soon as it is complete.
+    """
+    docs, latest = queries.read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs, _ = latest.advance(stage(spark, docs, sf_dir))
     return docs
