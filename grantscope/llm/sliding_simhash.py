@@ -3,18 +3,17 @@
 A bit of a window's fingerprint is set if it is set in the hashes of most of the word pairs within
 it. A window of one word has that word's hash. Only Spark's own functions are used.
 
-Votes are summed once for *cells* of 1, 2, 4, 8 and more words, each from the two cells below it. A
-window is a few cells, and moves on by one cell at a time, so windows of a thousand words cost no
-more for each word of a text than windows of ten.
+Votes are summed once for *cells* of 4, 16, 64 and more words, each from the four cells below it. A
+window is a few cells, and moves on by a stride that grows with its size, so windows of a thousand
+words cost no more for each word of a text than windows of ten.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,42 +23,58 @@ from grantscope.llm.documents import plain_words
 
 # Counters of many widths fill 60 bits exactly, and no sum of them reaches the sign bit.
 FINGERPRINT_BITS = 60
-# A window has fewer than twice this many cells, and at least so many unless they are single words.
-_MIN_CELLS = 3
-_MAX_PAIRS_PER_SUM = 4
-# Spark compiles a method for each generator. Larger ones than this would stay interpreted.
-_COUNTERS_PER_METHOD = 2
+# A window has fewer than twice this many strides, and at least so many unless a stride is a word.
+_MIN_STRIDES = 3
+_PARTS_OF_CELL = 4
+# The bits that count the votes of the smallest cells. Larger cells have the counters of windows.
+_NARROW_COUNTERS = {1: 1, _PARTS_OF_CELL: 3}
+_WINDOW_COUNTERS = (3, 6, 12, 15, 30)
 # The index lists the whole Hamming ball of every block, which must therefore stay small.
 _MAX_BLOCK_RADIUS = 2
 _FINGERPRINTS_PER_SHARD = 1 << 16
 
 
-@dataclass(frozen=True)
-class _Ballot:
-    """Votes for all bits in ``width`` longs. Long ``n`` counts bit ``n`` of every ``width``."""
+def _ones(width: int) -> int:
+    return sum(1 << bit for bit in range(0, FINGERPRINT_BITS, width))
 
+
+class _Cells(NamedTuple):
+    """The votes of every run of ``words`` words, in ``width`` arrays of longs.
+
+    A long holds counters of ``width`` bits, and that of array ``n`` counts bit ``n`` of each.
+    """
+
+    words: int
     width: int
 
     @classmethod
-    def for_windows(cls, sizes: Collection[int]) -> _Ballot:
-        """The narrowest counters that hold the votes of the largest window."""
-        widths = (width for width in range(1, FINGERPRINT_BITS) if FINGERPRINT_BITS % width == 0)
-        return cls(next(width for width in widths if max(sizes) <= 1 << width))
+    def of(cls, words: int, window_width: int) -> _Cells:
+        """The cells of this size, with counters that are wide enough."""
+        return cls(words, _NARROW_COUNTERS.get(words, window_width))
+
+    def column(self, number: int) -> str:
+        """The name of one of the arrays."""
+        return "pairs" if self.words == 1 else f"cells_{self.words}_{number}"
+
+    def source(self, number: int, width: int) -> tuple[str, int, int]:
+        """The array, shift and mask that give long ``number`` of wider counters."""
+        own = number % self.width
+        return self.column(own), number - own, _ones(width) * (2**self.width - 1)
+
+
+def _majority(votes: Column, number: int, width: int) -> Column:
+    """One long's bits that most pairs of a window vote for. A bias carries them to the top."""
+    top, ones = 1 << width - 1, F.lit(_ones(width)).cast("long")
+    bias = (top - 1 - F.shiftright(F.col("size") - 1, 1)) * ones
+    return F.shiftrightunsigned((votes + bias).bitwiseAND(ones * top), width - 1 - number)
+
 
-    @property
-    def _ones(self) -> Column:
-        return F.lit(sum(1 << bit for bit in range(0, FINGERPRINT_BITS, self.width))).cast("long")
+def _votes(pair: Column, number: int, width: int) -> Column:
+    return F.shiftrightunsigned(pair, number).bitwiseAND(_ones(width))
 
-    def votes(self, voter: Column, counter: int) -> Column:
-        """What one hash adds to one of the longs."""
-        return F.shiftrightunsigned(voter, counter).bitwiseAND(self._ones)
 
-    def majority(self, votes: Column, counter: int) -> Column:
-        """The bits for which most pairs of a window voted. A bias carries those to their top."""
-        top = 1 << self.width - 1
-        bias = (top - 1 - F.shiftright(F.col("size") - 1, 1)) * self._ones
-        carried = (votes + bias).bitwiseAND(self._ones * top)
-        return F.shiftrightunsigned(carried, self.width - 1 - counter)
+def _counter_width(sizes: Collection[int]) -> int:
+    return next(width for width in _WINDOW_COUNTERS if max(sizes) <= 1 << width)
 
 
 def hashed_words(text: Column) -> Column:
@@ -77,16 +92,16 @@ def word_pairs(words: Column) -> Column:
 
 
 def window_stride(size: int) -> int:
-    """The words in a cell of a window of this size."""
-    return 1 << max(size // _MIN_CELLS, 1).bit_length() - 1
+    """The words between the starts of two windows of this size."""
+    return 1 << max(size // _MIN_STRIDES, 1).bit_length() - 1
 
 
 def window_size(length: Column) -> Column:
     """The largest size of which a window lies within ``length`` words, wherever they start."""
-    power = F.length(F.bin(F.floor((length + 1) / (_MIN_CELLS + 1)))) - 1
+    power = F.length(F.bin(F.floor((length + 1) / (_MIN_STRIDES + 1)))) - 1
     stride = F.call_function("shiftleft", F.lit(1), power)
-    cells = F.least(F.floor((length + 1) / stride) - 1, F.lit(2 * _MIN_CELLS - 1))
-    return (cells * stride).cast("int")
+    strides = F.least(F.floor((length + 1) / stride) - 1, F.lit(2 * _MIN_STRIDES - 1))
+    return (strides * stride).cast("int")
 
 
 def _united(bits: Iterable[Column]) -> Column:
@@ -98,26 +113,32 @@ def _finished(majorities: Column) -> Column:
     return F.when(F.col("size") == 1, word).otherwise(majorities).alias("fingerprint")
 
 
-def _with_cells(texts: DataFrame, ballot: _Ballot, strides: Collection[int]) -> DataFrame:
-    """Add for each stride and counter ``cells_<stride>_<counter>``, the votes of every cell."""
-    narrowest = min(*strides, _MAX_PAIRS_PER_SUM)
-
-    def cells(stride: int, counter: int) -> Column:
-        from_pairs = stride == narrowest
-        parts, count = ("pairs", stride) if from_pairs else (f"cells_{stride // 2}_{counter}", 2)
+def _with_cells(texts: DataFrame, parts: _Cells, cells: _Cells) -> DataFrame:
+    def summed(number: int) -> Column:
+        array, shift, mask = parts.source(number, cells.width)
 
         def total(first: Column) -> Column:
-            held = [F.get(parts, first), *(F.get(parts, first + step) for step in range(1, count))]
-            votes = (ballot.votes(pair, counter) for pair in held) if from_pairs else held
-            return reduce(operator.add, votes)
+            places = [first, *(first + step for step in range(1, _PARTS_OF_CELL))]
+            held = (F.shiftrightunsigned(F.get(array, place), shift) for place in places)
+            return reduce(operator.add, (votes.bitwiseAND(mask) for votes in held))
 
-        return F.transform(F.sequence(F.lit(0), F.size(parts), F.lit(count)), total)
+        return F.transform(F.sequence(F.lit(0), F.size(array), F.lit(_PARTS_OF_CELL)), total)
 
-    for stride in (narrowest << power for power in range((max(strides) // narrowest).bit_length())):
-        texts = texts.withColumns(
-            {f"cells_{stride}_{counter}": cells(stride, counter) for counter in range(ballot.width)}
-        )
-    return texts
+    return texts.withColumns({cells.column(one): summed(one) for one in range(cells.width)})
+
+
+def _level(cells: _Cells, sizes: list[int], width: int) -> Column:
+    """The windows that are made of one kind of cells, and where each of their longs comes from."""
+    shapes = (F.struct(F.lit(size), F.lit(window_stride(size) // cells.words)) for size in sizes)
+    fields = {
+        "cell_words": F.lit(cells.words),
+        "shapes": F.array(*shapes).cast("array<struct<size: int, step: int>>"),
+    }
+    for number in range(width):
+        array, shift, mask = cells.source(number, width)
+        fields |= {f"cells_{number}": F.col(array), f"shift_{number}": F.lit(shift)}
+        fields["mask"] = F.lit(mask)
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def window_fingerprints(texts: DataFrame, sizes: Collection[int]) -> DataFrame:
@@ -126,45 +147,36 @@ def window_fingerprints(texts: DataFrame, sizes: Collection[int]) -> DataFrame:
     A window of each of ``sizes``, which come from ``window_size``, starts at every multiple of its
     ``window_stride`` at which it fits.
     """
-    ballot = _Ballot.for_windows(sizes)
-    counters, cell, count = range(ballot.width), F.col("cell"), F.col("count")
-    counts = {
-        stride: [size // stride for size in alike]
-        for stride, alike in groupby(sorted(sizes), window_stride)
-    }
-    levels = (
-        F.struct(
-            F.lit(stride).alias("stride"),
-            F.lit(wanted).alias("counts"),
-            *(F.col(f"cells_{stride}_{counter}").alias(f"cells_{counter}") for counter in counters),
-        )
-        for stride, wanted in counts.items()
-    )
+    width, cell, place = _counter_width(sizes), F.col("cell"), F.col("place")
+    counted, cells, levels, counts = texts, _Cells.of(1, width), [], []
+    while cells.words <= window_stride(max(sizes)):
+        wider = _Cells.of(cells.words * _PARTS_OF_CELL, width)
+        if own := [size for size in sizes if cells.words <= window_stride(size) < wider.words]:
+            levels.append(_level(cells, own, width))
+            counts += [size // cells.words for size in own]
+        counted, cells = _with_cells(counted, cells, wider), wider
     windows = (
-        _with_cells(texts, ballot, counts.keys())
-        .select(*texts.columns, F.inline(F.array(*levels)))
-        .withColumn("count", F.explode("counts"))
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("cells_0"))))
-        .withColumns({"place": cell * F.col("stride"), "size": count * F.col("stride")})
-        .where(F.col("place") + F.col("size") <= F.size("words"))
-        .withColumn("bits", F.lit(0).cast("long"))
+        counted.select(*texts.columns, F.inline(F.array(*levels)))
+        .select("*", F.inline("shapes"))
+        .withColumn("count", (F.col("size") / F.col("cell_words")).cast("int"))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("cells_0"), "step")))
+        .withColumns({"place": cell * F.col("cell_words"), "bits": F.lit(0).cast("long")})
+        .where(place + F.col("size") <= F.size("words"))
     )
-    fewest, most = min(map(min, counts.values())), max(map(max, counts.values()))
 
-    def votes(counter: int, step: int) -> Column:
-        held = F.get(f"cells_{counter}", cell + step)
-        return held if step < fewest else F.when(count > step, held).otherwise(0)
+    def votes(number: int, step: int) -> Column:
+        held = F.get(f"cells_{number}", cell + step), F.col(f"shift_{number}")
+        held = F.call_function("shiftrightunsigned", *held).bitwiseAND(F.col("mask"))
+        return held if step < min(counts) else F.when(F.col("count") > step, held).otherwise(0)
 
-    def majority(counter: int) -> Column:
-        cells = (votes(counter, step) for step in range(most))
+    for number in range(width):
+        within = reduce(operator.add, (votes(number, step) for step in range(max(counts))))
         # The pair that a window's first word ends begins outside it.
-        outside = ballot.votes(F.get("pairs", F.col("place")), counter)
-        return ballot.majority(reduce(operator.add, cells) - outside, counter)
-
-    for some in batched(counters, _COUNTERS_PER_METHOD):
-        bits = _united([F.col("bits"), *map(majority, some)])
+        within -= _votes(F.get("pairs", place), number, width)
+        bits = F.col("bits").bitwiseOR(_majority(within, number, width))
+        # Spark starts a new method at each generator, which keeps the code small enough to compile.
         windows = windows.withColumn("bits", F.explode(F.array(bits)))
-    return windows.select(*texts.columns, "place", "size", _finished(F.col("bits")))
+    return windows.select(*texts.columns, place, "size", _finished(F.col("bits")))
 
 
 def fingerprints_at_every_word(texts: DataFrame, key: str, sizes: Collection[int]) -> DataFrame:
@@ -172,19 +184,19 @@ def fingerprints_at_every_word(texts: DataFrame, key: str, sizes: Collection[int
 
     The votes are a running total, to which each word adds its pair while an earlier one leaves.
     """
-    ballot, last, place = _Ballot.for_windows(sizes), F.col("last"), F.col("place")
+    width, last, place = _counter_width(sizes), F.col("last"), F.col("place")
     so_far = Window.partitionBy(key).orderBy(place)
 
-    def majority(counter: int) -> Column:
-        change = ballot.votes(F.col("entering"), counter) - ballot.votes(F.col("leaving"), counter)
-        return ballot.majority(F.sum(change).over(so_far), counter)
+    def majority(number: int) -> Column:
+        gained, lost = (_votes(F.col(pair), number, width) for pair in ("entering", "leaving"))
+        return _majority(F.sum(gained - lost).over(so_far), number, width)
 
     return (
         texts.select("*", F.posexplode("pairs").alias("last", "entering"))
         .withColumn("place", last - F.col("size") + 1)
         .withColumn("leaving", F.coalesce(F.get("pairs", place), F.lit(0)))
         .select(key, "size", place, "entering", "leaving", _finished(F.lit(0)).alias("bits"))
-        .withColumn("fingerprint", _united([F.col("bits"), *map(majority, range(ballot.width))]))
+        .withColumn("fingerprint", _united([F.col("bits"), *map(majority, range(width))]))
         .where(place >= 0)
         .select(key, "size", place, "fingerprint")
     )
