@@ -124,6 +124,11 @@ def group_finely(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
     return shuffled.sortWithinPartitions(*order).groupBy(*order)
 
 
+def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """One side of a cogroup. New column identities let both sides derive from the same table."""
+    return rows.toDF(*rows.columns).groupBy(*keys)
+
+
 def flag_matches(rows: DataFrame, flag: str, others: DataFrame, *values: Column) -> DataFrame:
     """Add the column ``flag``: whether ``values`` make up one of the rows of ``others``."""
     names = [f"other_{position}" for position in range(len(values))]

@@ -114,6 +114,21 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return _write_counting(rows, scratch_folder(rows.sparkSession), where)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` in buckets of ``key``. Joins and groupings on it never shuffle the table.
+
+    Only a table of the catalog can have buckets, so it is listed there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"grantscope_scratch_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(buckets, key)
+    with scoped_defaults(spark, {_SHUFFLE_CLEANUP: "true"}):
+        writer.saveAsTable(name, path=f"{scratch_folder(spark)}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class LoopState:
     """The table that a loop rewrites in every pass. Only its newest version takes up space."""
 

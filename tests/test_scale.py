@@ -16,7 +16,7 @@ from grantscope.plans import sql
 from grantscope.plans.catalog import JOBS
 from grantscope.session import stream_partitions
 from grantscope.sources import filesystem
-from grantscope.workspace import LoopState
+from grantscope.workspace import LoopState, materialize, materialize_bucketed, scratch_scope
 from tests.support import assert_matches, plan_of, rows
 
 
@@ -159,3 +159,21 @@ def test_only_folders_made_by_this_application_can_be_removed(spark, tmp_path):
     with pytest.raises(ValueError):
         filesystem.remove_temporary_folder(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_scratch_ends_with_its_scope_even_on_failure_but_an_outer_loop_lives_on(spark):
+    loop, earlier = LoopState(), materialize(spark.range(1))
+    with pytest.raises(KeyError), scratch_scope():
+        inner = materialize(spark.range(3))
+        kept, _ = loop.advance(inner)
+        raise KeyError
+    assert not any(filesystem.exists(spark, file) for file in inner.inputFiles())
+    assert (kept.count(), earlier.count()) == (3, 1)
+
+
+def test_a_bucketed_scratch_table_is_grouped_in_place_and_leaves_the_catalog_alone(spark):
+    listed = spark.catalog.listTables()
+    table = materialize_bucketed(spark.range(9).selectExpr("id % 3 AS key"), "key", 4)
+    counts = table.groupBy("key").count()
+    assert rows(counts) == [(0, 3), (1, 3), (2, 3)] and "Exchange" not in plan_of(counts)
+    assert spark.catalog.listTables() == listed
