@@ -4,26 +4,46 @@ A neighbour of a neighbour is likely to be a neighbour. So each pass joins every
 its neighbours in both directions, with their vectors, compares the members of each circle with one
 another, and merges what they find into the graph. A circle has at most twice ``degree`` members,
 so a pass costs the same for every node, however many there are or however popular one is.
+
+Similar vectors get adjoining numbers, and a *block* of adjoining nodes is the unit of work. Its
+circles share most of their members, and it fetches each member once, as one byte a component.
+Edges travel in *parcels*, single rows that hold all the edges of a task for one block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.skew import first_per_group, splittable, with_running_total
-from grantscope.workspace import LoopState, materialize, materialize_counting
-
-_FIRST_CIRCLE_SIZE = 1024
+from grantscope.llm.vectors import as_matrix, flat, locality_key
+from grantscope.operators.skew import grouped, splittable, with_running_total
+from grantscope.workspace import (
+    LoopState,
+    materialize,
+    materialize_bucketed,
+    materialize_counting,
+    scratch_scope,
+)
+
+_FIRST_CIRCLE_SIZE = 4096
 _SHORTCUTS = 2
+_PAIRS_AT_ONCE = 1 << 20
+# The most components that the members of a block have, even if its circles share none.
+_BLOCK_COMPONENTS = 1 << 25
+# With more buckets than blocks, few blocks share one. Spark allows no more than the maximum.
+_BUCKETS_PER_BLOCK, _MAX_BUCKETS = 3, 100_000
+_PARCEL = """block long, node array<long>, other array<long>, score array<float>,
+    fresh array<boolean>"""
+_STORED_BLOCK = "block long, members array<long>, vectors binary, links array<int>, ends array<int>"
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -33,15 +53,19 @@ class NeighbourGraph:
     Attributes:
         rows: The indexed ``vec_id`` and ``vector``.
         nodes: Each distinct ``vector`` with its ``node`` number, from 0 to ``size`` less one.
-        links: Per ``node`` the ``links`` that a search may follow.
+        blocks: One row for each ``block``, in buckets by it, with all that a search needs there:
+            the ``members`` to which its nodes link and their packed ``vectors``, the ``links`` as
+            places among those members, and where each node's share of them ``ends``.
         size: The number of nodes.
-        dimension: The length of the vectors.
+        block_size: The nodes in a block.
+        dimension: The length of the longest vector.
     """
 
     rows: DataFrame
     nodes: DataFrame
-    links: DataFrame
+    blocks: DataFrame
     size: int
+    block_size: int
     dimension: int
 
 
@@ -60,131 +84,248 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix in double precision."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-
-
-def _whole_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the ends of batches that are sorted by circle, so that they cut none."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        joined = pa.concat_batches([*rest, batch])
-        circles = joined["circle"].to_numpy()
-        if cut := np.searchsorted(circles, circles[-1]):
-            yield joined.slice(0, cut)
-        rest = [joined.slice(cut)]
-    yield from rest
-
-
-def _compare_members(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
-    """Offer each member those of its circle that beat its ``floor``, unless they met before."""
-    for batch in _whole_circles(batches):
-        circles, nodes, floors, fresh = (
-            np.asarray(batch[name]) for name in ("circle", "node", "floor", "fresh")
-        )
-        vectors, offers = as_matrix(batch["vector"]), []
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(circles)) + 1, len(circles)]):
-            members = slice(start, end)
-            scores = vectors[members] @ vectors[members].T
-            np.fill_diagonal(scores, -np.inf)
-            if end - start > 2 * degree:
-                np.put_along_axis(scores, np.argpartition(scores, -degree)[:, :-degree], -np.inf, 1)
-            unmet = fresh[members, None] | fresh[members]
-            takers, offered = np.nonzero((scores > floors[members, None]) & unmet)
-            offers.append((nodes[start + takers], nodes[start + offered], scores[takers, offered]))
-        yield pa.record_batch([*map(np.concatenate, zip(*offers))], ["node", "neighbour", "score"])
-
-
-def _offers(members: DataFrame, degree: int) -> DataFrame:
-    compare = partial(_compare_members, degree=degree)
-    return (
-        members.repartition("circle")
-        .sortWithinPartitions("circle")
-        .mapInArrow(compare, "node long, neighbour long, score double")
-        .withColumn("fresh", F.lit(True))
-    )
+def _runs(values: np.ndarray) -> list[slice]:
+    """The runs of equal values."""
+    cuts = np.flatnonzero(np.diff(values, prepend=values[:1] - 1, append=values[-1:] - 1))
+    return [slice(first, end) for first, end in pairwise(cuts.tolist())]
+
+
+class _Edges(NamedTuple):
+    """Edges from a ``node`` to an ``other``. One is ``fresh`` until it has been in a circle."""
+
+    node: np.ndarray
+    other: np.ndarray
+    score: np.ndarray
+    fresh: np.ndarray
+
+    @classmethod
+    def unpacked(cls, parcels: pa.Table | pa.RecordBatch) -> _Edges:
+        """All edges of some parcels."""
+        return cls(*(flat(parcels[name]) for name in cls._fields))
+
+    @classmethod
+    def joined(cls, parts: Iterable[_Edges]) -> _Edges:
+        """All edges of some parts."""
+        none = (np.empty(0, dtype) for dtype in (np.int64, np.int64, np.float32, bool))
+        return cls(*map(np.concatenate, zip(none, *parts)))
+
+    def take(self, chosen: np.ndarray | slice) -> _Edges:
+        """Some of the edges."""
+        return _Edges(*(column[chosen] for column in self))
 
+    def distinct(self) -> _Edges:
+        """Each edge once, sorted by node and falling score. It is fresh if all its copies are."""
+        pairs = self.node.view(np.uint64) * _MIXER + self.other.view(np.uint64)
+        order = np.argsort(pairs << 1 | self.fresh)
+        single = self.take(np.delete(order, np.flatnonzero(np.diff(pairs[order]) == 0) + 1))
+        return single.take(np.lexsort((-single.score, single.node)))
 
-def _best_edges(offers: DataFrame, degree: int) -> DataFrame:
-    """Each node's best offers. An edge is ``fresh`` unless the graph had it before."""
-    merged = offers.groupBy("node", "neighbour").agg(
-        F.max("score").alias("score"), F.min("fresh").alias("fresh")
+    def best(self, degree: int) -> _Edges:
+        """Each node's ``degree`` best ``distinct`` edges."""
+        edges = self.distinct()
+        return edges.take(np.arange(len(edges.node)) - edges.node.searchsorted(edges.node) < degree)
+
+    def parcels(self, block_size: int) -> pa.Table:
+        """Sorted edges as one row for each block of their nodes."""
+        firsts = np.array([run.start for run in _runs(self.node // block_size)], np.int32)
+        offsets = np.append(firsts, np.int32(len(self.node)))
+        lists = (pa.ListArray.from_arrays(offsets, column) for column in self)
+        return pa.table([self.node[firsts] // block_size, *lists], ["block", *self._fields])
+
+
+class _Shape(NamedTuple):
+    """The ``degree`` of a graph, and its other numbers as ``NeighbourGraph`` has them."""
+
+    degree: int
+    size: int
+    block_size: int
+    dimension: int
+
+
+def _offers(
+    members: pa.Table, circles: Iterable[tuple[np.ndarray, np.ndarray]], shape: _Shape
+) -> pa.Table:
+    """Offer each member those of a circle that beat its ``floor``, unless the two met before.
+
+    A circle is given as the rows of its members, and whether each is fresh in it.
+    """
+    nodes, scales, floors = (members[name].to_numpy() for name in ("node", "scale", "floor"))
+    codes, offers, unsorted = as_matrix(members["code"], shape.dimension, np.int8), [], 0
+    for rows, fresh in circles:
+        vectors, step = codes[rows] * scales[rows, None], _PAIRS_AT_ONCE // len(rows) + 1
+        for some in (slice(first, first + step) for first in range(0, len(rows), step)):
+            scores = vectors[some] @ vectors.T
+            np.fill_diagonal(scores[:, some], -np.inf)
+            if len(rows) > 2 * shape.degree:
+                worse = np.argpartition(scores, -shape.degree)[:, : -shape.degree]
+                np.put_along_axis(scores, worse, -np.inf, 1)
+            good = np.nonzero((scores > floors[rows[some], None]) & (fresh[some, None] | fresh))
+            takers, offered = nodes[rows[some][good[0]]], nodes[rows[good[1]]]
+            offers.append(_Edges(takers, offered, scores[good], np.ones(len(takers), bool)))
+            if (unsorted := unsorted + len(takers)) > _PAIRS_AT_ONCE + len(offers[0].node):
+                offers, unsorted = [_Edges.joined(offers).best(shape.degree)], 0
+    return _Edges.joined(offers).best(shape.degree).parcels(shape.block_size)
+
+
+def _largest_component() -> Column:
+    return F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+
+
+def _coded(nodes: DataFrame, largest: float) -> DataFrame:
+    """Each ``node`` with its vector as a ``code`` of bytes, and their ``scale`` from 0 to 1."""
+    top = F.col("top")
+    code = F.transform("vector", lambda part: F.rint(part / top * 127).cast("byte"))
+    return nodes.withColumn("top", _largest_component()).select(
+        "node", code.alias("code"), (top / largest).cast("float").alias("scale")
     )
-    return first_per_group(merged, ["node"], [F.desc("score"), "neighbour"], degree)
 
 
-def _circles(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's neighbours and the nearest of the nodes that have it as theirs."""
-    inward = first_per_group(edges, ["neighbour"], [F.desc("score"), "node"], degree)
+def _first_offers(coded: DataFrame, shape: _Shape) -> DataFrame:
+    """Two large circles for each node: one of adjoining numbers, and one drawn from everywhere."""
+
+    def compare(members: pa.Table) -> pa.Table:
+        everyone = np.argsort(members["node"].to_numpy()), np.ones(len(members), bool)
+        return _offers(members, [everyone], shape)
+
+    node, count = F.col("node"), shape.size // _FIRST_CIRCLE_SIZE + 1
+    adjoining, drawn = F.floor(node / _FIRST_CIRCLE_SIZE), F.pmod(F.xxhash64(node), count)
     return (
-        edges.select(F.col("node").alias("circle"), F.col("neighbour").alias("node"), "fresh")
-        .union(inward.select("neighbour", "node", "fresh"))
-        .groupBy("circle", "node")
-        .agg(F.min("fresh").alias("fresh"))
+        coded.withColumn("circle", F.explode(F.array(adjoining, count + drawn)))
+        .withColumn("floor", F.lit(-math.inf))
+        .groupBy("circle")
+        .applyInArrow(compare, _PARCEL)
     )
 
 
-def _first_members(nodes: DataFrame, size: int) -> DataFrame:
-    """Two circles for each node: one of adjoining numbers, and one drawn from everywhere."""
-    node, count = F.col("node"), max(1, math.ceil(size / _FIRST_CIRCLE_SIZE))
-    adjoining, drawn = F.floor(node / _FIRST_CIRCLE_SIZE), F.pmod(F.xxhash64(node), count)
-    members = nodes.withColumn("circle", F.explode(F.array(adjoining, count + drawn)))
-    return members.withColumns({"floor": F.lit(-math.inf), "fresh": F.lit(True)})
+def _best_edges(offers: DataFrame, shape: _Shape) -> DataFrame:
+    """Each node's best offers. They are merged as they arrive, however many a block is sent."""
 
+    def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = _Edges.joined([])
+        for batch in parcels:
+            edges = _Edges.joined([edges, _Edges.unpacked(batch)]).best(shape.degree)
+        yield from edges.parcels(shape.block_size).to_batches()
 
-def _next_members(nodes: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
-    """The circles' members with their vectors, and as ``floor`` their worst neighbour's score."""
-    floors = edges.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
-    described = nodes.join(floors, "node", "left").fillna({"floor": -math.inf})
-    return _circles(edges, degree).join(splittable(described), "node")
+    return offers.groupBy("block").applyInArrow(merge, _PARCEL)
 
 
-def _search_links(nodes: DataFrame, edges: DataFrame, degree: int, size: int) -> DataFrame:
-    """The circles, plus a ring and a few random shortcuts, which lead out of closed clusters."""
-    node = F.col("node")
-    ways_out = [node, node + 1, *(F.xxhash64(node, F.lit(number)) for number in range(_SHORTCUTS))]
-    wrapped = F.array(*(F.pmod(way, F.lit(max(size, 1))) for way in ways_out))
-    return (
-        _circles(edges, degree)
-        .select("circle", "node")
-        .union(nodes.select(node, F.explode(wrapped)))
-        .groupBy("circle")
-        .agg(F.collect_set(node))
-        .toDF("node", "links")
+def _with_fresh_member(circles: _Edges, shape: _Shape) -> _Edges:
+    return circles.take(np.isin(circles.node, circles.node[circles.fresh]))
+
+
+def _with_ways_out(circles: _Edges, shape: _Shape) -> _Edges:
+    """Add each node itself, a ring and random shortcuts, which lead out of closed clusters."""
+    nodes = np.unique(circles.node)
+    shortcuts = np.random.default_rng(nodes[0]).integers(shape.size, size=(_SHORTCUTS, len(nodes)))
+    blank = np.zeros(len(nodes), np.float32), np.zeros(len(nodes), bool)
+    ways = (_Edges(nodes, to, *blank) for to in (nodes, (nodes + 1) % shape.size, *shortcuts))
+    return _Edges.joined([circles, *ways])
+
+
+def _circles(
+    edges: DataFrame, shape: _Shape, choose: Callable[[_Edges, _Shape], _Edges]
+) -> DataFrame:
+    """Edges from each node to its neighbours and to the nearest of those that have it as theirs."""
+
+    def reverse(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parcels:
+            node, other, score, fresh = _Edges.unpacked(batch)
+            turned = _Edges(other, node, score, fresh).best(shape.degree)
+            yield from turned.parcels(shape.block_size).to_batches()
+
+    def unite(outward: pa.Table, inward: pa.Table) -> pa.Table:
+        both = _Edges.joined(map(_Edges.unpacked, (outward, inward)))
+        both = both._replace(score=np.zeros_like(both.score))
+        return choose(both, shape).distinct().parcels(shape.block_size)
+
+    inward = _best_edges(edges.mapInArrow(reverse, _PARCEL), shape)
+    return grouped(edges, "block").cogroup(grouped(inward, "block")).applyInArrow(unite, _PARCEL)
+
+
+def _with_members(circles: DataFrame, nodes: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Apply ``work`` to each block's circles and to the rows of ``nodes`` that are in them."""
+    wanted = circles.select("block", F.explode(F.array_distinct("other")).alias("node"))
+    members = wanted.join(splittable(nodes), "node")
+    return grouped(circles, "block").cogroup(grouped(members, "block")).applyInArrow(work, schema)
+
+
+def _next_offers(coded: DataFrame, edges: DataFrame, shape: _Shape) -> DataFrame:
+    """The offers within all circles that have a fresh member."""
+
+    def compare(parcel: pa.Table, members: pa.Table) -> pa.Table:
+        circles, members = _Edges.unpacked(parcel), members.sort_by("node")
+        rows = members["node"].to_numpy().searchsorted(circles.other)
+        each = ((rows[circle], circles.fresh[circle]) for circle in _runs(circles.node))
+        return _offers(members, each, shape)
+
+    # A node's floor is its worst score, once it has all its neighbours.
+    floors = (
+        edges.select("node", "score", F.posexplode("node").alias("place", "own"))
+        .where(F.get("node", F.col("place") - shape.degree + 1) == F.col("own"))
+        .select(F.col("own").alias("node"), F.get("score", F.col("place")).alias("floor"))
     )
+    described = coded.join(floors, "node", "left").fillna({"floor": -math.inf})
+    circles = materialize(_circles(edges, shape, _with_fresh_member))
+    return _with_members(circles, described, compare, _PARCEL)
+
+
+def _stored_blocks(nodes: DataFrame, edges: DataFrame, shape: _Shape) -> DataFrame:
+    def pack(parcel: pa.Table, members: pa.Table) -> pa.Table:
+        links, members = _Edges.unpacked(parcel), members.sort_by("node")
+        numbers, vectors = members["node"].to_numpy(), members["vector"]
+        dtype = np.float32 if vectors.type.value_type == pa.float32() else np.float64
+        row = {
+            "block": parcel["block"][0].as_py(),
+            "members": numbers,
+            "vectors": as_matrix(vectors, shape.dimension, dtype).tobytes(),
+            "links": numbers.searchsorted(links.other).astype(np.int32),
+            "ends": np.array([share.stop for share in _runs(links.node)], np.int32),
+        }
+        return pa.Table.from_pylist([row])
+
+    if shape.size == 1:
+        edges = nodes.selectExpr("0L", "array(0L)", "array(0L)", "array(0F)", "array(false)")
+    links = materialize(_circles(edges.toDF("block", *_Edges._fields), shape, _with_ways_out))
+    buckets = min(_BUCKETS_PER_BLOCK * (shape.size // shape.block_size + 1), _MAX_BUCKETS)
+    return materialize_bucketed(_with_members(links, nodes, pack, _STORED_BLOCK), "block", buckets)
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 32, settled_share: float = 0.2, max_passes: int = 12
+    embeddings: DataFrame,
+    degree: int = 32,
+    settled_share: float = 0.2,
+    max_passes: int = 12,
+    sample_size: int = 8192,
 ) -> NeighbourGraph:
     """Index all ``usable_vectors`` of a table of ``vec_id`` and ``embedding``.
 
-    Equal vectors share a node, so copies cannot crowd out other neighbours. If vectors differ in
-    length, only those of the commonest take part. No rows give an empty graph.
+    Equal vectors share a node, so copies cannot crowd out other neighbours. A vector that is
+    shorter than others counts as filled with zeros. No rows give an empty graph.
 
     Args:
         embeddings: The vectors.
         degree: The neighbours that a node keeps.
         settled_share: The descent ends once a pass renews no more than this share of the edges.
         max_passes: Or after this many passes. Each is written to the checkpoint folder.
+        sample_size: The vectors from which the order of the nodes is learned.
     """
-    vector, length = F.col("vector"), F.size("vector")
-    usable = materialize(usable_vectors(embeddings))
-    dimension = usable.agg(F.mode(length, deterministic=True)).first()[0] or 0
-    rows = usable.where(length == dimension)
-    # Numbering by the signs of the components gives similar vectors adjoining numbers.
-    order = [F.transform(vector, lambda part: part > 0), vector]
-    numbered = with_running_total(rows.select(vector).distinct(), "place", F.lit(1), order)
-    nodes, size = materialize_counting(numbered.select((F.col("place") - 1).alias("node"), vector))
-
-    state, offers = LoopState(), _offers(_first_members(nodes, size), degree)
-    edges, renewed = state.advance(_best_edges(offers, degree))
+    rows = materialize(usable_vectors(embeddings))
+    dimension, largest = rows.agg(F.max(F.size("vector")), F.max(_largest_component())).first()
+    dimension, distinct = dimension or 1, materialize(rows.select("vector").distinct())
+    located = distinct.withColumn("key", locality_key(distinct, dimension, sample_size))
+    numbered = with_running_total(located, "place", F.lit(1), ["key", "vector"])
+    nodes, size = materialize_counting(numbered.selectExpr("place - 1 AS node", "vector"))
+
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    block_size = min(size // cores, _BLOCK_COMPONENTS // (2 * degree * dimension)) + 1
+    shape = _Shape(degree, size, block_size, dimension)
+    state, coded = LoopState(), materialize(_coded(nodes, largest))
+    edges, _ = state.advance(_best_edges(_first_offers(coded, shape), shape))
     for _ in range(max_passes):
+        renewed = edges.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
         if renewed <= settled_share * size * degree:
             break
-        kept = edges.select("node", "neighbour", "score", F.lit(False))
-        offers = _offers(_next_members(nodes, edges, degree), degree).union(kept)
-        edges, renewed = state.advance(_best_edges(offers, degree), F.col("fresh"))
-    links = materialize(_search_links(nodes, edges, degree, size))
-    return NeighbourGraph(rows, nodes, links, size, dimension)
+        with scratch_scope():
+            offers = edges.union(_next_offers(coded, edges, shape))
+            edges, _ = state.advance(_best_edges(offers, shape))
+    return NeighbourGraph(rows, nodes, _stored_blocks(nodes, edges, shape), *shape[1:])

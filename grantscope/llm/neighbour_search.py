@@ -1,232 +1,219 @@
 """Nearest neighbours by greedy search in a neighbour graph.
 
 Every search keeps a *beam* of the best nodes that it has met. In each step all searches follow the
-links of the nodes that are new in their beam, and one ends when its beam no longer changes. Nodes
-are scored where their vectors lie, in blocks of bounded size, so neither the graph nor the queries
-are ever broadcast or gathered. If even the widest beam finds too little, every block is scanned.
+links of the nodes that are new in their beam, and one ends when its beam no longer changes.
+
+A block of the graph holds the vectors of all nodes to which it links, so one request to it scores
+all their links. The blocks stay where they were written: a step reads those that are asked for, and
+shuffles only requests and answers. If even the widest beam finds too little, all are scanned.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from grantscope.llm.neighbour_graph import NeighbourGraph, as_matrix, usable_vectors
-from grantscope.operators.skew import first_per_group, splittable
+from grantscope.llm.neighbour_graph import NeighbourGraph, usable_vectors
+from grantscope.llm.vectors import as_matrix, flat
+from grantscope.operators.skew import first_per_group, grouped, splittable
 from grantscope.workspace import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
-# Beams are sorted by ``cost``, the negated inner product, and then by node.
-_BEAM = "array<struct<cost: double, node: long>>"
-_BLOCK_COMPONENTS = 1 << 22
+_ANSWER = pa.schema(
+    {"search": pa.int64(), "nodes": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
+)
 _ENTRY_NODES = 8
-_SEARCHES_AT_ONCE = 256
 _RECALL_SAMPLE = 200
+# A block whose requests have more components than this is copied to several tasks.
+_REQUEST_COMPONENTS = 1 << 23
+# While no more blocks than this are asked for, they are listed, and the others are not even read.
+_MAX_LISTED_BLOCKS = 10_000
+_BEAM_NODES_PER_TASK = 1 << 16
 # Sums of the same products in another order differ by less than this share.
 _ROUNDING = 1e-9
 
 
-def _requests(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """Deal the nodes that each search has reached, and does not hold yet, to their blocks."""
-    for whole in batches:
-        for start in range(0, len(whole), _SEARCHES_AT_ONCE):
-            batch, askers, wanted = whole.slice(start, _SEARCHES_AT_ONCE), [], []
-            for row, (reached, held) in enumerate(zip(batch["reached"], batch["held"])):
-                nodes = np.sort(reached.values.to_numpy())
-                nodes = nodes[(np.diff(nodes, prepend=-1) > 0) & ~np.isin(nodes, held.values)]
-                nodes = nodes[np.argsort(nodes % blocks, kind="stable")]
-                cuts = np.flatnonzero(np.diff(nodes % blocks, prepend=-1, append=-1))
-                wanted += [nodes[first:end] for first, end in pairwise(cuts)]
-                askers += [row] * (len(wanted) - len(askers))
-            yield (
-                batch.select(["search", "vector", "ceiling"])
-                .take(pa.array(askers, pa.int32()))
-                .append_column("block", pa.array([some[0] % blocks for some in wanted], pa.int64()))
-                .append_column("wanted", pa.array(wanted, pa.list_(pa.int64())))
-            )
-
-
-def _cheapest(costs: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(costs, count)[:count] if len(costs) > count else np.arange(len(costs))
-
-
-def _found(answers: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    searches, costs, nodes = zip(*answers)
-    entries = pa.StructArray.from_arrays([*map(np.concatenate, (costs, nodes))], ["cost", "node"])
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)], dtype=np.int32), entries)
-    return pa.record_batch({"search": pa.array(searches, pa.int64()), "found": lists})
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return np.split(flat(column), np.cumsum(column.combine_chunks().value_lengths()))[:-1]
 
 
 def _answers(
-    batches: Iterator[pa.RecordBatch], blocks: int, shape: tuple[int, int], width: int
-) -> Iterator[pa.RecordBatch]:
-    """Read each block's nodes, which come first, and then answer its requests as they pass.
+    blocks: DataFrame, requests: DataFrame, keys: list[str], graph: NeighbourGraph, count: int
+) -> DataFrame:
+    """Per request, the ``count`` best nodes to which its ``frontier`` links, and all that tie.
 
-    An answer holds only the nodes that cost no more than the ``ceiling``, the last in a full beam.
+    Only nodes that reach the request's ``floor`` are returned. An empty frontier asks for the best
+    of all the block's own nodes.
     """
-    stored = np.zeros(shape)
-    for batch in batches:
-        vectors, answers = as_matrix(batch["vector"]), []
-        columns = (batch[name].to_pylist() for name in ("node", "search", "ceiling"))
-        for vector, wanted, node, search, ceiling in zip(vectors, batch["wanted"], *columns):
-            if node is not None:
-                stored[node // blocks] = vector
-                continue
-            nodes = wanted.values.to_numpy()
-            costs = -(stored.take(nodes // blocks, axis=0) @ vector)
-            best = _cheapest(costs, width)
-            if len(best := best[costs[best] <= ceiling]):
-                answers.append((search, costs[best], nodes[best]))
-        if answers:
-            yield _found(answers)
-
-
-def _exact_answers(
-    batches: Iterator[pa.RecordBatch], blocks: int, shape: tuple[int, int], size: int, count: int
-) -> Iterator[pa.RecordBatch]:
-    """Like ``_answers``, with the ``count`` cheapest of a whole block and all that tie with one."""
-    stored = np.zeros(shape)
-    for batch in batches:
-        vectors, answers = as_matrix(batch["vector"]), []
-        columns = (batch[name].to_pylist() for name in ("node", "search", "block"))
-        for vector, node, search, block in zip(vectors, *columns):
-            if node is not None:
-                stored[node // blocks] = vector
-            elif len(nodes := np.arange(block, size, blocks)):
-                costs = -(stored[: len(nodes)] @ vector)
-                limit = costs[_cheapest(costs, count)].max()
-                best = costs <= limit + _ROUNDING * abs(limit)
-                answers.append((search, costs[best], nodes[best]))
-        if answers:
-            yield _found(answers)
-
-
-def _found_in_blocks(
-    requests: DataFrame, graph: NeighbourGraph, blocks: int, answers: Callable
-) -> DataFrame:
-    """Per ``search``, what ``answers`` has ``found`` for its requests in all blocks together."""
-    answer = partial(answers, blocks=blocks, shape=(graph.size // blocks + 1, graph.dimension))
-    return (
-        graph.nodes.withColumn("block", F.col("node") % blocks)
-        .unionByName(requests, allowMissingColumns=True)
-        .repartitionById(blocks, F.col("block").cast("int"))
-        .sortWithinPartitions("block", F.asc_nulls_last("node"))
-        .mapInArrow(answer, f"search long, found {_BEAM}")
-        .groupBy("search")
-        .agg(F.flatten(F.collect_list("found")).alias("found"))
+    block_size, dimension = graph.block_size, graph.dimension
+
+    def answer(block: pa.Table, asked: pa.Table) -> pa.Table:
+        members, first = flat(block["members"]), block["block"][0].as_py() * block_size
+        packed = block["vectors"][0].as_buffer()
+        dtype = f"f{len(packed) // len(members) // dimension}"
+        vectors = np.frombuffer(packed, dtype).reshape(-1, dimension)
+        links = np.split(flat(block["links"]), flat(block["ends"]))[:-1]
+        own, nodes, scores = members.searchsorted(first) + np.arange(len(links)), [], []
+        queries, floors = as_matrix(asked["vector"], dimension), asked["floor"].to_numpy()
+        for query, floor, frontier in zip(queries, floors, _lists(asked["frontier"])):
+            met = np.sort(np.concatenate([links[node] for node in frontier - first] or [own]))
+            met = met[np.diff(met, prepend=-1) > 0]
+            products = vectors.take(met, axis=0) @ query
+            if len(met) > count:
+                limit = np.partition(products, -count)[-count]
+                floor = max(floor, limit - _ROUNDING * abs(limit))
+            nodes.append(members[met[products >= floor]])
+            scores.append(products[products >= floor])
+        return pa.table([asked["search"], nodes, scores], schema=_ANSWER)
+
+    sides = grouped(blocks, *keys).cogroup(grouped(requests, *keys))
+    return sides.applyInArrow(answer, from_arrow_schema(_ANSWER))
+
+
+def _ask_blocks(requests: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
+    """``_answers`` from the blocks where they lie, and from copies of those in great demand."""
+    block, per_task = F.col("block"), _REQUEST_COMPONENTS // graph.dimension + 1
+    demand = requests.groupBy(block).count().orderBy(F.desc("count")).take(_MAX_LISTED_BLOCKS + 1)
+    blocks, parts = graph.blocks, {one: math.ceil(asked / per_task) for one, asked in demand}
+    if len(parts) <= _MAX_LISTED_BLOCKS:
+        blocks = blocks.where(block.isin(list(parts)))
+    if not (hot := {one: number for one, number in parts.items() if number > 1}):
+        return _answers(blocks, requests, ["block"], graph, count)
+    is_hot = block.isin(list(hot))
+    shares = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[block.cast("int")]
+    copies = blocks.where(is_hot).withColumn("part", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = requests.where(is_hot).withColumn("part", F.pmod(F.hash("search"), shares))
+    in_place = _answers(blocks.where(~is_hot), requests.where(~is_hot), ["block"], graph, count)
+    return in_place.union(_answers(copies, dealt, ["block", "part"], graph, count))
+
+
+def _step(searches: DataFrame, unfinished: int, graph: NeighbourGraph, width: int) -> DataFrame:
+    """Follow the links of every ``frontier``; what gets into a beam is its next frontier."""
+
+    def merge(beams: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, found = answers.sort_by("search"), {"nodes": [], "scores": [], "frontier": []}
+        owners = np.repeat(answers["search"], [len(some) for some in _lists(answers["nodes"])])
+        met, products = flat(answers["nodes"]), flat(answers["scores"])
+        held = zip(beams["search"].to_numpy(), _lists(beams["nodes"]), _lists(beams["scores"]))
+        for search, nodes, scores in held:
+            own = slice(owners.searchsorted(search), owners.searchsorted(search, "right"))
+            known, firsts = np.unique(np.append(nodes, met[own]), return_index=True)
+            scores = np.append(scores, products[own])[firsts]
+            best = np.argsort(-scores, kind="stable")[:width]
+            found["nodes"].append(known[best])
+            found["scores"].append(scores[best])
+            found["frontier"].append(known[best[firsts[best] >= len(nodes)]])
+        return pa.table({"search": beams["search"], "vector": beams["vector"], **found})
+
+    def home(node: Column) -> Column:
+        return F.floor(node / graph.block_size)
+
+    def in_groups(rows: DataFrame) -> GroupedData:
+        groups = unfinished * width // _BEAM_NODES_PER_TASK + 1
+        return grouped(rows.withColumn("group", F.pmod(F.xxhash64("search"), groups)), "group")
+
+    going_on = searches.where(F.size("frontier") > 0)
+    requests = (
+        going_on.withColumn("block", F.explode(F.array_distinct(F.transform("frontier", home))))
+        .withColumn("floor", F.coalesce(F.get("scores", width - 1), F.lit(-math.inf)))
+        .select("block", "search", "vector", "floor", "frontier")
+        .withColumn("frontier", F.filter("frontier", lambda node: home(node) == F.col("block")))
     )
-
-
-def _block_count(graph: NeighbourGraph) -> int:
-    cores = graph.nodes.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(graph.size * graph.dimension / _BLOCK_COMPONENTS))
+    sides = in_groups(going_on).cogroup(in_groups(_ask_blocks(requests, graph, width)))
+    layout = ", ".join(f"{name} {dtype}" for name, dtype in searches.dtypes)
+    return sides.applyInArrow(merge, layout).union(searches.where(F.size("frontier") == 0))
 
 
 def _scan_all(searches: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
-    """Give every search a ``beam`` that starts with its true ``count`` best nodes."""
-    blocks, asking = _block_count(graph), searches.select("search", "vector")
-    requests = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    answers = partial(_exact_answers, size=graph.size, count=count)
-    found = asking.join(_found_in_blocks(requests, graph, blocks, answers), "search")
-    return found.select("search", "vector", F.sort_array("found").alias("beam"))
-
-
-def _step(searches: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
-    """Follow the links of every ``frontier``; what gets into a ``beam`` is its next frontier."""
-    blocks = _block_count(graph)
-    ceiling = F.coalesce(F.get("beam", width - 1)["cost"], F.lit(math.inf)).alias("ceiling")
-    vector_type = searches.schema["vector"].dataType.simpleString()
-    requests = (
-        searches.select("search", F.explode("frontier").alias("node"))
-        .join(graph.links, "node")
-        .groupBy("search")
-        .agg(F.flatten(F.collect_list("links")).alias("reached"))
-        .join(searches, "search")
-        .select("search", "vector", ceiling, "reached", F.col("beam.node").alias("held"))
-        .mapInArrow(
-            partial(_requests, blocks=blocks),
-            f"search long, vector {vector_type}, ceiling double, block long, wanted array<long>",
-        )
-    )
-    found = _found_in_blocks(requests, graph, blocks, partial(_answers, width=width))
-    merged = F.sort_array(F.concat("beam", F.coalesce("found", F.array())))
-    return (
-        searches.join(found, "search", "left")
-        .withColumn("best", F.slice(merged, 1, width))
-        .select(
-            "search",
-            "vector",
-            F.col("best").alias("beam"),
-            F.array_except("best.node", "beam.node").alias("frontier"),
-        )
-    )
+    """Per search and block, the ``count`` best ``nodes`` with their ``scores``."""
+    blocks = F.sequence(F.lit(0).cast("long"), F.lit((graph.size - 1) // graph.block_size))
+    requests = searches.select("search", "vector", "frontier", F.explode(blocks).alias("block"))
+    return _ask_blocks(requests.withColumn("floor", F.lit(-math.inf)), graph, count)
 
 
 def _recall(searches: DataFrame, graph: NeighbourGraph, k: int) -> float:
     """The share of their true ``k`` best nodes, by brute force, that some searches hold."""
     sample = (
-        searches.select("search", "vector", F.slice("beam.cost", 1, k).alias("costs"))
+        searches.select("search", "vector", F.slice("scores", 1, k).alias("scores"))
         .orderBy(F.xxhash64("search"))
-        .take(_RECALL_SAMPLE)
+        .limit(_RECALL_SAMPLE)
+        .toArrow()
     )
-    if not sample:
+    if not len(sample):
         return 1.0
-    vectors = np.array([search.vector for search in sample], np.float64)
+    dimension, held = graph.dimension, _lists(sample["scores"])
+    vectors = as_matrix(sample["vector"], dimension)
 
-    def lowest_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = np.empty((len(vectors), 0))
+    def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((len(vectors), 0))
         for batch in batches:
-            costs = np.sort(np.hstack([costs, -vectors @ as_matrix(batch["vector"]).T]))[:, :k]
-        yield pa.record_batch({"row": np.indices(costs.shape)[0].ravel(), "cost": costs.ravel()})
-
-    exact = graph.nodes.select("vector").mapInArrow(lowest_costs, "row long, cost double")
-    limits = first_per_group(exact, ["row"], ["cost"], k).groupBy("row").max("cost").collect()
-    hits = (
-        cost <= limit + _ROUNDING * abs(limit)
-        for row, limit in limits
-        for cost in sample[row].costs
-    )
+            scores = vectors @ as_matrix(batch["vector"], dimension).T
+            best = np.sort(np.hstack([best, scores]))[:, -k:]
+        yield pa.record_batch({"row": np.indices(best.shape)[0].ravel(), "score": best.ravel()})
+
+    exact = graph.nodes.select("vector").mapInArrow(best_scores, "row long, score double")
+    limits = first_per_group(exact, ["row"], [F.desc("score")], k).groupBy("row").min("score")
+    hits = (sum(held[row] >= limit - _ROUNDING * abs(limit)) for row, limit in limits.collect())
     return sum(hits) / (len(sample) * min(k, graph.size))
 
 
 def _inner_product(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, one: total + one)
 
 
 def _ranked(
-    asked: DataFrame, searches: DataFrame, graph: NeighbourGraph, k: int, skip_own: bool
+    asked: DataFrame, found: DataFrame, graph: NeighbourGraph, k: int, skip_own: bool
 ) -> DataFrame:
-    """Turn beams of nodes into rows. One more than ``k`` is kept, as one may be a query's own."""
-    order = [F.desc("score"), "vec_id"]
-    limit = F.coalesce(F.get("beam", k)["cost"], F.lit(math.inf))
-    finalists = F.filter("beam", lambda met: met.cost <= limit + _ROUNDING * F.abs(limit))
+    """Turn ``found`` nodes into rows. One more than ``k`` is kept, as one may be a query's own.
+
+    Scores that are equal in single precision count as a tie until they are computed exactly.
+    """
+    order, by_score = [F.desc("score"), "vec_id"], F.col("scores").cast("float").desc()
     holders = first_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).drop("rank")
+    queries = asked.where(F.col("query_id") == F.col("search")).select("search", "query")
     scored = (
-        searches.select("search", "vector", F.explode(finalists["node"]))
-        .toDF("search", "query", "node")
-        .join(graph.nodes, "node")
+        found.select("search", F.inline(F.arrays_zip("nodes", "scores")))
+        .withColumn("rank", F.rank().over(Window.partitionBy("search").orderBy(by_score)))
+        .where(F.col("rank") <= k + 1)
+        .join(queries, "search")
+        .join(graph.nodes, F.col("nodes") == F.col("node"))
         .select("search", "vector", _inner_product(F.col("query"), F.col("vector")).alias("score"))
         .join(splittable(holders), "vector")
         .drop("vector")
     )
     best = first_per_group(scored, ["search"], order, k + 1).drop("rank")
-    answered = asked.join(splittable(best), "search")
+    answered = asked.drop("query").join(splittable(best), "search")
     if skip_own:
         answered = answered.where(F.col("query_id") != F.col("vec_id"))
     ranked = first_per_group(answered, ["query_id"], order, k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _first_searches(asked: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Empty beams, which start at a query's own node if it has one, and at a few random ones."""
+    entries = (F.pmod(F.xxhash64("search", F.lit(n)), graph.size) for n in range(_ENTRY_NODES))
+    return (
+        asked.where((F.col("query_id") == F.col("search")) & F.lit(graph.size > 0))
+        .join(graph.nodes, F.col("query") == F.col("vector"), "left")
+        .select(
+            "search",
+            F.slice("query", 1, graph.dimension).alias("vector"),
+            F.array().cast("array<long>").alias("nodes"),
+            F.array().cast("array<double>").alias("scores"),
+            F.array_compact(F.array("node", *entries)).alias("frontier"),
+        )
+    )
+
+
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -240,7 +227,7 @@ def nearest_neighbours(
 
     The score is the exact inner product in double precision, and equal scores go to the smaller
     id. If there are fewer than ``k`` rows, all are returned. Queries that are not
-    ``usable_vectors`` of the graph's dimension have no rows, and an empty graph answers none.
+    ``usable_vectors`` have no rows, and an empty graph answers none.
 
     Args:
         graph: The index.
@@ -253,31 +240,20 @@ def nearest_neighbours(
         max_beam_width: The width at which that stops. If the recall is still too low, all queries
             are answered exactly, by comparing each with every node.
     """
-    usable = usable_vectors(queries).where(F.size("vector") == graph.dimension)
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("search"))
-    asked = materialize(usable.toDF("query_id", "vector").join(splittable(distinct), "vector"))
-    entries = (F.lit(graph.size * number // _ENTRY_NODES) for number in range(_ENTRY_NODES))
-    searches = (
-        asked.where(F.col("query_id") == F.col("search"))
-        .join(graph.nodes, "vector", "left")
-        .select(
-            "search",
-            "vector",
-            F.array().cast(_BEAM).alias("beam"),
-            F.array_compact(F.array("node", *entries)).alias("frontier"),
-        )
-    )
-    state, width, has_frontier = LoopState(), max(beam_width, k + 1), F.size("frontier") > 0
+    usable = usable_vectors(queries).toDF("query_id", "query")
+    distinct = usable.groupBy("query").agg(F.min("query_id").alias("search"))
+    asked = materialize(usable.join(splittable(distinct), "query"))
+    state, searches, width = LoopState(), _first_searches(asked, graph), max(beam_width, k + 1)
     while True:
-        searches, unfinished = state.advance(searches)
-        while unfinished:
-            searches, unfinished = state.advance(_step(searches, graph, width), has_frontier)
+        searches, unfinished = state.advance(searches, F.size("frontier") > 0)
+        if unfinished:
+            searches = _step(searches, unfinished, graph, width)
+            continue
         recall = _recall(searches, graph, k + 1)
         log.info("A beam of %d nodes has a recall of %.3f", width, recall)
-        if recall >= min_recall or width >= max_beam_width:
-            break
-        searches, width = searches.withColumn("frontier", F.col("beam.node")), 2 * width
-    if recall < min_recall:
-        log.warning("The recall is only %.3f, so all nodes are scanned; raise the degree", recall)
-        searches, _ = state.advance(_scan_all(searches, graph, k + 1))
-    return _ranked(asked.select("query_id", "search"), searches, graph, k, skip_own)
+        if recall >= min_recall:
+            return _ranked(asked, searches, graph, k, skip_own)
+        if width >= max_beam_width:
+            log.warning("The recall is only %.3f, so all nodes are scanned", recall)
+            return _ranked(asked, _scan_all(searches, graph, k + 1), graph, k, skip_own)
+        searches, width = searches.withColumn("frontier", F.col("nodes")), 2 * width

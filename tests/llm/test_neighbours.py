@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from functools import partial
 
 import numpy as np
 import pytest
 
+from grantscope.llm import neighbour_search
 from grantscope.llm.neighbour_graph import build_graph
 from grantscope.llm.neighbour_search import nearest_neighbours
 from tests.llm.corpus import frame, with_clashes
-from tests.support import in_parallel, rows
+from tests.support import in_parallel, plan_of, rows
 
 DRAW = np.random.default_rng(0)
 # Vectors of uneven length, of which a third are copies of one.
@@ -51,11 +53,20 @@ def answers(spark):
     work = {
         "random": partial(search, indexed, queries, 10, degree=12, beam_width=11, min_recall=0.97),
         "odd": partial(search, ODD, ODD, 5),
+        "one vector": partial(search, [(1, [2]), (2, [2])], [(1, [2]), (9, [3, 1])], 5),
         "empty": partial(search, [], ODD, 5),
     }
     return {name: result.result() for name, result in in_parallel(work).items()}
 
 
+@pytest.fixture(scope="module")
+def clustered(spark):
+    draw = np.random.default_rng(2)
+    vectors = np.tile(draw.normal(size=(60, 16)), (100, 1)) + draw.normal(5, 0.2, (6000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return build_graph(table(spark, enumerate(vectors.tolist())), degree=16, max_passes=1)
+
+
 def test_a_narrow_beam_is_widened_until_the_recall_is_met(answers):
     asking = np.vstack([VECTORS, STRANGERS]).astype(np.float64)
     found = defaultdict(list)
@@ -91,9 +102,45 @@ def test_queries_are_answered_exactly_when_the_widest_beam_finds_too_little(spar
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(answers):
-    assert {row[0] for row in answers["odd"]} == {1, 2, 3, 4}
-    assert [row[1:] for row in answers["odd"] if row[0] == 1] == [(1, 2, 2), (2, 3, 2), (3, 4, -1)]
-    assert len(answers["odd"]) == 12
+    assert {row[0] for row in answers["odd"]} == {1, 2, 3, 4, 11}
+    assert [row[2:] for row in answers["odd"] if row[0] == 1] == [(2, 2), (3, 2), (11, 1), (4, -1)]
+    assert len(answers["odd"]) == 20
+
+
+def test_a_shorter_vector_counts_as_filled_with_zeros(answers):
+    assert [row[2:] for row in answers["odd"] if row[0] == 11] == [(3, 7), (2, 2), (1, 1), (4, -1)]
+    assert answers["one vector"] == [(1, 1, 2, 4), (9, 1, 1, 6), (9, 2, 2, 6)]
+
+
+def test_a_step_reads_only_the_blocks_asked_for_and_shuffles_none(clustered):
+    asked = clustered.nodes.where("node = 0").selectExpr(
+        "node AS search", "vector", "array(node) AS frontier", "0L AS block", "0D AS floor"
+    )
+    plan = plan_of(neighbour_search._ask_blocks(asked, clustered, 5))
+    assert "SelectedBucketsCount: 1 out of" in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_blocks_keep_neighbours_together(clustered):
+    local = [
+        np.mean(np.take(members, links) // clustered.block_size == block)
+        for block, members, links in rows(clustered.blocks, "block", "members", "links")
+    ]
+    assert np.mean(local) > 0.7
+
+
+def test_copies_of_a_block_in_great_demand_give_the_same_answers(clustered, monkeypatch):
+    requests = clustered.nodes.where("node < 300").selectExpr(
+        "node AS search",
+        "vector",
+        "bigint(node < 10) AS block",
+        f"array(bigint(node < 10) * {clustered.block_size}) AS frontier",
+        "0D AS floor",
+    )
+    expected = rows(neighbour_search._ask_blocks(requests, clustered, 5))
+    monkeypatch.setattr(neighbour_search, "_REQUEST_COMPONENTS", 50 * clustered.dimension)
+    spread = neighbour_search._ask_blocks(requests, clustered, 5)
+    assert "Union" in plan_of(spread) and rows(spread) == expected
 
 
 def test_an_empty_index_answers_nothing(answers):
