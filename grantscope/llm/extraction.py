@@ -2,16 +2,15 @@
 
 An article's blocks share a few tag paths, and those paths hold long, well punctuated text, where
 the paths of menus and teasers hold short text and links. So length and punctuation are aggregated
-for each path of a page, smoothed, fused into one score and held against a threshold. A page needs
-nothing from other pages, so the work is one pass without a shuffle.
+for each path of a page, smoothed, fused into one score and held against a threshold. Names,
+landmarks and repeated subtrees only weigh the text; the scores alone decide what is kept. A page
+needs nothing from other pages, so the work is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Hashable
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,147 +18,188 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grantscope.llm.documents import valid_text
-from grantscope.llm.page_blocks import HEADINGS, Block, TagPath, read_blocks
-
-# Sentence punctuation of the Latin, Arabic, Devanagari and CJK scripts.
-_PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
-# How much text counts in a link, in a reply, under a headline, and in each of ``article`` and
-# ``main``.
-_LINK_WEIGHT, _REPLY_WEIGHT, _HEADLINE_WEIGHT, _LANDMARK_WEIGHT = 0.05, 0.1, 6, 200
-# A path with more of its text in links than this is a list of links.
-_LINK_LIST_SHARE = 0.8
-_LONGEST_BYLINE = 60
-
-
-def _numbered(items: list[Hashable]) -> np.ndarray:
-    numbers: dict[Hashable, int] = {}
-    return np.array([numbers.setdefault(item, len(numbers)) for item in items])
-
-
-def _outside_margins(blocks: list[Block]) -> list[Block]:
-    """Drop the blocks of adverts, comments and the like.
-
-    A name such as ``with-sidebar``, or a form, may instead describe a wrapper of the article. That
-    is taken to be so where it holds the headline, or regions that make up the whole page.
+from grantscope.llm.page_blocks import (
+    HEADINGS,
+    PLAIN_TEXT,
+    REGION_TAGS,
+    Block,
+    Element,
+    Page,
+    read_page,
+)
+from grantscope.llm.page_weights import (
+    LINK_SHARE,
+    PUNCTUATION,
+    element_weights,
+    is_link,
+    is_prose,
+    with_reply_sections,
+)
+
+# How much text counts in a link, under a headline, and in the elements that declare the content.
+_LINK_WEIGHT, _HEADLINE_WEIGHT = 0.05, 6
+_LANDMARK_WEIGHTS = {"article": 20, "main": 4}
+# Every block counts as having this much more punctuation, so that no score is 0.
+_BASE_PUNCTUATION = 0.5
+# A box without a name is told from its siblings by which of these it holds.
+_TELLING_TAGS = frozenset("br h1 h2 p".split())
+
+
+@dataclass(eq=False, slots=True)
+class _TagPath:
+    """A path of elements from the root. Elements are alike if tag, names and weight are.
+
+    Attributes:
+        weight: The product of the weights of its elements.
+        landmarks: Which of ``article`` and ``main`` it passes through.
+        family: The last element's names without numbers, which the parts of one thing share.
+        region: The path of the innermost element that lays out the page. An article is one.
+        outer: The region around that one.
     """
-    headed = {block.path.margin for block in blocks if block.path.tag == "h1"}
-    wrappers = {None, *(margin for margin in headed if margin and not margin.is_header)}
-    if not any(block.path.margin in wrappers for block in blocks):
-        regions = Counter(region.margin for region in {block.path.region for block in blocks})
-        wrappers = {margin for margin in regions if regions[margin] > 1 and not margin.outer}
-    return [block for block in blocks if block.path.margin in wrappers]
-
 
-def _is_link(block: Block) -> bool:
-    return block.link_share > _LINK_LIST_SHARE
+    weight: float = 1.0
+    landmarks: frozenset[str] = frozenset()
+    family: frozenset[str] = frozenset()
+    region: _TagPath | None = None
+    outer: _TagPath | None = None
 
+    def child(self, tag: str, names: tuple[str, ...], weight: float) -> _TagPath:
+        """A new path that goes on into an element."""
+        landmarks = self.landmarks | ({tag} & _LANDMARK_WEIGHTS.keys())
+        family = frozenset(filter(str.isalpha, names)) - _TELLING_TAGS
+        path = _TagPath(self.weight * weight, landmarks, family, self.region, self.outer)
+        lays_out = tag in REGION_TAGS or (tag == "td" and names) or not self.region
+        if weight < 1 or (lays_out and "article" not in self.landmarks):
+            path.region, path.outer = path, self.region
+        return path
 
-def _is_byline(block: Block) -> bool:
-    """Whether a block may name the author of a comment, or the page that a teaser leads to."""
-    if block.path.tag in HEADINGS:
-        return _is_link(block)
-    is_short = len(block.text) <= _LONGEST_BYLINE and not _PUNCTUATION.match(block.text[-1])
-    return is_short and block.path.tag in ("div", "header", "p")
 
+def _step(element: Element) -> tuple[str, tuple[str, ...]]:
+    """An element's tag and names in a path. Numbers count in a class, as in ``col-8``, only.
 
-def _is_prose(block: Block) -> bool:
-    return not (_is_link(block) or block.path.tag in HEADINGS or _is_byline(block))
+    A box that only structures running text gets the tag of what it stands for: one of headings, a
+    nameless one of plain text, or a section without a class beside a headline or paragraph.
+    """
+    tag, classes = element.tag, [name for name in element.names if name.attribute == "class"]
+    names = tuple(
+        word for name in element.names for word in name.words if name in classes or word.isalpha()
+    )
+    if element.wraps_headings:
+        return "hgroup", (tag, *names)
+    if tag == "section" and not classes and element.parent.holds & {"h1", "p"}:
+        return "details", (tag,)
+    if names or tag not in ("div", "td"):
+        return tag, () if tag in HEADINGS else names
+    if tag == "div" and element.holds == {PLAIN_TEXT}:
+        return "p", (tag,)
+    return tag, tuple(sorted(element.holds & _TELLING_TAGS))
+
+
+def _tag_paths(page: Page) -> list[_TagPath]:
+    """The path of each block."""
+    known, path_of = {}, {None: _TagPath()}
+    for element, weight in element_weights(page).items():
+        parent, step = path_of[element.parent], (*_step(element), weight)
+        if (parent, step) not in known:
+            known[parent, step] = parent.child(*step)
+        path_of[element] = known[parent, step]
+    return [path_of[block.element] for block in page.blocks]
 
 
-def _boxes(block: Block) -> set[TagPath]:
-    """The two innermost regions around a block."""
-    return {block.path.region, block.path.outer} - {None}
+def _numbered(items: list[Hashable]) -> np.ndarray:
+    numbers: dict[Hashable, int] = {}
+    return np.array([numbers.setdefault(item, len(numbers)) for item in items])
 
 
-def _headlines(blocks: list[Block]) -> dict[TagPath | None, int]:
+def _headlines(blocks: list[Block], paths: list[_TagPath]) -> dict[_TagPath, int]:
     """The regions that stand under a headline, each with the place of that headline.
 
-    A headline is an ``h1``, or an ``h2`` too where the only ``h1`` is a link, as a site's name is.
-    It heads its own region. If that region has no sentences, it also heads the regions within it,
-    or else the one that comes next.
+    A headline is an ``h1``, or an ``h2`` too where the only ``h1`` is the site's name: a link, or
+    of lowered weight. It heads its own region. If that region has no sentences, it also heads the
+    regions within it, or else the one that comes next.
     """
-    has_title = any(block.path.tag == "h1" and not _is_link(block) for block in blocks)
+    full_weight = max(path.weight for path in paths)
+    kept = [(place, path) for place, path in enumerate(paths) if path.weight == full_weight]
+    has_title = any(blocks[at].tag == "h1" and not is_link(blocks[at]) for at, _ in kept)
     levels = ("h1",) if has_title else ("h1", "h2")
-    with_prose = {block.path.region for block in blocks if _is_prose(block)}
-    headed, latest, home = {}, None, None
-    for place, block in enumerate(blocks):
-        path = block.path
-        is_next = home and blocks[place - 1].path.region is home and path.outer is home.outer
-        if home and home not in with_prose and (path.outer is home or is_next) and path.tag != "h1":
+    with_prose = {path.region for place, path in kept if is_prose(blocks[place])}
+    headed, latest, home, before = {}, None, None, None
+    for place, path in kept:
+        tag, is_next = blocks[place].tag, home and before is home and path.outer is home.outer
+        if home and home not in with_prose and (path.outer is home or is_next) and tag != "h1":
             headed.setdefault(path.region, latest)
-        elif path.tag in levels:
+        elif tag in levels:
             latest, home = place, path.region
             headed.setdefault(home, place)
+        before = path.region
     return headed
 
 
-def _replies(blocks: list[Block], headed: dict) -> set[TagPath]:
-    """Comments and teasers: regions after the article's first prose with a byline in every box."""
-    in_article = [block.path.region in headed and _is_prose(block) for block in blocks]
-    start = [*in_article, True].index(True)
-    signed: Counter[TagPath] = Counter()
-    for before, block in pairwise(blocks[start:]):
-        if _is_byline(before) and _is_prose(block) and before.path is not block.path:
-            signed.update(_boxes(before) & _boxes(block))
-    begun = set().union(*map(_boxes, blocks[: start + 1]))
-    return {box for box in signed.keys() - begun if signed[box] == box.elements}
-
-
-def _path_ratios(blocks: list[Block], paths: np.ndarray, headed: dict) -> np.ndarray:
-    """Per path: its length and punctuation in all, and the same two for each of its blocks."""
-    totals, replies = np.zeros((paths.max() + 1, 2)), _replies(blocks, headed)
-    for block, path in zip(blocks, paths):
-        weight = _LANDMARK_WEIGHT ** len(block.path.landmarks)
-        if replies & _boxes(block):
-            weight *= _REPLY_WEIGHT
-        elif block.path.region in headed:
-            weight *= _HEADLINE_WEIGHT
-        weight *= 1 - (1 - _LINK_WEIGHT) * block.link_share
-        totals[path, 0] += weight * len(block.text)
-        totals[path, 1] += weight * (len(_PUNCTUATION.findall(block.text)) + 0.5)
-    return np.hstack([totals, totals / np.bincount(paths)[:, None]])
-
-
-def _smoothed(blocks: list[Block], ratios: np.ndarray, headed: dict) -> np.ndarray:
+def _path_ratios(blocks: list[Block], paths: list[_TagPath], headed: dict) -> np.ndarray:
+    """Per block, for its path: length and punctuation in all, and the same two for each block."""
+    numbers = _numbered(paths)
+    totals = np.zeros((numbers.max() + 1, 2))
+    for block, path, number in zip(blocks, paths, numbers):
+        weight = path.weight * (1 - (1 - _LINK_WEIGHT) * block.link_share)
+        weight *= _HEADLINE_WEIGHT if path.region in headed else 1
+        for landmark in path.landmarks:
+            weight *= _LANDMARK_WEIGHTS[landmark]
+        totals[number, 0] += weight * len(block.text)
+        totals[number, 1] += weight * (len(PUNCTUATION.findall(block.text)) + _BASE_PUNCTUATION)
+    return np.hstack([totals, totals / np.bincount(numbers)[:, None]])[numbers]
+
+
+def _fused(ratios: np.ndarray) -> np.ndarray:
+    return (ratios ** (1 / ratios.shape[1])).prod(axis=1)
+
+
+def _smoothed(
+    blocks: list[Block], paths: list[_TagPath], ratios: np.ndarray, headed: dict
+) -> np.ndarray:
     """Let the weak blocks of an article, like headings and lists, share in its strong ones.
 
     Across the tree, the blocks of one region all take its best ratios, and regions of one family
-    under one headline count as one. Along the page, so does all that lies between the strongest
-    region's headline, or else its first block, and its last.
+    under one headline count as one. Along the page, all that lies between the strongest region's
+    headline, or else its first block, and its last takes its ratios, as far as it has its weight.
+    Lists of links share in nothing, unless they are part of the running text.
     """
+    prose = np.array([is_prose(block) for block in blocks])
     parts = {
         region: (headed[region], region.outer, region.family)
-        for block in blocks
-        if (region := block.path.region) and region in headed and _is_prose(block)
+        for place in np.flatnonzero(prose)
+        if (region := paths[place].region) in headed
     }
-    regions = _numbered([parts.get(block.path.region, block.path.region) for block in blocks])
+    regions = _numbered([parts.get(path.region, path.region) for path in paths])
     best = np.zeros((regions.max() + 1, ratios.shape[1]))
     np.maximum.at(best, regions, ratios)
+    strongest = regions == _fused(best).argmax()
+    first, last = np.flatnonzero(strongest)[[0, -1]]
+    span = slice(min(first, headed.get(paths[first].region, first)), last)
+    weights = np.array([path.weight for path in paths[span]])
+    shares = np.minimum(weights, paths[last].weight) / (paths[last].weight or 1)
     smoothed = best[regions]
-    first, last = np.flatnonzero(regions == _fused(best).argmax())[[0, -1]]
-    smoothed[min(first, headed.get(blocks[first].path.region, first)) : last] = smoothed[last]
-    return smoothed
-
+    smoothed[span] = np.maximum(smoothed[span], np.outer(shares, smoothed[last]))
 
-def _fused(ratios: np.ndarray) -> np.ndarray:
-    return (ratios ** (1 / ratios.shape[1])).prod(axis=1)
+    numbers, prose_so_far = _numbered(paths), np.cumsum(prose & strongest)
+    linked = [0 if block.tag in HEADINGS else block.link_share for block in blocks]
+    is_list = (np.bincount(numbers, linked) / np.bincount(numbers) > LINK_SHARE)[numbers]
+    is_text = np.array([block.tag not in REGION_TAGS for block in blocks])
+    is_amid = is_text & (prose_so_far > 0) & (prose_so_far < prose_so_far[-1])
+    return np.where((is_list & ~is_amid)[:, None], ratios, smoothed)
 
 
 def _article(html: str, threshold: float) -> str:
-    blocks = _outside_margins(read_blocks(html))
-    if not blocks:
+    page = with_reply_sections(read_page(html))
+    if not (blocks := page.blocks):
         return ""
-    paths, headed = _numbered([block.path for block in blocks]), _headlines(blocks)
-
-    def per_path(values: list[float] | np.ndarray) -> np.ndarray:
-        return np.bincount(paths, values) / np.bincount(paths)
-
-    ratios = _path_ratios(blocks, paths, headed)
-    linked = per_path([0 if block.path.tag in HEADINGS else block.link_share for block in blocks])
-    shared = per_path(_fused(_smoothed(blocks, ratios[paths], headed)))
-    scores = np.where(linked > _LINK_LIST_SHARE, _fused(ratios), shared)
-    selected = scores >= threshold * scores.max()
-    return "\n".join(block.text for block, path in zip(blocks, paths) if selected[path])
+    paths = _tag_paths(page)
+    headed, numbers = _headlines(blocks, paths), _numbered(paths)
+    ratios = _smoothed(blocks, paths, _path_ratios(blocks, paths, headed), headed)
+    scores = np.zeros(numbers.max() + 1)
+    np.maximum.at(scores, numbers, _fused(ratios))
+    # A page's best counts as at least one plain character, or a lone advert would be its article.
+    selected = scores >= threshold * max(scores.max(), _BASE_PUNCTUATION**0.5)
+    return "\n".join(block.text for block, number in zip(blocks, numbers) if selected[number])
 
 
 def main_text(html: Column, threshold: float = 0.75) -> Column:
@@ -168,7 +208,8 @@ def main_text(html: Column, threshold: float = 0.75) -> Column:
     Character references are decoded, and white space within a block becomes one space. The blocks
     of every path that scores at least ``threshold`` times the page's best are kept, so equally
     strong paths all are. A null or empty page, or one with no readable text, gives an empty text.
-    Pages of any length and depth are read to the end, and equal pages give equal texts.
+    Pages of any length and depth are read to the end. Each page is judged alone, so repeated rows
+    give equal texts and no rows give none.
     """
 
     @F.arrow_udf("string")

@@ -1,4 +1,4 @@
-"""The text blocks of a web page, each with the path of elements that leads to it."""
+"""The text blocks of a web page, and the tree of block elements that holds them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text, and those that lay out the regions of a page.
@@ -13,12 +14,10 @@ _TEXT_TAGS = HEADINGS | frozenset(
     """address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary
     table tbody td tfoot th thead tr ul""".split()
 )
-_REGION_TAGS = frozenset("article center div fieldset form header main section".split())
+REGION_TAGS = frozenset("article center div fieldset form header main section".split())
 _MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
-_BLOCK_TAGS = _TEXT_TAGS | _REGION_TAGS | _MARGIN_TAGS
-# A box without a name is told from its siblings by which of these it holds.
-_TELLING_TAGS = frozenset("br h1 h2 p".split())
-_PLAIN_TEXT = "#text"
+_BLOCK_TAGS = _TEXT_TAGS | REGION_TAGS | _MARGIN_TAGS
+PLAIN_TEXT = "#text"
 # Elements whose content is not read as text, and those that have no content.
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe label noscript object script select style svg template textarea
@@ -34,16 +33,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role by which authors mark what is not the article.
-_MARGIN_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion footer menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
-)
-# Words that name a header, and those that make it the article's own rather than the site's.
-_HEADER_WORDS = frozenset("banner header masthead".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -51,104 +40,75 @@ _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Name(NamedTuple):
+    """The ``words`` of one class, id or role, and which ``attribute`` of those it is."""
+
+    attribute: str
+    words: tuple[str, ...]
+
+
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """A path of block elements from the root. Elements are alike if tag and names are.
+class Element:
+    """A block element, or a named inline element that makes up a whole block.
 
     Attributes:
-        tag: The last element's.
-        family: Its names without numbers, which the parts of one thing share.
-        region: The path of the innermost element that lays out the page. An article is one.
-        outer: The region around that one.
-        margin: The path of the innermost element named as a header, advert, comment or the like.
-        is_header: Whether the last element is a header of the site, not of the article.
-        landmarks: Which of ``article`` and ``main`` it passes through.
-        elements: How many of the page's elements have this path.
+        parent: The element around it. The root has none.
+        tag: Its tag.
+        names: Its classes, id and role.
+        holds: The tags of its children, and ``PLAIN_TEXT`` if it has text of its own outside links.
     """
 
+    parent: Element | None
     tag: str = ""
-    region: TagPath | None = None
-    outer: TagPath | None = None
-    margin: TagPath | None = None
-    is_header: bool = False
-    landmarks: frozenset[str] = frozenset()
-    family: frozenset[str] = frozenset()
-    elements: int = 0
-    children: dict[tuple[str, ...], TagPath] = field(default_factory=dict)
-
-    def child(self, tag: str, names: tuple[str, ...]) -> TagPath:
-        """The path that goes on into an element."""
-        if path := self.children.get((tag, *names)):
-            return path
-        in_article = "article" in self.landmarks
-        of_article = self.landmarks or not _ARTICLE_WORDS.isdisjoint((*self.family, *names))
-        is_header = not of_article and not _HEADER_WORDS.isdisjoint((tag, *names))
-        landmarks = self.landmarks | ({tag} & {"article", "main"})
-        family = frozenset(filter(str.isalpha, names)) - _TELLING_TAGS
-        path = TagPath(tag, self.region, self.outer, self.margin, is_header, landmarks, family)
-        is_aside = tag == "form" or (tag == "article" and in_article)
-        if tag == "main":
-            path.margin = None
-        elif is_header or is_aside or not _MARGIN_WORDS.isdisjoint(names):
-            path.margin = path
-        lays_out = tag in _REGION_TAGS or (tag == "td" and names)
-        if path.margin is path or (lays_out and not in_article):
-            path.region, path.outer = path, self.region
-        self.children[(tag, *names)] = path
-        return path
+    names: tuple[Name, ...] = ()
+    holds: set[str] = field(default_factory=set)
+
+    @property
+    def wraps_headings(self) -> bool:
+        """Whether it is a box of headings and nothing else."""
+        return self.tag in ("div", "header") and bool(self.holds) and self.holds <= HEADINGS
 
 
 @dataclass(slots=True)
 class Block:
-    """The ``text`` between two block boundaries, and the share of it that lies in links."""
+    """The ``text`` between two block boundaries.
 
-    path: TagPath
+    Attributes:
+        element: The innermost element that holds all of it.
+        tag: That of the innermost block element.
+        link_share: The share of it that lies in links.
+    """
+
+    element: Element
+    tag: str
     text: str
     link_share: float
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    """A block element. Its path is known only at the end, as it may depend on what it ``holds``."""
+class Page(NamedTuple):
+    """A page's ``elements``, from the root on and parents first, and its ``blocks`` in order."""
 
-    parent: _Element | None
-    tag: str = ""
-    names: tuple[str, ...] = ()
-    holds: set[str] = field(default_factory=set)
-    path: TagPath | None = None
+    elements: list[Element]
+    blocks: list[Block]
 
-    @property
-    def wraps_headings(self) -> bool:
-        """Whether it is a box of headings and nothing else."""
-        return self.tag in ("div", "header") and bool(self.holds) and self.holds <= HEADINGS
 
-    def step(self) -> tuple[str, tuple[str, ...]]:
-        """Its tag and names in a path.
+class _Open(NamedTuple):
+    """An open tag, its block element unless it is not read, and the inline ``names`` since that."""
 
-        A box that only structures running text gets the tag of what it stands for: one of headings,
-        a nameless one of plain text, or a nameless section beside a headline or paragraph.
-        """
-        if self.wraps_headings:
-            return "hgroup", (self.tag, *self.names)
-        if self.tag == "section" and not self.names and self.parent.holds & {"h1", "p"}:
-            return "details", (self.tag,)
-        if self.names or self.tag not in ("div", "td"):
-            return self.tag, self.names
-        if self.tag == "div" and self.holds == {_PLAIN_TEXT}:
-            return "p", (self.tag,)
-        return self.tag, tuple(sorted(self.holds & _TELLING_TAGS))
+    tag: str
+    element: Element | None
+    names: tuple[Name, ...] = ()
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self._elements = [_Element(None, path=TagPath())]
-        self._texts: list[tuple[_Element, str, float]] = []
-        # The open tags, each with its innermost block element, or None within one that is not read.
-        self._open: list[tuple[str, _Element | None]] = [("", self._elements[0])]
+        self._page = Page([Element(None)], [])
+        self._open = [_Open("", self._page.elements[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._holder: _Element | None = None
+        self._inline_names: set[tuple[Name, ...]] = set()
+        self._holder: Element | None = None
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -157,23 +117,23 @@ class _BlockReader(HTMLParser):
             self._end_block()
         if is_block:
             self._end("p")
-            while self._open[-1][0] in _ENDED_BY.get(tag, ()):
-                self._end(self._open[-1][0])
+            while self._open[-1].tag in _ENDED_BY.get(tag, ()):
+                self._end(self._open[-1].tag)
         elif tag == "a":
             self._end("a")
-        element = self._open[-1][1]
-        if element and (is_block or tag in _TELLING_TAGS):
+        _, element, names = self._open[-1]
+        if element and (is_block or tag == "br"):
             element.holds.add(tag)
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         if tag in _UNREAD_TAGS or tag in _MARGIN_TAGS or any(map(_hides, attrs)):
             element = None
         elif element and is_block:
-            element = _Element(element, tag, () if tag in HEADINGS else _names(attrs))
-            self._elements.append(element)
-        elif not _MARGIN_WORDS.isdisjoint(_names(attrs)) and not self._open_tags["pre"]:
-            element = None
-        self._open.append((tag, element))
+            element, names = Element(element, tag, _names(attrs)), ()
+            self._page.elements.append(element)
+        elif element and not (self._open_tags["pre"] or self._open_tags["code"]):
+            names = names or _names(attrs)
+        self._open.append(_Open(tag, element, names))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -182,44 +142,46 @@ class _BlockReader(HTMLParser):
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if element := self._open[-1][1]:
+        if element := self._open[-1].element:
             self._holder = element
             self._pieces.append(data)
+            if not data.isspace():
+                self._inline_names.add(self._open[-1].names)
             if self._open_tags["a"]:
                 self._linked += len(data)
             elif not data.isspace():
-                element.holds.add(_PLAIN_TEXT)
+                element.holds.add(PLAIN_TEXT)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class fails on unknown keywords."""
         return self.parse_bogus_comment(start, report)
 
-    def finish(self) -> list[Block]:
-        """End the page and return its blocks. Markup that is cut off by the end is not text."""
+    def finish(self) -> Page:
+        """End the page and return it. Markup that is cut off by the end is not text."""
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_block()
-        for element in reversed(self._elements):
+        for element in reversed(self._page.elements):
             if element.wraps_headings:
                 element.parent.holds |= element.holds
-        for element in self._elements[1:]:
-            element.path = element.parent.path.child(*element.step())
-            element.path.elements += 1
-        return [Block(element.path, text, share) for element, text, share in self._texts]
+        return self._page
 
     def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
-            ended = self._open.pop()[0]
+            ended = self._open.pop().tag
             self._open_tags[ended] -= 1
             if ended == tag:
                 return
 
     def _end_block(self) -> None:
         """Make a block of the text since the last boundary, unless it is blank."""
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._texts.append((self._holder, text, min(1.0, self._linked / len(text))))
-            self._pieces, self._linked = [], 0
+        if text := " ".join("".join(self._pieces).split()):
+            element = self._holder
+            if len(self._inline_names) == 1 and (names := self._inline_names.pop()):
+                self._page.elements.append(element := Element(element, "span", names))
+            link_share = min(1.0, self._linked / len(text))
+            self._page.blocks.append(Block(element, self._holder.tag, text, link_share))
+        self._pieces, self._inline_names, self._linked = [], set(), 0
 
 
 def _hides(attribute: tuple[str, str | None]) -> bool:
@@ -227,19 +189,17 @@ def _hides(attribute: tuple[str, str | None]) -> bool:
     return name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
-    """The words of a class, id and role. Numbers count in a class, as in ``col-8``, only."""
+def _names(attrs: list[tuple[str, str | None]]) -> tuple[Name, ...]:
     return tuple(
-        word.lower()
-        for name, value in attrs
-        if value and name in ("class", "id", "role")
-        for word in _NAME_WORD.findall(value)
-        if name == "class" or word.isalpha()
+        Name(attribute, tuple(word.lower() for word in _NAME_WORD.findall(name)))
+        for attribute, value in attrs
+        if value and attribute in ("class", "id", "role")
+        for name in value.split()
     )
 
 
-def read_blocks(html: str) -> list[Block]:
-    """A page's blocks in order, with references decoded and white space made single spaces.
+def read_page(html: str) -> Page:
+    """A page's elements and blocks, with references decoded and white space made single spaces.
 
     Scripts, styles, controls, hidden elements and the elements that HTML itself declares to be
     marginal, such as ``nav`` and ``footer``, have no blocks. Missing end tags are forgiven.

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +14,7 @@ from hypothesis import strategies as st
 
 from grantscope.llm import extraction, queries
 from grantscope.llm.extraction import main_text
-from tests.llm.corpus import frame, with_clashes
+from tests.llm.corpus import frame, prose, with_clashes
 from tests.llm.layouts import MARKUPS, RandomPage
 from tests.support import rows, sample_dir
 
@@ -24,7 +27,63 @@ BODY = (
 )
 ARTICLE = "\n".join(["Flood", FIRST, "Next", "Sand", "Boats", "Stay dry", SECOND, "End"])
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News, views and more</a></ul>"
+TWO, BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
 PAGES = {
+    "a rubric as a class": (
+        f'<article class="post tag-social-media"><h2>Flood</h2>{TWO}</article>',
+        f"Flood\n{BOTH}",
+    ),
+    "a rubric after a menu link": (
+        f'<a href=/>Home</a><article class="post category-social"><h2>Flood</h2>{TWO}</article>',
+        f"Flood\n{BOTH}",
+    ),
+    "a layout as a class": (
+        f'<h1>Flood</h1><div class="content has-sidebar">{TWO}</div><div class=sidebar>{REMARK}',
+        f"Flood\n{BOTH}",
+    ),
+    "an article under a misleading name": (
+        f"{MENU}<div class=promo><h2>Flood</h2>{TWO * 20}</div>",
+        "\n".join(["Flood", *[BOTH] * 20]),
+    ),
+    "sections with telling anchors": (
+        f"""<article><h1>Flood</h1>{TWO}<section id=related-work><h2>Related work</h2>{TWO}
+        </section><section id=discussion><h2>Discussion</h2><p>{FIRST}</section>
+        <section id=related><h2>Related</h2>{MENU}</section></article>""",
+        f"Flood\n{BOTH}\nRelated work\n{BOTH}\nDiscussion\n{FIRST}",
+    ),
+    "a section with a telling anchor in a box": (
+        f"<div><h1>Flood</h1>{TWO}<section id=cookies><h2>Cookies</h2><p>End.</section></div>",
+        f"Flood\n{BOTH}\nCookies\nEnd.",
+    ),
+    "named words and a named line": (
+        f"""<article><p>It closed at <span class="share-price">$41</span> on Monday.</p>
+        <p><span class=ad>Buy, now!</span></p>{TWO}</article>""",
+        f"It closed at $41 on Monday.\n{BOTH}",
+    ),
+    "links between paragraphs": (
+        f"<article><h1>Flood</h1><p>{FIRST}</p>{MENU}<p>{SECOND}</p></article>",
+        f"Flood\n{FIRST}\nHome\nNews, views and more\n{SECOND}",
+    ),
+    **{
+        f"unnamed comments {name}": (
+            f"<article><h1>Flood</h1>{TWO}{comments}</article>",
+            f"Flood\n{BOTH}",
+        )
+        for name, comments in {
+            "under their number": "<h3>3 comments</h3>" + f"<p>{REMARK}</p>" * 3,
+            "in a box": f"<div><h2>Comments (2)</h2><ol><li>{REMARK}<li>{REMARK}</ol></div>",
+            "that repeat": "<h3>Comments</h3>" + f"<div><p>{REMARK}</div>" * 3,
+            "with bylines": f"<div><b>Ann</b><p>{REMARK}</div>" * 3,
+        }.items()
+    },
+    "a chapter on comments": (
+        f"<article><h1>Flood</h1>{TWO}<h2>Comments</h2>{TWO}</article>",
+        f"Flood\n{BOTH}\nComments\n{BOTH}",
+    ),
+    "an interview": (
+        f"<article><h1>Flood</h1>{TWO}{f'<div><b>Ann</b><p>{FIRST}</div>' * 2}{TWO}</article>",
+        f"Flood\n{BOTH}\nAnn\n{FIRST}\nAnn\n{FIRST}\n{BOTH}",
+    ),
     "semantic": (
         f"""<title>Flood</title><style>p {{ }}</style><body class="has-sidebar">
         <header><h1>The Daily</h1>{MENU}</header><nav>{MENU}</nav><script>x = "<p>no</p>"</script>
@@ -104,6 +163,7 @@ PAGES = {
 SOUP_TAGS = "a article div form h1 h2 li main p section td".split()
 FRAGMENTS = [
     *(f"<{end}{tag}>" for tag in SOUP_TAGS for end in ("", "/")),
+    *("<h2>3 comments</h2>", "<b class=share>", "<section id=related>"),
     *("<div class=ad>", "<header>", "<br>", "<![", "<!--", "<", "&#", "One, two.", "x"),
 ]
 
@@ -128,6 +188,34 @@ def test_random_layouts_give_exactly_their_article(spark, markup):
     assert pages.where(main_text(pages.html) == pages.article).count() >= 0.97 * len(records)
 
 
+@pytest.mark.parametrize("threshold", [0.4, 0.75])
+def test_plain_pages_are_selected_as_by_a_plain_computation_of_the_ratios(spark, threshold):
+    draw = random.Random(0)
+
+    def sentence() -> str:
+        clauses = (prose(draw.randint(1, 9), draw.random()) for _ in range(draw.randint(1, 4)))
+        return ", ".join(clauses) + "."
+
+    def score(blocks: list[tuple[str, str]]) -> float:
+        by_path = defaultdict(list)
+        for tag, text in blocks:
+            by_path[tag].append((len(text), text.count(",") + 1.5))
+        totals = [(*map(sum, zip(*sizes)), len(sizes)) for sizes in by_path.values()]
+        ratios = [(size, marks, size / count, marks / count) for size, marks, count in totals]
+        return math.prod(map(max, zip(*ratios))) ** 0.25
+
+    def page_and_article() -> tuple[str, str]:
+        tags = (draw.choices(["p", "li", "h3", "pre"], k=draw.randrange(8)) for _ in range(5))
+        boxes = [[(tag, sentence()) for tag in [*some, "p"]] for some in tags]
+        marked = ("".join(f"<{tag}>{text}</{tag}>" for tag, text in box) for box in boxes)
+        kept = (box for box in boxes if score(box) >= threshold * max(map(score, boxes)))
+        page = "".join(f"<div class=box{number}>{box}</div>" for number, box in enumerate(marked))
+        return page, "\n".join(text for box in kept for _, text in box)
+
+    pages = frame(spark, "html string, article string", [page_and_article() for _ in range(300)])
+    assert rows(pages.where(main_text(pages.html, threshold) != pages.article)) == []
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_any_tag_soup_gives_trimmed_blocks(page):
