@@ -3,13 +3,18 @@
 Every symbol of every glob is one bit of a Shift-And state (Baeza-Yates and Gonnet, 1992) that is
 spread over as many 64-bit words as the rules need. One shift and two masks per character advance
 all rules together, and NumPy does so for thousands of URLs at a time.
+
+Many rules are cut into shards by the site that they name, with an automaton for each. A URL runs
+only through the shards of its host's sites and of the rules that name none, and the best of their
+answers is that of one automaton over all rules.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.llm.documents import valid_text
+from grantscope.operators.skew import grouped, key_set, splittable, with_running_total
+from grantscope.workspace import materialize
 
 VERDICTS = ("allow", "block")
 
-# The automaton travels to every task, so its size is checked.
-MAX_AUTOMATON_BYTES = 64 << 20
+_SHARD_BITS, _SHARDS_KEPT = 1 << 12, 1024
 _STATE_WORDS_AT_ONCE = 1 << 16
 _GLOB_SYMBOL = re.compile(r"\*\*|\\.|.", re.DOTALL)
+# The plain end of a glob's host, from a dot on. Every host that fits the glob ends with it.
+_SITE_OF_GLOB = r"^(?![^/]*\*\*)[^/\\]*?(\.[^*?/\\]*)/"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A percent sign that starts no escape, or the escape of a character that gives a URL its structure.
 _LASTING_PERCENT = "(?i)%(?=2[35f]|3f|(?![0-9a-f]{2}))"
@@ -67,8 +75,6 @@ class GlobAutomaton:
         symbols = [_GLOB_SYMBOL.findall(glob) for glob in globs]
         self.alphabet = np.unique(_code_points("/" + "".join(globs)))
         self.words = sum(len(glob) + 1 for glob in symbols) // 64 + 1
-        if 16 * (len(self.alphabet) + 1) * self.words > MAX_AUTOMATON_BYTES:
-            raise ValueError("Too many URL rules for one automaton; apply them in several lists")
         self.advance, self.stay = np.zeros((2, len(self.alphabet) + 1, self.words), np.uint64)
         self.start = np.zeros(self.words, np.uint64)
         row_of = {chr(code): row for row, code in enumerate(self.alphabet, 1)}
@@ -118,6 +124,45 @@ class GlobAutomaton:
         return found
 
 
+class ShardedAutomaton:
+    """A ``GlobAutomaton`` for any number of globs, whose shards are built when they are needed."""
+
+    def __init__(self, globs: Sequence[str], shard_bits: int = _SHARD_BITS) -> None:
+        sites = [match[1] if (match := re.match(_SITE_OF_GLOB, glob)) else "" for glob in globs]
+        self._globs, self._longest_site = globs, max(map(len, sites), default=0)
+        self._members, self._shards_of = defaultdict(list), defaultdict(set)
+        self._built: dict[int, tuple[GlobAutomaton, np.ndarray]] = {}
+        bits = 0
+        for number in sorted(range(len(globs)), key=sites.__getitem__):
+            self._members[bits // shard_bits].append(number)
+            self._shards_of[sites[number]].add(bits // shard_bits)
+            bits += len(globs[number]) + 1
+
+    def _shard(self, shard: int) -> tuple[GlobAutomaton, np.ndarray]:
+        """A shard's automaton, and for each of its answers the answer among all globs."""
+        if shard not in self._built:
+            if len(self._built) >= _SHARDS_KEPT:
+                self._built.popitem()
+            numbers = sorted(self._members[shard])
+            automaton = GlobAutomaton([self._globs[number] for number in numbers])
+            self._built[shard] = automaton, np.array([*numbers, len(self._globs)])
+        return self._built[shard]
+
+    def first_match(self, texts: Sequence[str]) -> np.ndarray:
+        """Per text, the number of the first glob that fits, or else the number of globs."""
+        found, visitors = np.full(len(texts), len(self._globs)), defaultdict(list)
+        for row, text in enumerate(texts):
+            end = text.partition("/")[0][-self._longest_site - 1 :]
+            sites = ["", *(end[place:] for place, symbol in enumerate(end) if symbol == ".")]
+            for shard in {shard for site in sites for shard in self._shards_of.get(site, ())}:
+                visitors[shard].append(row)
+        for shard, rows in visitors.items():
+            automaton, numbers = self._shard(shard)
+            answers = numbers[automaton.first_match([texts[row] for row in rows])]
+            found[rows] = np.minimum(found[rows], answers)
+        return found
+
+
 def url_host(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
@@ -163,18 +208,27 @@ def normalised_url(url: Column) -> Column:
     return F.when(plain.contains("://"), F.concat(origin, _resolved(_unescaped(url_path(plain)))))
 
 
+def _canonical(url: Column) -> Column:
+    return valid_text(F.concat(F.lit("."), url_host(url), url_path(url)))
+
+
+def _check_verdicts(verdicts: Iterable[str]) -> None:
+    if unknown := set(verdicts) - set(VERDICTS):
+        raise ValueError(f"Verdicts are {' and '.join(VERDICTS)}, not {sorted(unknown)}")
+
+
 def judge_url(url: Column, rules: Sequence[UrlRule], default: str = "allow") -> Column:
     """A struct of the deciding ``rule``'s name and its ``verdict``.
 
     The fitting rule with the longest name decides. Among equally long ones a block goes before an
     allow, and then the earlier rule. If none fits, the rule is null and the verdict ``default``.
     A null or empty URL, or one without ``://``, has an empty host and path. URLs of any length
-    are matched whole.
+    are matched whole, each on its own, so repeated rows get equal verdicts and no rows give none.
+    The rules travel to every executor; for a list too long for that, use ``judge_by_table``.
     """
-    if unknown := {default, *(rule.verdict for rule in rules)} - set(VERDICTS):
-        raise ValueError(f"Verdicts are {' and '.join(VERDICTS)}, not {sorted(unknown)}")
+    _check_verdicts([default, *(rule.verdict for rule in rules)])
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
-    automaton = GlobAutomaton([rule.glob for rule in ranked])
+    automaton = ShardedAutomaton([rule.glob for rule in ranked])
     outcomes = pa.array(
         [*((rule.name, rule.verdict) for rule in ranked), (None, default)],
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
@@ -184,10 +238,61 @@ def judge_url(url: Column, rules: Sequence[UrlRule], default: str = "allow") ->
     def judge(canonical: pa.Array) -> pa.Array:
         return outcomes.take(automaton.first_match(canonical.to_pylist()))
 
-    return judge(F.concat(F.lit("."), url_host(url), url_path(url)))
+    return judge(_canonical(url))
 
 
 def allowed_pages(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow") -> DataFrame:
     """The rows, with all their columns, whose ``normalised_url`` is allowed by ``judge_url``."""
     outcome = judge_url(normalised_url(pages["url"]), rules, default)
     return pages.where(outcome["verdict"] == "allow")
+
+
+def judge_by_table(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rows_per_task: int = 100_000
+) -> DataFrame:
+    """Each row's ``page_id``, ``url``, ``rule`` and ``verdict``, as ``judge_url`` gives them.
+
+    ``rules`` holds ``name``, ``glob`` and ``verdict`` and may be of any size, as it is neither
+    collected nor broadcast. A task gets about ``rows_per_task`` rules and as many of the distinct
+    URLs of their sites, so a site with very many of either is shared among tasks. Rules with a null
+    are ignored, and of equally long rules with one verdict the first by name decides.
+    """
+    rules = rules.select("name", "glob", "verdict").dropna()
+    strange = rules.where(~F.col("verdict").isin(*VERDICTS)).take(1)
+    _check_verdicts([default, *(rule.verdict for rule in strange)])
+    order = [F.length("name").desc(), F.col("verdict") != "block", "name", "glob"]
+    ranked = with_running_total(rules, "rank", F.lit(1), order)
+    sited = ranked.withColumn("site", F.regexp_extract("glob", _SITE_OF_GLOB, 1))
+    placed = with_running_total(sited, "place", F.lit(1), ["site", "rank"])
+    book = materialize(placed.withColumn("batch", F.floor(F.col("place") / rows_per_task)))
+
+    judged = pages.select("page_id", "url", _canonical(pages["url"]).alias("text"))
+    longest = book.agg(F.max(F.length("site"))).first()[0] or 0
+    end = F.right(F.substring_index("text", "/", 1), F.lit(longest))
+    sites = F.array_append(F.regexp_extract_all(end, F.lit(r"(?s)(?=(\..*))")), "")
+    visits = materialize(
+        judged.select("text", F.explode(sites).alias("site"))
+        .join(key_set(book, "site", "batch"), "site")
+        .select("batch", "text")
+        .distinct()
+    )
+    parts = splittable(visits.groupBy("batch").agg(F.ceil(F.count("*") / rows_per_task).alias("n")))
+    copies = book.join(parts, "batch").withColumn("part", F.explode(F.sequence(F.lit(1), "n")))
+    dealt = visits.join(parts, "batch").withColumn("part", F.pmod(F.xxhash64("text"), "n") + 1)
+
+    def match(some_rules: pa.Table, urls: pa.Table) -> pa.Table:
+        some_rules, texts = some_rules.sort_by("rank"), urls["text"]
+        found = ShardedAutomaton(some_rules["glob"].to_pylist()).first_match(texts.to_pylist())
+        fits = found < len(some_rules)
+        deciding = some_rules.select(["rank", "name", "verdict"]).take(found[fits])
+        return deciding.append_column("text", texts.filter(fits))
+
+    decided = (
+        grouped(copies, "batch", "part")
+        .cogroup(grouped(dealt, "batch", "part"))
+        .applyInArrow(match, "rank long, name string, verdict string, text string")
+        .groupBy("text")
+        .agg(F.min_by("name", "rank").alias("rule"), F.min_by("verdict", "rank").alias("verdict"))
+    )
+    answered = judged.join(splittable(decided), "text", "left")
+    return answered.drop("text").fillna({"verdict": default})

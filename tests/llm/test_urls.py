@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from dataclasses import astuple
 
 import duckdb
 import pytest
@@ -53,6 +55,46 @@ def test_the_automaton_finds_the_first_glob_that_a_regex_would(globs, texts):
     assert GlobAutomaton(globs).first_match(texts).tolist() == [row.index(True) for row in fits]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(GLOBS, st.sampled_from(["", ".a/", ".b.a/", "./**"])).map("".join)),
+    st.lists(st.from_regex(r"[ab.]{0,3}(\.b)?\.a?/[a./]{0,3}", fullmatch=True)),
+    st.integers(1, 60),
+)
+def test_shards_of_any_size_answer_as_one_automaton(globs, texts, shard_bits):
+    globs = [*globs, "*.b.a/**", "**.a/", "*.a/*", "*./**"]
+    sharded = urls.ShardedAutomaton(globs, shard_bits)
+    assert sharded.first_match(texts).tolist() == GlobAutomaton(globs).first_match(texts).tolist()
+
+
+def test_half_a_million_rules_keep_the_longest_on_top(spark):
+    rules = [UrlRule(f"s{no}.org/", f"*.s{no}.org/**", "block") for no in range(500_000)]
+    rules += [UrlRule.for_site("allow", "org", "/the/longest/rule"), UrlRule("x", "**.x", "block")]
+    addresses = ["a://w.s499999.org/.x", "a://s7.org/the/longest/rule", "a://s.org/.x", "a://org/"]
+    found = [row[2] for row in judged(spark, addresses, rules)]
+    assert found == ["s499999.org/", "org/the/longest/rule", "x", None]
+
+
+def test_a_table_of_rules_gives_the_verdicts_of_the_same_list(spark):
+    draw = random.Random(0)
+
+    def host() -> str:
+        return ".".join([*draw.choices("abcdef", k=draw.randrange(3)), draw.choice(["net", "org"])])
+
+    def path() -> str:
+        return "/" + "".join(draw.choices("xy/", k=draw.randrange(1, 5)))
+
+    rules = [UrlRule.for_site(draw.choice(urls.VERDICTS), host(), path()) for _ in range(150)]
+    rules = sorted([*rules, UrlRule("ends in yy", "**yy", "block")], key=astuple)
+    addresses = [*(f"http://{host()}{path()}" for _ in range(500)), *(case[0] for case in CASES)]
+    pages = with_clashes(frame(spark, "page_id long, url string", enumerate(addresses)))
+    table = frame(spark, "name string, glob string, verdict string", [*map(astuple, rules), ()])
+    found = urls.judge_by_table(pages, with_clashes(table), "block", rows_per_task=20)
+    expected = [row[2:] for row in judged(spark, addresses, rules, default="block")]
+    assert [row[2:] for row in rows(found)] == expected and len(set(expected)) > 40
+    assert set(rows(urls.judge_by_table(pages, table.limit(0)), "verdict")) == {("allow",)}
+
+
 def test_a_glob_may_span_several_words():
     automaton = GlobAutomaton(["ab" * 100 + "*z", "ab" * 100])
     assert automaton.words > 6
