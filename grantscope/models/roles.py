@@ -4,29 +4,35 @@ A broker needs a role for every few users, so the number of clusters grows with
 k-means, which compares every user with every centre, would be quadratic. Instead, users with equal
 projects form a *profile*, and the profiles are lined up so that similar ones adjoin. Each is
 compared, on all its projects, with the one before it, and the line is cut where they differ most.
-A row of access so meets one other row in every join, even for a project that everybody holds.
+
+Those stretches are the first roles. In each of a few passes, every profile then moves to the
+nearest of a few roles that its min-hashes suggest, which gathers teams that the line had split.
+A row of access so meets a few rows in every join, even for a project that everybody holds.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.sets import set_fingerprint
-from grantscope.operators.skew import splittable, with_running_total
-from grantscope.workspace import materialize
+from grantscope.operators.skew import first_per_group, splittable, with_running_total
+from grantscope.workspace import LoopState, materialize, materialize_counting, scratch_scope
 
-# The role of the users whose stretch of the line is too slight for a role of its own.
+# The role of the users who are too few for a role of their own, and near no other.
 GENERAL_ROLE = 0
-_MIN_HASHES = 4
+# The min-hashes in each band. Wide bands tell close roles apart, and narrow ones reach far ones.
+_BANDS = (1, 2, 2, 3, 3, 3, 3, 3, 4, 6)
+# The roles that one band can suggest, and those with which a profile is then compared.
+_ROLES_PER_BAND, _ROLES_PER_PROFILE = 4, 4
 
 _PROFILE = ["broker", "exemplar"]
 _PROJECT = ["broker", "project_key"]
 _ROLE = ["broker", "role_id"]
 _PLACE = ["broker", "place"]
-_STRETCH = ["broker", "stretch"]
 
 
 class Roles(NamedTuple):
@@ -48,7 +54,7 @@ def _lined_up(profiles: DataFrame, reach: DataFrame, brokers: DataFrame) -> Data
     is the label of most of its projects. A project's vote weighs as many profiles as lack it.
     """
     labels = reach.groupBy(*_PROJECT).agg(
-        F.min(F.get("min_hashes", 0)).alias("label"), F.count("*").alias("holders")
+        F.min("min_hash").alias("label"), F.count("*").alias("holders")
     )
     neighbourhoods = (
         reach.join(splittable(labels), _PROJECT)
@@ -64,7 +70,7 @@ def _lined_up(profiles: DataFrame, reach: DataFrame, brokers: DataFrame) -> Data
 
 
 def _cut_into_stretches(line: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Add the number of each profile's ``stretch`` of the line.
+    """Add as ``role_id`` the number of each profile's stretch of the line.
 
     The line is cut at its costliest gaps, one for each role, and wherever two neighbours differ in
     more projects than they share.
@@ -88,31 +94,114 @@ def _cut_into_stretches(line: DataFrame, reach: DataFrame, brokers: DataFrame) -
     ranked = with_running_total(gaps, "rank", F.lit(1), [F.desc("cost"), place], ["broker"])
     cut = F.when(F.col("is_unlike") | (F.col("rank") < F.col("quota")), 1).otherwise(0)
     with_quota = ranked.join(brokers, "broker")
-    stretches = with_running_total(with_quota, "stretch", cut, [place], ["broker"])
-    return stretches.select(*line.columns, "stretch")
+    stretches = with_running_total(with_quota, "role_id", cut, [place], ["broker"])
+    return stretches.select(*line.columns, "role_id")
 
 
-def _choose_roles(stretches: DataFrame, reach: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Add ``role_id``: the stretches whose mean explains most access each become a role."""
-    sizes = stretches.groupBy(*_STRETCH).agg(F.sum("users").alias("size"))
-    squares = F.sum(F.col("holders").cast("decimal(18)") * F.col("holders")).cast("double")
-    merits = materialize(
-        reach.select(*_PROFILE, "project_key")
-        .join(stretches, _PROFILE)
-        .groupBy(*_STRETCH, "project_key")
+def _min_hashes() -> Column:
+    lowest = (F.min(F.xxhash64("project_key", F.lit(seed))) for seed in range(sum(_BANDS)))
+    return F.array(*lowest).alias("min_hashes")
+
+
+def _bands() -> Column:
+    places = zip(accumulate(_BANDS, initial=1), _BANDS)
+    keys = (F.xxhash64(F.slice("min_hashes", first, width)) for first, width in places)
+    return F.explode(F.array(*keys)).alias("band")
+
+
+def _centres(placed: DataFrame, reach: DataFrame) -> DataFrame:
+    """Per role and project: its ``holders`` among the ``role_users``."""
+    return materialize(
+        reach.join(placed, _PROFILE)
+        .groupBy(*_ROLE, "project_key")
         .agg(F.sum("users").alias("holders"))
-        .groupBy(*_STRETCH)
-        .agg(squares.alias("squares"))
-        .join(sizes, _STRETCH)
-        .select(*_STRETCH, (F.col("squares") / F.col("size")).alias("merit"))
+        .join(splittable(placed.groupBy(*_ROLE).agg(F.sum("users").alias("role_users"))), _ROLE)
+    )
+
+
+def _norms(centres: DataFrame) -> DataFrame:
+    """Per role: the squared length ``norm`` of its mean."""
+    size = F.col("role_users").cast("double")
+    squares = F.sum(F.col("holders").cast("decimal(18)") * F.col("holders")).cast("double")
+    return centres.groupBy(*_ROLE, "role_users").agg((squares / (size * size)).alias("norm"))
+
+
+def _distances(
+    pairs: DataFrame, reach: DataFrame, centres: DataFrame, norms: DataFrame
+) -> DataFrame:
+    """Add the squared ``distance``, and the columns of ``norms``, to pairs of profile and role."""
+    distance = F.col("project_count") - 2 * F.col("holders") / F.col("role_users") + F.col("norm")
+    return (
+        pairs.join(reach, _PROFILE)
+        .join(centres, [*_ROLE, "project_key"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum("holders").alias("holders"))
+        .join(splittable(norms), _ROLE)
+        .withColumn("distance", F.greatest(distance, F.lit(0.0)))
     )
-    ranked = with_running_total(merits, "rank", F.lit(1), [F.desc("merit"), "stretch"], ["broker"])
-    role_id = F.when(F.col("rank") < F.col("quota"), F.col("rank")).otherwise(GENERAL_ROLE)
-    roles = ranked.join(brokers, "broker").select(*_STRETCH, role_id.alias("role_id"))
-    return stretches.join(roles, _STRETCH)
 
 
-def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
+def _standings(centres: DataFrame, brokers: DataFrame) -> DataFrame:
+    """``_norms`` with each role's ``standing``, by how much access its mean explains."""
+    order = [F.desc(F.col("norm") * F.col("role_users")), "role_id"]
+    ranked = with_running_total(_norms(centres), "standing", F.lit(1), order, ["broker"])
+    return ranked.join(brokers, "broker")
+
+
+def _suggestions(placed: DataFrame, centres: DataFrame, standings: DataFrame) -> DataFrame:
+    """For each profile its own role, and those whose usual projects share most bands with it."""
+    cores = centres.where(2 * F.col("holders") >= F.col("role_users")).groupBy(*_ROLE)
+    banded = cores.agg(_min_hashes()).join(standings, _ROLE).select(*_ROLE, "standing", _bands())
+    listed = first_per_group(banded, ["broker", "band"], ["standing"], _ROLES_PER_BAND)
+    pair = [*_PROFILE, "project_count", "role_id"]
+    votes = (
+        placed.select(*_PROFILE, "project_count", _bands())
+        .join(splittable(listed), ["broker", "band"])
+        .groupBy(*pair, "standing")
+        .count()
+    )
+    suggested = first_per_group(votes, _PROFILE, [F.desc("count"), "standing"], _ROLES_PER_PROFILE)
+    return suggested.select(*pair).union(placed.select(*pair)).distinct()
+
+
+def _chosen_role(is_last: bool) -> Column:
+    """The nearest role within the quota that a profile resembles.
+
+    Failing that, it takes the highest standing that it resembles, so that the scattered members of
+    a team gather and earn a role together. In the last pass, any role that is nearer than no
+    access at all will do, and those who have none share the last place of the quota.
+    """
+    distance, standing, own = F.col("distance"), F.col("standing"), F.col("project_count")
+    in_quota = standing <= F.col("quota")
+    if is_last:
+        best = F.min(F.when(in_quota & (distance < own), F.struct(distance, standing)))["standing"]
+        return F.when(best < F.min("quota"), best).otherwise(GENERAL_ROLE)
+    is_unlike = 3 * distance > own + F.col("norm")
+    preference = F.struct(is_unlike, ~in_quota, F.when(in_quota, distance), standing)
+    return F.min_by("role_id", preference)
+
+
+def _settled(placed: DataFrame, reach: DataFrame, brokers: DataFrame, passes: int) -> DataFrame:
+    """Move profiles to their nearest roles until these fit the quota, and then once more."""
+    state, is_last = LoopState(), False
+    placed, _ = state.advance(placed)
+    while not is_last:
+        with scratch_scope():
+            centres = _centres(placed, reach)
+            standings, surplus = materialize_counting(
+                _standings(centres, brokers), F.col("standing") > F.col("quota")
+            )
+            passes, is_last = passes - 1, passes <= 1 or not surplus
+            choices = (
+                _distances(_suggestions(placed, centres, standings), reach, centres, standings)
+                .groupBy(*_PROFILE)
+                .agg(_chosen_role(is_last).alias("role_id"))
+            )
+            placed, _ = state.advance(placed.drop("role_id").join(choices, _PROFILE))
+    return placed
+
+
+def mine_roles(entitlements: DataFrame, users_per_role: int = 10, max_passes: int = 4) -> Roles:
     """Divide each broker's users into at most one role per ``users_per_role``, rounded up.
 
     ``entitlements`` holds each ``broker``, ``username`` and ``project_key`` once. All sums are of
@@ -120,12 +209,11 @@ def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
     """
     held = materialize(entitlements.select("broker", "username", "project_key"))
     same_projects = ["broker", "project_count", "fingerprint"]
-    min_hashes = (F.min(F.xxhash64("project_key", F.lit(seed))) for seed in range(_MIN_HASHES))
     users = materialize(
         held.groupBy("broker", "username").agg(
             F.count("*").alias("project_count"),
             set_fingerprint("project_key").alias("fingerprint"),
-            F.array(*min_hashes).alias("min_hashes"),
+            _min_hashes(),
         )
     )
     profiles = materialize(
@@ -140,29 +228,13 @@ def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
             F.ceil(F.sum("users") / users_per_role).alias("quota"),
         )
     )
-    reach = held.withColumnRenamed("username", "exemplar").join(
-        profiles.select(*_PROFILE, "min_hashes"), _PROFILE
-    )
+    hashed = profiles.select(*_PROFILE, F.get("min_hashes", 0).alias("min_hash"))
+    reach = materialize(held.withColumnRenamed("username", "exemplar").join(hashed, _PROFILE))
     stretches = _cut_into_stretches(_lined_up(profiles, reach, brokers), reach, brokers)
-    placed = materialize(_choose_roles(stretches, reach, brokers))
+    placed = _settled(stretches, reach, brokers, max_passes)
 
-    placed_reach = reach.drop("min_hashes").join(placed, _PROFILE)
-    centres = materialize(
-        placed_reach.groupBy(*_ROLE, "project_key")
-        .agg(F.sum("users").alias("holders"))
-        .join(splittable(placed.groupBy(*_ROLE).agg(F.sum("users").alias("role_users"))), _ROLE)
-    )
-    size = F.col("role_users").cast("double")
-    squares = F.sum(F.col("holders").cast("decimal(18)") * F.col("holders")).cast("double")
-    norms = centres.groupBy(*_ROLE, "role_users").agg((squares / (size * size)).alias("norm"))
-    distance = F.col("project_count") - 2 * F.col("holders") / size + F.col("norm")
-    fits = (
-        placed_reach.join(centres, [*_ROLE, "project_key"])
-        .groupBy(*same_projects, "role_id")
-        .agg(F.sum("holders").alias("holders"))
-        .join(splittable(norms), _ROLE)
-        .withColumn("distance", F.greatest(distance, F.lit(0.0)))
-    )
+    centres, members = _centres(placed, reach), placed.select(*same_projects, "exemplar", "role_id")
+    fits = _distances(members, reach, centres, _norms(centres))
     return Roles(
         users.join(fits, same_projects).select(
             "broker", "username", "role_id", "project_count", "distance"
@@ -171,6 +243,6 @@ def mine_roles(entitlements: DataFrame, users_per_role: int = 10) -> Roles:
             *_ROLE,
             "role_users",
             F.col("project_key").alias("project"),
-            (F.col("holders") / size).alias("share"),
+            (F.col("holders") / F.col("role_users")).alias("share"),
         ),
     )

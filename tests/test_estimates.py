@@ -222,18 +222,40 @@ def test_a_second_smaller_group_explains_access(spark, data_dir_of):
     assert scored[0][:2] == (1, "u39") and scored[1:] == [(2, f"u{no}", 1) for no in pilots]
 
 
-@pytest.mark.parametrize("teams, projects", [(2, 100), (200, 20)])
-def test_roles_follow_noisy_teams_of_any_size(spark, teams, projects):
+def separate_teams(teams: int, projects: int) -> np.ndarray:
+    """Users who hold most of their own team's projects, and one that everybody holds."""
     draw, reach = random.Random(0), np.zeros((2000, teams * projects + 1))
     reach[:, -1] = 1
     for user, row in enumerate(reach):
         own = range(user % teams * projects, (user % teams + 1) * projects)
         row[draw.sample(own, projects * 95 // 100)] = 1
+    return reach
+
+
+def overlapping_teams(teams: int) -> np.ndarray:
+    """Users who hold 18 of their team's 20 out of 100 shared projects, and one at random."""
+    draw, reach = random.Random(0), np.zeros((2000, 100))
+    projects = [draw.sample(range(100), 20) for _ in range(teams)]
+    for user, row in enumerate(reach):
+        row[[*draw.sample(projects[user % teams], 18), draw.randrange(100)]] = 1
+    return reach
+
+
+def spread_left_by_roles(spark, reach: np.ndarray) -> float:
+    """The users' distances from their mined roles, as a share of those from a single role."""
     users, held = (numbers.astype(str) for numbers in reach.nonzero())
     table = pa.table({"broker": ["b"] * len(users), "username": users, "project_key": held})
     mined = rows(roles.mine_roles(spark.createDataFrame(table)).users, "role_id", "distance")
-    assert len({role for role, _ in mined}) <= 200
-    assert sum(distance for _, distance in mined) <= 0.15 * reach.var(axis=0).sum() * len(reach)
+    assert len(mined) == len(reach) and len({role for role, _ in mined}) <= len(reach) / 10
+    return sum(distance for _, distance in mined) / reach.var(axis=0).sum() / len(reach)
+
+
+def test_roles_follow_noisy_teams_of_any_size_even_if_they_share_their_projects(spark):
+    cases = [(separate_teams(*shape), 0.15) for shape in [(2, 100), (200, 20)]]
+    cases += [(overlapping_teams(teams), 0.18) for teams in (150, 190)]
+    work = {no: partial(spread_left_by_roles, spark, reach) for no, (reach, _) in enumerate(cases)}
+    for number, spread in in_parallel(work).items():
+        assert spread.result() <= cases[number][1]
 
 
 def test_small_side_groups_do_not_hide_a_teams_groups(spark, data_dir_of, out):
