@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark writes this marker last, after every task of a write has committed.
@@ -55,6 +57,40 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that did not exist before."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def claim(spark: SparkSession, path: str, name: str) -> bool:
+    """Try to make ``path`` the folder that holds the file ``name``. Only the first caller can.
+
+    A folder that is ready is renamed to ``path``, which must be one step on this file system. Where
+    ``path`` exists by then, the renaming fails or puts the folder inside it.
+    """
+    filesystem, ready = _locate(spark, f"{path}-by-{name}")
+    touch(spark, f"{path}-by-{name}/{name}")
+    filesystem.rename(ready, _locate(spark, path)[1])
+    return exists(spark, f"{path}/{name}")
+
+
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below ``path`` is added, removed or written."""
+    if not (stamp := file_stamp(spark, path)) and exists(spark, path):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        stamp = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return f"{path} {stamp}"
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that did not exist before and have it removed when the application ends."""
     path = f"{parent}/{name}"

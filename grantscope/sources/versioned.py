@@ -9,7 +9,11 @@ Spark has marked it complete::
     review_table/00000003-slice-51d07a2e/    replaces the earlier rows that have certain values
 
 A write that is stopped leaves an unmarked subfolder, which readers ignore. Old versions stay as
-the audit trail; how long is up to the site's retention policy. A folder has one writer at a time.
+the audit trail; how long is up to the site's retention policy.
+
+A version that is derived from the one before is written as a draft, which has to claim its number
+before it counts. Of two writers that start from the same version, the second to finish therefore
+fails, and cannot undo the work of the first.
 """
 
 from __future__ import annotations
@@ -35,10 +39,15 @@ _VERSION_NAME = re.compile(r"(\d{8})-(added|slice|whole)-[0-9a-f]{8}")
 _KIND_OF_MODE = {"overwrite": "whole", "append": "added"}
 # A slice's folder holds an empty file of this name, followed by the values that it replaces.
 _SLICE_MARKER = "_replaces_"
+_NOTE_FILE = "_note.json"
 
 Slice = tuple[tuple[str, str], ...]
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has changed a folder since a draft was begun. The draft has had no effect."""
+
+
 class Version(NamedTuple):
     """One complete write. If it is a slice, it ``replaces`` the rows with these column values."""
 
@@ -117,19 +126,54 @@ class VersionedFolder:
         writer.options(**options).save(version.path)
         return version
 
-    def begin(self, rows: DataFrame, only: Mapping[str, str] | None = None) -> Draft:
+    def _claim_path(self, number: int) -> str:
+        return f"{self.path}/.claim-{number:08d}"
+
+    def settled(self) -> int:
+        """``latest``, after completing a draft that was stopped just after winning its claim."""
+        for name in filesystem.list_names(self.spark, self._claim_path(self.latest() + 1)):
+            if _VERSION_NAME.fullmatch(name):
+                filesystem.touch(self.spark, f"{self.path}/{name}/{filesystem.SUCCESS_MARKER}")
+        return self.latest()
+
+    def note(self, as_of: int | None = None) -> dict:
+        """What was noted with the newest version up to a number; empty if nothing was."""
+        paths = [f"{version.path}/{_NOTE_FILE}" for version in self.versions(as_of)]
+        is_noted = paths and filesystem.exists(self.spark, paths[-1])
+        return json.loads(filesystem.read_text(self.spark, paths[-1])) if is_noted else {}
+
+    def begin(
+        self,
+        rows: DataFrame,
+        only: Mapping[str, str] | None = None,
+        after: int | None = None,
+        note: Mapping | None = None,
+    ) -> Draft:
         """Start an overwrite with ``rows``, for when its other rows depend on them.
 
-        With ``only``, just the rows that have those values in those columns are overwritten.
+        Args:
+            rows: The first rows of the new version.
+            only: If given, just the rows that have these values in these columns are overwritten.
+            after: The version from which the new one is derived, by default the ``settled`` one.
+                If another follows it first, completing the draft raises ``ConcurrentWriteError``.
+            note: A few values that take effect together with the rows.
         """
-        version = self._new_version("overwrite", replaces=tuple(sorted((only or {}).items())))
+        number = 1 + (self.settled() if after is None else after)
+        version = self._new_version("overwrite", number, tuple(sorted((only or {}).items())))
         self.file_format.writer(rows, mark_complete=False).save(version.path)
         if only:
             marker = _SLICE_MARKER + quote(json.dumps(dict(version.replaces)), safe="")
             filesystem.touch(self.spark, f"{version.path}/{marker}")
+        if note:
+            filesystem.write_text(self.spark, f"{version.path}/{_NOTE_FILE}", json.dumps(note))
 
         def complete(other_rows: DataFrame) -> None:
-            self.file_format.writer(other_rows).mode("append").save(version.path)
+            writer = self.file_format.writer(other_rows, mark_complete=False)
+            writer.mode("append").save(version.path)
+            claim = self._claim_path(number), version.path.rpartition("/")[2]
+            if self.latest() >= number or not filesystem.claim(self.spark, *claim):
+                raise ConcurrentWriteError(f"Another writer made version {number} of {self.path}")
+            filesystem.touch(self.spark, f"{version.path}/{filesystem.SUCCESS_MARKER}")
 
         return Draft(self.read_versions([version], rows.schema), complete)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from grantscope import ReviewConfig
 from grantscope.operators import campaign, feed
 from grantscope.plans import feed_analysis, publishing
 from grantscope.sources.versioned import VersionedFolder
-from tests.support import at, feed_row, rows, sql_rows
+from tests.support import arrow_table, at, feed_row, in_parallel, rows, sql_rows
 
 CONFIG = ReviewConfig()
 
@@ -136,3 +137,26 @@ def test_later_refreshes_write_only_their_broker(spark, messy_dir, out):
     assert sorted(rows(table), key=str) == sorted(published + kept, key=str)
     written = pq.read_table(max(Path(out, "review_table").iterdir())).to_pylist()
     assert {(row["application"], row["broker"]) for row in written} == {("SCM", "a b/c=%d")}
+
+
+@pytest.mark.parametrize("first_job", ["refresh", "publish"])
+def test_a_later_refresh_sees_what_others_have_loaded_since(spark, data_dir_of, out, first_job):
+    ours = [feed_row(broker="b", project="Ant"), feed_row(broker="c", project="Ape")]
+    data_dir = data_dir_of(brokers=[("b", "prod")], stored_feed=[*ours, feed_row(application="X")])
+    if first_job == "publish":
+        publishing.publish_review_feed(spark, data_dir, out)
+    else:
+        publishing.refresh_feed_slice(spark, data_dir, out, "b")
+    loaded = [*ours, feed_row(application="Y", project="Ant"), feed_row(application=None)]
+    pq.write_table(arrow_table("stored_feed", loaded), f"{data_dir}/stored_feed.parquet")
+    table = publishing.refresh_feed_slice(spark, data_dir, out, "c")
+    assert rows(table, "application", "project") == [(None, "P"), ("Y", "Ant")]
+
+
+def test_overlapping_refreshes_all_take_effect(spark, data_dir_of, out, caplog):
+    data_dir = data_dir_of(stored_feed=[feed_row(project=name) for name in "ABCD"])
+    refresh = partial(publishing.refresh_feed_slice, spark, data_dir, out, "b")
+    for done in in_parallel({name: partial(refresh, f"{name}%") for name in "ABC"}).values():
+        done.result()
+    assert "Another writer" in caplog.text
+    assert rows(VersionedFolder(spark, f"{out}/review_table").read(), "project") == [("D",)]
