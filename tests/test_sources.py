@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from grantscope import Estate
 from grantscope.plans.ingest import ingest_broker_exports
 from grantscope.session import scoped_defaults
-from grantscope.sources import jdbc
+from grantscope.sources import filesystem, jdbc
 from grantscope.sources.exports import (
     GatheredTable,
     scan_contact_file,
@@ -21,10 +22,10 @@ from grantscope.sources.exports import (
 )
 from grantscope.sources.formats import CSV, TSV, TSV_LINES
 from grantscope.sources.schemas import source_schema
-from grantscope.sources.versioned import VersionedFolder, save
+from grantscope.sources.versioned import ConcurrentWriteError, VersionedFolder, save
 from grantscope.workspace import shared_folder
 from tests.messy import LISTED
-from tests.support import feed_row, rows
+from tests.support import feed_row, in_parallel, rows
 
 HEADER = "project_id\tproject\tis_active\n"
 
@@ -68,6 +69,40 @@ def test_a_draft_is_invisible_until_it_is_complete(spark, out):
     assert rows(folder.read()) == [(5,), (6,), (11,)]
 
 
+def test_of_two_drafts_from_one_version_only_the_first_to_finish_counts(spark, out):
+    folder = VersionedFolder(spark, out)
+    slow, quick = folder.begin(spark.range(1)), folder.begin(spark.range(1, 2))
+    quick.complete(spark.range(0))
+    with pytest.raises(ConcurrentWriteError):
+        slow.complete(spark.range(0))
+    assert rows(folder.read()) == [(1,)]
+
+
+def test_exactly_one_of_many_claims_wins(spark, out):
+    for path in (f"{out}/{number}" for number in range(20)):
+        tries = in_parallel({one: partial(filesystem.claim, spark, path, one) for one in "abcde"})
+        assert sum(won.result() for won in tries.values()) == 1
+
+
+def test_a_writer_that_stops_after_its_claim_blocks_nobody(spark, out, monkeypatch):
+    folder, claim = VersionedFolder(spark, out), filesystem.claim
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(filesystem, "claim", lambda *arguments: claim(*arguments) / 0)
+        folder.begin(spark.range(1), note={"by": "first"}).complete(spark.range(0))
+    assert folder.latest() == 0
+    folder.begin(spark.range(5, 6)).complete(spark.range(0))
+    assert (rows(folder.read(as_of=1)), folder.note(1)) == ([(0,)], {"by": "first"})
+    assert (rows(folder.read()), folder.note()) == ([(5,)], {})
+
+
+def test_the_stamp_of_a_folder_changes_with_any_file_below_it(spark, out):
+    stamps = []
+    for _ in range(2):
+        spark.range(2).selectExpr("id", "id AS part").write.parquet(out, "append", "part")
+        stamps += [filesystem.content_stamp(spark, out) for _ in range(2)]
+    assert stamps[0] == stamps[1] != stamps[2] == stamps[3]
+
+
 @pytest.mark.parametrize("table", ["accounts", "memberships"])
 def test_exports_of_listed_brokers_are_gathered_unchanged(spark, messy_dir, tmp_path, table):
     stored, export_dir = Estate.load(spark, messy_dir).table(table), str(tmp_path / "exports")
@@ -208,3 +243,22 @@ def test_no_connection_reads_most_of_the_access_entries(spark, database):
     entries = jdbc.scan_broker_databases(spark, [source], "access_entries", connections=4)
     shares = [count for _, count in rows(entries.groupBy(F.spark_partition_id()).count())]
     assert sum(shares) == 83 and max(shares) == 20
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(400), 2**40, -(2**62), None],
+        [round(1.1**power) + power for power in range(400)],
+        [*range(200), *range(2**33, 2**33 + 200)],
+    ],
+    ids=["strays", "ever sparser", "two series"],
+)
+def test_uneven_ids_are_shared_evenly_among_connections(spark, database, ids):
+    records = [(project_id, "P", "Y") for project_id in ids]
+    table = spark.createDataFrame(records, source_schema("projects"))
+    table.write.jdbc(database.url, "projects", "overwrite")
+    source = jdbc.BrokerSource("b", "prod", database)
+    projects = jdbc.scan_broker_databases(spark, [source], "projects", connections=4)
+    shares = [count for _, count in rows(projects.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == len(ids) and max(shares) < 1.3 * len(ids) / 4
