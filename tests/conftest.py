@@ -7,23 +7,13 @@ import itertools
 import pytest
 
 from grantscope import Estate
-from grantscope.session import build_session
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-        # Many short jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

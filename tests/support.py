@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
@@ -18,11 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grantscope.plans import sql
+from grantscope.session import build_session
 from grantscope.sources.schemas import SCHEMAS
 
 Rows = Iterable[Sequence | Mapping]
 
 
+def local_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A quiet session for many small jobs."""
+    defaults = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # Many short jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", {**defaults, **(settings or {})})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -80,14 +96,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def shuffled_rows(spark: SparkSession, job_group: str) -> int:
-    """The rows that the jobs of a group, such as one run of a stream, wrote to shuffles."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    attempts = map(context.statusStore().lastStageAttempt, stages)
-    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+def shuffled_rows(event_log: Path) -> Counter[str]:
+    """Per job group, such as one run of a stream, the rows that its tasks wrote to shuffles."""
+    group_of, written = {}, Counter()
+    with event_log.open() as lines:
+        for event in map(json.loads, lines):
+            if event["Event"] == "SparkListenerStageSubmitted":
+                group = event.get("Properties", {}).get("spark.jobGroup.id")
+                group_of[event["Stage Info"]["Stage ID"]] = group
+            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+                shuffle = event["Task Metrics"]["Shuffle Write Metrics"]
+                written[group_of[event["Stage ID"]]] += shuffle["Shuffle Records Written"]
+    return written
 
 
 def run_sql(query: str, data_dir: str) -> tuple[list[str], list[tuple]]:

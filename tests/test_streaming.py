@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import random
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -11,11 +13,13 @@ import pytest
 
 from grantscope import Estate
 from grantscope.plans import sql, streams
+from grantscope.sources.filesystem import list_names
 from grantscope.sources.schemas import InputError
 from grantscope.streaming import alerts, feed
 from grantscope.streaming.arrivals import replay, watch
 from grantscope.streaming.entitlements import maintain_entitlements
 from grantscope.streaming.sinks import BatchTable
+from grantscope.workspace import shared_folder
 from tests.support import (
     arrow_table,
     assert_matches,
@@ -23,6 +27,7 @@ from tests.support import (
     entry,
     feed_row,
     in_parallel,
+    local_session,
     rows,
     shuffled_rows,
 )
@@ -125,34 +130,81 @@ def test_a_live_stream_can_be_read_between_its_batches(spark, tmp_path, out):
         job.query.stop()
 
 
-def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, data_dir_of, tmp_path):
-    users, teams = range(3000), range(300)
-    entries = [entry("project", team, team, can_update="Y") for team in teams]
-    data_dir = data_dir_of(
-        accounts=[("b", user, f"u{user}", None, "Y", "N") for user in users],
-        user_groups=[("b", team, "Team") for team in teams],
-        projects=[("b", team, f"P{team}", "Y") for team in teams],
-        lifecycle_states=[("b", team, team, "Dev") for team in teams],
-        access_entries=entries,
-    )
+USERS, TEAMS = range(3000), range(300)
+TEAM_TABLES = {
+    "accounts": [("b", user, f"u{user}", None, "Y", "N") for user in USERS],
+    "user_groups": [("b", team, "Team") for team in TEAMS],
+    "projects": [("b", team, f"P{team}", "Y") for team in TEAMS],
+    "lifecycle_states": [("b", team, team, "Dev") for team in TEAMS],
+    "access_entries": [entry("project", team, team, can_update="Y") for team in TEAMS],
+}
+STORING_STREAMS = ["collapse_entitlements", "privileged_grants"]
+
+
+def arrive(folder: Path, number: int, **tables: list) -> None:
+    for table, records in tables.items():
+        (folder / table).mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table, records), folder / f"{table}.parquet")
+        (folder / f"{table}.parquet").rename(folder / table / f"{number}.parquet")
+
+
+def start_stream(spark, name: str, data_dir: str, folder: Path, **options):
+    tables, start = STREAMS[name]
+    arriving = {table: watch(spark, str(folder / table), table) for table in tables}
+    return start(Estate.load(spark, data_dir).replace(**arriving), str(folder / "job"), **options)
+
+
+def shuffled_by_last_batches(data_dir: str, work_dir: Path) -> dict[tuple[str, int], int]:
+    """Per stream and length of its history, the rows that a batch of one membership shuffles.
 
-    def last_batch(name: str, history: int) -> int:
-        tables, start = STREAMS[name]
-        folder = tmp_path / f"{name}-{history}"
-        members = [("b", user, user // 10) for user in users[1:history]]
-        earlier = {"memberships": members, "access_entries": entries}
+    It starts a Spark that keeps an event log, and so needs a process of its own.
+    """
+    (logs := work_dir / "events").mkdir()
+    logged = {"enabled": "true", "dir": str(logs), "compress": "false", "rolling.enabled": "false"}
+    spark = local_session({f"spark.eventLog.{name}": value for name, value in logged.items()})
+
+    def last_run(name: str, history: int) -> str:
+        folder = work_dir / f"{name}-{history}"
+        members = [("b", user, user // 10) for user in USERS[1:history]]
+        earlier = {"memberships": members, "access_entries": TEAM_TABLES["access_entries"]}
         for number, batch in enumerate([earlier, {"memberships": [("b", 0, 0)]}]):
-            for table, records in batch.items():
-                (folder / table).mkdir(parents=True, exist_ok=True)
-                pq.write_table(arrow_table(table, records), folder / table / f"{number}.parquet")
-            arriving = {table: watch(spark, str(folder / table), table) for table in tables}
-            job = start(Estate.load(spark, data_dir).replace(**arriving), str(folder / "job"))
+            arrive(folder, number, **batch)
+            job = start_stream(spark, name, data_dir, folder)
             job.query.awaitTermination()
         assert job.read().count() == history
-        return shuffled_rows(spark, job.query.runId)
+        return job.query.runId
+
+    cases = [(name, history) for name in STORING_STREAMS for history in (10, 3000)]
+    with spark:
+        runs = in_parallel({case: partial(last_run, *case) for case in cases})
+    moved = shuffled_rows(*logs.glob("local-*"))
+    return {case: moved[run.result()] for case, run in runs.items()}
+
 
-    names = ["collapse_entitlements", "privileged_grants"]
-    cases = [(name, history) for name in names for history in (10, 3000)]
-    moved = in_parallel({case: partial(last_batch, *case) for case in cases})
-    for name in names:
-        assert 0 < moved[name, 3000].result() <= moved[name, 10].result() + 20 < len(teams)
+def test_a_small_batch_shuffles_no_more_after_a_long_history(data_dir_of, tmp_path):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        measured = process.submit(shuffled_by_last_batches, data_dir_of(**TEAM_TABLES), tmp_path)
+    moved = measured.result()
+    for name in STORING_STREAMS:
+        assert 0 < moved[name, 3000] <= moved[name, 10] + 20 < len(TEAMS)
+
+
+def test_a_stream_holds_no_more_scratch_after_twenty_batches_than_after_two(
+    spark, data_dir_of, tmp_path
+):
+    data_dir, scratch = data_dir_of(**TEAM_TABLES), f"{shared_folder(spark)}/grantscope-scratch"
+    jobs, held = {}, []
+    try:
+        for name in STORING_STREAMS:
+            arrive(tmp_path / name, -1, memberships=[], **TEAM_TABLES)
+            jobs[name] = start_stream(spark, name, data_dir, tmp_path / name, every="0 seconds")
+        for user in range(20):
+            for name in jobs:
+                arrive(tmp_path / name, user, memberships=[("b", user, 0)])
+            for job in jobs.values():
+                job.query.processAllAvailable()
+            held.append(list_names(spark, scratch))
+    finally:
+        for job in jobs.values():
+            job.query.stop()
+    assert held[-1] == held[1] and [job.read().count() for job in jobs.values()] == [20, 20]
