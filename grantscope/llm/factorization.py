@@ -29,7 +29,7 @@ class Training:
 
     Attributes:
         rank: The length of a factor vector. With 0 the model is additive.
-        steps: The number of gradient steps for each of the three parts of ``fit``.
+        steps: The number of gradient steps in each of the three phases of ``fit``.
         batch_size: The examples in a step.
         rate: The AdaGrad step size of the weights.
         factor_rate: That of the factors.
@@ -219,38 +219,37 @@ def fit(
 ) -> FactorizationMachine:
     """Fit a machine to sets of terms, giving the labels 0 and 1 equal weight.
 
-    Three parts are fitted in turn, each to what those before it leave unexplained, and added up:
-
-    1. Weights for the terms that clearly tell on their own.
-    2. Factors and weights for those, and for the terms whose pairs explain the errors so far.
-    3. Weights for every term of the examples, however rare. Were these fitted first, the rare words
-       around a toxic pair would be learned in its place.
+    1. The terms that clearly tell on their own get weights.
+    2. They, and the terms whose pairs explain the remaining errors, get factors too.
+    3. With the pairs fixed, the weights are fitted anew for every term of the examples, however
+       rare. Were that done first, the rare words around a toxic pair would be learned in its place.
     """
     terms = np.unique(np.concatenate([np.empty(0, np.int32), *examples]))
     if not len(terms) or labels.min() == labels.max():
         base_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
         return FactorizationMachine.blank(terms[:0], rank=0)._replace(bias=np.log([base_odds]))
-    total, odds = FactorizationMachine.blank(terms, rank=0), np.zeros(len(examples))
-    sets = [total.rows_of(example) for example in examples]
+    additive = FactorizationMachine.blank(terms, rank=0)
+    sets = [additive.rows_of(example) for example in examples]
     relevance, evidence = _single_evidence(TermSets.of(sets), labels, len(terms))
 
-    def add_part(chosen: np.ndarray, rank: int) -> np.ndarray:
-        part, held = FactorizationMachine.blank(terms[chosen], rank), _restricted(sets, chosen)
-        _train(part, held, labels, odds, relevance[chosen], training)
-        odds[:] += part.log_odds(TermSets.of(held))
-        total.bias[:] += part.bias
-        total.weights[chosen] += part.weights
-        return part.factors
-
     telling = (evidence >= training.min_evidence) & (relevance >= _CLEAR_RELEVANCE)
-    add_part(telling, rank=0)
+    singles, held = FactorizationMachine.blank(terms[telling], rank=0), _restricted(sets, telling)
+    _train(singles, held, labels, np.zeros(len(sets)), relevance[telling], training)
+    odds = singles.log_odds(TermSets.of(held))
+
     errors = (_probabilities(odds) - labels) * _emphasis(labels)
     paired = _paired(sets, errors, len(terms), training.min_evidence)
     telling[paired], relevance[paired] = True, 1
-    learned = add_part(telling, training.rank)
-    add_part(np.ones(len(terms), bool), rank=0)
-
-    listed = telling | (total.weights != 0)
+    pairs = FactorizationMachine.blank(terms[telling], training.rank)
+    held = _restricted(sets, telling)
+    _train(pairs, held, labels, odds, relevance[telling], training)
+    pairs.weights[pairs.rows_of(singles.terms)] += singles.weights
+    pairs.weights[~paired[telling]] = 0
+    additive.bias[:] = singles.bias + pairs.bias
+
+    _train(additive, sets, labels, pairs.log_odds(TermSets.of(held)), relevance, training)
+    additive.weights[telling] += pairs.weights
+    listed = telling | (additive.weights != 0)
     factors = np.zeros((training.rank, np.count_nonzero(listed)))
-    factors[:, telling[listed]] = learned
-    return FactorizationMachine(terms[listed], total.bias, total.weights[listed], factors)
+    factors[:, telling[listed]] = pairs.factors
+    return FactorizationMachine(terms[listed], additive.bias, additive.weights[listed], factors)
