@@ -9,7 +9,8 @@
 4. Each member is compared with its pivot, which connects most copies at a cost linear in their
    number. Members that are still apart from most of their circle are then compared with all of it.
 
-Every link is confirmed on the full sets. Large circles are cut into blocks for different tasks.
+Every link is confirmed on the full sets. Large circles are cut into blocks for different tasks, and
+where a boilerplate crowds one, no two members with much text of their own need be compared.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from xxhash import xxh3_128_digest
 from grantscope.llm.documents import document_key
 from grantscope.llm.shingle_sets import Likeness, verified_links
 from grantscope.operators.components import connected_components
-from grantscope.operators.skew import measured_keys, splittable
+from grantscope.operators.skew import key_set, measured_keys, only_keys, splittable
 from grantscope.workspace import materialize, materialize_counting
 
 _SHINGLES_AT_ONCE = 1024
 # What a member costs a task besides its shingles, in shingles.
 _MEMBER_OVERHEAD = 64
+# Beyond this many blocks that ask, counting a circle's shingles costs less than pairing them all.
+_CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -144,7 +147,7 @@ def _links(members: DataFrame, texts: DataFrame, likeness: Likeness, block_size:
     partners = F.when(block < F.col("asking"), F.col("blocks")).otherwise(F.col("asking"))
     low, high = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
     return (
-        members.join(splittable(counts), "pivot")
+        members.join(splittable(counts.where(F.col("asking") > 0)), "pivot")
         .join(texts, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), homes))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
@@ -174,6 +177,45 @@ def _unsettled(circles: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(splittable(divided), "pivot").select(*members.columns, asks.alias("asks"))
 
 
+def _with_fewer_asking(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, block_size: int
+) -> DataFrame:
+    """In crowded circles, let the members with little text of their own ask, if they are fewer.
+
+    Shingles that no other member has set a text apart from each of them. So of two that are alike,
+    at least one has no more of those than its half of the difference that is allowed.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(data: pa.Array) -> pa.Array:
+        hashes = [likeness.shingles(text.as_py()).view(np.int64) for text in data]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    def load_of(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), F.col("size") + _MEMBER_OVERHEAD).otherwise(0))
+
+    loads = members.groupBy("pivot").agg(load_of("asks").alias("load"))
+    crowded = key_set(loads.where(F.col("load") > _CROWDED_BLOCKS * block_size), "pivot")
+    if crowded.isEmpty():
+        return members
+    own_shingles = (
+        only_keys(members, crowded)
+        .join(texts, "node")
+        .select("pivot", "node", F.explode_outer(shingles("text")).alias("shingle"))
+        .groupBy("pivot", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("pivot", "node")
+        .count()
+    )
+    is_common = likeness.allows(F.col("size"), F.coalesce("count", F.lit(0)))
+    judged = members.join(own_shingles, ["pivot", "node"], "left")
+    judged = materialize(judged.withColumn("is_common", is_common))
+    choices = judged.groupBy("pivot").agg((load_of("is_common") < load_of("asks")).alias("swaps"))
+    asks = F.when(F.col("swaps"), F.col("is_common")).otherwise(F.col("asks"))
+    return judged.join(splittable(choices), "pivot").withColumn("asks", asks)
+
+
 def _components(
     docs: DataFrame, contenders: DataFrame, likeness: Likeness, banding: Banding
 ) -> DataFrame:
@@ -186,10 +228,11 @@ def _components(
         .select("node", "text")
         .dropDuplicates(["node"])
     )
-    compare = partial(_links, texts=texts, likeness=likeness, block_size=banding.block_shingles)
+    comparison = texts, likeness, banding.block_shingles
     stars = circles.withColumns({"root": F.col("node"), "asks": F.col("node") == F.col("pivot")})
-    roots = connected_components(materialize(compare(stars)))
-    further, count = materialize_counting(compare(materialize(_unsettled(circles, roots))))
+    roots = connected_components(materialize(_links(stars, *comparison)))
+    rest = _with_fewer_asking(materialize(_unsettled(circles, roots)), *comparison)
+    further, count = materialize_counting(_links(rest, *comparison))
     return connected_components(roots.union(further)) if count else roots
 
 

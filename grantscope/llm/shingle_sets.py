@@ -43,7 +43,7 @@ class Likeness:
         hashes.sort()
         return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 
-    def allows(self, total: np.ndarray | int, apart: np.ndarray | int) -> np.ndarray | bool:
+    def allows[Counts](self, total: Counts, apart: Counts) -> Counts:
         """Whether two sets are alike, given their ``total`` size and how many only one holds."""
         return 100 * (total - apart) >= self.min_percent * (total + apart)
 

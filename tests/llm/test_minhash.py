@@ -43,7 +43,7 @@ ODD = [
 ]
 CASES = {
     "word pairs": (Likeness(2), Banding()),
-    "tiny blocks": (Likeness(2), Banding(block_shingles=4000)),
+    "tiny blocks": (Likeness(2), Banding(block_shingles=1000)),
     "five words": (Likeness(), Banding(seed=1)),
 }
 
@@ -117,14 +117,19 @@ def test_halves_agree_as_often_as_the_chance_of_a_miss_assumes(spark):
     assert agreeing.var() == pytest.approx(48 * chance * (1 - chance), rel=0.2)
 
 
-def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, monkeypatch):
-    draw, base, sizes, links = random.Random(1), words(100, 3), [], minhash._links
+def test_large_groups_of_copies_or_of_one_boilerplate_cost_a_few_rows_each(spark, monkeypatch):
+    draw, base, rounds, links = random.Random(1), words(100, 3), [], minhash._links
 
-    def counting(members, **options):
-        sizes.append(members.count())
-        return links(members, **options)
+    def counting(members, *others):
+        asking = rows(members.where("asks").groupBy("pivot").count(), "count")
+        rounds.append((members.count(), max(asking)[0]))
+        return links(members, *others)
 
     monkeypatch.setattr(minhash, "_links", counting)
-    copies = documents(spark, enumerate(" ".join(edited(base, 1, draw)) for _ in range(3000)))
-    assert set(rows(minhash_groups(copies, Likeness(2)), "component_id")) == {(0,)}
-    assert 3000 <= sum(sizes) < 5 * 3000
+    copies = [" ".join(edited(base, 1, draw)) for _ in range(2000)]
+    letters = [" ".join(words(80, 4) + edited(words(20, 5), 20, draw)) for _ in range(2000)]
+    docs = documents(spark, enumerate(copies + letters))
+    found = minhash_groups(docs, Likeness(2), Banding(block_shingles=2000))
+    assert rows(found, "component_id") == [(0,)] * 2000 + list(zip(range(2000, 4000)))
+    (members, _), (_, asking) = rounds
+    assert members < 10 * 4000 and asking < 100
