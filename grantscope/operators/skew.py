@@ -8,6 +8,7 @@ They only decide where rows are processed; no row is dropped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ MAX_SPLIT_KEYS = 50_000
 # Up to this many keys of a few bytes each are broadcast; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
+# Up to this many keys are also written into the filter of a scan.
+LISTED_KEYS = 200
+
 # More partitions than any job has, so that coalescing to this number merges none.
 _ALL_PARTITIONS = 1 << 24
 
@@ -112,6 +116,29 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 
+class Lookup:
+    """Distinct keys, computed once, by which rows are picked from large tables.
+
+    While they are few, their values also filter the scan. Of a table that is sorted by its keys,
+    only the files and pages that may hold one are then read.
+
+    Attributes:
+        keys: The keys as a table.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys, self._count = materialize_counting(keys.distinct())
+        self._filters = []
+        if self._count <= LISTED_KEYS:
+            listed = self.keys.collect()
+            self._filters = [F.col(one).isin({key[one] for key in listed}) for one in keys.columns]
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that agree with one of the keys in all its columns."""
+        scanned = reduce(lambda kept, condition: kept.where(condition), self._filters, rows)
+        return only_keys(scanned, broadcast_if_few(self.keys, self._count))
+
+
 def group_finely(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> GroupedData:
     """``groupBy`` for collecting lists under a key so fine that it has only a few rows.
 

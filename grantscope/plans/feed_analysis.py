@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import feed, history, sketches
 from grantscope.operators.entitlements import named_grants
 from grantscope.operators.report import reviewed_projects
-from grantscope.operators.skew import measured_keys
+from grantscope.operators.skew import Lookup
 from grantscope.sources.estate import Estate
 from grantscope.sources.versioned import save
 from grantscope.streaming.sinks import BatchTable
@@ -42,7 +42,7 @@ def access_history(
     table = BatchTable(spark, path, schema, history.newest_timelines)
     earlier = None
     if merge_no := table.next_batch():
-        earlier = table.lookup(measured_keys(observed.select(*history.KEY).distinct()))
+        earlier = table.lookup(Lookup(observed.select(*history.KEY)))
     merged = history.timeline(observed, earlier)
     table.upsert(merge_no, merged.withColumn("merge_no", F.lit(merge_no)))
     return history.validity_periods(table.read())

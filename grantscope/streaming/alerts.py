@@ -10,7 +10,7 @@ from grantscope.functions import rules as R
 from grantscope.operators.accounts import ACCOUNT_IDENTITY, orphan_accounts, require_directory
 from grantscope.operators.grants import active_projects
 from grantscope.operators.members import enabled_accounts, large_groups
-from grantscope.operators.skew import measured_keys, only_keys, salted_join
+from grantscope.operators.skew import Lookup, salted_join
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROJECT
 from grantscope.streaming.sinks import BatchTable, RunningJob, append_to_folder, for_each_batch
@@ -54,8 +54,8 @@ def alert_on_privileges(estate: Estate, job_dir: str, every: str | None = None)
     alert_columns = [*PROJECT, "user_id", "group_id", "access"]
     arrivals = joining.unionByName(granting, allowMissingColumns=True).select(*alert_columns)
     spark = arrivals.sparkSession
-    members = BatchTable(spark, f"{job_dir}/members", joining.schema)
-    entries = BatchTable(spark, f"{job_dir}/entries", granting.schema)
+    members = BatchTable(spark, f"{job_dir}/members", joining.schema, order=GROUP)
+    entries = BatchTable(spark, f"{job_dir}/entries", granting.schema, order=GROUP)
     alerts = BatchTable(spark, f"{job_dir}/alerts", arrivals.schema)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +73,7 @@ def alert_on_privileges(estate: Estate, job_dir: str, every: str | None = None)
             return salted_join(some_members, some_entries, hot, "user_id").select(*alert_columns)
 
         def in_groups_of(new: DataFrame, stored: DataFrame) -> DataFrame:
-            return only_keys(stored, measured_keys(new.select(*GROUP).distinct()))
+            return Lookup(new.select(*GROUP)).pick(stored)
 
         joined = pairs(new_members, in_groups_of(new_members, old_entries.union(new_entries)))
         granted = pairs(in_groups_of(new_entries, old_members), new_entries)

@@ -20,7 +20,7 @@ from grantscope.operators.grants import (
     process_runners,
 )
 from grantscope.operators.members import enabled_accounts, gate_entries, large_groups
-from grantscope.operators.skew import measured_keys, only_keys, splittable
+from grantscope.operators.skew import Lookup, only_keys, splittable
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT, GROUP, PROCESS, PROJECT, STATE
 from grantscope.streaming.sinks import BatchTable, RunningJob, for_each_batch
@@ -39,8 +39,8 @@ def _latest(entitlements: DataFrame) -> DataFrame:
 
 def _concerned_accounts(new: DataFrame, accounts: DataFrame) -> DataFrame:
     """All accounts under the logins that gained a membership, as they share entitlements."""
-    gainers = only_keys(accounts, measured_keys(new.select(*ACCOUNT).distinct()))
-    return only_keys(accounts, measured_keys(gainers.select("broker", "username").distinct()))
+    gainers = Lookup(new.select(*ACCOUNT)).pick(accounts)
+    return Lookup(gainers.select("broker", "username")).pick(accounts)
 
 
 def _with_gate(memberships: DataFrame, accounts: DataFrame, gate: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ class _StandingRights:
 
     def __init__(self, estate: Estate) -> None:
         unnamed = estate.access_entries.withColumn("user_id", F.lit(None).cast("long"))
-        self._rights = materialize(named_rights(estate.replace(access_entries=unnamed)))
+        rights = named_rights(estate.replace(access_entries=unnamed))
+        self._rights = materialize(rights.orderBy(*GROUP))
         self._approvers = named_approvers(estate)
         self._approvals = materialize(
             normalize_names(
@@ -77,21 +78,21 @@ class _StandingRights:
         )
         self._gate = materialize(gate_entries(estate).select(*GROUP).distinct())
 
-    def grants(self, memberships: DataFrame, accounts: DataFrame, ids: DataFrame) -> DataFrame:
+    def grants(self, memberships: DataFrame, accounts: DataFrame, ids: Lookup) -> DataFrame:
         """The grants through all ``memberships`` of some ``accounts``, whose keys are ``ids``.
 
         An account on an approve list meets only its own groups, and those then meet the process.
         """
-        groups = measured_keys(memberships.select(*GROUP).distinct())
+        groups = Lookup(memberships.select(*GROUP))
         named = (
-            only_keys(self._approvers, ids)
+            ids.pick(self._approvers)
             .distinct()
             .join(memberships, ACCOUNT)
-            .join(only_keys(self._approvals, groups), [*PROCESS, "group_id"])
+            .join(groups.pick(self._approvals), [*PROCESS, "group_id"])
             .withColumnRenamed("user_id", "named_user_id")
         )
-        rights = only_keys(self._rights, groups).union(named.select(*self._rights.columns))
-        members = _with_gate(memberships, accounts, only_keys(self._gate, groups))
+        rights = groups.pick(self._rights).union(named.select(*self._rights.columns))
+        members = _with_gate(memberships, accounts, groups.pick(self._gate))
         return expand_to_members(rights, members, large_groups(memberships))
 
 
@@ -106,15 +107,15 @@ def maintain_entitlements(estate: Estate, job_dir: str, every: str | None = None
     spark = arrivals.sparkSession
     standing = _StandingRights(estate)
     accounts = normalize_names(enabled_accounts(estate.accounts))
-    seen = BatchTable(spark, f"{job_dir}/memberships", arrivals.schema)
+    seen = BatchTable(spark, f"{job_dir}/memberships", arrivals.schema, order=ACCOUNT)
     table = BatchTable(spark, f"{job_dir}/entitlements", _TABLE_SCHEMA, _latest)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier, new = seen.add_unseen(batch_id, batch)
         concerned = _concerned_accounts(new, accounts)
-        ids = measured_keys(concerned.select(*ACCOUNT))
+        ids = Lookup(concerned.select(*ACCOUNT))
         memberships = materialize(
-            only_keys(earlier, ids)
+            ids.pick(earlier)
             .withColumn("is_new", F.lit(False))
             .union(new.withColumn("is_new", F.lit(True)))
         )

@@ -6,17 +6,17 @@ write here is filed under that id and skipped if it is already complete.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grantscope.operators.skew import broadcast_if_few, only_keys
+from grantscope.operators.skew import Lookup
 from grantscope.session import scoped_defaults, stream_partitions
 from grantscope.sources.schemas import Schema
 from grantscope.sources.versioned import VersionedFolder
-from grantscope.workspace import materialize_counting, scratch_scope
+from grantscope.workspace import scratch_scope
 
 # No job here may drop a late row, so there are no watermarks and state only grows. RocksDB keeps
 # it on disk, and uploads only each batch's changes.
@@ -85,7 +85,8 @@ class BatchTable:
     """A written table that each batch of a stream changes once.
 
     A batch writes only the rows that it adds or changes, and ``merge`` settles rows of equal keys
-    when the table is read. Every ``compact_every`` batches the settled table is written whole.
+    when the table is read. Every ``compact_every`` batches the settled table is written whole,
+    sorted by the columns ``order``, so that a lookup of a few of their values reads little of it.
     """
 
     def __init__(
@@ -95,28 +96,32 @@ class BatchTable:
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = 32,
+        order: Sequence[str] = (),
     ) -> None:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._merge = merge
         self._compact_every = compact_every
+        self._order = order
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         return self.lookup(None, before_batch)
 
-    def lookup(self, keys: DataFrame | None, before_batch: int | None = None) -> DataFrame:
-        """``read`` for some ``measured_keys``. The other rows are dropped before any shuffle."""
+    def lookup(self, keys: Lookup | None, before_batch: int | None = None) -> DataFrame:
+        """``read`` for some keys. The other rows are dropped before any shuffle."""
         versions = self._folder.versions(as_of=before_batch)
         rows = self._folder.read_versions(versions, self._schema)
-        rows = rows if keys is None else only_keys(rows, keys)
+        rows = rows if keys is None else keys.pick(rows)
         return self._merge(rows) if len(versions) > 1 else rows
 
     def compact(self, before_batch: int | None = None) -> None:
         """Write the settled table whole, so that it can be read without ``merge``."""
         versions = self._folder.versions(as_of=before_batch)
         if len(versions) > 1:
-            self._folder.write(self.read(before_batch), "overwrite", number=versions[-1].number)
+            rows = self.read(before_batch)
+            rows = rows.orderBy(*self._order) if self._order else rows
+            self._folder.write(rows, "overwrite", number=versions[-1].number)
 
     def next_batch(self) -> int:
         """The id of the first batch that has not been written."""
@@ -142,10 +147,10 @@ class BatchTable:
 
     def add_unseen(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Insert those ``rows`` that the table lacks. Returns the earlier rows and the new ones."""
-        arrived, count = materialize_counting(rows.distinct())
+        arrived = Lookup(rows)
+        unseen = arrived.keys
         if batch_id:
-            known = self.lookup(broadcast_if_few(arrived, count), batch_id)
-            arrived = arrived.join(known, rows.columns, "left_anti")
-        self.upsert(batch_id, arrived)
+            unseen = unseen.join(self.lookup(arrived, batch_id), rows.columns, "left_anti")
+        self.upsert(batch_id, unseen)
         added = self._folder.versions(as_of=batch_id + 1)[-1:]
         return self.read(batch_id), self._folder.read_versions(added, self._schema)

@@ -10,8 +10,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from grantscope import Estate
+from grantscope.operators.skew import Lookup
 from grantscope.plans import sql, streams
 from grantscope.sources.filesystem import list_names
 from grantscope.sources.schemas import InputError
@@ -28,8 +30,10 @@ from tests.support import (
     feed_row,
     in_parallel,
     local_session,
+    plan_of,
     rows,
     shuffled_rows,
+    write_tables,
 )
 
 # For each statement: the tables that arrive as streams, and how to start the job on an estate.
@@ -107,6 +111,17 @@ def test_compaction_keeps_the_table_and_its_earlier_states(spark, out):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_lookup_of_few_keys_skips_most_of_a_compacted_table(spark, out):
+    table = BatchTable(spark, out, "id long", order=["id"])
+    for batch_id in range(2):
+        table.upsert(batch_id, spark.range(batch_id, 400_000, 2).orderBy(F.hash("id")))
+    table.compact()
+    found = table.lookup(Lookup(spark.range(7, 400_000, 300_000)))
+    assert rows(found) == [(7,), (300_007,)] and "PushedFilters: [In(id" in plan_of(found)
+    parts = [pq.read_table(file)["id"].to_pylist() for file in sorted(table.read().inputFiles())]
+    assert sum(parts, []) == list(range(400_000))
+
+
 def test_the_orphan_stream_refuses_an_empty_directory(spark, data_dir_of, out):
     with pytest.raises(InputError):
         streams.stream_orphan_accounts(
@@ -181,9 +196,16 @@ def shuffled_by_last_batches(data_dir: str, work_dir: Path) -> dict[tuple[str, i
     return {case: moved[run.result()] for case, run in runs.items()}
 
 
-def test_a_small_batch_shuffles_no_more_after_a_long_history(data_dir_of, tmp_path):
+@pytest.fixture(scope="module", autouse=True)
+def measured(tmp_path_factory):
+    """Runs ``shuffled_by_last_batches`` beside the other tests."""
+    work_dir = tmp_path_factory.mktemp("measured")
+    data_dir = write_tables(work_dir / "input", **TEAM_TABLES)
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        measured = process.submit(shuffled_by_last_batches, data_dir_of(**TEAM_TABLES), tmp_path)
+        yield process.submit(shuffled_by_last_batches, data_dir, work_dir)
+
+
+def test_a_small_batch_shuffles_no_more_after_a_long_history(measured):
     moved = measured.result()
     for name in STORING_STREAMS:
         assert 0 < moved[name, 3000] <= moved[name, 10] + 20 < len(TEAMS)
