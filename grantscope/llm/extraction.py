@@ -9,6 +9,7 @@ needs nothing from other pages, so the work is one pass without a shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Hashable
 from dataclasses import dataclass
 
@@ -96,10 +97,14 @@ def _step(element: Element) -> tuple[str, tuple[str, ...]]:
 
 
 def _tag_paths(page: Page) -> list[_TagPath]:
-    """The path of each block."""
+    """The path of each block. A box that is all there is in a named one is the same region."""
     known, path_of = {}, {None: _TagPath()}
+    contents = Counter(element.parent for element in page.elements)
+    contents.update(block.element for block in page.blocks)
     for element, weight in element_weights(page).items():
-        parent, step = path_of[element.parent], (*_step(element), weight)
+        (tag, names), around, parent = _step(element), element.parent, path_of[element.parent]
+        is_lining = tag == "div" == around.tag and around.names and contents[around] == 1
+        step = ("span" if is_lining else tag), names, weight
         if (parent, step) not in known:
             known[parent, step] = parent.child(*step)
         path_of[element] = known[parent, step]

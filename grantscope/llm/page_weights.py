@@ -24,21 +24,25 @@ _MARGIN_WEIGHT, _REPLY_WEIGHT = 0.01, 0.02
 # Words in a class, id or role by which authors mark what is not the article.
 _MARGIN_WORDS = frozenset(
     """ad ads advert advertisement adverts comment comments complementary contentinfo footer modal
-    navbar newsletter popup promo sidebar sponsored""".split()
+    navbar newsletter popup promo sponsored""".split()
 )
+# Words that mark side boxes, except on pages whose every text is laid out in such boxes.
+_LAYOUT_WORDS = frozenset(["sidebar", "widget"])
 # Words that mark a notice, unless they are the anchor of a section.
-_NOTICE_WORDS = frozenset("alert consent cookie cookies dialog notice subscribe widget".split())
+_NOTICE_WORDS = frozenset("alert consent cookie cookies dialog notice subscribe".split())
 # Words that mark links or replies, but may as well be the topic of a part with running text.
 _TOPIC_WORDS = frozenset(
     """breadcrumb breadcrumbs discussion menu nav navigation pagination related replies reply
     responses share social sponsor""".split()
 )
-# A name that starts with one of these tells a state or a rubric, as ``has-sidebar`` does.
-_QUALIFIERS = frozenset("category has no tag topic with without".split())
+# The first and last words of names that tell a state or a rubric, as ``has-sidebar`` does.
+_STATE_PREFIXES = frozenset("category has no tag topic with without".split())
+_STATE_SUFFIXES = frozenset("allowed closed disabled enabled free".split())
 # Words that name a header, and those that make it the article's own rather than the site's.
 _HEADER_WORDS = frozenset("banner header masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_NAMES = frozenset([("content",), ("main",)])
+_NUMBERED_PART = re.compile(r"(?i)(?:chapter|day|example|figure|part|step|table|tip)?\W*\d+")
 _REPLIES = "(?:comments?|repl(?:y|ies)|responses?|kommentare?|commentaires?|comentarios?)"
 _REPLIES_HEADING = re.compile(
     rf"(?i)(?:(\d+|no|one|readers?'?|user|leave a|add a) )?{_REPLIES}( ?\(\d+\))?:?"
@@ -149,23 +153,33 @@ def _replies(page: Page, trees: dict[Element, _Subtree], repeats: list[list[Elem
     for boxes in repeats:
         openings, first = [blocks[trees[box].first] for box in boxes], trees[boxes[0]].first
         follows = prose and prose[0] < first and last_paragraphs.get(boxes[0].parent, 0) < first
-        if follows and all(map(_is_byline, openings)) and (len(boxes) > 1 or is_link(openings[0])):
+        signed = all(_is_byline(one) and not _NUMBERED_PART.fullmatch(one.text) for one in openings)
+        if follows and signed and (len(boxes) > 1 or is_link(openings[0])):
             found.update(boxes)
     return found
 
 
-def _doubt(element: Element, tree: _Subtree, has_repeats: bool, within: frozenset[str]) -> float:
-    """From 0 to 1, how surely an element's names and tag say that it is not the article."""
-    names = [name for name in element.names if _QUALIFIERS.isdisjoint(name.words[:1])]
+def _telling_names(element: Element) -> list[Name]:
+    if element.tag in HEADINGS or element.parent.tag in HEADINGS:
+        return []
+    names = (name for name in element.names if _STATE_PREFIXES.isdisjoint(name.words[:1]))
+    return [name for name in names if _STATE_SUFFIXES.isdisjoint(name.words[-1:])]
+
+
+def _doubt(element: Element, tree: _Subtree, has_repeats: bool, marks: frozenset[str]) -> float:
+    """From 0 to 1, how surely an element is not the article, if ``marks`` name what is not."""
+    names = _telling_names(element)
     words = {word for name in names for word in name.words}
-    if not within and not _HEADER_WORDS.isdisjoint((element.tag, *words)):
-        return 0 if tree.main else 1
-    if tree.main or tree.headline or any(name.words in _CONTENT_NAMES for name in names):
+    if tree.main:
+        return 0
+    if {element.tag, *words} & _HEADER_WORDS & marks:
+        return 1
+    if tree.headline or any(name.words in _CONTENT_NAMES for name in names):
         return 0
     is_anchor = element.tag == "section" and all(name.attribute == "id" for name in names)
-    if element.tag == "form" or words & _MARGIN_WORDS or words & _NOTICE_WORDS and not is_anchor:
+    if element.tag == "form" or words & marks or words & _NOTICE_WORDS and not is_anchor:
         return 1
-    if words.isdisjoint(_TOPIC_WORDS | _NOTICE_WORDS):
+    if words.isdisjoint(_TOPIC_WORDS) and words.isdisjoint(_NOTICE_WORDS):
         return 0
     is_chapter = element.tag in ("article", "section") or element.holds & HEADINGS
     if not is_chapter or has_repeats or not tree.prose:
@@ -175,23 +189,28 @@ def _doubt(element: Element, tree: _Subtree, has_repeats: bool, within: frozense
 
 def element_weights(page: Page) -> dict[Element, float]:
     """For each element, the factor up to 1 by which it lowers the weight of all that it holds."""
-    trees = _subtrees(page)
+    trees, (root, *elements) = _subtrees(page), page.elements
     repeats = _repeats(page, trees)
     replies, lists = _replies(page, trees, repeats), {one[0].parent for one in repeats if one[1:]}
-    root, *elements = page.elements
-    weights, within = {root: 1.0}, {root: frozenset()}
-    for element in elements:
-        tree, around = trees[element], within[element.parent]
-        is_named = any(not _ARTICLE_WORDS.isdisjoint(name.words) for name in element.names)
-        is_landmark = element.tag in ("article", "main")
-        within[element] = around | {element.tag} if is_landmark or is_named else around
-        if element.tag in HEADINGS or element.parent.tag in HEADINGS:
-            doubt = 0
-        elif element.tag == "form" and tree.size == len(page.blocks) > 2:
-            doubt = 0
-        else:
-            doubt = _doubt(element, tree, element in lists, within[element])
-        is_nested = element.tag == "article" and "article" in around and not tree.headline
-        is_reply = is_nested or element in replies
-        weights[element] = _MARGIN_WEIGHT**doubt * (_REPLY_WEIGHT if is_reply else 1)
-    return weights
+
+    def weigh(marks: frozenset[str]) -> tuple[dict[Element, float], bool]:
+        """The weights, and whether any running text keeps its full one."""
+        weights, within, lowered = {root: 1.0}, {root: frozenset()}, {root: False}
+        outside_marks = marks | _HEADER_WORDS
+        for element in elements:
+            tree, around = trees[element], within[element.parent]
+            is_named = any(not _ARTICLE_WORDS.isdisjoint(name.words) for name in element.names)
+            is_content = is_named or element.tag in ("article", "main")
+            within[element] = around | {element.tag} if is_content else around
+            own_marks = marks if within[element] else outside_marks
+            is_page = element.tag == "form" and tree.size == len(page.blocks) > 2
+            doubt = 0 if is_page else _doubt(element, tree, element in lists, own_marks)
+            is_nested = element.tag == "article" and "article" in around and not tree.headline
+            is_reply = is_nested or element in replies
+            weights[element] = _MARGIN_WEIGHT**doubt * (_REPLY_WEIGHT if is_reply else 1)
+            lowered[element] = lowered[element.parent] or weights[element] < 1
+        remains = (block for block in page.blocks if not lowered[block.element])
+        return weights, any(block.tag == "p" or is_prose(block) for block in remains)
+
+    weights, leaves_text = weigh(_MARGIN_WORDS | _LAYOUT_WORDS)
+    return weights if leaves_text else weigh(_MARGIN_WORDS)[0]

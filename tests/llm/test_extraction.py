@@ -80,6 +80,15 @@ PAGES = {
         f"<article><h1>Flood</h1>{TWO}<h2>Comments</h2>{TWO}</article>",
         f"Flood\n{BOTH}\nComments\n{BOTH}",
     ),
+    "numbered steps": (
+        f"<article>{TWO}<div><b>Step 1</b><p>{FIRST}</div><div><b>Step 2</b><p>{SECOND}</article>",
+        f"{BOTH}\nStep 1\n{FIRST}\nStep 2\n{SECOND}",
+    ),
+    "a page that is all widgets": (
+        f"""<div class=comments-enabled><h2>Flood</h2><div class=widget><div class=widget-text>{TWO}
+        </div></div><div class="widget ad">Buy, now!</div></div>""",
+        f"Flood\n{BOTH}",
+    ),
     "an interview": (
         f"<article><h1>Flood</h1>{TWO}{f'<div><b>Ann</b><p>{FIRST}</div>' * 2}{TWO}</article>",
         f"Flood\n{BOTH}\nAnn\n{FIRST}\nAnn\n{FIRST}\n{BOTH}",
