@@ -9,6 +9,7 @@ from itertools import product
 
 # The short name, kind of public licence and version of each GNU licence.
 _GNU_LICENCES = [
+    ("GPL", "General", "1.0"),
     ("GPL", "General", "2.0"),
     ("GPL", "General", "3.0"),
     ("LGPL", "Library General", "2.0"),
@@ -148,15 +149,15 @@ terms of the GNU {name} Public License as published by the Free Software Foundat
 {version} of the License, or (at your option) any later version."""
 
 OPTIONAL_MARKS = ("<optional>", "</optional>")
-_CLOSING, _APPENDIX = "END OF TERMS AND CONDITIONS", r"(?:APPENDIX:|How to Apply These Terms).*"
+_CLOSING, _APPENDIX = "END OF TERMS AND CONDITIONS", r"(?i:Appendix:|How to Apply These Terms).*"
 # The licences whose entire text lies in ``licence_texts``, and the parts that copies leave out.
 ENTIRE_TEXTS = {
     "Apache-2.0": [r"\A.*?(?=TERMS AND CONDITIONS)", _CLOSING, _APPENDIX],
     "CC0-1.0": ["Creative Commons Legal Code", r"CREATIVE COMMONS CORPORATION.*?HEREUNDER\."],
-    "GPL-2.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
-    "GPL-3.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
-    "LGPL-2.0-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
-    "LGPL-2.1-only": [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    **dict.fromkeys(
+        ["GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only"],
+        [r"\A.*?(?=Preamble)", _CLOSING, _APPENDIX],
+    ),
     "LGPL-3.0-only": [r"\A.*?(?=This version)"],
     "MPL-2.0": [r"\A.*?(?=1\. Definitions)", "Exhibit A - .*"],
 }

@@ -68,6 +68,15 @@ _STATEMENT_END = (
 )
 _STATEMENT = rf"(?m)(?:{_STATEMENT_START}).*?(?:{_STATEMENT_END})(all\h+rights\h+reserved)?"
 _LIST_NUMBER = r"([\s#*/])\(?(?:\d\d?[.)](?<!version\W{1,12}\d\d?.)|(?:[a-z]|[ivx]{2,4})\))(?=\s)"
+# The words between which each user of a licence puts its own name.
+_NAME_SLOTS = [
+    ("neither the name", "may be used"),
+    ("software is provided by", "as is"),
+    ("no event shall", "be liable"),
+]
+_OWN_NAME = "(?s)" + "|".join(
+    f"({before}).{{1,200}}?(?={after})".replace(" ", r"\W+") for before, after in _NAME_SLOTS
+)
 _RESERVATION = "allrightsreserved"
 _MAX_OPENING_LENGTH = 16
 
@@ -75,7 +84,8 @@ _MAX_OPENING_LENGTH = 16
 def canonical_lines(text: Column) -> Column:
     """Each line of a text as its words run together, in lower case and in one spelling.
 
-    List numbers are left out. So is a copyright statement, which ends a line and a paragraph.
+    List numbers and the licensor's name are left out. So is a copyright statement, which ends a
+    line and a paragraph.
     """
     spelling = F.create_map(*(F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair))
 
@@ -86,7 +96,8 @@ def canonical_lines(text: Column) -> Column:
         return F.array_join(F.transform(F.split(line, r"[^\p{L}\p{N}]+"), respelt), "")
 
     lowered = F.replace(F.lower(F.concat_ws("", F.lit(" "), text)), F.lit("&"), F.lit(" and "))
-    unclaimed = F.regexp_replace(lowered, _STATEMENT, "\n$1\n")
+    unnamed = F.regexp_replace(lowered, _OWN_NAME, "$1$2$3 ")
+    unclaimed = F.regexp_replace(unnamed, _STATEMENT, "\n$1\n")
     unnumbered = F.regexp_replace(unclaimed, _LIST_NUMBER, "$1")
     return F.transform(F.split(unnumbered, r"\R"), canonical)
 

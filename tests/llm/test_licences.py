@@ -59,6 +59,10 @@ CASES = {
         + re.sub(r"(?m)^\d\.", "  *", BSD).replace("HOLDER", "OWNER"),
         ["BSD-3-Clause"],
     ),
+    "own names": (
+        BSD.replace("the copyright holder", "Acme, Inc.").replace("COPYRIGHT", "REGENTS"),
+        ["BSD-3-Clause"],
+    ),
     "one clause less": (FULL_TEXTS["BSD-2-Clause"], ["BSD-2-Clause"]),
     "secure link": (FULL_TEXTS["Apache-2.0"].replace("http", "https"), ["Apache-2.0"]),
     "paragraph": (f"{prose(9, 1)}\n\n{FULL_TEXTS['MPL-2.0']}\n\n{prose(9, 2)}", ["MPL-2.0"]),
