@@ -107,18 +107,30 @@ def _subtrees(page: Page) -> dict[Element, _Subtree]:
     return trees
 
 
-def with_reply_sections(page: Page) -> Page:
-    """Put a heading such as "3 comments", and what it heads, into a section that is named so.
+def _headings(blocks: list[Block]) -> dict[Element, tuple[str, str | None]]:
+    """Each heading, or the box around it, with its level and the name of the replies it opens.
 
-    A bare "Comments" may be a chapter, and gets a name that leaves the decision to its content.
+    Only what follows the article's text can open replies. A bare "Comments" may be a chapter, and a
+    count that is no heading may be a mere label, so these get a name that leaves it to the content.
     """
-    headings = {}
-    for block in page.blocks:
-        if block.tag in HEADINGS:
-            heading = block.element if block.element.tag == block.tag else block.element.parent
-            match = block.tag != "h1" and _REPLIES_HEADING.fullmatch(block.text)
-            word = match and ("comments" if match.lastindex else "replies")
-            headings[heading.parent if heading.parent.wraps_headings else heading] = block.tag, word
+    found, follows_prose = {}, False
+    for block in blocks:
+        is_heading = block.tag in HEADINGS
+        follows_prose = block.tag != "h1" and (follows_prose or is_prose(block))
+        match = follows_prose and _REPLIES_HEADING.fullmatch(block.text)
+        is_counted = match and match.lastindex
+        element = block.element if block.element.tag == block.tag else block.element.parent
+        if is_heading:
+            box = element.parent if element.parent.wraps_headings else element
+            found[box] = block.tag, match and ("comments" if is_counted else "replies")
+        elif is_counted and element.parent and _is_byline(block) and not is_link(block):
+            found[element] = "h6", "replies"
+    return found
+
+
+def with_reply_sections(page: Page) -> Page:
+    """Put a heading such as "3 comments", and what it heads, into a section that is named so."""
+    headings = _headings(page.blocks)
     elements, sections = [], {}
     for element in page.elements:
         level, word = headings.get(element, (None, None))
@@ -143,10 +155,16 @@ def _repeats(page: Page, trees: dict[Element, _Subtree]) -> list[list[Element]]:
     return list(groups.values())
 
 
+def _outermost(boxes: list[Element], trees: dict[Element, _Subtree]) -> list[Element]:
+    """The parent of some boxes if it has no running text besides theirs, or else the boxes."""
+    parent = boxes[0].parent
+    return [parent] if trees[parent].prose == sum(trees[box].prose for box in boxes) else boxes
+
+
 def _replies(page: Page, trees: dict[Element, _Subtree], repeats: list[list[Element]]) -> set:
     """Comments and teasers: boxes that all open with a byline, after the article's own text."""
     blocks, found = page.blocks, set()
-    titles = [place for place, one in enumerate(blocks) if one.tag < "h3" and one.tag in HEADINGS]
+    titles = [place for place, one in enumerate(blocks) if one.tag in ("h1", "h2")]
     title = next((place for place in titles if not is_link(blocks[place])), 0)
     prose = [place for place in range(title, len(blocks)) if is_prose(blocks[place])]
     last_paragraphs = {blocks[at].element.parent: at for at in prose if blocks[at].tag == "p"}
@@ -155,7 +173,7 @@ def _replies(page: Page, trees: dict[Element, _Subtree], repeats: list[list[Elem
         follows = prose and prose[0] < first and last_paragraphs.get(boxes[0].parent, 0) < first
         signed = all(_is_byline(one) and not _NUMBERED_PART.fullmatch(one.text) for one in openings)
         if follows and signed and (len(boxes) > 1 or is_link(openings[0])):
-            found.update(boxes)
+            found.update(_outermost(boxes, trees))
     return found
 
 
@@ -176,8 +194,9 @@ def _doubt(element: Element, tree: _Subtree, has_repeats: bool, marks: frozenset
         return 1
     if tree.headline or any(name.words in _CONTENT_NAMES for name in names):
         return 0
-    is_anchor = element.tag == "section" and all(name.attribute == "id" for name in names)
-    if element.tag == "form" or words & marks or words & _NOTICE_WORDS and not is_anchor:
+    labels = (name for name in names if (element.tag, name.attribute) != ("section", "id"))
+    is_notice = any(not _NOTICE_WORDS.isdisjoint(name.words) for name in labels)
+    if element.tag == "form" or words & marks or is_notice:
         return 1
     if words.isdisjoint(_TOPIC_WORDS) and words.isdisjoint(_NOTICE_WORDS):
         return 0
@@ -191,7 +210,8 @@ def element_weights(page: Page) -> dict[Element, float]:
     """For each element, the factor up to 1 by which it lowers the weight of all that it holds."""
     trees, (root, *elements) = _subtrees(page), page.elements
     repeats = _repeats(page, trees)
-    replies, lists = _replies(page, trees, repeats), {one[0].parent for one in repeats if one[1:]}
+    replies = _replies(page, trees, repeats)
+    lists = {one.parent for row in repeats if row[1:] for one in (row[0], *_outermost(row, trees))}
 
     def weigh(marks: frozenset[str]) -> tuple[dict[Element, float], bool]:
         """The weights, and whether any running text keeps its full one."""

@@ -73,9 +73,15 @@ PAGES = {
             "under their number": "<h3>3 comments</h3>" + f"<p>{REMARK}</p>" * 3,
             "in a box": f"<div><h2>Comments (2)</h2><ol><li>{REMARK}<li>{REMARK}</ol></div>",
             "that repeat": "<h3>Comments</h3>" + f"<div><p>{REMARK}</div>" * 3,
+            "under a label": f"<p>2 comments</p><div>{f'<div>{REMARK}</div>' * 2}</div>",
+            "under any heading": f"<div><h3>Echo</h3>{f'<div>Ann<p>{REMARK}</div>' * 2}</div>",
             "with bylines": f"<div><b>Ann</b><p>{REMARK}</div>" * 3,
         }.items()
     },
+    "a count above the text": (
+        f"<article><h1>Flood</h1><h4>3 comments</h4>{TWO}</article>",
+        f"Flood\n3 comments\n{BOTH}",
+    ),
     "a chapter on comments": (
         f"<article><h1>Flood</h1>{TWO}<h2>Comments</h2>{TWO}</article>",
         f"Flood\n{BOTH}\nComments\n{BOTH}",
