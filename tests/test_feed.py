@@ -147,6 +147,8 @@ def test_a_later_refresh_sees_what_others_have_loaded_since(spark, data_dir_of,
         publishing.publish_review_feed(spark, data_dir, out)
     else:
         publishing.refresh_feed_slice(spark, data_dir, out, "b")
+    publishing.refresh_feed_slice(spark, data_dir, out, "d")
+    assert not VersionedFolder(spark, f"{out}/review_table").versions()[-1].is_whole
     loaded = [*ours, feed_row(application="Y", project="Ant"), feed_row(application=None)]
     pq.write_table(arrow_table("stored_feed", loaded), f"{data_dir}/stored_feed.parquet")
     table = publishing.refresh_feed_slice(spark, data_dir, out, "c")
