@@ -326,6 +326,7 @@ def build_graph(
         if renewed <= settled_share * size * degree:
             break
         with scratch_scope():
-            offers = edges.union(_next_offers(coded, edges, shape))
+            kept = edges.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
+            offers = kept.union(_next_offers(coded, edges, shape))
             edges, _ = state.advance(_best_edges(offers, shape))
     return NeighbourGraph(rows, nodes, _stored_blocks(nodes, edges, shape), *shape[1:])

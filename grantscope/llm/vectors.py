@@ -51,11 +51,12 @@ def _halving_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 def locality_key(rows: DataFrame, width: int, sample_size: int) -> Column:
     """A number by which to sort the non-zero ``vector`` of ``rows`` so that similar ones adjoin.
 
-    Space is halved again and again across the axis along which a sample of ``sample_size`` vectors
-    spreads most. The key is a vector's way down that tree, and then its side of the leaf's centre.
+    Space is halved again and again across the axis along which about ``sample_size`` vectors
+    spread most. The key is a vector's way down that tree, and then its side of the leaf's centre.
     """
-    drawn = rows.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size)
-    sample = _directions(drawn.toArrow()["vector"], width)
+    drawn = rows.select("vector", F.xxhash64("vector").alias("draw"))
+    drawn = drawn.where(F.pmod("draw", F.lit(rows.count() + 1)) < sample_size)
+    sample = _directions(drawn.toArrow().sort_by("draw")["vector"], width)
     depth = max(len(sample) // _MIN_LEAF_VECTORS, 1).bit_length() - 1
     centres, axes = _halving_tree(sample, depth)
 

@@ -6,11 +6,12 @@ import math
 import re
 from collections import defaultdict
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from grantscope.llm import neighbour_search
+from grantscope.llm import neighbour_graph, neighbour_search
 from grantscope.llm.neighbour_graph import build_graph
 from grantscope.llm.neighbour_search import nearest_neighbours
 from tests.llm.corpus import frame, with_clashes
@@ -121,6 +122,13 @@ def test_a_step_reads_only_the_blocks_asked_for_and_shuffles_none(clustered):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_the_descent_ends_once_the_graph_has_settled(spark):
+    one_pass = neighbour_graph._next_offers
+    with mock.patch.object(neighbour_graph, "_next_offers", wraps=one_pass) as passes:
+        build_graph(table(spark, enumerate(STRANGERS.tolist())), degree=4)
+    assert passes.call_count == 1
+
+
 def test_blocks_keep_neighbours_together(clustered):
     local = [
         np.mean(np.take(members, links) // clustered.block_size == block)
