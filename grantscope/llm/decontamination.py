@@ -167,14 +167,16 @@ def _hits(near: DataFrame, benchmark: _Benchmark, radius: int) -> DataFrame:
 def _held_shingles(hits: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The ``places`` of an item's shingles in all passages that reach the middle of a hit.
 
-    Most hits are chance, and end here because too few word pairs around them are the item's.
+    Most hits are chance, and end here because too few word pairs around them are the item's: at
+    least half of any such passage lies within half its length of the middle.
     """
-    middle = F.col("place") + F.shiftright("size", 1)
+    middle, half = F.col("place") + F.shiftright("size", 1), F.shiftright("length", 1)
     first = F.greatest(middle - F.col("length") + 1, F.lit(0))
     end = F.least(middle + F.col("length"), F.size("words"))
-    strange = F.array_except(F.slice("pairs", first + 1, end - first), "item_pairs")
+    close = F.slice("pairs", F.greatest(middle - half, F.lit(0)) + 1, 2 * half + 1)
+    most_shared = F.size(close) - F.size(F.array_except(close, "item_pairs"))
     return (
-        hits.where(end - first - F.size(strange) >= F.col("needs"))
+        hits.where(most_shared >= F.col("needs") - half)
         .withColumn("start", F.explode(F.sequence(first, end - F.col("width"))))
         .select(
             *("document", "text_length", "item"),

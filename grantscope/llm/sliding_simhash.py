@@ -13,6 +13,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Collection, Iterable
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,10 +63,10 @@ class _Cells(NamedTuple):
         return self.column(own), number - own, _ones(width) * (2**self.width - 1)
 
 
-def _majority(votes: Column, number: int, width: int) -> Column:
+def _majority(votes: Column, size: Column, number: int, width: int) -> Column:
     """One long's bits that most pairs of a window vote for. A bias carries them to the top."""
     top, ones = 1 << width - 1, F.lit(_ones(width)).cast("long")
-    bias = (top - 1 - F.shiftright(F.col("size") - 1, 1)) * ones
+    bias = (top - 1 - F.shiftright(size - 1, 1)) * ones
     return F.shiftrightunsigned((votes + bias).bitwiseAND(ones * top), width - 1 - number)
 
 
@@ -129,10 +130,11 @@ def _with_cells(texts: DataFrame, parts: _Cells, cells: _Cells) -> DataFrame:
 
 def _level(cells: _Cells, sizes: list[int], width: int) -> Column:
     """The windows that are made of one kind of cells, and where each of their longs comes from."""
-    shapes = (F.struct(F.lit(size), F.lit(window_stride(size) // cells.words)) for size in sizes)
+    shapes = ((size, window_stride(size), size // cells.words) for size in sizes)
+    shapes = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes))
     fields = {
         "cell_words": F.lit(cells.words),
-        "shapes": F.array(*shapes).cast("array<struct<size: int, step: int>>"),
+        "shapes": shapes.cast("array<struct<size: int, stride: int, count: int>>"),
     }
     for number in range(width):
         array, shift, mask = cells.source(number, width)
@@ -141,43 +143,54 @@ def _level(cells: _Cells, sizes: list[int], width: int) -> Column:
     return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
+def _with_majorities(starts: DataFrame, counts: Collection[int], width: int) -> DataFrame:
+    """Add for each of ``counts`` the ``bits_<count>`` of that many cells from ``cell`` on."""
+
+    def votes(number: int, step: int) -> Column:
+        held = F.get(f"cells_{number}", F.col("cell") + step), F.col(f"shift_{number}")
+        return F.call_function("shiftrightunsigned", *held).bitwiseAND(F.col("mask"))
+
+    for number in range(width):
+        # The pair that a window's first word ends begins outside it.
+        outside = _votes(F.get("pairs", F.col("place")), number, width)
+        cells = (votes(number, step) for step in range(max(counts)))
+        totals, bits = list(accumulate(cells, initial=-outside)), {}
+        for count in counts:
+            more = _majority(totals[count], F.col("cell_words") * count, number, width)
+            bits[f"bits_{count}"] = more.bitwiseOR(F.col(f"bits_{count}")) if number else more
+        # Spark starts a new method at each generator, which keeps the code small enough to compile.
+        starts = starts.withColumns(bits).withColumn("cell", F.explode(F.array("cell")))
+    return starts
+
+
 def window_fingerprints(texts: DataFrame, sizes: Collection[int]) -> DataFrame:
     """A row for each window of ``words`` and ``pairs``: its ``place``, ``size``, ``fingerprint``.
 
     A window of each of ``sizes``, which come from ``window_size``, starts at every multiple of its
     ``window_stride`` at which it fits.
     """
-    width, cell, place = _counter_width(sizes), F.col("cell"), F.col("place")
-    counted, cells, levels, counts = texts, _Cells.of(1, width), [], []
+    width, place = _counter_width(sizes), F.col("place")
+    counted, cells, levels, counts = texts, _Cells.of(1, width), [], set()
     while cells.words <= window_stride(max(sizes)):
         wider = _Cells.of(cells.words * _PARTS_OF_CELL, width)
         if own := [size for size in sizes if cells.words <= window_stride(size) < wider.words]:
             levels.append(_level(cells, own, width))
-            counts += [size // cells.words for size in own]
+            counts |= {size // cells.words for size in own}
         counted, cells = _with_cells(counted, cells, wider), wider
-    windows = (
+    starts = (
         counted.select(*texts.columns, F.inline(F.array(*levels)))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("cells_0"))))
+        .withColumn("place", F.col("cell") * F.col("cell_words"))
+    )
+    bits = F.coalesce(*(F.when(F.col("count") == one, F.col(f"bits_{one}")) for one in counts))
+    return (
+        _with_majorities(starts, counts, width)
         .select("*", F.inline("shapes"))
-        .withColumn("count", (F.col("size") / F.col("cell_words")).cast("int"))
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("cells_0"), "step")))
-        .withColumns({"place": cell * F.col("cell_words"), "bits": F.lit(0).cast("long")})
+        .where(place.bitwiseAND(F.col("stride") - 1) == 0)
         .where(place + F.col("size") <= F.size("words"))
+        .select(*texts.columns, place, "size", _finished(bits))
     )
 
-    def votes(number: int, step: int) -> Column:
-        held = F.get(f"cells_{number}", cell + step), F.col(f"shift_{number}")
-        held = F.call_function("shiftrightunsigned", *held).bitwiseAND(F.col("mask"))
-        return held if step < min(counts) else F.when(F.col("count") > step, held).otherwise(0)
-
-    for number in range(width):
-        within = reduce(operator.add, (votes(number, step) for step in range(max(counts))))
-        # The pair that a window's first word ends begins outside it.
-        within -= _votes(F.get("pairs", place), number, width)
-        bits = F.col("bits").bitwiseOR(_majority(within, number, width))
-        # Spark starts a new method at each generator, which keeps the code small enough to compile.
-        windows = windows.withColumn("bits", F.explode(F.array(bits)))
-    return windows.select(*texts.columns, place, "size", _finished(F.col("bits")))
-
 
 def fingerprints_at_every_word(texts: DataFrame, key: str, sizes: Collection[int]) -> DataFrame:
     """Per ``key``: the ``place`` and ``fingerprint`` of each window of the text's own ``size``.
@@ -189,7 +202,7 @@ def fingerprints_at_every_word(texts: DataFrame, key: str, sizes: Collection[int
 
     def majority(number: int) -> Column:
         gained, lost = (_votes(F.col(pair), number, width) for pair in ("entering", "leaving"))
-        return _majority(F.sum(gained - lost).over(so_far), number, width)
+        return _majority(F.sum(gained - lost).over(so_far), F.col("size"), number, width)
 
     return (
         texts.select("*", F.posexplode("pairs").alias("last", "entering"))
