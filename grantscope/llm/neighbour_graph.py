@@ -250,7 +250,10 @@ def _with_members(circles: DataFrame, nodes: DataFrame, work: Callable, schema:
 
 
 def _next_offers(coded: DataFrame, edges: DataFrame, shape: _Shape) -> DataFrame:
-    """The offers within all circles that have a fresh member."""
+    """The offers within all circles that have a fresh member.
+
+    A node's ``floor`` is its worst score, once it has all its neighbours.
+    """
 
     def compare(parcel: pa.Table, members: pa.Table) -> pa.Table:
         circles, members = _Edges.unpacked(parcel), members.sort_by("node")
@@ -258,12 +261,12 @@ def _next_offers(coded: DataFrame, edges: DataFrame, shape: _Shape) -> DataFrame
         each = ((rows[circle], circles.fresh[circle]) for circle in _runs(circles.node))
         return _offers(members, each, shape)
 
-    # A node's floor is its worst score, once it has all its neighbours.
-    floors = (
-        edges.select("node", "score", F.posexplode("node").alias("place", "own"))
-        .where(F.get("node", F.col("place") - shape.degree + 1) == F.col("own"))
-        .select(F.col("own").alias("node"), F.get("score", F.col("place")).alias("floor"))
-    )
+    def worst_scores(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, _, score, _ in map(_Edges.unpacked, parcels):
+            last = np.arange(len(node)) - node.searchsorted(node) == shape.degree - 1
+            yield pa.record_batch({"node": node[last], "floor": score[last]})
+
+    floors = edges.mapInArrow(worst_scores, "node long, floor float")
     described = coded.join(floors, "node", "left").fillna({"floor": -math.inf})
     circles = materialize(_circles(edges, shape, _with_fresh_member))
     return _with_members(circles, described, compare, _PARCEL)
