@@ -28,6 +28,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as Spark would at the end of a write, unless it is marked already."""
+    filesystem, location = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    filesystem.createNewFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -78,7 +84,7 @@ def claim(spark: SparkSession, path: str, name: str) -> bool:
     ``path`` exists by then, the renaming fails or puts the folder inside it.
     """
     filesystem, ready = _locate(spark, f"{path}-by-{name}")
-    touch(spark, f"{path}-by-{name}/{name}")
+    write_text(spark, f"{path}-by-{name}/{name}", "")
     filesystem.rename(ready, _locate(spark, path)[1])
     return exists(spark, f"{path}/{name}")
 

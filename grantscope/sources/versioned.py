@@ -133,7 +133,7 @@ class VersionedFolder:
         """``latest``, after completing a draft that was stopped just after winning its claim."""
         for name in filesystem.list_names(self.spark, self._claim_path(self.latest() + 1)):
             if _VERSION_NAME.fullmatch(name):
-                filesystem.touch(self.spark, f"{self.path}/{name}/{filesystem.SUCCESS_MARKER}")
+                filesystem.mark_complete(self.spark, f"{self.path}/{name}")
         return self.latest()
 
     def note(self, as_of: int | None = None) -> dict:
@@ -173,7 +173,7 @@ class VersionedFolder:
             claim = self._claim_path(number), version.path.rpartition("/")[2]
             if self.latest() >= number or not filesystem.claim(self.spark, *claim):
                 raise ConcurrentWriteError(f"Another writer made version {number} of {self.path}")
-            filesystem.touch(self.spark, f"{version.path}/{filesystem.SUCCESS_MARKER}")
+            filesystem.mark_complete(self.spark, version.path)
 
         return Draft(self.read_versions([version], rows.schema), complete)
 
