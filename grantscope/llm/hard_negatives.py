@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from grantscope.llm.coordinate_pruning import PruningIndex, Query
-from grantscope.operators.skew import first_per_group, key_set, splittable
+from grantscope.llm.vectors import as_matrix
+from grantscope.operators.skew import first_per_group, key_set, splittable, with_running_total
 from grantscope.workspace import materialize, materialize_counting
 
 _MAX_SCORE = 2**63 - 1
@@ -56,10 +57,10 @@ class Mining:
 
 
 class _Blocks(NamedTuple):
-    """The ``rows`` with their ``block``, the ``last`` block, and the type of their scores."""
+    """The ``rows`` with their ``block``, the ``total`` of blocks, and the type of their scores."""
 
     rows: DataFrame
-    last: int
+    total: int
     score_type: type
 
 
@@ -79,13 +80,6 @@ def _integer_rows(embeddings: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def _padded(vectors: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
-    """Vectors as the rows of a matrix, with zeros for the components that they lack."""
-    lists, matrix = vectors.combine_chunks(), np.zeros((len(vectors), width), dtype)
-    matrix[np.arange(width) < np.asarray(lists.value_lengths())[:, None]] = lists.flatten()
-    return matrix
-
-
 def _search(
     blocks: _Blocks, visits: DataFrame, count: int, same_label: bool, focus: int
 ) -> DataFrame:
@@ -95,12 +89,12 @@ def _search(
     def search_tile(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         rows, found = rows.sort_by("vec_id"), []
         width = max(np.max(side["width"].to_numpy()) for side in (rows, anchors))
-        index = PruningIndex(_padded(rows["vector"], width, score_type))
+        index = PruningIndex(as_matrix(rows["vector"], width, score_type))
         ids, labels = rows["vec_id"].to_numpy(), rows["label"].combine_chunks().dictionary_encode()
         codes = labels.indices.to_numpy()
         code_of = {label: code for code, label in enumerate(labels.dictionary.to_pylist())}
         described = anchors.select(["anchor_id", "label", "bands"]).to_pylist()
-        for vector, anchor in zip(_padded(anchors["vector"], width, score_type), described):
+        for vector, anchor in zip(as_matrix(anchors["vector"], width, score_type), described):
             eligible = (codes == code_of.get(anchor["label"], -1)) == same_label
             eligible &= ids != anchor["anchor_id"]
             best = index.best_in_bands(Query.of(vector, focus), eligible, anchor["bands"], count)
@@ -109,7 +103,9 @@ def _search(
         return pa.table(list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T), schema=_FOUND)
 
     def by_tile(side: DataFrame, *columns: str) -> GroupedData:
-        tile, width = F.struct(*_TILE).alias("tile"), F.size("vector").alias("width")
+        # A cogroup does not align the types of its keys, and an int hashes unlike a long.
+        tile = F.struct(*(F.col(name).cast("long").alias(name) for name in _TILE)).alias("tile")
+        width = F.size("vector").alias("width")
         return side.select(tile, "label", "vector", width, *columns).groupBy("tile")
 
     rows = by_tile(blocks.rows.join(key_set(visits, *_TILE), "block"), "vec_id")
@@ -147,7 +143,7 @@ def _negatives(
     lengths = blocks.rows.groupBy("block").agg(F.max("length").alias("longest"))
     visits = (
         anchors.join(bands.select("anchor_id", F.col("pairs.limits").alias("bands")), "anchor_id")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks.last))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks.total - 1))))
         .join(splittable(lengths), "block")
         .where(F.col("length") * F.col("longest") >= F.array_min("bands")[0])
     )
@@ -193,9 +189,9 @@ def mine_hard_negatives(
     per_task = math.ceil(mining.block_components / (width or 1))
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     block_count = max(cores, math.ceil(count / per_task))
-    ranged = usable.repartitionByRange(block_count, "label", "length", "vec_id")
-    rows = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    blocks = _Blocks(rows, rows.agg(F.max("block")).first()[0] or 0, exact_types[0])
+    placed = with_running_total(usable, "place", F.lit(1), ["label", "length", "vec_id"])
+    block = F.floor((F.col("place") - 1) / (count // block_count + 1))
+    blocks = _Blocks(materialize(placed.withColumn("block", block)), block_count, exact_types[0])
 
     asking, anchor_count = materialize_counting(
         usable.join(key_set(anchors, "vec_id"), "vec_id", "left_semi")

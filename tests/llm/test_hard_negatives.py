@@ -64,8 +64,11 @@ def by_brute_force(records: list[tuple], every: int, mining: Mining) -> list[tup
 
 @pytest.fixture(scope="module")
 def mined(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
     def mine(records: list, every: int, mining: Mining = Mining()):
-        embeddings = table(spark, records)
+        embeddings = table(session, records)
         anchors = embeddings.where(embeddings.vec_id % every == 0)
         return rows(mine_hard_negatives(embeddings, anchors, mining))
 
