@@ -74,6 +74,15 @@ def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"high": high, "low": low})
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """A join side that is sorted and merged with the other, so that neither is ever broadcast.
+
+    Spark judges a side by the size of its files, and overlooks that a fingerprint becomes dozens of
+    probes. A file of a few megabytes would be built into a table that fills the driver's memory.
+    """
+    return splittable(side).hint("merge")
+
+
 def fingerprint_links(
     fingerprints: DataFrame, count: int, max_distance: int, block_size: int = 256
 ) -> DataFrame:
@@ -93,7 +102,7 @@ def fingerprint_links(
     entries = fingerprints.select(
         fingerprint, F.explode(hamming.own_buckets(fingerprint, segments)).alias("own")
     )
-    sizes = splittable(entries.groupBy(own.alias("bucket")).count())
+    sizes = _shuffled(entries.groupBy(own.alias("bucket")).count())
     block_count = F.ceil(F.col("count") / block_size)
     blocks = (
         entries.select(fingerprint, own.alias("bucket"))
@@ -116,7 +125,7 @@ def fingerprint_links(
     )
     # A repeated task may find another forest, so the forests are written before any shuffle.
     return materialize(
-        probes.join(splittable(blocks), ["bucket", "block"])
+        probes.join(_shuffled(blocks), ["bucket", "block"])
         .select(fingerprint, matches.alias("matches"))
         .mapInArrow(_spanning_links, "high long, low long")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm import hamming, simhash
 from tests.llm.corpus import documents, frame, prose, words
-from tests.support import rows
+from tests.support import plan_of, rows
 
 BASE = words(400, 0)
 TEXTS = [
@@ -106,3 +106,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 
 def test_no_documents_have_no_groups(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []
+
+
+@pytest.fixture
+def broadcasting(spark):
+    """A session that broadcasts whatever looks smaller than Spark's default limit."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    return session
+
+
+def test_probes_are_not_broadcast_however_small_their_file(broadcasting, monkeypatch):
+    table = simhash.materialize(broadcasting.range(50).toDF("fingerprint"))
+    monkeypatch.setattr(simhash, "materialize", lambda links: links)
+    assert "Broadcast" not in plan_of(simhash.fingerprint_links(table, 300_000, 4))
