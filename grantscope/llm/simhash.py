@@ -141,12 +141,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         printed.groupBy("fingerprint").agg(F.min(seniority).alias("senior"))
     )
     roots = connected_components(fingerprint_links(distinct, count, max_distance))
-    placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
+    roots = _shuffled(roots.toDF("fingerprint", "root"))
+    placed = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     leaders = placed.groupBy("root").agg(F.min("senior")["document"].alias("leader"))
-    led = placed.join(splittable(leaders), "root").select("fingerprint", "leader")
-    return printed.join(led, "fingerprint")
+    led = placed.join(_shuffled(leaders), "root").select("fingerprint", "leader")
+    return printed.join(_shuffled(led), "fingerprint")
 
 
 def near_duplicate_groups(

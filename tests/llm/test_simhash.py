@@ -120,3 +120,10 @@ def test_probes_are_not_broadcast_however_small_their_file(broadcasting, monkeyp
     table = simhash.materialize(broadcasting.range(50).toDF("fingerprint"))
     monkeypatch.setattr(simhash, "materialize", lambda links: links)
     assert "Broadcast" not in plan_of(simhash.fingerprint_links(table, 300_000, 4))
+
+
+def test_groups_reach_their_documents_without_a_broadcast(broadcasting):
+    docs = broadcasting.range(6).selectExpr("id AS doc_id", "concat('word', id % 2) AS text")
+    groups = simhash.near_duplicate_groups(docs)
+    assert "Broadcast" not in plan_of(groups)
+    assert rows(groups, "doc_id", "component_id") == [(no, no % 2) for no in range(6)]
