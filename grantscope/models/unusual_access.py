@@ -8,76 +8,112 @@ the department, the title and that group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.rules import is_privileged, rights_in_grant_order
 from grantscope.functions.text import folded
-from grantscope.operators.entitlements import ENTITLEMENT, merge_rules, named_grants
+from grantscope.operators.entitlements import merge_rules, named_grants
 from grantscope.operators.hierarchy import people
 from grantscope.operators.members import enabled_accounts, team_members
-from grantscope.operators.skew import band_histogram, hot_keys, salted_join, splittable
+from grantscope.operators.skew import band_histogram, hot_keys, measured_keys, splittable
 from grantscope.sources.estate import Estate
-from grantscope.workspace import materialize
+from grantscope.workspace import materialize, materialize_counting
 
 # A circle is topped up with this many average users of the broker, so a tiny one proves little.
 _PRIOR_PEERS = 2
-# A user with more entitlements than this meets their groups in several tasks.
-_ENTITLEMENTS_PER_PART = 2_000
+# The holders of a project are compared within one task, unless they are more than this.
+_HOLDERS_PER_TASK = 50_000
 _USER = ["broker", "username"]
+_PROJECT = ["broker", "project_key"]
+_CHANCES = ["department_chance", "title_chance", "team_chance"]
 
 
-def _sizes(users: DataFrame, circle: Sequence[str]) -> DataFrame:
-    return users.groupBy("broker", *circle).agg(F.count("*").alias("size"))
+def _with_size(users: DataFrame, circle: str) -> DataFrame:
+    """Add the number of users in each row's ``circle``; null for those who have none."""
+    sizes = users.groupBy("broker", circle).agg(F.count("*").alias(f"{circle}_size"))
+    return users.join(splittable(sizes), ["broker", circle], "left")
 
 
-def _with_others(held: DataFrame, circle: Sequence[str]) -> DataFrame:
-    """Add the ``others`` of a circle on the project; for a privileged holder, the privileged."""
-    keys = ["broker", "project_key", *circle]
+def _circles(users: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each user's department, title and list of ``teams``, all with their sizes."""
+    team = F.struct("team_id", F.col("team_id_size").alias("team_size"))
+    lists = _with_size(teams, "team_id").groupBy(*_USER).agg(F.collect_list(team).alias("teams"))
+    return _with_size(_with_size(users, "department"), "title").join(lists, _USER, "left")
+
+
+def _others(holders: Column, controllers: Column) -> Column:
+    """The ``others`` of a circle on the project; for a privileged holder, the privileged."""
+    return (F.when(is_privileged(), controllers).otherwise(holders) - 1).alias("others")
+
+
+def _others_in_place(held: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """Add ``_others`` to rows that are partitioned by project, without moving any."""
+    peers = Window.partitionBy(*_PROJECT, *circle)
+    holders, controllers = F.count("*").over(peers), F.count_if(is_privileged()).over(peers)
+    return held.select("*", _others(holders, controllers))
+
+
+def _others_by_join(held: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """Add ``_others`` by a join, which many tasks can share however large a project is."""
+    keys = [*_PROJECT, *circle]
     counts = held.groupBy(*keys).agg(
-        F.count("*").alias("holders"), F.count_if("privileged").alias("controllers")
+        F.count("*").alias("holders"), F.count_if(is_privileged()).alias("controllers")
     )
-    alike = F.when(F.col("privileged"), F.col("controllers")).otherwise(F.col("holders"))
     return held.join(splittable(counts), keys, "left").select(
-        *held.columns, F.coalesce(alike - 1, F.lit(0)).alias("others")
+        *held.columns, _others(F.col("holders"), F.col("controllers"))
     )
 
 
-def _with_chance(held: DataFrame, users: DataFrame, circle: str, name: str) -> DataFrame:
-    """Add ``name``: the chance that a peer in ``circle`` holds as much; without one, the prior."""
-    peers = F.coalesce(F.col("size") - 1, F.lit(0))
-    chance = (F.col("others") + _PRIOR_PEERS * F.col("prior")) / (peers + _PRIOR_PEERS)
-    return (
-        _with_others(held, [circle])
-        .join(splittable(_sizes(users, [circle])), ["broker", circle], "left")
-        .select(*held.columns, chance.alias(name))
-    )
-
-
-def _best_teams(held: DataFrame, teams: DataFrame) -> DataFrame:
-    """Of all its holder's groups, each entitlement's ``team_id`` with the best ``team_chance``."""
-    hot = hot_keys(held, _USER, _ENTITLEMENTS_PER_PART)
-    entitlements = held.select(*ENTITLEMENT, "privileged", "prior")
-    in_teams = salted_join(entitlements, teams, hot, "project_key")
-    return (
-        _with_chance(materialize(in_teams), teams, "team_id", "team_chance")
-        .groupBy(*ENTITLEMENT)
-        .agg(F.max(F.struct("team_chance", "team_id")).alias("best"))
-        .select(*ENTITLEMENT, "best.*")
-    )
+def _chance(size: str) -> Column:
+    """The chance that a peer in a circle of ``size`` holds as much; without a circle, the prior."""
+    others = F.when(F.col(size).isNotNull(), F.col("others")).otherwise(0)
+    peers = F.coalesce(F.col(size) - 1, F.lit(0))
+    return (others + _PRIOR_PEERS * F.col("prior")) / (peers + _PRIOR_PEERS)
 
 
 def _mean_surprise(chances: Sequence[str]) -> Column:
     return F.round(-sum(map(F.log2, chances)) / len(chances), 2)
 
 
+def _scored(
+    held: DataFrame, with_others: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Score all entitlements of some projects. They come with the ``_circles`` of their holders."""
+    for name, circle, chance in (
+        ("prior", [], (F.col("others") + 0.5) / F.col("broker_size")),
+        ("department_chance", ["department"], _chance("department_size")),
+        ("title_chance", ["title"], _chance("title_size")),
+    ):
+        held = with_others(held, circle).withColumn(name, chance).drop("others")
+    kept = [*_PROJECT, "username", "rules", "department", "title", *_CHANCES[:2]]
+    in_teams = with_others(held.select(*kept, "prior", F.inline_outer("teams")), ["team_id"])
+    chance = F.when(F.isnull("team_id"), F.col("prior")).otherwise(_chance("team_size"))
+    return (
+        in_teams.groupBy(*kept)
+        .agg(F.max(F.struct(chance.alias("team_chance"), "team_id")).alias("best"))
+        .select(*kept, "best.*")
+        .select(
+            "broker",
+            F.col("project_key").alias("project"),
+            "username",
+            rights_in_grant_order().alias("access"),
+            "department",
+            "title",
+            "team_id",
+            *_CHANCES,
+            _mean_surprise(_CHANCES).alias("score"),
+        )
+    )
+
+
 def _ranked(scored: DataFrame) -> DataFrame:
     """Add each score's ``rank`` in its broker, from a histogram instead of a sort of all rows."""
     histogram = band_histogram(scored.withColumn("band", -F.col("score")), ["broker"], "band")
     ranks = histogram.selectExpr("broker", "-band AS score", "rows_before + 1 AS rank")
-    return scored.join(splittable(ranks), ["broker", "score"]).select(*scored.columns, "rank")
+    return scored.join(measured_keys(ranks), ["broker", "score"]).select(*scored.columns, "rank")
 
 
 def score_entitlements(estate: Estate) -> DataFrame:
@@ -89,32 +125,15 @@ def score_entitlements(estate: Estate) -> DataFrame:
     teams = materialize(
         team_members(estate).select("broker", login, F.col("group_id").alias("team_id")).distinct()
     )
-    grants = named_grants(estate, accounts=accounts.join(users, _USER))
-    merged = materialize(
-        merge_rules(grants, ["department", "title"]).withColumn("privileged", is_privileged())
-    )
+    merged = materialize(merge_rules(named_grants(estate, accounts=accounts.dropna(subset=_USER))))
     # The sizes have one row for each broker, and the list of brokers does not grow.
-    held = materialize(
-        _with_others(merged, [])
-        .join(F.broadcast(_sizes(users, [])), "broker")
-        .select(*merged.columns, ((F.col("others") + 0.5) / F.col("size")).alias("prior"))
-    )
-    chances = ["department_chance", "title_chance", "team_chance"]
-    by_department = _with_chance(held, users, "department", "department_chance")
-    scored = (
-        _with_chance(by_department, users, "title", "title_chance")
-        .join(_best_teams(held, teams), ENTITLEMENT, "left")
-        .withColumn("team_chance", F.coalesce("team_chance", "prior"))
-        .select(
-            "broker",
-            F.col("project_key").alias("project"),
-            "username",
-            rights_in_grant_order().alias("access"),
-            "department",
-            "title",
-            "team_id",
-            *chances,
-            _mean_surprise(chances).alias("score"),
-        )
-    )
+    sizes = F.broadcast(users.groupBy("broker").agg(F.count("*").alias("broker_size")))
+    circles = splittable(_circles(users, teams))
+
+    crowded, any_crowded = materialize_counting(hot_keys(merged, _PROJECT, _HOLDERS_PER_TASK))
+    ordinary = merged.join(F.broadcast(crowded), _PROJECT, "left_anti").join(circles, _USER)
+    scored = _scored(ordinary.repartition(*_PROJECT).join(sizes, "broker"), _others_in_place)
+    if any_crowded:
+        rest = merged.join(F.broadcast(crowded), _PROJECT, "left_semi").join(circles, _USER)
+        scored = scored.union(_scored(materialize(rest.join(sizes, "broker")), _others_by_join))
     return _ranked(materialize(scored))
