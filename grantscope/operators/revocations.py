@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from grantscope.functions import rules as R
 from grantscope.functions.text import LIST_SEPARATOR, folded
-from grantscope.operators.entitlements import ENTITLEMENT, merge_rules, named_grants
+from grantscope.operators.entitlements import ENTITLEMENT, merge_rules, normalize_names
+from grantscope.operators.grants import member_rights
 from grantscope.operators.skew import key_set, only_keys
 from grantscope.sources.estate import Estate
 from grantscope.sources.schemas import ACCOUNT
@@ -22,11 +23,14 @@ def revoked_entitlements(decisions: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def grants_at_stake(estate: Estate, revoked: DataFrame) -> DataFrame:
-    """The ``named_grants`` of the users who have a revocation; nobody else can lose anything."""
+def grants_at_stake(estate: Estate, revoked: DataFrame, rights: DataFrame) -> DataFrame:
+    """The ``named_grants`` of the users who have a revocation; nobody else can lose anything.
+
+    ``rights`` are the ``named_rights`` of this estate, or of one with further memberships.
+    """
     accounts = estate.accounts.withColumn("username", folded("username"))
     concerned = only_keys(accounts, key_set(revoked, "broker", "username"))
-    grants = named_grants(estate, accounts=concerned)
+    grants = member_rights(estate, rights, normalize_names(concerned))
     return grants.select(*MEMBERSHIP, "username", "project_key", "rules")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantscope.operators import revocations
+from grantscope.operators.entitlements import named_rights
 from grantscope.sources.estate import Estate
 from grantscope.sources.exports import scan_list
 from grantscope.sources.versioned import save
@@ -14,11 +15,13 @@ from grantscope.workspace import materialize, output_folder
 def revoke(estate: Estate, decisions: DataFrame, folder: str) -> DataFrame:
     """Write the ``removed_memberships`` and the next ``memberships``, and return the losses."""
     revoked = materialize(revocations.revoked_entitlements(decisions))
-    before = materialize(revocations.grants_at_stake(estate, revoked))
+    # Removing members changes no group's rights, so these are worked out once.
+    rights = materialize(named_rights(estate).drop("project_id", "project", "group_name"))
+    before = materialize(revocations.grants_at_stake(estate, revoked, rights))
     removed = save(revocations.removals(before, revoked), f"{folder}/removed_memberships")
     remaining = revocations.remaining_memberships(estate.memberships, removed)
     later = estate.replace(memberships=save(remaining, f"{folder}/memberships"))
-    return revocations.losses(before, revocations.grants_at_stake(later, revoked), revoked)
+    return revocations.losses(before, revocations.grants_at_stake(later, revoked, rights), revoked)
 
 
 def apply_revocations(
