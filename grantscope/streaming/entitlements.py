@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.rules import APPROVE, SPARE_BIT
 from grantscope.operators.entitlements import (
-    ENTITLEMENT,
     collapse,
     entitlement_listing,
     named_rights,
@@ -33,8 +32,10 @@ _TABLE_SCHEMA = (
 
 
 def _latest(entitlements: DataFrame) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*ENTITLEMENT).orderBy(F.desc("batch_id")))
-    return entitlements.withColumn("age", age).where("age = 1").drop("age")
+    # In these ranges a project's rows stay side by side, so the texts they share compress well.
+    key = ["project_key", "broker", "username"]
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+    return entitlements.repartitionByRange(*key).withColumn("age", age).where("age = 1").drop("age")
 
 
 def _concerned_accounts(new: DataFrame, accounts: DataFrame) -> DataFrame:
