@@ -68,13 +68,15 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
     A pass picks every group that leads in all the bundles it is part of. The gains of its rivals
     can only fall, so the one-at-a-time algorithm would pick it too, for the same gain. A few
     passes thus serve an account with hundreds of groups, and sorting by gain restores the order.
+    An account's bundles are few, so a pass shuffles once, by account, for all its comparisons.
     """
     of_group = Window.partitionBy(*_MEMBERSHIP)
     of_bundle = Window.partitionBy(*ACCOUNT, "bundle")
     standing = F.struct("gain", F.bitwise_not("group_id").alias("lower_id"))
     is_open = ~F.col("covered")
     # A digest stands for the list of groups, which would otherwise be repeated for each of them.
-    named = bundles.withColumn("bundle", F.unhex(F.sha2(F.col("groups").cast("string"), 256)))
+    digest = F.unhex(F.sha2(F.col("groups").cast("string"), 256))
+    named = bundles.repartition(*ACCOUNT).withColumn("bundle", digest)
     offers = named.select(*ACCOUNT, "bundle", "rights", F.explode("groups").alias("group_id"))
     picks, loop = [], LoopState()
     while True:
@@ -89,7 +91,7 @@ def greedy_cover(bundles: DataFrame) -> DataFrame:
         picks.append(materialize(judged.where("picked").select(*_MEMBERSHIP, "gain").distinct()))
         if not still_open:
             break
-        offers = judged.where(is_open).select(*offers.columns)
+        offers = judged.where(is_open).select(*offers.columns).repartition(*ACCOUNT)
     by_gain = Window.partitionBy(*ACCOUNT).orderBy(F.desc("gain"), "group_id")
     pick_order = F.row_number().over(by_gain)
     return reduce(DataFrame.union, picks).select(
