@@ -12,8 +12,10 @@ from grantscope.functions.text import is_unmapped
 from grantscope.operators.campaign import simple_campaign
 from grantscope.operators.history import with_load_time
 from grantscope.streaming.sinks import BatchTable, RunningJob, append_to_folder, for_each_batch
+from grantscope.workspace import materialize
 
-_FEED_KEY = ["username", "project", "broker", "state_name", "application"]
+# In ranges of this order a project's rows stay side by side, so the texts they share compress well.
+_FEED_KEY = ["project", "broker", "username", "state_name", "application"]
 _NEWEST_FIRST = [
     "loaded_at",
     "user_attributes",
@@ -27,7 +29,8 @@ _SOURCE = ["application", "broker"]
 def newest_rows(feed: DataFrame) -> DataFrame:
     """The latest version of each feed row. Equal times are settled by the rows' texts."""
     versions = Window.partitionBy(*_FEED_KEY).orderBy(*map(F.desc, _NEWEST_FIRST))
-    return feed.withColumn("age", F.row_number().over(versions)).where("age = 1").drop("age")
+    ranged = feed.repartitionByRange(*_FEED_KEY)
+    return ranged.withColumn("age", F.row_number().over(versions)).where("age = 1").drop("age")
 
 
 def mirror_feed(feed: DataFrame, job_dir: str, every: str | None = None) -> RunningJob:
@@ -36,7 +39,8 @@ def mirror_feed(feed: DataFrame, job_dir: str, every: str | None = None) -> Runn
     mirror = BatchTable(feed.sparkSession, f"{job_dir}/current_feed", feed.schema, newest_rows)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mirror.upsert(batch_id, newest_rows(batch))
+        # Finding the ranges takes a pass of its own, and the source should be read only once.
+        mirror.upsert(batch_id, newest_rows(materialize(batch)))
 
     return RunningJob(for_each_batch(feed, job_dir, upsert, every), mirror.read, mirror.compact)
 
