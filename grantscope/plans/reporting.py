@@ -11,7 +11,7 @@ from grantscope.operators.contact_rules import registry_rules
 from grantscope.plans.outputs import report_figures, write_listing
 from grantscope.sources.estate import Estate
 from grantscope.sources.exports import scan_confirmations
-from grantscope.sources.formats import JSON
+from grantscope.sources.formats import JSON, TSV
 from grantscope.sources.versioned import save
 from grantscope.workspace import materialize, materialize_counting, output_folder
 
@@ -25,7 +25,8 @@ def write_report(
 ) -> DataFrame:
     """Write a table of ``reviewed_entitlements`` as the ``report`` files and ``report_counts``."""
     rows = report.report_rows(reviewed, estate.brokers, estate.config)
-    write_listing(rows, f"{folder}/report", per_family=per_family, mode=mode)
+    files = TSV.compressed(estate.config.text_compression)
+    write_listing(rows, f"{folder}/report", per_family=per_family, mode=mode, file_format=files)
     counts = reviewed.groupBy("broker").agg(F.count("*").alias("entitlements_read"))
     report_figures(counts, f"{folder}/report_counts")
     return rows
