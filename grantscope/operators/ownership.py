@@ -1,12 +1,15 @@
 """Matching ordered ownership rules to projects, and checks on the outcome.
 
 A family has many projects and many rules, so testing each rule on each project would be
-quadratic. Instead a project's name is cut at the few lengths that its family's prefixes have,
-and the cuts meet the rules in an ordinary equi-join.
+quadratic. Instead a project's name is cut at the few lengths at which a prefix could match it,
+and the cuts meet the rules in an ordinary equi-join. Those lengths are found in the same way, from
+cuts at powers of two, so a name is not copied for every length that some prefix has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +35,39 @@ def _named(projects: DataFrame) -> DataFrame:
     return projects.withColumns({"broker_family": family, "name": folded("project")})
 
 
-def _cuts(named: DataFrame, keyed_rules: DataFrame) -> DataFrame:
-    """Each row once per prefix length that could match its ``name``, and once for default rules."""
-    lengths = keyed_rules.groupBy("broker_family").agg(F.collect_set("cut_length").alias("lengths"))
-    tried = F.array_union(F.coalesce("lengths", F.array()), F.array(F.lit(_DEFAULT_LENGTH)))
-    # There is one row of lengths for each family, and the list of brokers does not grow.
+def _cut_at(rows: DataFrame, lengths: Column, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, with the ``cut`` of ``name`` at each of ``lengths`` that it reaches."""
     return (
-        named.join(F.broadcast(lengths), "broker_family", "left")
-        .select(*named.columns, F.explode(tried).alias("cut_length"))
+        rows.select(*kept, F.explode(lengths).alias("cut_length"))
         .where(F.col("cut_length") <= F.length("name"))
         .withColumn("cut", F.left("name", F.col("cut_length")))
     )
 
 
+def _stems(keyed_rules: DataFrame) -> DataFrame:
+    """The prefixes cut down to a power of two, each with the ``lengths`` that it was cut from."""
+    length = F.col("cut_length")
+    power_of_two = F.expr("shiftleft(1, length(bin(cut_length)) - 1)")
+    stem_length = F.when(length > 0, power_of_two).otherwise(length)
+    return (
+        keyed_rules.groupBy("broker_family", stem_length, F.left("cut", stem_length))
+        .agg(F.collect_set(length))
+        .toDF(*_CUT, "lengths")
+    )
+
+
+def _cuts(named: DataFrame, keyed_rules: DataFrame) -> DataFrame:
+    """Each row once per prefix length that could match its ``name``, and once for default rules."""
+    stems, default = _stems(keyed_rules), F.array(F.lit(_DEFAULT_LENGTH))
+    of_family = stems.groupBy("broker_family").agg(F.collect_set("cut_length").alias("lengths"))
+    # There is one row of lengths for each family, and the list of brokers does not grow.
+    sized = named.join(F.broadcast(of_family), "broker_family", "left")
+    tried = F.array_union(F.coalesce("lengths", default), default)
+    stemmed = _cut_at(sized, tried, named.columns).join(splittable(stems), _CUT, "left")
+    lengths = F.when(F.col("cut_length") == _DEFAULT_LENGTH, default).otherwise(F.col("lengths"))
+    return _cut_at(stemmed, lengths, named.columns)
+
+
 def _status_for_project() -> Column:
     """A prefix rule that lists releases retires the projects that are named after none of them."""
     is_released = F.exists(tokens("releases"), lambda release: F.col("name").contains(release))
