@@ -33,7 +33,9 @@ def simple_campaign(feed: DataFrame, config: ReviewConfig) -> DataFrame:
 
 def review_items(feed: DataFrame) -> DataFrame:
     """The distinct feed rows. Rows that differ only in their rights or groups are one item."""
-    return feed.select(*FEED_COLUMNS).drop("user_attributes").distinct()
+    items = feed.select(*FEED_COLUMNS).drop("user_attributes")
+    # In these ranges a project's rows stay side by side, so the texts they share compress well.
+    return items.repartitionByRange("broker", "project", "username").distinct()
 
 
 def with_employees(items: DataFrame, employees: DataFrame) -> DataFrame:
@@ -60,17 +62,23 @@ def with_employee_defaults(rows: DataFrame, config: ReviewConfig) -> DataFrame:
 
 def full_campaign(feed: DataFrame, employees: DataFrame, config: ReviewConfig) -> DataFrame:
     """The fourteen-column extract. Its ``manager_id`` is the first approver, who signs off."""
-    items = with_employees(review_items(campaign_scope(feed, config)), employees)
-    return with_employee_defaults(items, config).select(
+    # The labels are shorter than the texts that they come from, so they are made before the join.
+    items = review_items(campaign_scope(feed, config)).select(
+        labels.primary_reviewer().alias("res_name3"),
+        labels.first_contact().alias("manager_id"),
         labels.full_entitlement_label().alias("res_name1"),
+        "username",
+    )
+    return with_employee_defaults(with_employees(items, employees), config).select(
+        "res_name1",
         F.lit("-").alias("res_name2"),
-        labels.primary_reviewer().alias("res_name3"),
+        "res_name3",
         labels.person_id().alias("person_id"),
         labels.display_name().alias("user_name"),
         "organization",
         "organization_type",
         "email",
-        labels.first_contact().alias("manager_id"),
+        "manager_id",
         "manager_name",
         "title",
         "first_name",
